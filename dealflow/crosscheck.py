@@ -12,20 +12,28 @@ _PACKAGES = ("dealflow.jobs", "dealflow.streaming")
 _USES = "-- uses:"
 
 
+def has_statement(name: str) -> bool:
+    return _source(name) is not None
+
+
 def statement(name: str) -> str:
     """The self-contained query ``name``, with everything that it builds on as common table expressions."""
+    if not has_statement(name):
+        raise KeyError(f"there is no SQL statement named {name!r}")
     steps: dict[str, str] = {}
     _gather(name, steps)
-    if name not in steps:
-        raise KeyError(f"there is no SQL statement named {name!r}")
     definitions = ",\n".join(f"{step} AS (\n{sql}\n)" for step, sql in steps.items())
     return f"WITH {definitions}\nSELECT * FROM {name}"
 
 
+def _source(name: str) -> str | None:
+    paths = (resources.files(package) / "sql" / f"{name}.sql" for package in _PACKAGES)
+    return next((path.read_text("utf-8") for path in paths if path.is_file()), None)
+
+
 def _gather(name: str, steps: dict[str, str]) -> None:
     """Add ``name`` to ``steps`` after whatever it uses. A name without a file is an input table."""
-    paths = (resources.files(package) / "sql" / f"{name}.sql" for package in _PACKAGES)
-    sql = next((path.read_text("utf-8") for path in paths if path.is_file()), None)
+    sql = _source(name)
     if sql is None or name in steps:
         return
     for line in sql.splitlines():

@@ -14,6 +14,6 @@ def composite_key(*parts: Column | str, separator: str = ":") -> Column:
     return F.concat_ws(separator, *(F.coalesce(part.cast("string"), F.lit(MISSING)) for part in columns))
 
 
-def placeholder_id(scope: str, ordinal: Column) -> Column:
+def placeholder_id(scope: str, ordinal: str) -> Column:
     """A stand-in for the identifier of the n-th unidentified member of ``scope``."""
     return composite_key(F.lit(MISSING), scope, ordinal)

@@ -44,6 +44,15 @@ def application_reports(
     return _publish_set(_deals(spark, data_dir), reports.APPLICATION, out_dir, config)
 
 
+def report_manifest(
+    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, config: StudyConfig = DEFAULT_CONFIG
+) -> DataFrame:
+    """Publish all 40 tables with their sheets, and return the manifest that lists what was published."""
+    out = OutputFolder(spark, out_dir)
+    publishing.publish_all_reports(out, _deals(spark, data_dir), config)
+    return out.read("report_manifest")
+
+
 def identical_reports(spark: SparkSession, data_dir: str, *, config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
     """Warn of differently named tables with the same contents, a common sign of a wrong definition."""
     cells = reports.run_reports(_deals(spark, data_dir), reports.REPORT_SETS, config)

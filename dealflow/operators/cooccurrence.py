@@ -24,22 +24,34 @@ def repeated_pairs(memberships: DataFrame) -> DataFrame:
     others only among members who also belong to a larger one. Of the two groups that a pair set aside only
     the smaller can be common to both, and one lookup settles whether it is.
     """
-    ranked = _with_largest_group(materialize(memberships.select("group", "member").dropna().distinct()))
-    meetings = _meetings(ranked.filter(F.col("group") != F.col("largest.group")))
+    members, rows = _numbered(memberships)
+    meetings = _meetings(rows.filter(F.col("group") != F.col("largest.group")))
     candidates = meetings.groupBy("first", "second", "group", "member").agg(F.count("*").alias("met"))
-    checked = enrich(candidates, conform(ranked, "group", "member", also=F.lit(1)), "group", "member")
-    pairs = conform(checked, "first", "second", shared=F.col("met") + F.coalesce("also", F.lit(0)))
-    return pairs.filter(F.col("shared") >= 2)
+    checked = enrich(candidates, conform(rows, "group", "member", also=F.lit(1)), "group", "member")
+    pairs = conform(checked, "first", "second", shared=F.col("met") + F.coalesce("also", F.lit(0))).filter("shared >= 2")
+    for side in ("first", "second"):
+        pairs = enrich(pairs, members.select("member", "name").toDF(side, f"{side}_name"), side)
+    names = ("first_name", "second_name")
+    return conform(pairs, first=F.least(*names), second=F.greatest(*names), shared="shared")
 
 
-def _with_largest_group(memberships: DataFrame) -> DataFrame:
-    sizes = memberships.groupBy("group").agg(F.count("*").alias("size")).filter(F.col("size") > 1)
-    sized = join_required(memberships, sizes, "group")
-    largest = sized.groupBy("member").agg(
-        F.max(F.struct("size", "group")).alias("largest"), F.count("*").alias("groups")
+def _numbered(memberships: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The members of several shared groups, and their memberships with each one's ``largest`` group.
+
+    Meetings far outnumber memberships, so they are counted on numbers instead of names. The numbers are
+    arbitrary and are only used once they are written, when a retried task can no longer change them.
+    """
+    named = materialize(memberships.select("group", "member").dropna().distinct().toDF("group_name", "name"))
+    sizes = named.groupBy("group_name").agg(F.count("*").alias("size")).filter("size > 1")
+    groups = materialize(sizes.withColumn("group", F.monotonically_increasing_id()))
+    sized = materialize(join_required(named, groups, "group_name").drop("group_name"))
+    regulars = (
+        sized.groupBy("name")
+        .agg(F.max(F.struct("size", "group")).alias("largest"), F.count("*").alias("groups"))
+        .filter("groups > 1")
     )
-    regulars = largest.filter(F.col("groups") > 1).drop("groups")
-    return materialize(join_required(sized.drop("size"), regulars, "member"))
+    members = materialize(regulars.withColumn("member", F.monotonically_increasing_id()))
+    return members, materialize(join_required(sized, members, "name").select("group", "member", "largest"))
 
 
 def _meetings(rows: DataFrame) -> DataFrame:

@@ -7,11 +7,12 @@ shapes. None of them forces a broadcast: Spark picks one when it has measured a
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dealflow.operators.rows import stack_tables
 from dealflow.operators.skew import has_hot_group
+from dealflow.sources.scratch import materialize
 
 
 def enrich(df: DataFrame, lookup: DataFrame, *on: str) -> DataFrame:
@@ -24,21 +25,21 @@ def join_required(left: DataFrame, right: DataFrame, *on: str) -> DataFrame:
     return _shuffled_afresh(left, on).join(_shuffled_afresh(right, on), list(on))
 
 
-def attach_all(df: DataFrame, many: DataFrame, *on: str) -> DataFrame:
-    """Left join to a table with any number of rows per key. Either side may be skewed."""
-    many = many.dropna(subset=list(on))
-    if not has_hot_group(many, on):
+def attach_all(df: DataFrame, many: DataFrame, *on: str, hot: bool) -> DataFrame:
+    """Left join to a table with any number of rows per key.
+
+    If ``many`` has a ``hot`` key, matched and unmatched rows are joined separately, so that it can be split.
+    """
+    if not hot:
         return enrich(df, many, *on)
     return stack_tables(join_required(df, many, *on), exclude_members(df, many, *on))
 
 
 def align_sources(left: DataFrame, right: DataFrame, *on: str) -> DataFrame:
-    """Full outer join. Spark cannot split one, so with a hot key its three parts are joined separately."""
-    if not (has_hot_group(left, on) or has_hot_group(right, on)):
+    """Full outer join of stored tables. Spark cannot split one, so with a hot key its parts are joined apart."""
+    if not (has_hot_group(left, *on) or has_hot_group(right, *on)):
         return left.join(right, list(on), "full")
-    return stack_tables(
-        join_required(left, right, *on), exclude_members(left, right, *on), exclude_members(right, left, *on)
-    )
+    return stack_tables(attach_all(left, right, *on, hot=True), exclude_members(right, left, *on))
 
 
 def keep_members(df: DataFrame, members: DataFrame, *on: str) -> DataFrame:
@@ -57,8 +58,20 @@ def mark_members(df: DataFrame, members: DataFrame, *on: str, name: str) -> Data
     return marked.withColumn(name, F.col(name).isNotNull())
 
 
+def with_group_aggregates(df: DataFrame, key: str, hot: bool, **aggregates: Column) -> DataFrame:
+    """Give every row the ``aggregates`` of all rows with its non-null ``key``.
+
+    A window does this with one shuffle but gathers each group in one task. If some key is ``hot``, the
+    groups are aggregated in parts instead and the results joined back.
+    """
+    if hot:
+        df = materialize(df)
+        return enrich(df, df.groupBy(key).agg(*(value.alias(name) for name, value in aggregates.items())), key)
+    return df.withColumns({name: value.over(Window.partitionBy(key)) for name, value in aggregates.items()})
+
+
 def _key_set(df: DataFrame, keys: tuple[str, ...]) -> DataFrame:
-    return _shuffled_afresh(df.select(*keys).dropna().distinct(), keys)
+    return _shuffled_afresh(df.select(*keys).distinct(), keys)
 
 
 def _shuffled_afresh(df: DataFrame, keys: tuple[str, ...]) -> DataFrame:
@@ -67,4 +80,6 @@ def _shuffled_afresh(df: DataFrame, keys: tuple[str, ...]) -> DataFrame:
     A side that was just aggregated by the join key would be joined where it lies, without a shuffle of its
     own, and that alone stops Spark from splitting the other side's hot key.
     """
-    return df.withColumns({key: F.when(F.col(key).isNotNull(), F.col(key)) for key in keys})
+    for key in keys:
+        df = df.withColumn(key, F.expr(f"CASE WHEN `{key}` IS NOT NULL THEN `{key}` END"))
+    return df

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dealflow.operators.rows import count_copies, repeat_rows
-from dealflow.operators.skew import has_hot_group
+from dealflow.operators.skew import has_hot_group, is_small
 from dealflow.sources.scratch import materialize
 
 _TOP_K_SALTS = 1024
@@ -46,20 +46,21 @@ def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -
     return top_per_group(df, keys, order, 1).drop("place")
 
 
-def top_values(df: DataFrame, groups: Sequence[str], column: str, k: int) -> DataFrame:
-    """Each group's ``k`` most frequent non-null values with ``place`` and ``row_count``; ties by value."""
+def top_values(df: DataFrame, groups: Sequence[str], column: str, k: int | None = None) -> DataFrame:
+    """Each group's non-null values, or the first ``k``, by falling ``row_count`` with their ``place``."""
     counts = df.dropna(subset=[column]).groupBy(*groups, column).agg(F.count("*").alias("row_count"))
-    ranked = top_per_group(counts, groups, [F.desc("row_count"), F.asc(column)], k)
+    order = [F.desc("row_count"), F.asc(column)]
+    if k is None:
+        place = (F.col("preceding") + 1).cast("int")
+        ranked = with_positions(counts, groups, order, F.lit(1)).withColumn("place", place)
+    else:
+        ranked = top_per_group(counts, groups, order, k)
     return ranked.select(*groups, "place", column, "row_count")
 
 
 def number_rows(df: DataFrame, groups: Sequence[str], order: Sequence[Column]) -> DataFrame:
-    """Number each group's rows from 1 in ``ordinal``. Rows that tie in ``order`` must be copies."""
-    if not has_hot_group(df, groups):
-        ordinal = F.row_number().over(Window.partitionBy(*groups).orderBy(*order))
-        return df.withColumn("ordinal", ordinal.cast("long"))
-    ranges = _cut_into_ranges(count_copies(df), groups, order)
-    copies = repeat_rows(positions_in_blocks(ranges, groups, order, F.col("copies")), "copies")
+    """Number the rows of groups of any size from 1 in ``ordinal``. Rows that tie in ``order`` must be copies."""
+    copies = repeat_rows(with_positions(count_copies(df), groups, order, F.col("copies")), "copies")
     return copies.select(*df.columns, (F.col("preceding") + F.col("copy_no")).alias("ordinal"))
 
 
@@ -68,8 +69,10 @@ def with_positions(df: DataFrame, groups: Sequence[str], order: Sequence[Column]
 
     ``order`` must tell a group's rows apart. Null is a group key like any other.
     """
-    if has_hot_group(df, groups):
-        return positions_in_blocks(_cut_into_ranges(df, groups, order), groups, order, weight)
+    if not is_small(df):
+        df = materialize(df)
+        if has_hot_group(df, *groups):
+            return positions_in_blocks(_cut_into_ranges(df, groups, order), groups, order, weight)
     return df.withColumns(_positions(groups, order, weight))
 
 

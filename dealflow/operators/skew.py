@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from itertools import accumulate
 from urllib.parse import unquote
 
@@ -12,10 +11,13 @@ from pyspark.sql import functions as F
 from dealflow.sources import files
 
 GROUP_LIMIT_SETTING = "spark.dealflow.maxGroupRows"
-DEFAULT_GROUP_LIMIT = 250_000
+DEFAULT_GROUP_LIMIT = 100_000
 
-# Inputs below this many bytes per permitted row are less than one task's share, however they are grouped.
-_BYTES_PER_ROW = 32
+# Files below this many bytes per permitted row are less than one task's share, however they are grouped.
+_BYTES_PER_ROW = 64
+
+# Group sizes are estimated so that a group at the limit shows this many rows, which is right to about 3%.
+_ROWS_SEEN_AT_LIMIT = 1_000
 
 
 def group_limit(spark: SparkSession) -> int:
@@ -23,15 +25,27 @@ def group_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(GROUP_LIMIT_SETTING, str(DEFAULT_GROUP_LIMIT)))
 
 
-def has_hot_group(df: DataFrame, keys: Sequence[str]) -> bool:
-    """Whether more than ``group_limit`` rows share their ``keys``, nulls included."""
-    limit = group_limit(df.sparkSession)
-    if _reads_at_most(df, limit * _BYTES_PER_ROW):
+def is_small(df: DataFrame) -> bool:
+    """Whether all the files behind ``df`` together are known to be too small to need spreading."""
+    spark, paths = df.sparkSession, df.inputFiles()
+    sizes = (files.size_in_bytes(spark, unquote(path)) for path in paths)
+    max_bytes = group_limit(spark) * _BYTES_PER_ROW
+    return bool(paths) and all(so_far <= max_bytes for so_far in accumulate(sizes))
+
+
+def has_hot_group(df: DataFrame, *keys: str) -> bool:
+    """Whether more than ``group_limit`` rows share their ``keys``, nulls included.
+
+    This reads the key columns once, so ask it of a stored table rather than of the result of joins.
+    """
+    if is_small(df):
         return False
-    return not df.groupBy(*keys).count().filter(F.col("count") > limit).isEmpty()
+    limit = group_limit(df.sparkSession)
+    fraction = min(1.0, _ROWS_SEEN_AT_LIMIT / limit)
+    sizes = df.sample(fraction, seed=0).groupBy(*keys).count()
+    return not sizes.filter(F.col("count") > limit * fraction).isEmpty()
 
 
-def _reads_at_most(df: DataFrame, max_bytes: int) -> bool:
-    paths = df.inputFiles()
-    sizes = (files.size_in_bytes(df.sparkSession, unquote(path)) for path in paths)
-    return bool(paths) and all(so_far <= max_bytes for so_far in accumulate(sizes))
+def has_hot_key(df: DataFrame, *keys: str) -> bool:
+    """``has_hot_group`` for join keys, where rows with a null match nothing and so do not count."""
+    return has_hot_group(df.dropna(subset=list(keys)), *keys)

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dealflow.config import PURCHASE, VENTURE, StudyConfig
-from dealflow.functions.flags import flag
+from dealflow.functions.flags import flag_in
 from dealflow.functions.geography import investor_region, overridden_country, recode, target_region
 from dealflow.functions.measures import to_millions
-from dealflow.operators.joins import mark_members
+from dealflow.operators.joins import with_group_aggregates
 from dealflow.operators.rows import stack_tables, tag
 
 ATTRIBUTED_COLUMNS = (
@@ -51,25 +51,26 @@ def normalize_deals(venture: DataFrame, purchases: DataFrame, config: StudyConfi
     )
 
 
-def attribute_deals(
-    venture: DataFrame, venture_investors: DataFrame, purchases: DataFrame, config: StudyConfig
-) -> DataFrame:
+def credit_owners(investors: DataFrame) -> DataFrame:
+    """Replace the investor's name and country by its direct owner's, each where known. Its identifier stays."""
+    return investors.withColumns(
+        {f"investor_{detail}": F.coalesce(f"parent_{detail}", f"investor_{detail}") for detail in ("name", "country")}
+    )
+
+
+def attribute_deals(venture: DataFrame, purchases: DataFrame, config: StudyConfig, hot: bool) -> DataFrame:
     """Source A's deals in millions, each investor standing for its direct owner where it has one.
 
     One investor from a focus country sets ``focus_flag`` on all rows of a round, so flagged money includes
-    the co-investors' shares. ``venture_investors`` tells who took part in which round; ``venture`` itself
-    will do.
+    the co-investors' shares. ``hot`` tells whether some round is too large for one task.
     """
-    owner_country = F.coalesce("parent_country", "investor_country")
-    from_focus = owner_country.isin(*config.focus_countries)
-    rounds = mark_members(venture, venture_investors.filter(from_focus), "round_uuid", name="in_focus")
-    deals = normalize_deals(rounds, purchases.withColumn("in_focus", from_focus), config).withColumns(
+    venture, purchases = credit_owners(venture), credit_owners(purchases)
+    from_focus = flag_in("investor_country", config.focus_countries)
+    rounds = with_group_aggregates(venture, "round_uuid", hot, focus_flag=F.max(from_focus))
+    deals = normalize_deals(rounds, purchases.withColumn("focus_flag", from_focus), config).withColumns(
         {
-            "investor_name": F.coalesce("parent_name", "investor_name"),
-            "investor_country": owner_country,
             "investor_count": F.coalesce("investor_count", F.lit(1)),
             "disclosed_value": to_millions(F.coalesce("share_usd", "price_usd"), config.a_units_per_million),
-            "focus_flag": flag(F.col("in_focus")),
         }
     )
     return with_regions(deals, config).select(*ATTRIBUTED_COLUMNS)

@@ -12,7 +12,8 @@ from dealflow.functions.flags import flag
 from dealflow.functions.text import full_description, matches_topic
 from dealflow.operators.joins import align_sources, attach_all, enrich, exclude_members, keep_members, mark_members
 from dealflow.operators.rows import conform, stack_tables, tag
-from dealflow.plans.linking import b_identifiers, resolve_ids
+from dealflow.operators.skew import has_hot_key
+from dealflow.plans.linking import resolve_ids, with_b_identifiers
 from dealflow.sources.scratch import materialize_all
 from dealflow.sources.tables import Tables
 
@@ -59,7 +60,7 @@ def topic_companies_a(tables: Tables, config: StudyConfig) -> DataFrame:
     """Source A's topic companies, one row per pair of source B identifiers and application code."""
     companies = eligible_on_topic(tables["organizations"], tables["ipos"], config)
     labelled = attach_labels(companies, tables["applications"])
-    linked = attach_all(labelled, b_identifiers(tables["crosswalk"]), "profile_url")
+    linked = with_b_identifiers(labelled, tables["crosswalk"])
     b_details = described_b(tables["b_companies"]).select("company_id", "legal_name", *B_DETAILS)
     return enrich(linked, b_details, "company_id").select(
         "org_uuid",
@@ -100,12 +101,16 @@ def matched_companies(tables: Tables, config: StudyConfig) -> DataFrame:
     linked = described_b(tables["b_companies"]).select(
         F.col("company_id").alias("a_company_id"), F.struct(*B_DETAILS).alias("linked")
     )
-    found_in_a = enrich(attach_all(side_a, side_b, "profile_url"), linked, "a_company_id").withColumns(
+    paired = attach_all(side_a, side_b, "profile_url", hot=has_hot_key(side_b, "profile_url"))
+    found_in_a = enrich(paired, linked, "a_company_id").withColumns(
         {name: F.coalesce(f"linked.{name}", name) for name in B_DETAILS}
     )
-    profiles = described_a(tables["organizations"].dropna(subset=["long_description"]))
+    organizations = tables["organizations"]
     only_in_b = attach_all(
-        exclude_members(side_b, side_a, "profile_url"), profiles.select("profile_url", *A_DETAILS), "profile_url"
+        exclude_members(side_b, side_a, "profile_url"),
+        described_a(organizations.dropna(subset=["long_description"])).select("profile_url", *A_DETAILS),
+        "profile_url",
+        hot=has_hot_key(organizations, "profile_url"),
     )
     return stack_tables(found_in_a, only_in_b).select(
         "org_uuid",
@@ -126,7 +131,7 @@ def _master_side_a(tables: Tables, config: StudyConfig) -> DataFrame:
     funded = described_a(tables["organizations"]).filter(is_company() & F.col("total_funding_usd").isNotNull())
     companies = funded.filter(matches_topic(F.col("description"), config.topic_patterns))
     return conform(
-        attach_all(companies, b_identifiers(tables["crosswalk"]), "profile_url"),
+        with_b_identifiers(companies, tables["crosswalk"]),
         "profile_url",
         *A_DETAILS,
         a_company_id="company_id",
@@ -150,8 +155,9 @@ def _master_side_b(tables: Tables, config: StudyConfig) -> DataFrame:
 
 def company_universe(companies_a: DataFrame, companies_b: DataFrame) -> DataFrame:
     """The distinct pairs of URL and application code on either list, and which lists hold the URL."""
+    # Dropping repeats right away lets the optimizer skip the lookups of source B's details in source A's list.
     pairs = stack_tables(
-        tag(companies_a.select("profile_url", "application_code"), from_a=True),
+        tag(companies_a.select("profile_url", "application_code").distinct(), from_a=True),
         tag(companies_b.select("profile_url", "application_code"), from_a=False),
     )
     # The set is bounded by the number of codes. Boxing keeps a null code, which a set would skip.

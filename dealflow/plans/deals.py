@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dealflow.config import StudyConfig
 from dealflow.functions.keys import composite_key, placeholder_id
 from dealflow.operators.joins import attach_all, enrich, join_required
 from dealflow.operators.ranking import number_rows
-from dealflow.operators.rows import conform, stack_tables, tag
+from dealflow.operators.rows import conform, stack_tables
+from dealflow.operators.skew import has_hot_key
 from dealflow.plans.companies import is_private, never_listed
-from dealflow.plans.linking import valid_links
+from dealflow.plans.linking import company_links, valid_links
+from dealflow.sources.scratch import materialize
 from dealflow.sources.tables import Tables
 
 _OWNER_AND_LINK = ("parent_name", "parent_country", "company_id", "registry_id", "b_country")
@@ -69,16 +71,18 @@ def venture_stage_rounds(funding_rounds: DataFrame, config: StudyConfig) -> Data
 
 
 def venture_rounds(tables: Tables, config: StudyConfig) -> DataFrame:
-    """Source A's equity rounds of never-listed companies: one row per version and link to source B."""
-    rounds = never_listed(venture_stage_rounds(tables["funding_rounds"], config), tables["ipos"]).distinct()
-    profiles = tables["organizations"].select("org_uuid", "profile_url", "province")
-    return _with_b_country(enrich(rounds, profiles, "org_uuid"), tables)
+    """Source A's equity rounds of never-listed companies: each recorded row once per link to source B."""
+    return _with_private_target(venture_stage_rounds(tables["funding_rounds"], config), tables, "province")
 
 
-def _with_b_country(deals: DataFrame, tables: Tables) -> DataFrame:
-    links = valid_links(tables["crosswalk"], "profile_url", "company_id", carried=["registry_id"])
+def _with_private_target(deals: DataFrame, tables: Tables, *details: str) -> DataFrame:
+    """Keep the deals of never-listed targets, and add each target's URL, ``details`` and links to source B."""
+    hot = has_hot_key(tables["crosswalk"], "profile_url")
+    links = company_links(tables["crosswalk"])
     countries = conform(tables["b_companies"], "company_id", b_country="nation_code")
-    return attach_all(deals, enrich(links, countries, "company_id"), "profile_url")
+    profiles = tables["organizations"].select("org_uuid", "profile_url", *details)
+    targets = attach_all(profiles, enrich(links, countries, "company_id"), "profile_url", hot=hot)
+    return attach_all(never_listed(deals, tables["ipos"]), targets, "org_uuid", hot=hot)
 
 
 def investor_profiles(organizations: DataFrame) -> DataFrame:
@@ -91,55 +95,70 @@ def investor_profiles(organizations: DataFrame) -> DataFrame:
         investor_country="country_code",
         investor_province="province",
     )
-    # Most organizations have no owner, and bypass a join in which they would all share the null key.
-    owned = F.col("parent_uuid").isNotNull()
-    profiles = stack_tables(enrich(investors.filter(owned), owners, "parent_uuid"), investors.filter(~owned))
-    return profiles.drop("parent_uuid")
+    return enrich(investors, owners, "parent_uuid").drop("parent_uuid")
 
 
-def with_investor_profiles(investments: DataFrame, organizations: DataFrame) -> DataFrame:
-    return enrich(investments, investor_profiles(organizations), "investor_uuid")
+def investor_counts(investments: DataFrame) -> DataFrame:
+    """The ``investor_count`` of each round: its rows, repeats and unidentified investors included."""
+    return investments.dropna(subset=["round_uuid"]).groupBy("round_uuid").agg(F.count("*").alias("investor_count"))
 
 
-def split_equally(
-    rounds: DataFrame, investments: DataFrame, organizations: DataFrame, round_ids: DataFrame | None = None
-) -> DataFrame:
-    """Give every investor in ``rounds`` an equal share of the amount raised.
+def has_hot_round(tables: Tables) -> bool:
+    """Whether some round has too many investors or versions to be handled by one task."""
+    return any(has_hot_key(tables[name], "round_uuid") for name in ("investments", "funding_rounds"))
+
+
+def split_equally(rounds: DataFrame, investments: DataFrame, organizations: DataFrame, hot: bool) -> DataFrame:
+    """Give every investor in each distinct row of ``rounds`` an equal share of the amount raised.
 
     A repeated investor row raises the divisor but is returned once, so shares can fall short of the round.
-    A round without investors is credited to a single unidentified one. ``round_ids`` may name a table that
-    is cheaper to read than ``rounds`` and holds at least their ``round_uuid`` values.
+    Investors without an identifier are taken to be all different and are numbered by name, and a round
+    without investors is credited to one such. ``hot`` chooses between two plans with the same result.
     """
     entries = investments.select("round_uuid", "investor_uuid", "investor_name").dropna(subset=["round_uuid"])
-    known_rounds = (rounds if round_ids is None else round_ids).select("round_uuid")
-    sizes = (
-        stack_tables(tag(entries.select("round_uuid"), entries=1), tag(known_rounds, entries=0))
-        .groupBy("round_uuid")
-        .agg(F.sum("entries").alias("entries"))
-    )
-    stand_ins = conform(sizes.filter("entries = 0"), "round_uuid", investor_uuid=placeholder_id("round_uuid", F.lit(1)))
-    identified = with_investor_profiles(entries.dropna(subset=["investor_uuid"]), organizations).distinct()
-    investors = stack_tables(identified, _number_unidentified(entries), stand_ins)
-    counts = conform(sizes, "round_uuid", investor_count=F.greatest("entries", F.lit(1)))
+    join_investors = _join_investors_spread if hot else _join_investors_by_round
     return (
-        join_required(investors, enrich(rounds, counts, "round_uuid"), "round_uuid")
-        .withColumn("share_usd", F.col("raised_amount_usd") / F.col("investor_count"))
+        join_investors(rounds, entries, investor_profiles(organizations))
+        .fillna({"ordinal": 1, "investor_count": 1})
+        .withColumn("investor_uuid", F.coalesce("investor_uuid", placeholder_id("round_uuid", "ordinal")))
         .withColumn("investment_uid", composite_key("round_uuid", "investor_uuid"))
+        .withColumn("share_usd", F.col("raised_amount_usd") / F.col("investor_count"))
         .select(*VENTURE_DEAL_A_COLUMNS)
     )
 
 
-def _number_unidentified(entries: DataFrame) -> DataFrame:
-    """Investors without an identifier are taken to be all different, even under one name."""
-    unidentified = entries.filter(F.col("investor_uuid").isNull()).drop("investor_uuid")
-    numbered = number_rows(unidentified, ["round_uuid"], [F.asc_nulls_last("investor_name")])
-    return conform(numbered, *unidentified.columns, investor_uuid=placeholder_id("round_uuid", F.col("ordinal")))
+def _join_investors_by_round(rounds: DataFrame, entries: DataFrame, profiles: DataFrame) -> DataFrame:
+    """For rounds of bounded size: one shuffle and sort by round serves to count, number, deduplicate and join."""
+    in_round = Window.partitionBy("round_uuid").orderBy(
+        F.asc_nulls_first("investor_uuid"), F.asc_nulls_last("investor_name")
+    )
+    whole_round = in_round.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    investor = F.struct("investor_uuid", "investor_name")
+    investors = enrich(entries, profiles, "investor_uuid").withColumns(
+        {
+            "investor_count": F.count("*").over(whole_round),
+            "ordinal": F.row_number().over(in_round),
+            "is_new": F.isnull("investor_uuid") | ~investor.eqNullSafe(F.lag(investor).over(in_round)),
+        }
+    )
+    return rounds.repartition("round_uuid").distinct().join(investors.filter("is_new"), "round_uuid", "left")
+
+
+def _join_investors_spread(rounds: DataFrame, entries: DataFrame, profiles: DataFrame) -> DataFrame:
+    """For rounds of any size: every step is a partial aggregation or a join that Spark can split."""
+    identified = enrich(entries.dropna(subset=["investor_uuid"]).distinct(), profiles, "investor_uuid")
+    unidentified = number_rows(
+        entries.filter(F.isnull("investor_uuid")), ["round_uuid"], [F.asc_nulls_last("investor_name")]
+    )
+    counted = materialize(enrich(rounds.distinct(), investor_counts(entries), "round_uuid"))
+    with_investors = join_required(counted, stack_tables(identified, unidentified), "round_uuid")
+    return stack_tables(with_investors, counted.filter(F.isnull("investor_count")))
 
 
 def venture_deals_a(tables: Tables, config: StudyConfig) -> DataFrame:
     """Source A's equity rounds of all years, split among their investors."""
     rounds = venture_rounds(tables, config)
-    return split_equally(rounds, tables["investments"], tables["organizations"], tables["funding_rounds"])
+    return split_equally(rounds, tables["investments"], tables["organizations"], has_hot_round(tables))
 
 
 def acquisitions_a(tables: Tables, config: StudyConfig) -> DataFrame:
@@ -159,11 +178,9 @@ def acquisitions_a(tables: Tables, config: StudyConfig) -> DataFrame:
         investor_country="acquirer_country_code",
         investor_province="acquirer_province",
     )
-    profiles = tables["organizations"].select("org_uuid", "profile_url", "org_status")
     owners = investor_profiles(tables["organizations"]).select("investor_uuid", "parent_name", "parent_country")
-    private = enrich(never_listed(purchases, tables["ipos"]).distinct(), profiles, "org_uuid")
-    owned = enrich(private, owners.dropna("all", subset=["parent_name", "parent_country"]), "investor_uuid")
-    return _with_b_country(owned, tables).select(*ACQUISITION_A_COLUMNS)
+    owned = enrich(purchases.distinct(), owners.dropna("all", subset=owners.columns[1:]), "investor_uuid")
+    return _with_private_target(owned, tables, "org_status").select(*ACQUISITION_A_COLUMNS)
 
 
 def venture_deals_b(tables: Tables, config: StudyConfig) -> DataFrame:
@@ -182,7 +199,8 @@ def venture_deals_b(tables: Tables, config: StudyConfig) -> DataFrame:
     )
     company = ["company_id", "registry_id", "company_name", "nation_code"]
     private = conform(tables["b_companies"].filter(is_private()), *company, target="company_id")
-    targets = attach_all(private, valid_links(tables["crosswalk"], "company_id", "profile_url"), "company_id")
+    urls = valid_links(tables["crosswalk"], "company_id", "profile_url")
+    targets = attach_all(private, urls, "company_id", hot=has_hot_key(tables["crosswalk"], "company_id"))
     rounds = enrich(accounts, targets, "target").drop("target").distinct()
     return join_required(rounds, details.select(*round_key, *firm).distinct(), *round_key).select(
         composite_key(*round_key, "firm_id", separator="_").alias("deal_key"),

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from dealflow.config import StudyConfig
 from dealflow.operators.joins import keep_members
+from dealflow.operators.skew import has_hot_key
 from dealflow.plans import companies, deals
+from dealflow.session import shared_step
 from dealflow.sources.scratch import materialize
 from dealflow.sources.tables import Tables
 
@@ -26,19 +27,6 @@ EXTRACT_PLANS = {
 }
 
 
-@dataclass(frozen=True)
-class VentureDeals:
-    """Source A's venture deals, the largest extract.
-
-    Attributes:
-        rows: One row per round and investor.
-        investors: A cheaper view of who took part in these rounds, with their own and their owners' countries.
-    """
-
-    rows: DataFrame
-    investors: DataFrame
-
-
 class ComputedExtracts:
     """Extracts that are planned from the raw tables when asked for, so that a job pays only for what it uses."""
 
@@ -53,21 +41,20 @@ class ComputedExtracts:
         """The extract, or some of its columns, in a form that is cheap to read several times."""
         return materialize(self[name].select(*columns or "*"))
 
+    @shared_step
+    def has_hot_round(self) -> bool:
+        return deals.has_hot_round(self._tables)
+
+    @shared_step
     def venture_rounds(self) -> DataFrame:
         """The rounds and targets of the venture deals, in any multiplicity, for steps that ignore investors."""
         return deals.venture_rounds(self._tables, self._config)
 
-    def venture(self, keep: RoundFilter | None = None) -> VentureDeals:
-        """The venture deals, or those of the rounds that ``keep`` selects before they meet their investors."""
-        tables, rounds = self._tables, self.venture_rounds()
-        investments, round_ids = tables["investments"].drop("updated_at"), tables["funding_rounds"]
-        if keep:
-            rounds = round_ids = materialize(keep(rounds))
-            investments = materialize(keep_members(investments, rounds, "round_uuid"))
-        return VentureDeals(
-            rows=deals.split_equally(rounds, investments, tables["organizations"], round_ids),
-            investors=deals.with_investor_profiles(investments, tables["organizations"]),
-        )
+    def venture_deals(self, keep: RoundFilter) -> DataFrame:
+        """The venture deals of the rounds that ``keep`` selects. Only these are joined to their investors."""
+        rounds = materialize(keep(self.venture_rounds))
+        investments = keep_members(self._tables["investments"], rounds, "round_uuid")
+        return deals.split_equally(rounds, investments, self._tables["organizations"], self.has_hot_round)
 
 
 class StoredExtracts:
@@ -82,12 +69,16 @@ class StoredExtracts:
     def reusable(self, name: str, *columns: str) -> DataFrame:
         return self[name].select(*columns or "*")
 
+    @shared_step
+    def has_hot_round(self) -> bool:
+        return has_hot_key(self["venture_deals_a"], "round_uuid")
+
+    @property
     def venture_rounds(self) -> DataFrame:
         return self["venture_deals_a"]
 
-    def venture(self, keep: RoundFilter | None = None) -> VentureDeals:
-        rows = keep(self["venture_deals_a"]) if keep else self["venture_deals_a"]
-        return VentureDeals(rows=rows, investors=rows)
+    def venture_deals(self, keep: RoundFilter) -> DataFrame:
+        return keep(self["venture_deals_a"])
 
 
 Extracts = ComputedExtracts | StoredExtracts

@@ -16,6 +16,7 @@ from dealflow.functions.text import web_host
 from dealflow.operators.graphs import connected_components
 from dealflow.operators.joins import attach_all, enrich, exclude_members, join_required, mark_members
 from dealflow.operators.rows import conform, stack_tables
+from dealflow.operators.skew import has_hot_key
 from dealflow.sources.scratch import materialize
 
 IDENTIFIER_PREFIXES = {"profile_url": "url", "registry_id": "registry", "company_id": "company"}
@@ -26,26 +27,33 @@ def valid_links(crosswalk: DataFrame, *keys: str, carried: Sequence[str] = ()) -
     return crosswalk.dropna(subset=list(keys)).select(*keys, *carried).distinct()
 
 
+def company_links(crosswalk: DataFrame) -> DataFrame:
+    """The distinct links from a URL to a source B company, with or without a registry entry."""
+    return valid_links(crosswalk, "profile_url", "company_id", carried=["registry_id"])
+
+
 def with_org_uuid(crosswalk: DataFrame, organizations: DataFrame) -> DataFrame:
     """Each link once per organization with exactly its URL, or once with a null ``org_uuid``."""
     owners = organizations.select("profile_url", "org_uuid")
-    return attach_all(crosswalk, owners, "profile_url").select(*crosswalk.columns, "org_uuid")
+    linked = attach_all(crosswalk, owners, "profile_url", hot=has_hot_key(owners, "profile_url"))
+    return linked.select(*crosswalk.columns, "org_uuid")
 
 
-def b_identifiers(crosswalk: DataFrame) -> DataFrame:
-    """The distinct pairs of ``company_id`` and ``registry_id`` that stand for each ``profile_url``.
+def with_b_identifiers(companies: DataFrame, crosswalk: DataFrame) -> DataFrame:
+    """Source A's companies once per distinct pair of ``company_id`` and ``registry_id`` of their URL.
 
     A URL is linked only if it has a registry entry. A company link without one borrows each of the URL's
     entries, and a URL without any company link keeps its entries alone.
     """
     registries = valid_links(crosswalk, "profile_url", "registry_id")
-    companies = valid_links(crosswalk, "profile_url", "company_id", carried=["registry_id"])
-    unregistered = companies.filter(F.col("registry_id").isNull()).drop("registry_id")
-    return stack_tables(
-        companies.filter(F.col("registry_id").isNotNull()),
+    links = crosswalk.select("profile_url", "company_id", "registry_id").dropna(subset=["company_id"])
+    unregistered = valid_links(links.filter(F.isnull("registry_id")), "profile_url", "company_id")
+    identifiers = stack_tables(
+        links.dropna(),
         join_required(unregistered, registries, "profile_url"),
-        exclude_members(registries, companies, "profile_url"),
-    ).distinct()
+        exclude_members(registries, links, "profile_url"),
+    )
+    return attach_all(companies, identifiers.distinct(), "profile_url", hot=has_hot_key(crosswalk, "profile_url"))
 
 
 def resolve_ids(companies: DataFrame, crosswalk: DataFrame, organizations: DataFrame) -> DataFrame:
@@ -54,16 +62,18 @@ def resolve_ids(companies: DataFrame, crosswalk: DataFrame, organizations: DataF
     ``profile_url`` prefers the company link and ``org_uuid`` the registry entry. A company gets one row per
     distinct outcome, or one with nulls if neither path leads anywhere.
     """
-    links = with_org_uuid(valid_links(crosswalk, "profile_url", carried=["registry_id", "company_id"]), organizations)
+    hot_url = has_hot_key(organizations, "profile_url")
+    urls = valid_links(crosswalk, "profile_url", carried=["registry_id", "company_id"])
+    links = attach_all(urls, organizations.select("profile_url", "org_uuid"), "profile_url", hot=hot_url)
     resolved = companies
     for path, key in (("registry", "registry_id"), ("company", "company_id")):
-        targets = links.select(key, F.struct("profile_url", "org_uuid").alias(path)).distinct()
-        resolved = attach_all(resolved, targets, key)
+        targets = links.select(key, "profile_url", "org_uuid").distinct().toDF(key, f"{path}_url", f"{path}_org")
+        resolved = attach_all(resolved, targets, key, hot=hot_url or has_hot_key(crosswalk, key))
     return conform(
         resolved,
         *companies.columns,
-        profile_url=F.coalesce("company.profile_url", "registry.profile_url"),
-        org_uuid=F.coalesce("registry.org_uuid", "company.org_uuid"),
+        profile_url=F.coalesce("company_url", "registry_url"),
+        org_uuid=F.coalesce("registry_org", "company_org"),
     ).dropDuplicates(["company_id", "profile_url", "org_uuid"])
 
 

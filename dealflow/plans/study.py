@@ -6,8 +6,7 @@ companies and years, before any round is dropped. The sources are compared befor
 
 from __future__ import annotations
 
-from functools import cached_property
-from threading import Lock
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,21 +20,11 @@ from dealflow.plans.exits import censor_after_first
 from dealflow.plans.extracts import ComputedExtracts, Extracts, RoundFilter
 from dealflow.plans.fact import build_fact, in_scope
 from dealflow.plans.imputation import deal_medians, impute
-from dealflow.session import concurrently
+from dealflow.session import concurrently, shared_step
 from dealflow.sources.scratch import materialize
 from dealflow.sources.tables import Tables
 
 
-class _shared_step(cached_property):
-    """A cached property that is computed once even when several threads ask for it together."""
-
-    def __get__(self, instance, owner=None):
-        if instance is None:
-            return self
-        with instance.__dict__.setdefault(f"_{self.attrname}_lock", Lock()):
-            return super().__get__(instance, owner)
-
-
 class Study:
     """One run of the study. Steps that several results build on are computed on first use and stored."""
 
@@ -49,22 +38,21 @@ class Study:
         """A study that works straight from the raw tables in ``data_dir``."""
         return cls(spark, ComputedExtracts(Tables(spark, data_dir), config), config)
 
-    @_shared_step
+    @shared_step
     def universe(self) -> DataFrame:
         return materialize(company_universe(self.extracts["topic_companies_a"], self.extracts["topic_companies_b"]))
 
-    @_shared_step
+    @shared_step
     def purchases(self) -> DataFrame:
         return self.extracts.reusable("acquisitions_a")
 
-    @_shared_step
+    @shared_step
     def medians(self) -> DataFrame:
-        return materialize(deal_medians(self.extracts.venture_rounds(), self.purchases, self.config))
+        return materialize(deal_medians(self.extracts.venture_rounds, self.purchases, self.config))
 
     def attributed_deals(self) -> DataFrame:
         """All of source A's deals, attributed to countries, owners and regions."""
-        venture = self.extracts.venture()
-        return attribute_deals(venture.rows, venture.investors, self.purchases, self.config)
+        return self._attribute(lambda: self.extracts["venture_deals_a"], lambda: self.purchases)
 
     def imputed_deals(self) -> DataFrame:
         """All attributed deals with an estimate for each undisclosed amount."""
@@ -106,7 +94,7 @@ class Study:
 
     def company_provenance(self) -> DataFrame:
         reported = self._reported()
-        funded = censor_after_first(self.extracts.venture_rounds(), self.purchases)
+        funded = censor_after_first(self.extracts.venture_rounds, self.purchases)
         return audit.company_provenance(self.universe, reported, funded, self.purchases)
 
     def stage_audit(self, fact: DataFrame) -> DataFrame:
@@ -129,10 +117,11 @@ class Study:
     def _reported(self) -> DataFrame:
         """The rounds and purchases that the deal table covers, without splitting them among investors."""
         concurrently(self.spark, [lambda: self.universe, lambda: self.purchases])
-        return stack_tables(self._reported_rounds(self.extracts.venture_rounds()), self._in_scope(self.purchases))
+        return stack_tables(self._reported_rounds(self.extracts.venture_rounds), self._in_scope(self.purchases))
 
     def _attributed(self, keep_rounds: RoundFilter, keep_purchases: RoundFilter) -> DataFrame:
-        venture, purchases = concurrently(
-            self.spark, [lambda: self.extracts.venture(keep_rounds), lambda: keep_purchases(self.purchases)]
-        )
-        return attribute_deals(venture.rows, venture.investors, purchases, self.config)
+        return self._attribute(lambda: self.extracts.venture_deals(keep_rounds), lambda: keep_purchases(self.purchases))
+
+    def _attribute(self, venture: Callable[[], DataFrame], purchases: Callable[[], DataFrame]) -> DataFrame:
+        *deals, hot = concurrently(self.spark, [venture, purchases, lambda: self.extracts.has_hot_round])
+        return attribute_deals(*deals, self.config, hot)

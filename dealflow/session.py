@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from functools import cached_property
+from threading import Lock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -13,9 +15,13 @@ T = TypeVar("T")
 
 MAX_CONCURRENT_ACTIONS = 8
 
-# By default Spark leaves a hot join key in one task whenever the next step could reuse the join's
-# partitioning. One investor or round can hold a third of a table, so the split is worth a shuffle.
-JOB_SETTINGS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
+JOB_SETTINGS = {
+    # By default Spark leaves a hot join key in one task whenever the next step could reuse the join's
+    # partitioning. One investor or round can hold a third of a table, so the split is worth a shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Where every partition of a lookup is measured to be this small, join by hash and sort neither side.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+}
 
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -49,3 +55,13 @@ def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> lis
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in running]
+
+
+class shared_step(cached_property):
+    """A cached property that is computed once even when several concurrent actions ask for it together."""
+
+    def __get__(self, instance, owner=None):
+        if instance is None:
+            return self
+        with instance.__dict__.setdefault(f"_{self.attrname}_lock", Lock()):
+            return super().__get__(instance, owner)

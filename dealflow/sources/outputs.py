@@ -47,6 +47,10 @@ class OutputFolder:
     def holds(self, dataset: str) -> bool:
         return files.exists(self.spark, self.path(dataset))
 
+    def read(self, name: str) -> DataFrame:
+        """A table that was stored earlier."""
+        return self.spark.read.parquet(self.path(f"{name}.parquet"))
+
     def store(self, name: str, df: DataFrame) -> DataFrame:
         """Write ``df`` as Parquet and return the stored rows."""
         path = self._claim(f"{name}.parquet")

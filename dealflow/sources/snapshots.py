@@ -67,7 +67,7 @@ class SnapshotStore:
 
     def read(self, name: str, day: date | None = None) -> DataFrame:
         """One table of the snapshot of ``day``, by default of the latest."""
-        return self.spark.read.parquet(self.folder(self.resolve(day)).path(f"{name}.parquet"))
+        return self.folder(self.resolve(day)).read(name)
 
     def _is_complete(self, day: date) -> bool:
         state = self.folder(day).path(_STATE_FILE)

@@ -15,9 +15,13 @@ class Tables:
         apply_job_settings(spark)
         self.spark = spark
         self.folder = folder
+        self._opened: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
+        """The table with its declared schema. Its files are listed once, so all steps of a job see the same."""
+        if name not in self._opened:
+            self._opened[name] = self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
+        return self._opened[name]
 
     def raw(self) -> dict[str, DataFrame]:
         """The vendors' tables and the hand-kept links and labels, by name."""

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from dealflow.operators.joins import join_required, keep_members
+from dealflow.operators.joins import keep_members, with_group_aggregates
 from dealflow.operators.rows import conform, stack_tables, tag
+from dealflow.operators.skew import has_hot_key
 from dealflow.sources.merged import MergedTable
 from dealflow.sources.outputs import OutputFolder
 from dealflow.streaming.inbox import resumable
@@ -42,8 +43,8 @@ class RoundShares:
     def take_in(self, batch: DataFrame, number: int) -> None:
         """Apply one batch of events. Repeating it after a stop changes nothing."""
         arrived = self.events.append(number, batch)
-        touched = keep_members(self.events.rows(before=number), arrived, "round_uuid")
-        shares = _split(stack_tables(arrived, touched))
+        events = self.events.rows(before=number + 1)
+        shares = _split(keep_members(events, arrived, "round_uuid"), has_hot_key(events, "round_uuid"))
         self.shares.append(number, shares.withColumn("batch", F.lit(number).cast("long")))
 
     def read(self) -> DataFrame:
@@ -51,26 +52,27 @@ class RoundShares:
         return self.shares.read().filter(F.col("entries") > 0).drop("batch")
 
 
-def _split(events: DataFrame) -> DataFrame:
+def _split(events: DataFrame, hot: bool) -> DataFrame:
     """The shares of the rounds whose own row has arrived.
 
     That row always yields a share for the null investor. It holds the whole amount while there is no
     investor, and afterwards has no entries, which withdraws it.
     """
-    rounds = (
-        events.groupBy("round_uuid")
-        .agg(F.sum("entries").alias("all_entries"), F.max(F.struct("updated_at", "raised_amount_usd")).alias("newest"))
-        .filter(F.isnotnull("newest.updated_at"))
+    newest = F.max(F.struct("updated_at", "raised_amount_usd"))
+    in_rounds = with_group_aggregates(events, "round_uuid", hot, all_entries=F.sum("entries"), newest=newest)
+    investors = (
+        in_rounds.filter(F.isnotnull("newest.updated_at"))
+        .groupBy(*_SHARE_KEY, "all_entries", F.col("newest.raised_amount_usd").alias("amount"))
+        .agg(F.sum("entries").alias("entries"))
     )
-    investors = events.groupBy(*_SHARE_KEY).agg(F.sum("entries").alias("entries"))
     entries = F.when(F.col("all_entries") == 0, 1).otherwise(F.col("entries"))
     investor_count = F.greatest("all_entries", F.lit(1))
     return conform(
-        join_required(investors, rounds, "round_uuid"),
+        investors,
         *_SHARE_KEY,
         entries=entries,
         investor_count=investor_count,
-        share_usd=F.col("newest.raised_amount_usd") * entries / investor_count,
+        share_usd=F.col("amount") * entries / investor_count,
     )
 
 

@@ -13,6 +13,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from dealflow.operators.skew import GROUP_LIMIT_SETTING
 from dealflow.sources.schemas import SCHEMAS
 
 ARROW_TYPES = {
@@ -27,6 +28,9 @@ ARROW_TYPES = {
 
 RECORDED = datetime(2021, 1, 1, tzinfo=UTC)
 
+# Makes a handful of rows behave like a huge table: groups count as hot, and partitions are not merged.
+SPREAD_EVERYTHING = {GROUP_LIMIT_SETTING: 4, "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b"}
+
 
 def arrow_table(schema: str, rows: Iterable[Mapping | tuple]) -> pa.Table:
     """Rows are tuples in schema order, or mappings that leave out their null columns."""
@@ -56,7 +60,7 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         for name in SCHEMAS:
             path = Path(data_dir, f"{name}.parquet")
             connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
-        return connection.execute(sql).to_arrow_table()
+        return connection.sql(sql).to_arrow_table()
 
 
 def rows_of(result: DataFrame | pa.Table | Iterable[tuple], *columns: str) -> list[tuple]:
