@@ -40,6 +40,11 @@ def register_topic_function(spark: SparkSession, name: str, patterns: Iterable[s
     )
 
 
+def fold_case(text: Column | str) -> Column:
+    """Lower case by way of upper case, so that spellings such as ``ß`` and ``SS`` come out the same."""
+    return F.lower(F.upper(text))
+
+
 def web_host(url: str) -> Column:
     """The host of a web address without scheme, ``www.``, port or path; null if nothing is left."""
     lowered = F.translate(F.trim(url), string.ascii_uppercase, string.ascii_lowercase)

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dealflow.functions.flags import flag
-from dealflow.functions.text import web_host
+from dealflow.functions.text import fold_case, web_host
 from dealflow.learning.descriptions import words
 from dealflow.learning.holdout import TEST, is_test, number_held_out
 from dealflow.operators.joins import enrich, exclude_members, join_required, keep_members, mark_members
@@ -83,14 +83,14 @@ def _records(table: DataFrame, key: str, names: list[str], url: str, country: st
         names=F.array_distinct(F.array_compact(F.array(*map(_bare_name, names)))),
         host=web_host(url),
         country=F.upper(country),
-        slogan=F.xxhash64(F.lower(F.trim(texts[0]))),
+        slogan=F.xxhash64(fold_case(F.trim(texts[0]))),
         words=words(*texts),
     )
 
 
 def _bare_name(column: str) -> Column:
     """A name in lower case, without punctuation and trailing legal forms; null if nothing is left."""
-    spaced = F.trim(F.regexp_replace(F.lower(F.upper(column)), r"[^\p{L}\p{N}]+", " "))
+    spaced = F.trim(F.regexp_replace(fold_case(column), r"[^\p{L}\p{N}]+", " "))
     return F.nullif(F.regexp_replace(spaced, rf"(?: (?:{'|'.join(LEGAL_FORMS)})\b)++$", ""), F.lit(""))
 
 

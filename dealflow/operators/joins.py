@@ -81,5 +81,5 @@ def _shuffled_afresh(df: DataFrame, keys: tuple[str, ...]) -> DataFrame:
     own, and that alone stops Spark from splitting the other side's hot key.
     """
     for key in keys:
-        df = df.withColumn(key, F.expr(f"CASE WHEN `{key}` IS NOT NULL THEN `{key}` END"))
+        df = df.withColumn(key, F.expr(f"greatest(`{key}`, `{key}`)"))
     return df

@@ -20,13 +20,20 @@ _DIALECT = {
 ROWS_PER_SHARD = 500_000
 
 WRITE_OPTIONS = {**_DIALECT, "maxRecordsPerFile": ROWS_PER_SHARD}
-READ_OPTIONS = {**_DIALECT, "multiLine": True, "enforceSchema": False, "mode": "FAILFAST"}
+READ_OPTIONS = {
+    **_DIALECT,
+    "multiLine": True,
+    "enforceSchema": False,
+    "mode": "FAILFAST",
+    # Left unset, the parser gives this role to the NUL character and drops it from quoted text.
+    "charToEscapeQuoteEscaping": '"',
+}
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: StructType | str, line_separator: str = "\n") -> DataFrame:
     """Read one file, a folder of shards or a glob as a single typed table.
 
     Only empty fields are null; ``NA`` and ``null`` are text. A header that does not fit the schema, or a
     value that does not fit its type, fails the read instead of turning into nulls.
     """
-    return spark.read.schema(schema).options(**READ_OPTIONS).csv(path)
+    return spark.read.schema(schema).options(**READ_OPTIONS).csv(path, lineSep=line_separator)

@@ -24,17 +24,17 @@ def read_inbox(spark: SparkSession, folder: str, table: str, files_per_batch: in
 
 
 def backfill(tables: Tables, table: str, out: OutputFolder, batches: int = DEFAULT_BATCHES) -> DataFrame:
-    """A stored table as a stream of about ``batches`` batches.
+    """A stored table as a stream of up to ``batches`` batches.
 
-    A directory with enough files is streamed where it lies. Any other table is first cut into shards in
-    ``out``, once, so that a resumed stream finds the same files again.
+    A directory is streamed where it lies, and files added to it later are picked up on resuming. A table
+    that is a single file is first cut into shards in ``out``, once, so that a resumed stream finds them again.
     """
-    spark, inbox, dataset = tables.spark, out.subfolder("inbox"), f"{table}.parquet"
-    sharded = files.exists(spark, f"{inbox.path(dataset)}/_SUCCESS")
-    if not sharded and len(tables[table].inputFiles()) < max(batches, 2):
-        inbox.store(table, tables[table].repartition(batches))
-        sharded = True
-    source = Tables(spark, inbox.root) if sharded else tables
+    spark, source, dataset = tables.spark, tables, f"{table}.parquet"
+    if not files.is_folder(spark, f"{tables.folder}/{dataset}"):
+        inbox = out.subfolder("inbox")
+        if not files.exists(spark, f"{inbox.path(dataset)}/_SUCCESS"):
+            inbox.store(table, tables[table].repartition(batches))
+        source = Tables(spark, inbox.root)
     return read_inbox(spark, f"{source.folder}/{dataset}", table, ceil(len(source[table].inputFiles()) / batches))
 
 

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -114,3 +115,16 @@ def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+def planned(df: DataFrame) -> str:
+    """The physical plan, with paths and pushed filters written out in full."""
+    with settings(df.sparkSession, {"spark.sql.maxMetadataStringLength": 5000}), redirect_stdout(StringIO()) as text:
+        df.explain()
+    return text.getvalue()
+
+
+def final_plan(df: DataFrame) -> str:
+    """The plan as adaptive execution has run it."""
+    df.collect()
+    return planned(df)
