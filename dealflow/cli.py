@@ -42,7 +42,8 @@ def _study(spark: SparkSession, args: argparse.Namespace, config: StudyConfig) -
 
 
 def _replicate(spark: SparkSession, args: argparse.Namespace, config: StudyConfig) -> DataFrame:
-    return analysis.replicate_from_csv(spark, args.masked_csv, out_dir=args.out_dir, config=config)
+    headers = dict(args.header) if args.header else None
+    return analysis.replicate_from_csv(spark, args.masked_csv, out_dir=args.out_dir, headers=headers, config=config)
 
 
 def _run(spark: SparkSession, args: argparse.Namespace, config: StudyConfig) -> DataFrame:
@@ -83,6 +84,9 @@ def _parser() -> argparse.ArgumentParser:
 
     replicate = commands.add_parser("replicate", parents=[common], help="rebuild the reports from the masked CSV")
     replicate.add_argument("masked_csv")
+    replicate.add_argument(
+        "--header", nargs=2, action="append", metavar=("COLUMN", "HEADER"), help="the file's own name for a column"
+    )
     replicate.set_defaults(action=_replicate)
 
     run = commands.add_parser("run", parents=[common], help="run one job and store its result")

@@ -1,13 +1,19 @@
-"""Indicators that are 0 or 1 and never null, so that they can serve as report factors."""
+"""Indicators that are never null. Flags are 0 or 1, so that they can serve as report factors."""
 
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def any_null(*columns: str) -> Column:
+    return reduce(or_, map(F.isnull, columns), F.lit(False))
+
+
 def flag(condition: Column) -> Column:
     return F.when(condition, 1).otherwise(0)
 

@@ -46,7 +46,7 @@ def distinct_sketch(column: str) -> Column:
     A theta sketch keeps the smallest hashes, so its estimate depends on the set of values alone and not on
     their order, repeats or partitioning.
     """
-    return F.theta_sketch_agg(F.when(F.col(column).isNotNull(), F.xxhash64(column)), SKETCH_BITS)
+    return F.theta_sketch_agg(F.expr(f"if(`{column}` IS NULL, NULL, xxhash64(`{column}`))"), SKETCH_BITS)
 
 
 def merged_estimate(sketch: str) -> Column:

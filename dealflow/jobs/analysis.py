@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,12 +15,13 @@ from dealflow.plans.extracts import StoredExtracts
 from dealflow.plans.study import Study
 from dealflow.session import apply_job_settings, concurrently
 from dealflow.sources import schemas
-from dealflow.sources.csv import read_csv
+from dealflow.sources.csv import import_csv, read_csv
 from dealflow.sources.outputs import OutputFolder
-from dealflow.sources.scratch import materialize
+from dealflow.sources.scratch import materialize, scratch_scope
 from dealflow.sources.tables import Tables
 
 
+@scratch_scope()
 def full_analysis(
     spark: SparkSession,
     data_dir: str,
@@ -101,25 +103,34 @@ def _compare_sources(study: Study, out: OutputFolder) -> None:
 
 def _account_for_companies(study: Study, expert_lists: DataFrame, out: OutputFolder) -> None:
     lists, audits = out.subfolder("study"), out.subfolder("audit")
-    companies = study.extracts["topic_companies_a"], study.extracts["topic_companies_b"]
     concurrently(
         study.spark,
         [
             lambda: lists.publish("company_universe", study.universe),
             lambda: publishing.publish_backlog(lists, study.label_backlog()),
             lambda: audits.publish("expert_list_recall", audit.expert_list_recall(expert_lists, study.universe)),
-            lambda: audits.publish("link_coverage", audit.link_coverage(*companies)),
+            lambda: audits.publish("link_coverage", audit.link_coverage(*study.topic_lists)),
             lambda: audits.publish("company_provenance", study.company_provenance()),
         ],
     )
 
 
+@scratch_scope()
 def replicate_from_csv(
-    spark: SparkSession, masked_csv: str, *, out_dir: str | None = None, config: StudyConfig = DEFAULT_CONFIG
+    spark: SparkSession,
+    masked_csv: str,
+    *,
+    out_dir: str | None = None,
+    headers: Mapping[str, str] | None = None,
+    config: StudyConfig = DEFAULT_CONFIG,
 ) -> DataFrame:
-    """Rebuild and publish every report from the masked CSV release alone, and return the 40 tables' cells."""
+    """Rebuild and publish every report from the masked CSV release alone, and return the 40 tables' cells.
+
+    For a deal table that another tool has written, ``headers`` maps this library's column names to its own.
+    """
     apply_job_settings(spark)
-    fact = materialize(read_csv(spark, masked_csv, schemas.MASKED_DEALS))
+    read = read_csv if headers is None else partial(import_csv, headers=headers)
+    fact = materialize(read(spark, masked_csv, schemas.MASKED_DEALS))
     return _publish_reports(fact, OutputFolder(spark, out_dir), config)
 
 

@@ -10,7 +10,7 @@ from dealflow.operators.masking import domain_values
 from dealflow.operators.rows import stack_tables
 from dealflow.plans.study import Study
 from dealflow.sources.outputs import OutputFolder
-from dealflow.sources.scratch import materialize
+from dealflow.sources.scratch import materialize, scratch_scope
 from dealflow.sources.tables import Tables
 
 # Per raw table, the columns that belong to each numbering.
@@ -21,6 +21,7 @@ RAW_DOMAINS = {
 }
 
 
+@scratch_scope()
 def masked_fact_export(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None, config: StudyConfig = DEFAULT_CONFIG
 ) -> DataFrame:

@@ -17,7 +17,7 @@ from dealflow.plans.fact import MASK_DOMAINS
 from dealflow.plans.reports import ReportSet
 from dealflow.session import concurrently
 from dealflow.sources.outputs import OutputFolder
-from dealflow.sources.scratch import materialize
+from dealflow.sources.scratch import materialize, scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -126,17 +126,23 @@ def publish_backlog(out: OutputFolder, backlog: DataFrame) -> DataFrame:
     return stored
 
 
+@scratch_scope()
 def publish_masked(out: OutputFolder, fact: DataFrame, config: StudyConfig) -> DataFrame:
-    """Write the masked deal table to ``release`` and the dictionaries that undo it to ``dictionaries``."""
+    """Write the masked deal table to ``release`` and the dictionaries that undo it to ``dictionaries``.
+
+    The working copy of the tokens, the only one that holds names, is removed as soon as both are written.
+    """
     tokens = store_tokens(masking.domain_values(fact, MASK_DOMAINS), config)
-    masked, _ = concurrently(
+    # Joins can leave rows in the order of the original identifiers, which the release must not show.
+    masked = masking.mask_ids(fact, MASK_DOMAINS, tokens).sortWithinPartitions("deal_id", "investor_id")
+    released, _ = concurrently(
         out.spark,
         [
-            lambda: out.subfolder("release").publish("masked_deals", masking.mask_ids(fact, MASK_DOMAINS, tokens)),
-            lambda: export_dictionaries(out, tokens, SAVED_DOMAINS),
+            partial(out.subfolder("release").publish, "masked_deals", masked),
+            partial(export_dictionaries, out, tokens, SAVED_DOMAINS),
         ],
     )
-    return masked
+    return released
 
 
 def store_tokens(values: DataFrame, config: StudyConfig) -> DataFrame:

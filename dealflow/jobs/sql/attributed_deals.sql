@@ -39,7 +39,10 @@ SELECT
         WHEN investor_country IS NULL OR investor_country = 'UN' THEN 'Unknown'
         ELSE 'ROW'
     END AS investor_region,
-    CASE deal_kind WHEN 'VC' THEN max(own_flag) OVER (PARTITION BY deal_kind, deal_uuid) ELSE own_flag END AS focus_flag,
+    CASE deal_kind
+        WHEN 'VC' THEN max(own_flag) OVER (PARTITION BY deal_kind, deal_uuid)
+        ELSE own_flag
+    END AS focus_flag,
     raised_amount_usd / 1e6 AS round_total,
     investor_count,
     share_usd / 1e6 AS disclosed_value

@@ -1,6 +1,8 @@
 -- Every identifier with the cluster of all identifiers that it can reach.
 WITH RECURSIVE links AS (
-    SELECT row_number() OVER () AS link, ['url:' || profile_url, 'registry:' || registry_id, 'company:' || company_id] AS names
+    SELECT
+        row_number() OVER () AS link,
+        ['url:' || profile_url, 'registry:' || registry_id, 'company:' || company_id] AS names
     FROM crosswalk
 ),
 members AS MATERIALIZED (

@@ -6,5 +6,6 @@ FROM acquisitions
 WHERE acquiree_uuid IS NOT NULL
 QUALIFY row_number() OVER (
     PARTITION BY acquiree_uuid
-    ORDER BY acquired_on NULLS LAST, acquisition_uuid, updated_at DESC, price_usd DESC NULLS LAST, acquirer_uuid NULLS LAST
+    ORDER BY
+        acquired_on NULLS LAST, acquisition_uuid, updated_at DESC, price_usd DESC NULLS LAST, acquirer_uuid NULLS LAST
 ) = 1

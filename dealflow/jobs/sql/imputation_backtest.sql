@@ -7,7 +7,8 @@ WITH cases AS (
     WHERE raised_amount_usd > 0
 ),
 level_1 AS (
-    SELECT NOT fold AS fold, deal_year, country_code, investment_type, median(DISTINCT amount) AS m1 FROM cases GROUP BY ALL
+    SELECT NOT fold AS fold, deal_year, country_code, investment_type, median(DISTINCT amount) AS m1
+    FROM cases GROUP BY ALL
 ),
 level_2 AS (
     SELECT NOT fold AS fold, deal_year, country_code, median(DISTINCT amount) AS m2 FROM cases GROUP BY ALL

@@ -1,7 +1,11 @@
 -- The ten best funded companies of each region and year.
 WITH companies AS (
-    SELECT target_region, deal_year, company_url, sum(disclosed_value) AS disclosed_sum, count(DISTINCT deal_id) AS deals
-    FROM (SELECT DISTINCT target_region, deal_year, company_url, deal_id, investor_id, disclosed_value FROM masked_deals)
+    SELECT
+        target_region, deal_year, company_url, sum(disclosed_value) AS disclosed_sum, count(DISTINCT deal_id) AS deals
+    FROM (
+        SELECT DISTINCT target_region, deal_year, company_url, deal_id, investor_id, disclosed_value
+        FROM masked_deals
+    )
     WHERE disclosed_value > 0
     GROUP BY ALL
 ),

@@ -101,9 +101,9 @@ def investors_per_round(spark: SparkSession, data_dir: str) -> DataFrame:
 def whole_deals(spark: SparkSession, data_dir: str, *, config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
     """Source A's distinct rounds and purchases in millions and with their final country, before any split."""
     tables = Tables(spark, data_dir)
-    both = attribution.normalize_deals(deals.venture_rounds(tables, config), deals.acquisitions_a(tables, config), config)
+    rounds, purchases = deals.venture_rounds(tables, config), deals.acquisitions_a(tables, config)
     columns = ["deal_kind", "deal_uuid", "deal_year", "investment_type", "org_uuid", "target_country", "round_total"]
-    return both.select(*columns).distinct()
+    return attribution.normalize_deals(rounds, purchases, config).select(*columns).distinct()
 
 
 def independent_rounds(spark: SparkSession, data_dir: str, *, config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dealflow.functions.flags import flag
+from dealflow.functions.flags import any_null, flag
 from dealflow.functions.text import fold_case, web_host
 from dealflow.learning.descriptions import words
 from dealflow.learning.holdout import TEST, is_test, number_held_out
@@ -25,7 +25,18 @@ from dealflow.sources.scratch import materialize, materialize_all
 # Legal forms, which the vendors add to a name or leave off at will.
 LEGAL_FORMS = ("ag", "bv", "co", "corp", "gmbh", "inc", "llc", "ltd", "plc", "pte", "sa", "sas")
 
-# A slip is looked for in words of up to this length; anything longer is no word that someone typed.
+# The details that must all be equal for each kind of clue. The lead is a name's first word.
+EXACT_CLUES = {
+    "name": ("name",),
+    "host": ("host",),
+    "lead": ("lead",),
+    "name_host": ("name", "host"),
+    "name_country": ("name", "country"),
+    "name_slogan": ("name", "slogan"),
+    "everything": ("name", "host", "country", "slogan"),
+}
+
+# A slip is looked for in leads of up to this length; anything longer is no word that someone typed.
 LONGEST_TYPED_WORD = 40
 
 CREDIBLE_SCORE = 0.5
@@ -35,15 +46,12 @@ MAX_ITERATIONS = 20
 
 def suggest_links(organizations: DataFrame, b_companies: DataFrame, crosswalk: DataFrame) -> DataFrame:
     """The likeliest organization and its ``score`` for each unlinked and each held-out company, or nulls."""
-    a_records, b_records, taught = materialize_all(
-        _records(organizations, "org_uuid", ["org_name"], "homepage_url", "country_code", ["short_description", "long_description"]),
-        _records(b_companies, "company_id", ["company_name", "alias_name", "legal_name"], "website", "nation_code", ["busdesc_short", "business_desc"]),
-        known_partners(_training_links(crosswalk, b_companies), organizations),
-    )
-    proposals = materialize(_compare(_propose(a_records, b_records), a_records, b_records, taught))
-    best = greatest_per_key(_score(proposals, taught), ["company_id"], ["score"])
-
+    a_records, b_records = materialize_all(_a_records(organizations), _b_records(b_companies))
     partnered = keep_members(crosswalk, organizations, "profile_url")
+    proposals = _compare(_propose(a_records, b_records), a_records, b_records)
+    judged = materialize(_with_verdicts(proposals, _training_links(partnered, b_companies)))
+    best = greatest_per_key(_score(_with_country_evidence(judged)), ["company_id"], ["score"])
+
     companies = mark_members(b_companies.select("company_id"), partnered, "company_id", name="linked")
     wanted = conform(
         companies.filter(~F.col("linked") | number_held_out("company_id")),
@@ -53,12 +61,6 @@ def suggest_links(organizations: DataFrame, b_companies: DataFrame, crosswalk: D
     return wanted.join(best.filter(F.col("score") >= CREDIBLE_SCORE), "company_id", "left")
 
 
-def known_partners(crosswalk: DataFrame, organizations: DataFrame) -> DataFrame:
-    """The pairs of ``company_id`` and ``org_uuid`` that some link joins."""
-    links = crosswalk.select("company_id", "profile_url").dropna().distinct()
-    return join_required(links, organizations, "profile_url").select("company_id", "org_uuid")
-
-
 def link_quality(suggestions: DataFrame, organizations: DataFrame, crosswalk: DataFrame) -> DataFrame:
     """One row: the precision and recall of the suggestions for held-out companies."""
     tested = enrich(suggestions.filter(is_test()), organizations.select("org_uuid", "profile_url"), "org_uuid")
@@ -76,18 +78,35 @@ def _training_links(crosswalk: DataFrame, b_companies: DataFrame) -> DataFrame:
     return exclude_members(crosswalk.filter(~held_out), b_companies.filter(held_out), "registry_id")
 
 
-def _records(table: DataFrame, key: str, names: list[str], url: str, country: str, texts: list[str]) -> DataFrame:
+def _a_records(organizations: DataFrame) -> DataFrame:
     return conform(
-        table,
-        key,
-        names=F.array_distinct(F.array_compact(F.array(*map(_bare_name, names)))),
-        host=web_host(url),
-        country=F.upper(country),
-        slogan=F.xxhash64(fold_case(F.trim(texts[0]))),
-        words=words(*texts),
+        organizations,
+        "org_uuid",
+        "profile_url",
+        names=_bare_names("org_name"),
+        host=web_host("homepage_url"),
+        country=F.upper("country_code"),
+        slogan=F.xxhash64(fold_case(F.trim("short_description"))),
+        words=words("short_description", "long_description"),
     )
 
 
+def _b_records(b_companies: DataFrame) -> DataFrame:
+    return conform(
+        b_companies,
+        "company_id",
+        names=_bare_names("company_name", "alias_name", "legal_name"),
+        host=web_host("website"),
+        country=F.upper("nation_code"),
+        slogan=F.xxhash64(fold_case(F.trim("busdesc_short"))),
+        words=words("busdesc_short", "business_desc"),
+    )
+
+
+def _bare_names(*columns: str) -> Column:
+    return F.array_distinct(F.array_compact(F.array(*map(_bare_name, columns))))
+
+
 def _bare_name(column: str) -> Column:
     """A name in lower case, without punctuation and trailing legal forms; null if nothing is left."""
     spaced = F.trim(F.regexp_replace(fold_case(column), r"[^\p{L}\p{N}]+", " "))
@@ -97,36 +116,18 @@ def _bare_name(column: str) -> Column:
 def _clues(records: DataFrame, key: str) -> DataFrame:
     """Each record's clues, as a ``kind`` and the hash of what the record says of that kind."""
     named = records.select(key, "host", "country", "slogan", F.explode_outer("names").alias("name"))
-    lead = F.substring_index("name", " ", 1)
-    named = named.withColumn("lead", lead)
-    combinations = {
-        "name": ["name"],
-        "host": ["host"],
-        "lead": ["lead"],
-        "name_host": ["name", "host"],
-        "name_country": ["name", "country"],
-        "name_slogan": ["name", "slogan"],
-        "everything": ["name", "host", "country", "slogan"],
-    }
-    exact = [
-        F.when(~F.array_contains(F.array(*map(F.isnull, parts)), True), _clue(kind, F.xxhash64(*parts)))
-        for kind, parts in combinations.items()
+    named = named.withColumn("lead", F.substring_index("name", " ", 1))
+    stated = [
+        F.when(~any_null(*parts), F.struct(F.lit(kind).alias("kind"), F.xxhash64(*parts).alias("clue")))
+        for kind, parts in EXACT_CLUES.items()
     ]
-    # Two spellings that are one slip apart agree once at most one letter is left out of each. Place 0 keeps all.
-    place = F.col("place")
-    shortened = F.concat(F.left("name", place - 1), F.substr("name", place + 1))
-    slips = named.filter(F.length("lead") <= LONGEST_TYPED_WORD).withColumn(
-        "place", F.explode(F.sequence(F.lit(0), F.length("lead")))
-    )
-    return (
-        named.select(key, F.inline(F.array(*exact)))
-        .dropna()
-        .unionByName(conform(slips, key, kind=F.lit("slip"), clue=F.xxhash64(shortened)))
-    )
-
+    exact = named.select(key, F.inline(F.array(*stated))).dropna()
 
-def _clue(kind: str, value: Column) -> Column:
-    return F.struct(F.lit(kind).alias("kind"), value.alias("clue"))
+    # Two spellings that are one slip apart agree once at most one letter is left out of each. Place 0 keeps all.
+    typed = named.filter(F.length("lead") <= LONGEST_TYPED_WORD)
+    places = typed.withColumn("place", F.explode(F.sequence(F.lit(0), F.length("lead"))))
+    shortened = F.concat(F.left("name", F.col("place") - 1), F.substr("name", F.col("place") + 1))
+    return exact.unionByName(conform(places, key, kind=F.lit("slip"), clue=F.xxhash64(shortened)))
 
 
 def _propose(a_records: DataFrame, b_records: DataFrame) -> DataFrame:
@@ -147,11 +148,11 @@ def _propose(a_records: DataFrame, b_records: DataFrame) -> DataFrame:
     return join_required(proposals, holders.select("holder", "org_uuid"), "holder").drop("holder")
 
 
-def _compare(proposals: DataFrame, a_records: DataFrame, b_records: DataFrame, taught: DataFrame) -> DataFrame:
+def _compare(proposals: DataFrame, a_records: DataFrame, b_records: DataFrame) -> DataFrame:
     """Describe each proposal by an array of ``evidence``, every entry between 0 and 1."""
-    a_side = conform(a_records, "org_uuid", a=F.struct("names", "host", "country", "words"))
-    translated = enrich(b_records, _country_codes(a_records, b_records, taught), "country")
-    b_side = conform(translated, "company_id", b=F.struct("names", "host", "a_country", "words"))
+    details = F.struct("names", "host", "words")
+    a_side = conform(a_records, "org_uuid", "profile_url", a_country="country", a=details)
+    b_side = conform(b_records, "company_id", b_country="country", b=details)
     pairs = join_required(join_required(proposals, a_side, "org_uuid"), b_side, "company_id")
     common_words = F.size(F.array_intersect("a.words", "b.words"))
     evidence = [
@@ -160,34 +161,39 @@ def _compare(proposals: DataFrame, a_records: DataFrame, b_records: DataFrame, t
         F.array_max(F.transform("b.names", lambda name: _similarity(name, F.get("a.names", 0)))),
         1 - _similarity(F.col("a.host"), F.col("b.host")),
         flag(F.contains("a.host", "b.host") | F.contains("b.host", "a.host")),
-        flag(F.col("a.country") == F.col("b.a_country")),
-        flag(F.col("a.country") != F.col("b.a_country")),
         F.try_divide(common_words, F.size("a.words") + F.size("b.words") - common_words),
     ]
     filled = [F.coalesce(entry.cast("double"), F.lit(0.0)) for entry in evidence]
-    return conform(pairs, "company_id", "org_uuid", evidence=F.array(*filled))
+    return conform(pairs, "company_id", "org_uuid", "profile_url", "a_country", "b_country", evidence=F.array(*filled))
 
 
 def _similarity(first: Column, second: Column) -> Column:
     return 1 - F.levenshtein(first, second) / F.greatest(F.length(first), F.length(second))
 
 
-def _country_codes(a_records: DataFrame, b_records: DataFrame, taught: DataFrame) -> DataFrame:
-    """For each of source B's own country codes, the code that source A most often gives the same companies."""
-    with_a = join_required(taught, conform(a_records, "org_uuid", a_country="country").dropna(), "org_uuid")
-    both = join_required(with_a, b_records.select("company_id", "country"), "company_id")
-    return greatest_per_key(both.groupBy("country", "a_country").count(), ["country"], ["count"]).drop("count")
+def _with_verdicts(proposals: DataFrame, links: DataFrame) -> DataFrame:
+    """Add ``label``: 1 if a link confirms the proposal, 0 if the company's links lead elsewhere, else null."""
+    marked = mark_members(proposals, links, "company_id", name="taught")
+    marked = mark_members(marked, links, "company_id", "profile_url", name="right")
+    return conform(marked, *proposals.columns, label=F.when(F.col("taught"), F.col("right").cast("double")))
 
 
-def _score(proposals: DataFrame, taught: DataFrame) -> DataFrame:
-    """Each proposal's probability of being a link, learnt from the proposals of companies with known partners."""
-    proposals = proposals.withColumn("features", array_to_vector(F.col("evidence")))
-    judged = mark_members(keep_members(proposals, taught, "company_id"), taught, "company_id", "org_uuid", name="right")
-    examples = materialize(conform(judged, "features", label=F.col("right").cast("double")))
-    (share_right,) = examples.agg(F.avg("label")).first()
+def _with_country_evidence(proposals: DataFrame) -> DataFrame:
+    """Add whether the countries agree or clash. Source B's own codes are learnt from the confirmed proposals."""
+    seen = proposals.filter("label = 1").groupBy("b_country", F.col("a_country").alias("usual")).count().dropna()
+    codes = greatest_per_key(seen, ["b_country"], ["count"]).drop("count")
+    agrees = F.col("a_country") == F.col("usual")
+    evidence = F.concat("evidence", F.array(flag(agrees), flag(~agrees)))
+    return enrich(proposals, codes, "b_country").withColumn("evidence", evidence)
+
+
+def _score(proposals: DataFrame) -> DataFrame:
+    """Each proposal's probability of being a link, learnt from those that have a label."""
+    (share_right,) = proposals.agg(F.avg("label")).first()
     if share_right in (None, 0, 1):
         return conform(proposals, "company_id", "org_uuid", score=F.lit(share_right).cast("double"))
-    model = LogisticRegression(regParam=RIDGE_PENALTY, maxIter=MAX_ITERATIONS).fit(examples)
+    proposals = proposals.withColumn("features", array_to_vector(F.col("evidence")))
+    model = LogisticRegression(regParam=RIDGE_PENALTY, maxIter=MAX_ITERATIONS).fit(proposals.dropna(subset=["label"]))
     # Rounding keeps summation noise from deciding between equally good proposals.
     score = F.round(vector_to_array(F.col("probability"))[1], 6)
     return conform(model.transform(proposals), "company_id", "org_uuid", score=score)

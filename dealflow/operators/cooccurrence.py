@@ -28,7 +28,8 @@ def repeated_pairs(memberships: DataFrame) -> DataFrame:
     meetings = _meetings(rows.filter(F.col("group") != F.col("largest.group")))
     candidates = meetings.groupBy("first", "second", "group", "member").agg(F.count("*").alias("met"))
     checked = enrich(candidates, conform(rows, "group", "member", also=F.lit(1)), "group", "member")
-    pairs = conform(checked, "first", "second", shared=F.col("met") + F.coalesce("also", F.lit(0))).filter("shared >= 2")
+    shared = F.col("met") + F.coalesce("also", F.lit(0))
+    pairs = conform(checked.filter(shared >= 2), "first", "second", shared=shared)
     for side in ("first", "second"):
         pairs = enrich(pairs, members.select("member", "name").toDF(side, f"{side}_name"), side)
     names = ("first_name", "second_name")

@@ -5,10 +5,10 @@ Each pass is written to the shared folder, so plans stay short and a lost execut
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dealflow.operators.joins import enrich
+from dealflow.operators.joins import enrich, join_required
 from dealflow.operators.rows import conform, stack_tables
 from dealflow.sources.scratch import materialize
 
@@ -48,7 +48,7 @@ def climb_to_roots(nodes: DataFrame) -> DataFrame:
 def _extend_walks(unfinished: DataFrame, walks: DataFrame) -> DataFrame:
     onward = conform(walks, "finished", root="node", _root="root", _hops="hops", _label="top_label")
     return conform(
-        enrich(unfinished.drop("finished"), onward, "root"),
+        join_required(unfinished.drop("finished"), onward, "root"),
         "node",
         root="_root",
         hops=F.col("hops") + F.col("_hops"),
@@ -68,7 +68,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     merges: list[DataFrame] = []
     while not merges or not edges.isEmpty():
         merges.append(materialize(_lowest_neighbours(edges, seed=len(merges))))
-        edges = materialize(_contract(edges, merges[-1]))
+        edges = materialize(_merged_edges(edges, merges[-1]))
     components = merges.pop()
     for merge in reversed(merges):
         later = conform(components, component="node", _final="component")
@@ -79,7 +79,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    def ranked(end: str):
+    def ranked(end: str) -> Column:
         return F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("name"))
 
     ends = edges.select(
@@ -89,7 +89,7 @@ def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     return ends.groupBy("node").agg(F.min("lower_end")["name"].alias("component"))
 
 
-def _contract(edges: DataFrame, merge: DataFrame) -> DataFrame:
+def _merged_edges(edges: DataFrame, merge: DataFrame) -> DataFrame:
     moved = enrich(edges, conform(merge, "node", _from="component"), "node")
     moved = enrich(moved, conform(merge, neighbour="node", _to="component"), "neighbour")
     between = moved.filter(F.col("_from") != F.col("_to"))

@@ -11,8 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dealflow.operators.rows import stack_tables
-from dealflow.operators.skew import has_hot_group
-from dealflow.sources.scratch import materialize
+from dealflow.sources.scratch import materialize, materialize_all
 
 
 def enrich(df: DataFrame, lookup: DataFrame, *on: str) -> DataFrame:
@@ -35,10 +34,11 @@ def attach_all(df: DataFrame, many: DataFrame, *on: str, hot: bool) -> DataFrame
     return stack_tables(join_required(df, many, *on), exclude_members(df, many, *on))
 
 
-def align_sources(left: DataFrame, right: DataFrame, *on: str) -> DataFrame:
-    """Full outer join of stored tables. Spark cannot split one, so with a hot key its parts are joined apart."""
-    if not (has_hot_group(left, *on) or has_hot_group(right, *on)):
+def align_sources(left: DataFrame, right: DataFrame, *on: str, hot: bool) -> DataFrame:
+    """Full outer join. Spark cannot split one, so if a key is ``hot`` its parts are joined separately."""
+    if not hot:
         return left.join(right, list(on), "full")
+    left, right = materialize_all(left, right)
     return stack_tables(attach_all(left, right, *on, hot=True), exclude_members(right, left, *on))
 
 

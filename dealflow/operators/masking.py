@@ -6,6 +6,7 @@ This is pseudonymisation: amounts, places and years stay visible.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from math import ceil, log
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,11 +14,12 @@ from pyspark.sql import functions as F
 from dealflow.operators.joins import enrich
 from dealflow.operators.ranking import positions_in_blocks
 from dealflow.operators.rows import conform
+from dealflow.session import shuffle_partitions
 
 Domains = Mapping[str, Sequence[str]]
 
-# Leading hexadecimal digits of the digest that name a block: 65,536 evenly filled blocks per domain.
-_BLOCK_DIGITS = 4
+# Several blocks per shuffle partition even out the partitions' sizes.
+_BLOCKS_PER_PARTITION = 4
 
 
 def domain_values(df: DataFrame, domains: Domains) -> DataFrame:
@@ -38,7 +40,9 @@ def build_tokens(values: DataFrame, secret: str) -> DataFrame:
     """
     digest = F.sha2(F.concat_ws("\x1f", F.lit(secret), "domain_name", "original"), 256)
     hashed = values.dropna().distinct().withColumn("digest", F.substring(digest, 1, 16))
-    blocks = hashed.withColumn("block", F.substring("digest", 1, _BLOCK_DIGITS))
+    # Leading digits cut the digests into evenly filled blocks. How many there are has no effect on the tokens.
+    digits = ceil(log(_BLOCKS_PER_PARTITION * shuffle_partitions(values.sparkSession), 16))
+    blocks = hashed.withColumn("block", F.substring("digest", 1, digits))
     ranked = positions_in_blocks(blocks, ["domain_name"], [F.col("digest"), F.col("original")], F.lit(1))
     return conform(ranked, "domain_name", "original", token="preceding")
 

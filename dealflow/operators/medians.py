@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dealflow.functions.flags import any_null
 from dealflow.operators.joins import enrich
 from dealflow.operators.ranking import with_positions
 
@@ -64,8 +65,7 @@ def level_columns(levels: Levels) -> list[str]:
 def _at_each_level(df: DataFrame, levels: Levels, *kept: str) -> DataFrame:
     def group(number: int, level: Sequence[str]) -> Column:
         keys = [F.when(F.lit(name in level), F.col(name)).alias(name) for name in level_columns(levels)]
-        complete = ~F.array_contains(F.array(*map(F.isnull, level)), True)
-        return F.when(complete, F.struct(F.lit(number).alias("level"), *keys))
+        return F.when(~any_null(*level), F.struct(F.lit(number).alias("level"), *keys))
 
     groups = F.array(*(group(number, level) for number, level in enumerate(levels, 1)))
     return df.select(F.inline(groups), *kept).filter(F.col("level").isNotNull())

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -29,7 +29,10 @@ def fill_grid(cells: DataFrame, factors: Sequence[str], column: str, per: Sequen
     """
     lines = [*per, *factors]
     measures = [name for name in cells.columns if name not in (*lines, column)]
-    headed = cells.withColumn("_headings", F.collect_set(column).over(Window.partitionBy(*per)))
+    tables = cells.groupBy(*per).agg(
+        F.collect_set(column).alias("_headings"), F.collect_list(F.struct(*factors, column, *measures)).alias("_cells")
+    )
+    headed = tables.select(*per, "_headings", F.inline("_cells"))
     by_line = headed.groupBy(*lines).agg(
         F.first("_headings").alias("_headings"),
         F.map_from_entries(F.collect_list(F.struct(column, F.struct(*measures)))).alias("_cells"),

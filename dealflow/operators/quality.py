@@ -4,9 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from dealflow.functions.measures import distinct_sketch
 from dealflow.operators.joins import join_required
@@ -14,6 +13,15 @@ from dealflow.operators.rows import conform, count_copies, label_rows, repeat_ro
 
 _COLUMN = ("table_name", "column_no")
 
+# Per type, the numeric slot for its values and the function that puts them there. Other types go as text.
+_NUMERIC_SLOTS = {
+    "int": ("whole", "bigint"),
+    "bigint": ("whole", "bigint"),
+    "date": ("whole", "unix_date"),
+    "timestamp": ("whole", "unix_micros"),
+    "double": ("real", "double"),
+}
+
 
 def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row per column of each table, counted exactly in a single aggregation over all tables.
@@ -45,40 +53,31 @@ def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def _cells(df: DataFrame) -> DataFrame:
-    """Every value of the table as a row. Numbers and dates keep a numeric slot, which is cheap to hash."""
-
-    def cell(number: int, field: T.StructField) -> Column:
-        value, kind = F.col(field.name), field.dataType
-        slots = {"whole": F.lit(None), "real": F.lit(None), "text": F.lit(None)}
-        if isinstance(kind, T.IntegralType):
-            slots["whole"] = value
-        elif isinstance(kind, T.DateType):
-            slots["whole"] = F.unix_date(value)
-        elif isinstance(kind, T.TimestampType):
-            slots["whole"] = F.unix_micros(value)
-        elif isinstance(kind, (T.DoubleType, T.FloatType)):
-            slots["real"] = value
-        else:
-            slots["text"] = value
-        typed = "struct<column_no int, whole bigint, real double, text string>"
-        return F.struct(F.lit(number), *slots.values()).cast(typed)
-
-    return df.select(F.inline(F.array(*(cell(number, field) for number, field in enumerate(df.schema, 1)))))
+    """Every value of the table as a row, in the one of three slots that suits its type."""
 
+    def cell(number: int, name: str, kind: str) -> str:
+        slot, conversion = _NUMERIC_SLOTS.get(kind, ("text", "string"))
+        slots = {"whole": "bigint(NULL)", "real": "double(NULL)", "text": "string(NULL)"}
+        slots[slot] = f"{conversion}(`{name}`)"
+        return f"struct({number} AS column_no, {', '.join(f'{value} AS {slot}' for slot, value in slots.items())})"
 
-def approx_profile(df: DataFrame) -> DataFrame:
-    """Per column, exact ``row_count`` and ``null_rows`` and ``approx_distinct``. Only sketches are shuffled."""
+    cells = [cell(number, *column) for number, column in enumerate(df.dtypes, 1)]
+    return df.selectExpr(f"inline(array({', '.join(cells)}))")
 
-    def summary(name: str) -> Column:
-        rows, filled = F.count("*"), F.count(name)
-        return F.struct(
-            F.lit(name).alias("column_name"),
-            rows.alias("row_count"),
-            (rows - filled).alias("null_rows"),
-            F.least(F.theta_sketch_estimate(distinct_sketch(name)), filled).alias("approx_distinct"),
-        )
 
-    return df.agg(F.array(*map(summary, df.columns)).alias("columns")).select(F.inline("columns"))
+def approx_profile(df: DataFrame) -> DataFrame:
+    """Per column, exact ``row_count`` and ``null_rows`` and ``approx_distinct``. Only sketches are shuffled."""
+    summaries = [
+        F.struct(F.count(name).alias("filled"), distinct_sketch(name).alias("sketch")).alias(name)
+        for name in df.columns
+    ]
+    return conform(
+        df.agg(F.count("*").alias("_rows"), *summaries).unpivot("_rows", None, "column_name", "summary"),
+        "column_name",
+        row_count="_rows",
+        null_rows=F.col("_rows") - F.col("summary.filled"),
+        approx_distinct=F.least(F.theta_sketch_estimate("summary.sketch"), "summary.filled"),
+    )
 
 
 def check_tables(tables: Mapping[str, DataFrame]) -> DataFrame:

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from dealflow.operators.skew import group_limit
+from dealflow.session import shuffle_partitions
 
 
 def conform(df: DataFrame, *kept: str, **derived: Column | str) -> DataFrame:
@@ -60,10 +63,14 @@ def repeat_rows(df: DataFrame, times: str, index: str = "copy_no") -> DataFrame:
     first = F.col("_first")
     pieces = df.withColumn("_first", F.explode(F.sequence(F.lit(1), F.col(times), F.lit(piece))))
     numbers = F.sequence(first, F.least(first + (piece - 1), F.col(times)))
-    return pieces.repartition(*pieces.columns).withColumn(index, F.explode(numbers)).drop("_first")
+    # The pieces are tiny until they are expanded. A stated number keeps Spark from merging their partitions.
+    tasks = shuffle_partitions(df.sparkSession)
+    return pieces.repartition(tasks, *pieces.columns).withColumn(index, F.explode(numbers)).drop("_first")
 
 
 def label_rows(spark: SparkSession, rows: Iterable[Sequence[object]], schema: str) -> DataFrame:
     """A few rows of constants, such as the headings of a report, built without a Python worker."""
-    structs = F.array(*(F.struct(*(F.lit(value) for value in row)) for row in rows))
-    return spark.range(1, numPartitions=1).select(F.inline(structs.cast(f"array<struct<{schema}>>")))
+    names = StructType.fromDDL(schema).names
+    text = json.dumps([dict(zip(names, row, strict=True)) for row in rows], default=str)
+    structs = F.from_json(F.lit(text), f"array<struct<{schema}>>", {"mode": "FAILFAST"})
+    return spark.range(1, numPartitions=1).select(F.inline(structs))

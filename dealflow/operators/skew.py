@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from itertools import accumulate
 from urllib.parse import unquote
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,8 @@ _BYTES_PER_ROW = 64
 # Group sizes are estimated so that a group at the limit shows this many rows, which is right to about 3%.
 _ROWS_SEEN_AT_LIMIT = 1_000
 
+_hot_keys: WeakKeyDictionary[DataFrame, dict[tuple[str, ...], bool]] = WeakKeyDictionary()
+
 
 def group_limit(spark: SparkSession) -> int:
     """The most rows of one group that an operator hands to a single task."""
@@ -46,6 +49,12 @@ def has_hot_group(df: DataFrame, *keys: str) -> bool:
     return not sizes.filter(F.col("count") > limit * fraction).isEmpty()
 
 
-def has_hot_key(df: DataFrame, *keys: str) -> bool:
-    """``has_hot_group`` for join keys, where rows with a null match nothing and so do not count."""
-    return has_hot_group(df.dropna(subset=list(keys)), *keys)
+def has_hot_key(table: DataFrame, *keys: str) -> bool:
+    """``has_hot_group`` for join keys, where rows with a null match nothing and so do not count.
+
+    Several steps of a job ask this of the same input table, so the answer is kept for as long as ``table`` is.
+    """
+    answers = _hot_keys.setdefault(table, {})
+    if keys not in answers:
+        answers[keys] = has_hot_group(table.dropna(subset=list(keys)), *keys)
+    return answers[keys]

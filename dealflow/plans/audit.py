@@ -85,7 +85,9 @@ def company_provenance(
 def expert_list_recall(expert_lists: DataFrame, universe: DataFrame) -> DataFrame:
     """Per list, the share of its entries that the topic search finds. Repeated and null entries count."""
     entries = mark_members(expert_lists, universe, "profile_url", name="found")
-    counts = entries.groupBy("list_name").agg(F.count("*").alias("listed_rows"), F.count_if("found").alias("found_rows"))
+    counts = entries.groupBy("list_name").agg(
+        F.count("*").alias("listed_rows"), F.count_if("found").alias("found_rows")
+    )
     return counts.withColumn("recall", F.col("found_rows") / F.col("listed_rows"))
 
 

@@ -13,7 +13,7 @@ from dealflow.functions.text import full_description, matches_topic
 from dealflow.operators.joins import align_sources, attach_all, enrich, exclude_members, keep_members, mark_members
 from dealflow.operators.rows import conform, stack_tables, tag
 from dealflow.operators.skew import has_hot_key
-from dealflow.plans.linking import resolve_ids, with_b_identifiers
+from dealflow.plans.linking import resolve_ids, resolve_urls, with_b_identifiers
 from dealflow.sources.scratch import materialize_all
 from dealflow.sources.tables import Tables
 
@@ -96,23 +96,26 @@ def matched_companies(tables: Tables, config: StudyConfig) -> DataFrame:
 
     A company that only one source finds on topic gets the other source's details from its full table.
     """
-    side_a, side_b = materialize_all(_master_side_a(tables, config), _master_side_b(tables, config))
-
-    linked = described_b(tables["b_companies"]).select(
-        F.col("company_id").alias("a_company_id"), F.struct(*B_DETAILS).alias("linked")
+    organizations, b_companies = tables["organizations"], tables["b_companies"]
+    hot = (
+        has_hot_key(organizations, "profile_url")
+        or has_hot_key(tables["crosswalk"], "profile_url")
+        or has_hot_key(b_companies, "registry_id")
     )
-    paired = attach_all(side_a, side_b, "profile_url", hot=has_hot_key(side_b, "profile_url"))
-    found_in_a = enrich(paired, linked, "a_company_id").withColumns(
-        {name: F.coalesce(f"linked.{name}", name) for name in B_DETAILS}
+    sides = _master_side_a(tables, config), _master_side_b(tables, config)
+    paired = align_sources(*sides, "profile_url", "salt", hot=hot)
+
+    linked = conform(described_b(b_companies), a_company_id="company_id", linked=F.struct(*B_DETAILS))
+    described = described_a(organizations.dropna(subset=["long_description"]))
+    profiles = conform(described, unpaired_url="profile_url", profile=F.struct(*A_DETAILS))
+    with_b = enrich(paired, linked, "a_company_id").withColumn(
+        "unpaired_url", F.when(F.isnull("in_a"), F.col("profile_url"))
     )
-    organizations = tables["organizations"]
-    only_in_b = attach_all(
-        exclude_members(side_b, side_a, "profile_url"),
-        described_a(organizations.dropna(subset=["long_description"])).select("profile_url", *A_DETAILS),
-        "profile_url",
-        hot=has_hot_key(organizations, "profile_url"),
+    filled = attach_all(with_b, profiles, "unpaired_url", hot=hot).withColumns(
+        {name: F.coalesce(name, f"profile.{name}") for name in A_DETAILS}
+        | {name: F.coalesce(f"linked.{name}", name) for name in B_DETAILS}
     )
-    return stack_tables(found_in_a, only_in_b).select(
+    return filled.select(
         "org_uuid",
         F.when(F.col("in_a") == 1, F.col("profile_url")).alias("a_url"),
         "a_company_id",
@@ -137,22 +140,28 @@ def _master_side_a(tables: Tables, config: StudyConfig) -> DataFrame:
         a_company_id="company_id",
         a_registry_id="registry_id",
         in_a=F.lit(1),
+        salt=_salt_missing_url("org_uuid"),
     )
 
 
 def _master_side_b(tables: Tables, config: StudyConfig) -> DataFrame:
     companies = _on_topic_b(tables["b_companies"], config).select("company_id", "registry_id", *B_DETAILS)
-    resolved = resolve_ids(companies, tables["crosswalk"], tables["organizations"])
     return conform(
-        resolved.dropDuplicates(["company_id", "profile_url"]),
+        resolve_urls(companies, tables["crosswalk"]),
         "profile_url",
         *B_DETAILS,
         b_company_id="company_id",
         b_registry_id="registry_id",
         in_b=F.lit(1),
+        salt=_salt_missing_url("company_id"),
     )
 
 
+def _salt_missing_url(own_id: str) -> Column:
+    """A second join key that spreads the many companies without a URL, which pair with nothing, over all tasks."""
+    return F.when(F.isnull("profile_url"), F.hash(own_id)).otherwise(0)
+
+
 def company_universe(companies_a: DataFrame, companies_b: DataFrame) -> DataFrame:
     """The distinct pairs of URL and application code on either list, and which lists hold the URL."""
     # Dropping repeats right away lets the optimizer skip the lookups of source B's details in source A's list.
@@ -178,11 +187,13 @@ def label_backlog(unlabelled: DataFrame, companies_a: DataFrame, companies_b: Da
 
     Source B's own description wins over the copy of it that source A's list carries.
     """
-    texts_a = conform(companies_a, "profile_url", "description", copied="b_description")
-    texts_b = companies_b.select("profile_url", "b_description")
-    sides = materialize_all(*(keep_members(texts, unlabelled, "profile_url").distinct() for texts in (texts_a, texts_b)))
+    texts = (
+        conform(companies_a, "profile_url", "description", copied="b_description"),
+        companies_b.select("profile_url", "b_description"),
+    )
+    sides = materialize_all(*(keep_members(side, unlabelled, "profile_url").distinct() for side in texts))
     return conform(
-        align_sources(*sides, "profile_url"),
+        align_sources(*sides, "profile_url", hot=any(has_hot_key(side, "profile_url") for side in sides)),
         company_url="profile_url",
         description="description",
         b_description=F.coalesce("b_description", "copied"),

@@ -104,8 +104,9 @@ def investor_counts(investments: DataFrame) -> DataFrame:
 
 
 def has_hot_round(tables: Tables) -> bool:
-    """Whether some round has too many investors or versions to be handled by one task."""
-    return any(has_hot_key(tables[name], "round_uuid") for name in ("investments", "funding_rounds"))
+    """Whether some round has too many investors, versions or links to be handled by one task."""
+    keys = {"investments": "round_uuid", "funding_rounds": "round_uuid", "crosswalk": "profile_url"}
+    return any(has_hot_key(tables[name], key) for name, key in keys.items())
 
 
 def split_equally(rounds: DataFrame, investments: DataFrame, organizations: DataFrame, hot: bool) -> DataFrame:

@@ -87,8 +87,10 @@ def first_acquisitions(acquisitions: DataFrame) -> DataFrame:
         F.asc_nulls_last("acquirer_uuid"),
     ]
     counts = known.groupBy("acquiree_uuid").agg(F.count_distinct("acquisition_uuid").alias("purchases"))
-    earliest = first_per_key(known, ["acquiree_uuid"], order).join(counts, "acquiree_uuid")
-    return earliest.select("acquiree_uuid", "acquisition_uuid", "acquired_on", "price_usd", "acquirer_uuid", "purchases")
+    earliest = first_per_key(known, ["acquiree_uuid"], order)
+    return earliest.join(counts, "acquiree_uuid").select(
+        "acquiree_uuid", "acquisition_uuid", "acquired_on", "price_usd", "acquirer_uuid", "purchases"
+    )
 
 
 def funding_before_exit(funding_rounds: DataFrame, acquisitions: DataFrame) -> DataFrame:

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
+from typing import Protocol
 
 from pyspark.sql import DataFrame
 
@@ -14,8 +15,6 @@ from dealflow.session import shared_step
 from dealflow.sources.scratch import materialize
 from dealflow.sources.tables import Tables
 
-RoundFilter = Callable[[DataFrame], DataFrame]
-
 EXTRACT_PLANS = {
     "topic_companies_a": companies.topic_companies_a,
     "topic_companies_b": companies.topic_companies_b,
@@ -27,6 +26,27 @@ EXTRACT_PLANS = {
 }
 
 
+class Extracts(Protocol):
+    """What a study needs from its extracts, wherever they come from."""
+
+    def get(self, name: str) -> DataFrame:
+        """One of ``EXTRACT_PLANS`` in full."""
+
+    def reusable(self, name: str, *columns: str) -> DataFrame:
+        """An extract, or some of its columns, in a form that is cheap to read several times."""
+
+    @property
+    def venture_rounds(self) -> DataFrame:
+        """The rounds and targets of ``venture_deals_a``, in any multiplicity, for steps that ignore investors."""
+
+    def split(self, rounds: DataFrame) -> DataFrame:
+        """The rows of ``venture_deals_a`` that belong to ``rounds``, a selection from ``venture_rounds``."""
+
+    @property
+    def has_hot_round(self) -> bool:
+        """Whether some round has more rows than one task should handle."""
+
+
 class ComputedExtracts:
     """Extracts that are planned from the raw tables when asked for, so that a job pays only for what it uses."""
 
@@ -34,28 +54,28 @@ class ComputedExtracts:
         self._tables = tables
         self._config = config
 
-    def __getitem__(self, name: str) -> DataFrame:
+    def get(self, name: str) -> DataFrame:
         return EXTRACT_PLANS[name](self._tables, self._config)
 
     def reusable(self, name: str, *columns: str) -> DataFrame:
-        """The extract, or some of its columns, in a form that is cheap to read several times."""
-        return materialize(self[name].select(*columns or "*"))
-
-    @shared_step
-    def has_hot_round(self) -> bool:
-        return deals.has_hot_round(self._tables)
+        return materialize(self.get(name).select(*columns or "*"))
 
     @shared_step
     def venture_rounds(self) -> DataFrame:
-        """The rounds and targets of the venture deals, in any multiplicity, for steps that ignore investors."""
         return deals.venture_rounds(self._tables, self._config)
 
-    def venture_deals(self, keep: RoundFilter) -> DataFrame:
-        """The venture deals of the rounds that ``keep`` selects. Only these are joined to their investors."""
-        rounds = materialize(keep(self.venture_rounds))
-        investments = keep_members(self._tables["investments"], rounds, "round_uuid")
+    def split(self, rounds: DataFrame) -> DataFrame:
+        rounds = materialize(rounds)
+        investments = keep_members(self._tables["investments"].drop("updated_at"), rounds, "round_uuid")
+        if self.has_hot_round:
+            # The plan for hot rounds reads the investments three times.
+            investments = materialize(investments)
         return deals.split_equally(rounds, investments, self._tables["organizations"], self.has_hot_round)
 
+    @shared_step
+    def has_hot_round(self) -> bool:
+        return deals.has_hot_round(self._tables)
+
 
 class StoredExtracts:
     """Extracts that an earlier refresh has written."""
@@ -63,22 +83,19 @@ class StoredExtracts:
     def __init__(self, stored: Mapping[str, DataFrame]) -> None:
         self._stored = stored
 
-    def __getitem__(self, name: str) -> DataFrame:
+    def get(self, name: str) -> DataFrame:
         return self._stored[name]
 
     def reusable(self, name: str, *columns: str) -> DataFrame:
-        return self[name].select(*columns or "*")
-
-    @shared_step
-    def has_hot_round(self) -> bool:
-        return has_hot_key(self["venture_deals_a"], "round_uuid")
+        return self.get(name).select(*columns or "*")
 
     @property
     def venture_rounds(self) -> DataFrame:
-        return self["venture_deals_a"]
+        return self.get("venture_deals_a")
 
-    def venture_deals(self, keep: RoundFilter) -> DataFrame:
-        return keep(self["venture_deals_a"])
+    def split(self, rounds: DataFrame) -> DataFrame:
+        return rounds
 
-
-Extracts = ComputedExtracts | StoredExtracts
+    @shared_step
+    def has_hot_round(self) -> bool:
+        return has_hot_key(self.venture_rounds, "round_uuid")

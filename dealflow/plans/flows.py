@@ -116,15 +116,15 @@ def top_investors(fact: DataFrame, k: int) -> DataFrame:
         F.max("last_year").alias("last_year"),
     )
     order = [to_the_dollar("estimated_sum").desc(), F.asc("investor_id")]
-    return top_per_group(investors, ["target_region"], order, k).select("target_region", "place", *investors.columns[1:])
+    leaders = top_per_group(investors, ["target_region"], order, k)
+    return leaders.select("target_region", "place", *investors.columns[1:])
 
 
 def top_companies(fact: DataFrame, k: int) -> DataFrame:
     """The ``k`` best funded companies of each region and year, with their share of its disclosed money."""
     market = ["target_region", "deal_year"]
-    stakes = fact.filter(F.col("disclosed_value") > 0).select(
-        *market, "company_url", "deal_id", "investor_id", "disclosed_value"
-    ).distinct()
+    disclosed = fact.filter(F.col("disclosed_value") > 0)
+    stakes = disclosed.select(*market, "company_url", "deal_id", "investor_id", "disclosed_value").distinct()
     companies = stakes.groupBy(*market, "company_url").agg(
         F.sum("disclosed_value").alias("disclosed_sum"), F.count_distinct("deal_id").alias("deals")
     )

@@ -14,7 +14,7 @@ from dealflow.config import StudyConfig
 from dealflow.functions.geography import recode, target_region
 from dealflow.functions.text import web_host
 from dealflow.operators.graphs import connected_components
-from dealflow.operators.joins import attach_all, enrich, exclude_members, join_required, mark_members
+from dealflow.operators.joins import attach_all, enrich, exclude_members, join_required, keep_members, mark_members
 from dealflow.operators.rows import conform, stack_tables
 from dealflow.operators.skew import has_hot_key
 from dealflow.sources.scratch import materialize
@@ -45,6 +45,11 @@ def with_b_identifiers(companies: DataFrame, crosswalk: DataFrame) -> DataFrame:
     A URL is linked only if it has a registry entry. A company link without one borrows each of the URL's
     entries, and a URL without any company link keeps its entries alone.
     """
+    hot = has_hot_key(crosswalk, "profile_url")
+    if hot:
+        # A hot URL has very many pairs, which are worth forming only if one of the companies has that URL.
+        companies = materialize(companies)
+        crosswalk = materialize(keep_members(crosswalk, companies, "profile_url"))
     registries = valid_links(crosswalk, "profile_url", "registry_id")
     links = crosswalk.select("profile_url", "company_id", "registry_id").dropna(subset=["company_id"])
     unregistered = valid_links(links.filter(F.isnull("registry_id")), "profile_url", "company_id")
@@ -53,7 +58,7 @@ def with_b_identifiers(companies: DataFrame, crosswalk: DataFrame) -> DataFrame:
         join_required(unregistered, registries, "profile_url"),
         exclude_members(registries, links, "profile_url"),
     )
-    return attach_all(companies, identifiers.distinct(), "profile_url", hot=has_hot_key(crosswalk, "profile_url"))
+    return attach_all(companies, identifiers.distinct(), "profile_url", hot=hot)
 
 
 def resolve_ids(companies: DataFrame, crosswalk: DataFrame, organizations: DataFrame) -> DataFrame:
@@ -77,6 +82,16 @@ def resolve_ids(companies: DataFrame, crosswalk: DataFrame, organizations: DataF
     ).dropDuplicates(["company_id", "profile_url", "org_uuid"])
 
 
+def resolve_urls(companies: DataFrame, crosswalk: DataFrame) -> DataFrame:
+    """The ``profile_url`` of ``resolve_ids`` alone, for which the registry matters only without a company link."""
+    by_company = valid_links(crosswalk, "company_id", "profile_url")
+    by_registry = valid_links(crosswalk, "registry_id", "profile_url").toDF("fallback", "registry_url")
+    linked = attach_all(companies, by_company, "company_id", hot=has_hot_key(crosswalk, "company_id"))
+    linked = linked.withColumn("fallback", F.when(F.isnull("profile_url"), F.col("registry_id")))
+    resolved = attach_all(linked, by_registry, "fallback", hot=has_hot_key(crosswalk, "registry_id"))
+    return conform(resolved, *companies.columns, profile_url=F.coalesce("profile_url", "registry_url"))
+
+
 def grade_links(crosswalk: DataFrame, organizations: DataFrame) -> DataFrame:
     """Every link with its organization and a ``link_status``: incomplete, stale, ambiguous or ok."""
 

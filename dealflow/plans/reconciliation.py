@@ -13,6 +13,7 @@ from dealflow.operators.joins import align_sources, join_required, keep_members
 from dealflow.operators.medians import exact_medians
 from dealflow.operators.pivots import tabulate
 from dealflow.operators.rows import conform, count_copies, side_by_side, stack_tables, tag
+from dealflow.operators.skew import has_hot_key
 from dealflow.sources.scratch import materialize
 
 OVERLAP_COLUMNS = (
@@ -48,7 +49,12 @@ def comparable_deals_b(
         }
     )
     targets = conform(
-        matched, "company_name", "nation_code", registry_id="b_registry_id", company_id="b_company_id", profile_url="a_url"
+        matched,
+        "company_name",
+        "nation_code",
+        registry_id="b_registry_id",
+        company_id="b_company_id",
+        profile_url="a_url",
     )
     bought = conform(
         purchases_b,
@@ -96,9 +102,10 @@ def reconcile_totals(overlap: DataFrame) -> DataFrame:
     Every row of a round repeats its total, so a year's distinct totals are summed. Two rounds of the same
     size in one year therefore count once.
     """
+    company_year = ["profile_url", "deal_year"]
     totals = materialize(
         overlap.dropna(subset=["profile_url", "company_id"])
-        .groupBy("source_name", "profile_url", "deal_year", "company_id")
+        .groupBy("source_name", *company_year, "company_id")
         .agg(F.sum_distinct(F.coalesce("round_total", F.lit(0.0))).alias("total"))
     )
 
@@ -107,9 +114,9 @@ def reconcile_totals(overlap: DataFrame) -> DataFrame:
         return own.withColumnsRenamed({name: f"{source.lower()}_{name}" for name in ("company_id", "total")})
 
     return (
-        align_sources(side("A"), side("B"), "profile_url", "deal_year")
+        align_sources(side("A"), side("B"), *company_year, hot=has_hot_key(totals, *company_year))
         .filter(F.greatest("a_total", "b_total") > 0)
-        .select("profile_url", "deal_year", "a_company_id", "b_company_id", "a_total", "b_total")
+        .select(*company_year, "a_company_id", "b_company_id", "a_total", "b_total")
     )
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dealflow.config import StudyConfig
-from dealflow.functions.flags import flag_in
+from dealflow.functions.flags import any_null, flag_in
 from dealflow.functions.measures import total
 from dealflow.operators.pivots import fill_grid, widen
 from dealflow.operators.rows import filter_years, label_rows
@@ -170,9 +170,9 @@ def _deal_totals(fact: DataFrame, factors: Sequence[str], config: StudyConfig) -
 
 def _placement(number: int, layout: _Layout, factors: Sequence[str]) -> Column:
     """The line of ``layout`` that a deal falls into, or null if these tables leave it out."""
-    belongs = F.col("large") if layout.report_set.large_only else F.lit(True)
-    for name in sorted(layout.factors):
-        belongs &= F.isnotnull(name)
+    belongs = ~any_null(*sorted(layout.factors))
+    if layout.report_set.large_only:
+        belongs &= F.col("large")
     labels = [F.when(F.lit(name in layout.factors), F.col(name)).alias(name) for name in factors]
     return F.when(belongs, F.struct(F.lit(number).alias("layout"), *labels))
 

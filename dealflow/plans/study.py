@@ -7,6 +7,7 @@ companies and years, before any round is dropped. The sources are compared befor
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,7 +18,7 @@ from dealflow.plans import audit, reconciliation
 from dealflow.plans.attribution import attribute_deals
 from dealflow.plans.companies import company_universe, label_backlog
 from dealflow.plans.exits import censor_after_first
-from dealflow.plans.extracts import ComputedExtracts, Extracts, RoundFilter
+from dealflow.plans.extracts import ComputedExtracts, Extracts
 from dealflow.plans.fact import build_fact, in_scope
 from dealflow.plans.imputation import deal_medians, impute
 from dealflow.session import concurrently, shared_step
@@ -40,88 +41,84 @@ class Study:
 
     @shared_step
     def universe(self) -> DataFrame:
-        return materialize(company_universe(self.extracts["topic_companies_a"], self.extracts["topic_companies_b"]))
+        """The URLs and application codes that the study covers."""
+        return materialize(company_universe(*self.topic_lists))
+
+    @shared_step
+    def topic_lists(self) -> list[DataFrame]:
+        """Source A's and source B's topic companies."""
+        return self._extracts("topic_companies_a", "topic_companies_b")
 
     @shared_step
     def purchases(self) -> DataFrame:
+        """Source A's purchases, which are deals themselves and also end their targets' rounds."""
         return self.extracts.reusable("acquisitions_a")
 
     @shared_step
     def medians(self) -> DataFrame:
+        """The medians behind all estimates."""
         return materialize(deal_medians(self.extracts.venture_rounds, self.purchases, self.config))
 
     def attributed_deals(self) -> DataFrame:
         """All of source A's deals, attributed to countries, owners and regions."""
-        return self._attribute(lambda: self.extracts["venture_deals_a"], lambda: self.purchases)
+        venture, purchases = self._extracts("venture_deals_a", "acquisitions_a")
+        return attribute_deals(venture, purchases, self.config, self.extracts.has_hot_round)
 
     def imputed_deals(self) -> DataFrame:
         """All attributed deals with an estimate for each undisclosed amount."""
-        return impute(*concurrently(self.spark, [self.attributed_deals, lambda: self.medians]), self.config)
+        return self._with_estimates(self.attributed_deals)
 
     def fact(self) -> DataFrame:
         """The deal table. Scope and censoring concern whole rounds, so they come before the investors join."""
-        deals, medians, universe = concurrently(
-            self.spark,
-            [lambda: self._attributed(self._reported_rounds, self._in_scope), lambda: self.medians, lambda: self.universe],
-        )
-        return build_fact(impute(deals, medians, self.config), universe)
+        imputed = self._with_estimates(lambda: self._attribute(*self._reported_deals()))
+        return build_fact(imputed, self.universe)
 
     def overlap(self) -> DataFrame:
         """Both sources' disclosed, uncensored deals of source B's topic companies."""
-        extracts, config = self.extracts, self.config
-        companies_b, matched = concurrently(
-            self.spark,
-            [
-                lambda: extracts.reusable("topic_companies_b", "company_id", "profile_url"),
-                lambda: extracts["matched_companies"],
-            ],
-        )
-
-        def comparable(deals: DataFrame) -> DataFrame:
-            return keep_members(filter_years(deals, config.first_deal_year), companies_b, "profile_url")
-
-        deals_b = reconciliation.comparable_deals_b(
-            extracts["venture_deals_b"], extracts["acquisitions_b"], companies_b, matched, config
-        )
-        return reconciliation.overlap_deals(self._attributed(comparable, comparable), deals_b)
+        return reconciliation.overlap_deals(*concurrently(self.spark, [self._comparable_a, self._comparable_b]))
 
     def label_backlog(self) -> DataFrame:
         """The companies of the deal table that still need an application code."""
-        unlabelled = keep_members(self.universe.filter("application_code IS NULL"), self._reported(), "profile_url")
-        return label_backlog(
-            materialize(unlabelled), self.extracts["topic_companies_a"], self.extracts["topic_companies_b"]
-        )
+        reported = stack_tables(*self._reported_deals())
+        unlabelled = keep_members(self.universe.filter("application_code IS NULL"), reported, "profile_url")
+        return label_backlog(materialize(unlabelled), *self.topic_lists)
 
     def company_provenance(self) -> DataFrame:
-        reported = self._reported()
+        """The study's companies, counted by the list that found them and by the deals they have."""
+        reported = stack_tables(*self._reported_deals())
         funded = censor_after_first(self.extracts.venture_rounds, self.purchases)
         return audit.company_provenance(self.universe, reported, funded, self.purchases)
 
     def stage_audit(self, fact: DataFrame) -> DataFrame:
-        extracts = self.extracts
-        return audit.stage_audit(
-            self.imputed_deals(),
-            self.purchases,
-            extracts["topic_companies_a"],
-            extracts["venture_deals_b"],
-            extracts["acquisitions_b"],
-            fact,
-        )
-
-    def _in_scope(self, deals: DataFrame) -> DataFrame:
-        return in_scope(deals, self.universe, self.config)
-
-    def _reported_rounds(self, rounds: DataFrame) -> DataFrame:
-        return censor_after_first(self._in_scope(rounds), self.purchases)
-
-    def _reported(self) -> DataFrame:
-        """The rounds and purchases that the deal table covers, without splitting them among investors."""
-        concurrently(self.spark, [lambda: self.universe, lambda: self.purchases])
-        return stack_tables(self._reported_rounds(self.extracts.venture_rounds), self._in_scope(self.purchases))
-
-    def _attributed(self, keep_rounds: RoundFilter, keep_purchases: RoundFilter) -> DataFrame:
-        return self._attribute(lambda: self.extracts.venture_deals(keep_rounds), lambda: keep_purchases(self.purchases))
-
-    def _attribute(self, venture: Callable[[], DataFrame], purchases: Callable[[], DataFrame]) -> DataFrame:
-        *deals, hot = concurrently(self.spark, [venture, purchases, lambda: self.extracts.has_hot_round])
-        return attribute_deals(*deals, self.config, hot)
+        """The row counts of every step up to ``fact``."""
+        others = self._extracts("topic_companies_a", "venture_deals_b", "acquisitions_b")
+        return audit.stage_audit(self.imputed_deals(), self.purchases, *others, fact)
+
+    def _extracts(self, *names: str) -> list[DataFrame]:
+        return concurrently(self.spark, [partial(self.extracts.get, name) for name in names])
+
+    def _with_estimates(self, attributed: Callable[[], DataFrame]) -> DataFrame:
+        deals, medians = concurrently(self.spark, [attributed, lambda: self.medians])
+        return impute(deals, medians, self.config)
+
+    def _reported_deals(self) -> tuple[DataFrame, DataFrame]:
+        """The whole rounds and the purchases that the deal table covers."""
+        universe, purchases = concurrently(self.spark, [lambda: self.universe, lambda: self.purchases])
+        rounds = in_scope(self.extracts.venture_rounds, universe, self.config)
+        return censor_after_first(rounds, purchases), in_scope(purchases, universe, self.config)
+
+    def _attribute(self, rounds: DataFrame, purchases: DataFrame) -> DataFrame:
+        return attribute_deals(self.extracts.split(rounds), purchases, self.config, self.extracts.has_hot_round)
+
+    @shared_step
+    def _compared_companies(self) -> DataFrame:
+        return self.extracts.reusable("topic_companies_b", "company_id", "profile_url")
+
+    def _comparable_a(self) -> DataFrame:
+        rounds = filter_years(self.extracts.venture_rounds, self.config.first_deal_year)
+        deals = rounds, self.extracts.get("acquisitions_a")
+        return self._attribute(*(keep_members(rows, self._compared_companies, "profile_url") for rows in deals))
+
+    def _comparable_b(self) -> DataFrame:
+        rounds, purchases, matched = self._extracts("venture_deals_b", "acquisitions_b", "matched_companies")
+        return reconciliation.comparable_deals_b(rounds, purchases, self._compared_companies, matched, self.config)

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, IntegralType, StructField, StructType
 
 # A fixed line separator keeps the parser from guessing one and rewriting carriage returns inside text.
 _DIALECT = {
@@ -30,10 +33,30 @@ READ_OPTIONS = {
 }
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | str, line_separator: str = "\n") -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read one file, a folder of shards or a glob as a single typed table.
 
     Only empty fields are null; ``NA`` and ``null`` are text. A header that does not fit the schema, or a
     value that does not fit its type, fails the read instead of turning into nulls.
     """
-    return spark.read.schema(schema).options(**READ_OPTIONS).csv(path, lineSep=line_separator)
+    return spark.read.schema(schema).options(**READ_OPTIONS).csv(path)
+
+
+def import_csv(spark: SparkSession, path: str, schema: str, headers: Mapping[str, str] | None = None) -> DataFrame:
+    """Read CSV that another tool has written into the columns and types of ``schema``.
+
+    Columns are found by name, or by the name that ``headers`` gives for them, in any order and among any
+    others. Either kind of line ending will do, whole numbers may be written as ``3.0``, and ``NaN`` is null.
+    """
+    options = {name: value for name, value in READ_OPTIONS.items() if name != "lineSep"}
+    texts = spark.read.options(**options).csv(path)
+
+    def typed(field: StructField) -> Column:
+        value = F.col(f"`{(headers or {}).get(field.name, field.name)}`")
+        if isinstance(field.dataType, (IntegralType, DoubleType)):
+            value = F.when(F.lower(value) != "nan", value)
+        if isinstance(field.dataType, IntegralType):
+            value = F.regexp_replace(value, r"\.0*$", "")
+        return value.cast(field.dataType).alias(field.name)
+
+    return texts.select(*map(typed, StructType.fromDDL(schema)))

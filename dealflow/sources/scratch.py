@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import re
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import partial
 from uuid import uuid4
 
@@ -14,6 +17,8 @@ from dealflow.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_scope: ContextVar[list[files.TemporaryFolder]] = ContextVar("scratch_scope")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a single-machine session may leave it unset."""
@@ -32,11 +37,20 @@ def unused_path(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/dealflow-{purpose}-{uuid4().hex}"
 
 
-def scratch_folder(spark: SparkSession) -> str:
-    """A new folder that lasts until the application ends."""
-    folder = unused_path(spark, "scratch")
-    files.make_temporary_folder(spark, folder)
-    return folder
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the tables materialized within the block when it ends, instead of when the application does.
+
+    Whatever leaves the block must have been written elsewhere.
+    """
+    made: list[files.TemporaryFolder] = []
+    outer = _scope.set(made)
+    try:
+        yield
+    finally:
+        _scope.reset(outer)
+        for folder in made:
+            folder.remove()
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -46,9 +60,10 @@ def materialize(df: DataFrame) -> DataFrame:
     gives the optimizer a true size to choose joins by.
     """
     spark = df.sparkSession
-    folder = scratch_folder(spark)
-    df.write.mode("append").parquet(folder)
-    return spark.read.schema(df.schema).parquet(folder)
+    folder = files.TemporaryFolder(spark, unused_path(spark, "scratch"))
+    _scope.get([]).append(folder)
+    df.write.mode("append").parquet(folder.path)
+    return spark.read.schema(df.schema).parquet(folder.path)
 
 
 def materialize_all(*dfs: DataFrame) -> list[DataFrame]:

@@ -5,24 +5,35 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from dealflow.session import apply_job_settings
+from dealflow.sources import files
+from dealflow.sources.csv import import_csv
 from dealflow.sources.schemas import RAW_SCHEMAS, SCHEMAS
 
 
 class Tables:
-    """A folder holding each table as ``<name>.parquet``, a file or a directory: a delivery or a snapshot."""
+    """A delivery or a snapshot: a folder holding each table as ``<name>.parquet`` or else ``<name>.csv``.
+
+    Either may be a file or a directory.
+    """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         apply_job_settings(spark)
         self.spark = spark
-        self.folder = folder
+        self.folder = str(folder)
         self._opened: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
         """The table with its declared schema. Its files are listed once, so all steps of a job see the same."""
         if name not in self._opened:
-            self._opened[name] = self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
+            self._opened[name] = self._open(name)
         return self._opened[name]
 
     def raw(self) -> dict[str, DataFrame]:
         """The vendors' tables and the hand-kept links and labels, by name."""
         return {name: self[name] for name in RAW_SCHEMAS}
+
+    def _open(self, name: str) -> DataFrame:
+        parquet, csv = f"{self.folder}/{name}.parquet", f"{self.folder}/{name}.csv"
+        if not files.exists(self.spark, parquet) and files.exists(self.spark, csv):
+            return import_csv(self.spark, csv, SCHEMAS[name])
+        return self.spark.read.schema(SCHEMAS[name]).parquet(parquet)

@@ -12,9 +12,20 @@ from dealflow.operators.joins import enrich, exclude_members
 from dealflow.operators.rows import conform
 from dealflow.plans.companies import eligible_on_topic
 from dealflow.plans.deals import investor_profiles
+from dealflow.sources.merged import MergedTable
 from dealflow.sources.outputs import OutputFolder
 from dealflow.streaming.inbox import resumable
 
+_QUEUE_ENTRIES = """
+    org_uuid string, org_name string, profile_url string, country_code string, description string,
+    matched_text string
+"""
+
+_ALERTS = """
+    acquisition_uuid string, acquired_on date, acquiree_uuid string, acquirer_uuid string,
+    buyer_country string, through_parent boolean
+"""
+
 
 def companies_to_label(
     organizations: DataFrame, ipos: DataFrame, applications: DataFrame, config: StudyConfig
@@ -32,11 +43,23 @@ def companies_to_label(
     ).dropDuplicates(["org_uuid"])
 
 
-def focus_purchases(acquisitions: DataFrame, organizations: DataFrame, config: StudyConfig) -> DataFrame:
-    """Purchases of home companies by buyers from the focus region or owned from there.
+class LabelQueue:
+    """The analysts' queue of companies. Spark's file sink commits each batch once, also after a stop."""
 
-    The price is not part of an alert, so a version that only adds it raises no second one.
-    """
+    def __init__(self, out: OutputFolder, config: StudyConfig) -> None:
+        self.folder = out.subfolder("label_queue")
+        self.config = config
+
+    def writer(self, organizations: DataFrame, ipos: DataFrame, applications: DataFrame) -> DataStreamWriter:
+        entries = companies_to_label(organizations, ipos, applications, self.config)
+        return resumable(entries, self.folder).format("parquet").option("path", self.folder.path("entries"))
+
+    def read(self) -> DataFrame:
+        return self.folder.spark.read.schema(_QUEUE_ENTRIES).parquet(self.folder.path("entries"))
+
+
+def focus_purchases(acquisitions: DataFrame, organizations: DataFrame, config: StudyConfig) -> DataFrame:
+    """The rows in which a home company is bought from the focus region, or by a buyer owned from there."""
     owners = conform(investor_profiles(organizations), "parent_country", acquirer_uuid="investor_uuid").dropna()
     at_home = acquisitions.filter(F.col("acquiree_country_code").isin(*config.home_countries))
     purchases = conform(
@@ -48,18 +71,27 @@ def focus_purchases(acquisitions: DataFrame, organizations: DataFrame, config: S
         buyer_country=F.coalesce("parent_country", "acquirer_country_code"),
         through_parent=~F.col("acquirer_country_code").isin(*config.focus_countries).eqNullSafe(True),
     )
-    return purchases.filter(F.col("buyer_country").isin(*config.focus_countries)).dropDuplicates()
+    return purchases.filter(F.col("buyer_country").isin(*config.focus_countries))
 
 
-class Queue:
-    """An append-only table fed by a stream. Spark's file sink commits each batch once, also after a stop."""
+class FocusAlerts:
+    """One alert per distinct focus purchase. The price is no part of it, so adding one raises no second alert.
+
+    Repeats are recognised by the stored alerts rather than by streaming state. A stateful stream runs
+    without adaptive execution, and would leave all purchases of a very active buyer to one task.
+    """
+
+    def __init__(self, out: OutputFolder, config: StudyConfig) -> None:
+        self.folder = out.subfolder("focus_alerts")
+        self.config = config
+        self.alerts = MergedTable(self.folder.subfolder("alerts"), _ALERTS, lambda alerts: alerts.distinct())
 
-    def __init__(self, out: OutputFolder, name: str, entries: DataFrame) -> None:
-        self.folder = out.subfolder(name)
-        self.entries = entries
+    def writer(self, acquisitions: DataFrame, organizations: DataFrame) -> DataStreamWriter:
+        purchases = focus_purchases(acquisitions, organizations, self.config)
+        return resumable(purchases, self.folder).foreachBatch(self.take_in)
 
-    def writer(self) -> DataStreamWriter:
-        return resumable(self.entries, self.folder).format("parquet").option("path", self.folder.path("entries"))
+    def take_in(self, batch: DataFrame, number: int) -> None:
+        self.alerts.append(number, batch.distinct().subtract(self.alerts.rows(before=number)))
 
     def read(self) -> DataFrame:
-        return self.folder.spark.read.schema(self.entries.schema).parquet(self.folder.path("entries"))
+        return self.alerts.rows()

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from dealflow.config import DEFAULT_CONFIG, StudyConfig
 from dealflow.sources.outputs import OutputFolder
 from dealflow.sources.tables import Tables
-from dealflow.streaming.alerts import Queue, companies_to_label, focus_purchases
+from dealflow.streaming.alerts import FocusAlerts, LabelQueue
 from dealflow.streaming.inbox import DEFAULT_BATCHES, backfill, catch_up
 from dealflow.streaming.shares import RoundShares
 from dealflow.streaming.totals import FundingTotals
@@ -52,9 +52,8 @@ def stream_topic_companies(
 ) -> DataFrame:
     """Queue newly delivered topic companies that have no application code for the analysts."""
     tables, out = Tables(spark, data_dir), OutputFolder(spark, out_dir)
-    arriving = backfill(tables, "organizations", out, batches)
-    queue = Queue(out, "label_queue", companies_to_label(arriving, tables["ipos"], tables["applications"], config))
-    catch_up(queue.writer())
+    queue = LabelQueue(out, config)
+    catch_up(queue.writer(backfill(tables, "organizations", out, batches), tables["ipos"], tables["applications"]))
     return queue.read()
 
 
@@ -68,7 +67,6 @@ def stream_focus_acquisitions(
 ) -> DataFrame:
     """Raise one alert per purchase of a home company by a buyer from, or owned from, the focus region."""
     tables, out = Tables(spark, data_dir), OutputFolder(spark, out_dir)
-    arriving = backfill(tables, "acquisitions", out, batches)
-    queue = Queue(out, "focus_alerts", focus_purchases(arriving, tables["organizations"], config))
-    catch_up(queue.writer())
-    return queue.read()
+    alerts = FocusAlerts(out, config)
+    catch_up(alerts.writer(backfill(tables, "acquisitions", out, batches), tables["organizations"]))
+    return alerts.read()

@@ -11,6 +11,7 @@ from dealflow.operators.rows import conform, stack_tables, tag
 from dealflow.operators.skew import has_hot_key
 from dealflow.sources.merged import MergedTable
 from dealflow.sources.outputs import OutputFolder
+from dealflow.sources.scratch import scratch_scope
 from dealflow.streaming.inbox import resumable
 
 # An event is either a version of a round, which has a time and no entries, or entries of one investor.
@@ -18,7 +19,9 @@ _EVENT_KEY = ("round_uuid", "investor_uuid", "updated_at", "raised_amount_usd")
 _EVENTS = "round_uuid string, investor_uuid string, updated_at timestamp, raised_amount_usd double, entries bigint"
 
 _SHARE_KEY = ("round_uuid", "investor_uuid")
-_SHARES = "round_uuid string, investor_uuid string, entries bigint, investor_count bigint, share_usd double, batch bigint"
+_SHARES = """
+    round_uuid string, investor_uuid string, entries bigint, investor_count bigint, share_usd double, batch bigint
+"""
 
 
 class RoundShares:
@@ -40,6 +43,7 @@ class RoundShares:
         )
         return resumable(events, self.folder).foreachBatch(self.take_in)
 
+    @scratch_scope()
     def take_in(self, batch: DataFrame, number: int) -> None:
         """Apply one batch of events. Repeating it after a stop changes nothing."""
         arrived = self.events.append(number, batch)

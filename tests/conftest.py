@@ -24,7 +24,7 @@ def spark() -> SparkSession:
             "spark.driver.memory": "6g",
             "spark.ui.showConsoleProgress": "false",
             # The tables are tiny, so quick compilation pays more than fast compiled code.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         },
     )
     session.sparkContext.setLogLevel("ERROR")

@@ -47,9 +47,8 @@ def test_market_counts(spark, data_dir):
 
 
 def test_large_counts_are_close_and_do_not_depend_on_repeats_or_partitioning(spark):
-    deals = spark.range(300_000).selectExpr(
-        "'USA' AS target_region", "id % 3 AS deal_year", "id AS deal_id", "id div 6 AS company_url", "-id AS investor_id"
-    )
+    identifiers = ["id AS deal_id", "id div 6 AS company_url", "-id AS investor_id"]
+    deals = spark.range(300_000).selectExpr("'USA' AS target_region", "id % 3 AS deal_year", *identifiers)
     once = rows_of(flows.approx_market_counts(deals.coalesce(1)).drop("row_count"))
     assert once == rows_of(flows.approx_market_counts(deals.union(deals).repartition(7)).drop("row_count"))
     (overall,) = [row[2:] for row in once if row[:2] == (None, None)]
@@ -58,8 +57,8 @@ def test_large_counts_are_close_and_do_not_depend_on_repeats_or_partitioning(spa
 
 def test_medians_have_at_most_51_percent_on_either_side(spark, data_dir):
     groups = "group_level, deal_year, country_code, investment_type"
-    listed = run_sql(f"SELECT {groups}, list(raised_amount_usd) FROM ({statement('level_amounts')}) GROUP BY ALL", data_dir)
-    amounts = {row[:4]: row[4] for row in rows_of(listed)}
+    listed = f"SELECT {groups}, list(raised_amount_usd) FROM ({statement('level_amounts')}) GROUP BY ALL"
+    amounts = {row[:4]: row[4] for row in rows_of(run_sql(listed, data_dir))}
     medians = rows_of(approx_group_medians(spark, data_dir))
     assert len(medians) == len(amounts)
     for *group, count, median in medians:

@@ -57,7 +57,8 @@ def test_topic_is_found_anywhere_in_both_descriptions(spark):
         ("machine learning", None, None, None),
     ]
     text, patterns = full_description("brief", "details"), DEFAULT_CONFIG.topic_patterns
-    check(spark, "brief string, details string", cases, matches_topic(text, patterns), first_topic_match(text, patterns))
+    found = matches_topic(text, patterns), first_topic_match(text, patterns)
+    check(spark, "brief string, details string", cases, *found)
 
 
 def test_topic_function_for_sql_keeps_quotes_and_backslashes(spark):

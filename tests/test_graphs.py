@@ -57,5 +57,5 @@ def test_repeated_pairs_equal_trying_every_pair(spark):
 def test_a_giant_group_is_not_paired_up(spark):
     """Pairing up 200,000 members would take twenty billion rows. Each also shares a small group with one other."""
     memberships = spark.range(200_000).selectExpr("explode(array(-1, id div 2)) AS group", "id AS member")
-    summary = repeated_pairs(memberships).selectExpr("second - first AS distance", "shared").groupBy("distance", "shared")
-    assert_same_rows(summary.count(), [(1, 2, 100_000)])
+    pairs = repeated_pairs(memberships).selectExpr("second - first AS distance", "shared")
+    assert_same_rows(pairs.groupBy("distance", "shared").count(), [(1, 2, 100_000)])

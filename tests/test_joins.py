@@ -30,9 +30,10 @@ def test_attach_all_keeps_unmatched_rows(sides, hot):
     assert_same_rows(joins.attach_all(*sides, "key", hot=hot), MATCHED + LEFT_ONLY)
 
 
-@pytest.mark.usefixtures("either_plan")
-def test_align_sources_keeps_both_sides(sides):
-    assert_same_rows(joins.align_sources(*sides, "key"), MATCHED + LEFT_ONLY + [("z", None, 8), (None, None, 9)])
+@pytest.mark.parametrize("hot", [False, True])
+def test_align_sources_keeps_both_sides(sides, hot):
+    right_only = [("z", None, 8), (None, None, 9)]
+    assert_same_rows(joins.align_sources(*sides, "key", hot=hot), MATCHED + LEFT_ONLY + right_only)
 
 
 @pytest.fixture
@@ -59,7 +60,7 @@ SKEWED_JOINS = {
     "enrich_then_distinct": lambda df: joins.enrich(df, key_counts(df), "key").distinct(),
     "join_required": lambda df: joins.join_required(key_counts(df), df, "key"),
     "attach_all": lambda df: joins.attach_all(key_counts(df), df, "key", hot=True),
-    "align_sources": lambda df: joins.align_sources(key_counts(df), df, "key"),
+    "align_sources": lambda df: joins.align_sources(key_counts(df), df, "key", hot=True),
     "keep_members": lambda df: joins.keep_members(df, df, "key"),
     "with_group_aggregates": lambda df: joins.with_group_aggregates(df, "key", hot=True, n=F.count("*")),
 }

@@ -52,8 +52,9 @@ def test_links_are_found_without_seeing_the_held_out_ones(spark, sample_dir, out
     pairs = "SELECT company_id, org_uuid FROM crosswalk JOIN organizations USING (profile_url)"
     partners = set(rows_of(run_sql(pairs, sample_dir)))
     linked = {company for company, _ in partners}
-    splits = {key: "test" if key in linked else "unlinked" for key in (row["company_id"] for row in b_companies)}
-    assert sorted(row[:2] for row in rows) == sorted(row for row in splits.items() if row[1] != "test" or row[0] % 5 == 0)
+    keys = [row["company_id"] for row in b_companies]
+    wanted = [(key, "test" if key in linked else "unlinked") for key in keys if key not in linked or key % 5 == 0]
+    assert sorted(row[:2] for row in rows) == sorted(wanted)
     assert all(row.score is None if row.org_uuid is None else 0 <= row.score <= 1 for row in rows)
 
     tested = [row for row in rows if row.split_name == "test"]

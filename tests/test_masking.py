@@ -8,7 +8,7 @@ from dealflow import DEFAULT_CONFIG
 from dealflow.crosscheck import statement
 from dealflow.jobs.masking import mask_dictionaries, masked_fact_export
 from dealflow.operators.masking import build_tokens, domain_values, mask_ids
-from tests.support import assert_same_rows, frame, rows_of, run_sql
+from tests.support import assert_same_rows, frame, rows_of, run_sql, settings
 
 
 def saved_dictionary(folder: Path) -> dict[int, str]:
@@ -25,7 +25,8 @@ def test_tokens_are_dense_shuffled_and_depend_only_on_the_values_and_the_secret(
     # The secrets are made up for the test.
     first = tokens(values, "one")
     assert sorted(first) == list(range(3000)) != first
-    assert tokens(values.union(values).repartition(5), "one") == first != tokens(values, "two")
+    with settings(spark, {"spark.sql.shuffle.partitions": 3}):
+        assert tokens(values.union(values).repartition(5), "one") == first != tokens(values, "two")
 
 
 def test_a_value_has_one_token_in_all_columns_of_its_domain(spark):

@@ -171,7 +171,8 @@ def test_the_topic_is_a_parameter_and_the_two_paths_have_their_own_priorities(sp
         b_companies=[{"company_id": 1, **b_company}, {"company_id": 2, **b_company, "pubstatus": None}],
         crosswalk=[("url/by-registry", 7, None), ("url/by-company", None, 1)],
     )
-    found = companies.topic_companies_b(spark, data_dir, config=replace(DEFAULT_CONFIG, topic_patterns=("quantum sens",)))
+    config = replace(DEFAULT_CONFIG, topic_patterns=("quantum sens",))
+    found = companies.topic_companies_b(spark, data_dir, config=config)
     assert rows_of(found, "company_id", "profile_url", "org_uuid") == [(1, "url/by-company", "by-registry")]
 
 

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from dealflow.operators.medians import exact_medians, level_medians
 from dealflow.operators.ranking import greatest_per_key, number_rows, top_per_group, top_values
 from dealflow.operators.rows import repeat_rows
-from tests.support import SPREAD_EVERYTHING, assert_same_rows, final_plan, frame, settings
+from dealflow.operators.skew import GROUP_LIMIT_SETTING
+from tests.support import assert_same_rows, final_plan, frame, settings
 
 
 @pytest.mark.usefixtures("either_plan")
@@ -26,7 +27,8 @@ def test_weighted_medians_equal_those_of_the_written_out_values(spark):
 
 def test_level_medians_count_an_amount_once_and_skip_null_keys_per_level(spark):
     rows = [(2016, "USA", 1.0), (2016, "USA", 1.0), (2016, "USA", 4.0), (2016, None, 9.0), (2017, "USA", None)]
-    medians = level_medians(frame(spark, "year int, country string, v double", rows), "v", [("year", "country"), ("year",)])
+    amounts = frame(spark, "year int, country string, v double", rows)
+    medians = level_medians(amounts, "v", [("year", "country"), ("year",)])
     assert_same_rows(medians, [(1, 2016, "USA", 2, 2.5), (2, 2016, None, 3, 4.0)])
 
 
@@ -39,7 +41,7 @@ def test_copies_get_consecutive_numbers(spark):
 
 
 def test_a_long_run_of_copies_is_expanded_by_several_tasks(spark):
-    with settings(spark, SPREAD_EVERYTHING):
+    with settings(spark, {GROUP_LIMIT_SETTING: 4}):
         copies = repeat_rows(frame(spark, "times bigint", [(101,)]), "times")
         rows = copies.select("copy_no", F.spark_partition_id().alias("task")).collect()
     assert sorted(row.copy_no for row in rows) == list(range(1, 102))

@@ -5,17 +5,20 @@ from datetime import UTC, date, datetime
 from itertools import product
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from hypothesis import Phase, given, settings, strategies
 from pyspark.sql import functions as F
 
-from dealflow.jobs.archive import current_rounds_table, hand_over_csv, served_rounds, upsert_rounds
+from dealflow import DEFAULT_CONFIG
+from dealflow.jobs.archive import Archive, current_rounds_table, hand_over_csv, served_rounds, upsert_rounds
 from dealflow.sources import merged, schemas
-from dealflow.sources.csv import read_csv
+from dealflow.sources.csv import import_csv, read_csv
 from dealflow.sources.outputs import OutputFolder
-from dealflow.sources.scratch import SHARED_FOLDER_SETTING, materialize, shared_folder
+from dealflow.sources.scratch import SHARED_FOLDER_SETTING, materialize, materialize_all, scratch_scope, shared_folder
 from dealflow.sources.snapshots import SnapshotStore
+from dealflow.sources.tables import Tables
 from tests.support import assert_same_rows, frame, rows_of
 
 OLD, NEW = date(2020, 1, 1), date(2021, 7, 1)
@@ -70,10 +73,22 @@ def test_a_wrong_header_or_value_fails_the_read(spark, tmp_path, content):
         read_csv(spark, str(tmp_path / "deals.csv"), "id int, amount double").collect()
 
 
-def test_a_file_saved_with_windows_line_endings_is_read(spark, tmp_path):
-    (tmp_path / "list.csv").write_bytes(b"id,url\r\n1,NA\r\n2,\r\n")
-    table = read_csv(spark, str(tmp_path / "*.csv"), "id int, url string", line_separator="\r\n")
-    assert_same_rows(table, [(1, "NA"), (2, None)])
+def test_a_table_from_another_tool_is_read_by_its_headers(spark, tmp_path):
+    (tmp_path / "deals.csv").write_bytes(b",Value,country,Code No.\r\n0,NaN,NA,3.0\r\n1,0.5,nan,\r\n")
+    headers = {"code": "Code No.", "amount": "Value"}
+    table = import_csv(spark, str(tmp_path / "*.csv"), "code int, country string, amount double", headers)
+    assert_same_rows(table, [(3, "NA", None), (None, "nan", 0.5)])
+
+
+def test_a_hand_kept_list_may_be_delivered_as_csv(spark, tmp_path):
+    (tmp_path / "expert_lists.csv").write_text("profile_url,note,list_name\nurl/a,seen twice,v1\n")
+    assert_same_rows(Tables(spark, str(tmp_path))["expert_lists"], [("v1", "url/a")])
+
+
+def test_a_snapshot_is_not_frozen_onto_itself(spark, out):
+    archive = Archive(out, DEFAULT_CONFIG)
+    with pytest.raises(ValueError, match="would replace"):
+        archive.freeze(Tables(spark, f"file://{archive.raw.folder(DEFAULT_CONFIG.run_date).root}/"))
 
 
 def test_nothing_but_an_earlier_result_is_overwritten(spark, out):
@@ -145,6 +160,17 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert all(shared_folder(spark).removeprefix("file:") in file for file in materialize(spark.range(3)).inputFiles())
 
 
+def test_a_scope_removes_its_own_intermediate_tables_and_no_others(spark):
+    def folder(df):
+        return Path(urlparse(df.inputFiles()[0]).path).parent
+
+    kept = folder(materialize(spark.range(1)))
+    with scratch_scope():
+        made = list(map(folder, materialize_all(spark.range(1), spark.range(2))))
+        assert all(path.exists() for path in made)
+    assert kept.exists() and not any(path.exists() for path in made)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     def session(conf):
         return SimpleNamespace(conf=conf, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))

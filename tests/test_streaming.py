@@ -68,7 +68,9 @@ def test_totals_follow_revisions_through_crashes(vendor, monkeypatch):
     vendor.send(funding_rounds=[version("a", 2017, 1e15), version("b", 2019, 0.1), version("c", 2017, 5.0, JUNE)])
     assert rows_of(vendor.run(job), "deal_month", "rounds") == [(MAY, 2), (JUNE, 1)]
 
-    moved, outdated, undated = version("a", 2018, None, JUNE, "HKG"), version("b", 2016, 7e6), version("c", 2018, 5.0, None)
+    moved = version("a", 2018, None, JUNE, "HKG")
+    outdated = version("b", 2016, 7e6)
+    undated = version("c", 2018, 5.0, None)
     vendor.send(funding_rounds=[moved, outdated, undated])
     for table in ("rounds", "totals"):
         crash_after_writing(vendor, job, table, monkeypatch)

@@ -42,7 +42,7 @@ def published(spark, untidy_dir, tmp_path_factory) -> Path:
     return folder
 
 
-@pytest.mark.parametrize(("folder", "name"), [(folder, name) for folder, names in SIDE_OUTPUTS.items() for name in names])
+@pytest.mark.parametrize("folder, name", [(folder, name) for folder in SIDE_OUTPUTS for name in SIDE_OUTPUTS[folder]])
 def test_side_outputs(published, untidy_dir, folder, name):
     assert_matches_sql(pq.read_table(published / folder / f"{name}.parquet"), statement(name), untidy_dir)
 
