@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from dealflow.functions.flags import any_null
+
 MISSING = "NULL"
 
 
@@ -17,3 +21,8 @@ def composite_key(*parts: Column | str, separator: str = ":") -> Column:
 def placeholder_id(scope: str, ordinal: str) -> Column:
     """A stand-in for the identifier of the n-th unidentified member of ``scope``."""
     return composite_key(F.lit(MISSING), scope, ordinal)
+
+
+def null_salt(keys: Sequence[str], spread_by: str) -> Column:
+    """An extra join key: 0 where ``keys`` can match, and a hash of ``spread_by`` where one of them is null."""
+    return F.when(any_null(*keys), F.hash(spread_by)).otherwise(0)

@@ -16,6 +16,11 @@ def total(amount: Column | str) -> Column:
     return F.coalesce(F.sum(amount), F.lit(0.0))
 
 
+def exact_total(amount: str) -> Column:
+    """``total`` added up in decimals, so that not even its last digit depends on the order of the rows."""
+    return total(F.col(amount).cast("decimal(38, 15)")).cast("double")
+
+
 def count_distinct_if(condition: Column, column: str) -> Column:
     """The number of distinct non-null values among the rows that meet ``condition``."""
     return F.count_distinct(F.when(condition, F.col(column)))

@@ -1,7 +1,9 @@
 -- Each company's yearly sum of distinct round totals in source A beside that in source B.
 -- uses: overlap_deals
 WITH totals AS (
-    SELECT source_name, profile_url, deal_year, company_id, sum(DISTINCT coalesce(round_total, 0)) AS total
+    SELECT
+        source_name, profile_url, deal_year, company_id,
+        sum(DISTINCT coalesce(round_total, 0)::DECIMAL(38, 12))::DOUBLE AS total
     FROM overlap_deals
     WHERE profile_url IS NOT NULL AND company_id IS NOT NULL
     GROUP BY ALL

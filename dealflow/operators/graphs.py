@@ -26,7 +26,7 @@ def climb_to_roots(nodes: DataFrame) -> DataFrame:
     climbs = F.col("_known").isNotNull()
     walks = materialize(
         conform(
-            enrich(nodes, parents, "parent"),
+            enrich(nodes, parents, "parent", salt_nulls_by="node"),
             "node",
             root=F.when(climbs, F.col("parent")).otherwise(F.col("node")),
             hops=climbs.cast("long"),

@@ -10,13 +10,21 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from dealflow.functions.keys import null_salt
 from dealflow.operators.rows import stack_tables
 from dealflow.sources.scratch import materialize, materialize_all
 
 
-def enrich(df: DataFrame, lookup: DataFrame, *on: str) -> DataFrame:
-    """Left join to a lookup with few rows per key. ``df`` may be skewed."""
-    return df.join(_shuffled_afresh(lookup, on), list(on), "left")
+def enrich(df: DataFrame, lookup: DataFrame, *on: str, salt_nulls_by: str | None = None) -> DataFrame:
+    """Left join to a lookup with few rows per key. ``df`` may be skewed.
+
+    Where the key is often null, name a well-spread column in ``salt_nulls_by``. Those rows, which match
+    nothing anyway, then go to all tasks instead of one.
+    """
+    if salt_nulls_by is None:
+        return df.join(_shuffled_afresh(lookup, on), list(on), "left")
+    salted = df.withColumn("_salt", null_salt(on, salt_nulls_by))
+    return salted.join(lookup.withColumn("_salt", null_salt(on, on[0])), [*on, "_salt"], "left").drop("_salt")
 
 
 def join_required(left: DataFrame, right: DataFrame, *on: str) -> DataFrame:
@@ -24,13 +32,13 @@ def join_required(left: DataFrame, right: DataFrame, *on: str) -> DataFrame:
     return _shuffled_afresh(left, on).join(_shuffled_afresh(right, on), list(on))
 
 
-def attach_all(df: DataFrame, many: DataFrame, *on: str, hot: bool) -> DataFrame:
+def attach_all(df: DataFrame, many: DataFrame, *on: str, hot: bool, salt_nulls_by: str | None = None) -> DataFrame:
     """Left join to a table with any number of rows per key.
 
     If ``many`` has a ``hot`` key, matched and unmatched rows are joined separately, so that it can be split.
     """
     if not hot:
-        return enrich(df, many, *on)
+        return enrich(df, many, *on, salt_nulls_by=salt_nulls_by)
     return stack_tables(join_required(df, many, *on), exclude_members(df, many, *on))
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from dealflow.config import StudyConfig
 from dealflow.functions.flags import flag
+from dealflow.functions.keys import null_salt
 from dealflow.functions.text import full_description, matches_topic
 from dealflow.operators.joins import align_sources, attach_all, enrich, exclude_members, keep_members, mark_members
 from dealflow.operators.rows import conform, stack_tables, tag
@@ -51,9 +52,10 @@ def eligible_on_topic(organizations: DataFrame, ipos: DataFrame, config: StudyCo
     return never_listed(described_a(organizations).filter(is_company() & has_deal & on_topic), ipos)
 
 
-def attach_labels(companies: DataFrame, applications: DataFrame) -> DataFrame:
+def attach_labels(companies: DataFrame, applications: DataFrame, salt_nulls_by: str | None = None) -> DataFrame:
     """Each company once per distinct ``application_code``, or once with null if it has none."""
-    return enrich(companies, applications.select("org_uuid", "application_code").distinct(), "org_uuid")
+    labels = applications.select("org_uuid", "application_code").distinct()
+    return enrich(companies, labels, "org_uuid", salt_nulls_by=salt_nulls_by)
 
 
 def topic_companies_a(tables: Tables, config: StudyConfig) -> DataFrame:
@@ -62,7 +64,7 @@ def topic_companies_a(tables: Tables, config: StudyConfig) -> DataFrame:
     labelled = attach_labels(companies, tables["applications"])
     linked = with_b_identifiers(labelled, tables["crosswalk"])
     b_details = described_b(tables["b_companies"]).select("company_id", "legal_name", *B_DETAILS)
-    return enrich(linked, b_details, "company_id").select(
+    return enrich(linked, b_details, "company_id", salt_nulls_by="org_uuid").select(
         "org_uuid",
         "profile_url",
         "org_name",
@@ -84,7 +86,8 @@ def topic_companies_b(tables: Tables, config: StudyConfig) -> DataFrame:
     own = ["company_id", "registry_id", "company_name", "website", "b_description"]
     companies = _on_topic_b(tables["b_companies"].filter(is_private()), config).select(*own)
     resolved = resolve_ids(companies, tables["crosswalk"], tables["organizations"])
-    return attach_labels(resolved, tables["applications"]).select(*resolved.columns, "application_code")
+    labelled = attach_labels(resolved, tables["applications"], salt_nulls_by="company_id")
+    return labelled.select(*resolved.columns, "application_code")
 
 
 def _on_topic_b(b_companies: DataFrame, config: StudyConfig) -> DataFrame:
@@ -103,15 +106,18 @@ def matched_companies(tables: Tables, config: StudyConfig) -> DataFrame:
         or has_hot_key(b_companies, "registry_id")
     )
     sides = _master_side_a(tables, config), _master_side_b(tables, config)
-    paired = align_sources(*sides, "profile_url", "salt", hot=hot)
+    paired = align_sources(*sides, "profile_url", "salt", hot=hot).withColumns(
+        {
+            "pair": F.hash("org_uuid", "b_company_id"),
+            "unpaired_url": F.when(F.isnull("in_a"), F.col("profile_url")),
+        }
+    )
 
     linked = conform(described_b(b_companies), a_company_id="company_id", linked=F.struct(*B_DETAILS))
     described = described_a(organizations.dropna(subset=["long_description"]))
     profiles = conform(described, unpaired_url="profile_url", profile=F.struct(*A_DETAILS))
-    with_b = enrich(paired, linked, "a_company_id").withColumn(
-        "unpaired_url", F.when(F.isnull("in_a"), F.col("profile_url"))
-    )
-    filled = attach_all(with_b, profiles, "unpaired_url", hot=hot).withColumns(
+    with_b = enrich(paired, linked, "a_company_id", salt_nulls_by="pair")
+    filled = attach_all(with_b, profiles, "unpaired_url", hot=hot, salt_nulls_by="pair").withColumns(
         {name: F.coalesce(name, f"profile.{name}") for name in A_DETAILS}
         | {name: F.coalesce(f"linked.{name}", name) for name in B_DETAILS}
     )
@@ -140,7 +146,7 @@ def _master_side_a(tables: Tables, config: StudyConfig) -> DataFrame:
         a_company_id="company_id",
         a_registry_id="registry_id",
         in_a=F.lit(1),
-        salt=_salt_missing_url("org_uuid"),
+        salt=null_salt(["profile_url"], "org_uuid"),
     )
 
 
@@ -153,15 +159,10 @@ def _master_side_b(tables: Tables, config: StudyConfig) -> DataFrame:
         b_company_id="company_id",
         b_registry_id="registry_id",
         in_b=F.lit(1),
-        salt=_salt_missing_url("company_id"),
+        salt=null_salt(["profile_url"], "company_id"),
     )
 
 
-def _salt_missing_url(own_id: str) -> Column:
-    """A second join key that spreads the many companies without a URL, which pair with nothing, over all tasks."""
-    return F.when(F.isnull("profile_url"), F.hash(own_id)).otherwise(0)
-
-
 def company_universe(companies_a: DataFrame, companies_b: DataFrame) -> DataFrame:
     """The distinct pairs of URL and application code on either list, and which lists hold the URL."""
     # Dropping repeats right away lets the optimizer skip the lookups of source B's details in source A's list.

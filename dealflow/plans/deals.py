@@ -95,7 +95,7 @@ def investor_profiles(organizations: DataFrame) -> DataFrame:
         investor_country="country_code",
         investor_province="province",
     )
-    return enrich(investors, owners, "parent_uuid").drop("parent_uuid")
+    return enrich(investors, owners, "parent_uuid", salt_nulls_by="investor_uuid").drop("parent_uuid")
 
 
 def investor_counts(investments: DataFrame) -> DataFrame:
@@ -201,8 +201,9 @@ def venture_deals_b(tables: Tables, config: StudyConfig) -> DataFrame:
     company = ["company_id", "registry_id", "company_name", "nation_code"]
     private = conform(tables["b_companies"].filter(is_private()), *company, target="company_id")
     urls = valid_links(tables["crosswalk"], "company_id", "profile_url")
-    targets = attach_all(private, urls, "company_id", hot=has_hot_key(tables["crosswalk"], "company_id"))
-    rounds = enrich(accounts, targets, "target").drop("target").distinct()
+    hot = has_hot_key(tables["crosswalk"], "company_id")
+    targets = attach_all(private, urls, "company_id", hot=hot)
+    rounds = attach_all(accounts, targets, "target", hot=hot).drop("target").distinct()
     return join_required(rounds, details.select(*round_key, *firm).distinct(), *round_key).select(
         composite_key(*round_key, "firm_id", separator="_").alias("deal_key"),
         *round_key,

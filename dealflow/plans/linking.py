@@ -88,7 +88,8 @@ def resolve_urls(companies: DataFrame, crosswalk: DataFrame) -> DataFrame:
     by_registry = valid_links(crosswalk, "registry_id", "profile_url").toDF("fallback", "registry_url")
     linked = attach_all(companies, by_company, "company_id", hot=has_hot_key(crosswalk, "company_id"))
     linked = linked.withColumn("fallback", F.when(F.isnull("profile_url"), F.col("registry_id")))
-    resolved = attach_all(linked, by_registry, "fallback", hot=has_hot_key(crosswalk, "registry_id"))
+    hot_registry = has_hot_key(crosswalk, "registry_id")
+    resolved = attach_all(linked, by_registry, "fallback", hot=hot_registry, salt_nulls_by="company_id")
     return conform(resolved, *companies.columns, profile_url=F.coalesce("profile_url", "registry_url"))
 
 

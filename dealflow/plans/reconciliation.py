@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from dealflow.config import PURCHASE, VENTURE, StudyConfig
 from dealflow.functions.geography import recode, target_region
 from dealflow.functions.keys import composite_key
-from dealflow.functions.measures import DOLLARS_PER_MILLION, difference, gap_band, to_millions, total
+from dealflow.functions.measures import DOLLARS_PER_MILLION, difference, exact_total, gap_band, to_millions, total
 from dealflow.operators.joins import align_sources, join_required, keep_members
 from dealflow.operators.medians import exact_medians
 from dealflow.operators.pivots import tabulate
@@ -103,11 +103,9 @@ def reconcile_totals(overlap: DataFrame) -> DataFrame:
     size in one year therefore count once.
     """
     company_year = ["profile_url", "deal_year"]
-    totals = materialize(
-        overlap.dropna(subset=["profile_url", "company_id"])
-        .groupBy("source_name", *company_year, "company_id")
-        .agg(F.sum_distinct(F.coalesce("round_total", F.lit(0.0))).alias("total"))
-    )
+    account = ["source_name", *company_year, "company_id"]
+    amounts = overlap.dropna(subset=["profile_url", "company_id"]).select(*account, "round_total").distinct()
+    totals = materialize(amounts.groupBy(*account).agg(exact_total("round_total").alias("total")))
 
     def side(source: str) -> DataFrame:
         own = totals.filter(F.col("source_name") == source).drop("source_name")

@@ -20,6 +20,9 @@ JOB_SETTINGS = {
     # By default Spark leaves a hot join key in one task whenever the next step could reuse the join's
     # partitioning. One investor or round can hold a third of a table, so the split is worth a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Rows that share a key compress well, so a hot partition looks smaller in bytes than it is in work.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     # Where every partition of a lookup is measured to be this small, join by hash and sort neither side.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
 }

@@ -71,6 +71,15 @@ def test_a_hot_key_is_split_over_several_tasks(skewed, join):
     assert "skew=true" in final_plan(SKEWED_JOINS[join](skewed))
 
 
+def test_salted_null_keys_reach_every_task_and_still_match_nothing(spark, skewed):
+    rows = skewed.selectExpr("nullif(key, 0) AS key", "text")
+    with settings(spark, {"spark.sql.adaptive.enabled": False}):
+        joined = joins.enrich(rows, key_counts(rows), "key", salt_nulls_by="text")
+        found = joined.select("key", F.col("count").alias("uses"), F.spark_partition_id().alias("task")).collect()
+    assert len(found) == 30_000 and all(row.uses == (None if row.key is None else 1) for row in found)
+    assert len({row.task for row in found if row.key is None}) == 24
+
+
 def test_hot_groups_are_noticed(skewed):
     assert has_hot_group(skewed, "key") and not has_hot_group(skewed, "text")
     nulls = skewed.selectExpr("nullif(key, 0) AS key")
