@@ -7,11 +7,23 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from dealflow.jobs import analysis, archive, companies, deals, flows, masking, quality, reconciliation, reports, steps
+from dealflow.jobs import (
+    analysis,
+    archive,
+    companies,
+    deals,
+    flows,
+    masking,
+    pivots,
+    quality,
+    reconciliation,
+    reports,
+    steps,
+)
 from dealflow.learning import jobs as learning
 from dealflow.streaming import jobs as streaming
 
-_BATCH = (analysis, archive, companies, deals, flows, masking, quality, reconciliation, reports, steps)
+_BATCH = (analysis, archive, companies, deals, flows, masking, pivots, quality, reconciliation, reports, steps)
 
 
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:

@@ -20,6 +20,7 @@ from dealflow.sources.outputs import OutputFolder
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run the command in ``argv``, by default that of the process, and show the first rows of its result."""
     args = _parser().parse_args(argv)
     if args.command == "list":
         for name, job in sorted(all_jobs().items()):

@@ -86,6 +86,7 @@ class StudyConfig:
         home_region: The market whose exposure to foreign investors is examined.
         focus_region: The region whose investors set a deal's ``focus_flag``.
         unknown_investor_codes: Country codes that say nothing about where an investor is.
+        approximate_medians: Take the imputation medians from sketches, which spares sorting all amounts.
         large_deal_millions: An investor's share must exceed this to count as large.
         gap_tolerance_millions: The sources nearly agree when their totals differ by no more.
         a_units_per_million, b_units_per_million: Source A reports dollars and source B thousands.
@@ -107,6 +108,7 @@ class StudyConfig:
     secondary_country_codes: Mapping[str, str] = field(default_factory=SECONDARY_COUNTRY_CODES.copy)
     security_codes: tuple[int, ...] = SECURITY_CODES
     imputation_levels: tuple[tuple[str, ...], ...] = IMPUTATION_LEVELS
+    approximate_medians: bool = False
     large_deal_millions: float = 100.0
     gap_tolerance_millions: float = 0.5
     a_units_per_million: int = 1_000_000

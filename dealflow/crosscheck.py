@@ -13,6 +13,7 @@ _USES = "-- uses:"
 
 
 def has_statement(name: str) -> bool:
+    """Whether SQL states the result called ``name``. It cannot for estimates, models and tokens."""
     return _source(name) is not None
 
 

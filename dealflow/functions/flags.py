@@ -11,16 +11,20 @@ from pyspark.sql import functions as F
 
 
 def any_null(*columns: str) -> Column:
+    """Whether one of ``columns`` is null; false if there are none."""
     return reduce(or_, map(F.isnull, columns), F.lit(False))
 
 
 def flag(condition: Column) -> Column:
+    """1 where ``condition`` holds, and 0 where it is false or null."""
     return F.when(condition, 1).otherwise(0)
 
 
 def flag_in(column: str, values: Iterable[object]) -> Column:
+    """1 for one of ``values``, and 0 for any other value or null."""
     return flag(F.col(column).isin(*values))
 
 
 def flag_missing(column: str) -> Column:
+    """1 for null, else 0."""
     return flag(F.col(column).isNull())

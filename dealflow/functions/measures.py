@@ -27,6 +27,7 @@ def count_distinct_if(condition: Column, column: str) -> Column:
 
 
 def to_millions(amount: Column | str, units_per_million: int = DOLLARS_PER_MILLION) -> Column:
+    """Convert an amount from a source's own unit."""
     return (F.col(amount) if isinstance(amount, str) else amount) / units_per_million
 
 

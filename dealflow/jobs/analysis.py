@@ -70,6 +70,7 @@ def _publish_findings(study: Study, out: OutputFolder) -> DataFrame:
         study.spark,
         [
             partial(_publish_reports, fact, out, study.config),
+            partial(out.subfolder("study").export_csv, "investment_fact", fact),
             partial(publishing.publish_masked, out, fact, study.config),
             lambda: out.subfolder("audit").publish("stage_audit", study.stage_audit(fact)),
         ],
@@ -111,6 +112,7 @@ def _account_for_companies(study: Study, expert_lists: DataFrame, out: OutputFol
             lambda: audits.publish("expert_list_recall", audit.expert_list_recall(expert_lists, study.universe)),
             lambda: audits.publish("link_coverage", audit.link_coverage(*study.topic_lists)),
             lambda: audits.publish("company_provenance", study.company_provenance()),
+            lambda: audits.publish("top_target_countries", study.top_target_countries()),
         ],
     )
 

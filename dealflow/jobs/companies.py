@@ -15,17 +15,29 @@ from dealflow.sources.tables import Tables
 
 
 def topic_companies_a(spark: SparkSession, data_dir: str, *, config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Source A's never-listed, funded or bought topic companies, with source B's details and their codes."""
+    """Source A's never-listed, funded or bought topic companies, with source B's details and their codes.
+
+    This is one of the two lists that decide which companies the study covers. A company has one row per pair of
+    source B identifiers and application code. The topic is ``config.topic_patterns``.
+    """
     return companies.topic_companies_a(Tables(spark, data_dir), config)
 
 
 def topic_companies_b(spark: SparkSession, data_dir: str, *, config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Source B's private topic companies, with source A's identifiers and their codes."""
+    """Source B's private topic companies, with source A's identifiers and their codes.
+
+    This list adds the companies whose source A description misses the topic. Deals are found by source A's URL,
+    so a company without one appears here but not in the deal table.
+    """
     return companies.topic_companies_b(Tables(spark, data_dir), config)
 
 
 def matched_companies(spark: SparkSession, data_dir: str, *, config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
-    """The master list of both sources' topic companies, each side's gaps filled from the other."""
+    """The master list of both sources' topic companies, each side's gaps filled from the other.
+
+    Unlike the two topic lists it keeps companies that went public. The comparison of the sources uses it to
+    find the target of a source B purchase.
+    """
     return companies.matched_companies(Tables(spark, data_dir), config)
 
 
@@ -40,24 +52,37 @@ def company_universe(
 def label_backlog(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None, config: StudyConfig = DEFAULT_CONFIG
 ) -> DataFrame:
-    """Hand analysts the descriptions of the deal table's companies that lack an application code."""
+    """Hand analysts the descriptions of the deal table's companies that lack an application code.
+
+    Until they are labelled, these companies are missing from every table by field of application.
+    """
     backlog = Study.from_tables(spark, data_dir, config).label_backlog()
     return publishing.publish_backlog(OutputFolder(spark, out_dir), backlog)
 
 
 def company_provenance(spark: SparkSession, data_dir: str, *, config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Count the study's companies by the list that found them, and those funded, bought or unlabelled."""
+    """Count the study's companies by the list that found them, and those funded, bought or unlabelled.
+
+    It tells readers how much each source adds, and how many of the companies found have any deal at all.
+    """
     return Study.from_tables(spark, data_dir, config).company_provenance()
 
 
 def expert_list_recall(spark: SparkSession, data_dir: str, *, config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
-    """The share of each experts' list that the topic search finds in either source."""
+    """The share of each experts' list that the topic search finds in either source.
+
+    A low share means that the keywords miss companies which experts consider part of the topic.
+    """
     tables = Tables(spark, data_dir)
     return audit.expert_list_recall(tables["expert_lists"], companies.company_universe(*_both_lists(tables, config)))
 
 
 def link_coverage(spark: SparkSession, data_dir: str, *, config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Count each source's topic companies and those without a link to the other source."""
+    """Count each source's topic companies and those without a link to the other source.
+
+    An unlinked source B company has no deals in the study, and an unlinked source A company cannot have its
+    country corrected.
+    """
     return audit.link_coverage(*_both_lists(Tables(spark, data_dir), config))
 
 

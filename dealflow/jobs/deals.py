@@ -12,32 +12,53 @@ from dealflow.sources.tables import Tables
 
 
 def venture_deals_a(spark: SparkSession, data_dir: str, *, config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Source A's equity rounds of never-listed companies, split equally among their investors."""
+    """Source A's equity rounds of never-listed companies, split equally among their investors.
+
+    The vendor records only a round's total, so equal shares are how money is traced to investors' countries.
+    All years and topics are kept, since the imputation medians draw on them. Amounts are dollars.
+    """
     return deals.venture_deals_a(Tables(spark, data_dir), config)
 
 
 def acquisitions_a(spark: SparkSession, data_dir: str, *, config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Source A's purchases of never-listed companies, with the buyer's owner and source B's country."""
+    """Source A's purchases of never-listed companies, with the buyer's owner and source B's country.
+
+    A purchase is a deal in its own right, and also ends the time in which the target's rounds count. Amounts
+    are dollars.
+    """
     return deals.acquisitions_a(Tables(spark, data_dir), config)
 
 
 def venture_deals_b(spark: SparkSession, data_dir: str, *, config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Source B's rounds split equally among their firms, with the private target's details and URL."""
+    """Source B's rounds split equally among their firms, with the private target's details and URL.
+
+    They serve as a check on source A and do not enter the deal table. Amounts are thousands of dollars.
+    """
     return deals.venture_deals_b(Tables(spark, data_dir), config)
 
 
 def acquisitions_b(spark: SparkSession, data_dir: str, *, config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Source B's completed purchases of non-public companies that its registry knows."""
+    """Source B's completed purchases of non-public companies that its registry knows.
+
+    They serve as a check on source A and end source B's rounds. Amounts are thousands of dollars.
+    """
     return deals.acquisitions_b(Tables(spark, data_dir), config)
 
 
 def attributed_deals(spark: SparkSession, data_dir: str, *, config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Source A's rounds and purchases in one shape, in millions, attributed to countries, owners and regions."""
+    """Source A's rounds and purchases in one shape, in millions, attributed to countries, owners and regions.
+
+    Source B's country overrides the target's, and a fund's money counts for the country of its direct owner.
+    """
     return Study.from_tables(spark, data_dir, config).attributed_deals()
 
 
 def imputed_deals(spark: SparkSession, data_dir: str, *, config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Every attributed deal with its disclosed or estimated value, and the level that the estimate came from."""
+    """Every attributed deal with its disclosed or estimated value, and the level that the estimate came from.
+
+    Many deals have no published amount, so disclosed totals alone understate the market. Level 0 is a disclosed
+    value, and higher levels rest on ever less similar deals.
+    """
     return (
         Study.from_tables(spark, data_dir, config)
         .imputed_deals()
@@ -60,7 +81,11 @@ def imputed_deals(spark: SparkSession, data_dir: str, *, config: StudyConfig = D
 def investment_fact(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None, config: StudyConfig = DEFAULT_CONFIG
 ) -> DataFrame:
-    """Store the deal table: money into private topic companies by deal, investor and application code."""
+    """Store the deal table: money into private topic companies by deal, investor and application code.
+
+    Every report is computed from this table. It covers the reported years, leaves out rounds after a company
+    was bought, and gives amounts in millions of dollars per investor.
+    """
     return OutputFolder(spark, out_dir).store("investment_fact", Study.from_tables(spark, data_dir, config).fact())
 
 
@@ -80,9 +105,7 @@ def top_target_countries(
     spark: SparkSession, data_dir: str, *, k: int = 10, config: StudyConfig = DEFAULT_CONFIG
 ) -> DataFrame:
     """Each source's ``k`` most frequent target countries, as a check on the country clean-up."""
-    tables = Tables(spark, data_dir)
-    both = deals.venture_deals_a(tables, config), deals.venture_deals_b(tables, config)
-    return audit.top_target_countries(*both, k, config)
+    return Study.from_tables(spark, data_dir, config).top_target_countries(k)
 
 
 def share_conservation_audit(spark: SparkSession, data_dir: str, *, config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:

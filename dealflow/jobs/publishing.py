@@ -77,16 +77,19 @@ def publish_by_measure(out: OutputFolder, name: str, cells: DataFrame, measures:
 
 
 def publish_overlap_reports(out: OutputFolder, overlap: DataFrame) -> DataFrame:
+    """Publish the comparison of the sources, with one table per measure."""
     cells = reconciliation.overlap_reports(overlap)
     return publish_by_measure(out, "overlap_reports", cells, ["disclosed_sum", "companies", "rounds"])
 
 
 def publish_participation(out: OutputFolder, fact: DataFrame, config: StudyConfig) -> DataFrame:
+    """Publish the participation counts, with one table for companies and one for deals."""
     cells = supplements.participation_counts(fact, config)
     return publish_by_measure(out, "participation_counts", cells, ["companies", "deals"])
 
 
 def publish_slices(out: OutputFolder, fact: DataFrame, slices: Mapping[str, Mapping[str, object]]) -> DataFrame:
+    """Store each drill-down under its name, and return the stored rows of all."""
     return out.store_tables("deal_slices", supplements.deal_slices(fact, slices), "slice_name", list(slices))
 
 
@@ -146,11 +149,13 @@ def publish_masked(out: OutputFolder, fact: DataFrame, config: StudyConfig) -> D
 
 
 def store_tokens(values: DataFrame, config: StudyConfig) -> DataFrame:
+    """Number ``values`` once, so that the masked data and the dictionaries are sure to agree."""
     if not config.mask_secret:
         log.warning("no mask_secret is set: whoever can list the identities can work out their tokens")
     return materialize(masking.build_tokens(values, config.mask_secret))
 
 
 def export_dictionaries(out: OutputFolder, tokens: DataFrame, domains: Iterable[str]) -> None:
+    """Write each of ``domains`` as JSON lines to ``dictionaries``, which must stay private."""
     folder = out.subfolder("dictionaries")
     concurrently(out.spark, [partial(folder.export_json, name, masking.dictionary(tokens, name)) for name in domains])

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -13,6 +13,7 @@ from dealflow.operators import quality
 from dealflow.operators.rows import stack_tables, tag
 from dealflow.session import concurrently
 from dealflow.sources.outputs import OutputFolder
+from dealflow.sources.scratch import materialize
 from dealflow.sources.tables import Tables
 
 log = logging.getLogger(__name__)
@@ -55,14 +56,14 @@ def duplicate_keys(
     key: str = "round_uuid",
 ) -> DataFrame:
     """Set aside all rows that share their key, provided that some key stands for two different rows."""
-    rows = Tables(spark, data_dir)[table]
+    sharing = materialize(quality.duplicate_keys(Tables(spark, data_dir)[table], key))
+    rows = quality.with_key_versions(sharing, key)
     debug = OutputFolder(spark, out_dir).subfolder("debug")
-    usage = debug.store(f"{table}_repeated_keys", quality.repeated_keys(rows, key))
-    if usage.filter(F.col("key_versions") > 1).isEmpty():
-        usage = usage.limit(0)
+    if rows.filter(F.col("key_versions") > 1).isEmpty():
+        rows = rows.limit(0)
     else:
         log.warning("%s is not unique in %s; see %s", key, table, debug.root)
-    return debug.store(f"{table}_shared_key_rows", quality.rows_with_keys(rows, usage, key))
+    return debug.store(f"{table}_shared_key_rows", rows)
 
 
 def check_and_set_aside(tables: Mapping[str, DataFrame], debug: OutputFolder) -> DataFrame:
@@ -76,16 +77,16 @@ def check_and_set_aside(tables: Mapping[str, DataFrame], debug: OutputFolder) ->
 def _follow_up(finding: Row, rows: DataFrame, debug: OutputFolder) -> None:
     name, key = finding.table_name, finding.likely_key
 
-    def set_aside(dataset: str, offending: DataFrame, found: bool) -> None:
-        if found or debug.holds(f"{dataset}.parquet"):
-            debug.store(dataset, offending if found else offending.limit(0))
+    def set_aside(dataset: str, find: Callable[[DataFrame], DataFrame], warning: str | None) -> None:
+        if warning:
+            log.warning("%s; see %s", warning, debug.root)
+            debug.store(dataset, find(rows))
+        elif debug.holds(f"{dataset}.parquet"):
+            debug.store(dataset, find(rows.limit(0)))
 
     if finding.empty_columns:
         log.warning("%s has no values in %s", name, ", ".join(finding.empty_columns))
-    if finding.surplus_rows:
-        log.warning("%s has %d surplus copies of rows; see %s", name, finding.surplus_rows, debug.root)
-    if not finding.key_is_unique:
-        log.warning("%s, the likely key of %s, is not unique; see %s", key, name, debug.root)
-    set_aside(f"{name}_repeated_rows", quality.duplicate_rows(rows), finding.surplus_rows > 0)
-    sharing = quality.rows_with_keys(rows, quality.repeated_keys(rows, key), key)
-    set_aside(f"{name}_shared_key_rows", sharing, not finding.key_is_unique)
+    repeats = f"{name} has {finding.surplus_rows} surplus copies of rows" if finding.surplus_rows else None
+    clashes = None if finding.key_is_unique else f"{key}, the likely key of {name}, is not unique"
+    set_aside(f"{name}_repeated_rows", quality.duplicate_rows, repeats)
+    set_aside(f"{name}_shared_key_rows", partial(quality.duplicate_keys, key=key), clashes)

@@ -16,7 +16,11 @@ from dealflow.sources.tables import Tables
 def overlap_deals(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None, config: StudyConfig = DEFAULT_CONFIG
 ) -> DataFrame:
-    """Publish both sources' deals of source B's topic companies, in one unit and shape."""
+    """Publish both sources' deals of source B's topic companies, in one unit and shape.
+
+    All amounts in the study come from source A. These rows are the basis for checking them against a second
+    vendor.
+    """
     return OutputFolder(spark, out_dir).publish("overlap_deals", Study.from_tables(spark, data_dir, config).overlap())
 
 
@@ -31,7 +35,11 @@ def overlap_reports(
 def reconciled_totals(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None, config: StudyConfig = DEFAULT_CONFIG
 ) -> DataFrame:
-    """Publish each company's yearly funding in source A beside the same figure in source B."""
+    """Publish each company's yearly funding in source A beside the same figure in source B.
+
+    The sources share no identifier for a round, so a company's year is the finest level at which they can be
+    compared.
+    """
     return OutputFolder(spark, out_dir).publish("reconciled_totals", _reconciled(spark, data_dir, config))
 
 

@@ -33,7 +33,11 @@ def main_reports(
 def large_reports(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None, config: StudyConfig = DEFAULT_CONFIG
 ) -> DataFrame:
-    """Publish the 14 headline tables for large investments only."""
+    """Publish the 14 headline tables for large investments only.
+
+    A few very large deals can drive a region's total. These tables show their part, counting an investor's
+    share as large when it is disclosed and above ``config.large_deal_millions``.
+    """
     return _publish_set(_deals(spark, data_dir), reports.LARGE, out_dir, config)
 
 
@@ -88,12 +92,18 @@ def round_value_export(spark: SparkSession, data_dir: str, *, out_dir: str | Non
 
 
 def average_deal_size(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The mean disclosed size of a whole deal by target region, deal kind and year."""
+    """The mean disclosed size of a whole deal by target region, deal kind and year.
+
+    The mean in the headline tables is that of one investor's share, which is smaller.
+    """
     return supplements.average_deal_size(_deals(spark, data_dir))
 
 
 def undisclosed_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The number and share of deals without a disclosed amount by target region, deal kind and year."""
+    """The number and share of deals without a disclosed amount by target region, deal kind and year.
+
+    Where the share is high, the estimated totals rest mostly on imputation.
+    """
     return supplements.undisclosed_share(_deals(spark, data_dir))
 
 
@@ -103,7 +113,10 @@ def disclosure_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mean_imputed_value(spark: SparkSession, data_dir: str, *, config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
-    """The mean estimate for undisclosed deals in the home and focus regions, by deal kind."""
+    """The mean estimate for undisclosed deals in the home and focus regions, by deal kind.
+
+    It is a check that the estimates are of a plausible size.
+    """
     return supplements.mean_imputed_value(_deals(spark, data_dir), config)
 
 
@@ -113,12 +126,19 @@ def stage_flows(spark: SparkSession, data_dir: str, *, config: StudyConfig = DEF
 
 
 def country_flows(spark: SparkSession, data_dir: str, *, config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Deals and money for the next-largest target countries, by deal kind and year."""
+    """Deals and money for the next-largest target countries, by deal kind and year.
+
+    The headline tables lump these countries together as the rest of the world.
+    """
     return supplements.country_flows(_deals(spark, data_dir), config)
 
 
 def company_exposure(spark: SparkSession, data_dir: str, *, config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Count home companies that had a focus investor, one of unknown country, both or neither."""
+    """Count home companies that had a focus investor, one of unknown country, both or neither.
+
+    Investors of unknown country might be focus investors too, so the counts bound the true exposure from both
+    sides.
+    """
     return supplements.company_exposure(_deals(spark, data_dir), config)
 
 

@@ -34,14 +34,12 @@ def climb_to_roots(nodes: DataFrame) -> DataFrame:
             finished=~climbs,
         )
     )
-    finished = walks.filter("finished")
-    unfinished = walks.filter(~F.col("finished"))
-    while not unfinished.isEmpty():
+    finished, unfinished = walks.filter("finished"), walks.filter("NOT finished")
+    previous, remaining = None, unfinished.count()
+    while remaining not in (0, previous):
         walks = materialize(_extend_walks(unfinished, stack_tables(finished, unfinished)))
-        unfinished = walks.filter(~F.col("finished"))
-        if walks.filter("finished").isEmpty():
-            break
-        finished = stack_tables(finished, walks.filter("finished"))
+        finished, unfinished = stack_tables(finished, walks.filter("finished")), walks.filter("NOT finished")
+        previous, remaining = remaining, unfinished.count()
     return stack_tables(finished.drop("finished"), unfinished.select("node"))
 
 

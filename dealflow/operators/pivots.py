@@ -1,4 +1,4 @@
-"""Cross-tabulations, kept in long form so that their schema does not depend on the data.
+"""Cross-tabulations: long, so that their schema does not depend on the data, or wide for reading.
 
 Factors and column keys are labels such as regions, stages and years. The number of cells is bounded by
 those label sets, however many rows are aggregated into them.
@@ -11,6 +11,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dealflow.functions.keys import composite_key
+from dealflow.sources.scratch import materialize
+
 
 def tabulate(df: DataFrame, factors: Sequence[str], column: str, **measures: Column) -> DataFrame:
     """Aggregate ``measures`` over the grid of observed ``factors`` and observed values of ``column``.
@@ -22,6 +25,18 @@ def tabulate(df: DataFrame, factors: Sequence[str], column: str, **measures: Col
     return fill_grid(cells, factors, column)
 
 
+def pivot_table(df: DataFrame, factors: Sequence[str], columns: Sequence[str], measure: Column) -> DataFrame:
+    """``tabulate`` in wide form, with a column for each observed heading and the lines in label order.
+
+    Several ``columns`` give headings such as ``VC_2016``. Only the last is filled with zeros: a line that has
+    no row at all under the leading ones is null there.
+    """
+    *leading, last = columns
+    cells = materialize(tabulate(df, [*factors, *leading], last, _value=measure))
+    headed = cells.withColumn("_heading", composite_key(*columns, separator="_"))
+    return headed.groupBy(*factors).pivot("_heading").agg(F.first("_value")).orderBy(*factors)
+
+
 def fill_grid(cells: DataFrame, factors: Sequence[str], column: str, per: Sequence[str] = ()) -> DataFrame:
     """Add zero cells so that each combination of ``factors`` has every observed value of ``column``.
 

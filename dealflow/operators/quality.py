@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from dealflow.functions.measures import distinct_sketch
 from dealflow.operators.joins import join_required
 from dealflow.operators.rows import conform, count_copies, label_rows, repeat_rows, stack_tables, tag
+from dealflow.sources.scratch import materialize
 
 _COLUMN = ("table_name", "column_no")
 
@@ -88,7 +89,7 @@ def check_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
     """
     values = F.col("distinct_values")
     rank = F.struct(values, -F.col("column_no"))
-    keys = (
+    keys = materialize(
         profile_columns(tables)
         .groupBy("table_name")
         .agg(
@@ -97,10 +98,11 @@ def check_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
             F.max_by(F.struct("column_name", values, "shared_rows"), rank).alias("key"),
         )
     )
-    sizes = [
-        tag(df.distinct().agg(F.count("*").alias("distinct_rows")), table_name=name)
-        for name, df in tables.items()
-    ]
+    # Rows can only repeat where the likely key does, which spares the other tables a shuffle of whole rows.
+    repeating = [row.table_name for row in keys.filter("key.shared_rows > 0").collect()]
+    sizes = [conform(keys.filter("key.shared_rows = 0"), "table_name", distinct_rows="row_count")]
+    for name in repeating:
+        sizes.append(tag(tables[name].distinct().agg(F.count("*").alias("distinct_rows")), table_name=name))
     is_unique = F.col("key.distinct_values") == F.col("distinct_rows")
     return conform(
         keys.join(stack_tables(*sizes), "table_name"),
@@ -121,16 +123,17 @@ def duplicate_rows(df: DataFrame) -> DataFrame:
     return repeat_rows(count_copies(df).filter(F.col("copies") > 1), "copies")
 
 
-def repeated_keys(df: DataFrame, key: str) -> DataFrame:
-    """The values of ``key``, null included, that occur more than once.
+def duplicate_keys(df: DataFrame, key: str) -> DataFrame:
+    """Every row whose ``key``, null included, occurs more than once, with the number of ``key_rows``."""
+    repeated = df.groupBy(key).agg(F.count("*").alias("key_rows")).filter("key_rows > 1")
+    return _join_with_nulls_equal(df, materialize(repeated), key)
 
-    ``key_rows`` counts the rows with that key and ``key_versions`` the different ones among them.
-    """
-    usage = count_copies(df).groupBy(key).agg(F.sum("copies").alias("key_rows"), F.count("*").alias("key_versions"))
-    return usage.filter(F.col("key_rows") > 1)
+
+def with_key_versions(df: DataFrame, key: str) -> DataFrame:
+    """Add ``key_versions``, the number of different rows that have the row's ``key``."""
+    return _join_with_nulls_equal(df, df.distinct().groupBy(key).agg(F.count("*").alias("key_versions")), key)
 
 
-def rows_with_keys(df: DataFrame, keys: DataFrame, key: str) -> DataFrame:
-    """The rows of ``df`` whose ``key`` is in ``keys``, with the other columns of ``keys``. Null matches null."""
+def _join_with_nulls_equal(df: DataFrame, per_key: DataFrame, key: str) -> DataFrame:
     boxed = F.struct(key)
-    return join_required(df.withColumn("_key", boxed), keys.withColumn("_key", boxed).drop(key), "_key").drop("_key")
+    return join_required(df.withColumn("_key", boxed), per_key.withColumn("_key", boxed).drop(key), "_key").drop("_key")

@@ -86,6 +86,7 @@ def attribute_deals_b(venture_b: DataFrame, config: StudyConfig) -> DataFrame:
 
 
 def with_regions(deals: DataFrame, config: StudyConfig) -> DataFrame:
+    """Add ``target_region`` and ``investor_region`` to deals whose countries are final."""
     return deals.withColumns(
         {
             "target_region": target_region("target_country", config),

@@ -38,10 +38,12 @@ def never_listed(df: DataFrame, ipos: DataFrame) -> DataFrame:
 
 
 def described_a(organizations: DataFrame) -> DataFrame:
+    """Add ``description``, the text by which a source A organization is classified."""
     return organizations.withColumn("description", full_description("short_description", "long_description"))
 
 
 def described_b(b_companies: DataFrame) -> DataFrame:
+    """Add ``b_description``, the text by which a source B company is classified."""
     return b_companies.withColumn("b_description", full_description("busdesc_short", "business_desc"))
 
 

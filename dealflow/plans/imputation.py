@@ -23,7 +23,7 @@ def _levels_per(column: str, config: StudyConfig) -> Levels:
 def deal_medians(venture: DataFrame, purchases: DataFrame, config: StudyConfig) -> DataFrame:
     """The median ``round_total`` of each group of similar deals, for rounds and purchases separately."""
     deals = normalize_deals(venture, purchases, config)
-    return level_medians(deals, "round_total", _levels_per("deal_kind", config))
+    return level_medians(deals, "round_total", _levels_per("deal_kind", config), config.approximate_medians)
 
 
 def impute(deals: DataFrame, medians: DataFrame, config: StudyConfig) -> DataFrame:

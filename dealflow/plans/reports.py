@@ -23,6 +23,8 @@ SAME_VALUE_TOLERANCE = 1e-9
 
 
 class Measure(StrEnum):
+    """What a cell holds. Money is in millions, deals are distinct, and the mean is per investor row."""
+
     DISCLOSED_SUM = "disclosed_sum"
     ESTIMATED_SUM = "estimated_sum"
     DEALS = "deals"
@@ -54,6 +56,7 @@ class ReportSet:
 
     @property
     def factors(self) -> list[str]:
+        """The factors that at least one of the tables has."""
         return [name for name in FACTORS if any(name in report.factors for report in self.reports)]
 
 

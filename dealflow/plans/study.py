@@ -94,6 +94,10 @@ class Study:
         others = self._extracts("topic_companies_a", "venture_deals_b", "acquisitions_b")
         return audit.stage_audit(self.imputed_deals(), self.purchases, *others, fact)
 
+    def top_target_countries(self, k: int = 10) -> DataFrame:
+        """Each source's ``k`` target countries with the most venture rows."""
+        return audit.top_target_countries(*self._extracts("venture_deals_a", "venture_deals_b"), k, self.config)
+
     def _extracts(self, *names: str) -> list[DataFrame]:
         return concurrently(self.spark, [partial(self.extracts.get, name) for name in names])
 

@@ -6,7 +6,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, IntegralType, StructField, StructType
+from pyspark.sql.types import DoubleType, IntegralType, StringType, StructField, StructType
 
 # A fixed line separator keeps the parser from guessing one and rewriting carriage returns inside text.
 _DIALECT = {
@@ -49,7 +49,10 @@ def import_csv(spark: SparkSession, path: str, schema: str, headers: Mapping[str
     others. Either kind of line ending will do, whole numbers may be written as ``3.0``, and ``NaN`` is null.
     """
     options = {name: value for name, value in READ_OPTIONS.items() if name != "lineSep"}
-    texts = spark.read.options(**options).csv(path)
+    # Spark invents a name for an unnamed index column. Blank it again, so that every shard's header is checked.
+    found = spark.read.options(**options).csv(path).columns
+    names = ["" if name == f"_c{position}" else name for position, name in enumerate(found)]
+    texts = spark.read.options(**options).csv(path, StructType([StructField(name, StringType()) for name in names]))
 
     def typed(field: StructField) -> Column:
         value = F.col(f"`{(headers or {}).get(field.name, field.name)}`")

@@ -34,6 +34,7 @@ class MergedTable:
         self.merge = merge
 
     def next_number(self) -> int:
+        """The number for a new batch. After a stopped write, it is that of the unfinished one."""
         return max((number for _, number in self._live_parts()), default=-1) + 1
 
     def append(self, number: int, rows: DataFrame) -> DataFrame:

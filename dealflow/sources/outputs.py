@@ -37,14 +37,14 @@ class OutputFolder:
             log.info("writing results to %s", self.root)
 
     def path(self, name: str) -> str:
-        if not _PLAIN_NAME.fullmatch(name):
-            raise ValueError(f"{name!r} is not a plain dataset name")
-        return f"{self.root}/{name}"
+        """The path of ``name``, which cannot lead out of this folder."""
+        return f"{self.root}/{_plain(name)}"
 
     def subfolder(self, name: str) -> OutputFolder:
         return OutputFolder(self.spark, self.path(name))
 
     def holds(self, dataset: str) -> bool:
+        """Whether ``dataset``, given with its extension, has been written here before."""
         return files.exists(self.spark, self.path(dataset))
 
     def read(self, name: str) -> DataFrame:
@@ -82,10 +82,11 @@ class OutputFolder:
         empty, so that a reader can tell it from a table that was never produced.
         """
         path = self._claim(f"{name}.parquet")
+        folders = [_plain(f"{by}={table}") for table in tables]
         _replacing(df).partitionBy(by).parquet(path)
         written = files.list_names(self.spark, path)
         no_rows = df.drop(by).limit(0)
-        missing = [f"{by}={table}" for table in tables if f"{by}={table}" not in written]
+        missing = [folder for folder in folders if folder not in written]
         concurrently(self.spark, [partial(no_rows.write.parquet, f"{path}/{folder}") for folder in missing])
         return self.spark.read.schema(df.schema).parquet(path).select(*df.columns)
 
@@ -97,5 +98,11 @@ class OutputFolder:
         return path
 
 
+def _plain(name: str) -> str:
+    if not _PLAIN_NAME.fullmatch(name):
+        raise ValueError(f"{name!r} is not a plain dataset name")
+    return name
+
+
 def _replacing(df: DataFrame) -> DataFrameWriter:
     return df.write.mode("overwrite").options(**_WRITE_OPTIONS)

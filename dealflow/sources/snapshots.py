@@ -23,7 +23,7 @@ class SnapshotStore:
     """Keeps each snapshot in ``<root>/<date>/`` and serves it only once all of its tables are written.
 
     "Latest" is the newest complete date, resolved on reading, so it cannot drift from the dated copy.
-    Consumers of CSV need a fixed path and find their copy in ``<root>/latest/``. One writer at a time.
+    Consumers of CSV who need a fixed path can get a copy in ``<root>/latest/``. One writer at a time.
     """
 
     def __init__(self, root: OutputFolder) -> None:
@@ -32,6 +32,7 @@ class SnapshotStore:
         self.latest_exports = root.subfolder("latest")
 
     def folder(self, day: date) -> OutputFolder:
+        """Where the snapshot of ``day`` lies, whether or not it is complete."""
         return self.root.subfolder(day.isoformat())
 
     def write(self, day: date, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
@@ -42,10 +43,10 @@ class SnapshotStore:
         files.write_text(self.spark, folder.path(_STATE_FILE), _COMPLETE)
         return dict(zip(tables, stored))
 
-    def export_csv(self, day: date, stored: Mapping[str, DataFrame]) -> None:
-        """Export a snapshot's tables beside it, and as the latest copy unless a newer snapshot exists."""
+    def export_csv(self, day: date, stored: Mapping[str, DataFrame], also_as_latest: bool = True) -> None:
+        """Export a snapshot's tables beside it. The latest copy is left alone if a newer snapshot exists."""
         folders = [self.folder(day)]
-        if day == self.resolve():
+        if also_as_latest and day == self.resolve():
             folders.append(self.latest_exports)
         concurrently(
             self.spark,

@@ -51,10 +51,12 @@ class LabelQueue:
         self.config = config
 
     def writer(self, organizations: DataFrame, ipos: DataFrame, applications: DataFrame) -> DataStreamWriter:
+        """The stream, ready to start, that screens arriving ``organizations`` against two fixed lookups."""
         entries = companies_to_label(organizations, ipos, applications, self.config)
         return resumable(entries, self.folder).format("parquet").option("path", self.folder.path("entries"))
 
     def read(self) -> DataFrame:
+        """All companies queued so far."""
         return self.folder.spark.read.schema(_QUEUE_ENTRIES).parquet(self.folder.path("entries"))
 
 
@@ -87,11 +89,14 @@ class FocusAlerts:
         self.alerts = MergedTable(self.folder.subfolder("alerts"), _ALERTS, lambda alerts: alerts.distinct())
 
     def writer(self, acquisitions: DataFrame, organizations: DataFrame) -> DataStreamWriter:
+        """The stream, ready to start, that screens arriving ``acquisitions`` against fixed ``organizations``."""
         purchases = focus_purchases(acquisitions, organizations, self.config)
         return resumable(purchases, self.folder).foreachBatch(self.take_in)
 
     def take_in(self, batch: DataFrame, number: int) -> None:
+        """Store the alerts of one batch that no earlier batch has raised."""
         self.alerts.append(number, batch.distinct().subtract(self.alerts.rows(before=number)))
 
     def read(self) -> DataFrame:
+        """All alerts raised so far. None is ever withdrawn."""
         return self.alerts.rows()

@@ -13,6 +13,7 @@ from dealflow.sources.schemas import SCHEMAS
 from dealflow.sources.tables import Tables
 
 DEFAULT_BATCHES = 3
+SHARD_BYTES = 4 << 20
 
 
 def read_inbox(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
@@ -33,12 +34,14 @@ def backfill(tables: Tables, table: str, out: OutputFolder, batches: int = DEFAU
     if not files.is_folder(spark, f"{tables.folder}/{dataset}"):
         inbox = out.subfolder("inbox")
         if not files.exists(spark, f"{inbox.path(dataset)}/_SUCCESS"):
-            inbox.store(table, tables[table].repartition(batches))
+            shards = max(batches, files.size_in_bytes(spark, f"{tables.folder}/{dataset}") // SHARD_BYTES)
+            inbox.store(table, tables[table].repartition(shards))
         source = Tables(spark, inbox.root)
     return read_inbox(spark, f"{source.folder}/{dataset}", table, ceil(len(source[table].inputFiles()) / batches))
 
 
 def resumable(stream: DataFrame, folder: OutputFolder) -> DataStreamWriter:
+    """A writer for ``stream`` that keeps its progress in ``folder``."""
     return stream.writeStream.option("checkpointLocation", folder.path("progress"))
 
 

@@ -37,6 +37,7 @@ class RoundShares:
         self.shares = MergedTable(self.folder.subfolder("shares"), _SHARES, _latest_shares)
 
     def writer(self, funding_rounds: DataFrame, investments: DataFrame) -> DataStreamWriter:
+        """One stream, ready to start, that takes in both sides, so that their progress is committed together."""
         events = stack_tables(
             tag(funding_rounds.select("round_uuid", "updated_at", "raised_amount_usd"), entries=0),
             tag(investments.select("round_uuid", "investor_uuid").dropna(subset=["round_uuid"]), entries=1),

@@ -41,6 +41,7 @@ class FundingTotals:
         self.totals = MergedTable(self.folder.subfolder("totals"), _TOTALS, _add_up)
 
     def writer(self, funding_rounds: DataFrame) -> DataStreamWriter:
+        """The stream, ready to start, that takes in arriving ``funding_rounds``."""
         return resumable(funding_rounds.select("round_uuid", *_VERSION), self.folder).foreachBatch(self.take_in)
 
     def take_in(self, batch: DataFrame, number: int) -> None:

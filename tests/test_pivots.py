@@ -3,7 +3,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from dealflow.functions.measures import total
-from dealflow.operators.pivots import tabulate, widen
+from dealflow.operators.pivots import pivot_table, tabulate, widen
 from tests.support import assert_same_rows, frame
 
 SCHEMA = "region string, source int, year int, value double"
@@ -46,5 +46,12 @@ def test_null_labels_null_values_and_repeats(spark):
     assert_same_rows(widen(cells, FACTORS, "year", "mean", YEARS), [("USA", 1, None, 2.0, 0.0)])
 
 
+def test_under_two_headings_only_the_last_is_filled_with_zeros(spark):
+    rows = [("CHN", 1, 2013, 10.0), ("USA", 1, 2014, 20.0), ("USA", 2, 2013, 30.0)]
+    table = pivot_table(frame(spark, SCHEMA, rows), ["region"], ["source", "year"], total("value"))
+    assert table.columns == ["region", "1_2013", "1_2014", "2_2013", "2_2014"]
+    assert table.collect() == [("CHN", 10, 0, None, None), ("USA", 0, 20, 30, 0)]
+
+
 def test_no_rows_give_no_cells(spark):
     assert cells_of(spark, []).isEmpty()

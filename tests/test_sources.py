@@ -79,6 +79,10 @@ def test_a_table_from_another_tool_is_read_by_its_headers(spark, tmp_path):
     table = import_csv(spark, str(tmp_path / "*.csv"), "code int, country string, amount double", headers)
     assert_same_rows(table, [(3, "NA", None), (None, "nan", 0.5)])
 
+    (tmp_path / "reordered.csv").write_bytes(b",Code No.,country,Value\r\n0,1,USA,2\r\n")
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        import_csv(spark, str(tmp_path / "*.csv"), "code int", headers).collect()
+
 
 def test_a_hand_kept_list_may_be_delivered_as_csv(spark, tmp_path):
     (tmp_path / "expert_lists.csv").write_text("profile_url,note,list_name\nurl/a,seen twice,v1\n")

@@ -18,7 +18,7 @@ SIDE_OUTPUTS = {
     "extracts/2021-07-01": list(EXTRACT_PLANS),
     "study": ["company_universe", "investment_fact", "label_backlog"],
     "reconciliation": ["overlap_deals", "overlap_reports", "reconciled_totals", "match_summary", "discrepancy_summary"],
-    "audit": ["expert_list_recall", "link_coverage", "company_provenance", "stage_audit"],
+    "audit": ["expert_list_recall", "link_coverage", "company_provenance", "stage_audit", "top_target_countries"],
 }
 
 SUPPLEMENTS = [
