@@ -13,6 +13,7 @@ from dealflow.operators.joins import enrich
 from dealflow.operators.ranking import top_values
 from dealflow.operators.rows import conform, stack_tables, tag
 from dealflow.plans import attribution, companies, deals, exits, linking, reconciliation, reports, supplements
+from dealflow.plans.parties import investor_profiles
 from dealflow.plans.study import Study
 from dealflow.sources.tables import Tables
 
@@ -82,7 +83,7 @@ def investor_owners(spark: SparkSession, data_dir: str, *, config: StudyConfig =
     """Each identified investor, per spelling, with the name, country and region that its money is credited to."""
     tables = Tables(spark, data_dir)
     spellings = tables["investments"].select("investor_uuid", "investor_name").dropna(subset=["investor_uuid"])
-    investors = enrich(spellings.distinct(), deals.investor_profiles(tables["organizations"]), "investor_uuid")
+    investors = enrich(spellings.distinct(), investor_profiles(tables["organizations"]), "investor_uuid")
     return conform(
         attribution.credit_owners(investors.withColumn("recorded_name", F.col("investor_name"))),
         "investor_uuid",

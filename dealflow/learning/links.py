@@ -49,8 +49,8 @@ def suggest_links(organizations: DataFrame, b_companies: DataFrame, crosswalk: D
     a_records, b_records = materialize_all(_a_records(organizations), _b_records(b_companies))
     partnered = keep_members(crosswalk, organizations, "profile_url")
     proposals = _compare(_propose(a_records, b_records), a_records, b_records)
-    judged = materialize(_with_verdicts(proposals, _training_links(partnered, b_companies)))
-    best = greatest_per_key(_score(_with_country_evidence(judged)), ["company_id"], ["score"])
+    labelled = materialize(_with_verdicts(proposals, _training_links(partnered, b_companies)))
+    best = greatest_per_key(_score(_with_country_evidence(labelled)), ["company_id"], ["score"])
 
     companies = mark_members(b_companies.select("company_id"), partnered, "company_id", name="linked")
     wanted = conform(

@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dealflow.functions.flags import any_null
-from dealflow.operators.joins import enrich
 from dealflow.operators.ranking import with_positions
 
 Levels = Sequence[Sequence[str]]
@@ -53,7 +52,7 @@ def with_first_median(df: DataFrame, medians: DataFrame, levels: Levels) -> Data
     matched = df
     for number, (level, name) in enumerate(zip(levels, found), 1):
         own = medians.filter(F.col("level") == number)
-        matched = enrich(matched, own.select(*level, F.struct("median", "level").alias(name)), *level)
+        matched = matched.join(own.select(*level, F.struct("median", "level").alias(name)), list(level), "left")
     return matched.withColumn("_first", F.coalesce(*found)).select(*df.columns, "_first.*")
 
 

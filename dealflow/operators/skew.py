@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from itertools import accumulate
-from urllib.parse import unquote
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,10 +29,11 @@ def group_limit(spark: SparkSession) -> int:
 
 def is_small(df: DataFrame) -> bool:
     """Whether all the files behind ``df`` together are known to be too small to need spreading."""
-    spark, paths = df.sparkSession, df.inputFiles()
-    sizes = (files.size_in_bytes(spark, unquote(path)) for path in paths)
-    max_bytes = group_limit(spark) * _BYTES_PER_ROW
-    return bool(paths) and all(so_far <= max_bytes for so_far in accumulate(sizes))
+    max_bytes, so_far = group_limit(df.sparkSession) * _BYTES_PER_ROW, 0
+    for so_far in accumulate(files.input_sizes(df)):
+        if so_far > max_bytes:
+            break
+    return 0 < so_far <= max_bytes
 
 
 def has_hot_group(df: DataFrame, *keys: str) -> bool:

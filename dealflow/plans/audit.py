@@ -1,4 +1,4 @@
-"""Accounting for what the study finds, drops and estimates, so that its coverage can be judged."""
+"""Accounting for what the study finds, drops and estimates, so that its coverage can be assessed."""
 
 from __future__ import annotations
 
@@ -119,18 +119,24 @@ def top_target_countries(venture_a: DataFrame, venture_b: DataFrame, k: int, con
 
 def share_conservation(venture_a: DataFrame) -> DataFrame:
     """The rounds whose shares add up to more or less than was raised, with the counts that explain why."""
-    rounds = (
+    accounts = (
         venture_a.dropna(subset=["raised_amount_usd"])
-        .groupBy("round_uuid")
+        .groupBy("round_uuid", "raised_amount_usd", "company_id")
         .agg(
             F.count("*").alias("row_count"),
             F.count_distinct("investor_uuid").alias("investors"),
-            F.count_distinct("raised_amount_usd").alias("amounts"),
-            F.count_distinct("company_id").alias("linked_companies"),
-            F.max("raised_amount_usd").alias("round_usd"),
             F.sum("share_usd").alias("allocated_usd"),
         )
     )
+    # Every version and link of a round is joined to all of its investors, so each account has them all.
+    rounds = accounts.groupBy("round_uuid").agg(
+        F.sum("row_count").alias("row_count"),
+        F.max("investors").alias("investors"),
+        F.count_distinct("raised_amount_usd").alias("amounts"),
+        F.count_distinct("company_id").alias("linked_companies"),
+        F.max("raised_amount_usd").alias("round_usd"),
+        F.sum("allocated_usd").alias("allocated_usd"),
+    )
     excess = F.col("allocated_usd") - F.col("round_usd")
     verdict = F.when(excess > 0, "over").otherwise("under")
     return rounds.filter(F.abs(excess) > CONSERVATION_TOLERANCE_USD).withColumn("verdict", verdict)

@@ -12,7 +12,8 @@ from dealflow.operators.ranking import number_rows
 from dealflow.operators.rows import conform, stack_tables
 from dealflow.operators.skew import has_hot_key
 from dealflow.plans.companies import is_private, never_listed
-from dealflow.plans.linking import company_links, valid_links
+from dealflow.plans.linking import valid_links
+from dealflow.plans.parties import Parties
 from dealflow.sources.scratch import materialize
 from dealflow.sources.tables import Tables
 
@@ -70,32 +71,10 @@ def venture_stage_rounds(funding_rounds: DataFrame, config: StudyConfig) -> Data
     return rounds.drop("updated_at").withColumn("deal_year", F.year("announced_on"))
 
 
-def venture_rounds(tables: Tables, config: StudyConfig) -> DataFrame:
+def venture_rounds(tables: Tables, config: StudyConfig, parties: Parties | None = None) -> DataFrame:
     """Source A's equity rounds of never-listed companies: each recorded row once per link to source B."""
-    return _with_private_target(venture_stage_rounds(tables["funding_rounds"], config), tables, "province")
-
-
-def _with_private_target(deals: DataFrame, tables: Tables, *details: str) -> DataFrame:
-    """Keep the deals of never-listed targets, and add each target's URL, ``details`` and links to source B."""
-    hot = has_hot_key(tables["crosswalk"], "profile_url")
-    links = company_links(tables["crosswalk"])
-    countries = conform(tables["b_companies"], "company_id", b_country="nation_code")
-    profiles = tables["organizations"].select("org_uuid", "profile_url", *details)
-    targets = attach_all(profiles, enrich(links, countries, "company_id"), "profile_url", hot=hot)
-    return attach_all(never_listed(deals, tables["ipos"]), targets, "org_uuid", hot=hot)
-
-
-def investor_profiles(organizations: DataFrame) -> DataFrame:
-    """Each organization as an investor: its place, and the name and country of its direct owner."""
-    owners = conform(organizations, parent_uuid="org_uuid", parent_name="org_name", parent_country="country_code")
-    investors = conform(
-        organizations,
-        "parent_uuid",
-        investor_uuid="org_uuid",
-        investor_country="country_code",
-        investor_province="province",
-    )
-    return enrich(investors, owners, "parent_uuid", salt_nulls_by="investor_uuid").drop("parent_uuid")
+    rounds = never_listed(venture_stage_rounds(tables["funding_rounds"], config), tables["ipos"])
+    return (parties or Parties.of(tables)).with_target(rounds)
 
 
 def investor_counts(investments: DataFrame) -> DataFrame:
@@ -109,7 +88,7 @@ def has_hot_round(tables: Tables) -> bool:
     return any(has_hot_key(tables[name], key) for name, key in keys.items())
 
 
-def split_equally(rounds: DataFrame, investments: DataFrame, organizations: DataFrame, hot: bool) -> DataFrame:
+def split_equally(rounds: DataFrame, investments: DataFrame, parties: Parties, hot: bool) -> DataFrame:
     """Give every investor in each distinct row of ``rounds`` an equal share of the amount raised.
 
     A repeated investor row raises the divisor but is returned once, so shares can fall short of the round.
@@ -119,7 +98,7 @@ def split_equally(rounds: DataFrame, investments: DataFrame, organizations: Data
     entries = investments.select("round_uuid", "investor_uuid", "investor_name").dropna(subset=["round_uuid"])
     join_investors = _join_investors_spread if hot else _join_investors_by_round
     return (
-        join_investors(rounds, entries, investor_profiles(organizations))
+        join_investors(rounds, entries, parties.investors)
         .fillna({"ordinal": 1, "investor_count": 1})
         .withColumn("investor_uuid", F.coalesce("investor_uuid", placeholder_id("round_uuid", "ordinal")))
         .withColumn("investment_uid", composite_key("round_uuid", "investor_uuid"))
@@ -156,14 +135,15 @@ def _join_investors_spread(rounds: DataFrame, entries: DataFrame, profiles: Data
     return stack_tables(with_investors, counted.filter(F.isnull("investor_count")))
 
 
-def venture_deals_a(tables: Tables, config: StudyConfig) -> DataFrame:
+def venture_deals_a(tables: Tables, config: StudyConfig, parties: Parties | None = None) -> DataFrame:
     """Source A's equity rounds of all years, split among their investors."""
-    rounds = venture_rounds(tables, config)
-    return split_equally(rounds, tables["investments"], tables["organizations"], has_hot_round(tables))
+    parties = parties or Parties.of(tables)
+    return split_equally(venture_rounds(tables, config, parties), tables["investments"], parties, has_hot_round(tables))
 
 
-def acquisitions_a(tables: Tables, config: StudyConfig) -> DataFrame:
+def acquisitions_a(tables: Tables, config: StudyConfig, parties: Parties | None = None) -> DataFrame:
     """Source A's purchases of never-listed companies: one row per version and link to source B."""
+    parties = parties or Parties.of(tables)
     purchases = conform(
         tables["acquisitions"].filter(since_year("acquired_on", config.first_deal_year)),
         "acquisition_uuid",
@@ -179,9 +159,9 @@ def acquisitions_a(tables: Tables, config: StudyConfig) -> DataFrame:
         investor_country="acquirer_country_code",
         investor_province="acquirer_province",
     )
-    owners = investor_profiles(tables["organizations"]).select("investor_uuid", "parent_name", "parent_country")
+    owners = parties.investors.select("investor_uuid", "parent_name", "parent_country")
     owned = enrich(purchases.distinct(), owners.dropna("all", subset=owners.columns[1:]), "investor_uuid")
-    return _with_private_target(owned, tables, "org_status").select(*ACQUISITION_A_COLUMNS)
+    return parties.with_target(never_listed(owned, tables["ipos"])).select(*ACQUISITION_A_COLUMNS)
 
 
 def venture_deals_b(tables: Tables, config: StudyConfig) -> DataFrame:

@@ -11,6 +11,7 @@ from dealflow.config import StudyConfig
 from dealflow.operators.joins import keep_members
 from dealflow.operators.skew import has_hot_key
 from dealflow.plans import companies, deals
+from dealflow.plans.parties import Parties
 from dealflow.session import shared_step
 from dealflow.sources.scratch import materialize
 from dealflow.sources.tables import Tables
@@ -55,6 +56,8 @@ class ComputedExtracts:
         self._config = config
 
     def get(self, name: str) -> DataFrame:
+        if name in ("venture_deals_a", "acquisitions_a"):
+            return EXTRACT_PLANS[name](self._tables, self._config, self._parties)
         return EXTRACT_PLANS[name](self._tables, self._config)
 
     def reusable(self, name: str, *columns: str) -> DataFrame:
@@ -62,7 +65,7 @@ class ComputedExtracts:
 
     @shared_step
     def venture_rounds(self) -> DataFrame:
-        return deals.venture_rounds(self._tables, self._config)
+        return deals.venture_rounds(self._tables, self._config, self._parties)
 
     def split(self, rounds: DataFrame) -> DataFrame:
         rounds = materialize(rounds)
@@ -70,12 +73,16 @@ class ComputedExtracts:
         if self.has_hot_round:
             # The plan for hot rounds reads the investments three times.
             investments = materialize(investments)
-        return deals.split_equally(rounds, investments, self._tables["organizations"], self.has_hot_round)
+        return deals.split_equally(rounds, investments, self._parties, self.has_hot_round)
 
     @shared_step
     def has_hot_round(self) -> bool:
         return deals.has_hot_round(self._tables)
 
+    @shared_step
+    def _parties(self) -> Parties:
+        return Parties.of(self._tables).materialized()
+
 
 class StoredExtracts:
     """Extracts that an earlier refresh has written."""

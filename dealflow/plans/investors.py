@@ -12,7 +12,7 @@ from dealflow.operators.cooccurrence import repeated_pairs
 from dealflow.operators.graphs import climb_to_roots
 from dealflow.operators.joins import enrich, join_required
 from dealflow.operators.rows import conform
-from dealflow.plans.deals import investor_profiles
+from dealflow.plans.parties import investor_profiles
 
 
 def _ownership_walks(organizations: DataFrame) -> DataFrame:

@@ -116,7 +116,7 @@ def _layouts(report_sets: Sequence[ReportSet]) -> list[_Layout]:
 
 
 def is_large(config: StudyConfig) -> Column:
-    """Size is judged by one investor's disclosed share, not by the whole round."""
+    """Size goes by one investor's disclosed share, not by the whole round."""
     return F.col("disclosed_value") > config.large_deal_millions
 
 

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from collections.abc import Iterator
+from urllib.parse import unquote
+
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
@@ -23,12 +26,14 @@ def is_same(spark: SparkSession, first: str, second: str) -> bool:
 
 def is_folder(spark: SparkSession, path: str) -> bool:
     file_system, location = _locate(spark, path)
-    return file_system.getFileStatus(location).isDirectory()
+    return file_system.exists(location) and file_system.getFileStatus(location).isDirectory()
 
 
-def size_in_bytes(spark: SparkSession, path: str) -> int:
-    file_system, location = _locate(spark, path)
-    return file_system.getFileStatus(location).getLen()
+def input_sizes(df: DataFrame) -> Iterator[int]:
+    """The bytes of each file that ``df`` reads, looked up only as far as the caller iterates."""
+    for uri in df.inputFiles():
+        file_system, location = _locate(df.sparkSession, unquote(uri))
+        yield file_system.getFileStatus(location).getLen()
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:

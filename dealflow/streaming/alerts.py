@@ -11,7 +11,7 @@ from dealflow.functions.text import first_topic_match
 from dealflow.operators.joins import enrich, exclude_members
 from dealflow.operators.rows import conform
 from dealflow.plans.companies import eligible_on_topic
-from dealflow.plans.deals import investor_profiles
+from dealflow.plans.parties import investor_profiles
 from dealflow.sources.merged import MergedTable
 from dealflow.sources.outputs import OutputFolder
 from dealflow.streaming.inbox import resumable

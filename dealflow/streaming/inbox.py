@@ -27,14 +27,14 @@ def read_inbox(spark: SparkSession, folder: str, table: str, files_per_batch: in
 def backfill(tables: Tables, table: str, out: OutputFolder, batches: int = DEFAULT_BATCHES) -> DataFrame:
     """A stored table as a stream of up to ``batches`` batches.
 
-    A directory is streamed where it lies, and files added to it later are picked up on resuming. A table
-    that is a single file is first cut into shards in ``out``, once, so that a resumed stream finds them again.
+    A Parquet directory is streamed where it lies, and files added to it later are picked up on resuming. Any
+    other table is first cut into shards in ``out``, once, so that a resumed stream finds them again.
     """
     spark, source, dataset = tables.spark, tables, f"{table}.parquet"
     if not files.is_folder(spark, f"{tables.folder}/{dataset}"):
         inbox = out.subfolder("inbox")
         if not files.exists(spark, f"{inbox.path(dataset)}/_SUCCESS"):
-            shards = max(batches, files.size_in_bytes(spark, f"{tables.folder}/{dataset}") // SHARD_BYTES)
+            shards = max(batches, sum(files.input_sizes(tables[table])) // SHARD_BYTES)
             inbox.store(table, tables[table].repartition(shards))
         source = Tables(spark, inbox.root)
     return read_inbox(spark, f"{source.folder}/{dataset}", table, ceil(len(source[table].inputFiles()) / batches))

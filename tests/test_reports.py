@@ -14,7 +14,7 @@ from tests.support import assert_same_rows, frame
 DEAL = {"deal_id": 1, "deal_year": 2016, "deal_kind": "VC", "target_region": "USA", "focus_flag": 0}
 
 
-def test_size_is_judged_by_the_share_and_not_by_the_round(spark):
+def test_size_goes_by_the_share_and_not_by_the_round(spark):
     fact = frame(spark, MASKED_DEALS, [{**DEAL, "disclosed_value": 100.0}] * 3)
     assert run_reports(fact, [LARGE], DEFAULT_CONFIG).isEmpty()
 
