@@ -10,6 +10,7 @@ import pytest
 from dealflow import DEFAULT_CONFIG
 from dealflow.jobs import companies, deals
 from dealflow.plans import exits, reconciliation
+from dealflow.plans.imputation import deal_medians
 from tests.support import RECORDED, assert_same_rows, frame, rows_of, write_tables
 
 
@@ -164,6 +165,16 @@ def test_estimates_fall_back_level_by_level(spark, deliver):
     )
 
 
+@pytest.mark.parametrize(("approximate", "allowed"), [(False, {3.0}), (True, {2.0, 4.0})])
+def test_medians_may_be_approximated_by_one_of_the_middle_amounts(spark, approximate, allowed):
+    deal = "deal_year int, country_code string, b_country string"
+    rounds = frame(spark, f"round_uuid string, investment_type string, raised_amount_usd double, {deal}", [])
+    prices = [("p", millions * 1e6, 2016, "USA", None) for millions in (1, 2, 4, 9)]
+    purchases = frame(spark, f"acquisition_uuid string, price_usd double, {deal}", prices)
+    medians = deal_medians(rounds, purchases, replace(DEFAULT_CONFIG, approximate_medians=approximate)).collect()
+    assert sorted(row.level for row in medians) == [2, 5] and {row["median"] for row in medians} <= allowed
+
+
 def test_the_topic_is_a_parameter_and_the_two_paths_have_their_own_priorities(spark, deliver):
     b_company = {"registry_id": 7, "pubstatus": "V", "busdesc_short": "Quantum", "business_desc": "sensors"}
     data_dir = deliver(

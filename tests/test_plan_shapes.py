@@ -42,3 +42,8 @@ def test_filters_reach_the_scans(spark, sample_dir):
     assert "EqualTo(target_region,USA)" in planned(reports.market_reach(spark, sample_dir))
     assert "GreaterThanOrEqual(acquired_on,2013-01-01)" in planned(deals.acquisitions_a(spark, sample_dir))
     assert "LessThan(announced_on,2020-01-01)" in planned(flows.topic_venture_flows(spark, sample_dir))
+
+
+@pytest.mark.parametrize("job", [flows.top_investors, flows.top_companies, deals.first_acquisitions])
+def test_rankings_are_cut_in_each_task_before_a_group_is_gathered(spark, sample_dir, job):
+    assert re.search(r"WindowGroupLimit .*Partial", planned(job(spark, sample_dir)))

@@ -1,13 +1,15 @@
 from __future__ import annotations
 
 import csv
+from dataclasses import replace
 
 import pytest
 
 from dealflow import DEFAULT_CONFIG
 from dealflow.jobs import reports as jobs
+from dealflow.plans.flows import focus_own_share
 from dealflow.plans.reports import KIND, LARGE, SECURITY, Measure, Report, ReportSet, identical_reports, run_reports
-from dealflow.plans.supplements import DEAL_SLICES
+from dealflow.plans.supplements import DEAL_SLICES, market_reach
 from dealflow.sources.schemas import MASKED_DEALS
 from tests.support import assert_same_rows, frame
 
@@ -19,6 +21,15 @@ def test_size_goes_by_the_share_and_not_by_the_round(spark):
     assert run_reports(fact, [LARGE], DEFAULT_CONFIG).isEmpty()
 
 
+def test_regions_and_their_roles_are_settings(spark):
+    regions = {"Europe": ("FRA", "DEU"), "Gulf": ("ARE",)}
+    config = replace(DEFAULT_CONFIG, regions=regions, home_region="Europe", focus_region="Gulf")
+    deal = {**DEAL, "target_region": "Europe", "company_url": 1, "focus_flag": 1, "estimated_value": 2.0}
+    fact = frame(spark, MASKED_DEALS, [{**deal, "investor_country": country} for country in ("ARE", "CHN")])
+    assert_same_rows(market_reach(fact, config), [(1, 1, 1, 0)])
+    assert_same_rows(focus_own_share(fact, config), [("Europe", 2016, 4.0, 4.0, 2.0, 1, 1.0, 0.5)])
+
+
 def test_users_can_define_their_own_tables(spark):
     rows = [{**DEAL, "application_code": code} for code in (1, 3, None)] + [{**DEAL, "deal_id": 2, "deal_year": 2017}]
     own = [ReportSet("own", (Report("deals_by_security", Measure.DEALS, (SECURITY, KIND)),))]

@@ -68,6 +68,16 @@ def test_an_outsider_rebuilds_the_same_reports_from_the_masked_release(published
         assert_same_rows(*(pq.read_table(root / f"{dataset}.parquet") for root in (tmp_path, published)))
 
 
+@pytest.mark.usefixtures("spark")
+def test_reports_are_rebuilt_from_a_deal_table_saved_by_pandas(untidy_dir, tmp_path):
+    deals = pq.read_table(Path(untidy_dir, "masked_deals.parquet")).to_pandas()
+    deals[sorted(deals)].rename(columns={"deal_year": "year"}).to_csv(tmp_path / "deals.csv")
+    cli.main(["replicate", str(tmp_path / "deals.csv"), "--out-dir", str(tmp_path), "--header", "deal_year", "year"])
+    expected = run_sql(statement("application_reports"), untidy_dir)
+    published = pq.read_table(tmp_path / "reports" / "application_reports.parquet")
+    assert_same_rows(published.select(expected.column_names), expected)
+
+
 @pytest.mark.usefixtures("spark")
 def test_the_command_line_stores_the_result_of_a_single_job(untidy_dir, tmp_path):
     cli.main(["run", "market_reach", untidy_dir, "--out-dir", str(tmp_path)])
