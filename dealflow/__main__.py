@@ -1,3 +1,6 @@
+"""Entry for ``python -m dealflow`` and for ``spark-submit``."""
+
 from dealflow.cli import main
 
-main()
+if __name__ == "__main__":
+    main()

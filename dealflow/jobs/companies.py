@@ -11,6 +11,7 @@ from dealflow.jobs import publishing
 from dealflow.plans import audit, companies
 from dealflow.plans.study import Study
 from dealflow.sources.outputs import OutputFolder
+from dealflow.sources.scratch import scratch_scope
 from dealflow.sources.tables import Tables
 
 
@@ -41,6 +42,7 @@ def matched_companies(spark: SparkSession, data_dir: str, *, config: StudyConfig
     return companies.matched_companies(Tables(spark, data_dir), config)
 
 
+@scratch_scope()
 def company_universe(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None, config: StudyConfig = DEFAULT_CONFIG
 ) -> DataFrame:
@@ -49,6 +51,7 @@ def company_universe(
     return OutputFolder(spark, out_dir).store("company_universe", universe)
 
 
+@scratch_scope()
 def label_backlog(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None, config: StudyConfig = DEFAULT_CONFIG
 ) -> DataFrame:

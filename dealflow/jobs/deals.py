@@ -8,6 +8,7 @@ from dealflow.config import DEFAULT_CONFIG, StudyConfig
 from dealflow.plans import audit, deals, exits, imputation
 from dealflow.plans.study import Study
 from dealflow.sources.outputs import OutputFolder
+from dealflow.sources.scratch import scratch_scope
 from dealflow.sources.tables import Tables
 
 
@@ -78,6 +79,7 @@ def imputed_deals(spark: SparkSession, data_dir: str, *, config: StudyConfig = D
     )
 
 
+@scratch_scope()
 def investment_fact(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None, config: StudyConfig = DEFAULT_CONFIG
 ) -> DataFrame:

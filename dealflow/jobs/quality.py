@@ -13,7 +13,7 @@ from dealflow.operators import quality
 from dealflow.operators.rows import stack_tables, tag
 from dealflow.session import concurrently
 from dealflow.sources.outputs import OutputFolder
-from dealflow.sources.scratch import materialize
+from dealflow.sources.scratch import materialize, scratch_scope
 from dealflow.sources.tables import Tables
 
 log = logging.getLogger(__name__)
@@ -47,6 +47,7 @@ def duplicate_rows(
     return repeated.drop("copy_no")
 
 
+@scratch_scope()
 def duplicate_keys(
     spark: SparkSession,
     data_dir: str,

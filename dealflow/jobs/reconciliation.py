@@ -9,10 +9,11 @@ from dealflow.jobs import publishing
 from dealflow.plans import linking, reconciliation
 from dealflow.plans.study import Study
 from dealflow.sources.outputs import OutputFolder
-from dealflow.sources.scratch import materialize
+from dealflow.sources.scratch import materialize, scratch_scope
 from dealflow.sources.tables import Tables
 
 
+@scratch_scope()
 def overlap_deals(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None, config: StudyConfig = DEFAULT_CONFIG
 ) -> DataFrame:
@@ -24,6 +25,7 @@ def overlap_deals(
     return OutputFolder(spark, out_dir).publish("overlap_deals", Study.from_tables(spark, data_dir, config).overlap())
 
 
+@scratch_scope()
 def overlap_reports(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None, config: StudyConfig = DEFAULT_CONFIG
 ) -> DataFrame:
@@ -32,6 +34,7 @@ def overlap_reports(
     return publishing.publish_overlap_reports(OutputFolder(spark, out_dir), overlap)
 
 
+@scratch_scope()
 def reconciled_totals(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None, config: StudyConfig = DEFAULT_CONFIG
 ) -> DataFrame:

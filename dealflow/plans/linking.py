@@ -138,14 +138,14 @@ def website_candidates(organizations: DataFrame, b_companies: DataFrame, crosswa
     """Unlinked source B companies whose web host belongs to exactly one record in each source."""
 
     def sole_users(records: DataFrame) -> DataFrame:
-        hosted = records.dropna(subset=["host"])
-        shared = hosted.groupBy("host").count().filter(F.col("count") > 1)
-        return exclude_members(hosted, shared, "host")
+        details = [F.any_value(name).alias(name) for name in records.drop("host").columns]
+        hosts = records.dropna(subset=["host"]).groupBy("host").agg(F.count("*").alias("users"), *details)
+        return hosts.filter(F.col("users") == 1).drop("users")
 
     a_side = conform(organizations, "org_uuid", "org_name", "profile_url", host=web_host("homepage_url"))
     b_side = conform(b_companies, "company_id", "company_name", host=web_host("website"))
-    unlinked = exclude_members(sole_users(b_side), crosswalk.dropna(subset=["profile_url"]), "company_id")
-    return join_required(unlinked, sole_users(a_side), "host").select(
+    matched = sole_users(b_side).join(sole_users(a_side), "host")
+    return exclude_members(matched, crosswalk.dropna(subset=["profile_url"]), "company_id").select(
         "company_id", "company_name", "org_uuid", "org_name", "profile_url", "host"
     )
 

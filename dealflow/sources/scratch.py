@@ -41,7 +41,7 @@ def unused_path(spark: SparkSession, purpose: str) -> str:
 def scratch_scope() -> Iterator[None]:
     """Remove the tables materialized within the block when it ends, instead of when the application does.
 
-    Whatever leaves the block must have been written elsewhere.
+    Whatever leaves the block must have been written elsewhere. Jobs that store their result use it as a decorator.
     """
     made: list[files.TemporaryFolder] = []
     outer = _scope.set(made)
