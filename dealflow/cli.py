@@ -11,10 +11,12 @@ from datetime import date
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dealflow.catalog import all_jobs
 from dealflow.config import DEFAULT_CONFIG, StudyConfig
 from dealflow.jobs import analysis
+from dealflow.operators.pivots import pivot_table
 from dealflow.session import build_session
 from dealflow.sources.outputs import OutputFolder
 
@@ -32,7 +34,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _study(spark: SparkSession, args: argparse.Namespace, config: StudyConfig) -> DataFrame:
-    return analysis.full_analysis(
+    cells = analysis.full_analysis(
         spark,
         args.data_dir,
         out_dir=args.out_dir,
@@ -40,11 +42,19 @@ def _study(spark: SparkSession, args: argparse.Namespace, config: StudyConfig) -
         refresh_extracts=args.refresh_extracts,
         config=config,
     )
+    return _headline(cells)
 
 
 def _replicate(spark: SparkSession, args: argparse.Namespace, config: StudyConfig) -> DataFrame:
     headers = dict(args.header) if args.header else None
-    return analysis.replicate_from_csv(spark, args.masked_csv, out_dir=args.out_dir, headers=headers, config=config)
+    cells = analysis.replicate_from_csv(spark, args.masked_csv, out_dir=args.out_dir, headers=headers, config=config)
+    return _headline(cells)
+
+
+def _headline(cells: DataFrame) -> DataFrame:
+    """Of all published tables, the one to show on the terminal: estimated millions by region and year."""
+    table = cells.filter("report_set = 'main' AND report_name = 'target_total_med'")
+    return pivot_table(table, ["target_region"], ["deal_year"], F.round(F.sum("cell_value"), 1))
 
 
 def _run(spark: SparkSession, args: argparse.Namespace, config: StudyConfig) -> DataFrame:
@@ -80,7 +90,7 @@ def _parser() -> argparse.ArgumentParser:
     study.add_argument("data_dir")
     switch = {"action": argparse.BooleanOptionalAction, "default": True}
     study.add_argument("--refresh-raw", help="freeze the raw tables anew", **switch)
-    study.add_argument("--refresh-extracts", help="recompute the extracts", **switch)
+    study.add_argument("--refresh-extracts", help="recompute the extracts, as a new topic requires", **switch)
     study.set_defaults(action=_study)
 
     replicate = commands.add_parser("replicate", parents=[common], help="rebuild the reports from the masked CSV")

@@ -36,7 +36,8 @@ def full_analysis(
     Args:
         refresh_raw: Freeze the tables in ``data_dir`` anew instead of using the latest raw snapshot.
         refresh_extracts: Recompute the extracts from the latest raw snapshot instead of using the stored
-            ones. Whatever ``out_dir`` does not hold yet is made regardless of either switch.
+            ones, which keep the topic and stages that they were computed with. Whatever ``out_dir`` does
+            not hold yet is made regardless of either switch.
     """
     tables, out = Tables(spark, data_dir), OutputFolder(spark, out_dir)
     archive = Archive(out, config)

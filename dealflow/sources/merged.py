@@ -10,21 +10,22 @@ from pyspark.sql import DataFrame
 from dealflow.sources import files
 from dealflow.sources.outputs import OutputFolder
 
-BATCHES_BETWEEN_COMPACTIONS = 16
+PARTS_PER_COMPACTION = 8
 
-_PART = re.compile(r"(batch|whole)-(\d+)\.parquet")
+_PART = re.compile(r"batches-(\d+)-(\d+)\.parquet")
 
 
 class MergedTable:
-    """Keeps each numbered batch as a dataset of its own and merges them on reading.
+    """Keeps batches, numbered from 0, as datasets of their own and merges them on reading.
 
-    Taking in a batch costs only what the batch holds. A dataset counts once Spark has marked it complete,
-    so a stopped write leaves the table as it was, and a batch number that is already there is not written
-    again, so a replay changes nothing. Every so often the merged rows are written whole, which bounds the
-    work of a read. Superseded datasets are left to the store's retention policy. One writer at a time.
+    A dataset counts once Spark has marked it complete, so a stopped write leaves the table as it was, and a
+    batch number that is already there is not written again, so a replay changes nothing. Every eight batches
+    are compacted into one part, every eight such parts into one, and so on. Both the parts to read and the
+    times that a row is rewritten therefore grow only logarithmically. Superseded parts are left to the
+    store's retention policy. One writer at a time.
 
     Args:
-        merge: Reduces rows to one per key. Applying it to parts first must not change its result.
+        merge: Reduces rows to one per key. Applying it to some of them first must not change its result.
     """
 
     def __init__(self, folder: OutputFolder, schema: str, merge: Callable[[DataFrame], DataFrame]) -> None:
@@ -35,48 +36,51 @@ class MergedTable:
 
     def next_number(self) -> int:
         """The number for a new batch. After a stopped write, it is that of the unfinished one."""
-        return max((number for _, number in self._live_parts()), default=-1) + 1
+        return max((part.stop for part in self._live_parts()), default=0)
 
     def append(self, number: int, rows: DataFrame) -> DataFrame:
         """Take in batch ``number`` and return its stored rows, merged among themselves."""
-        stored = self._write_once("batch", number, self.merge(rows))
-        if len(self._live_parts(number + 1)) > BATCHES_BETWEEN_COMPACTIONS:
-            self.rewrite(number, self.rows(number + 1))
+        end, width = number + 1, 1
+        stored = self._write_once(range(number, end), rows)
+        while end % (width * PARTS_PER_COMPACTION) == 0:
+            width *= PARTS_PER_COMPACTION
+        if width > 1:
+            span = range(end - width, end)
+            self._write_once(span, self._read([part for part in self._live_parts(end) if part.start in span]))
         return stored
 
     def rewrite(self, number: int, rows: DataFrame) -> DataFrame:
-        """Store ``rows``, merged, as the whole table after batch ``number``."""
-        return self._write_once("whole", number, self.merge(rows))
+        """Store ``rows``, merged, as the whole table after batch ``number``. This suits small tables."""
+        return self._write_once(range(number + 1), rows)
 
     def rows(self, before: int | None = None) -> DataFrame:
         """The unmerged rows of all batches, or of those numbered below ``before``."""
-        return self._read([self._path(*part) for part in self._live_parts(before)])
+        return self._read(self._live_parts(before))
 
     def read(self) -> DataFrame:
         """The current table."""
         return self.merge(self.rows())
 
-    def _live_parts(self, before: int | None = None) -> list[tuple[str, int]]:
-        """The newest complete whole table and the complete batches that came after it."""
+    def _live_parts(self, before: int | None = None) -> list[range]:
+        """The widest complete parts that cover each batch once, newest first."""
         matches = filter(None, map(_PART.fullmatch, files.list_names(self.spark, self.folder.root)))
+        parts = (range(int(match[1]), int(match[2]) + 1) for match in matches)
         live = []
-        for number, kind in sorted(((int(match[2]), match[1]) for match in matches), reverse=True):
-            if (before is None or number < before) and self._is_complete(kind, number):
-                live.append((kind, number))
-                if kind == "whole":
-                    break
+        for part in sorted(parts, key=lambda part: (-part.stop, part.start)):
+            if (before is None or part.stop <= before) and self.folder.is_complete(_name(part)):
+                live.append(part)
+                before = part.start
         return live
 
-    def _write_once(self, kind: str, number: int, rows: DataFrame) -> DataFrame:
-        if not self._is_complete(kind, number):
-            self.folder.store(f"{kind}-{number:08d}", rows)
-        return self._read([self._path(kind, number)])
+    def _write_once(self, part: range, rows: DataFrame) -> DataFrame:
+        if not self.folder.is_complete(_name(part)):
+            self.folder.store(_name(part), self.merge(rows))
+        return self._read([part])
 
-    def _read(self, paths: list[str]) -> DataFrame:
+    def _read(self, parts: list[range]) -> DataFrame:
+        paths = [self.folder.path(f"{_name(part)}.parquet") for part in parts]
         return self.spark.read.schema(self.schema).parquet(*paths)
 
-    def _path(self, kind: str, number: int) -> str:
-        return self.folder.path(f"{kind}-{number:08d}.parquet")
 
-    def _is_complete(self, kind: str, number: int) -> bool:
-        return files.exists(self.spark, f"{self._path(kind, number)}/_SUCCESS")
+def _name(part: range) -> str:
+    return f"batches-{part[0]:08d}-{part[-1]:08d}"

@@ -47,6 +47,10 @@ class OutputFolder:
         """Whether ``dataset``, given with its extension, has been written here before."""
         return files.exists(self.spark, self.path(dataset))
 
+    def is_complete(self, name: str) -> bool:
+        """Whether the table ``name`` has been stored to the end."""
+        return files.exists(self.spark, f"{self.path(name)}.parquet/_SUCCESS")
+
     def read(self, name: str) -> DataFrame:
         """A table that was stored earlier."""
         return self.spark.read.parquet(self.path(f"{name}.parquet"))

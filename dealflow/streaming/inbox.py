@@ -33,7 +33,7 @@ def backfill(tables: Tables, table: str, out: OutputFolder, batches: int = DEFAU
     spark, source, dataset = tables.spark, tables, f"{table}.parquet"
     if not files.is_folder(spark, f"{tables.folder}/{dataset}"):
         inbox = out.subfolder("inbox")
-        if not files.exists(spark, f"{inbox.path(dataset)}/_SUCCESS"):
+        if not inbox.is_complete(table):
             shards = max(batches, sum(files.input_sizes(tables[table])) // SHARD_BYTES)
             inbox.store(table, tables[table].repartition(shards))
         source = Tables(spark, inbox.root)

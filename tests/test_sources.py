@@ -148,7 +148,7 @@ def test_upserts_survive_late_repeated_and_stopped_deliveries_and_compaction(spa
     def amounts():
         return current_rounds_table(out).read().select("round_uuid", "raised_amount_usd")
 
-    monkeypatch.setattr(merged, "BATCHES_BETWEEN_COMPACTIONS", 2)
+    monkeypatch.setattr(merged, "PARTS_PER_COMPACTION", 3)
     newer, older = delivery(("a", 2020, None), ("b", 2020, 2.0)), delivery(("a", 2018, 5.0), ("c", 2018, 3.0))
     upsert_rounds(newer, out)
     with pytest.raises(Exception, match="stopped"):
@@ -160,6 +160,15 @@ def test_upserts_survive_late_repeated_and_stopped_deliveries_and_compaction(spa
     assert len({Path(file).parent for file in amounts().inputFiles()}) == 2
 
 
+def test_compaction_at_several_levels_counts_each_batch_once(spark, out, monkeypatch):
+    monkeypatch.setattr(merged, "PARTS_PER_COMPACTION", 2)
+    table = merged.MergedTable(out, "n bigint", lambda rows: rows.agg(F.sum("n").alias("n")))
+    for number in (0, 1, 2, 3, 3, 4, 5, 6):
+        table.append(number, frame(spark, "n bigint", [(10**number,)]))
+    assert_same_rows(table.rows(), [(1111,), (110_000,), (1_000_000,)])
+    assert_same_rows(table.rows(before=3), [(11,), (100,)])
+
+
 def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert all(shared_folder(spark).removeprefix("file:") in file for file in materialize(spark.range(3)).inputFiles())
 
