@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from dealflow.functions.keys import null_salt
 from dealflow.operators.rows import stack_tables
+from dealflow.operators.skew import group_limit
 from dealflow.sources.scratch import materialize, materialize_all
 
 
@@ -32,6 +33,22 @@ def join_required(left: DataFrame, right: DataFrame, *on: str) -> DataFrame:
     return _shuffled_afresh(left, on).join(_shuffled_afresh(right, on), list(on))
 
 
+def join_salted(groups: DataFrame, members: DataFrame, key: str, size: str) -> DataFrame:
+    """Inner join of stored ``groups``, whose column ``size`` counts each key's ``members``, to those members.
+
+    The members of a large key are salted into parts of at most about ``group_limit`` rows, and its group
+    rows are repeated for each part. This goes by rows, where Spark's own splitting goes by compressed bytes.
+    Members that are copies of each other share a part, so count those first.
+    """
+    limit = group_limit(groups.sparkSession)
+    large = groups.filter(F.col(size) > limit).select(key, F.ceil(F.col(size) / limit).alias("_parts"))
+    large = materialize(large.distinct())
+    parts = F.coalesce("_parts", F.lit(1))
+    repeated = enrich(groups, large, key).withColumn("_part", F.explode(F.sequence(F.lit(0), parts - 1)))
+    salted = enrich(members, large, key).withColumn("_part", F.pmod(F.xxhash64(*members.columns), parts))
+    return join_required(repeated.drop("_parts"), salted.drop("_parts"), key, "_part").drop("_part")
+
+
 def attach_all(df: DataFrame, many: DataFrame, *on: str, hot: bool, salt_nulls_by: str | None = None) -> DataFrame:
     """Left join to a table with any number of rows per key.
 
@@ -70,11 +87,13 @@ def with_group_aggregates(df: DataFrame, key: str, hot: bool, **aggregates: Colu
     """Give every row the ``aggregates`` of all rows with its non-null ``key``.
 
     A window does this with one shuffle but gathers each group in one task. If some key is ``hot``, the
-    groups are aggregated in parts instead and the results joined back.
+    groups are aggregated in parts instead and the results joined back with a salt.
     """
     if hot:
         df = materialize(df)
-        return enrich(df, df.groupBy(key).agg(*(value.alias(name) for name, value in aggregates.items())), key)
+        named = (value.alias(name) for name, value in aggregates.items())
+        groups = materialize(df.groupBy(key).agg(F.count("*").alias("_size"), *named))
+        return join_salted(groups, df, key, "_size").select(*df.columns, *aggregates)
     return df.withColumns({name: value.over(Window.partitionBy(key)) for name, value in aggregates.items()})
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from dealflow.config import StudyConfig
 from dealflow.functions.keys import composite_key, placeholder_id
-from dealflow.operators.joins import attach_all, enrich, join_required
+from dealflow.operators.joins import attach_all, enrich, join_required, join_salted
 from dealflow.operators.ranking import number_rows
 from dealflow.operators.rows import conform, stack_tables
 from dealflow.operators.skew import has_hot_key
@@ -125,13 +125,13 @@ def _join_investors_by_round(rounds: DataFrame, entries: DataFrame, profiles: Da
 
 
 def _join_investors_spread(rounds: DataFrame, entries: DataFrame, profiles: DataFrame) -> DataFrame:
-    """For rounds of any size: every step is a partial aggregation or a join that Spark can split."""
+    """For rounds of any size: investors are counted by partial aggregation and joined with a salt."""
     identified = enrich(entries.dropna(subset=["investor_uuid"]).distinct(), profiles, "investor_uuid")
     unidentified = number_rows(
         entries.filter(F.isnull("investor_uuid")), ["round_uuid"], [F.asc_nulls_last("investor_name")]
     )
     counted = materialize(enrich(rounds.distinct(), investor_counts(entries), "round_uuid"))
-    with_investors = join_required(counted, stack_tables(identified, unidentified), "round_uuid")
+    with_investors = join_salted(counted, stack_tables(identified, unidentified), "round_uuid", "investor_count")
     return stack_tables(with_investors, counted.filter(F.isnull("investor_count")))
 
 

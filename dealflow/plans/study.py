@@ -61,7 +61,8 @@ class Study:
 
     def attributed_deals(self) -> DataFrame:
         """All of source A's deals, attributed to countries, owners and regions."""
-        venture, purchases = self._extracts("venture_deals_a", "acquisitions_a")
+        split_rounds = partial(self.extracts.get, "venture_deals_a")
+        venture, purchases = concurrently(self.spark, [split_rounds, lambda: self.purchases])
         return attribute_deals(venture, purchases, self.config, self.extracts.has_hot_round)
 
     def imputed_deals(self) -> DataFrame:

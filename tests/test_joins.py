@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -62,7 +64,6 @@ SKEWED_JOINS = {
     "attach_all": lambda df: joins.attach_all(key_counts(df), df, "key", hot=True),
     "align_sources": lambda df: joins.align_sources(key_counts(df), df, "key", hot=True),
     "keep_members": lambda df: joins.keep_members(df, df, "key"),
-    "with_group_aggregates": lambda df: joins.with_group_aggregates(df, "key", hot=True, n=F.count("*")),
 }
 
 
@@ -71,6 +72,15 @@ def test_a_hot_key_is_split_over_several_tasks(skewed, join):
     assert "skew=true" in final_plan(SKEWED_JOINS[join](skewed))
 
 
+def test_a_hot_group_gets_its_aggregates_in_several_tasks_even_without_adaptive_execution(spark, skewed):
+    plain = {"spark.sql.adaptive.enabled": False, "spark.sql.autoBroadcastJoinThreshold": "20k"}
+    with settings(spark, {**plain, GROUP_LIMIT_SETTING: 500}):
+        counted = joins.with_group_aggregates(skewed, "key", hot=True, n=F.count("*"))
+        found = counted.select("key", "n", F.spark_partition_id().alias("task")).collect()
+    assert len(found) == 30_000 and all(row.n == (10_000 if row.key == 0 else 1) for row in found)
+    assert max(Counter(row.task for row in found).values()) < 3_000
+
+
 def test_salted_null_keys_reach_every_task_and_still_match_nothing(spark, skewed):
     rows = skewed.selectExpr("nullif(key, 0) AS key", "text")
     with settings(spark, {"spark.sql.adaptive.enabled": False}):
