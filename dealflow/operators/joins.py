@@ -2,7 +2,7 @@
 
 Spark splits an oversized join partition only on the preserved side of a one-sided join or on either side
 of an inner join, and only when both inputs come straight from a shuffle. These helpers keep joins in those
-shapes. None of them forces a broadcast: Spark picks one when it has measured a side to be small.
+shapes. A side is broadcast only once it has been measured to be small.
 """
 
 from __future__ import annotations
@@ -16,6 +16,11 @@ from dealflow.operators.skew import group_limit
 from dealflow.sources.scratch import materialize, materialize_all
 
 
+def broadcast_if_few(stored: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
+    """Mark a stored table of narrow rows for broadcast if it has at most ``max_rows``. A larger one is shuffled."""
+    return F.broadcast(stored) if stored.count() <= max_rows else stored
+
+
 def enrich(df: DataFrame, lookup: DataFrame, *on: str, salt_nulls_by: str | None = None) -> DataFrame:
     """Left join to a lookup with few rows per key. ``df`` may be skewed.
 

@@ -44,9 +44,9 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return builder.getOrCreate()
 
 
-def apply_job_settings(spark: SparkSession) -> None:
+def apply_job_settings(spark: SparkSession, settings: Mapping[str, str] = JOB_SETTINGS) -> None:
     """Fill in the settings that the jobs need, wherever the session's owner has not chosen a value."""
-    for key, value in JOB_SETTINGS.items():
+    for key, value in settings.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
 

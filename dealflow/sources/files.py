@@ -18,10 +18,15 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` in full, with its scheme."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def is_same(spark: SparkSession, first: str, second: str) -> bool:
     """Whether two spellings of a path, such as with and without a scheme, mean the same place."""
-    located = (_locate(spark, path) for path in (first, second))
-    return len({file_system.makeQualified(location).toString() for file_system, location in located}) == 1
+    return qualified(spark, first) == qualified(spark, second)
 
 
 def is_folder(spark: SparkSession, path: str) -> bool:

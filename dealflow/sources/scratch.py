@@ -53,17 +53,22 @@ def scratch_scope() -> Iterator[None]:
             folder.remove()
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def scratch_folder(spark: SparkSession) -> str:
+    """A new, empty folder that lasts until the enclosing ``scratch_scope`` or else the application ends."""
+    folder = files.TemporaryFolder(spark, unused_path(spark, "scratch"))
+    _scope.get([]).append(folder)
+    return folder.path
+
+
+def materialize(df: DataFrame, **write_options: str) -> DataFrame:
     """Compute ``df`` once and continue from a written copy.
 
     This cuts the lineage, survives lost executors, lets each consumer read only its own columns, and
     gives the optimizer a true size to choose joins by.
     """
-    spark = df.sparkSession
-    folder = files.TemporaryFolder(spark, unused_path(spark, "scratch"))
-    _scope.get([]).append(folder)
-    df.write.mode("append").parquet(folder.path)
-    return spark.read.schema(df.schema).parquet(folder.path)
+    folder = scratch_folder(df.sparkSession)
+    df.write.mode("append").options(**write_options).parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
 def materialize_all(*dfs: DataFrame) -> list[DataFrame]:
