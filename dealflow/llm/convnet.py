@@ -14,7 +14,7 @@ FILTER_BYTES = 6
 _EMBEDDING_SIZE = 8
 
 _CHUNK_BYTES = 384
-_CHUNKS_AT_ONCE = 8
+_CHUNKS_AT_ONCE = 6
 _CHUNKS_MARKED_AT_ONCE = 256
 
 # Filters are too narrow to see a text repeat itself, so a byte has a second embedding for when it ends an
@@ -76,9 +76,10 @@ class ByteConvNet:
         return text_peaks, windows[winners, np.take_along_axis(places, winners, axis=0)]
 
     def _convolve(self, chunks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        embedded = self.weights["embedding"].take(chunks, axis=0).reshape(len(chunks), -1)
-        windows = sliding_window_view(embedded, FILTER_BYTES * _EMBEDDING_SIZE, axis=1)[:, ::_EMBEDDING_SIZE]
-        responses = self.weights["filters"] @ np.ascontiguousarray(windows).swapaxes(1, 2)
+        channels = np.ascontiguousarray(self.weights["embedding"].take(chunks, axis=0).swapaxes(1, 2))
+        positions = chunks.shape[1] - FILTER_BYTES + 1
+        windows = sliding_window_view(channels, positions, axis=2).swapaxes(1, 2).reshape(len(chunks), -1, positions)
+        responses = self.weights["filters"] @ windows
         places = responses.argmax(axis=2)
         return np.take_along_axis(responses, places[..., None], axis=2)[..., 0], places
 

@@ -8,7 +8,7 @@ from typing import NamedTuple
 import numpy as np
 
 from dealflow.llm.arrays import PADDING, overlapping_chunks
-from dealflow.llm.training import Weights, sigmoid
+from dealflow.llm.training import Weights
 
 _UPDATE, _RESET, _CANDIDATE = range(3)
 _DIRECTIONS = (slice(None), slice(None, None, -1))
@@ -75,10 +75,14 @@ class ByteGru:
         inputs, recurrent = self.weights["input"][direction], self.weights["recurrent"][direction]
         state = np.zeros((symbols.shape[1], recurrent.shape[-1]), recurrent.dtype)
         for column in symbols[_DIRECTIONS[direction]]:
-            read, recalled = inputs.take(column, axis=1), state @ recurrent
-            update, reset = sigmoid(read[:_CANDIDATE] + recalled[:_CANDIDATE])
-            candidate = np.tanh(read[_CANDIDATE] + reset * recalled[_CANDIDATE])
-            previous, state = state, state + update * (candidate - state)
+            gates, recalled = inputs.take(column, axis=1), state @ recurrent
+            update, reset, candidate = gates
+            _sigmoid_of_sum(gates[:_CANDIDATE], recalled[:_CANDIDATE])
+            candidate += reset * recalled[_CANDIDATE]
+            np.tanh(candidate, out=candidate)
+            previous, state = state, candidate - state
+            state *= update
+            state += previous
             yield _Step(previous, update, reset, recalled[_CANDIDATE], candidate, state)
 
     def _classify(self, symbols: np.ndarray, passes: Sequence) -> np.ndarray:
@@ -107,3 +111,12 @@ class ByteGru:
         seen = np.unique(symbols)
         occurrences = (seen[:, None] == symbols.ravel()).astype(by_input.dtype)
         found["input"][direction][:, seen] = occurrences @ by_input.reshape(3, symbols.size, -1)
+
+
+def _sigmoid_of_sum(values: np.ndarray, addends: np.ndarray) -> None:
+    """In place, since this runs for every byte of the corpus."""
+    values += addends
+    values *= 0.5
+    np.tanh(values, out=values)
+    values += 1
+    values *= 0.5
