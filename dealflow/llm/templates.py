@@ -16,6 +16,9 @@ from dealflow.llm.arrays import starts_of
 
 WORD, NUMBER, UNIT, NAME = range(4)
 
+# The place among the ``readings`` of the one that has placeholders for names.
+WITH_NAMES = 1
+
 # English number words.
 NUMBER_WORDS = """zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen
 seventeen eighteen nineteen twenty thirty forty fifty sixty seventy eighty ninety hundred thousand million billion
