@@ -30,6 +30,9 @@ PART_WORDS = {
     "content": "article main content post entry story prose",
 }
 
+# The ancestry that puts a block outside the article. A header may be the article's own, and a form may wrap the page.
+FURNITURE = frozenset(f"part:{part}" for part in PART_WORDS) - {"part:content", "part:header", "part:form"}
+
 _PART_OF_WORD = {word: part for part, words in PART_WORDS.items() for word in words.split()}
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _MODIFIER = re.compile(r"\S*\b(?:has|with|without|no|category|tag)[-_]\S+")
@@ -63,7 +66,7 @@ def page_blocks(html: str) -> list[Block]:
     for element, text, linked in leaves:
         prose[element.container] += max(0, len(text) - linked) * (element.part in ("none", "content"))
     richest, total = max(prose.values(), default=0), max(1, prose.total())
-    declared = any(element.part == "content" for element, _, _ in leaves)
+    declared = any(element.part == "content" and FURNITURE.isdisjoint(element.ancestry) for element, _, _ in leaves)
     blocks = []
     for element, text, linked in leaves:
         share = prose[element.container]

@@ -10,16 +10,16 @@ from collections.abc import Sequence
 from html import escape
 from random import Random
 
-from dealflow.llm.page_blocks import PART_WORDS, Block
+from dealflow.llm.page_blocks import FURNITURE, PART_WORDS, Block
 
-_FURNITURE = {f"part:{part}" for part in PART_WORDS} - {"part:content", "part:header"}
+_NOT_ARTICLE = FURNITURE | {"nearest:form"}
 _OWN_TAGS = {"menu": "nav", "header": "header", "footer": "footer", "sidebar": "aside", "form": "form"}
 
 
 def declared_labels(blocks: Sequence[Block]) -> list[bool]:
     """Which blocks are in the page's ``article`` or else its ``main``, and in no other named part within that."""
     for landmark in ("tag:article", "tag:main"):
-        labels = [landmark in block.features and _FURNITURE.isdisjoint(block.features) for block in blocks]
+        labels = [landmark in block.features and _NOT_ARTICLE.isdisjoint(block.features) for block in blocks]
         if any(labels):
             break
     return labels
@@ -31,18 +31,27 @@ class PageComposer:
     def __init__(self, words: Sequence[str], seed: int) -> None:
         self._words, self._random = words, Random(seed)
         self._style = self._random.choice(["semantic", "semantic", "classes", "classes", "bare"])
+        self._box = self._random.choice(["<div>{}</div>"] * 3 + ["<table><tr><td>{}</table>"])
+        self._declared = self._chance(0.8)
         self._article_lines: list[str] = []
+        self._unnamed_share = 0.0
 
     def compose(self) -> tuple[str, str]:
         """The page's HTML and its main text."""
+        article = self._article()
+        if self._declared:
+            self._unnamed_share = self._random.choice([0.0, 0.3, 1.0])
         top = self._some(self._notice, self._header, self._menu, self._advert, self._form)
         before = self._some(self._menu, self._sidebar, chance=0.2)
         after = self._some(self._advert, self._comments, self._sidebar, self._form)
-        middle = before + self._article() + after
+        middle = before + article + after
         if self._chance(0.4):
             middle = self._part("content", middle, "main")
         page = top + middle + self._some(self._footer, chance=0.9) + self._some(self._notice, chance=0.2)
-        return f"<div>{page}</div>" if self._chance(0.3) else page, "\n".join(self._article_lines)
+        if self._chance(0.3):
+            # Some sites put the whole page in a form.
+            page = self._part("form", page) if self._declared and self._chance(0.2) else f"<div>{page}</div>"
+        return page, "\n".join(self._article_lines)
 
     def _article(self) -> str:
         title = self._line("h1", 3, 12) if self._chance(0.85) else ""
@@ -52,7 +61,7 @@ class PageComposer:
         if self._style != "bare" and self._chance(0.25):
             body = self._part("content", body, "section")
         ending = self._some(self._footer, self._comments, chance=0.2) if self._style != "bare" else ""
-        if self._chance(0.2):
+        if not self._declared:
             return f"<div>{title}{body}{ending}</div>" if self._chance(0.6) else title + body + ending
         return self._part("content", title + body + ending, self._random.choice(["article", "article", "main"]))
 
@@ -89,7 +98,10 @@ class PageComposer:
         return self._part("menu", self._some(lambda: self._text("h2", 1, 2), chance=0.2) + self._links())
 
     def _sidebar(self) -> str:
-        return self._part("sidebar", self._some(lambda: self._text("h3", 1, 4), self._links, self._blurb, chance=0.7))
+        return self._part("sidebar", self._some(lambda: self._text("h3", 1, 4), self._links, self._teaser, chance=0.7))
+
+    def _teaser(self) -> str:
+        return f"<article>{self._blurb()}</article>" if self._style == "semantic" and self._chance(0.3) else self._blurb()
 
     def _advert(self) -> str:
         return self._part("advert", self._blurb() + self._some(lambda: self._text("a", 1, 4)))
@@ -101,14 +113,16 @@ class PageComposer:
         return self._part("form", self._some(self._blurb) + self._text("label", 1, 4))
 
     def _footer(self) -> str:
-        return self._part("footer", self._some(self._links, self._blurb, lambda: f"<p>© {self._text('span', 1, 12)}</p>"))
+        notice = self._random.choice(["<p>© {}</p>", "© {}"]).format(self._text("span", 1, 12))
+        return self._part("footer", self._some(self._links, self._blurb, lambda: notice))
 
     def _comments(self) -> str:
         tag = self._random.choice(["div", "li", "article"]) if self._style != "bare" else "div"
         named = self._style != "bare" and self._chance(0.3)
 
         def comment() -> str:
-            said = f'<div class="content">{self._blurb()}</div>' if named else self._blurb()
+            said = self._blurb() + self._some(self._blurb, chance=0.3)
+            said = f'<div class="content">{said}</div>' if named else said
             return f"<{tag}>{self._some(lambda: self._text('div', 1, 4), chance=0.7)}{said}</{tag}>"
 
         return self._part("comments", self._some(lambda: self._text("h3", 1, 3)) + self._repeat(comment), "section")
@@ -122,8 +136,10 @@ class PageComposer:
         return self._text(self._random.choice(["p", "p", "span"]), 4, 25 if self._style == "bare" else 100)
 
     def _part(self, part: str, inner: str, tag: str = "div") -> str:
-        if self._style == "bare":
-            return f"<div>{inner}</div>"
+        if self._style == "bare" or self._chance(self._unnamed_share):
+            return self._box.format(inner)
+        if part != "form" and self._chance(0.15):
+            inner = f'<div class="content">{inner}</div>'
         tag = _OWN_TAGS.get(part, tag) if self._style == "semantic" else "div"
         named = f' class="{PART_WORDS[part].split()[0]}"' if tag in ("div", "section") else ""
         return f"<{tag}{named}>{inner}</{tag}>"
