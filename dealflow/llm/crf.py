@@ -26,16 +26,19 @@ class ChainCrf:
     @classmethod
     def fit(cls, chains: Sequence[Chain], steps: int = 150, penalty: float = 0.1) -> ChainCrf:
         """Maximise the likelihood of the chains' labels given their features, less an L2 ``penalty``."""
-        names, present, labels, real = _as_arrays(chains)
+        profiles, kinds, labels, real = _as_arrays(chains)
+        names = sorted(set().union(*profiles))
+        present = np.array([[name in profile for name in names] for profile in profiles], np.float32, ndmin=2)
         weights = {"features": np.zeros(len(names), np.float32), "transitions": np.zeros((2, 2))}
         seen_pairs = np.bincount((2 * labels[:-1] + labels[1:])[real[1:]], minlength=4).reshape(2, 2)
 
         def gradients() -> Weights:
             scores = np.zeros(real.shape)
-            scores[real] = present @ weights["features"]
+            scores[real] = (present @ weights["features"])[kinds]
             expected, expected_pairs = marginals(scores, weights["transitions"], real)
+            errors = np.bincount(kinds, (expected - labels)[real], len(present)).astype(np.float32)
             return {
-                "features": (expected - labels)[real].astype(np.float32) @ present + penalty * weights["features"],
+                "features": errors @ present + penalty * weights["features"],
                 "transitions": expected_pairs - seen_pairs + penalty * weights["transitions"],
             }
 
@@ -50,7 +53,8 @@ class ChainCrf:
             return []
         if_false, if_true, came_from = 0.0, scores[0], []
         for score in scores[1:]:
-            to_false, to_true = (if_false + stay_false, if_true + turn_false), (if_false + turn_true, if_true + stay_true)
+            to_false = if_false + stay_false, if_true + turn_false
+            to_true = if_false + turn_true, if_true + stay_true
             came_from.append((to_false[1] > to_false[0], to_true[1] > to_true[0]))
             if_false, if_true = max(to_false), max(to_true) + score
         labels = [if_true > if_false]
@@ -64,7 +68,8 @@ def marginals(scores: np.ndarray, transitions: np.ndarray, real: np.ndarray) ->
 
     Returns each position's probability of true, and the expected number of each pair of neighbouring labels.
     """
-    emit, move = _normalised(np.stack([np.ones_like(scores), np.exp(scores.clip(-50, 50))], axis=2)), np.exp(transitions)
+    emit = _normalised(np.stack([np.ones_like(scores), np.exp(scores.clip(-50, 50))], axis=2))
+    move = np.exp(transitions)
     forward, backward = emit.copy(), np.ones_like(emit)
     for position in range(1, len(scores)):
         forward[position] = _normalised(forward[position - 1] @ move * emit[position])
@@ -80,14 +85,12 @@ def _normalised(pairs: np.ndarray) -> np.ndarray:
     return pairs / (pairs[..., :1] + pairs[..., 1:])
 
 
-def _as_arrays(chains: Sequence[Chain]) -> tuple[list[str], np.ndarray, np.ndarray, np.ndarray]:
-    """The feature names, which are present at each real position, and by (position, chain) the label and realness."""
+def _as_arrays(chains: Sequence[Chain]) -> tuple[list[frozenset[str]], np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct feature sets, which of them each real position has, and by (position, chain) label and realness."""
     stretches = [chain[first : first + _STRETCH] for chain in chains for first in range(0, len(chain), _STRETCH)]
-    names = sorted({name for chain in chains for features, _ in chain for name in features})
-    columns = {name: column for column, name in enumerate(names)}
     real = np.arange(_STRETCH)[:, None] < np.array([len(stretch) for stretch in stretches], int)
-    present, labels = np.zeros((real.sum(), len(names)), np.float32), np.zeros(real.shape, int)
-    for row, (position, stretch) in enumerate(np.argwhere(real).tolist()):
+    profiles, kinds, labels = {}, [], np.zeros(real.shape, int)
+    for position, stretch in np.argwhere(real).tolist():
         features, labels[position, stretch] = stretches[stretch][position]
-        present[row, [columns[name] for name in features]] = 1
-    return names, present, labels, real
+        kinds.append(profiles.setdefault(frozenset(features), len(profiles)))
+    return list(profiles), np.array(kinds, int), labels, real

@@ -38,6 +38,9 @@ _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _MODIFIER = re.compile(r"\S*\b(?:has|with|without|no|category|tag)[-_]\S+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
+# A character reference with more digits than Python will convert to a number.
+_ENDLESS_REFERENCE = re.compile(r"&#[0-9]{600,};?")
+
 # An element whose end tag is left out ends where one of these begins. Any block ends a paragraph.
 _ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "p": BLOCK_TAGS}
 _ENDED_BY |= dict.fromkeys(["td", "th"], {"td", "th", "tr"})
@@ -56,6 +59,7 @@ class _Element(NamedTuple):
     ancestry: frozenset[str]
     part: str
     container: int
+    content_depth: int
     unseen: bool
 
 
@@ -66,7 +70,9 @@ def page_blocks(html: str) -> list[Block]:
     for element, text, linked in leaves:
         prose[element.container] += max(0, len(text) - linked) * (element.part in ("none", "content"))
     richest, total = max(prose.values(), default=0), max(1, prose.total())
-    declared = any(element.part == "content" and FURNITURE.isdisjoint(element.ancestry) for element, _, _ in leaves)
+    content = [leaf for leaf, _, _ in leaves if leaf.part == "content" and FURNITURE.isdisjoint(leaf.ancestry)]
+    declared, deepest = bool(content), max((leaf.content_depth for leaf in content), default=0)
+    has_article = any("tag:article" in leaf.ancestry for leaf in content)
     blocks = []
     for element, text, linked in leaves:
         share = prose[element.container]
@@ -75,6 +81,9 @@ def page_blocks(html: str) -> list[Block]:
             f"leaf:{element.tag}",
             f"nearest:{element.part}",
             f"nearest:{element.part}/declared:{declared}/inside:{'part:content' in element.ancestry}",
+            f"innermost_content:{declared and element.content_depth >= deepest}",
+            f"outside_article:{has_article and 'tag:article' not in element.ancestry}",
+            f"furniture:{not FURNITURE.isdisjoint(element.ancestry)}",
             f"prose_share:{4 * share // total}",
             f"richest:{0 < share == richest}",
             f"length:{min(len(text).bit_length(), 9)}",
@@ -92,10 +101,10 @@ class _LeafReader(HTMLParser):
     CDATA_CONTENT_ELEMENTS = ("script", "style", "textarea")
 
     def read(self, html: str) -> list[tuple[_Element, str, int]]:
-        self._open, self._open_tags = [_Element("body", frozenset(), "none", 0, False)], Counter()
+        self._open, self._open_tags = [_Element("body", frozenset(), "none", 0, 0, False)], Counter()
         self._leaves, self._pieces, self._linked, self._in_link, self._containers = [], [], 0, False, 0
         # What the parser still holds after a line break is an unfinished tag or comment, which shows no text.
-        self.feed(f"{html}\n")
+        self.feed(_ENDLESS_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html) + "\n")
         self._end_block()
         return self._leaves
 
@@ -145,7 +154,8 @@ class _LeafReader(HTMLParser):
         part = next(filter(parts.__contains__, PART_WORDS), parent.part)
         self._containers += 1
         container = self._containers if tag in _CONTAINERS else parent.container
-        return _Element(tag, parent.ancestry | {f"tag:{tag}", f"part:{part}"}, part, container, parent.unseen or unseen)
+        ancestry, depth = parent.ancestry | {f"tag:{tag}", f"part:{part}"}, parent.content_depth + ("content" in parts)
+        return _Element(tag, ancestry, part, container, depth, parent.unseen or unseen)
 
     def _push(self, element: _Element) -> None:
         self._open.append(element)

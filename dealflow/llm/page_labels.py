@@ -57,7 +57,8 @@ class PageComposer:
         title = self._line("h1", 3, 12) if self._chance(0.85) else ""
         if title and self._style != "bare" and self._chance(0.2):
             title = self._part("header", title)
-        body = self._line("p", 15, 120) + "".join(self._passage() for _ in range(self._random.randint(0, 10)))
+        body = self._line("span" if self._declared and self._chance(0.1) else "p", *self._lead_words())
+        body += "".join(self._passage() for _ in range(self._random.randint(-2, 10)))
         if self._style != "bare" and self._chance(0.25):
             body = self._part("content", body, "section")
         ending = self._some(self._footer, self._comments, chance=0.2) if self._style != "bare" else ""
@@ -65,9 +66,14 @@ class PageComposer:
             return f"<div>{title}{body}{ending}</div>" if self._chance(0.6) else title + body + ending
         return self._part("content", title + body + ending, self._random.choice(["article", "article", "main"]))
 
+    def _lead_words(self) -> tuple[int, int]:
+        return (1, 10) if self._declared and self._style != "bare" and self._chance(0.2) else (15, 120)
+
     def _passage(self) -> str:
-        kind = self._random.choice(["p"] * 7 + ["short", "heading", "list", "quote", "table", "inset"])
+        kind = self._random.choice(["p"] * 7 + ["loose", "short", "heading", "list", "quote", "table", "inset"])
         match kind:
+            case "loose" if self._declared:
+                return f"<hr>{self._line('span', 5, 120)}<hr>"
             case "short":
                 return self._line(self._random.choice(["p", "p", "pre", "figcaption"]), 1, 8)
             case "heading":
@@ -101,7 +107,8 @@ class PageComposer:
         return self._part("sidebar", self._some(lambda: self._text("h3", 1, 4), self._links, self._teaser, chance=0.7))
 
     def _teaser(self) -> str:
-        return f"<article>{self._blurb()}</article>" if self._style == "semantic" and self._chance(0.3) else self._blurb()
+        as_article = self._style == "semantic" and self._chance(0.3)
+        return f"<article>{self._blurb()}</article>" if as_article else self._blurb()
 
     def _advert(self) -> str:
         return self._part("advert", self._blurb() + self._some(lambda: self._text("a", 1, 4)))
