@@ -37,7 +37,7 @@ class SortedRuns:
         self.buckets = buckets or min(shuffle_partitions(spark), most_buckets)
 
     def add(self, batch: int, hashes: DataFrame) -> DataFrame:
-        """Of ``hashes`` with their ``owner``, store and return those that no earlier batch had, with the least owner."""
+        """Store and return the ``hashes`` that no earlier batch had, each with its least ``owner``."""
         if (stored := self._open(0, batch)) is not None:
             return stored
         # Spark would shuffle this side anyway; a stated number of buckets keeps it from doing so to the runs instead.
