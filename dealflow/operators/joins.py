@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from dealflow.functions.keys import null_salt
 from dealflow.operators.rows import stack_tables
+from dealflow.operators.salting import aggregate_groups, join_groups, store_salted
 from dealflow.operators.skew import group_limit
 from dealflow.sources.scratch import materialize, materialize_all
 
@@ -89,17 +90,16 @@ def mark_members(df: DataFrame, members: DataFrame, *on: str, name: str) -> Data
 
 
 def with_group_aggregates(df: DataFrame, key: str, hot: bool, **aggregates: Column) -> DataFrame:
-    """Give every row the ``aggregates`` of all rows with its non-null ``key``.
+    """Give every row the ``aggregates`` of all rows with its ``key``, or nulls if that is null.
 
     A window does this with one shuffle but gathers each group in one task. If some key is ``hot``, the
     groups are aggregated in parts instead and the results joined back with a salt.
     """
     if hot:
-        df = materialize(df)
-        named = (value.alias(name) for name, value in aggregates.items())
-        groups = materialize(df.groupBy(key).agg(F.count("*").alias("_size"), *named))
-        return join_salted(groups, df, key, "_size").select(*df.columns, *aggregates)
-    return df.withColumns({name: value.over(Window.partitionBy(key)) for name, value in aggregates.items()})
+        salted = store_salted(df)
+        return join_groups(salted, aggregate_groups(salted, key, **aggregates), key).select(*df.columns, *aggregates)
+    group, has_key = Window.partitionBy(key), F.isnotnull(key)
+    return df.withColumns({name: F.when(has_key, value.over(group)) for name, value in aggregates.items()})
 
 
 def _key_set(df: DataFrame, keys: tuple[str, ...]) -> DataFrame:
@@ -107,11 +107,11 @@ def _key_set(df: DataFrame, keys: tuple[str, ...]) -> DataFrame:
 
 
 def _shuffled_afresh(df: DataFrame, keys: tuple[str, ...]) -> DataFrame:
-    """Restate the keys as new columns with the same values.
+    """Drop the rows that cannot match, and restate the keys as new columns with the same values.
 
     A side that was just aggregated by the join key would be joined where it lies, without a shuffle of its
-    own, and that alone stops Spark from splitting the other side's hot key.
+    own, and that alone stops Spark from splitting the other side's hot key. The test for nulls comes first,
+    where the scan can still apply it.
     """
-    for key in keys:
-        df = df.withColumn(key, F.expr(f"greatest(`{key}`, `{key}`)"))
-    return df
+    restated = (f"greatest(`{name}`, `{name}`) AS `{name}`" if name in keys else f"`{name}`" for name in df.columns)
+    return df.filter(" AND ".join(f"`{key}` IS NOT NULL" for key in keys)).selectExpr(*restated)

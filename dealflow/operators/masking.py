@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from dealflow.operators.joins import enrich
 from dealflow.operators.ranking import positions_in_blocks
 from dealflow.operators.rows import conform
+from dealflow.operators.salting import aggregate_groups, join_groups, store_salted
+from dealflow.operators.skew import is_small
 from dealflow.session import shuffle_partitions
 
 Domains = Mapping[str, Sequence[str]]
@@ -52,11 +54,27 @@ def dictionary(tokens: DataFrame, domain: str) -> DataFrame:
     return tokens.filter(F.col("domain_name") == domain).select("original", "token")
 
 
-def mask_ids(df: DataFrame, domains: Domains, tokens: DataFrame) -> DataFrame:
-    """Replace the domains' columns by their tokens. Null stays null, and no row is added or lost."""
-    masked = df
-    for domain, columns in domains.items():
-        for column in columns:
-            masked = enrich(masked, dictionary(tokens, domain).toDF(column, "_token"), column)
-            masked = masked.drop(column).withColumnRenamed("_token", column)
+def mask_ids(df: DataFrame, domains: Domains, tokens: DataFrame, entities: Sequence[Sequence[str]] = ()) -> DataFrame:
+    """Replace the domains' columns by their stored ``tokens``. Null stays null, and no row is added or lost.
+
+    Few tokens are broadcast. Otherwise ``df`` is shuffled, with a salt, once for each of the ``entities``: the
+    groups of columns that describe one thing, such as a company's URL, key and name. Any other column is its own.
+    """
+    domain_of = {column: domain for domain, columns in domains.items() for column in columns}
+    if is_small(tokens):
+        return _look_up(df, domain_of, F.broadcast(tokens)).select(*df.columns)
+    masked = salted = store_salted(df)
+    for columns in (*entities, *([name] for name in domain_of if not any(name in group for group in entities))):
+        identity = F.struct(*columns)
+        distinct = aggregate_groups(salted.withColumn("_identity", identity), "_identity").select("*", "_identity.*")
+        replacements = _look_up(distinct, {name: domain_of[name] for name in columns}, tokens, "_identity")
+        rows = masked.withColumns({"_identity": identity, "_next_salt": F.col("_salt")}).drop(*columns)
+        masked = join_groups(rows, replacements, "_identity").withColumnRenamed("_next_salt", "_salt")
     return masked.select(*df.columns)
+
+
+def _look_up(df: DataFrame, domain_of: Mapping[str, str], tokens: DataFrame, spread_by: str | None = None) -> DataFrame:
+    for column, domain in domain_of.items():
+        df = enrich(df, dictionary(tokens, domain).toDF(column, "_token"), column, salt_nulls_by=spread_by)
+        df = df.drop(column).withColumnRenamed("_token", column)
+    return df

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from dealflow.functions.flags import any_null
 from dealflow.operators.ranking import with_positions
+from dealflow.operators.skew import is_small
 
 Levels = Sequence[Sequence[str]]
 
@@ -46,10 +47,11 @@ def level_medians(df: DataFrame, value: str, levels: Levels, approximate: bool =
 def with_first_median(df: DataFrame, medians: DataFrame, levels: Levels) -> DataFrame:
     """Add the ``median`` and ``level`` of the first level at which the row's group has one, else nulls.
 
-    ``medians`` is a result of ``level_medians``. It is read once per level, so pass a stored one.
+    ``medians`` is a result of ``level_medians``. It is read once per level, so pass a stored one. Its groups
+    are few and skewed, so it is broadcast once its size is checked, and ``df`` is not shuffled at all.
     """
     found = [f"_level_{number}" for number in range(1, len(levels) + 1)]
-    matched = df
+    matched, medians = df, F.broadcast(medians) if is_small(medians) else medians
     for number, (level, name) in enumerate(zip(levels, found), 1):
         own = medians.filter(F.col("level") == number)
         matched = matched.join(own.select(*level, F.struct("median", "level").alias(name)), list(level), "left")

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dealflow.functions.measures import distinct_sketch
-from dealflow.operators.joins import join_required
+from dealflow.operators.joins import exclude_members
 from dealflow.operators.rows import conform, count_copies, label_rows, repeat_rows, stack_tables, tag
+from dealflow.operators.salting import aggregate_groups, join_groups, store_salted
 from dealflow.sources.scratch import materialize
 
 _COLUMN = ("table_name", "column_no")
@@ -124,16 +125,22 @@ def duplicate_rows(df: DataFrame) -> DataFrame:
 
 
 def duplicate_keys(df: DataFrame, key: str) -> DataFrame:
-    """Every row whose ``key``, null included, occurs more than once, with the number of ``key_rows``."""
-    repeated = df.groupBy(key).agg(F.count("*").alias("key_rows")).filter("key_rows > 1")
-    return _join_with_nulls_equal(df, materialize(repeated), key)
+    """Every row whose ``key``, null included, occurs more than once.
+
+    ``key_rows`` counts the rows with that key, and ``key_versions`` the different ones among them.
+    """
+    versions = store_salted(count_copies(df).withColumn("_key", F.struct(key)))
+    keys = aggregate_groups(versions, "_key", key_rows=F.sum("copies"), key_versions=F.count("*"))
+    sharing = join_groups(versions, keys.filter(F.col("key_rows") > 1), "_key", "inner")
+    return repeat_rows(sharing.drop("_key"), "copies").select(*df.columns, "key_rows", "key_versions")
 
 
-def with_key_versions(df: DataFrame, key: str) -> DataFrame:
-    """Add ``key_versions``, the number of different rows that have the row's ``key``."""
-    return _join_with_nulls_equal(df, df.distinct().groupBy(key).agg(F.count("*").alias("key_versions")), key)
+def clashing_keys(df: DataFrame, key: str) -> DataFrame:
+    """``duplicate_keys``, or no rows if the only ones that share a key are exact copies."""
+    sharing = materialize(duplicate_keys(df, key))
+    return sharing.limit(0) if sharing.filter(F.col("key_versions") > 1).isEmpty() else sharing
 
 
-def _join_with_nulls_equal(df: DataFrame, per_key: DataFrame, key: str) -> DataFrame:
-    boxed = F.struct(key)
-    return join_required(df.withColumn("_key", boxed), per_key.withColumn("_key", boxed).drop(key), "_key").drop("_key")
+def dangling_values(df: DataFrame, column: str, targets: DataFrame) -> DataFrame:
+    """Each non-null value of ``column`` that the single column of ``targets`` lacks, with its ``copies``."""
+    return exclude_members(count_copies(df.select(column).dropna()), targets.toDF(column), column)

@@ -13,8 +13,8 @@ from dealflow.sources import files
 GROUP_LIMIT_SETTING = "spark.dealflow.maxGroupRows"
 DEFAULT_GROUP_LIMIT = 100_000
 
-# Files below this many bytes per permitted row are less than one task's share, however they are grouped.
-_BYTES_PER_ROW = 64
+# Beyond this many files, reading their footers one by one is slower than a job.
+_MAX_FOOTERS = 64
 
 # Group sizes are estimated so that a group at the limit shows this many rows, which is right to about 3%.
 _ROWS_SEEN_AT_LIMIT = 1_000
@@ -28,12 +28,12 @@ def group_limit(spark: SparkSession) -> int:
 
 
 def is_small(df: DataFrame) -> bool:
-    """Whether all the files behind ``df`` together are known to be too small to need spreading."""
-    max_bytes, so_far = group_limit(df.sparkSession) * _BYTES_PER_ROW, 0
-    for so_far in accumulate(files.input_sizes(df)):
-        if so_far > max_bytes:
-            break
-    return 0 < so_far <= max_bytes
+    """Whether the files behind ``df`` are known to hold at most ``group_limit`` rows together."""
+    spark, uris = df.sparkSession, df.inputFiles()
+    if not 0 < len(uris) <= _MAX_FOOTERS or not all(uri.endswith(".parquet") for uri in uris):
+        return False
+    limit = group_limit(spark)
+    return all(rows <= limit for rows in accumulate(files.parquet_rows(spark, uri) for uri in uris))
 
 
 def has_hot_group(df: DataFrame, *keys: str) -> bool:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dealflow.config import PURCHASE, StudyConfig
@@ -18,6 +18,15 @@ MASK_DOMAINS = {
     "deal": ("deal_id",),
 }
 
+# The masked columns that together describe the target, and those that describe the investor.
+MASK_ENTITIES = (("company_url", "target_id", "target_name"), ("investor_id", "investor_name"))
+
+
+def deal_id() -> Column:
+    """A round's own identifier, or the target and year of a purchase."""
+    is_purchase = F.col("deal_kind") == PURCHASE
+    return F.when(is_purchase, composite_key("org_uuid", "deal_year")).otherwise(F.col("deal_uuid"))
+
 
 def in_scope(deals: DataFrame, universe: DataFrame, config: StudyConfig) -> DataFrame:
     """The deals of the study's companies in the reported years."""
@@ -34,7 +43,7 @@ def build_fact(imputed: DataFrame, universe: DataFrame) -> DataFrame:
     is_purchase = F.col("deal_kind") == PURCHASE
     labelled = join_required(imputed, universe.select("profile_url", "application_code"), "profile_url")
     return labelled.select(
-        F.when(is_purchase, composite_key("org_uuid", "deal_year")).otherwise(F.col("deal_uuid")).alias("deal_id"),
+        deal_id().alias("deal_id"),
         "deal_year",
         "deal_kind",
         F.col("investment_type").alias("stage"),

@@ -10,8 +10,9 @@ from dealflow.functions.geography import investor_region
 from dealflow.functions.measures import to_millions, total
 from dealflow.operators.cooccurrence import repeated_pairs
 from dealflow.operators.graphs import climb_to_roots
-from dealflow.operators.joins import enrich, join_required
-from dealflow.operators.rows import conform
+from dealflow.operators.joins import enrich
+from dealflow.operators.rows import conform, count_copies
+from dealflow.operators.salting import aggregate_groups, join_groups, store_salted
 from dealflow.plans.parties import investor_profiles
 
 
@@ -63,12 +64,13 @@ def ultimate_owner_flows(
 
 def _money_per_investor(funding_rounds: DataFrame, investments: DataFrame) -> DataFrame:
     amounts = funding_rounds.groupBy("round_uuid").agg(F.max("raised_amount_usd").alias("amount"))
-    sizes = investments.groupBy("round_uuid").count()
-    shares = conform(amounts.join(sizes, "round_uuid"), "round_uuid", share=F.col("amount") / F.col("count"))
+    entries = store_salted(count_copies(investments.select("round_uuid", "investor_uuid")))
+    rounds = aggregate_groups(entries, "round_uuid", size=F.sum("copies")).join(amounts, "round_uuid")
+    invested = F.col("amount") / F.col("size") * F.col("copies")
     return (
-        join_required(investments, shares, "round_uuid")
+        join_groups(entries, rounds, "round_uuid", "inner")
         .groupBy("investor_uuid")
-        .agg(F.count("*").alias("entries"), F.sum("share").alias("invested"))
+        .agg(F.sum("copies").alias("entries"), F.sum(invested).alias("invested"))
     )
 
 

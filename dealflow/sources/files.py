@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
@@ -34,11 +33,31 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location) and file_system.getFileStatus(location).isDirectory()
 
 
-def input_sizes(df: DataFrame) -> Iterator[int]:
-    """The bytes of each file that ``df`` reads, looked up only as far as the caller iterates."""
-    for uri in df.inputFiles():
-        file_system, location = _locate(df.sparkSession, unquote(uri))
-        yield file_system.getFileStatus(location).getLen()
+def count_files(spark: SparkSession, folder: str) -> int:
+    """How many files lie below ``folder``, without fetching their names."""
+    file_system, location = _locate(spark, folder)
+    return file_system.getContentSummary(location).getFileCount()
+
+
+def move(spark: SparkSession, path: str, target: str) -> None:
+    """Rename ``path`` to a ``target`` that does not exist yet."""
+    (file_system, source), (_, destination) = _locate(spark, path), _locate(spark, target)
+    file_system.mkdirs(destination.getParent())
+    if file_system.exists(destination) or not file_system.rename(source, destination):
+        raise OSError(f"cannot move {path} to {target}")
+
+
+def parquet_rows(spark: SparkSession, uri: str) -> int:
+    """The rows of a Parquet file, from its footer."""
+    _, location = _locate(spark, unquote(uri))
+    source = getattr(spark._jvm, "org.apache.parquet.hadoop.util.HadoopInputFile")
+    reader = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader").open(
+        source.fromPath(location, spark._jsc.hadoopConfiguration())
+    )
+    try:
+        return reader.getRecordCount()
+    finally:
+        reader.close()
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
@@ -67,8 +86,8 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
-class TemporaryFolder:
-    """A folder that this run creates and that lasts, at most, until the application ends.
+class OwnFolder:
+    """A folder that this run creates, and may therefore remove again.
 
     A path that already exists is refused, so nothing but the run's own files can ever be removed.
     """
@@ -79,8 +98,18 @@ class TemporaryFolder:
         if self._file_system.exists(self._location):
             raise FileExistsError(path)
         self._file_system.mkdirs(self._location)
-        self._file_system.deleteOnExit(self._location)
 
     def remove(self) -> None:
         self._file_system.delete(self._location, True)
+
+
+class TemporaryFolder(OwnFolder):
+    """An ``OwnFolder`` that lasts, at most, until the application ends."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        super().__init__(spark, path)
+        self._file_system.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        super().remove()
         self._file_system.cancelDeleteOnExit(self._location)

@@ -40,6 +40,7 @@ def test_filters_reach_the_scans(spark, sample_dir):
     large = run_reports(Tables(spark, sample_dir)["masked_deals"], [LARGE], DEFAULT_CONFIG)
     assert "GreaterThan(disclosed_value,100.0)" in planned(large)
     assert "EqualTo(target_region,USA)" in planned(reports.market_reach(spark, sample_dir))
+    assert "PushedFilters: [IsNotNull(org_uuid)]" in planned(deals.venture_deals_a(spark, sample_dir))
     assert "GreaterThanOrEqual(acquired_on,2013-01-01)" in planned(deals.acquisitions_a(spark, sample_dir))
     assert "LessThan(announced_on,2020-01-01)" in planned(flows.topic_venture_flows(spark, sample_dir))
 
