@@ -1,7 +1,7 @@
 """Ad-hoc cross-tabulations of the published deal table, for questions that no standing report answers.
 
-``factors`` label the lines and ``columns`` the headings. Both must be label columns such as region, stage,
-country or year, not identifiers.
+``factors`` label the lines, and may be any columns. ``columns`` give the headings, so they must be labels such as
+region, stage, country or year, not identifiers.
 """
 
 from __future__ import annotations

@@ -1,7 +1,7 @@
 """Cross-tabulations: long, so that their schema does not depend on the data, or wide for reading.
 
-Factors and column keys are labels such as regions, stages and years. The number of cells is bounded by
-those label sets, however many rows are aggregated into them.
+Column keys are labels such as stages and years, and only those headings are ever gathered. The factors that
+make up the lines may have any number of values.
 """
 
 from __future__ import annotations
@@ -22,7 +22,8 @@ def tabulate(df: DataFrame, factors: Sequence[str], column: str, **measures: Col
     """
     labelled = df.dropna(subset=[*factors, column])
     cells = labelled.groupBy(*factors, column).agg(*(value.alias(name) for name, value in measures.items()))
-    return fill_grid(cells, factors, column)
+    cells = materialize(cells)
+    return fill_grid(cells, factors, column, cells.agg(F.collect_set(column)).scalar())
 
 
 def pivot_table(df: DataFrame, factors: Sequence[str], columns: Sequence[str], measure: Column) -> DataFrame:
@@ -37,18 +38,10 @@ def pivot_table(df: DataFrame, factors: Sequence[str], columns: Sequence[str], m
     return headed.groupBy(*factors).pivot("_heading").agg(F.first("_value")).orderBy(*factors)
 
 
-def fill_grid(cells: DataFrame, factors: Sequence[str], column: str, per: Sequence[str] = ()) -> DataFrame:
-    """Add zero cells so that each combination of ``factors`` has every observed value of ``column``.
-
-    ``per`` names the columns that separate several tables in ``cells``; each gets a grid of its own.
-    """
-    lines = [*per, *factors]
+def fill_grid(cells: DataFrame, lines: Sequence[str], column: str, headings: Column) -> DataFrame:
+    """Add zero cells so that each combination of ``lines`` has every value of ``column`` in the array ``headings``."""
     measures = [name for name in cells.columns if name not in (*lines, column)]
-    tables = cells.groupBy(*per).agg(
-        F.collect_set(column).alias("_headings"), F.collect_list(F.struct(*factors, column, *measures)).alias("_cells")
-    )
-    headed = tables.select(*per, "_headings", F.inline("_cells"))
-    by_line = headed.groupBy(*lines).agg(
+    by_line = cells.withColumn("_headings", headings).groupBy(*lines).agg(
         F.first("_headings").alias("_headings"),
         F.map_from_entries(F.collect_list(F.struct(column, F.struct(*measures)))).alias("_cells"),
     )

@@ -147,8 +147,10 @@ def run_reports(fact: DataFrame, report_sets: Sequence[ReportSet], config: Study
         )
     )
     tables = F.array(*map(_named_values, layouts))[F.col("layout")]
+    # The cells of one layout are bounded by the sets of regions, flags, codes and years.
+    years = F.collect_set("deal_year").over(Window.partitionBy("layout"))
     return (
-        fill_grid(cells, lines, "deal_year", per=["layout"])
+        fill_grid(cells, ["layout", *lines], "deal_year", years)
         .select(F.inline(tables), *lines, "deal_year")
         .select("report_set", "report_name", *lines, "deal_year", "cell_value")
     )

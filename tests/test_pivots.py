@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from dealflow.functions.measures import total
 from dealflow.operators.pivots import pivot_table, tabulate, widen
-from tests.support import assert_same_rows, frame
+from tests.support import assert_same_rows, frame, planned, settings
 
 SCHEMA = "region string, source int, year int, value double"
 FACTORS = ["region", "source"]
@@ -55,3 +55,13 @@ def test_under_two_headings_only_the_last_is_filled_with_zeros(spark):
 
 def test_no_rows_give_no_cells(spark):
     assert cells_of(spark, []).isEmpty()
+
+
+def test_a_pivot_by_company_keeps_its_cells_spread_over_the_tasks(spark):
+    deals = spark.range(6_000).selectExpr("id % 3000 AS company_url", "int(2015 + id % 7) AS deal_year", "1d AS value")
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        cells = tabulate(deals, ["company_url"], "deal_year", value=total("value"))
+        tasks = cells.groupBy(F.spark_partition_id()).agg(F.count("*"), F.sum("value")).collect()
+    assert [sum(row[column] for row in tasks) for column in (1, 2)] == [3_000 * 7, 6_000]
+    assert max(row[1] for row in tasks) < 3_000 * 7 / 6
+    assert not any("collect_list" in line and "keys=[]" in line for line in planned(cells).splitlines())
