@@ -1,9 +1,8 @@
 """Matching source B's companies to source A's organizations, as the hand-made crosswalk teaches.
 
-Candidates come from clues: a name, a name with one slip, a web host, or several of these together. A clue
-proposes an organization only if it singles that organization out. One that many share, such as a hosting
-site, proves nothing alone and counts through the narrower clues that contain it. No two groups of records
-are ever compared pair by pair, and a logistic regression then weighs each proposal.
+Candidates come from clues: a name, a name with one slip, its first word or a web host. All organizations that
+share a clue with a company are proposed for it. Where they are many, as on a hosting site, ``blocking`` narrows them
+down by country and description instead. A logistic regression then weighs each proposal.
 """
 
 from __future__ import annotations
@@ -13,8 +12,9 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dealflow.functions.flags import any_null, flag
+from dealflow.functions.flags import flag
 from dealflow.functions.text import fold_case, web_host
+from dealflow.learning.blocking import candidates
 from dealflow.learning.descriptions import words
 from dealflow.learning.holdout import TEST, is_test, number_held_out
 from dealflow.operators.joins import enrich, exclude_members, join_required, keep_members, mark_members
@@ -25,19 +25,8 @@ from dealflow.sources.scratch import materialize, materialize_all
 # Legal forms, which the vendors add to a name or leave off at will.
 LEGAL_FORMS = ("ag", "bv", "co", "corp", "gmbh", "inc", "llc", "ltd", "plc", "pte", "sa", "sas")
 
-# The details that must all be equal for each kind of clue. The lead is a name's first word.
-EXACT_CLUES = {
-    "name": ("name",),
-    "host": ("host",),
-    "lead": ("lead",),
-    "name_host": ("name", "host"),
-    "name_country": ("name", "country"),
-    "name_slogan": ("name", "slogan"),
-    "everything": ("name", "host", "country", "slogan"),
-}
-
-# A slip is looked for in leads of up to this length; anything longer is no word that someone typed.
-LONGEST_TYPED_WORD = 40
+# A name is cut into this many segments. A slip falls into one of them and leaves the others as they were.
+NAME_SEGMENTS = 4
 
 CREDIBLE_SCORE = 0.5
 RIDGE_PENALTY = 0.01
@@ -46,11 +35,12 @@ MAX_ITERATIONS = 20
 
 def suggest_links(organizations: DataFrame, b_companies: DataFrame, crosswalk: DataFrame) -> DataFrame:
     """The likeliest organization and its ``score`` for each unlinked and each held-out company, or nulls."""
-    a_records, b_records = materialize_all(_a_records(organizations), _b_records(b_companies))
     partnered = keep_members(crosswalk, organizations, "profile_url")
+    taught = materialize(_training_links(partnered, b_companies))
+    countries = _country_codes(taught, organizations, b_companies)
+    a_records, b_records = materialize_all(_a_records(organizations), _b_records(b_companies, countries))
     proposals = _compare(_propose(a_records, b_records), a_records, b_records)
-    labelled = materialize(_with_verdicts(proposals, _training_links(partnered, b_companies)))
-    best = greatest_per_key(_score(_with_country_evidence(labelled)), ["company_id"], ["score"])
+    best = greatest_per_key(_score(materialize(_with_verdicts(proposals, taught))), ["company_id"], ["score"])
 
     companies = mark_members(b_companies.select("company_id"), partnered, "company_id", name="linked")
     wanted = conform(
@@ -78,6 +68,16 @@ def _training_links(crosswalk: DataFrame, b_companies: DataFrame) -> DataFrame:
     return exclude_members(crosswalk.filter(~held_out), b_companies.filter(held_out), "registry_id")
 
 
+def _country_codes(links: DataFrame, organizations: DataFrame, b_companies: DataFrame) -> DataFrame:
+    """For each of source B's own ``nation`` codes, the ``country`` that source A most often gives its companies."""
+    nations = conform(b_companies, "company_id", nation=F.upper("nation_code"))
+    by_url = join_required(links.select("company_id", "profile_url").distinct(), nations, "company_id")
+    countries = conform(organizations, "profile_url", country=F.upper("country_code")).distinct()
+    seen = join_required(by_url.groupBy("profile_url", "nation").count(), countries, "profile_url").dropna()
+    pairs = seen.groupBy("nation", "country").agg(F.sum("count").alias("links"))
+    return greatest_per_key(pairs, ["nation"], ["links"]).drop("links")
+
+
 def _a_records(organizations: DataFrame) -> DataFrame:
     return conform(
         organizations,
@@ -91,13 +91,13 @@ def _a_records(organizations: DataFrame) -> DataFrame:
     )
 
 
-def _b_records(b_companies: DataFrame) -> DataFrame:
+def _b_records(b_companies: DataFrame, countries: DataFrame) -> DataFrame:
     return conform(
-        b_companies,
+        enrich(b_companies.withColumn("nation", F.upper("nation_code")), countries, "nation"),
         "company_id",
         names=_bare_names("company_name", "alias_name", "legal_name"),
         host=web_host("website"),
-        country=F.upper("nation_code"),
+        country="country",
         slogan=F.xxhash64(fold_case(F.trim("busdesc_short"))),
         words=words("busdesc_short", "business_desc"),
     )
@@ -113,58 +113,66 @@ def _bare_name(column: str) -> Column:
     return F.nullif(F.regexp_replace(spaced, rf"(?: (?:{'|'.join(LEGAL_FORMS)})\b)++$", ""), F.lit(""))
 
 
-def _clues(records: DataFrame, key: str) -> DataFrame:
-    """Each record's clues, as a ``kind`` and the hash of what the record says of that kind."""
-    named = records.select(key, "host", "country", "slogan", F.explode_outer("names").alias("name"))
-    named = named.withColumn("lead", F.substring_index("name", " ", 1))
-    stated = [
-        F.when(~any_null(*parts), F.struct(F.lit(kind).alias("kind"), F.xxhash64(*parts).alias("clue")))
-        for kind, parts in EXACT_CLUES.items()
-    ]
-    exact = named.select(key, F.inline(F.array(*stated))).dropna()
+def _propose(a_records: DataFrame, b_records: DataFrame) -> DataFrame:
+    """Each company's candidates. ``by_name`` and ``by_host`` are 1 over the organizations that share that clue."""
+    found = candidates(
+        _searchable(b_records, "company_id", length_slips=(-1, 0, 1)), _searchable(a_records, "org_uuid", (0,))
+    )
+    rarity = {kind: F.max(F.when(F.col("kind") == kind, 1 / F.col("sharers"))) for kind in ("name", "host")}
+    pairs = found.groupBy(F.col("asker").alias("company_id"), F.col("member").alias("org_uuid"))
+    return pairs.agg(*(value.alias(f"by_{kind}") for kind, value in rarity.items()))
 
-    # Two spellings that are one slip apart agree once at most one letter is left out of each. Place 0 keeps all.
-    typed = named.filter(F.length("lead") <= LONGEST_TYPED_WORD)
-    places = typed.withColumn("place", F.explode(F.sequence(F.lit(0), F.length("lead"))))
-    shortened = F.concat(F.left("name", F.col("place") - 1), F.substr("name", F.col("place") + 1))
-    return exact.unionByName(conform(places, key, kind=F.lit("slip"), clue=F.xxhash64(shortened)))
 
+def _searchable(records: DataFrame, key: str, length_slips: tuple[int, ...]) -> DataFrame:
+    """The records in the shape that ``candidates`` takes."""
 
-def _propose(a_records: DataFrame, b_records: DataFrame) -> DataFrame:
-    """The organizations that each company's clues single out, and whether its name or host alone did."""
-    # Holders are compared by hash, which keeps this largest aggregation on fixed-width rows.
-    holders = a_records.withColumn("holder", F.xxhash64("org_uuid"))
-    telling = (
-        _clues(holders, "holder")
-        .groupBy("kind", "clue")
-        .agg(F.min("holder").alias("holder"), F.max("holder").alias("last_holder"))
-        .filter(F.col("holder") == F.col("last_holder"))
-    )
-    proposals = (
-        join_required(_clues(b_records, "company_id"), telling, "kind", "clue")
-        .groupBy("company_id", "holder")
-        .agg(*(F.bool_or(F.col("kind") == kind).alias(f"by_{kind}") for kind in ("name", "host")))
+    def clue(kind: str, *parts: Column) -> Column:
+        return F.struct(F.lit(kind).alias("kind"), F.xxhash64(F.lit(kind), *parts).alias("block"))
+
+    def name_clues(name: Column) -> Column:
+        # The other spelling may be a letter longer or shorter. Gaps overlap by one, for two letters swapped.
+        def without_segment(place: Column) -> Column:
+            length, segment = F.length(name) + place["slip"], place["segment"]
+            start, end = (F.floor(length * cut / NAME_SEGMENTS).cast("int") for cut in (segment, segment + 1))
+            return clue("slip", length, segment, F.left(name, start), F.right(name, length - end - 1))
+
+        places = F.expr(f"array({', '.join(gaps)})")
+        whole = F.array(clue("name", name), clue("lead", F.substring_index(name, " ", 1)))
+        return F.concat(whole, F.transform(places, without_segment))
+
+    def details(kind: str, values: Column | str) -> Column:
+        return F.transform(F.array_compact(values), lambda value: F.xxhash64(F.lit(kind), value))
+
+    gaps = [f"struct({slip} AS slip, {part} AS segment)" for slip in length_slips for part in range(NAME_SEGMENTS)]
+    hosts = F.transform(F.array_compact(F.array("host")), lambda host: clue("host", host))
+    single = (details(name, F.array(name)) for name in ("host", "country", "slogan"))
+    return conform(
+        records,
+        key=key,
+        clues=F.array_union(F.flatten(F.transform("names", name_clues)), hosts),
+        details=F.concat(*single, details("name", "names"), details("word", "words")),
     )
-    return join_required(proposals, holders.select("holder", "org_uuid"), "holder").drop("holder")
 
 
 def _compare(proposals: DataFrame, a_records: DataFrame, b_records: DataFrame) -> DataFrame:
     """Describe each proposal by an array of ``evidence``, every entry between 0 and 1."""
-    details = F.struct("names", "host", "words")
-    a_side = conform(a_records, "org_uuid", "profile_url", a_country="country", a=details)
-    b_side = conform(b_records, "company_id", b_country="country", b=details)
+    details = F.struct("names", "host", "country", "words")
+    a_side = conform(a_records, "org_uuid", "profile_url", a=details)
+    b_side = conform(b_records, "company_id", b=details)
     pairs = join_required(join_required(proposals, a_side, "org_uuid"), b_side, "company_id")
     common_words = F.size(F.array_intersect("a.words", "b.words"))
     evidence = [
-        flag(F.col("by_name")),
-        flag(F.col("by_host")),
+        F.col("by_name"),
+        F.col("by_host"),
+        flag(F.col("a.country") == F.col("b.country")),
+        flag(F.col("a.country") != F.col("b.country")),
         F.array_max(F.transform("b.names", lambda name: _similarity(name, F.get("a.names", 0)))),
         1 - _similarity(F.col("a.host"), F.col("b.host")),
         flag(F.contains("a.host", "b.host") | F.contains("b.host", "a.host")),
         F.try_divide(common_words, F.size("a.words") + F.size("b.words") - common_words),
     ]
     filled = [F.coalesce(entry.cast("double"), F.lit(0.0)) for entry in evidence]
-    return conform(pairs, "company_id", "org_uuid", "profile_url", "a_country", "b_country", evidence=F.array(*filled))
+    return conform(pairs, "company_id", "org_uuid", "profile_url", evidence=F.array(*filled))
 
 
 def _similarity(first: Column, second: Column) -> Column:
@@ -178,15 +186,6 @@ def _with_verdicts(proposals: DataFrame, links: DataFrame) -> DataFrame:
     return conform(marked, *proposals.columns, label=F.when(F.col("taught"), F.col("right").cast("double")))
 
 
-def _with_country_evidence(proposals: DataFrame) -> DataFrame:
-    """Add whether the countries agree or clash. Source B's own codes are learnt from the confirmed proposals."""
-    seen = proposals.filter("label = 1").groupBy("b_country", F.col("a_country").alias("usual")).count().dropna()
-    codes = greatest_per_key(seen, ["b_country"], ["count"]).drop("count")
-    agrees = F.col("a_country") == F.col("usual")
-    evidence = F.concat("evidence", F.array(flag(agrees), flag(~agrees)))
-    return enrich(proposals, codes, "b_country").withColumn("evidence", evidence)
-
-
 def _score(proposals: DataFrame) -> DataFrame:
     """Each proposal's probability of being a link, learnt from those that have a label."""
     (share_right,) = proposals.agg(F.avg("label")).first()

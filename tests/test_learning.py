@@ -11,9 +11,11 @@ import pyarrow.parquet as pq
 import pytest
 
 from dealflow.crosscheck import statement
-from dealflow.learning import jobs
+from dealflow.learning import descriptions, jobs
+from dealflow.learning.blocking import candidates
 from dealflow.session import concurrently
-from tests.support import RECORDED, assert_same_rows, rows_of, run_sql
+from dealflow.sources.schemas import SCHEMAS
+from tests.support import RECORDED, assert_same_rows, frame, rows_of, run_sql
 
 
 def load(data_dir, name):
@@ -104,6 +106,58 @@ def test_listed_companies_outscore_others_without_their_labels_being_seen(spark,
     assert_same_rows(out.read("topic_scores_quality"), [(len(listed), len(unlisted), wins)])
 
 
+def test_with_more_examples_the_text_models_reach_their_higher_marks(spark, data_root, out):
+    learners = jobs.learn_application_codes, jobs.learn_topic_scores
+    concurrently(spark, [lambda job=job: job(spark, str(data_root / "sf0.1"), out_dir=out.root) for job in learners])
+    codes, topic = out.read("suggested_codes_quality").first(), out.read("topic_scores_quality").first()
+    assert codes.test_rows >= 500 and codes.accuracy >= 0.6
+    assert topic.listed_rows >= 250 and topic.area_under_roc >= 0.75
+
+
+def test_a_rare_word_counts_however_many_commoner_ones_there_are(spark):
+    filler = " ".join(f"w{number}" for number in range(70_000))
+    texts = {"a": f"{filler} lidar", "b": f"{filler} lidar", "c": f"{filler} bakery", "d": f"{filler} bakery"}
+    rows = [
+        {"org_uuid": key, "profile_url": key, "primary_role": "company", "long_description": text}
+        for key, text in (texts | {"x0": "Lidar", "y0": "Bakery"}).items()
+    ]
+    listed = frame(spark, SCHEMAS["expert_lists"], [("v1", "a"), ("v1", "b")])
+    scores = descriptions.score_topic(frame(spark, SCHEMAS["organizations"], rows), listed)
+    tested = dict(rows_of(scores.filter("split_name = 'test'"), "org_uuid", "topic_score"))
+    assert tested == pytest.approx({"x0": 0.75, "y0": 0.25})
+
+
+def test_namesakes_and_slips_are_resolved(spark, sample_dir, deliver):
+    # The companies are made up for the test. Each case has source A's records, the right one first, and B's record.
+    lidar, bread, long_word = "Builds lidar rigs for harbour cranes", "Bakes sourdough and croissants", "qzx" * 14
+    cases = [
+        ([("Zorvane", "USA", lidar), ("Zorvane", "FRA", bread)], ("Zorvane Inc", "US", lidar)),
+        ([("Plimsor", "CHN", lidar), ("Plimsor", "USA", lidar)], ("Plimsor", "CH", lidar)),
+        ([("Vexwick", "USA", lidar)] + [("Vexwick", "USA", bread)] * 30, ("Vexwick", "US", lidar)),
+        ([("Yarrowq", "CHN", bread)] + [("Yarrowq", "USA", bread)] * 30, ("Yarrowq", "CH", bread)),
+        ([("Jubrik Photonics", "USA", lidar), ("Jubrik Foods", "USA", bread)], ("Jubrik Photnics", "US", lidar)),
+        ([(f"a{long_word}", "USA", lidar)], (f"b{long_word}", "US", lidar)),
+    ]
+    tables = {name: load(sample_dir, name) for name in ("organizations", "b_companies", "crosswalk")}
+    for number, (a_records, b_record) in enumerate(cases, 1):
+        for place, record in enumerate(a_records):
+            columns = ["org_uuid", "org_name", "country_code", "long_description"]
+            tables["organizations"].append(dict(zip(columns, (f"case-{number}-{place}", *record))))
+        columns = ["company_id", "company_name", "nation_code", "business_desc"]
+        tables["b_companies"].append(dict(zip(columns, (-number, *b_record))))
+    links = jobs.learn_company_links(spark, deliver(**tables)).filter("company_id < 0")
+    assert dict(rows_of(links, "company_id", "org_uuid")) == {-n: f"case-{n}-0" for n in range(1, len(cases) + 1)}
+
+
+def test_a_block_with_a_third_of_the_records_is_split_rather_than_paired_up(spark):
+    records = spark.range(1_800).selectExpr(
+        "id AS key",
+        "array(struct('host' AS kind, if(id < 600, -1, id) AS block)) AS clues",
+        "array(0L, 1000 + id % 25, 2000 + id div 25) AS details",
+    )
+    assert_same_rows(candidates(records, records).select("asker", "member"), [(key, key) for key in range(1_800)])
+
+
 def test_amounts_beat_the_median_without_seeing_the_held_out_ones(spark, sample_dir, out, deliver):
     inflated = [
         row | {"raised_amount_usd": row["raised_amount_usd"] * 7}
