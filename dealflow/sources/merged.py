@@ -1,18 +1,23 @@
-"""A stored table that takes in one batch after another without being rewritten for each."""
+"""A stored table that takes in one batch after another without being rewritten, or read whole, for each."""
 
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Set
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from dealflow.operators.skew import group_limit
 from dealflow.sources import files
 from dealflow.sources.outputs import OutputFolder
+from dealflow.sources.scratch import materialize, scratch_scope
 
 PARTS_PER_COMPACTION = 8
 
+_MAX_BUCKET_BITS = 16
 _PART = re.compile(r"batches-(\d+)-(\d+)\.parquet")
+_BUCKET = re.compile(r"bucket=(\d+)")
 
 
 class MergedTable:
@@ -21,18 +26,26 @@ class MergedTable:
     A dataset counts once Spark has marked it complete, so a stopped write leaves the table as it was, and a
     batch number that is already there is not written again, so a replay changes nothing. Every eight batches
     are compacted into one part, every eight such parts into one, and so on. Both the parts to read and the
-    times that a row is rewritten therefore grow only logarithmically. Superseded parts are left to the
-    store's retention policy. One writer at a time.
+    times that a row is rewritten therefore grow only logarithmically.
+
+    A writer removes the parts that it made itself one batch after they are superseded. Those of an earlier run
+    are left to the store's retention policy. One writer at a time.
 
     Args:
         merge: Reduces rows to one per key. Applying it to some of them first must not change its result.
+        key: The column by which batches look rows up. Each part is cut into as many hash buckets of it as its
+            size calls for, so that a batch reads only those that it touches.
     """
 
-    def __init__(self, folder: OutputFolder, schema: str, merge: Callable[[DataFrame], DataFrame]) -> None:
+    def __init__(
+        self, folder: OutputFolder, schema: str, merge: Callable[[DataFrame], DataFrame], key: str | None = None
+    ) -> None:
         self.spark = folder.spark
         self.folder = folder
         self.schema = schema
         self.merge = merge
+        self.key = key
+        self._made: dict[range, files.OwnFolder] = {}
 
     def next_number(self) -> int:
         """The number for a new batch. After a stopped write, it is that of the unfinished one."""
@@ -40,6 +53,7 @@ class MergedTable:
 
     def append(self, number: int, rows: DataFrame) -> DataFrame:
         """Take in batch ``number`` and return its stored rows, merged among themselves."""
+        self._retire_before(number)
         end, width = number + 1, 1
         stored = self._write_once(range(number, end), rows)
         while end % (width * PARTS_PER_COMPACTION) == 0:
@@ -51,16 +65,30 @@ class MergedTable:
 
     def rewrite(self, number: int, rows: DataFrame) -> DataFrame:
         """Store ``rows``, merged, as the whole table after batch ``number``. This suits small tables."""
+        self._retire_before(number)
         return self._write_once(range(number + 1), rows)
 
-    def rows(self, before: int | None = None) -> DataFrame:
-        """The unmerged rows of all batches, or of those numbered below ``before``."""
-        return self._read(self._live_parts(before))
+    def rows(self, before: int | None = None, near: DataFrame | None = None) -> DataFrame:
+        """The unmerged rows of all batches, or of those numbered below ``before``.
+
+        Given the rows ``near``, only the buckets that hold their keys are read.
+        """
+        parts = self._live_parts(before)
+        return self._read(parts, self._buckets_of(near) if parts and near is not None else None)
 
     def read(self) -> DataFrame:
         """The current table."""
         return self.merge(self.rows())
 
+    def _bucket(self, bits: int) -> Column:
+        """A 1 and then the leading ``bits`` of the key's hash, so that halving gives the bucket in a coarser part."""
+        finest = F.shiftrightunsigned(F.xxhash64(self.key), 64 - _MAX_BUCKET_BITS) + (1 << _MAX_BUCKET_BITS)
+        return F.shiftright(finest, _MAX_BUCKET_BITS - bits)
+
+    def _buckets_of(self, rows: DataFrame) -> set[int]:
+        finest = rows.select(self._bucket(_MAX_BUCKET_BITS)).distinct().collect()
+        return {bucket >> shift for (bucket,) in finest for shift in range(_MAX_BUCKET_BITS + 1)}
+
     def _live_parts(self, before: int | None = None) -> list[range]:
         """The widest complete parts that cover each batch once, newest first."""
         matches = filter(None, map(_PART.fullmatch, files.list_names(self.spark, self.folder.root)))
@@ -72,15 +100,41 @@ class MergedTable:
                 before = part.start
         return live
 
+    def _retire_before(self, number: int) -> None:
+        """Once batch ``number`` begins, no earlier one is replayed, so what those superseded is needed no more."""
+        live = self._live_parts(number)
+        for part in [part for part in self._made if part.stop <= number and part not in live]:
+            self._made.pop(part).remove()
+
+    @scratch_scope()
     def _write_once(self, part: range, rows: DataFrame) -> DataFrame:
-        if not self.folder.is_complete(_name(part)):
+        if self.folder.is_complete(_name(part)):
+            return self._read([part])
+        if not files.exists(self.spark, self._path(part)):
+            self._made[part] = files.OwnFolder(self.spark, self._path(part))
+        if self.key is None:
             self.folder.store(_name(part), self.merge(rows))
+        else:
+            merged = materialize(self.merge(rows))
+            bits = min((merged.count() // group_limit(self.spark)).bit_length(), _MAX_BUCKET_BITS)
+            bucketed = merged.withColumn("bucket", self._bucket(bits)).hint("rebalance", "bucket")
+            self.folder.store(_name(part), bucketed, "bucket")
         return self._read([part])
 
-    def _read(self, parts: list[range]) -> DataFrame:
-        paths = [self.folder.path(f"{_name(part)}.parquet") for part in parts]
+    def _read(self, parts: list[range], buckets: Set[int] | None = None) -> DataFrame:
+        paths = [self._path(part) for part in parts]
+        if self.key is not None:
+            paths = [
+                f"{path}/{bucket[0]}"
+                for path in paths
+                for bucket in filter(None, map(_BUCKET.fullmatch, files.list_names(self.spark, path)))
+                if buckets is None or int(bucket[1]) in buckets
+            ]
         return self.spark.read.schema(self.schema).parquet(*paths)
 
+    def _path(self, part: range) -> str:
+        return self.folder.path(f"{_name(part)}.parquet")
+
 
 def _name(part: range) -> str:
     return f"batches-{part[0]:08d}-{part[-1]:08d}"

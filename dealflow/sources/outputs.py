@@ -55,10 +55,10 @@ class OutputFolder:
         """A table that was stored earlier."""
         return self.spark.read.parquet(self.path(f"{name}.parquet"))
 
-    def store(self, name: str, df: DataFrame) -> DataFrame:
+    def store(self, name: str, df: DataFrame, *partition_by: str) -> DataFrame:
         """Write ``df`` as Parquet and return the stored rows."""
         path = self._claim(f"{name}.parquet")
-        _replacing(df).parquet(path)
+        _replacing(df).partitionBy(*partition_by).parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
 
     def export_csv(self, name: str, df: DataFrame) -> str:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from dealflow.config import StudyConfig
 from dealflow.functions.text import first_topic_match
@@ -14,6 +15,7 @@ from dealflow.plans.companies import eligible_on_topic
 from dealflow.plans.parties import investor_profiles
 from dealflow.sources.merged import MergedTable
 from dealflow.sources.outputs import OutputFolder
+from dealflow.sources.scratch import materialize, scratch_scope
 from dealflow.streaming.inbox import resumable
 
 _QUEUE_ENTRIES = """
@@ -30,7 +32,7 @@ _ALERTS = """
 def companies_to_label(
     organizations: DataFrame, ipos: DataFrame, applications: DataFrame, config: StudyConfig
 ) -> DataFrame:
-    """Topic companies without an application code, each once, with the passage that put it on topic."""
+    """Topic companies without an application code, with the passage that put it on topic."""
     labelled = applications.dropna(subset=["application_code"])
     return conform(
         exclude_members(eligible_on_topic(organizations, ipos, config), labelled, "org_uuid"),
@@ -40,24 +42,47 @@ def companies_to_label(
         "country_code",
         "description",
         matched_text=first_topic_match(F.col("description"), config.topic_patterns),
-    ).dropDuplicates(["org_uuid"])
+    )
+
+
+class _Queue:
+    """Entries that are stored once each, also after a stop, and never withdrawn.
+
+    Repeats are recognised by the stored entries rather than by streaming state, which would grow in the executors'
+    memory and would switch adaptive execution off. Entries are the same if they agree on ``identity``.
+    """
+
+    def __init__(self, folder: OutputFolder, schema: str, identity: list[str]) -> None:
+        self.folder = folder
+        self.identity = identity
+        self.entries = MergedTable(
+            folder.subfolder("entries"), schema, lambda entries: entries.dropDuplicates(identity), key=identity[0]
+        )
+
+    @scratch_scope()
+    def take_in(self, batch: DataFrame, number: int) -> None:
+        """Store the entries of one batch that no earlier batch has had."""
+        arrived = materialize(batch)
+        known = self.entries.rows(before=number, near=arrived)
+        same = [arrived[name].eqNullSafe(known[name]) for name in self.identity]
+        self.entries.append(number, arrived.join(known, same, "left_anti"))
+
+    def read(self) -> DataFrame:
+        """All entries so far."""
+        return self.entries.rows()
 
 
-class LabelQueue:
-    """The analysts' queue of companies. Spark's file sink commits each batch once, also after a stop."""
+class LabelQueue(_Queue):
+    """The analysts' queue of companies, each as it was first delivered."""
 
     def __init__(self, out: OutputFolder, config: StudyConfig) -> None:
-        self.folder = out.subfolder("label_queue")
+        super().__init__(out.subfolder("label_queue"), _QUEUE_ENTRIES, ["org_uuid"])
         self.config = config
 
     def writer(self, organizations: DataFrame, ipos: DataFrame, applications: DataFrame) -> DataStreamWriter:
         """The stream, ready to start, that screens arriving ``organizations`` against two fixed lookups."""
         entries = companies_to_label(organizations, ipos, applications, self.config)
-        return resumable(entries, self.folder).format("parquet").option("path", self.folder.path("entries"))
-
-    def read(self) -> DataFrame:
-        """All companies queued so far."""
-        return self.folder.spark.read.schema(_QUEUE_ENTRIES).parquet(self.folder.path("entries"))
+        return resumable(entries, self.folder).foreachBatch(self.take_in)
 
 
 def focus_purchases(acquisitions: DataFrame, organizations: DataFrame, config: StudyConfig) -> DataFrame:
@@ -65,7 +90,7 @@ def focus_purchases(acquisitions: DataFrame, organizations: DataFrame, config: S
     owners = conform(investor_profiles(organizations), "parent_country", acquirer_uuid="investor_uuid").dropna()
     at_home = acquisitions.filter(F.col("acquiree_country_code").isin(*config.home_countries))
     purchases = conform(
-        enrich(at_home, owners, "acquirer_uuid"),
+        enrich(at_home, materialize(owners), "acquirer_uuid"),
         "acquisition_uuid",
         "acquired_on",
         "acquiree_uuid",
@@ -76,27 +101,14 @@ def focus_purchases(acquisitions: DataFrame, organizations: DataFrame, config: S
     return purchases.filter(F.col("buyer_country").isin(*config.focus_countries))
 
 
-class FocusAlerts:
-    """One alert per distinct focus purchase. The price is no part of it, so adding one raises no second alert.
-
-    Repeats are recognised by the stored alerts rather than by streaming state. A stateful stream runs
-    without adaptive execution, and would leave all purchases of a very active buyer to one task.
-    """
+class FocusAlerts(_Queue):
+    """One alert per distinct focus purchase. The price is no part of it, so adding one raises no second alert."""
 
     def __init__(self, out: OutputFolder, config: StudyConfig) -> None:
-        self.folder = out.subfolder("focus_alerts")
+        super().__init__(out.subfolder("focus_alerts"), _ALERTS, StructType.fromDDL(_ALERTS).names)
         self.config = config
-        self.alerts = MergedTable(self.folder.subfolder("alerts"), _ALERTS, lambda alerts: alerts.distinct())
 
     def writer(self, acquisitions: DataFrame, organizations: DataFrame) -> DataStreamWriter:
         """The stream, ready to start, that screens arriving ``acquisitions`` against fixed ``organizations``."""
         purchases = focus_purchases(acquisitions, organizations, self.config)
         return resumable(purchases, self.folder).foreachBatch(self.take_in)
-
-    def take_in(self, batch: DataFrame, number: int) -> None:
-        """Store the alerts of one batch that no earlier batch has raised."""
-        self.alerts.append(number, batch.distinct().subtract(self.alerts.rows(before=number)))
-
-    def read(self) -> DataFrame:
-        """All alerts raised so far. None is ever withdrawn."""
-        return self.alerts.rows()

@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
-from math import ceil
+from itertools import count, takewhile
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from dealflow.operators.rows import repeat_rows, stack_tables, tag
 from dealflow.sources import files
 from dealflow.sources.outputs import OutputFolder
 from dealflow.sources.schemas import SCHEMAS
+from dealflow.sources.scratch import materialize, scratch_scope
 from dealflow.sources.tables import Tables
 
 DEFAULT_BATCHES = 3
-SHARD_BYTES = 4 << 20
+SHARD_ROWS = 250_000
 
 
 def read_inbox(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
@@ -25,19 +28,34 @@ def read_inbox(spark: SparkSession, folder: str, table: str, files_per_batch: in
 
 
 def backfill(tables: Tables, table: str, out: OutputFolder, batches: int = DEFAULT_BATCHES) -> DataFrame:
-    """A stored table as a stream of up to ``batches`` batches.
+    """A stored table as a stream of about ``batches`` batches. A resumed stream gets the rows added since.
 
-    A Parquet directory is streamed where it lies, and files added to it later are picked up on resuming. Any
-    other table is first cut into shards in ``out``, once, so that a resumed stream finds them again.
+    A Parquet directory is streamed where it lies, and may only gain files. Any other table is copied to an inbox in
+    ``out`` and may be replaced by a later delivery, as long as that still has every row that was taken in.
     """
-    spark, source, dataset = tables.spark, tables, f"{table}.parquet"
-    if not files.is_folder(spark, f"{tables.folder}/{dataset}"):
-        inbox = out.subfolder("inbox")
-        if not inbox.is_complete(table):
-            shards = max(batches, sum(files.input_sizes(tables[table])) // SHARD_BYTES)
-            inbox.store(table, tables[table].repartition(shards))
-        source = Tables(spark, inbox.root)
-    return read_inbox(spark, f"{source.folder}/{dataset}", table, ceil(len(source[table].inputFiles()) / batches))
+    spark, folder = tables.spark, f"{tables.folder}/{table}.parquet"
+    pattern = folder
+    if not files.is_folder(spark, folder):
+        inbox = out.subfolder("inbox").subfolder(table)
+        _copy_new_rows(tables, table, inbox, batches)
+        folder, pattern = inbox.root, f"{inbox.root}/delivery-*.parquet"
+    return read_inbox(spark, pattern, table, max(1, files.count_files(spark, folder) // batches))
+
+
+@scratch_scope()
+def _copy_new_rows(tables: Tables, table: str, inbox: OutputFolder, batches: int) -> None:
+    """Add to the inbox, as its next delivery, the rows and the further copies of rows that it does not hold yet."""
+    rows = tables[table]
+    delivered = [inbox.read(name) for name in takewhile(inbox.is_complete, map("delivery-{}".format, count()))]
+    if delivered:
+        signed = stack_tables(tag(rows, change=1), *(tag(known, change=-1) for known in delivered))
+        changes = materialize(signed.groupBy(*rows.columns).agg(F.sum("change").alias("change")).filter("change != 0"))
+        if not changes.filter("change < 0").isEmpty():
+            raise ValueError(f"{table} has lost rows that the stream has taken in; start again with a new out_dir")
+        if changes.isEmpty():
+            return
+        rows = repeat_rows(changes, "change").select(*rows.columns)
+    inbox.store(f"delivery-{len(delivered)}", rows.repartition(max(batches, rows.count() // SHARD_ROWS)))
 
 
 def resumable(stream: DataFrame, folder: OutputFolder) -> DataStreamWriter:

@@ -33,7 +33,7 @@ class RoundShares:
 
     def __init__(self, out: OutputFolder) -> None:
         self.folder = out.subfolder("round_shares")
-        self.events = MergedTable(self.folder.subfolder("events"), _EVENTS, _count_events)
+        self.events = MergedTable(self.folder.subfolder("events"), _EVENTS, _count_events, key="round_uuid")
         self.shares = MergedTable(self.folder.subfolder("shares"), _SHARES, _latest_shares)
 
     def writer(self, funding_rounds: DataFrame, investments: DataFrame) -> DataStreamWriter:
@@ -48,7 +48,7 @@ class RoundShares:
     def take_in(self, batch: DataFrame, number: int) -> None:
         """Apply one batch of events. Repeating it after a stop changes nothing."""
         arrived = self.events.append(number, batch)
-        events = self.events.rows(before=number + 1)
+        events = self.events.rows(before=number + 1, near=arrived)
         shares = _split(keep_members(events, arrived, "round_uuid"), has_hot_key(events, "round_uuid"))
         self.shares.append(number, shares.withColumn("batch", F.lit(number).cast("long")))
 

@@ -37,7 +37,7 @@ class FundingTotals:
     def __init__(self, out: OutputFolder, config: StudyConfig) -> None:
         self.folder = out.subfolder("funding_totals")
         self.config = config
-        self.rounds = MergedTable(self.folder.subfolder("rounds"), _ROUNDS, _newest_rows)
+        self.rounds = MergedTable(self.folder.subfolder("rounds"), _ROUNDS, _newest_rows, key="round_uuid")
         self.totals = MergedTable(self.folder.subfolder("totals"), _TOTALS, _add_up)
 
     def writer(self, funding_rounds: DataFrame) -> DataStreamWriter:
@@ -47,7 +47,7 @@ class FundingTotals:
     def take_in(self, batch: DataFrame, number: int) -> None:
         """Apply one batch. It builds on earlier batches only, so it can be repeated after a stop."""
         arrived = self.rounds.append(number, batch)
-        known = keep_members(self.rounds.rows(before=number), arrived, "round_uuid")
+        known = keep_members(self.rounds.rows(before=number, near=arrived), arrived, "round_uuid")
         self.totals.rewrite(number, stack_tables(self.totals.rows(before=number), self._adjustments(known, arrived)))
 
     def read(self) -> DataFrame:

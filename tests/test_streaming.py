@@ -9,10 +9,24 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from dealflow import DEFAULT_CONFIG
+from dealflow.crosscheck import statement
+from dealflow.operators.skew import GROUP_LIMIT_SETTING
 from dealflow.sources.outputs import OutputFolder
 from dealflow.sources.schemas import SCHEMAS
 from dealflow.streaming import jobs
-from tests.support import RECORDED, arrow_table, assert_same_rows, rows_of
+from dealflow.streaming.totals import FundingTotals
+from tests.support import (
+    RECORDED,
+    arrow_table,
+    assert_matches_sql,
+    assert_same_rows,
+    frame,
+    rows_of,
+    settings,
+    write_tables,
+)
+from tests.untidy import untidy_tables
 
 MAY, JUNE = date(2016, 5, 1), date(2016, 6, 1)
 
@@ -52,8 +66,8 @@ def crash_after_writing(vendor, job, table, monkeypatch):
     """Let the job die after it has stored a batch in ``table`` but before Spark has noted the batch as done."""
     store = OutputFolder.store
 
-    def store_and_die(folder, name, df):
-        stored = store(folder, name, df)
+    def store_and_die(folder, *arguments):
+        stored = store(folder, *arguments)
         if folder.root.endswith(f"/{table}"):
             raise RuntimeError("stopped")
         return stored
@@ -120,3 +134,47 @@ def test_a_company_delivered_twice_is_queued_once(vendor):
     vendor.send(organizations=map(company, "ac"))
     queue = rows_of(vendor.run(jobs.stream_topic_companies), "org_uuid", "matched_text")
     assert queue == [("a", "Computer Vision"), ("c", "Computer Vision")]
+
+
+STREAMED_TABLES = {
+    "stream_funding_totals": ["funding_rounds"],
+    "stream_round_shares": ["funding_rounds", "investments"],
+    "stream_topic_companies": ["organizations"],
+    "stream_focus_acquisitions": ["acquisitions"],
+}
+
+
+@pytest.mark.parametrize("name", STREAMED_TABLES)
+def test_a_resumed_stream_takes_in_what_a_single_file_has_gained(spark, tmp_path, name):
+    whole = untidy_tables(seed=1)
+    for tables in (whole | {table: whole[table][::2] for table in STREAMED_TABLES[name]}, whole):
+        data_dir = write_tables(tmp_path / "delivery", **tables)
+        result = getattr(jobs, name)(spark, data_dir, out_dir=str(tmp_path / "out"), batches=1)
+    assert_matches_sql(result, statement(name), data_dir)
+
+
+def test_a_csv_table_may_grow_or_stay_but_not_lose_rows(spark, tmp_path):
+    def run(*keys):
+        rounds = arrow_table(SCHEMAS["funding_rounds"], [version(key, 2017, 1e6) for key in keys])
+        rounds.to_pandas().to_csv(tmp_path / "funding_rounds.csv", index=False)
+        return rows_of(jobs.stream_funding_totals(spark, str(tmp_path), out_dir=str(tmp_path / "out"), batches=1))
+
+    assert run("a") == [(MAY, "USA", 1, 0, 1.0)]
+    assert run("c", "a", "b") == run("a", "b", "c") == [(MAY, "USA", 3, 0, 3.0)]
+    with pytest.raises(ValueError, match="lost rows"):
+        run("a", "b", "d")
+
+
+def test_a_small_batch_reads_only_its_own_bucket_of_a_large_history(spark, out, monkeypatch):
+    def batch(*versions):
+        return frame(spark, totals.rounds.schema, versions)
+
+    totals, looked_up = FundingTotals(out, DEFAULT_CONFIG), []
+    adjustments = totals._adjustments
+    monkeypatch.setattr(totals, "_adjustments", lambda known, new: looked_up.append(known) or adjustments(known, new))
+    with settings(spark, {GROUP_LIMIT_SETTING: 100}):
+        totals.take_in(batch(*(version(str(key), 2017, 1e6) for key in range(1_500))), 0)
+        totals.take_in(batch(version("7", 2018, 3e6, JUNE)), 1)
+    history = set(totals.rounds.rows(before=1).inputFiles())
+    assert len(history) == 16 and len(history & set(looked_up[-1].inputFiles())) == 1
+    assert_same_rows(totals.read(), [(MAY, "USA", 1_499, 0, 1_499.0), (JUNE, "USA", 1, 0, 3.0)])
