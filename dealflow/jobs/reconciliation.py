@@ -34,6 +34,11 @@ def overlap_reports(
     return publishing.publish_overlap_reports(OutputFolder(spark, out_dir), overlap)
 
 
+def overlap_coverage(spark: SparkSession, data_dir: str, *, config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Show what the vendor comparison rests on: its companies, and its rows by target and by investor region."""
+    return reconciliation.overlap_coverage(Study.from_tables(spark, data_dir, config).compared_rows())
+
+
 @scratch_scope()
 def reconciled_totals(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None, config: StudyConfig = DEFAULT_CONFIG
@@ -57,7 +62,7 @@ def discrepancy_summary(spark: SparkSession, data_dir: str, *, config: StudyConf
 
 
 def _reconciled(spark: SparkSession, data_dir: str, config: StudyConfig) -> DataFrame:
-    return reconciliation.reconcile_totals(Study.from_tables(spark, data_dir, config).overlap())
+    return Study.from_tables(spark, data_dir, config).reconciled_totals()
 
 
 def enrich_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:

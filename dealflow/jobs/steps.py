@@ -121,8 +121,7 @@ def imputation_medians(spark: SparkSession, data_dir: str, *, config: StudyConfi
 
 def company_year_gaps(spark: SparkSession, data_dir: str, *, config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
     """Every reconciled company-year with the gap between the vendors, to find the cases behind the summary."""
-    overlap = Study.from_tables(spark, data_dir, config).overlap()
-    return reconciliation.with_gaps(reconciliation.reconcile_totals(overlap), config)
+    return reconciliation.with_gaps(Study.from_tables(spark, data_dir, config).reconciled_totals(), config)
 
 
 def large_investments(spark: SparkSession, data_dir: str, *, config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from dealflow.operators.skew import has_hot_key
 from dealflow.plans.companies import is_private, never_listed
 from dealflow.plans.linking import valid_links
 from dealflow.plans.parties import Parties
+from dealflow.session import concurrently
 from dealflow.sources.scratch import materialize
 from dealflow.sources.tables import Tables
 
@@ -74,7 +77,7 @@ def venture_stage_rounds(funding_rounds: DataFrame, config: StudyConfig) -> Data
 def venture_rounds(tables: Tables, config: StudyConfig, parties: Parties | None = None) -> DataFrame:
     """Source A's equity rounds of never-listed companies: each recorded row once per link to source B."""
     rounds = never_listed(venture_stage_rounds(tables["funding_rounds"], config), tables["ipos"])
-    return (parties or Parties.of(tables)).with_target(rounds)
+    return (parties or Parties(tables)).with_target(rounds)
 
 
 def investor_counts(investments: DataFrame) -> DataFrame:
@@ -137,13 +140,23 @@ def _join_investors_spread(rounds: DataFrame, entries: DataFrame, profiles: Data
 
 def venture_deals_a(tables: Tables, config: StudyConfig, parties: Parties | None = None) -> DataFrame:
     """Source A's equity rounds of all years, split among their investors."""
-    parties = parties or Parties.of(tables)
+    parties = parties or Parties(tables)
     return split_equally(venture_rounds(tables, config, parties), tables["investments"], parties, has_hot_round(tables))
 
 
 def acquisitions_a(tables: Tables, config: StudyConfig, parties: Parties | None = None) -> DataFrame:
     """Source A's purchases of never-listed companies: one row per version and link to source B."""
-    parties = parties or Parties.of(tables)
+    parties = parties or Parties(tables)
+    purchases, investors = concurrently(
+        tables.spark, [partial(whole_purchases, tables, config, parties), lambda: parties.investors]
+    )
+    owners = investors.select("investor_uuid", "parent_name", "parent_country")
+    owned = enrich(purchases, owners.dropna("all", subset=owners.columns[1:]), "investor_uuid")
+    return owned.select(*ACQUISITION_A_COLUMNS)
+
+
+def whole_purchases(tables: Tables, config: StudyConfig, parties: Parties) -> DataFrame:
+    """The rows of ``acquisitions_a`` without the buyer's owner."""
     purchases = conform(
         tables["acquisitions"].filter(since_year("acquired_on", config.first_deal_year)),
         "acquisition_uuid",
@@ -159,9 +172,7 @@ def acquisitions_a(tables: Tables, config: StudyConfig, parties: Parties | None
         investor_country="acquirer_country_code",
         investor_province="acquirer_province",
     )
-    owners = parties.investors.select("investor_uuid", "parent_name", "parent_country")
-    owned = enrich(purchases.distinct(), owners.dropna("all", subset=owners.columns[1:]), "investor_uuid")
-    return parties.with_target(never_listed(owned, tables["ipos"])).select(*ACQUISITION_A_COLUMNS)
+    return parties.with_target(never_listed(purchases.distinct(), tables["ipos"]))
 
 
 def venture_deals_b(tables: Tables, config: StudyConfig) -> DataFrame:

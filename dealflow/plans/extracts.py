@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import partial
 from typing import Protocol
 
 from pyspark.sql import DataFrame
@@ -12,7 +13,7 @@ from dealflow.operators.joins import keep_members
 from dealflow.operators.skew import has_hot_key
 from dealflow.plans import companies, deals
 from dealflow.plans.parties import Parties
-from dealflow.session import shared_step
+from dealflow.session import concurrently, shared_step
 from dealflow.sources.scratch import materialize
 from dealflow.sources.tables import Tables
 
@@ -27,6 +28,12 @@ EXTRACT_PLANS = {
 }
 
 
+def plan_extracts(tables: Tables, config: StudyConfig) -> dict[str, DataFrame]:
+    """All extracts by name, each planned on its own."""
+    planned = concurrently(tables.spark, [partial(plan, tables, config) for plan in EXTRACT_PLANS.values()])
+    return dict(zip(EXTRACT_PLANS, planned))
+
+
 class Extracts(Protocol):
     """What a study needs from its extracts, wherever they come from."""
 
@@ -40,6 +47,10 @@ class Extracts(Protocol):
     def venture_rounds(self) -> DataFrame:
         """The rounds and targets of ``venture_deals_a``, in any multiplicity, for steps that ignore investors."""
 
+    @property
+    def whole_purchases(self) -> DataFrame:
+        """The rows of ``acquisitions_a``, for steps that ignore the buyers' owners."""
+
     def split(self, rounds: DataFrame) -> DataFrame:
         """The rows of ``venture_deals_a`` that belong to ``rounds``, a selection from ``venture_rounds``."""
 
@@ -51,9 +62,10 @@ class Extracts(Protocol):
 class ComputedExtracts:
     """Extracts that are planned from the raw tables when asked for, so that a job pays only for what it uses."""
 
-    def __init__(self, tables: Tables, config: StudyConfig) -> None:
+    def __init__(self, tables: Tables, config: StudyConfig, parties: Parties | None = None) -> None:
         self._tables = tables
         self._config = config
+        self._parties = parties or Parties(tables, stored=True)
 
     def get(self, name: str) -> DataFrame:
         if name in ("venture_deals_a", "acquisitions_a"):
@@ -67,6 +79,10 @@ class ComputedExtracts:
     def venture_rounds(self) -> DataFrame:
         return deals.venture_rounds(self._tables, self._config, self._parties)
 
+    @property
+    def whole_purchases(self) -> DataFrame:
+        return deals.whole_purchases(self._tables, self._config, self._parties)
+
     def split(self, rounds: DataFrame) -> DataFrame:
         rounds = materialize(rounds)
         investments = keep_members(self._tables["investments"].drop("updated_at"), rounds, "round_uuid")
@@ -79,10 +95,6 @@ class ComputedExtracts:
     def has_hot_round(self) -> bool:
         return deals.has_hot_round(self._tables)
 
-    @shared_step
-    def _parties(self) -> Parties:
-        return Parties.of(self._tables).materialized()
-
 
 class StoredExtracts:
     """Extracts that an earlier refresh has written."""
@@ -100,6 +112,10 @@ class StoredExtracts:
     def venture_rounds(self) -> DataFrame:
         return self.get("venture_deals_a")
 
+    @property
+    def whole_purchases(self) -> DataFrame:
+        return self.get("acquisitions_a")
+
     def split(self, rounds: DataFrame) -> DataFrame:
         return rounds
 

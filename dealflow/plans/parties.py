@@ -2,45 +2,47 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame
 
 from dealflow.operators.joins import attach_all, enrich
 from dealflow.operators.rows import conform
 from dealflow.operators.skew import has_hot_key
 from dealflow.plans.linking import company_links
-from dealflow.sources.scratch import materialize_all
+from dealflow.session import shared_step
+from dealflow.sources.scratch import materialize
 from dealflow.sources.tables import Tables
 
 
-@dataclass(frozen=True)
 class Parties:
-    """The lookups that rounds and purchases share.
+    """The lookups that rounds and purchases share. Each is planned when it is first asked for.
 
-    Attributes:
-        targets: Per ``org_uuid`` its URL, province and status, once per link to source B with B's country.
-        investors: The result of ``investor_profiles``.
-        has_hot_target: Whether some target has more links than one task should handle.
+    A job that uses them in several steps has them ``stored``, so that each is computed once.
     """
 
-    targets: DataFrame
-    investors: DataFrame
-    has_hot_target: bool
-
-    @classmethod
-    def of(cls, tables: Tables) -> Parties:
-        """Plan both lookups from the raw tables."""
-        organizations, crosswalk = tables["organizations"], tables["crosswalk"]
-        hot = has_hot_key(crosswalk, "profile_url")
-        countries = conform(tables["b_companies"], "company_id", b_country="nation_code")
-        links = enrich(company_links(crosswalk), countries, "company_id")
-        profiles = organizations.select("org_uuid", "profile_url", "province", "org_status")
-        return cls(attach_all(profiles, links, "profile_url", hot=hot), investor_profiles(organizations), hot)
-
-    def materialized(self) -> Parties:
-        """The same lookups computed once, for a job that uses them in several steps."""
-        return Parties(*materialize_all(self.targets, self.investors), self.has_hot_target)
+    def __init__(self, tables: Tables, stored: bool = False) -> None:
+        self._tables = tables
+        self._stored = stored
+
+    @shared_step
+    def has_hot_target(self) -> bool:
+        """Whether some target has more links than one task should handle."""
+        return has_hot_key(self._tables["crosswalk"], "profile_url")
+
+    @shared_step
+    def targets(self) -> DataFrame:
+        """Per ``org_uuid`` its URL, province and status, once per link to source B with B's country."""
+        countries = conform(self._tables["b_companies"], "company_id", b_country="nation_code")
+        links = enrich(company_links(self._tables["crosswalk"]), countries, "company_id")
+        profiles = self._tables["organizations"].select("org_uuid", "profile_url", "province", "org_status")
+        return self._kept(attach_all(profiles, links, "profile_url", hot=self.has_hot_target))
+
+    @shared_step
+    def investors(self) -> DataFrame:
+        """The result of ``investor_profiles``."""
+        return self._kept(investor_profiles(self._tables["organizations"]))
+
+    def _kept(self, lookup: DataFrame) -> DataFrame:
+        return materialize(lookup) if self._stored else lookup
 
     def with_target(self, deals: DataFrame) -> DataFrame:
         """Add the target's details, except those that ``deals`` record themselves."""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dealflow.config import PURCHASE, VENTURE, StudyConfig
@@ -12,7 +12,7 @@ from dealflow.functions.measures import DOLLARS_PER_MILLION, difference, exact_t
 from dealflow.operators.joins import align_sources, join_required, keep_members
 from dealflow.operators.medians import exact_medians
 from dealflow.operators.pivots import tabulate
-from dealflow.operators.rows import conform, count_copies, side_by_side, stack_tables, tag
+from dealflow.operators.rows import conform, count_copies, label_rows, side_by_side, stack_tables, tag
 from dealflow.operators.skew import has_hot_key
 from dealflow.sources.scratch import materialize
 
@@ -76,11 +76,33 @@ def comparable_deals_b(
     return deals.withColumn("target_region", target_region("target_country", config))
 
 
-def overlap_deals(attributed_a: DataFrame, comparable_b: DataFrame) -> DataFrame:
-    """Both sources' distinct deal rows in one shape, told apart by ``source_name``."""
-    deals_a = attributed_a.withColumnsRenamed({"deal_uuid": "round_key", "org_name": "target_name"})
-    both = stack_tables(tag(deals_a, source_name="A"), tag(comparable_b, source_name="B"))
-    return both.select(*OVERLAP_COLUMNS).distinct()
+def stack_sources(deals_a: DataFrame, comparable_b: DataFrame) -> DataFrame:
+    """Both sources' deal rows under common names, told apart by ``source_name``."""
+    renamed = deals_a.withColumnsRenamed({"deal_uuid": "round_key", "org_name": "target_name"}).drop("registry_id")
+    return stack_tables(tag(renamed, source_name="A"), tag(comparable_b, source_name="B"))
+
+
+def overlap_deals(stacked: DataFrame) -> DataFrame:
+    """The distinct rows of ``stack_sources`` in the columns on which the sources can be compared."""
+    return stacked.select(*OVERLAP_COLUMNS).distinct()
+
+
+def overlap_coverage(stacked: DataFrame) -> DataFrame:
+    """Rows and companies of ``stack_sources`` by target region, by source A's investor region, and in all."""
+    from_a, groups = F.col("source_name") == "A", ["breakdown", "region_name"]
+    regions = {"target": F.col("target_region"), "investor": F.col("investor_region"), "all": F.lit("ALL")}
+    placements = F.create_map(*(part for name, region in regions.items() for part in (F.lit(name), region)))
+    placed = stacked.select("source_name", "company_id", F.explode(placements).alias(*groups)).dropna(subset=groups)
+    # A row of neither source keeps the overall line when there is nothing to compare.
+    always = label_rows(stacked.sparkSession, [("all", "ALL")], "breakdown string, region_name string")
+    counts = stack_tables(placed, always).groupBy(*groups).agg(
+        F.count("source_name").alias("row_count"),
+        F.count_if(from_a).alias("a_rows"),
+        F.count_if(~from_a).alias("b_rows"),
+        F.count_distinct("company_id").alias("companies"),
+    )
+    place = F.row_number().over(Window.partitionBy("breakdown").orderBy(F.desc("row_count"), "region_name"))
+    return counts.select(*groups, place.alias("place"), *counts.columns[2:])
 
 
 def overlap_reports(overlap: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from dealflow.config import StudyConfig
 from dealflow.operators.joins import keep_members
 from dealflow.operators.rows import filter_years, stack_tables
 from dealflow.plans import audit, reconciliation
-from dealflow.plans.attribution import attribute_deals
+from dealflow.plans.attribution import attribute_deals, normalize_deals
 from dealflow.plans.companies import company_universe, label_backlog
 from dealflow.plans.exits import censor_after_first
 from dealflow.plans.extracts import ComputedExtracts, Extracts
@@ -70,13 +70,33 @@ class Study:
         return self._with_estimates(self.attributed_deals)
 
     def fact(self) -> DataFrame:
-        """The deal table. Scope and censoring concern whole rounds, so they come before the investors join."""
-        imputed = self._with_estimates(lambda: self._attribute(*self._reported_deals()))
-        return build_fact(imputed, self.universe)
+        """The deal table."""
+        return build_fact(self._with_estimates(self.reported_rows), self.universe)
+
+    def reported_rows(self) -> DataFrame:
+        """The attributed deals that the deal table covers, without estimates and application codes.
+
+        Scope and censoring concern whole rounds, so they come before the investors join.
+        """
+        return self._attribute(*self._reported_deals())
 
     def overlap(self) -> DataFrame:
         """Both sources' disclosed, uncensored deals of source B's topic companies."""
-        return reconciliation.overlap_deals(*concurrently(self.spark, [self._comparable_a, self._comparable_b]))
+        return reconciliation.overlap_deals(self.compared_rows())
+
+    def compared_rows(self) -> DataFrame:
+        """The rows of ``overlap`` before equal ones are merged, with all that is known about each."""
+        sides = [lambda: self._attribute(*self._comparable_a(self.extracts.get("acquisitions_a"))), self._comparable_b]
+        return reconciliation.stack_sources(*concurrently(self.spark, sides))
+
+    def reconciled_totals(self) -> DataFrame:
+        """Both sources' yearly totals per company. They rest on whole deals, so no investor is looked at."""
+
+        def whole_deals() -> DataFrame:
+            return normalize_deals(*self._comparable_a(self.extracts.whole_purchases), self.config)
+
+        sides = concurrently(self.spark, [whole_deals, self._comparable_b])
+        return reconciliation.reconcile_totals(reconciliation.stack_sources(*sides))
 
     def label_backlog(self) -> DataFrame:
         """The companies of the deal table that still need an application code."""
@@ -119,11 +139,11 @@ class Study:
     def _compared_companies(self) -> DataFrame:
         return self.extracts.reusable("topic_companies_b", "company_id", "profile_url")
 
-    def _comparable_a(self) -> DataFrame:
+    def _comparable_a(self, purchases: DataFrame) -> list[DataFrame]:
         rounds = filter_years(self.extracts.venture_rounds, self.config.first_deal_year)
-        deals = rounds, self.extracts.get("acquisitions_a")
-        return self._attribute(*(keep_members(rows, self._compared_companies, "profile_url") for rows in deals))
+        return [keep_members(rows, self._compared_companies, "profile_url") for rows in (rounds, purchases)]
 
     def _comparable_b(self) -> DataFrame:
-        rounds, purchases, matched = self._extracts("venture_deals_b", "acquisitions_b", "matched_companies")
-        return reconciliation.comparable_deals_b(rounds, purchases, self._compared_companies, matched, self.config)
+        extracts = partial(self._extracts, "venture_deals_b", "acquisitions_b", "matched_companies")
+        companies, (rounds, purchases, matched) = concurrently(self.spark, [lambda: self._compared_companies, extracts])
+        return reconciliation.comparable_deals_b(rounds, purchases, companies, matched, self.config)
