@@ -13,6 +13,7 @@ from dealflow.jobs import (
     companies,
     deals,
     flows,
+    handouts,
     masking,
     pivots,
     quality,
@@ -23,7 +24,9 @@ from dealflow.jobs import (
 from dealflow.learning import jobs as learning
 from dealflow.streaming import jobs as streaming
 
-_BATCH = (analysis, archive, companies, deals, flows, masking, pivots, quality, reconciliation, reports, steps)
+_BATCH = (
+    analysis, archive, companies, deals, flows, handouts, masking, pivots, quality, reconciliation, reports, steps
+)
 
 
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:

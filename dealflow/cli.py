@@ -20,17 +20,24 @@ from dealflow.operators.pivots import pivot_table
 from dealflow.session import build_session
 from dealflow.sources.outputs import OutputFolder
 
+# The jobs whose tokens anyone could recompute if no secret went into them.
+_MASKING_JOBS = ("full_analysis", "masked_fact_export", "mask_dictionaries")
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the command in ``argv``, by default that of the process, and show the first rows of its result."""
-    args = _parser().parse_args(argv)
+    parser = _parser()
+    args = parser.parse_args(argv)
     if args.command == "list":
         for name, job in sorted(all_jobs().items()):
             print(f"{name}: {inspect.getdoc(job).splitlines()[0]}")
         return
+    config = _config(args)
+    if args.job in _MASKING_JOBS and not config.mask_secret:
+        parser.error("this publishes masked data, so --mask-secret-file must name a file that holds a secret")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("dealflow").setLevel(logging.INFO)
-    args.action(build_session(args.master), args, _config(args)).show(truncate=40)
+    args.action(build_session(args.master), args, config).show(truncate=40)
 
 
 def _study(spark: SparkSession, args: argparse.Namespace, config: StudyConfig) -> DataFrame:
@@ -91,14 +98,14 @@ def _parser() -> argparse.ArgumentParser:
     switch = {"action": argparse.BooleanOptionalAction, "default": True}
     study.add_argument("--refresh-raw", help="freeze the raw tables anew", **switch)
     study.add_argument("--refresh-extracts", help="recompute the extracts, as a new topic requires", **switch)
-    study.set_defaults(action=_study)
+    study.set_defaults(action=_study, job="full_analysis")
 
     replicate = commands.add_parser("replicate", parents=[common], help="rebuild the reports from the masked CSV")
     replicate.add_argument("masked_csv")
     replicate.add_argument(
         "--header", nargs=2, action="append", metavar=("COLUMN", "HEADER"), help="the file's own name for a column"
     )
-    replicate.set_defaults(action=_replicate)
+    replicate.set_defaults(action=_replicate, job="replicate_reports")
 
     run = commands.add_parser("run", parents=[common], help="run one job and store its result")
     run.add_argument("job", choices=sorted(all_jobs()), metavar="job")

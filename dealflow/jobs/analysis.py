@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from dealflow.config import DEFAULT_CONFIG, StudyConfig
 from dealflow.jobs import publishing
 from dealflow.jobs.archive import Archive
+from dealflow.jobs.quality import check_and_set_aside
 from dealflow.plans import audit, reconciliation
 from dealflow.plans.extracts import StoredExtracts
 from dealflow.plans.study import Study
@@ -36,8 +37,8 @@ def full_analysis(
     Args:
         refresh_raw: Freeze the tables in ``data_dir`` anew instead of using the latest raw snapshot.
         refresh_extracts: Recompute the extracts from the latest raw snapshot instead of using the stored
-            ones, which keep the topic and stages that they were computed with. Whatever ``out_dir`` does
-            not hold yet is made regardless of either switch.
+            ones. Those are refused if they were made for another topic or other stages. Whatever ``out_dir``
+            does not hold yet is made regardless of either switch.
     """
     tables, out = Tables(spark, data_dir), OutputFolder(spark, out_dir)
     archive = Archive(out, config)
@@ -45,10 +46,10 @@ def full_analysis(
     if not archive.extracts.dates():
         refresh_extracts = True
     if refresh_raw or (refresh_extracts and not archive.raw.dates()):
-        housekeeping.append(partial(archive.raw.export_csv, config.run_date, archive.freeze(tables)))
+        archive.freeze(tables)
     if refresh_extracts:
-        extracts = archive.extract(config.run_date if refresh_raw else None)
-        housekeeping.append(partial(archive.export_and_check, extracts))
+        extracts = archive.extract(archive.frozen(config.run_date if refresh_raw else None))
+        housekeeping.append(partial(check_and_set_aside, extracts, archive.debug))
     else:
         extracts = archive.latest_extracts()
 
@@ -91,12 +92,14 @@ def _publish_reports(fact: DataFrame, out: OutputFolder, config: StudyConfig) ->
 
 
 def _compare_sources(study: Study, out: OutputFolder) -> None:
-    overlap = out.publish("overlap_deals", study.overlap())
+    compared = materialize(study.compared_rows().select(*reconciliation.OVERLAP_COLUMNS, "investor_region"))
+    overlap = out.publish("overlap_deals", reconciliation.overlap_deals(compared))
     reconciled = out.publish("reconciled_totals", reconciliation.reconcile_totals(overlap))
     concurrently(
         study.spark,
         [
             partial(publishing.publish_overlap_reports, out, overlap),
+            lambda: out.publish("overlap_coverage", reconciliation.overlap_coverage(compared)),
             lambda: out.publish("match_summary", reconciliation.match_summary(reconciled)),
             lambda: out.publish("discrepancy_summary", reconciliation.discrepancy_summary(reconciled, study.config)),
         ],

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from dealflow.config import DEFAULT_CONFIG, StudyConfig
-from dealflow.plans import flows, investors
+from dealflow.plans import flows, impact, investors
 from dealflow.plans.study import Study
+from dealflow.session import concurrently
 from dealflow.sources.tables import Tables
 
 
@@ -68,3 +71,9 @@ def ultimate_owner_flows(spark: SparkSession, data_dir: str, *, config: StudyCon
     return investors.ultimate_owner_flows(
         tables["organizations"], tables["funding_rounds"], tables["investments"], config
     )
+
+
+def unduplicated_totals(spark: SparkSession, data_dir: str, *, config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Headline totals in which codes, links and versions do not multiply a deal, beside the study's own."""
+    single = partial(impact.single_deals, Tables(spark, data_dir), config)
+    return impact.totals_side_by_side(*concurrently(spark, [single, Study.from_tables(spark, data_dir, config).fact]))

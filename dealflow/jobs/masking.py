@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from dealflow.config import DEFAULT_CONFIG, StudyConfig
 from dealflow.jobs import publishing
 from dealflow.operators.masking import domain_values
 from dealflow.operators.rows import stack_tables
+from dealflow.plans.disclosure import recognition_risk
 from dealflow.plans.study import Study
+from dealflow.session import concurrently
 from dealflow.sources.outputs import OutputFolder
 from dealflow.sources.scratch import materialize, scratch_scope
 from dealflow.sources.tables import Tables
@@ -30,6 +34,13 @@ def masked_fact_export(
     return publishing.publish_masked(OutputFolder(spark, out_dir), fact, config)
 
 
+def masked_release_risk(spark: SparkSession, data_dir: str, *, config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Before publishing, find the companies that source A's subscribers could tell by year, place and amount."""
+    # Amounts stay in dollars, so that a division cannot make two different ones equal.
+    study = Study.from_tables(spark, data_dir, replace(config, a_units_per_million=1))
+    return recognition_risk(*concurrently(spark, [study.reported_rows, study.attributed_deals]))
+
+
 def mask_dictionaries(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None, config: StudyConfig = DEFAULT_CONFIG
 ) -> DataFrame:

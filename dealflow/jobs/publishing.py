@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Iterable, Mapping, Sequence
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from dealflow.config import StudyConfig
 from dealflow.operators import masking
 from dealflow.operators.rows import stack_tables, tag
 from dealflow.plans import reconciliation, reports, supplements
-from dealflow.plans.fact import MASK_DOMAINS
+from dealflow.plans.fact import MASK_DOMAINS, MASK_ENTITIES
 from dealflow.plans.reports import ReportSet
 from dealflow.session import concurrently
 from dealflow.sources.outputs import OutputFolder
@@ -25,6 +26,39 @@ log = logging.getLogger(__name__)
 SAVED_DOMAINS = ("url", "id", "deal")
 
 
+class Sheet(NamedTuple):
+    """One ``measure`` of a ``table`` by two ``labels`` and year, for the rows that meet the SQL condition ``where``."""
+
+    table: str
+    labels: tuple[str, str]
+    measure: str
+    where: str = "true"
+
+
+_BY_KIND, _BY_SOURCE = ("target_region", "deal_kind"), ("target_region", "source_name")
+_BY_STAGE, _BY_COUNTRY = ("stage", "flag_value"), ("target_country", "deal_kind")
+_FOCUS, _UNKNOWN = "flag_name = 'focus'", "flag_name = 'unknown_investor'"
+
+# The sheets of the appendix, under the names by which readers know them.
+APPENDIX = {
+    "Average_deal_value": Sheet("average_deal_size", _BY_KIND, "average_size"),
+    "Share_of_missing_values": Sheet("undisclosed_share", _BY_KIND, "undisclosed_ratio"),
+    "Total_missing_value_count": Sheet("undisclosed_share", _BY_KIND, "undisclosed_deals"),
+    "over_tot": Sheet("overlap_reports", _BY_SOURCE, "disclosed_sum"),
+    "over_ct": Sheet("overlap_reports", _BY_SOURCE, "companies"),
+    "over_ct_geo": Sheet("overlap_reports", _BY_SOURCE, "rounds"),
+    "Count_CH_to_US": Sheet("stage_flows", _BY_STAGE, "deals", _FOCUS),
+    "MedVal_CH_to_US": Sheet("stage_flows", _BY_STAGE, "estimated_sum", _FOCUS),
+    "DiscVal_CH_to_US": Sheet("stage_flows", _BY_STAGE, "disclosed_sum", _FOCUS),
+    "Count_UKN_to_US": Sheet("stage_flows", _BY_STAGE, "deals", _UNKNOWN),
+    "MedVal_UKN_to_US": Sheet("stage_flows", _BY_STAGE, "estimated_sum", _UNKNOWN),
+    "DiscVal_UKN_to_US": Sheet("stage_flows", _BY_STAGE, "disclosed_sum", _UNKNOWN),
+    "Others_Count": Sheet("country_flows", _BY_COUNTRY, "deals"),
+    "Others_Med": Sheet("country_flows", _BY_COUNTRY, "estimated_sum"),
+    "Others_Val": Sheet("country_flows", _BY_COUNTRY, "disclosed_sum"),
+}
+
+
 def publish_report_set(out: OutputFolder, cells: DataFrame, report_set: ReportSet) -> DataFrame:
     """Store each table of the set under its name, and return the stored cells."""
     own = cells.filter(F.col("report_set") == report_set.name).select(
@@ -61,11 +95,22 @@ def warn_of_identical(pairs: DataFrame) -> None:
         log.warning("%s reports %s and %s have the same contents", report_set, first, second)
 
 
-def export_sheet(out: OutputFolder, name: str, cells: DataFrame, column: str, value: str) -> None:
+def export_sheet(out: OutputFolder, name: str, cells: DataFrame, column: str, value: str) -> str:
     """Export a report for reading: one sorted CSV file with the values of ``column`` across the top."""
     lines = cells.drop(column, value).columns
     sheet = cells.groupBy(*lines).pivot(column).agg(F.first(value))
-    out.export_csv(name, sheet.coalesce(1).sortWithinPartitions(*lines))
+    return out.export_csv(name, sheet.coalesce(1).sortWithinPartitions(*lines))
+
+
+def export_appendix(out: OutputFolder, tables: Mapping[str, DataFrame]) -> dict[str, str]:
+    """Export to ``sheets`` the part of the ``APPENDIX`` that these stored tables hold, and return each one's path."""
+
+    def export(name: str, sheet: Sheet) -> str:
+        cells = tables[sheet.table].filter(sheet.where).select(*sheet.labels, "deal_year", sheet.measure)
+        return export_sheet(out.subfolder("sheets"), name, cells, "deal_year", sheet.measure)
+
+    sheets = {name: sheet for name, sheet in APPENDIX.items() if sheet.table in tables}
+    return dict(zip(sheets, concurrently(out.spark, [partial(export, *item) for item in sheets.items()])))
 
 
 def publish_by_measure(out: OutputFolder, name: str, cells: DataFrame, measures: Sequence[str]) -> DataFrame:
@@ -77,9 +122,11 @@ def publish_by_measure(out: OutputFolder, name: str, cells: DataFrame, measures:
 
 
 def publish_overlap_reports(out: OutputFolder, overlap: DataFrame) -> DataFrame:
-    """Publish the comparison of the sources, with one table per measure."""
+    """Publish the comparison of the sources, with one table and one sheet per measure."""
     cells = reconciliation.overlap_reports(overlap)
-    return publish_by_measure(out, "overlap_reports", cells, ["disclosed_sum", "companies", "rounds"])
+    stored = publish_by_measure(out, "overlap_reports", cells, ["disclosed_sum", "companies", "rounds"])
+    export_appendix(out, {"overlap_reports": stored})
+    return stored
 
 
 def publish_participation(out: OutputFolder, fact: DataFrame, config: StudyConfig) -> DataFrame:
@@ -89,8 +136,11 @@ def publish_participation(out: OutputFolder, fact: DataFrame, config: StudyConfi
 
 
 def publish_slices(out: OutputFolder, fact: DataFrame, slices: Mapping[str, Mapping[str, object]]) -> DataFrame:
-    """Store each drill-down under its name, and return the stored rows of all."""
-    return out.store_tables("deal_slices", supplements.deal_slices(fact, slices), "slice_name", list(slices))
+    """Store each drill-down under its name, export it to ``slices``, and return the stored rows of all."""
+    stored = out.store_tables("deal_slices", supplements.deal_slices(fact, slices), "slice_name", list(slices))
+    rows = {name: stored.filter(F.col("slice_name") == name).drop("slice_name") for name in slices}
+    concurrently(out.spark, [partial(out.subfolder("slices").export_csv, *item) for item in rows.items()])
+    return stored
 
 
 def publish_supplements(out: OutputFolder, fact: DataFrame, config: StudyConfig) -> None:
@@ -108,8 +158,8 @@ def publish_supplements(out: OutputFolder, fact: DataFrame, config: StudyConfig)
         "market_reach": partial(supplements.market_reach, config=config),
     }
 
-    def publish(name: str) -> DataFrame:
-        return out.publish(name, plans[name](fact))
+    def publish(name: str) -> None:
+        export_appendix(out, {name: out.publish(name, plans[name](fact))})
 
     concurrently(
         out.spark,
@@ -137,7 +187,7 @@ def publish_masked(out: OutputFolder, fact: DataFrame, config: StudyConfig) -> D
     """
     tokens = store_tokens(masking.domain_values(fact, MASK_DOMAINS), config)
     # Joins can leave rows in the order of the original identifiers, which the release must not show.
-    masked = masking.mask_ids(fact, MASK_DOMAINS, tokens).sortWithinPartitions("deal_id", "investor_id")
+    masked = masking.mask_ids(fact, MASK_DOMAINS, tokens, MASK_ENTITIES).sortWithinPartitions("deal_id", "investor_id")
     released, _ = concurrently(
         out.spark,
         [

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from dealflow.operators import quality
+from dealflow.operators.joins import broadcast_if_few
 from dealflow.operators.rows import stack_tables, tag
 from dealflow.session import concurrently
 from dealflow.sources.outputs import OutputFolder
@@ -18,6 +19,23 @@ from dealflow.sources.tables import Tables
 
 log = logging.getLogger(__name__)
 
+# Each identifying column of the raw tables, with the columns that refer to it.
+REFERENCES = {
+    "organizations.org_uuid": (
+        "organizations.parent_uuid",
+        "ipos.org_uuid",
+        "funding_rounds.org_uuid",
+        "investments.investor_uuid",
+        "acquisitions.acquiree_uuid",
+        "acquisitions.acquirer_uuid",
+        "applications.org_uuid",
+    ),
+    "organizations.profile_url": ("crosswalk.profile_url", "expert_lists.profile_url"),
+    "funding_rounds.round_uuid": ("investments.round_uuid",),
+    "b_companies.company_id": ("b_round_details.company_id", "crosswalk.company_id"),
+    "b_companies.registry_id": ("b_mergers.target_registry_id", "crosswalk.registry_id"),
+}
+
 
 def profile_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact row, null and distinct counts for every column of the raw tables, flagging those without values."""
@@ -41,7 +59,7 @@ def duplicate_rows(
 ) -> DataFrame:
     """Set aside every copy of a repeated row. In ``investments`` each copy shrinks the shares of its round."""
     debug = OutputFolder(spark, out_dir).subfolder("debug")
-    repeated = debug.store(f"{table}_repeated_rows", quality.duplicate_rows(Tables(spark, data_dir)[table]))
+    repeated = debug.publish(f"{table}_repeated_rows", quality.duplicate_rows(Tables(spark, data_dir)[table]))
     if surplus := repeated.filter(F.col("copy_no") > 1).count():
         log.warning("%s has %d surplus copies of rows; see %s", table, surplus, debug.root)
     return repeated.drop("copy_no")
@@ -57,14 +75,36 @@ def duplicate_keys(
     key: str = "round_uuid",
 ) -> DataFrame:
     """Set aside all rows that share their key, provided that some key stands for two different rows."""
-    sharing = materialize(quality.duplicate_keys(Tables(spark, data_dir)[table], key))
-    rows = quality.with_key_versions(sharing, key)
     debug = OutputFolder(spark, out_dir).subfolder("debug")
-    if rows.filter(F.col("key_versions") > 1).isEmpty():
-        rows = rows.limit(0)
-    else:
+    rows = debug.publish(f"{table}_shared_key_rows", quality.clashing_keys(Tables(spark, data_dir)[table], key))
+    if not rows.isEmpty():
         log.warning("%s is not unique in %s; see %s", key, table, debug.root)
-    return debug.store(f"{table}_shared_key_rows", rows)
+    return rows
+
+
+@scratch_scope()
+def dangling_references(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
+    """Count and set aside the rows that point nowhere, which the study's lookups silently drop or leave blank."""
+    tables, debug = Tables(spark, data_dir), OutputFolder(spark, out_dir).subfolder("debug")
+
+    def check(reference: str, target: str) -> tuple:
+        (name, column), (target_table, target_column) = reference.split("."), target.split(".")
+        values = materialize(quality.dangling_values(tables[name], column, tables[target_table].select(target_column)))
+        debug.publish(f"{name}_dangling_{column}", tables[name].join(broadcast_if_few(values), column, "left_semi"))
+        commonest = F.min(F.struct(-F.col("copies"), F.col(column).cast("string").alias("value")))["value"]
+        rows, distinct, value = values.agg(F.sum("copies"), F.count("*"), commonest).first()
+        if rows:
+            log.warning("%s has %d rows that point to no %s; see %s", reference, rows, target, debug.root)
+        sizes = tables[name].agg(F.count("*"), F.count_if(F.isnull(column))).first()
+        return name, column, *sizes, rows or 0, distinct, value
+
+    checks = [partial(check, reference, target) for target, sources in REFERENCES.items() for reference in sources]
+    return label_rows(
+        spark,
+        concurrently(spark, checks),
+        "table_name string, column_name string, row_count bigint, null_rows bigint, dangling_rows bigint, "
+        "dangling_values bigint, commonest_value string",
+    )
 
 
 def check_and_set_aside(tables: Mapping[str, DataFrame], debug: OutputFolder) -> DataFrame:
@@ -81,9 +121,9 @@ def _follow_up(finding: Row, rows: DataFrame, debug: OutputFolder) -> None:
     def set_aside(dataset: str, find: Callable[[DataFrame], DataFrame], warning: str | None) -> None:
         if warning:
             log.warning("%s; see %s", warning, debug.root)
-            debug.store(dataset, find(rows))
+            debug.publish(dataset, find(rows))
         elif debug.holds(f"{dataset}.parquet"):
-            debug.store(dataset, find(rows.limit(0)))
+            debug.publish(dataset, find(rows.limit(0)))
 
     if finding.empty_columns:
         log.warning("%s has no values in %s", name, ", ".join(finding.empty_columns))

@@ -39,13 +39,14 @@ DEAL_SLICES = {
 _REGION_AND_KIND = ["target_region", "deal_kind"]
 
 
+def has_values(wanted: Mapping[str, object]) -> Column:
+    """Whether a row belongs to the slice with these values."""
+    return reduce(and_, (F.col(column) == value for column, value in wanted.items()), F.lit(True))
+
+
 def deal_slices(fact: DataFrame, slices: Mapping[str, Mapping[str, object]]) -> DataFrame:
     """Each deal row once per slice that it belongs to, named in ``slice_name``."""
-    conditions = {
-        name: reduce(and_, (F.col(column) == value for column, value in wanted.items()), F.lit(True))
-        for name, wanted in slices.items()
-    }
-    return named_slices(fact, conditions, "slice_name")
+    return named_slices(fact, {name: has_values(wanted) for name, wanted in slices.items()}, "slice_name")
 
 
 def round_values(fact: DataFrame) -> DataFrame:

@@ -72,4 +72,7 @@ RAW_SCHEMAS = {
     "applications": APPLICATIONS,
 }
 
-SCHEMAS = {**RAW_SCHEMAS, "expert_lists": EXPERT_LISTS, "masked_deals": MASKED_DEALS}
+# An earlier delivery of the tables that carry no recording time, and so no history of their own.
+EARLIER_SCHEMAS = {f"earlier_{name}": RAW_SCHEMAS[name] for name in ("organizations", "crosswalk", "applications")}
+
+SCHEMAS = {**RAW_SCHEMAS, **EARLIER_SCHEMAS, "expert_lists": EXPERT_LISTS, "masked_deals": MASKED_DEALS}

@@ -6,6 +6,7 @@ import re
 from collections.abc import Mapping
 from datetime import date
 from functools import partial
+from uuid import uuid4
 
 from pyspark.sql import DataFrame
 
@@ -14,16 +15,18 @@ from dealflow.sources import files
 from dealflow.sources.outputs import OutputFolder
 
 _DATE = re.compile(r"\d{4}-\d{2}-\d{2}")
-_STATE_FILE = "_STATE"
-_WRITING = "writing"
-_COMPLETE = "complete"
+_VERSION = re.compile(r"v(\d+)")
+_COMPLETE = "_COMPLETE"
+_NOTE = "_NOTE"
 
 
 class SnapshotStore:
-    """Keeps each snapshot in ``<root>/<date>/`` and serves it only once all of its tables are written.
+    """Keeps each snapshot in ``<root>/<date>/v<n>/`` and serves a date's newest version that is marked complete.
 
-    "Latest" is the newest complete date, resolved on reading, so it cannot drift from the dated copy.
-    Consumers of CSV who need a fixed path can get a copy in ``<root>/latest/``. One writer at a time.
+    The mark is written last and a marked version is never touched again, so a run that fails costs nothing.
+    Consumers of CSV who need a fixed path find the newest date's export in ``<root>/latest/``, which is exchanged
+    as a whole. Earlier versions and ``<root>/superseded/`` are left to the store's retention policy. One writer at
+    a time.
     """
 
     def __init__(self, root: OutputFolder) -> None:
@@ -31,33 +34,38 @@ class SnapshotStore:
         self.root = root
         self.latest_exports = root.subfolder("latest")
 
-    def folder(self, day: date) -> OutputFolder:
-        """Where the snapshot of ``day`` lies, whether or not it is complete."""
-        return self.root.subfolder(day.isoformat())
-
-    def write(self, day: date, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-        """Store ``tables`` under ``day`` in place of any earlier attempt, and return the stored rows."""
-        folder = self.folder(day)
-        files.write_text(self.spark, folder.path(_STATE_FILE), _WRITING)
-        stored = concurrently(self.spark, [partial(folder.store, name, df) for name, df in tables.items()])
-        files.write_text(self.spark, folder.path(_STATE_FILE), _COMPLETE)
-        return dict(zip(tables, stored))
-
-    def export_csv(self, day: date, stored: Mapping[str, DataFrame], also_as_latest: bool = True) -> None:
-        """Export a snapshot's tables beside it. The latest copy is left alone if a newer snapshot exists."""
-        folders = [self.folder(day)]
-        if also_as_latest and day == self.resolve():
-            folders.append(self.latest_exports)
-        concurrently(
-            self.spark,
-            [partial(folder.export_csv, name, df) for name, df in stored.items() for folder in folders],
-        )
+    def write(
+        self, day: date, tables: Mapping[str, DataFrame], *, with_csv: bool = False, note: str = ""
+    ) -> dict[str, DataFrame]:
+        """Store ``tables`` as the next version of ``day``, with a ``note`` on their making. Returns the stored rows."""
+        version = self.next_version(day)
+        stored = dict(zip(tables, concurrently(self.spark, [partial(version.store, *item) for item in tables.items()])))
+        becomes_latest = with_csv and all(day >= other for other in self.dates())
+        staged = version.subfolder("next_latest")
+        folders = [version] * with_csv + [staged] * becomes_latest
+        concurrently(self.spark, [partial(folder.export_csv, *item) for item in stored.items() for folder in folders])
+        files.write_text(self.spark, version.path(_NOTE), note)
+        files.write_text(self.spark, version.path(_COMPLETE), "")
+        if becomes_latest:
+            if files.exists(self.spark, self.latest_exports.root):
+                files.move(self.spark, self.latest_exports.root, self.root.subfolder("superseded").path(uuid4().hex))
+            files.move(self.spark, staged.root, self.latest_exports.root)
+        return stored
+
+    def next_version(self, day: date) -> OutputFolder:
+        """Where ``write`` puts ``day``. After a stopped run, that is the unfinished version, which it replaces."""
+        return self._version(day, self._served_version(day) + 1)
+
+    def folder(self, day: date | None = None) -> OutputFolder:
+        """Where the snapshot that is served for ``day`` lies, by default the latest."""
+        day = self.resolve(day)
+        return self._version(day, self._served_version(day))
 
     def dates(self) -> list[date]:
         """The dates of all complete snapshots, oldest first."""
         names = files.list_names(self.spark, self.root.root)
         days = [date.fromisoformat(name) for name in names if _DATE.fullmatch(name)]
-        return [day for day in days if self._is_complete(day)]
+        return [day for day in days if self._served_version(day)]
 
     def resolve(self, day: date | None = None) -> date:
         """The date that serves a request for ``day``, or for the latest snapshot if there is none."""
@@ -68,8 +76,17 @@ class SnapshotStore:
 
     def read(self, name: str, day: date | None = None) -> DataFrame:
         """One table of the snapshot of ``day``, by default of the latest."""
-        return self.folder(self.resolve(day)).read(name)
+        return self.folder(day).read(name)
 
-    def _is_complete(self, day: date) -> bool:
-        state = self.folder(day).path(_STATE_FILE)
-        return files.exists(self.spark, state) and files.read_text(self.spark, state) == _COMPLETE
+    def note(self, day: date | None = None) -> str:
+        """The note that was stored with the snapshot of ``day``, by default with the latest."""
+        return files.read_text(self.spark, self.folder(day).path(_NOTE))
+
+    def _version(self, day: date, number: int) -> OutputFolder:
+        return self.root.subfolder(day.isoformat()).subfolder(f"v{number}")
+
+    def _served_version(self, day: date) -> int:
+        """The number of the newest complete version, or 0."""
+        matches = map(_VERSION.fullmatch, files.list_names(self.spark, self.root.path(day.isoformat())))
+        numbers = sorted((int(match[1]) for match in matches if match), reverse=True)
+        return next((number for number in numbers if self._version(day, number).holds(_COMPLETE)), 0)

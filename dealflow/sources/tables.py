@@ -32,6 +32,12 @@ class Tables:
         """The vendors' tables and the hand-kept links and labels, by name."""
         return {name: self[name] for name in RAW_SCHEMAS}
 
+    def replacing(self, **tables: DataFrame) -> Tables:
+        """The same delivery with some tables exchanged, to see what the study would find then."""
+        variant = Tables(self.spark, self.folder)
+        variant._opened = self._opened | tables
+        return variant
+
     def _open(self, name: str) -> DataFrame:
         parquet, csv = f"{self.folder}/{name}.parquet", f"{self.folder}/{name}.csv"
         if not files.exists(self.spark, parquet) and files.exists(self.spark, csv):

@@ -33,6 +33,8 @@ def spark() -> SparkSession:
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR must name the folder that holds the sample deliveries")
     return Path(os.environ["TEST_DATA_DIR"])
 
 

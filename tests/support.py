@@ -58,9 +58,8 @@ def write_tables(folder: Path, **tables: Iterable[Mapping | tuple]) -> str:
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for name in SCHEMAS:
-            path = Path(data_dir, f"{name}.parquet")
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         return connection.sql(sql).to_arrow_table()
 
 

@@ -21,6 +21,7 @@ JOBS_WITH_FIXED_OUTPUT = [
     "company_exposure",
     "company_provenance",
     "crosswalk_clusters",
+    "dangling_references",
     "deal_slices",
     "disclosure_coverage",
     "discrepancy_summary",
@@ -30,6 +31,7 @@ JOBS_WITH_FIXED_OUTPUT = [
     "link_coverage",
     "market_reach",
     "mean_imputed_value",
+    "overlap_coverage",
     "refresh_extracts",
     "report_manifest",
     "stage_audit",

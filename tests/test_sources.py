@@ -11,8 +11,7 @@ import pytest
 from hypothesis import Phase, given, settings, strategies
 from pyspark.sql import functions as F
 
-from dealflow import DEFAULT_CONFIG
-from dealflow.jobs.archive import Archive, current_rounds_table, hand_over_csv, served_rounds, upsert_rounds
+from dealflow.jobs.archive import current_rounds_table, hand_over_csv, served_rounds, upsert_rounds
 from dealflow.sources import merged, schemas
 from dealflow.sources.csv import import_csv, read_csv
 from dealflow.sources.outputs import OutputFolder
@@ -89,10 +88,10 @@ def test_a_hand_kept_list_may_be_delivered_as_csv(spark, tmp_path):
     assert_same_rows(Tables(spark, str(tmp_path))["expert_lists"], [("v1", "url/a")])
 
 
-def test_a_snapshot_is_not_frozen_onto_itself(spark, out):
-    archive = Archive(out, DEFAULT_CONFIG)
-    with pytest.raises(ValueError, match="would replace"):
-        archive.freeze(Tables(spark, f"file://{archive.raw.folder(DEFAULT_CONFIG.run_date).root}/"))
+def test_a_snapshot_can_be_frozen_again_from_itself(spark, out):
+    store = SnapshotStore(out)
+    store.write(NEW, store.write(NEW, {"numbers": spark.range(2)}))
+    assert_same_rows(store.read("numbers"), [(0,), (1,)])
 
 
 def test_nothing_but_an_earlier_result_is_overwritten(spark, out):
@@ -129,10 +128,34 @@ def test_an_unfinished_snapshot_is_never_served(spark, out):
     assert_same_rows(served_rounds(store, [OLD, None]), [("2020-01-01", OLD, 1, 1.0), ("latest", NEW, 2, 2.0)])
 
 
+def test_a_failed_refreeze_leaves_the_dated_and_the_latest_copy_as_they_were(spark, out, monkeypatch):
+    def numbers(*values):
+        return frame(spark, "n int", [(value,) for value in values])
+
+    def served():
+        exports = [read_csv(spark, copy.path("a.csv"), "n int") for copy in (store.folder(NEW), store.latest_exports)]
+        return [rows_of(copy) for copy in (store.read("a", NEW), store.read("a"), *exports)]
+
+    def export_and_die(folder, name, df):
+        export_csv(folder, name, df)
+        raise RuntimeError("stopped")
+
+    store, export_csv = SnapshotStore(out), OutputFolder.export_csv
+    store.write(NEW, {"a": numbers(1, 2, 3), "b": numbers(1)}, with_csv=True)
+    with pytest.raises(Exception, match="stopped"):
+        store.write(NEW, {"a": numbers(7), "b": failing(numbers(1), "n")}, with_csv=True)
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped"):
+        patch.setattr(OutputFolder, "export_csv", export_and_die)
+        store.write(NEW, {"a": numbers(8), "b": numbers(1)}, with_csv=True)
+    assert served() == [[(1,), (2,), (3,)]] * 4
+    store.write(NEW, {"a": numbers(9), "b": numbers(1)}, with_csv=True)
+    assert served() == [[(9,)]] * 4
+
+
 def test_freezing_an_older_date_leaves_the_latest_copy_alone(spark, out):
     store = SnapshotStore(out)
     for day in (NEW, OLD):
-        store.export_csv(day, store.write(day, {"days": frame(spark, "day date", [(day,)])}))
+        store.write(day, {"days": frame(spark, "day date", [(day,)])}, with_csv=True)
     assert_same_rows(store.read("days"), [(NEW,)])
     assert_same_rows(read_csv(spark, store.latest_exports.path("days.csv"), "day date"), [(NEW,)])
 
@@ -166,7 +189,21 @@ def test_compaction_at_several_levels_counts_each_batch_once(spark, out, monkeyp
     for number in (0, 1, 2, 3, 3, 4, 5, 6):
         table.append(number, frame(spark, "n bigint", [(10**number,)]))
     assert_same_rows(table.rows(), [(1111,), (110_000,), (1_000_000,)])
-    assert_same_rows(table.rows(before=3), [(11,), (100,)])
+    assert_same_rows(table.rows(before=6), [(1111,), (110_000,)])
+
+
+def test_a_writer_retires_its_own_superseded_parts_and_no_others(spark, out, monkeypatch):
+    def open_table():
+        return merged.MergedTable(out, "id bigint", lambda rows: rows.agg(F.sum("id").alias("id")))
+
+    monkeypatch.setattr(merged, "PARTS_PER_COMPACTION", 2)
+    open_table().append(0, spark.range(1, 2))
+    table = open_table()
+    for number in range(1, 17):
+        table.append(number, spark.range(1, 2, numPartitions=1))
+        assert len(list(Path(out.root).iterdir())) <= 7
+    assert_same_rows(table.rows(before=16), [(16,)])
+    assert [path.stem[-2:] for path in sorted(Path(out.root).iterdir())] == ["00", "15", "16"]
 
 
 def test_intermediate_tables_go_to_the_shared_folder(spark):

@@ -2,22 +2,26 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
-from dealflow import cli
+from dealflow import DEFAULT_CONFIG, cli
 from dealflow.catalog import all_jobs
 from dealflow.crosscheck import statement
 from dealflow.jobs.analysis import full_analysis
+from dealflow.jobs.publishing import APPENDIX
 from dealflow.plans.extracts import EXTRACT_PLANS
+from dealflow.plans.supplements import DEAL_SLICES
 from tests.support import assert_matches_sql, assert_same_rows, run_sql
 
 SIDE_OUTPUTS = {
-    "extracts/2021-07-01": list(EXTRACT_PLANS),
+    "extracts/2021-07-01/v1": list(EXTRACT_PLANS),
     "study": ["company_universe", "investment_fact", "label_backlog"],
-    "reconciliation": ["overlap_deals", "overlap_reports", "reconciled_totals", "match_summary", "discrepancy_summary"],
+    "reconciliation": ["overlap_deals", "overlap_reports", "overlap_coverage"]
+    + ["reconciled_totals", "match_summary", "discrepancy_summary"],
     "audit": ["expert_list_recall", "link_coverage", "company_provenance", "stage_audit", "top_target_countries"],
 }
 
@@ -61,6 +65,29 @@ def test_a_rerun_on_the_stored_extracts_needs_no_raw_data(spark, published, unti
     assert_matches_sql(fact, statement("investment_fact"), untidy_dir)
 
 
+def test_people_get_sheets_drill_downs_findings_and_the_latest_extracts_as_csv(published):
+    def names(pattern):
+        return {path.stem for path in published.glob(f"{pattern}.csv")}
+
+    assert names("*/sheets/*") == set(APPENDIX) and names("supplements/slices/*") == set(DEAL_SLICES)
+    assert names("extracts/latest/*") == set(EXTRACT_PLANS) and "venture_deals_a_shared_key_rows" in names("debug/*/*")
+
+
+def test_stored_extracts_of_another_topic_are_refused(spark, published, untidy_dir):
+    drones = replace(DEFAULT_CONFIG, topic_patterns=("drone",))
+    with pytest.raises(ValueError, match="other settings"):
+        full_analysis(
+            spark, untidy_dir, out_dir=str(published), refresh_raw=False, refresh_extracts=False, config=drones
+        )
+
+
+@pytest.mark.parametrize("command", [["study"], ["run", "masked_fact_export"], ["run", "mask_dictionaries"]])
+def test_the_command_line_masks_nothing_without_a_secret(command, tmp_path, capsys):
+    with pytest.raises(SystemExit):
+        cli.main([*command, str(tmp_path), "--out-dir", str(tmp_path)])
+    assert "--mask-secret-file" in capsys.readouterr().err
+
+
 def test_an_outsider_rebuilds_the_same_reports_from_the_masked_release(published, tmp_path):
     cli.main(["replicate", str(published / "release" / "masked_deals.csv"), "--out-dir", str(tmp_path)])
     reports = [f"reports/{name}_reports" for name in ("main", "large", "application")]
