@@ -3,15 +3,14 @@
 from __future__ import annotations
 
 import math
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dealflow.llm.components import UnionFind, smallest_reachable
 from dealflow.llm.columns import wide_hash
+from dealflow.llm.components import UnionFind, smallest_reachable
 from dealflow.llm.hnsw import Hnsw
 from dealflow.llm.vector_links import LinkSettings, Shard, distinct_links
 from dealflow.operators.joins import enrich
@@ -41,9 +40,7 @@ def embedding_components(
     typed = embeddings.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>").alias("vector"))
     rows = store_salted(typed.withColumn("key", F.when(_is_linkable(), F.struct(*wide_hash("vector")))))
     distinct = materialize(
-        aggregate_groups(
-            rows, "key", first=F.min("vec_id"), copies=F.count("*"), vector=F.first("vector")
-        ).withColumnRenamed("first", "node")
+        aggregate_groups(rows, "key", node=F.min("vec_id"), copies=F.count("*"), vector=F.first("vector"))
     )
     values = distinct.agg(F.sum(F.size("vector"))).first()[0] or 0
     shards = max(min_shards, math.ceil(values / shard_values))
@@ -97,8 +94,7 @@ def _search_all_shards(graphs: DataFrame, shards: int, settings: LinkSettings) -
     meetings = visits.withColumn("meeting", F.shiftright(high * (high + 1), 1) + low)
     tasks = min(shards * (shards + 1) // 2, _MAX_SEARCH_TASKS)
     placed = meetings.withColumn("task", (F.col("meeting") % tasks).cast("int")).repartitionById(tasks, "task")
-    meet = partial(_meet, settings=settings)
-    return placed.groupBy("task", "meeting", "width").applyInArrow(lambda rows: meet(rows), _FOUND_SCHEMA)
+    return placed.groupBy("task", "meeting", "width").applyInArrow(lambda rows: _meet(rows, settings), _FOUND_SCHEMA)
 
 
 def _meet(rows: pa.Table, settings: LinkSettings) -> pa.Table:
