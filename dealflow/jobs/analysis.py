@@ -92,7 +92,7 @@ def _publish_reports(fact: DataFrame, out: OutputFolder, config: StudyConfig) ->
 
 
 def _compare_sources(study: Study, out: OutputFolder) -> None:
-    compared = materialize(study.compared_rows().select(*reconciliation.OVERLAP_COLUMNS, "investor_region"))
+    compared = materialize(study.compared_rows().select(*reconciliation.OVERLAP_COLUMNS, "investor_region", "copies"))
     overlap = out.publish("overlap_deals", reconciliation.overlap_deals(compared))
     reconciled = out.publish("reconciled_totals", reconciliation.reconcile_totals(overlap))
     concurrently(

@@ -39,7 +39,8 @@ def comparable_deals_b(
 ) -> DataFrame:
     """Source B's rounds and purchases of its own topic companies, in millions and in source A's terms.
 
-    A round is identified by company, year and total. A purchase finds its company through the master list.
+    A round is identified by company, year and total. A purchase finds its company through the master list;
+    equal purchase rows come once, with their number of ``copies``.
     """
     dollars = F.round(F.col("round_total") * (DOLLARS_PER_MILLION / config.b_units_per_million))
     rounds = keep_members(venture_b, companies_b, "company_id").withColumns(
@@ -64,7 +65,8 @@ def comparable_deals_b(
         round_total="deal_value",
         firm_share="deal_value",
     )
-    purchases = join_required(bought.distinct(), targets.distinct(), "registry_id")
+    purchases = join_required(count_copies(bought), targets.groupBy(*targets.columns).count(), "registry_id")
+    purchases = purchases.withColumn("copies", F.col("copies") * F.col("count")).drop("count")
     deals = stack_tables(tag(rounds, deal_kind=VENTURE), tag(purchases, deal_kind=PURCHASE)).withColumns(
         {
             "target_name": F.col("company_name"),
@@ -92,17 +94,18 @@ def overlap_coverage(stacked: DataFrame) -> DataFrame:
     from_a, groups = F.col("source_name") == "A", ["breakdown", "region_name"]
     regions = {"target": F.col("target_region"), "investor": F.col("investor_region"), "all": F.lit("ALL")}
     placements = F.create_map(*(part for name, region in regions.items() for part in (F.lit(name), region)))
-    placed = stacked.select("source_name", "company_id", F.explode(placements).alias(*groups)).dropna(subset=groups)
+    copies = F.coalesce("copies", F.lit(1)).alias("copies")
+    placed = stacked.select("source_name", "company_id", copies, F.explode(placements).alias(*groups))
     # A row of neither source keeps the overall line when there is nothing to compare.
     always = label_rows(stacked.sparkSession, [("all", "ALL")], "breakdown string, region_name string")
-    counts = stack_tables(placed, always).groupBy(*groups).agg(
-        F.count("source_name").alias("row_count"),
-        F.count_if(from_a).alias("a_rows"),
-        F.count_if(~from_a).alias("b_rows"),
+    counts = stack_tables(placed.dropna(subset=groups), always).groupBy(*groups).agg(
+        F.sum("copies").alias("row_count"),
+        F.sum(F.when(from_a, F.col("copies"))).alias("a_rows"),
+        F.sum(F.when(~from_a, F.col("copies"))).alias("b_rows"),
         F.count_distinct("company_id").alias("companies"),
     )
     place = F.row_number().over(Window.partitionBy("breakdown").orderBy(F.desc("row_count"), "region_name"))
-    return counts.select(*groups, place.alias("place"), *counts.columns[2:])
+    return counts.fillna(0).select(*groups, place.alias("place"), *counts.columns[2:])
 
 
 def overlap_reports(overlap: DataFrame) -> DataFrame:

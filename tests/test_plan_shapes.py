@@ -8,6 +8,7 @@ import pytest
 
 from dealflow import DEFAULT_CONFIG
 from dealflow.jobs import deals, flows, reports
+from dealflow.operators import pivots
 from dealflow.plans.extracts import EXTRACT_PLANS
 from dealflow.plans.reports import LARGE, REPORT_SETS, run_reports
 from dealflow.sources.tables import Tables
@@ -36,7 +37,8 @@ def test_a_hot_round_is_never_a_window_partition(spark, untidy_dir):
     assert all("block" in line or "_run" in line for line in plan.splitlines() if "Window" in line)
 
 
-def test_filters_reach_the_scans(spark, sample_dir):
+def test_filters_reach_the_scans(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr(pivots, "materialize", lambda cells: cells)
     large = run_reports(Tables(spark, sample_dir)["masked_deals"], [LARGE], DEFAULT_CONFIG)
     assert "GreaterThan(disclosed_value,100.0)" in planned(large)
     assert "EqualTo(target_region,USA)" in planned(reports.market_reach(spark, sample_dir))
