@@ -3,16 +3,21 @@
 from __future__ import annotations
 
 import json
+import os
+import re
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from dealflow.llm.arrays import cut_buffer, expand_ranges, starts_of
 
 ID_TYPE = np.dtype("<u4")
 
-_WORDS_AT_ONCE = 4_096
+_WORDS_AT_ONCE = 256
+_WORDS_REMEMBERED = 1_000_000
 _OCCURRENCES_AT_ONCE = 1 << 17
 
 
@@ -22,17 +27,24 @@ def is_wordwise(definition: str) -> bool:
     splitter = tokenizer.get("pre_tokenizer") or {}
     plain = splitter.get("type") == "ByteLevel" and splitter.get("use_regex") and not splitter.get("add_prefix_space")
     added = tokenizer.get("added_tokens", ())
-    crossing = any(" " in token["content"] or token["lstrip"] or token["rstrip"] for token in added)
-    return bool(plain) and not tokenizer.get("normalizer") and not crossing
+    simple = all(re.fullmatch("[!-~]+", item["content"]) and not (item["lstrip"] or item["rstrip"]) for item in added)
+    lossless = set(ByteLevel.alphabet()) <= set(tokenizer["model"]["vocab"]) if plain else False
+    return lossless and simple and not tokenizer.get("normalizer")
 
 
 class Encoder:
     """Gives exactly the ids of ``Tokenizer.encode(text, add_special_tokens=False)``."""
 
     def __init__(self, definition: str, wordwise: bool) -> None:
+        # A task has one core, so the tokenizer's own thread pool would only add hand-overs.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer, self._wordwise = Tokenizer.from_str(definition), wordwise
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        vocabulary = self._tokenizer.get_vocab()
+        self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self._token_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
+        self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and where each text's ids end."""
@@ -41,20 +53,39 @@ class Encoder:
             return np.concatenate(ids).astype(ID_TYPE), np.cumsum([len(some) for some in ids])
         words, words_so_far = _cut_into_words(texts)
         words = words.dictionary_encode()
-        known, lengths = self._encode_words(words.dictionary.view(pa.string()))
-        codes, starts = words.indices.to_numpy(), starts_of(lengths)
+        entries = self._look_up(words.dictionary)
+        codes, starts, lengths = words.indices.to_numpy(), starts_of(self._lengths)[entries], self._lengths[entries]
         runs = np.split(codes, range(_OCCURRENCES_AT_ONCE, len(codes), _OCCURRENCES_AT_ONCE))
-        ids = np.concatenate([known[expand_ranges(starts[run], lengths[run])[1]] for run in runs])
+        ids = np.concatenate([self._ids[expand_ranges(starts[run], lengths[run])[1]] for run in runs])
         return ids, np.append(0, np.cumsum(lengths[codes]))[words_so_far]
 
-    def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        ids, lengths = [np.zeros(0, ID_TYPE)], [np.zeros(0, np.int64)]
-        for first in range(0, len(words), _WORDS_AT_ONCE):
-            some = words[first : first + _WORDS_AT_ONCE].to_pylist()
-            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(encoding.ids, ID_TYPE))
-            lengths.append(np.bincount(encoding.word_ids, minlength=len(some)))
-        return np.concatenate(ids), np.concatenate(lengths)
+    def _forget(self) -> None:
+        self._words, self._ids, self._lengths = pa.array([], pa.binary()), np.zeros(0, ID_TYPE), np.zeros(0, np.int64)
+
+    def _look_up(self, words: pa.Array) -> np.ndarray:
+        """The place of each distinct word among the remembered ones, after tokenizing those that are new."""
+        if len(self._words) > _WORDS_REMEMBERED:
+            self._forget()
+        wanted = pc.index_in(self._words, words).fill_null(-1).to_numpy()
+        entries = np.full(len(words), -1)
+        entries[wanted[wanted >= 0]] = np.flatnonzero(wanted >= 0)
+        new = words.filter(entries < 0)
+        entries[entries < 0] = len(self._words) + np.arange(len(new))
+        if len(new):
+            self._remember(new)
+        return entries
+
+    def _remember(self, words: pa.Array) -> None:
+        pieces, texts = [], words.view(pa.string()).to_numpy(zero_copy_only=False).tolist()
+        for first in range(0, len(texts), _WORDS_AT_ONCE):
+            some = texts[first : first + _WORDS_AT_ONCE]
+            (encoding,) = self._tokenizer.encode_batch_fast([some], is_pretokenized=True, add_special_tokens=False)
+            pieces.append(np.array(encoding.ids, ID_TYPE))
+        ids = np.concatenate(pieces)
+        # A byte-level token has one symbol per byte, so a word ends where the tokens have used up its bytes.
+        ends = np.cumsum(self._token_bytes[ids]).searchsorted(np.cumsum(pc.binary_length(words)), "right")
+        self._words, self._ids = pa.concat_arrays([self._words, words]), np.append(self._ids, ids)
+        self._lengths = np.append(self._lengths, np.diff(ends, prepend=0))
 
 
 def _cut_into_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
