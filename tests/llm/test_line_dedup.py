@@ -54,7 +54,7 @@ def test_a_growing_corpus_through_a_crash_a_repeat_and_compactions(spark, tmp_pa
     expected = plain_dedup(rows)
     for batch in (0, 1, 2, 1, 3, 4):
         if batch == 3:
-            broken = spark.range(1).selectExpr("id hash_high", "id hash_low", "long(raise_error('stop')) owner")
+            broken = spark.range(1).selectExpr("id hash_high", "id hash_low", "bigint(raise_error('stop')) owner")
             with pytest.raises(Exception, match="stop"):
                 runs().add(batch, broken)
         part = slice(4 * batch, 4 * batch + 4)
