@@ -7,6 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dealflow.operators.salting import aggregate_groups, join_groups, store_salted
+from dealflow.sources.scratch import materialize
+
+_EDGES_PER_TASK = 1_000_000
 
 
 class UnionFind:
@@ -36,14 +39,20 @@ def smallest_reachable(edges: DataFrame) -> DataFrame:
     (Kiveris et al., 2014) until every component is one star. Edges from ``UnionFind`` are nearly stars already.
     Neighbours are only aggregated and joined with a salt, so a node may have any degree, and each step is stored.
     """
+    node, parent, least = F.col("node"), F.col("parent"), F.col("least")
+    directions = F.array(F.struct(node, parent), F.struct(parent.alias("node"), node.alias("parent")))
     while True:
-        both_ways = store_salted(edges.union(edges.select("parent", "node")))
-        stars = aggregate_groups(both_ways, "node", least=F.min("parent"), greatest=F.max("parent"))
+        both_ways = store_salted(edges.select(F.inline(directions)))
+        # The session's partitions are sized for the corpus. Edges are far fewer, and would end up in tiny files.
+        tasks = max(edges.sparkSession.sparkContext.defaultParallelism, both_ways.count() // _EDGES_PER_TASK)
+        neighbours = aggregate_groups(both_ways, "node", least=F.min(parent), greatest=F.max(parent))
+        stars = materialize(neighbours.coalesce(tasks))
         # In a star, the centre has only greater neighbours and every other node has one neighbour.
-        if stars.filter((F.col("least") < F.col("node")) & (F.col("least") < F.col("greatest"))).isEmpty():
-            return stars.filter(F.col("least") < F.col("node")).select("node", F.col("least").alias("component_id"))
-        upward = join_groups(both_ways.filter(F.col("parent") > F.col("node")), stars, "node", "inner")
-        edges = _small_star(upward.select(F.col("parent").alias("node"), F.least("node", "least").alias("parent")))
+        if stars.filter((least < node) & (least < F.col("greatest"))).isEmpty():
+            return stars.filter(least < node).select(node, least.alias("component_id"))
+        upward = join_groups(both_ways.filter(parent > node), stars, "node", "inner")
+        large_star = upward.select(parent.alias("node"), F.least(node, least).alias("parent"))
+        edges = _small_star(large_star.coalesce(tasks)).coalesce(tasks)
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
