@@ -5,6 +5,8 @@ from __future__ import annotations
 import json
 import os
 import re
+from functools import reduce
+from operator import or_
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +18,11 @@ from dealflow.llm.arrays import cut_buffer, expand_ranges, starts_of
 
 ID_TYPE = np.dtype("<u4")
 
+_PUNCTUATION = ",.;:!?"
+
+# An added token that no cut between words can fall into.
+_UNCUT_TOKEN = re.compile(rf"(?:(?![{_PUNCTUATION}])[!-~])+")
+
 _WORDS_AT_ONCE = 256
 _WORDS_REMEMBERED = 1_000_000
 _OCCURRENCES_AT_ONCE = 1 << 17
@@ -27,7 +34,7 @@ def is_wordwise(definition: str) -> bool:
     splitter = tokenizer.get("pre_tokenizer") or {}
     plain = splitter.get("type") == "ByteLevel" and splitter.get("use_regex") and not splitter.get("add_prefix_space")
     added = tokenizer.get("added_tokens", ())
-    simple = all(re.fullmatch("[!-~]+", item["content"]) and not (item["lstrip"] or item["rstrip"]) for item in added)
+    simple = all(_UNCUT_TOKEN.fullmatch(item["content"]) and not (item["lstrip"] or item["rstrip"]) for item in added)
     lossless = set(ByteLevel.alphabet()) <= set(tokenizer["model"]["vocab"]) if plain else False
     return lossless and simple and not tokenizer.get("normalizer")
 
@@ -89,17 +96,32 @@ class Encoder:
 
 
 def _cut_into_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Cut before every space that follows a visible character, where no byte-level token can reach across.
+    """Cut where a byte-level tokenizer is sure to: between a visible character and a space or line break, after a
+    lone line break, and between a letter and punctuation.
 
     Returns all words, and how many there are up to the end of each text.
     """
     texts = texts.cast(pa.large_binary())
     bounds = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
     data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[bounds[0] : bounds[-1]]
-    # Visible for certain: printable ASCII, and characters of two bytes from U+00C0 on.
-    visible = (data[1:-1] > 0x20) & (data[1:-1] < 0x7F) | (data[:-2] >= 0xC3) & (data[:-2] <= 0xDF)
+    earlier, last, following = data[:-2], data[1:-1], data[2:]
+    # Characters of two bytes from U+00C0 on are never white space.
+    after_visible = _is_visible(last) | (earlier >= 0xC3) & (earlier <= 0xDF)
+    after_letter = (last | 0x20) - np.uint8(ord("a")) < 26
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[2:-1] = visible & (data[2:] == 0x20)
+    is_cut[2:-1] = (
+        after_visible & _is_among(following, " \n")
+        | _is_visible(earlier) & _is_among(last, "\n") & _is_visible(following)
+        | after_letter & _is_among(following, _PUNCTUATION)
+    )
     is_cut[bounds - bounds[0]] = True
     cuts = np.flatnonzero(is_cut)
     return cut_buffer(data, cuts), cuts.searchsorted(bounds[1:] - bounds[0])
+
+
+def _is_visible(data: np.ndarray) -> np.ndarray:
+    return (data > 0x20) & (data < 0x7F)
+
+
+def _is_among(data: np.ndarray, characters: str) -> np.ndarray:
+    return reduce(or_, (data == ord(character) for character in characters))
