@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
 from itertools import accumulate
+from math import prod
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +22,9 @@ _MAX_FOOTERS = 64
 # Group sizes are estimated so that a group at the limit shows this many rows, which is right to about 3%.
 _ROWS_SEEN_AT_LIMIT = 1_000
 
+# The largest groups of several tables seldom meet in one key, so their product may exceed the limit by this factor.
+_PRODUCT_ALLOWANCE = 10
+
 _hot_keys: WeakKeyDictionary[DataFrame, dict[tuple[str, ...], bool]] = WeakKeyDictionary()
 
 
@@ -41,12 +47,7 @@ def has_hot_group(df: DataFrame, *keys: str) -> bool:
 
     This reads the key columns once, so ask it of a stored table rather than of the result of joins.
     """
-    if is_small(df):
-        return False
-    limit = group_limit(df.sparkSession)
-    fraction = min(1.0, _ROWS_SEEN_AT_LIMIT / limit)
-    sizes = df.sample(fraction, seed=0).groupBy(*keys).count()
-    return not sizes.filter(F.col("count") > limit * fraction).isEmpty()
+    return not is_small(df) and _largest_group(df, keys, sampled=True).first()[0] > group_limit(df.sparkSession)
 
 
 def has_hot_key(table: DataFrame, *keys: str) -> bool:
@@ -55,6 +56,26 @@ def has_hot_key(table: DataFrame, *keys: str) -> bool:
     Several steps of a job ask this of the same input table, so the answer is kept for as long as ``table`` is.
     """
     answers = _hot_keys.setdefault(table, {})
+    if () not in answers:
+        answers[()] = not is_small(table)
     if keys not in answers:
-        answers[keys] = has_hot_group(table.dropna(subset=list(keys)), *keys)
+        answers[keys] = answers[()] and has_hot_group(table.dropna(subset=list(keys)), *keys)
     return answers[keys]
+
+
+def has_hot_product(largest: DataFrame, *others: DataFrame) -> bool:
+    """For the key columns of tables whose rows multiply in a join: whether one key, or their product, is hot.
+
+    Only the ``largest`` table is sampled, because a handful of rows in the others already multiplies its groups.
+    """
+    sizes = [_largest_group(largest.dropna(), largest.columns, sampled=not is_small(largest))]
+    sizes += [_largest_group(keys.dropna(), keys.columns, sampled=False) for keys in others]
+    found, limit = [size for (size,) in reduce(DataFrame.union, sizes).collect()], group_limit(largest.sparkSession)
+    return max(found) > limit or prod(found) > _PRODUCT_ALLOWANCE * limit
+
+
+def _largest_group(df: DataFrame, keys: Sequence[str], sampled: bool) -> DataFrame:
+    """One row with the size of the largest group, 1 at least."""
+    fraction = min(1.0, _ROWS_SEEN_AT_LIMIT / group_limit(df.sparkSession)) if sampled else 1.0
+    sizes = df.sample(fraction, seed=0).groupBy(*keys).count()
+    return sizes.agg(F.greatest(F.max("count") / fraction, F.lit(1.0)))

@@ -12,7 +12,7 @@ from dealflow.functions.keys import composite_key, placeholder_id
 from dealflow.operators.joins import attach_all, enrich, join_required, join_salted
 from dealflow.operators.ranking import number_rows
 from dealflow.operators.rows import conform, stack_tables
-from dealflow.operators.skew import has_hot_key
+from dealflow.operators.skew import has_hot_key, has_hot_product
 from dealflow.plans.companies import is_private, never_listed
 from dealflow.plans.linking import valid_links
 from dealflow.plans.parties import Parties
@@ -86,9 +86,9 @@ def investor_counts(investments: DataFrame) -> DataFrame:
 
 
 def has_hot_round(tables: Tables) -> bool:
-    """Whether some round has too many investors, versions or links to be handled by one task."""
+    """Whether some round may have too many investors, versions and links, or combinations of them, for one task."""
     keys = {"investments": "round_uuid", "funding_rounds": "round_uuid", "crosswalk": "profile_url"}
-    return any(has_hot_key(tables[name], key) for name, key in keys.items())
+    return has_hot_product(*(tables[name].select(key) for name, key in keys.items()))
 
 
 def split_equally(rounds: DataFrame, investments: DataFrame, parties: Parties, hot: bool) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from functools import partial
 from typing import Protocol
 
@@ -68,8 +68,11 @@ class ComputedExtracts:
         self._parties = parties or Parties(tables, stored=True)
 
     def get(self, name: str) -> DataFrame:
-        if name in ("venture_deals_a", "acquisitions_a"):
-            return EXTRACT_PLANS[name](self._tables, self._config, self._parties)
+        if name == "venture_deals_a":
+            rounds = self._alongside_investors(lambda: self.venture_rounds)
+            return deals.split_equally(rounds, self._tables["investments"], self._parties, self.has_hot_round)
+        if name == "acquisitions_a":
+            return deals.acquisitions_a(self._tables, self._config, self._parties)
         return EXTRACT_PLANS[name](self._tables, self._config)
 
     def reusable(self, name: str, *columns: str) -> DataFrame:
@@ -84,7 +87,7 @@ class ComputedExtracts:
         return deals.whole_purchases(self._tables, self._config, self._parties)
 
     def split(self, rounds: DataFrame) -> DataFrame:
-        rounds = materialize(rounds)
+        rounds = self._alongside_investors(partial(materialize, rounds))
         investments = keep_members(self._tables["investments"].drop("updated_at"), rounds, "round_uuid")
         if self.has_hot_round:
             # The plan for hot rounds reads the investments three times.
@@ -95,6 +98,11 @@ class ComputedExtracts:
     def has_hot_round(self) -> bool:
         return deals.has_hot_round(self._tables)
 
+    def _alongside_investors(self, rounds: Callable[[], DataFrame]) -> DataFrame:
+        """Get the ``rounds`` while what it takes to split them is being prepared."""
+        steps = [rounds, lambda: self._parties.investors, lambda: self.has_hot_round]
+        return concurrently(self._tables.spark, steps)[0]
+
 
 class StoredExtracts:
     """Extracts that an earlier refresh has written."""

@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 from dealflow.operators import joins, masking, quality, salting
 from dealflow.operators.skew import GROUP_LIMIT_SETTING, has_hot_key
 from dealflow.plans import investors
+from dealflow.plans.deals import has_hot_round
 from dealflow.sources.scratch import materialize
-from tests.support import assert_same_rows, frame, planned, settings
+from dealflow.sources.tables import Tables
+from tests.support import RECORDED, assert_same_rows, frame, planned, settings
 
 ROWS = 12_000
 
@@ -87,3 +89,13 @@ def test_rows_without_a_key_stay_and_get_no_aggregate(spark, hot):
 
 def test_a_hot_key_is_noticed_however_well_it_compresses(spark):
     assert has_hot_key(materialize(spark.range(1_000_000, numPartitions=1).select(F.lit("r").alias("key"))), "key")
+
+
+def test_a_round_is_hot_if_its_investors_versions_and_links_multiply(spark, deliver):
+    def is_hot(versions):
+        row = {"round_uuid": "r", "updated_at": RECORDED}
+        links = [("url", None, company) for company in range(300)]
+        data_dir = deliver(investments=[row] * 300, funding_rounds=[row] * versions, crosswalk=links)
+        return has_hot_round(Tables(spark, data_dir))
+
+    assert is_hot(300) and not is_hot(1)
