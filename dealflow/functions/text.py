@@ -42,7 +42,8 @@ def register_topic_function(spark: SparkSession, name: str, patterns: Iterable[s
 
 def fold_case(text: Column | str) -> Column:
     """Lower case by way of upper case, so that spellings such as ``ß`` and ``SS`` come out the same."""
-    return F.lower(F.upper(text))
+    # The step in between also keeps the optimizer from reducing both conversions to the second.
+    return F.lower(F.replace(F.upper(text), F.lit("ẞ"), F.lit("SS")))
 
 
 def web_host(url: str) -> Column:

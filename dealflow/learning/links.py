@@ -84,7 +84,7 @@ def _a_records(organizations: DataFrame) -> DataFrame:
         "org_uuid",
         "profile_url",
         names=_bare_names("org_name"),
-        host=web_host("homepage_url"),
+        host=fold_case(web_host("homepage_url")),
         country=F.upper("country_code"),
         slogan=F.xxhash64(fold_case(F.trim("short_description"))),
         words=words("short_description", "long_description"),
@@ -96,7 +96,7 @@ def _b_records(b_companies: DataFrame, countries: DataFrame) -> DataFrame:
         enrich(b_companies.withColumn("nation", F.upper("nation_code")), countries, "nation"),
         "company_id",
         names=_bare_names("company_name", "alias_name", "legal_name"),
-        host=web_host("website"),
+        host=fold_case(web_host("website")),
         country="country",
         slogan=F.xxhash64(fold_case(F.trim("busdesc_short"))),
         words=words("busdesc_short", "business_desc"),

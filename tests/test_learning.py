@@ -114,6 +114,11 @@ def test_with_more_examples_the_text_models_reach_their_higher_marks(spark, data
     assert topic.listed_rows >= 250 and topic.area_under_roc >= 0.75
 
 
+def test_words_are_the_same_in_any_case(spark):
+    texts = frame(spark, "text string", [("Größe GRÖSSE GRÖẞE",)]).repartition(1)
+    assert texts.select(descriptions.words("text")).first()[0] == ["grösse"]
+
+
 def test_a_rare_word_counts_however_many_commoner_ones_there_are(spark):
     filler = " ".join(f"w{number}" for number in range(70_000))
     texts = {"a": f"{filler} lidar", "b": f"{filler} lidar", "c": f"{filler} bakery", "d": f"{filler} bakery"}
