@@ -17,6 +17,9 @@ UNSEEN_TAGS = frozenset(
     "audio button canvas iframe noscript object script select style svg template textarea title video".split()
 )
 
+# Elements within a block that pages use to hide a few words.
+HIDEABLE_TAGS = frozenset("a b em font i ins label small span strong sub sup".split())
+
 # What tag names, roles, classes and ids commonly say about a part of a page. Earlier parts take precedence.
 PART_WORDS = {
     "comments": "comment comments reply replies respond responses discussion feedback reviews",
@@ -95,6 +98,15 @@ def page_blocks(html: str) -> list[Block]:
     return blocks
 
 
+def _is_block(tag: str) -> bool:
+    """Custom elements count if their name tells of a part of the page, as ``site-footer`` does."""
+    return tag in BLOCK_TAGS or ("-" in tag and not _PART_OF_WORD.keys().isdisjoint(tag.split("-")))
+
+
+def _is_hidden(attributes: dict[str, str | None]) -> bool:
+    return "hidden" in attributes or bool(_INVISIBLE.search(attributes.get("style") or ""))
+
+
 class _LeafReader(HTMLParser):
     """Collects (innermost block element, text, characters inside links), forgiving missing and stray tags."""
 
@@ -116,26 +128,29 @@ class _LeafReader(HTMLParser):
         return end
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag == "a":
-            self._in_link = True
+        if tag in HIDEABLE_TAGS:
+            self._in_link |= tag == "a"
+            # Only hidden ones are tracked, with their namesakes inside so that the right end tag shows the text again.
+            if self._open_tags[tag] or (attrs and _is_hidden(dict(attrs))):
+                self._push(self._open[-1]._replace(tag=tag, unseen=True))
         elif tag == "br":
             self.handle_data(" ")
         elif tag == "hr":
             self._end_block()
         elif tag in UNSEEN_TAGS:
             self._push(self._open[-1]._replace(tag=tag, unseen=True))
-        elif tag in BLOCK_TAGS:
+        elif _is_block(tag):
             self.handle_endtag("title")
             self._end_block()
-            while tag in _ENDED_BY.get(self._open[-1].tag, ()):
+            while self._open[-1].tag in HIDEABLE_TAGS or tag in _ENDED_BY.get(self._open[-1].tag, ()):
                 self._pop()
             self._push(self._child(tag, dict(attrs)))
 
     def handle_endtag(self, tag: str) -> None:
         if tag == "a":
             self._in_link = False
-        elif self._open_tags[tag]:
-            if tag in BLOCK_TAGS:
+        if self._open_tags[tag]:
+            if _is_block(tag):
                 self._end_block()
             while self._pop() != tag:
                 pass
@@ -146,14 +161,14 @@ class _LeafReader(HTMLParser):
             self._linked += len(data) * self._in_link
 
     def _child(self, tag: str, attributes: dict[str, str | None]) -> _Element:
-        parent, parts, unseen = self._open[-1], {_PART_OF_WORD.get(tag)}, False
+        parent, parts, unseen = self._open[-1], set(map(_PART_OF_WORD.get, tag.split("-"))), False
         if attributes:
             names = _MODIFIER.sub("", " ".join(attributes.get(name) or "" for name in ("class", "id", "role")))
             parts.update(_PART_OF_WORD.get(word.lower()) for word in _NAME_WORD.findall(names))
-            unseen = "hidden" in attributes or bool(_INVISIBLE.search(attributes.get("style") or ""))
+            unseen = _is_hidden(attributes)
         part = next(filter(parts.__contains__, PART_WORDS), parent.part)
         self._containers += 1
-        container = self._containers if tag in _CONTAINERS else parent.container
+        container = self._containers if tag in _CONTAINERS or "-" in tag else parent.container
         ancestry, depth = parent.ancestry | {f"tag:{tag}", f"part:{part}"}, parent.content_depth + ("content" in parts)
         return _Element(tag, ancestry, part, container, depth, parent.unseen or unseen)
 
