@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from dealflow.config import DEFAULT_CONFIG, StudyConfig
 from dealflow.jobs import publishing
 from dealflow.plans import linking, reconciliation
+from dealflow.plans.round_pairs import pair_rounds
 from dealflow.plans.study import Study
 from dealflow.sources.outputs import OutputFolder
 from dealflow.sources.scratch import materialize, scratch_scope
@@ -46,7 +47,7 @@ def reconciled_totals(
     """Publish each company's yearly funding in source A beside the same figure in source B.
 
     The sources share no identifier for a round, so a company's year is the finest level at which they can be
-    compared.
+    compared without guessing.
     """
     return OutputFolder(spark, out_dir).publish("reconciled_totals", _reconciled(spark, data_dir, config))
 
@@ -61,6 +62,17 @@ def discrepancy_summary(spark: SparkSession, data_dir: str, *, config: StudyConf
     return reconciliation.discrepancy_summary(materialize(_reconciled(spark, data_dir, config)), config)
 
 
+@scratch_scope()
+def cross_source_rounds(
+    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, config: StudyConfig = DEFAULT_CONFIG
+) -> DataFrame:
+    """Publish the two vendors' venture rounds paired one to one, closest amounts first.
+
+    Rounds that only source B has are missing from the study, and a pair may fill in an undisclosed amount.
+    """
+    return OutputFolder(spark, out_dir).publish("cross_source_rounds", pair_rounds(Tables(spark, data_dir), config))
+
+
 def _reconciled(spark: SparkSession, data_dir: str, config: StudyConfig) -> DataFrame:
     return Study.from_tables(spark, data_dir, config).reconciled_totals()
 
