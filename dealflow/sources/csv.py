@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegralType, StringType, StructField, StructType
 
+from dealflow.sources import files
+
 # A fixed line separator keeps the parser from guessing one and rewriting carriage returns inside text.
 _DIALECT = {
     "header": True,
@@ -22,6 +24,10 @@ _DIALECT = {
 # Files with line breaks inside fields cannot be split, so shards stay small enough for one task each.
 ROWS_PER_SHARD = 500_000
 
+# A foreign file of more bytes is worth a pass to find out whether it can be split after all.
+LARGE_FILE_BYTES = 128 << 20
+_MAX_FILES_SIZED = 64
+
 WRITE_OPTIONS = {**_DIALECT, "maxRecordsPerFile": ROWS_PER_SHARD}
 READ_OPTIONS = {
     **_DIALECT,
@@ -47,8 +53,10 @@ def import_csv(spark: SparkSession, path: str, schema: str, headers: Mapping[str
 
     Columns are found by name, or by the name that ``headers`` gives for them, in any order and among any
     others. Either kind of line ending will do, whole numbers may be written as ``3.0``, and ``NaN`` is null.
+    A large file is shared among tasks unless it is compressed or some field holds a line break.
     """
     options = {name: value for name, value in READ_OPTIONS.items() if name != "lineSep"}
+    options["multiLine"] = not _is_worth_splitting(spark.read.text(path))
     # Spark invents a name for an unnamed index column. Blank it again, so that every shard's header is checked.
     found = spark.read.options(**options).csv(path).columns
     names = ["" if name == f"_c{position}" else name for position, name in enumerate(found)]
@@ -63,3 +71,11 @@ def import_csv(spark: SparkSession, path: str, schema: str, headers: Mapping[str
         return value.cast(field.dataType).alias(field.name)
 
     return texts.select(*map(typed, StructType.fromDDL(schema)))
+
+
+def _is_worth_splitting(lines: DataFrame) -> bool:
+    """Whether some file may be large and every line closes the quotes that it opens, and so is a whole row."""
+    spark, uris = lines.sparkSession, lines.inputFiles()
+    if len(uris) <= _MAX_FILES_SIZED and all(files.size_of(spark, uri) <= LARGE_FILE_BYTES for uri in uris):
+        return False
+    return lines.filter(F.regexp_count("value", F.lit('"')) % 2 == 1).isEmpty()

@@ -47,6 +47,12 @@ def move(spark: SparkSession, path: str, target: str) -> None:
         raise OSError(f"cannot move {path} to {target}")
 
 
+def size_of(spark: SparkSession, uri: str) -> int:
+    """The bytes of a file."""
+    file_system, location = _locate(spark, unquote(uri))
+    return file_system.getFileStatus(location).getLen()
+
+
 def parquet_rows(spark: SparkSession, uri: str) -> int:
     """The rows of a Parquet file, from its footer."""
     _, location = _locate(spark, unquote(uri))

@@ -18,6 +18,7 @@ from dealflow.sources.outputs import OutputFolder
 from dealflow.sources.scratch import SHARED_FOLDER_SETTING, materialize, materialize_all, scratch_scope, shared_folder
 from dealflow.sources.snapshots import SnapshotStore
 from dealflow.sources.tables import Tables
+from tests import support
 from tests.support import assert_same_rows, frame, rows_of
 
 OLD, NEW = date(2020, 1, 1), date(2021, 7, 1)
@@ -83,6 +84,18 @@ def test_a_table_from_another_tool_is_read_by_its_headers(spark, tmp_path):
         import_csv(spark, str(tmp_path / "*.csv"), "code int", headers).collect()
 
 
+@pytest.mark.parametrize(("note", "is_split"), [('a "quoted", word', True), ("two\nlines", False)])
+def test_a_large_foreign_file_is_split_only_between_rows(spark, tmp_path, monkeypatch, note, is_split):
+    rows = [(number, note if number % 100 == 99 else "plain") for number in range(500)]
+    with open(tmp_path / "notes.csv", "w", newline="") as file:
+        csv.writer(file).writerows([("number", "note"), *rows])
+    monkeypatch.setattr("dealflow.sources.csv.LARGE_FILE_BYTES", 1_000)
+    with support.settings(spark, {"spark.sql.files.maxPartitionBytes": 1_000}):
+        table = import_csv(spark, str(tmp_path / "notes.csv"), "number int, note string")
+        assert (table.select(F.spark_partition_id()).distinct().count() > 1) == is_split
+        assert_same_rows(table, rows)
+
+
 def test_a_hand_kept_list_may_be_delivered_as_csv(spark, tmp_path):
     (tmp_path / "expert_lists.csv").write_text("profile_url,note,list_name\nurl/a,seen twice,v1\n")
     assert_same_rows(Tables(spark, str(tmp_path))["expert_lists"], [("v1", "url/a")])
