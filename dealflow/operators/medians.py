@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from dealflow.functions.flags import any_null
 from dealflow.operators.ranking import with_positions
+from dealflow.operators.salting import aggregate_groups, join_groups, store_salted
 from dealflow.operators.skew import is_small
 
 Levels = Sequence[Sequence[str]]
@@ -47,15 +48,15 @@ def level_medians(df: DataFrame, value: str, levels: Levels, approximate: bool =
 def with_first_median(df: DataFrame, medians: DataFrame, levels: Levels) -> DataFrame:
     """Add the ``median`` and ``level`` of the first level at which the row's group has one, else nulls.
 
-    ``medians`` is a result of ``level_medians``. It is read once per level, so pass a stored one. Its groups
-    are few and skewed, so it is broadcast once its size is checked, and ``df`` is not shuffled at all.
+    ``medians`` is a stored result of ``level_medians``. While it is small it is broadcast, and ``df`` is not
+    shuffled at all. Beyond that, each distinct combination of keys looks for its median, and the rows, whose keys
+    are few and skewed, meet the answers in one salted join.
     """
-    found = [f"_level_{number}" for number in range(1, len(levels) + 1)]
-    matched, medians = df, F.broadcast(medians) if is_small(medians) else medians
-    for number, (level, name) in enumerate(zip(levels, found), 1):
-        own = medians.filter(F.col("level") == number)
-        matched = matched.join(own.select(*level, F.struct("median", "level").alias(name)), list(level), "left")
-    return matched.withColumn("_first", F.coalesce(*found)).select(*df.columns, "_first.*")
+    if is_small(medians):
+        return _try_each_level(df, F.broadcast(medians), levels)
+    rows = store_salted(df.withColumn("_keys", F.struct(*level_columns(levels))))
+    answers = _try_each_level(aggregate_groups(rows, "_keys").select("*", "_keys.*"), medians, levels)
+    return join_groups(rows, answers.drop(*level_columns(levels)), "_keys").select(*df.columns, "median", "level")
 
 
 def level_columns(levels: Levels) -> list[str]:
@@ -63,6 +64,14 @@ def level_columns(levels: Levels) -> list[str]:
     return list(dict.fromkeys(column for level in levels for column in level))
 
 
+def _try_each_level(df: DataFrame, medians: DataFrame, levels: Levels) -> DataFrame:
+    matched, found = df, [f"_level_{number}" for number in range(1, len(levels) + 1)]
+    for number, (level, name) in enumerate(zip(levels, found), 1):
+        own = medians.filter(F.col("level") == number)
+        matched = matched.join(own.select(*level, F.struct("median", "level").alias(name)), list(level), "left")
+    return matched.withColumn("_first", F.coalesce(*found)).select(*df.columns, "_first.*")
+
+
 def _at_each_level(df: DataFrame, levels: Levels, *kept: str) -> DataFrame:
     def group(number: int, level: Sequence[str]) -> Column:
         keys = [F.when(F.lit(name in level), F.col(name)).alias(name) for name in level_columns(levels)]
