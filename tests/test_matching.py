@@ -39,7 +39,8 @@ def test_tangled_links_ties_and_nulls_pair_as_the_greedy_search_does(spark):
         for key in range(1_000)
     ]
     links = [*map(tuple, "aa aa bb bc cc dc dd ee".split()), (None, "f"), ("f", None)]
-    assert_same_rows(pair_closest(frame(spark, ROWS, rows), frame(spark, LINKS, links), 2), greedy_pairs(rows, links, 2))
+    pairs = pair_closest(frame(spark, ROWS, rows), frame(spark, LINKS, links), 2)
+    assert_same_rows(pairs, greedy_pairs(rows, links, 2))
 
 
 @pytest.mark.usefixtures("either_plan")
