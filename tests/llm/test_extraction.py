@@ -43,7 +43,7 @@ LAYOUTS = {
     + f'<div class="share">{LINKS}</div><footer>Filed under news</footer></article>',
     "wrapped in a form": f'<form id="page"><nav>{LINKS}</nav><article>{ARTICLE}</article><footer>Bye</footer></form>',
     "custom elements": f"<cookie-notice><p>{OTHER}</p></cookie-notice><article>"
-    + ARTICLE.replace("<h2>", f"<inline-ad><p>{OTHER}</p></inline-ad><h2>").replace("Short", "<tool-tip>Short</tool-tip>")
+    + ARTICLE.replace("<h2>", f"<inline-ad><p>{OTHER}</p></inline-ad><h2>").replace("Short", "<my-tip>Short</my-tip>")
     + f"<reader-comments><p>{OTHER}</p></reader-comments></article><site-footer>{OTHER}</site-footer>",
     "hidden words": ARTICLE.replace("Short", 'Sh<span style="display: none">buy <span>it</span> now</span>ort').replace(
         "</p><h2>", '<a href="/x" hidden>never closed<h2>'
