@@ -22,14 +22,14 @@ HIDEABLE_TAGS = frozenset("a b em font i ins label small span strong sub sup".sp
 
 # What tag names, roles, classes and ids commonly say about a part of a page. Earlier parts take precedence.
 PART_WORDS = {
-    "comments": "comment comments reply replies respond responses discussion feedback reviews",
-    "advert": "ad ads adv advert adverts advertisement advertising sponsor sponsored promo promotion",
+    "comments": "comment comments reply replies respond responses discussion disqus feedback reviews",
+    "advert": "ad ads adv advert adverts advertisement advertising banner sponsor sponsored promo promotion",
     "notice": "notice cookie cookies consent gdpr alert alertdialog dialog modal popup overlay newsletter subscribe",
     "form": "form search login signup",
     "sidebar": "aside sidebar side rail widget complementary related recommended popular trending share social",
     "menu": "nav navbar navigation menu menubar breadcrumb breadcrumbs pagination pager toolbar tags",
     "footer": "footer foot contentinfo copyright legal colophon",
-    "header": "header masthead banner topbar logo",
+    "header": "header masthead topbar logo",
     "content": "article main content post entry story prose",
 }
 
@@ -38,9 +38,16 @@ FURNITURE = frozenset(f"part:{part}" for part in PART_WORDS) - {"part:content",
 
 _PART_OF_WORD = {word: part for part, words in PART_WORDS.items() for word in words.split()}
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-_MODIFIER = re.compile(r"\S*\b(?:has|with|without|no|category|tag)[-_]\S+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
+# Names that tell of the layout or state around an element, such as ``has-sidebar`` and ``comments-open``.
+_MODIFIER = re.compile(
+    r"\b(?:has|with|without|no|category|tag)[-_]|^layout-|content-sidebar|sidebar-content|-(?:open|closed|enabled)$"
+)
+
+# What names such as ``topnav`` and ``commentlist`` add to a word without a separator.
+_AFFIX = re.compile(r"^(?:top|bottom|left|right|page|site|main|sub|user)|(?:bar|box|list|area|body|text|wrap(?:per)?)$")
+
 # A character reference with more digits than Python will convert to a number.
 _ENDLESS_REFERENCE = re.compile(r"&#[0-9]{600,};?")
 
@@ -50,6 +57,7 @@ _ENDED_BY |= dict.fromkeys(["td", "th"], {"td", "th", "tr"})
 
 # Elements that group blocks, as opposed to giving one a shape.
 _CONTAINERS = frozenset("article aside center dialog div footer form header main nav section td".split())
+_LESSER_HEADINGS = frozenset("h2 h3 h4 h5 h6".split())
 
 
 class Block(NamedTuple):
@@ -57,11 +65,19 @@ class Block(NamedTuple):
     features: list[str]
 
 
+class _Container(NamedTuple):
+    """Containers with one ``outer`` container and equal ``names`` form a series, like paragraphs or comments."""
+
+    number: int
+    outer: int
+    names: str
+
+
 class _Element(NamedTuple):
     tag: str
     ancestry: frozenset[str]
     part: str
-    container: int
+    container: _Container
     content_depth: int
     unseen: bool
 
@@ -69,16 +85,31 @@ class _Element(NamedTuple):
 def page_blocks(html: str) -> list[Block]:
     """The non-empty blocks in page order, with references decoded and white space collapsed."""
     leaves = _LeafReader().read(html)
-    prose = Counter()
+    prose, series, headed, teasers = Counter(), Counter(), set(), set()
     for element, text, linked in leaves:
-        prose[element.container] += max(0, len(text) - linked) * (element.part in ("none", "content"))
-    richest, total = max(prose.values(), default=0), max(1, prose.total())
-    content = [leaf for leaf, _, _ in leaves if leaf.part == "content" and FURNITURE.isdisjoint(leaf.ancestry)]
+        number, outer, names = element.container
+        if element.tag == "h1":
+            headed.add(number)
+        elif element.tag in _LESSER_HEADINGS and linked >= len(text) and number not in prose:
+            teasers.add(number)
+        own = max(0, len(text) - linked) * (element.part in ("none", "content"))
+        prose[number] += own
+        series[outer, names] += own
+    richest, richest_series = max(prose.values(), default=0), max(series.values(), default=0)
+    # A container that opens with a linked heading points to another page, unless the page has nothing better.
+    has_headline = any(2 * prose[number] >= richest for number in headed)
+    teasers = {number for number in teasers - headed if has_headline or prose[number] < richest}
+    content = [
+        leaf
+        for leaf, _, _ in leaves
+        if leaf.part == "content" and FURNITURE.isdisjoint(leaf.ancestry) and leaf.container.number not in teasers
+    ]
     declared, deepest = bool(content), max((leaf.content_depth for leaf in content), default=0)
     has_article = any("tag:article" in leaf.ancestry for leaf in content)
-    blocks = []
+    blocks, total, before = [], max(1, prose.total()), None
     for element, text, linked in leaves:
-        share = prose[element.container]
+        number, outer, names = element.container
+        share, headline = prose[number], "own" if number in headed else "outer" if outer in headed else bool(headed)
         features = [
             *element.ancestry,
             f"leaf:{element.tag}",
@@ -89,15 +120,34 @@ def page_blocks(html: str) -> list[Block]:
             f"furniture:{not FURNITURE.isdisjoint(element.ancestry)}",
             f"prose_share:{4 * share // total}",
             f"richest:{0 < share == richest}",
+            f"richest_series:{0 < series[outer, names] == richest_series}/headline:{headline}",
+            f"step:{_step(before, element.container)}/headline:{headline}",
+            f"teaser:{number in teasers}",
             f"length:{min(len(text).bit_length(), 9)}",
             f"linked:{min(4 * linked // len(text), 3)}",
             f"sentence:{text[-1] in '.!?。'}",
             f"copyright:{'©' in text}",
         ]
         blocks.append(Block(text, features))
+        before = element.container
     return blocks
 
 
+def _step(before: _Container | None, now: _Container) -> str:
+    """How the page gets from one block's container to that of the next."""
+    if before is None or before.number == now.outer:
+        return "down"
+    if before.outer == now.outer:
+        return "none" if before == now else "along" if before.names == now.names else "aside"
+    return "away"
+
+
+def _named_parts(names: str) -> set[str | None]:
+    telling = " ".join(name for name in names.split() if not _MODIFIER.search(name))
+    words = map(str.lower, _NAME_WORD.findall(telling))
+    return {_PART_OF_WORD.get(word) or _PART_OF_WORD.get(_AFFIX.sub("", word)) for word in words}
+
+
 def _is_block(tag: str) -> bool:
     """Custom elements count if their name tells of a part of the page, as ``site-footer`` does."""
     return tag in BLOCK_TAGS or ("-" in tag and not _PART_OF_WORD.keys().isdisjoint(tag.split("-")))
@@ -113,7 +163,8 @@ class _LeafReader(HTMLParser):
     CDATA_CONTENT_ELEMENTS = ("script", "style", "textarea")
 
     def read(self, html: str) -> list[tuple[_Element, str, int]]:
-        self._open, self._open_tags = [_Element("body", frozenset(), "none", 0, 0, False)], Counter()
+        self._open = [_Element("body", frozenset(), "none", _Container(0, -1, ""), 0, False)]
+        self._open_tags = Counter()
         self._leaves, self._pieces, self._linked, self._in_link, self._containers = [], [], 0, False, 0
         # What the parser still holds after a line break is an unfinished tag or comment, which shows no text.
         self.feed(_ENDLESS_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html) + "\n")
@@ -161,16 +212,21 @@ class _LeafReader(HTMLParser):
             self._linked += len(data) * self._in_link
 
     def _child(self, tag: str, attributes: dict[str, str | None]) -> _Element:
-        parent, parts, unseen = self._open[-1], set(map(_PART_OF_WORD.get, tag.split("-"))), False
+        parent, parts = self._open[-1], set(map(_PART_OF_WORD.get, tag.split("-")))
         if attributes:
-            names = _MODIFIER.sub("", " ".join(attributes.get(name) or "" for name in ("class", "id", "role")))
-            parts.update(_PART_OF_WORD.get(word.lower()) for word in _NAME_WORD.findall(names))
-            unseen = _is_hidden(attributes)
-        part = next(filter(parts.__contains__, PART_WORDS), parent.part)
-        self._containers += 1
-        container = self._containers if tag in _CONTAINERS or "-" in tag else parent.container
+            names = [attributes.get(name) or "" for name in ("class", "id", "role", "itemprop")]
+            # A longer label is a title, whose words say nothing about the part.
+            label = attributes.get("aria-label") or ""
+            parts |= _named_parts(" ".join([*names, label] if label.count(" ") < 2 else names))
+        if tag == "main":
+            # The page's main part lies in no furniture, whatever it and its wrappers are called.
+            parent, parts = parent._replace(ancestry=parent.ancestry - FURNITURE), {"content"}
+        part, container = next(filter(parts.__contains__, PART_WORDS), parent.part), parent.container
+        if tag in _CONTAINERS or "-" in tag:
+            self._containers += 1
+            container = _Container(self._containers, container.number, attributes.get("class") or "")
         ancestry, depth = parent.ancestry | {f"tag:{tag}", f"part:{part}"}, parent.content_depth + ("content" in parts)
-        return _Element(tag, ancestry, part, container, depth, parent.unseen or unseen)
+        return _Element(tag, ancestry, part, container, depth, parent.unseen or _is_hidden(attributes))
 
     def _push(self, element: _Element) -> None:
         self._open.append(element)

@@ -12,7 +12,7 @@ from random import Random
 
 from dealflow.llm.page_blocks import FURNITURE, PART_WORDS, Block
 
-_NOT_ARTICLE = FURNITURE | {"nearest:form"}
+_NOT_ARTICLE = FURNITURE | {"nearest:form", "teaser:True"}
 _OWN_TAGS = {"menu": "nav", "header": "header", "footer": "footer", "sidebar": "aside", "form": "form"}
 
 
@@ -33,6 +33,7 @@ class PageComposer:
         self._style = self._random.choice(["semantic", "semantic", "classes", "classes", "bare"])
         self._box = self._random.choice(["<div>{}</div>"] * 3 + ["<table><tr><td>{}</table>"])
         self._declared = self._chance(0.8)
+        self._paragraphs = self._random.choice(["plain"] * 6 + ["divs", "wrapped"])
         self._article_lines: list[str] = []
         self._unnamed_share = 0.0
 
@@ -44,6 +45,7 @@ class PageComposer:
         top = self._some(self._notice, self._header, self._menu, self._advert, self._form)
         before = self._some(self._menu, self._sidebar, chance=0.2)
         after = self._some(self._advert, self._comments, self._sidebar, self._form)
+        after += self._some(self._further_reading, chance=0.2)
         middle = before + article + after
         if self._chance(0.4):
             middle = self._part("content", middle, "main")
@@ -54,6 +56,8 @@ class PageComposer:
         return page, "\n".join(self._article_lines)
 
     def _article(self) -> str:
+        if self._paragraphs != "plain":
+            return self._boxed_article()
         title = self._line("h1", 3, 12) if self._chance(0.85) else ""
         if title and self._style != "bare" and self._chance(0.2):
             title = self._part("header", title)
@@ -66,6 +70,13 @@ class PageComposer:
             return f"<div>{title}{body}{ending}</div>" if self._chance(0.6) else title + body + ending
         return self._part("content", title + body + ending, self._random.choice(["article", "article", "main"]))
 
+    def _boxed_article(self) -> str:
+        """An article whose paragraphs each have a container of their own."""
+        title = self._line(self._random.choice(["h1", "h1", "h1", "h2", "div"]), 3, 12)
+        tag = "p" if self._paragraphs == "wrapped" else "span"
+        body = "".join(f"<div>{self._line(tag, 10, 120)}</div>" for _ in range(self._random.randint(2, 8)))
+        return self._part("content", title + body, "article") if self._chance(0.3) else f"<div>{title}{body}</div>"
+
     def _lead_words(self) -> tuple[int, int]:
         return (1, 10) if self._declared and self._style != "bare" and self._chance(0.2) else (15, 120)
 
@@ -110,6 +121,11 @@ class PageComposer:
         as_article = self._style == "semantic" and self._chance(0.3)
         return f"<article>{self._blurb()}</article>" if as_article else self._blurb()
 
+    def _further_reading(self) -> str:
+        tag = "article" if self._style == "semantic" else "div"
+        stories = self._repeat(lambda: f"<{tag}><h3>{self._text('a', 3, 9)}</h3>{self._text('p', 8, 25)}</{tag}>")
+        return f"<div>{stories}</div>"
+
     def _advert(self) -> str:
         return self._part("advert", self._blurb() + self._some(lambda: self._text("a", 1, 4)))
 

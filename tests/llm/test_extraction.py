@@ -48,6 +48,13 @@ LAYOUTS = {
     "hidden words": ARTICLE.replace("Short", 'Sh<span style="display: none">buy <span>it</span> now</span>ort').replace(
         "</p><h2>", '<a href="/x" hidden>never closed<h2>'
     ),
+    "wrappers named after the layout": f"""<div class="content-sidebar-wrap"><div class="right-rail"><main>
+        <article class="post comments-open">{ARTICLE}</article></main></div><aside>{OTHER}</aside></div>""",
+    "run-together names": f"""<div id="topnav">{LINKS}</div><div id="cookiebar"><p>{OTHER}</div>
+        <div id="maincontent">{ARTICLE}</div><div id="commentlist">{f"<p>{OTHER}" * 5}</div>""",
+    "labels": f'<div itemprop="articleBody">{ARTICLE}</div><div aria-label="Comments">{f"<p>{OTHER}" * 5}</div>',
+    "teasers": f'<div id="content">{ARTICLE}</div>' + f'<article><h3><a href="/">Next</a></h3><p>{OTHER}</article>' * 2,
+    "divs for paragraphs": f"<div>{LINKS}</div><div>{ARTICLE.replace('p>', 'div>')}</div><div>© Site</div>",
     "nothing else": ARTICLE,
 }
 
