@@ -3,16 +3,22 @@
 Rows of one owner, period and amount have the same candidates, so they wait in one queue, ordered by id. A queue only
 ever looks at the nearest queue above and below it on each of its links. Two queues that are each other's first choice
 can lose nothing to any other pair, so each pass settles all such queues at once.
+
+Rows compete only within their market: one period of the owners that links connect. Passes are needed only for as long
+as a market is too large for a task. One that fits is paired there to the end.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from dealflow.operators.graphs import connected_components
 from dealflow.operators.joins import exclude_members, join_required, keep_members
+from dealflow.operators.markets import pair_market
 from dealflow.operators.ranking import top_per_group, with_positions
 from dealflow.operators.rows import conform, stack_tables
+from dealflow.operators.skew import group_limit
 from dealflow.sources.scratch import materialize
 
 
@@ -24,11 +30,12 @@ def pair_closest(rows: DataFrame, links: DataFrame, tolerance: float) -> DataFra
     amounts differ by at most ``tolerance`` or one is null. Smaller differences come first and unknown ones last;
     ties go by the left id, then the right. A null owner or period matches nothing.
 
-    No task holds a whole owner, and a pass costs in proportion to the rows still open. Equally good queues whose ids
-    alternate must take turns, though, which costs a pass for each turn.
+    No task holds more than ``group_limit`` rows of a market, each counted once per link. A larger market takes
+    passes that cost in proportion to its open rows. They can be many, as equally good queues must take turns by id.
     """
     ends = materialize(_link_ends(links))
-    rows = materialize(keep_members(rows.dropna(subset=["period"]), ends, "is_left", "owner"))
+    rows = rows.select("is_left", "id", "owner", "period", "amount").dropna(subset=["period"])
+    rows = materialize(join_required(rows, _linked_owners(ends), "is_left", "owner"))
     close = _pair_known(rows.dropna(subset=["amount"]), ends, tolerance)
     # In the order known left, unknown right, unknown left, known right, exactly the neighbours may still pair.
     is_left, known = F.col("is_left"), F.isnotnull("amount")
@@ -46,14 +53,43 @@ def _link_ends(links: DataFrame) -> DataFrame:
     )
 
 
+def _linked_owners(ends: DataFrame) -> DataFrame:
+    """Each owner's number of ``links``, and the ``cluster`` of all owners that it is connected to."""
+
+    def node(is_left: bool, owner: str) -> Column:
+        return F.struct(F.lit(is_left).alias("is_left"), F.col(owner).alias("owner"))
+
+    edges = conform(ends.filter("is_left"), node=node(True, "owner"), neighbour=node(False, "link.right_owner"))
+    clusters = connected_components(edges).select("node.*", F.col("component").alias("cluster"))
+    degrees = ends.groupBy("is_left", "owner").agg(F.count("*").alias("links"))
+    return join_required(degrees, clusters, "is_left", "owner")
+
+
 def _pair_known(rows: DataFrame, ends: DataFrame, tolerance: float) -> DataFrame:
-    """Pair rows that all have an amount. Every pass settles at least the best pair that is left."""
-    waiting = conform(rows, "id", queue=F.struct("is_left", "owner", "period", "amount"))
-    passes = [conform(rows.limit(0), left_id="id", right_id="id")]
-    while not (choices := materialize(_first_choices(_offers(waiting, ends, tolerance)))).isEmpty():
-        passes.append(materialize(_settle(waiting, choices)))
-        waiting = materialize(_unpaired(keep_members(waiting, choices, "queue"), passes[-1]))
-    return stack_tables(*passes)
+    """Pair rows that all have an amount. Every pass settles at least the best pair that is left in each market."""
+    queue, market = F.struct("is_left", "owner", "period", "amount"), F.struct("cluster", "period")
+    waiting, pairs = conform(rows, "id", "links", queue=queue, market=market), []
+    while True:
+        sizes = waiting.groupBy("market").agg(F.sum("links").alias("size"))
+        crowded = materialize(sizes.filter(F.col("size") > group_limit(rows.sparkSession)))
+        pairs.append(materialize(_pair_in_tasks(exclude_members(waiting, crowded, "market"), ends, tolerance)))
+        if crowded.isEmpty():
+            return stack_tables(*pairs)
+        waiting = materialize(keep_members(waiting, crowded, "market"))
+        choices = materialize(_first_choices(_offers(waiting, ends, tolerance)))
+        pairs.append(materialize(_settle(waiting, choices)))
+        waiting = materialize(_unpaired(keep_members(waiting, choices, "queue"), pairs[-1]))
+
+
+def _pair_in_tasks(waiting: DataFrame, ends: DataFrame, tolerance: float) -> DataFrame:
+    rows = conform(
+        join_required(waiting.select("id", "market", "queue.*"), ends, "is_left", "owner"),
+        *("market", "id", "is_left", "owner", "amount"),
+        partner=F.when(F.col("is_left"), F.col("link.right_owner")).otherwise(F.col("link.left_owner")),
+        rank=F.rank().over(Window.partitionBy("market").orderBy("id")),
+    )
+    schema = conform(waiting, left_id="id", right_id="id").schema
+    return rows.groupBy("market").applyInArrow(lambda market: pair_market(market, tolerance), schema)
 
 
 def _offers(waiting: DataFrame, ends: DataFrame, tolerance: float) -> DataFrame:

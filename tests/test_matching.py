@@ -3,14 +3,19 @@
 from __future__ import annotations
 
 from itertools import product
+from math import inf, nan
 from random import Random
 
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
 from dealflow.jobs.reconciliation import cross_source_rounds
 from dealflow.operators import matching
+from dealflow.operators.markets import pair_market
 from dealflow.operators.matching import pair_closest
-from tests.support import assert_same_rows, frame
+from dealflow.operators.skew import GROUP_LIMIT_SETTING, group_limit
+from tests.support import arrow_table, assert_same_rows, frame, settings
 from tests.test_method import company, funding
 
 ROWS = "is_left boolean, id int, owner string, period int, amount double"
@@ -31,7 +36,16 @@ def greedy_pairs(rows, links, tolerance):
     return pairs.items()
 
 
-def test_tangled_links_ties_and_nulls_pair_as_the_greedy_search_does(spark):
+@pytest.fixture
+def passes(monkeypatch):
+    """Grows by one entry with each pass over the markets that are too large for a task."""
+    seen, settle = [], matching._settle
+    monkeypatch.setattr(matching, "_settle", lambda *tables: seen.append(tables) or settle(*tables))
+    return seen
+
+
+@pytest.mark.parametrize("limit", [100_000, 12])
+def test_tangled_links_ties_and_nulls_pair_as_the_greedy_search_does(spark, passes, limit):
     random = Random(0)
     owners, amounts = [*"abcdef", None], [None, None, *map(float, range(9))]
     rows = [
@@ -39,18 +53,37 @@ def test_tangled_links_ties_and_nulls_pair_as_the_greedy_search_does(spark):
         for key in range(1_000)
     ]
     links = [*map(tuple, "aa aa bb bc cc dc dd ee".split()), (None, "f"), ("f", None)]
-    pairs = pair_closest(frame(spark, ROWS, rows), frame(spark, LINKS, links), 2)
+    with settings(spark, {GROUP_LIMIT_SETTING: limit}):
+        pairs = pair_closest(frame(spark, ROWS, rows), frame(spark, LINKS, links), 2)
     assert_same_rows(pairs, greedy_pairs(rows, links, 2))
+    assert bool(passes) == (limit < len(rows))
+
+
+@given(
+    st.lists(st.tuples(st.booleans(), st.sampled_from("abc"), st.sampled_from([*map(float, range(7)), inf, nan]))),
+    st.sets(st.tuples(st.sampled_from("abc"), st.sampled_from("abc"))),
+)
+def test_a_market_in_a_task_pairs_as_the_greedy_search_does(members, links):
+    rows = [(is_left, key, owner, 0, amount) for key, (is_left, owner, amount) in enumerate(members)]
+    linked = [(*row, row[1], link[row[0]]) for row, link in product(rows[::-1], links) if link[not row[0]] == row[2]]
+    pairs = pair_market(arrow_table(f"{ROWS}, rank int, partner string", linked), 2)
+    assert sorted(zip(*pairs.to_pydict().values())) == sorted(greedy_pairs(rows, links, 2))
+
+
+def test_alternating_ties_of_a_busy_owner_take_no_passes(spark, passes):
+    random, links = Random(1), [("a", "a")]
+    rows = [(random.random() < 0.4, key, "a", 1, random.choice([None, 5.0, random.random() * 9])) for key in range(900)]
+    pairs = pair_closest(frame(spark, ROWS, rows), frame(spark, LINKS, links), 1)
+    assert_same_rows(pairs, greedy_pairs(rows, links, 1))
+    assert not passes
 
 
 @pytest.mark.usefixtures("either_plan")
-def test_an_owner_with_many_equal_amounts_takes_one_pass(spark, monkeypatch):
+def test_an_owner_with_many_equal_amounts_takes_one_pass_if_no_task_can_hold_it(spark, passes):
     rows = [(key % 2 == 0, key, "a", 1, 5.0 if key < 4_000 else key // 2 / 1e3) for key in range(6_000)]
-    passes, settle = [], matching._settle
-    monkeypatch.setattr(matching, "_settle", lambda *tables: passes.append(tables) or settle(*tables))
     pairs = pair_closest(frame(spark, ROWS, rows), frame(spark, LINKS, [("a", "a")]), 9)
     assert_same_rows(pairs, [(key, key + 1) for key in range(0, 6_000, 2)])
-    assert len(passes) == 1
+    assert len(passes) == (1 if len(rows) > group_limit(spark) else 0)
 
 
 def test_each_round_of_either_vendor_appears_once(spark, deliver):
