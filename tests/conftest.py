@@ -17,8 +17,9 @@ from tests.untidy import untidy_tables
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
+    # As on a cluster, a task that fails is tried again.
     session = build_session(
-        "local[*]",
+        "local[*,2]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
