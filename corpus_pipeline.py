@@ -6,16 +6,21 @@ others. A table without rows passes through every stage. The operators' docstrin
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealflow.llm.decontamination import drop_contaminated
 from dealflow.llm.jobs import quality_model, read_table, with_piece_checksums
 from dealflow.llm.line_dedup import dedup_lines
-from dealflow.llm.packing import pack_documents
+from dealflow.llm.packing import assemble_sequences, pack_documents
+from dealflow.llm.progress import Progress
 from dealflow.llm.quality import drop_low_quality
 from dealflow.llm.simhash import drop_near_duplicates
 from dealflow.llm.vocabularies import read_tokenizer
+from dealflow.session import build_session
 from dealflow.sources.outputs import OutputFolder
 from dealflow.sources.scratch import scratch_folder, scratch_scope
 
@@ -69,15 +74,38 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None, *, resume: bool = False) -> DataFrame:
     """Apply all stages to the ``documents`` in ``sf_dir`` and return the packed pieces.
 
     Each stage is written to ``<out_dir>/<name>.parquet`` and read again by the next. Without ``out_dir``, those
-    tables last until the application ends.
+    tables last until the application ends. With ``resume``, the stages that the last run into ``out_dir`` finished
+    are not repeated, so the corpus must not have changed since.
     """
     out = OutputFolder(spark, out_dir or scratch_folder(spark))
     docs = read_table(spark, sf_dir, "documents")
+    progress = Progress(out, sf_dir, resume)
     for name, stage in STAGES:
-        with scratch_scope():
-            docs = out.store(name, stage(spark, docs, sf_dir))
+        if progress.has_finished(name):
+            docs = out.read(name)
+        else:
+            with progress.working_on(name), scratch_scope():
+                docs = out.store(name, stage(spark, docs, sf_dir))
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run all stages over a corpus folder, store the training sequences, and print the rows that each step left."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("corpus", help="folder that holds documents, labels and benchmark")
+    parser.add_argument("--out-dir", required=True, help="folder for the stages' tables and the sequences")
+    parser.add_argument("--resume", action="store_true", help="keep the stages that the last run finished")
+    parser.add_argument("--master", help="Spark master; leave out under spark-submit")
+    args = parser.parse_args(argv)
+    out = OutputFolder(build_session(args.master), args.out_dir)
+    out.store("sequences", assemble_sequences(run(out.spark, args.corpus, out.root, resume=args.resume)))
+    for name in (*dict(STAGES), "sequences"):
+        print(f"{name}: {out.read(name).count():,} rows")
+
+
+if __name__ == "__main__":
+    main()
