@@ -1,12 +1,14 @@
 """Matching source B's companies to source A's organizations, as the hand-made crosswalk teaches.
 
 Candidates come from clues: a name, a name with one slip, its first word or a web host. All organizations that
-share a clue with a company are proposed for it. Where they are many, as on a hosting site, ``blocking`` narrows them
-down by country and description instead. A logistic regression then weighs each proposal.
+share a clue with a company are proposed for it, however many they are. A logistic regression, which learns from the
+closest candidates of the linked companies, then weighs each proposal.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
@@ -14,12 +16,12 @@ from pyspark.sql import functions as F
 
 from dealflow.functions.flags import flag
 from dealflow.functions.text import fold_case, web_host
-from dealflow.learning.blocking import candidates
+from dealflow.learning.blocking import all_candidates, candidates
 from dealflow.learning.descriptions import words
 from dealflow.learning.holdout import TEST, is_test, number_held_out
 from dealflow.operators.joins import enrich, exclude_members, join_required, keep_members, mark_members
 from dealflow.operators.ranking import greatest_per_key
-from dealflow.operators.rows import conform
+from dealflow.operators.rows import conform, stack_tables
 from dealflow.sources.scratch import materialize, materialize_all
 
 # Legal forms, which the vendors add to a name or leave off at will.
@@ -32,6 +34,9 @@ CREDIBLE_SCORE = 0.5
 RIDGE_PENALTY = 0.01
 MAX_ITERATIONS = 20
 
+# All that the evidence for a proposal reads of a record.
+_SCORING_INPUTS = ("names", "host", "country", "words")
+
 
 def suggest_links(organizations: DataFrame, b_companies: DataFrame, crosswalk: DataFrame) -> DataFrame:
     """The likeliest organization and its ``score`` for each unlinked and each held-out company, or nulls."""
@@ -39,8 +44,6 @@ def suggest_links(organizations: DataFrame, b_companies: DataFrame, crosswalk: D
     taught = materialize(_training_links(partnered, b_companies))
     countries = _country_codes(taught, organizations, b_companies)
     a_records, b_records = materialize_all(_a_records(organizations), _b_records(b_companies, countries))
-    proposals = _compare(_propose(a_records, b_records), a_records, b_records)
-    best = greatest_per_key(_score(materialize(_with_verdicts(proposals, taught))), ["company_id"], ["score"])
 
     companies = mark_members(b_companies.select("company_id"), partnered, "company_id", name="linked")
     wanted = conform(
@@ -48,6 +51,8 @@ def suggest_links(organizations: DataFrame, b_companies: DataFrame, crosswalk: D
         "company_id",
         split_name=F.when(F.col("linked"), TEST).otherwise("unlinked"),
     )
+    proposals = _propose(all_candidates, a_records, keep_members(b_records, wanted, "company_id"))
+    best = greatest_per_key(_score(proposals, _examples(a_records, b_records, taught)), ["company_id"], ["score"])
     return wanted.join(best.filter(F.col("score") >= CREDIBLE_SCORE), "company_id", "left")
 
 
@@ -113,14 +118,26 @@ def _bare_name(column: str) -> Column:
     return F.nullif(F.regexp_replace(spaced, rf"(?: (?:{'|'.join(LEGAL_FORMS)})\b)++$", ""), F.lit(""))
 
 
-def _propose(a_records: DataFrame, b_records: DataFrame) -> DataFrame:
-    """Each company's candidates. ``by_name`` and ``by_host`` are 1 over the organizations that share that clue."""
-    found = candidates(
+def _examples(a_records: DataFrame, b_records: DataFrame, links: DataFrame) -> DataFrame:
+    """The linked companies' closest candidates with their ``label``, and all others too if those show no contrast."""
+    linked = keep_members(b_records, links, "company_id")
+    closest = materialize(_with_verdicts(_propose(candidates, a_records, linked), links))
+    if closest.select("label").distinct().count() > 1:
+        return closest
+    everyone = _with_verdicts(_propose(all_candidates, a_records, linked), links)
+    return materialize(stack_tables(closest, exclude_members(everyone, closest, "company_id", "org_uuid")))
+
+
+def _propose(
+    search: Callable[[DataFrame, DataFrame], DataFrame], a_records: DataFrame, b_records: DataFrame
+) -> DataFrame:
+    """The pairs that ``search`` finds, compared. ``by_name`` and ``by_host`` are 1 over the sharers of that clue."""
+    found = search(
         _searchable(b_records, "company_id", length_slips=(-1, 0, 1)), _searchable(a_records, "org_uuid", (0,))
     )
     rarity = {kind: F.max(F.when(F.col("kind") == kind, 1 / F.col("sharers"))) for kind in ("name", "host")}
     pairs = found.groupBy(F.col("asker").alias("company_id"), F.col("member").alias("org_uuid"))
-    return pairs.agg(*(value.alias(f"by_{kind}") for kind, value in rarity.items()))
+    return _compare(pairs.agg(*(value.alias(f"by_{kind}") for kind, value in rarity.items())), a_records, b_records)
 
 
 def _searchable(records: DataFrame, key: str, length_slips: tuple[int, ...]) -> DataFrame:
@@ -151,12 +168,13 @@ def _searchable(records: DataFrame, key: str, length_slips: tuple[int, ...]) ->
         key=key,
         clues=F.array_union(F.flatten(F.transform("names", name_clues)), hosts),
         details=F.concat(*single, details("name", "names"), details("word", "words")),
+        inputs=F.struct(*_SCORING_INPUTS),
     )
 
 
 def _compare(proposals: DataFrame, a_records: DataFrame, b_records: DataFrame) -> DataFrame:
     """Describe each proposal by an array of ``evidence``, every entry between 0 and 1."""
-    details = F.struct("names", "host", "country", "words")
+    details = F.struct(*_SCORING_INPUTS)
     a_side = conform(a_records, "org_uuid", "profile_url", a=details)
     b_side = conform(b_records, "company_id", b=details)
     pairs = join_required(join_required(proposals, a_side, "org_uuid"), b_side, "company_id")
@@ -180,19 +198,19 @@ def _similarity(first: Column, second: Column) -> Column:
 
 
 def _with_verdicts(proposals: DataFrame, links: DataFrame) -> DataFrame:
-    """Add ``label``: 1 if a link confirms the proposal, 0 if the company's links lead elsewhere, else null."""
-    marked = mark_members(proposals, links, "company_id", name="taught")
-    marked = mark_members(marked, links, "company_id", "profile_url", name="right")
-    return conform(marked, *proposals.columns, label=F.when(F.col("taught"), F.col("right").cast("double")))
+    """Add ``label``: 1 if a link confirms the proposal, 0 if the company's links lead elsewhere."""
+    marked = mark_members(proposals, links, "company_id", "profile_url", name="right")
+    return conform(marked, *proposals.columns, label=F.col("right").cast("double"))
 
 
-def _score(proposals: DataFrame) -> DataFrame:
-    """Each proposal's probability of being a link, learnt from those that have a label."""
-    (share_right,) = proposals.agg(F.avg("label")).first()
+def _score(proposals: DataFrame, examples: DataFrame) -> DataFrame:
+    """Each proposal's probability of being a link, learnt from the labelled ``examples``."""
+    (share_right,) = examples.agg(F.avg("label")).first()
     if share_right in (None, 0, 1):
         return conform(proposals, "company_id", "org_uuid", score=F.lit(share_right).cast("double"))
-    proposals = proposals.withColumn("features", array_to_vector(F.col("evidence")))
-    model = LogisticRegression(regParam=RIDGE_PENALTY, maxIter=MAX_ITERATIONS).fit(proposals.dropna(subset=["label"]))
+    features = array_to_vector(F.col("evidence"))
+    proposals, examples = proposals.withColumn("features", features), examples.withColumn("features", features)
+    model = LogisticRegression(regParam=RIDGE_PENALTY, maxIter=MAX_ITERATIONS).fit(examples)
     # Rounding keeps summation noise from deciding between equally good proposals.
     score = F.round(vector_to_array(F.col("probability"))[1], 6)
     return conform(model.transform(proposals), "company_id", "org_uuid", score=score)

@@ -12,7 +12,8 @@ import pytest
 
 from dealflow.crosscheck import statement
 from dealflow.learning import descriptions, jobs
-from dealflow.learning.blocking import candidates
+from dealflow.learning.blocking import all_candidates, candidates
+from dealflow.learning.links import CREDIBLE_SCORE, _compare, _examples, _score
 from dealflow.session import concurrently
 from dealflow.sources.schemas import SCHEMAS
 from tests.support import RECORDED, assert_same_rows, frame, rows_of, run_sql
@@ -154,6 +155,63 @@ def test_namesakes_and_slips_are_resolved(spark, sample_dir, deliver):
     assert dict(rows_of(links, "company_id", "org_uuid")) == {-n: f"case-{n}-0" for n in range(1, len(cases) + 1)}
 
 
+def test_large_blocks_give_the_links_that_scoring_every_pair_does(spark, sample_dir, deliver, monkeypatch):
+    # The companies are made up for the test. Each case has source A's records, the right one first, and B's record.
+    rigs, others = "Builds lidar rigs", [f"Photo{letter * 4}" for letter in "bdfgjk"]
+    cases = {
+        # A decoy shares one rare word with the company.
+        "Quarzelwickenbury": (
+            [("Photonics", "USA", rigs), ("Photoxxxx", "FRA", "Bakes quince"), *((n, "USA", rigs) for n in others)],
+            ("Photonisc", "US", f"{rigs} quince"),
+        ),
+        # The fewest organizations that share a word with the company are all wrong.
+        "Vlorpenhaustrande": (
+            [("Photonics", "USA", rigs), *((n, *rest) for n in others for rest in [("USA", rigs), ("FRA", "Quince")])],
+            ("Photonisc", "US", f"{rigs} quince"),
+        ),
+        # Only the spelling tells the organizations apart, with and without a description.
+        "Jastrovimbeldorph": ([(n, "USA", rigs) for n in ["Photonics", *others]], ("Photonisc", "US", rigs)),
+        "Xundrellomarquist": ([(n, "USA", None) for n in ["Photonics", *others]], ("Photonisc", "US", None)),
+    }
+    tables = {name: load(sample_dir, name) for name in ("organizations", "b_companies", "crosswalk")}
+    for number, (lead, (a_records, (b_name, *b_rest))) in enumerate(cases.items(), 1):
+        site = f"https://{lead}.example"
+        columns = ["org_uuid", "org_name", "homepage_url", "country_code", "long_description"]
+        for place, (name, *rest) in enumerate(a_records):
+            record = (f"case-{number}-{place}", f"{lead} {name}", site, *rest)
+            tables["organizations"].append(dict(zip(columns, record)))
+        columns = ["company_id", "company_name", "website", "nation_code", "business_desc"]
+        tables["b_companies"].append(dict(zip(columns, (-number, f"{lead} {b_name}", site, *b_rest))))
+    scores = []
+
+    def score_every_pair(a_records, b_records, taught):
+        examples = _examples(a_records, b_records, taught)
+        sizes = {-number: len(records) for number, (records, _) in enumerate(cases.values(), 1)}
+        pairs = [
+            (key, row["org_uuid"], None, 1 / size if row["org_uuid"].startswith(f"case{key}-") else None)
+            for key, size in sizes.items()
+            for row in tables["organizations"]
+        ]
+        pairs = frame(spark, "company_id bigint, org_uuid string, by_name double, by_host double", pairs)
+        scores.extend(_score(_compare(pairs, a_records, b_records), examples).collect())
+        return examples
+
+    monkeypatch.setattr("dealflow.learning.links._examples", score_every_pair)
+    links = jobs.learn_company_links(spark, deliver(**tables)).filter("company_id < 0")
+    best = {row.company_id: row for row in sorted(scores, key=lambda row: (row.score, row.org_uuid))}
+    assert {key: row.org_uuid for key, row in best.items()} == {-n: f"case-{n}-0" for n in range(1, len(cases) + 1)}
+    assert all(best[key].score >= CREDIBLE_SCORE for key in (-1, -2, -3))
+    expected = [tuple(row) if row.score >= CREDIBLE_SCORE else (key, None, None) for key, row in best.items()]
+    assert_same_rows(links.select("company_id", "org_uuid", "score"), expected)
+
+
+def test_a_member_stands_only_for_those_with_equal_inputs(spark):
+    clues = "array(struct('host' AS kind, 1L AS block)) AS clues"
+    members = spark.range(1_000).selectExpr("id AS key", clues, "least(id, 600) AS inputs")
+    expected = [(asker, "host", 1_000, member) for asker in range(2) for member in [*range(600), 999]]
+    assert_same_rows(all_candidates(members.filter("key < 2"), members), expected)
+
+
 def test_a_block_with_a_third_of_the_records_is_split_rather_than_paired_up(spark):
     records = spark.range(1_800).selectExpr(
         "id AS key",
