@@ -6,6 +6,7 @@ import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import chain
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -45,6 +46,15 @@ _TOKEN = re.compile(rf"[^\W\d_{_UNSPACED}]+|\d+(?:[.,:/]\d+)*|[{UNIT_SIGNS}{_UNS
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
+class Windows(NamedTuple):
+    """Per window: its first element, its hash, its number of plain words, and whether it is ``loose``."""
+
+    starts: np.ndarray
+    hashes: np.ndarray
+    words: np.ndarray
+    loose: np.ndarray
+
+
 @dataclass(frozen=True)
 class Template:
     """The elements of several texts end to end. An element is a word, or a placeholder for a run of tokens.
@@ -58,10 +68,11 @@ class Template:
     first_tokens: np.ndarray
     token_counts: np.ndarray
 
-    def windows(self, size: int) -> tuple[np.ndarray, np.ndarray]:
-        """The first element and the hash of every run of ``size`` elements within one text.
+    def windows(self, size: int) -> Windows:
+        """Every run of ``size`` elements within one text.
 
-        A window that is mostly placeholders says too little, so it is hashed with its actual values.
+        A window that is mostly placeholders says too little by itself, so it comes twice: hashed with its actual
+        values, and as a loose window with its placeholders.
         """
         count = max(0, len(self.owners) - size + 1)
         is_word = self.kinds == WORD
@@ -71,7 +82,11 @@ class Template:
             general, literal = (general + canonical[part]) * _MIX, (literal + self.values[part]) * _MIX
             words += is_word[part]
         starts = np.flatnonzero(self.owners[:count] == self.owners[size - 1 :])
-        return starts, np.where(2 * words >= size, general, literal)[starts].view(np.int64)
+        wordy = 2 * words >= size
+        loose = starts[~wordy[starts]]
+        hashes = np.append(np.where(wordy, general, literal)[starts], general[loose]).view(np.int64)
+        both = np.append(starts, loose)
+        return Windows(both, hashes, words[both], np.repeat([False, True], [len(starts), len(loose)]))
 
     def slots(self, starts: np.ndarray, size: int) -> pa.ListArray:
         """Per window, its placeholders in order: whether each ``is_name``, and the hash of its ``value``."""
