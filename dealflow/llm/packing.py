@@ -29,6 +29,9 @@ _PIECES_SCHEMA = (
 # Larger slices have relatively fewer distinct words to tokenize.
 _SLICE_BYTES = 8 << 20
 
+# So many sources, those with most documents, get a queue before any token is counted. Most corpora need no more.
+_EARLY_QUEUES = 63
+
 
 def pack_documents(
     documents: DataFrame,
@@ -37,7 +40,6 @@ def pack_documents(
     window: int = 2_048,
     end_id: int = 1,
     weights: Mapping[str | None, float] | None = None,
-    max_queues: int = 64,
 ) -> DataFrame:
     """Cut all documents into pieces that fill sequences of ``window`` tokens, each in the target mixture.
 
@@ -47,8 +49,9 @@ def pack_documents(
 
     Each ``source`` named in ``weights`` is a queue, and all others share the queue whose weight is under ``None``.
     A queue without weight waits for the others, and one that runs dry leaves its room to them. Without ``weights``,
-    the sources with most documents get up to ``max_queues`` queues, weighted by their tokens, so that each
-    sequence mirrors the corpus. A queue serves its documents in stored order; no text or token is shuffled.
+    queues are weighted by their tokens, so that each sequence mirrors the corpus. Every source that is owed at least
+    one token per sequence then has its own, as do the commonest; the rest share one. A queue serves its documents in
+    stored order; no text or token is shuffled.
 
     A null text is empty, so its document is ``end_id`` alone. A null source is in the shared queue. Null and
     repeated ids pass through, with each row packed. Other columns are ignored, and an empty table gives no rows.
@@ -58,11 +61,13 @@ def pack_documents(
     rows = documents.select(
         F.col("doc_id").cast("long"), F.col("source").cast("string"), F.make_valid_utf8(text_or_empty()).alias("text")
     )
-    named = [source for source in weights if source is not None] if weights else _commonest(rows, max_queues - 1)
-    queue = F.coalesce(F.array_position(F.lit(named).cast("array<string>"), F.col("source")), F.lit(0))
+    named = [source for source in weights if source is not None] if weights else _commonest(rows, _EARLY_QUEUES)
     definition = documents.sparkSession.sparkContext.broadcast(tokenizer)
     enqueue = partial(_enqueue, definition=definition, wordwise=is_wordwise(tokenizer), end_id=end_id)
-    tokens = materialize(rows.withColumn("queue", queue).mapInArrow(enqueue, _TOKENS_SCHEMA), compression="zstd")
+    tokens = materialize(_with_queues(rows, named).mapInArrow(enqueue, _TOKENS_SCHEMA), compression="zstd")
+    if not weights and len(named) == _EARLY_QUEUES and (owed := _owed_a_queue(tokens, window)):
+        named += owed
+        tokens = materialize(_with_queues(tokens, named).mapInArrow(_line_up, _TOKENS_SCHEMA), compression="zstd")
 
     so_far = F.sum("held").over(Window.partitionBy("queue").orderBy("block"))
     blocks = tokens.groupBy("queue", "block").agg(F.sum("doc_tokens").alias("held"))
@@ -99,30 +104,57 @@ def _commonest(rows: DataFrame, count: int) -> list[str]:
     return [row.source for row in counts.orderBy(F.desc("count"), "source").take(count)]
 
 
+def _owed_a_queue(tokens: DataFrame, window: int) -> list[str]:
+    """The sources in the shared queue whose share is a token per window or more. At most ``window`` can be."""
+    (total,) = tokens.agg(F.sum("doc_tokens")).first()
+    shared = tokens.filter(F.col("queue") == 0).dropna(subset=["source"])
+    held = shared.groupBy("source").agg(F.sum("doc_tokens").alias("held"))
+    return sorted(row.source for row in held.filter(F.col("held") >= -(-total // window)).collect())
+
+
+def _with_queues(rows: DataFrame, named: list[str]) -> DataFrame:
+    place = F.array_position(F.lit(named).cast("array<string>"), F.col("source"))
+    return rows.withColumn("queue", F.coalesce(place, F.lit(0)))
+
+
 def _enqueue(
     batches: Iterator[pa.RecordBatch], definition: Broadcast, wordwise: bool, end_id: int
 ) -> Iterator[pa.RecordBatch]:
-    """Tokenize a partition, the ``block``, noting how many of its tokens are ``ahead`` of a document in its queue."""
-    encoder, queued = Encoder(definition.value, wordwise), Counter()
+    return _line_up(_tokenize(batches, Encoder(definition.value, wordwise), end_id))
+
+
+def _tokenize(batches: Iterator[pa.RecordBatch], encoder: Encoder, end_id: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for rows in (batch[part] for part in byte_slices(batch["text"], _SLICE_BYTES)):
             ids, ends = encoder.encode(rows["text"])
             bounds = np.append(0, ends) + np.arange(len(ends) + 1)
-            ahead = []
-            for queue, size in zip(rows["queue"].to_pylist(), np.diff(bounds).tolist()):
-                ahead.append(queued[queue])
-                queued[queue] += size
             yield pa.record_batch(
                 {
                     **{name: rows[name] for name in ("doc_id", "source", "queue")},
-                    "block": np.full(len(rows), TaskContext.get().partitionId()),
-                    "ahead": ahead,
                     "doc_tokens": np.diff(bounds),
                     "ids": cut_buffer(np.insert(ids, ends, end_id), bounds),
                 }
             )
 
 
+def _line_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Note how many tokens of a partition, the ``block``, are ``ahead`` of each document in its queue."""
+    queued = Counter()
+    for rows in batches:
+        ahead = []
+        for queue, size in zip(rows["queue"].to_pylist(), rows["doc_tokens"].to_pylist()):
+            ahead.append(queued[queue])
+            queued[queue] += size
+        yield pa.record_batch(
+            {
+                **{name: rows[name] for name in ("doc_id", "source", "queue")},
+                "block": np.full(len(rows), TaskContext.get().partitionId()),
+                "ahead": ahead,
+                **{name: rows[name] for name in ("doc_tokens", "ids")},
+            }
+        )
+
+
 def _cut(batches: Iterator[pa.RecordBatch], mixture: Mixture) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         runs, run_of_row = np.unique(np.column_stack([batch["queue"], batch["block"]]), axis=0, return_inverse=True)

@@ -102,6 +102,20 @@ def test_every_window_has_the_target_mixture_until_a_source_runs_dry(spark, defi
     assert mixed_windows > 50 and sent[None] > 5
 
 
+def test_sources_with_few_long_documents_keep_their_share_among_many(spark, definition, ids_of):
+    texts = [(key, prose(key, 12), "aa", f"site-{key % 70}") for key in range(210)]
+    texts += [(key, prose(key, 1_500), "aa", f"book-{key}") for key in (300, 301)]
+    texts += [(400, "word", "aa", "tiny"), (401, "word", "aa", None)]
+    pieces = pack_documents(documents(spark, texts), definition, window=256).collect()
+    assert_whole_and_gapless(pieces, texts, ids_of, 256)
+    sent = defaultdict(lambda: np.zeros(1 + max(row.sequence_id for row in pieces)))
+    for row in pieces:
+        sent[row.source][row.sequence_id :] += row.length
+    everything = sum(sent.values())
+    for source, so_far in sent.items():
+        assert np.abs(so_far - everything * so_far[-1] / everything[-1]).max() < 0.05 * 256, source
+
+
 def test_odd_rows_and_their_sequences(spark, definition, ids_of):
     packed = pack_documents(odd_documents(spark), definition)
     pieces = sorted(packed.collect(), key=lambda row: (row.sequence_id, row.offset))
