@@ -17,8 +17,8 @@ from dealflow.llm.arrays import starts_of
 
 WORD, NUMBER, UNIT, NAME = range(4)
 
-# The place among the ``readings`` of the one that has placeholders for names.
-WITH_NAMES = 1
+# The places among the ``readings`` of the one that has placeholders for names, and of the one that has none at all.
+WITH_NAMES, LITERAL = 1, 2
 
 # English number words.
 NUMBER_WORDS = """zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen
@@ -98,10 +98,10 @@ class Template:
 
 
 def readings(texts: Sequence[bytes]) -> Iterator[Template]:
-    """Two templates of the texts, both blind to punctuation and spacing.
+    """Three templates of the texts, all blind to punctuation and spacing.
 
     The first ignores case and keeps names as words. The second takes capitalised words for names, which is only a
-    guess and does not survive a change of case.
+    guess and does not survive a change of case. The third ignores case and takes every token for a word.
     """
     tokens = [_TOKEN.findall(text.decode(errors="replace")) for text in texts]
     counts = np.array([len(some) for some in tokens])
@@ -118,6 +118,8 @@ def readings(texts: Sequence[bytes]) -> Iterator[Template]:
         joined = np.add.reduceat(np.where((read == NAME) & ~begins, 0, values), firsts)
         first_tokens = firsts - starts_of(counts)[owners[firsts]]
         yield Template(owners[firsts], read[firsts], joined, first_tokens, np.diff(firsts, append=len(read)))
+    places = np.arange(len(owners)) - starts_of(counts)[owners]
+    yield Template(owners, np.full_like(kinds, WORD), values, places, np.ones_like(places))
 
 
 def _describe(tokens: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
