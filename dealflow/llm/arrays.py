@@ -64,3 +64,16 @@ def overlapping_chunks(texts: Sequence[bytes], size: int, before: int, after: in
         symbols[start : start + len(text)] = np.frombuffer(text, np.uint8)
     owners, numbers = expand_ranges(np.zeros_like(counts), counts)
     return sliding_window_view(symbols, before + size + after)[starts[owners] + numbers * size], owners
+
+
+def run_bounds(inside: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each run of true values begins, and where it ends."""
+    edges = np.flatnonzero(np.diff(inside, prepend=False, append=False))
+    return edges[0::2], edges[1::2]
+
+
+def code_words(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """The distinct words that lie between these ascending bounds in ``data``, and which of them each occurrence is."""
+    bounds = np.append(np.stack([starts, ends], axis=1), len(data))
+    coded = cut_buffer(data, bounds).take(2 * np.arange(len(starts))).dictionary_encode()
+    return coded.dictionary, coded.indices.to_numpy()
