@@ -1,8 +1,8 @@
 """Each operator applied to a whole table of a corpus folder, with the settings for production.
 
-The folder holds ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id, quality), ``benchmark``
-(item_id, text), ``embeddings`` (vec_id, embedding) and ``pages`` (page_id, url, html), each as ``<name>.parquet``.
-Where an operator returns texts or token ids, its job reports checksums of them, for comparing runs.
+The folder holds ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id, quality, toxic),
+``benchmark`` (item_id, text), ``embeddings`` (vec_id, embedding) and ``pages`` (page_id, url, html), each as
+``<name>.parquet``. Where an operator returns texts or token ids, its job reports checksums of them, for comparing runs.
 """
 
 from __future__ import annotations
@@ -10,10 +10,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dealflow.llm.collocations import mine_collocations
 from dealflow.llm.columns import in_fold, text_bytes
 from dealflow.llm.decontamination import flag_contaminated
 from dealflow.llm.embedding_dedup import embedding_components
 from dealflow.llm.extraction import extract_main_text, train_extractor_on_crawl
+from dealflow.llm.infilling import fill_in_middle, restore_text
 from dealflow.llm.language import identify_languages, train_language_model
 from dealflow.llm.line_dedup import dedup_lines
 from dealflow.llm.packing import pack_documents
@@ -21,6 +23,7 @@ from dealflow.llm.quality import QualityModel, score_quality, train_quality_mode
 from dealflow.llm.sharding import write_shards
 from dealflow.llm.simhash import simhash_components
 from dealflow.llm.token_counts import count_tokens
+from dealflow.llm.toxicity import tag_toxicity, train_on_documents
 from dealflow.llm.vocabularies import read_tokenizer, tokenizer_pieces
 from dealflow.session import apply_job_settings
 from dealflow.sources.scratch import scratch_folder
@@ -120,5 +123,24 @@ def balanced_shards(spark: SparkSession, data_dir: str, out_dir: str | None = No
     )
 
 
+def collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List each language's 2,000 most cohesive phrases of two to four words that occur 30 times or more."""
+    return mine_collocations(read_table(spark, data_dir, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document's toxicity and find its offending spans. A fifth are ``held_out`` of training."""
+    documents, held_out = read_table(spark, data_dir, "documents"), in_fold(5, 0)
+    model = train_on_documents(documents, read_table(spark, data_dir, "labels").filter(~held_out))
+    return tag_toxicity(documents, model).select("doc_id", held_out.alias("held_out"), "score", "predicted", "spans")
+
+
+def infill_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Turn half of the documents into fill-in-the-middle examples, and show that each can be turned back."""
+    examples = fill_in_middle(read_table(spark, data_dir, "documents"))
+    texts = {"output": F.col("output"), "restored": restore_text(F.col("output"), F.col("form"))}
+    return examples.withColumns({f"{name}_sha256": F.sha2(text, 256) for name, text in texts.items()}).drop("output")
+
+
 def _held_out_of_quality() -> Column:
     return in_fold(3, 1)

@@ -10,17 +10,16 @@ from functools import partial
 from pathlib import Path
 from statistics import mean
 
-import duckdb
 import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
 from dealflow.llm import jobs
-from dealflow.llm.statements import REPEATED_LINES_SQL
+from dealflow.llm.statements import COLLOCATIONS_SQL, INFILL_EXAMPLES_SQL, REPEATED_LINES_SQL
 from tests.llm.corpus import odd_documents
 from tests.llm.test_line_dedup import plain_dedup
 from tests.llm.test_sharding import plain_shards
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, run_sql
 
 JOBS = [
     jobs.embedding_duplicates,
@@ -33,6 +32,9 @@ JOBS = [
     jobs.packed_pieces,
     jobs.repeated_lines,
     jobs.balanced_shards,
+    jobs.collocations,
+    jobs.toxicity_scores,
+    jobs.infill_examples,
 ]
 
 
@@ -76,6 +78,14 @@ def test_held_out_quality(result, sample_dir):
         assert mean(row.predicted == label for row in rows if row.held_out and labels.get(row.doc_id) == label) >= 0.95
 
 
+def test_held_out_toxicity(spark, data_root):
+    labels = {row["doc_id"]: row["toxic"] for row in load(data_root / "sf0.1", "labels")}
+    rows = jobs.toxicity_scores(spark, str(data_root / "sf0.1")).collect()
+    assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 5 == 0) for row in rows)
+    for label, floor in ((0, 0.99), (1, 0.9)):
+        assert mean(row.predicted == label for row in rows if row.held_out and labels.get(row.doc_id) == label) >= floor
+
+
 def test_page_texts_are_the_marked_up_articles(result, sample_dir):
     def article(page):
         blocks = re.split("<p>", re.search("<article>(.*)</article>", page, re.DOTALL)[1])
@@ -96,10 +106,18 @@ def test_exactly_the_documents_that_hold_an_item_are_flagged(result, sample_dir)
     assert expected and {row.doc_id for row in result(jobs.benchmark_leaks) if row.contaminated} == expected
 
 
-def test_repeated_lines_match_their_sql(result, sample_dir):
-    with duckdb.connect() as connection:
-        connection.read_parquet(f"{sample_dir}/documents.parquet").create_view("documents")
-        assert_same_rows(result(jobs.repeated_lines), connection.sql(REPEATED_LINES_SQL).fetchall())
+@pytest.mark.parametrize(
+    ("job", "sql"),
+    [
+        pytest.param(jobs.repeated_lines, REPEATED_LINES_SQL, id="repeated_lines"),
+        pytest.param(jobs.collocations, COLLOCATIONS_SQL, id="collocations"),
+        pytest.param(jobs.infill_examples, INFILL_EXAMPLES_SQL, id="infill_examples"),
+    ],
+)
+def test_job_matches_its_sql(result, sample_dir, job, sql):
+    expected = run_sql(sql, sample_dir)
+    assert list(result(job)[0].asDict()) == expected.column_names
+    assert_same_rows(result(job), expected)
 
 
 def test_shards_are_listed_from_their_files(result, sample_dir):
@@ -112,7 +130,7 @@ def test_shards_are_listed_from_their_files(result, sample_dir):
 
 
 def test_every_row_gets_a_result(result, sample_dir):
-    for job in (jobs.token_counts, jobs.simhash_duplicates):
+    for job in (jobs.token_counts, jobs.simhash_duplicates, jobs.toxicity_scores):
         assert sorted(row.doc_id for row in result(job)) == sorted(texts_of(sample_dir))
     assert all(re.fullmatch("[0-9a-f]{16}", row.fingerprint) for row in result(jobs.simhash_duplicates))
     assert sorted(row.doc_id for row in result(jobs.packed_pieces) if row.start == 0) == sorted(texts_of(sample_dir))
