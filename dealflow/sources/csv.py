@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,6 +10,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegralType, StringType, StructField, StructType
 
 from dealflow.sources import files
+from dealflow.sources.csv_records import find_records, has_odd_quotes
+from dealflow.sources.scratch import materialize
+
+log = logging.getLogger(__name__)
 
 # A fixed line separator keeps the parser from guessing one and rewriting carriage returns inside text.
 _DIALECT = {
@@ -21,11 +26,12 @@ _DIALECT = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
 }
 
-# Files with line breaks inside fields cannot be split, so shards stay small enough for one task each.
+# Splitting a file with line breaks inside fields costs a shuffle, so shards stay small enough for one task each.
 ROWS_PER_SHARD = 500_000
 
-# A foreign file of more bytes is worth a pass to find out whether it can be split after all.
+# A file of more bytes is shared among tasks, unless its compression can only be undone from the start.
 LARGE_FILE_BYTES = 128 << 20
+_UNSPLITTABLE = r"\.(gz|gzip|deflate|lz4|snappy|zst|zstd)$"
 _MAX_FILES_SIZED = 64
 
 WRITE_OPTIONS = {**_DIALECT, "maxRecordsPerFile": ROWS_PER_SHARD}
@@ -43,9 +49,10 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFr
     """Read one file, a folder of shards or a glob as a single typed table.
 
     Only empty fields are null; ``NA`` and ``null`` are text. A header that does not fit the schema, or a
-    value that does not fit its type, fails the read instead of turning into nulls.
+    value that does not fit its type, fails the read instead of turning into nulls. A large file is shared among
+    tasks, even if its fields hold line breaks.
     """
-    return spark.read.schema(schema).options(**READ_OPTIONS).csv(path)
+    return _read(spark, path, StructType.fromDDL(schema) if isinstance(schema, str) else schema, READ_OPTIONS)
 
 
 def import_csv(spark: SparkSession, path: str, schema: str, headers: Mapping[str, str] | None = None) -> DataFrame:
@@ -53,14 +60,13 @@ def import_csv(spark: SparkSession, path: str, schema: str, headers: Mapping[str
 
     Columns are found by name, or by the name that ``headers`` gives for them, in any order and among any
     others. Either kind of line ending will do, whole numbers may be written as ``3.0``, and ``NaN`` is null.
-    A large file is shared among tasks unless it is compressed or some field holds a line break.
+    Large files are shared among tasks as by ``read_csv``.
     """
     options = {name: value for name, value in READ_OPTIONS.items() if name != "lineSep"}
-    options["multiLine"] = not _is_worth_splitting(spark.read.text(path))
     # Spark invents a name for an unnamed index column. Blank it again, so that every shard's header is checked.
     found = spark.read.options(**options).csv(path).columns
     names = ["" if name == f"_c{position}" else name for position, name in enumerate(found)]
-    texts = spark.read.options(**options).csv(path, StructType([StructField(name, StringType()) for name in names]))
+    texts = _read(spark, path, StructType([StructField(name, StringType()) for name in names]), options)
 
     def typed(field: StructField) -> Column:
         value = F.col(f"`{(headers or {}).get(field.name, field.name)}`")
@@ -73,9 +79,42 @@ def import_csv(spark: SparkSession, path: str, schema: str, headers: Mapping[str
     return texts.select(*map(typed, StructType.fromDDL(schema)))
 
 
-def _is_worth_splitting(lines: DataFrame) -> bool:
-    """Whether some file may be large and every line closes the quotes that it opens, and so is a whole row."""
-    spark, uris = lines.sparkSession, lines.inputFiles()
+def _read(spark: SparkSession, path: str, schema: StructType, options: Mapping[str, object]) -> DataFrame:
+    """Each small file in a task of its own, and the large ones in blocks. The rows are the same either way."""
+
+    def scan(**changes: object) -> DataFrame:
+        return spark.read.schema(schema).options(**{**options, **changes}).csv(path)
+
+    whole = scan()
+    uris = whole.inputFiles()
     if len(uris) <= _MAX_FILES_SIZED and all(files.size_of(spark, uri) <= LARGE_FILE_BYTES for uri in uris):
-        return False
-    return lines.filter(F.regexp_count("value", F.lit('"')) % 2 == 1).isEmpty()
+        return whole
+    # Conditions on a file's size and name are applied to the listing, so each scan opens only its own files.
+    is_large = (F.col("_metadata.file_size") > LARGE_FILE_BYTES) & ~F.col("_metadata.file_name").rlike(_UNSPLITTABLE)
+    # Spark's own splitting needs every line to be a record, and skips those that hold only white space.
+    troublesome = has_odd_quotes(F.col("value")) | F.col("value").rlike(r"\A[\x00-\x20]++\z")
+    if spark.read.text(path, lineSep=options.get("lineSep")).filter(is_large & troublesome).isEmpty():
+        large = scan(multiLine=False).filter(is_large)
+    else:
+        records = find_records(spark.read.text(path, lineSep="\n").filter(is_large), "lineSep" not in options)
+        if records is None:
+            log.warning("%s is not quoted by the rules, so each of its files is read by a single task", path)
+            return whole
+        large = _parse(records, schema, options)
+    return whole.filter(~is_large).union(large)
+
+
+def _parse(records: DataFrame, schema: StructType, options: Mapping[str, object]) -> DataFrame:
+    """The stored rows of ``records``, whose headers must name the columns of ``schema``."""
+    settings = {name: str(value) for name, value in options.items() if name not in ("header", "lineSep", "multiLine")}
+
+    def fields(types: list[str]) -> Column:
+        return F.from_csv("record", ", ".join(f"c{place} {kind}" for place, kind in enumerate(types)), settings)
+
+    header = fields(["string"] * len(schema))
+    names = F.array(*(F.lower(F.coalesce(header[f"c{place}"], F.lit(""))) for place in range(len(schema))))
+    complaint = F.concat(F.lit(f"expected the CSV columns {schema.names}, found "), "record")
+    checked = F.assert_true(names == F.lit([name.lower() for name in schema.names]), complaint)
+    rows = records.filter(F.when(F.col("is_header"), checked.isNotNull()).otherwise(True))
+    values = fields([field.dataType.simpleString() for field in schema])
+    return materialize(rows.select(F.inline(F.array(values)))).toDF(*schema.names)

@@ -84,15 +84,15 @@ def test_a_table_from_another_tool_is_read_by_its_headers(spark, tmp_path):
         import_csv(spark, str(tmp_path / "*.csv"), "code int", headers).collect()
 
 
-@pytest.mark.parametrize(("note", "is_split"), [('a "quoted", word', True), ("two\nlines", False)])
-def test_a_large_foreign_file_is_split_only_between_rows(spark, tmp_path, monkeypatch, note, is_split):
+@pytest.mark.parametrize("note", ['a "quoted", word', "two\nlines"])
+def test_a_large_foreign_file_is_split_only_between_rows(spark, tmp_path, monkeypatch, note):
     rows = [(number, note if number % 100 == 99 else "plain") for number in range(500)]
     with open(tmp_path / "notes.csv", "w", newline="") as file:
         csv.writer(file).writerows([("number", "note"), *rows])
     monkeypatch.setattr("dealflow.sources.csv.LARGE_FILE_BYTES", 1_000)
-    with support.settings(spark, {"spark.sql.files.maxPartitionBytes": 1_000}):
+    with support.settings(spark, {"spark.sql.files.maxPartitionBytes": 1_000, **support.SPREAD_EVERYTHING}):
         table = import_csv(spark, str(tmp_path / "notes.csv"), "number int, note string")
-        assert (table.select(F.spark_partition_id()).distinct().count() > 1) == is_split
+        assert table.select(F.spark_partition_id()).distinct().count() > 1
         assert_same_rows(table, rows)
 
 
