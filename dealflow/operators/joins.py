@@ -16,10 +16,14 @@ from dealflow.operators.salting import aggregate_groups, join_groups, store_salt
 from dealflow.operators.skew import group_limit
 from dealflow.sources.scratch import materialize, materialize_all
 
+MAX_BROADCAST_TEXT = 64 << 20
+
 
 def broadcast_if_few(stored: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
-    """Mark a stored table of narrow rows for broadcast if it has at most ``max_rows``. A larger one is shuffled."""
-    return F.broadcast(stored) if stored.count() <= max_rows else stored
+    """Mark a stored table for broadcast if it has at most ``max_rows`` and little text. Any other is shuffled."""
+    texts = [F.sum(F.octet_length(f"`{name}`")) for name, kind in stored.dtypes if kind in ("string", "binary")]
+    rows, *sizes = stored.agg(F.count("*"), *texts).first()
+    return F.broadcast(stored) if rows <= max_rows and sum(filter(None, sizes)) <= MAX_BROADCAST_TEXT else stored
 
 
 def enrich(df: DataFrame, lookup: DataFrame, *on: str, salt_nulls_by: str | None = None) -> DataFrame:

@@ -26,6 +26,7 @@ _ROWS_SEEN_AT_LIMIT = 1_000
 _PRODUCT_ALLOWANCE = 10
 
 _hot_keys: WeakKeyDictionary[DataFrame, dict[tuple[str, ...], bool]] = WeakKeyDictionary()
+_largest_keys: WeakKeyDictionary[DataFrame, dict[str, int]] = WeakKeyDictionary()
 
 
 def group_limit(spark: SparkSession) -> int:
@@ -74,6 +75,24 @@ def has_hot_product(largest: DataFrame, *others: DataFrame) -> bool:
     return max(found) > limit or prod(found) > _PRODUCT_ALLOWANCE * limit
 
 
+def may_multiply(*keys: tuple[DataFrame, str]) -> bool:
+    """For stored tables, each with a key: whether the product of their largest groups exceeds ``group_limit``.
+
+    Small tables can do that too, so all are counted, in one job. A count is kept for as long as its table is.
+    """
+    unknown = list(dict.fromkeys(pair for pair in keys if pair[1] not in _largest_keys.setdefault(pair[0], {})))
+    if unknown:
+        hashed = (
+            table.filter(F.isnotnull(key)).select(F.lit(place).alias("place"), F.xxhash64(key).alias("key"))
+            for place, (table, key) in enumerate(unknown)
+        )
+        sizes = reduce(DataFrame.union, hashed).groupBy("place", "key").count()
+        largest = dict(sizes.groupBy("place").max("count").collect())
+        for place, (table, key) in enumerate(unknown):
+            _largest_keys[table][key] = largest.get(place, 1)
+    return prod(_largest_keys[table][key] for table, key in keys) > group_limit(keys[0][0].sparkSession)
+
+
 def _largest_group(df: DataFrame, keys: Sequence[str], sampled: bool) -> DataFrame:
     """One row with the size of the largest group, 1 at least."""
     fraction = min(1.0, _ROWS_SEEN_AT_LIMIT / group_limit(df.sparkSession)) if sampled else 1.0

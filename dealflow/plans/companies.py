@@ -64,7 +64,7 @@ def topic_companies_a(tables: Tables, config: StudyConfig) -> DataFrame:
     """Source A's topic companies, one row per pair of source B identifiers and application code."""
     companies = eligible_on_topic(tables["organizations"], tables["ipos"], config)
     labelled = attach_labels(companies, tables["applications"])
-    linked = with_b_identifiers(labelled, tables["crosswalk"])
+    linked = with_b_identifiers(labelled, tables["crosswalk"], drawn_from=tables["organizations"])
     b_details = described_b(tables["b_companies"]).select("company_id", "legal_name", *B_DETAILS)
     return enrich(linked, b_details, "company_id", salt_nulls_by="org_uuid").select(
         "org_uuid",
@@ -87,7 +87,7 @@ def topic_companies_b(tables: Tables, config: StudyConfig) -> DataFrame:
     """Source B's private topic companies, one row per resolution to source A and application code."""
     own = ["company_id", "registry_id", "company_name", "website", "b_description"]
     companies = _on_topic_b(tables["b_companies"].filter(is_private()), config).select(*own)
-    resolved = resolve_ids(companies, tables["crosswalk"], tables["organizations"])
+    resolved = resolve_ids(companies, tables["crosswalk"], tables["organizations"], drawn_from=tables["b_companies"])
     labelled = attach_labels(resolved, tables["applications"], salt_nulls_by="company_id")
     return labelled.select(*resolved.columns, "application_code")
 
@@ -142,7 +142,7 @@ def _master_side_a(tables: Tables, config: StudyConfig) -> DataFrame:
     funded = described_a(tables["organizations"]).filter(is_company() & F.col("total_funding_usd").isNotNull())
     companies = funded.filter(matches_topic(F.col("description"), config.topic_patterns))
     return conform(
-        with_b_identifiers(companies, tables["crosswalk"]),
+        with_b_identifiers(companies, tables["crosswalk"], drawn_from=tables["organizations"]),
         "profile_url",
         *A_DETAILS,
         a_company_id="company_id",
@@ -155,7 +155,7 @@ def _master_side_a(tables: Tables, config: StudyConfig) -> DataFrame:
 def _master_side_b(tables: Tables, config: StudyConfig) -> DataFrame:
     companies = _on_topic_b(tables["b_companies"], config).select("company_id", "registry_id", *B_DETAILS)
     return conform(
-        resolve_urls(companies, tables["crosswalk"]),
+        resolve_urls(companies, tables["crosswalk"], drawn_from=tables["b_companies"]),
         "profile_url",
         *B_DETAILS,
         b_company_id="company_id",

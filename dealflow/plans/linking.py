@@ -6,6 +6,7 @@ Source A knows a company by ``org_uuid`` and ``profile_url``, source B by ``comp
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,9 +15,10 @@ from dealflow.config import StudyConfig
 from dealflow.functions.geography import recode, target_region
 from dealflow.functions.text import web_host
 from dealflow.operators.graphs import connected_components
-from dealflow.operators.joins import attach_all, enrich, exclude_members, join_required, keep_members, mark_members
+from dealflow.operators.joins import enrich, exclude_members, join_required, keep_members, mark_members
+from dealflow.operators.products import attach_product
 from dealflow.operators.rows import conform, stack_tables
-from dealflow.operators.skew import has_hot_key
+from dealflow.operators.skew import may_multiply
 from dealflow.sources.scratch import materialize
 
 IDENTIFIER_PREFIXES = {"profile_url": "url", "registry_id": "registry", "company_id": "company"}
@@ -32,22 +34,25 @@ def company_links(crosswalk: DataFrame) -> DataFrame:
     return valid_links(crosswalk, "profile_url", "company_id", carried=["registry_id"])
 
 
-def with_org_uuid(crosswalk: DataFrame, organizations: DataFrame) -> DataFrame:
-    """Each link once per organization with exactly its URL, or once with a null ``org_uuid``."""
-    owners = organizations.select("profile_url", "org_uuid")
-    linked = attach_all(crosswalk, owners, "profile_url", hot=has_hot_key(owners, "profile_url"))
-    return linked.select(*crosswalk.columns, "org_uuid")
+def with_org_uuid(links: DataFrame, organizations: DataFrame, drawn_from: DataFrame | None = None) -> DataFrame:
+    """Each link once per organization with exactly its URL, or once with a null ``org_uuid``.
+
+    Here and below, ``drawn_from`` is a stored table that holds all keys of the first one and is cheaper to count.
+    """
+    crowded = may_multiply((drawn_from or links, "profile_url"), (organizations, "profile_url"))
+    linked = attach_product(links, organizations.select("profile_url", "org_uuid"), "profile_url", crowded=crowded)
+    return linked.select(*links.columns, "org_uuid")
 
 
-def with_b_identifiers(companies: DataFrame, crosswalk: DataFrame) -> DataFrame:
+def with_b_identifiers(companies: DataFrame, crosswalk: DataFrame, drawn_from: DataFrame | None = None) -> DataFrame:
     """Source A's companies once per distinct pair of ``company_id`` and ``registry_id`` of their URL.
 
     A URL is linked only if it has a registry entry. A company link without one borrows each of the URL's
     entries, and a URL without any company link keeps its entries alone.
     """
-    hot = has_hot_key(crosswalk, "profile_url")
-    if hot:
-        # A hot URL has very many pairs, which are worth forming only if one of the companies has that URL.
+    crowded = may_multiply(*((table, "profile_url") for table in (drawn_from or companies, crosswalk, crosswalk)))
+    if crowded:
+        # A crowded URL has very many pairs, which are worth forming only if one of the companies has that URL.
         companies = materialize(companies)
         crosswalk = materialize(keep_members(crosswalk, companies, "profile_url"))
     registries = valid_links(crosswalk, "profile_url", "registry_id")
@@ -55,41 +60,59 @@ def with_b_identifiers(companies: DataFrame, crosswalk: DataFrame) -> DataFrame:
     unregistered = valid_links(links.filter(F.isnull("registry_id")), "profile_url", "company_id")
     identifiers = stack_tables(
         links.dropna(),
-        join_required(unregistered, registries, "profile_url"),
+        attach_product(unregistered, registries, "profile_url", crowded=crowded).filter(F.isnotnull("registry_id")),
         exclude_members(registries, links, "profile_url"),
     )
-    return attach_all(companies, identifiers.distinct(), "profile_url", hot=hot)
+    return attach_product(companies, identifiers.distinct(), "profile_url", crowded=crowded)
 
 
-def resolve_ids(companies: DataFrame, crosswalk: DataFrame, organizations: DataFrame) -> DataFrame:
+def resolve_ids(
+    companies: DataFrame, crosswalk: DataFrame, organizations: DataFrame, drawn_from: DataFrame | None = None
+) -> DataFrame:
     """Add source A's identifiers to source B's companies, found by registry entry and by company link.
 
     ``profile_url`` prefers the company link and ``org_uuid`` the registry entry. A company gets one row per
     distinct outcome, or one with nulls if neither path leads anywhere.
+
+    The two paths are weighed while they are still URLs, and organizations join last. Otherwise a company would meet
+    all organizations of one path once for each of the other's.
     """
-    hot_url = has_hot_key(organizations, "profile_url")
-    urls = valid_links(crosswalk, "profile_url", carried=["registry_id", "company_id"])
-    links = attach_all(urls, organizations.select("profile_url", "org_uuid"), "profile_url", hot=hot_url)
-    resolved = companies
-    for path, key in (("registry", "registry_id"), ("company", "company_id")):
-        targets = links.select(key, "profile_url", "org_uuid").distinct().toDF(key, f"{path}_url", f"{path}_org")
-        resolved = attach_all(resolved, targets, key, hot=hot_url or has_hot_key(crosswalk, key))
-    return conform(
-        resolved,
+    link_keys = ((crosswalk, key) for key in IDENTIFIER_PREFIXES)
+    crowded = may_multiply((drawn_from or companies, "registry_id"), *link_keys, (organizations, "profile_url"))
+    owners = valid_links(organizations, "profile_url", "org_uuid")
+    by_company = valid_links(crosswalk, "company_id", "profile_url").toDF("company_id", "company_url")
+    entries = mark_members(valid_links(crosswalk, "registry_id", "profile_url"), owners, "profile_url", name="is_owned")
+    # Beside a company link, an entry adds nothing but its organizations, so all entries without any are alike.
+    by_registry = conform(
+        entries.withColumn("is_linked", F.explode(F.lit([False, True]))),
+        "registry_id",
+        "is_linked",
+        registry_url=F.when(F.col("is_owned") | ~F.col("is_linked"), F.col("profile_url")),
+    ).distinct()
+
+    attach = partial(attach_product, crowded=crowded, salt_nulls_by="company_id")
+    linked = attach_product(companies, by_company, "company_id", crowded=crowded)
+    paths = attach(linked.withColumn("is_linked", F.isnotnull("company_url")), by_registry, "registry_id", "is_linked")
+    outcomes = conform(
+        paths,
         *companies.columns,
         profile_url=F.coalesce("company_url", "registry_url"),
-        org_uuid=F.coalesce("registry_org", "company_org"),
-    ).dropDuplicates(["company_id", "profile_url", "org_uuid"])
+        owned_url=F.coalesce("registry_url", "company_url"),
+    ).dropDuplicates(["company_id", "profile_url", "owned_url"])
+    resolved = attach(outcomes, owners.toDF("owned_url", "org_uuid"), "owned_url")
+    return resolved.select(*companies.columns, "profile_url", "org_uuid")
 
 
-def resolve_urls(companies: DataFrame, crosswalk: DataFrame) -> DataFrame:
+def resolve_urls(companies: DataFrame, crosswalk: DataFrame, drawn_from: DataFrame | None = None) -> DataFrame:
     """The ``profile_url`` of ``resolve_ids`` alone, for which the registry matters only without a company link."""
+    crowded = may_multiply(
+        (drawn_from or companies, "registry_id"), (crosswalk, "registry_id"), (crosswalk, "company_id")
+    )
     by_company = valid_links(crosswalk, "company_id", "profile_url")
     by_registry = valid_links(crosswalk, "registry_id", "profile_url").toDF("fallback", "registry_url")
-    linked = attach_all(companies, by_company, "company_id", hot=has_hot_key(crosswalk, "company_id"))
+    linked = attach_product(companies, by_company, "company_id", crowded=crowded)
     linked = linked.withColumn("fallback", F.when(F.isnull("profile_url"), F.col("registry_id")))
-    hot_registry = has_hot_key(crosswalk, "registry_id")
-    resolved = attach_all(linked, by_registry, "fallback", hot=hot_registry, salt_nulls_by="company_id")
+    resolved = attach_product(linked, by_registry, "fallback", crowded=crowded, salt_nulls_by="company_id")
     return conform(resolved, *companies.columns, profile_url=F.coalesce("profile_url", "registry_url"))
 
 
@@ -102,7 +125,8 @@ def grade_links(crosswalk: DataFrame, organizations: DataFrame) -> DataFrame:
     contested = stack_tables(
         repeated_urls(organizations), repeated_urls(valid_links(crosswalk, "profile_url", "company_id"))
     )
-    links = mark_members(with_org_uuid(crosswalk, organizations), contested, "profile_url", name="contested")
+    marked = mark_members(crosswalk, contested, "profile_url", name="contested")
+    links = with_org_uuid(marked, organizations, drawn_from=crosswalk)
     status = (
         F.when(F.col("profile_url").isNull() | F.coalesce("registry_id", "company_id").isNull(), "incomplete")
         .when(F.col("org_uuid").isNull(), "stale")

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from dealflow.operators.joins import attach_all, enrich
+from dealflow.operators.products import attach_product
 from dealflow.operators.rows import conform
-from dealflow.operators.skew import has_hot_key
+from dealflow.operators.skew import has_hot_key, may_multiply
 from dealflow.plans.linking import company_links
 from dealflow.session import shared_step
 from dealflow.sources.scratch import materialize
@@ -34,7 +35,8 @@ class Parties:
         countries = conform(self._tables["b_companies"], "company_id", b_country="nation_code")
         links = enrich(company_links(self._tables["crosswalk"]), countries, "company_id")
         profiles = self._tables["organizations"].select("org_uuid", "profile_url", "province", "org_status")
-        return self._kept(attach_all(profiles, links, "profile_url", hot=self.has_hot_target))
+        crowded = may_multiply(*((self._tables[name], "profile_url") for name in ("organizations", "crosswalk")))
+        return self._kept(attach_product(profiles, links, "profile_url", crowded=crowded))
 
     @shared_step
     def investors(self) -> DataFrame:
