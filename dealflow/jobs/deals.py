@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from dealflow.config import DEFAULT_CONFIG, StudyConfig
-from dealflow.plans import audit, deals, exits, imputation
+from dealflow.plans import audit, deals, exits, imputation, intervals
 from dealflow.plans.study import Study
 from dealflow.sources.outputs import OutputFolder
 from dealflow.sources.scratch import scratch_scope
@@ -145,3 +145,21 @@ def approx_group_medians(spark: SparkSession, data_dir: str, *, config: StudyCon
 def imputation_backtest(spark: SparkSession, data_dir: str, *, config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
     """The error and bias of median imputation, found by estimating known amounts from other rounds."""
     return imputation.backtest(Tables(spark, data_dir)["funding_rounds"], config)
+
+
+@scratch_scope()
+def estimate_intervals(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out_dir: str | None = None,
+    trials: int = intervals.TRIALS,
+    config: StudyConfig = DEFAULT_CONFIG,
+) -> DataFrame:
+    """Publish a 90% range beside each estimated total, and how sure it is that its region leads.
+
+    The study's totals treat a median as if it were the amount. This redraws every undisclosed amount ``trials``
+    times from the similar disclosed deals, to show which findings survive that uncertainty.
+    """
+    ranges = Study.from_tables(spark, data_dir, config).estimate_intervals(trials)
+    return OutputFolder(spark, out_dir).publish("estimate_intervals", ranges)

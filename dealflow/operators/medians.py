@@ -37,14 +37,26 @@ def level_medians(df: DataFrame, value: str, levels: Levels, approximate: bool =
     and ``median``. A row with a null in a level's columns is left out of that level only.
     """
     groups = ["level", *level_columns(levels)]
-    finest = df.select(*level_columns(levels), value).dropna(subset=[value]).distinct()
-    values = _at_each_level(finest, levels, value).distinct()
+    values = level_values(df, value, levels)
     if not approximate:
         return exact_medians(values, groups, value, F.lit(1))
     median = F.percentile_approx(value, 0.5, APPROXIMATE_ACCURACY)
     return values.groupBy(*groups).agg(F.count("*").alias("value_count"), median.alias("median"))
 
 
+def level_values(df: DataFrame, value: str, levels: Levels) -> DataFrame:
+    """The distinct values of every group of ``level_medians``."""
+    finest = df.select(*level_columns(levels), value).dropna(subset=[value]).distinct()
+    return _at_each_level(finest, levels, value).distinct()
+
+
+def group_at_level(level: Column, levels: Levels) -> Column:
+    """The group of ``level_medians`` that a row belongs to at the ``level`` with this number."""
+    users = {name: [n for n, keys in enumerate(levels, 1) if name in keys] for name in level_columns(levels)}
+    keys = (F.when(level.isin(numbers), F.col(name)).alias(name) for name, numbers in users.items())
+    return F.struct(level.alias("level"), *keys)
+
+
 def with_first_median(df: DataFrame, medians: DataFrame, levels: Levels) -> DataFrame:
     """Add the ``median`` and ``level`` of the first level at which the row's group has one, else nulls.
 

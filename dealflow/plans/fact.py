@@ -34,6 +34,11 @@ def in_scope(deals: DataFrame, universe: DataFrame, config: StudyConfig) -> Data
     return keep_members(recent, universe, "profile_url")
 
 
+def with_codes(deals: DataFrame, universe: DataFrame) -> DataFrame:
+    """Each deal row once per ``application_code`` of its company."""
+    return join_required(deals, universe.select("profile_url", "application_code"), "profile_url")
+
+
 def build_fact(imputed: DataFrame, universe: DataFrame) -> DataFrame:
     """One row per deal, investor and application code, from imputed deals that are in scope.
 
@@ -41,8 +46,7 @@ def build_fact(imputed: DataFrame, universe: DataFrame) -> DataFrame:
     purchases within one year share a ``deal_id``: they are counted as one deal, but all are summed.
     """
     is_purchase = F.col("deal_kind") == PURCHASE
-    labelled = join_required(imputed, universe.select("profile_url", "application_code"), "profile_url")
-    return labelled.select(
+    return with_codes(imputed, universe).select(
         deal_id().alias("deal_id"),
         "deal_year",
         "deal_kind",

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dealflow.config import StudyConfig
-from dealflow.operators.medians import Levels, level_columns, level_medians, with_first_median
+from dealflow.operators.medians import Levels, level_columns, level_medians, level_values, with_first_median
 from dealflow.operators.rows import conform
 from dealflow.plans.attribution import normalize_deals
 from dealflow.plans.deals import venture_stage_rounds
@@ -20,10 +20,20 @@ def _levels_per(column: str, config: StudyConfig) -> Levels:
     return [(column, *level) for level in config.imputation_levels]
 
 
+def deal_levels(config: StudyConfig) -> Levels:
+    """The groups of similar deals, finest first. Rounds and purchases are never similar."""
+    return _levels_per("deal_kind", config)
+
+
+def deal_amounts(venture: DataFrame, purchases: DataFrame, config: StudyConfig) -> DataFrame:
+    """The distinct values of ``round_total`` behind each of the ``deal_medians``."""
+    return level_values(normalize_deals(venture, purchases, config), "round_total", deal_levels(config))
+
+
 def deal_medians(venture: DataFrame, purchases: DataFrame, config: StudyConfig) -> DataFrame:
     """The median ``round_total`` of each group of similar deals, for rounds and purchases separately."""
     deals = normalize_deals(venture, purchases, config)
-    return level_medians(deals, "round_total", _levels_per("deal_kind", config), config.approximate_medians)
+    return level_medians(deals, "round_total", deal_levels(config), config.approximate_medians)
 
 
 def impute(deals: DataFrame, medians: DataFrame, config: StudyConfig) -> DataFrame:
@@ -34,7 +44,7 @@ def impute(deals: DataFrame, medians: DataFrame, config: StudyConfig) -> DataFra
     """
     disclosed = F.col("disclosed_value")
     return conform(
-        with_first_median(deals, medians, _levels_per("deal_kind", config)),
+        with_first_median(deals, medians, deal_levels(config)),
         *deals.columns,
         estimated_value=F.coalesce(disclosed, F.col("median") / F.col("investor_count")),
         imputation_level=F.when(disclosed.isNotNull(), 0).otherwise(F.col("level")),

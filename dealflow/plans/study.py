@@ -14,13 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from dealflow.config import StudyConfig
 from dealflow.operators.joins import keep_members
 from dealflow.operators.rows import filter_years, stack_tables
-from dealflow.plans import audit, reconciliation
+from dealflow.plans import audit, intervals, reconciliation
 from dealflow.plans.attribution import attribute_deals, normalize_deals
 from dealflow.plans.companies import company_universe, label_backlog
 from dealflow.plans.exits import censor_after_first
 from dealflow.plans.extracts import ComputedExtracts, Extracts
-from dealflow.plans.fact import build_fact, in_scope
-from dealflow.plans.imputation import deal_medians, impute
+from dealflow.plans.fact import build_fact, in_scope, with_codes
+from dealflow.plans.imputation import deal_amounts, deal_medians, impute
 from dealflow.session import concurrently, shared_step
 from dealflow.sources.scratch import materialize
 from dealflow.sources.tables import Tables
@@ -73,6 +73,12 @@ class Study:
         """The deal table."""
         return build_fact(self._with_estimates(self.reported_rows), self.universe)
 
+    def estimate_intervals(self, trials: int = intervals.TRIALS) -> DataFrame:
+        """The likely range of the deal table's estimated totals."""
+        rows = with_codes(self._with_estimates(self.reported_rows), self.universe)
+        amounts = deal_amounts(self.extracts.venture_rounds, self.purchases, self.config)
+        return intervals.estimate_intervals(rows, amounts, self.config, trials)
+
     def reported_rows(self) -> DataFrame:
         """The attributed deals that the deal table covers, without estimates and application codes.
 
