@@ -21,7 +21,7 @@ from dealflow.session import build_session
 from dealflow.sources.outputs import OutputFolder
 
 # The jobs whose tokens anyone could recompute if no secret went into them.
-_MASKING_JOBS = ("full_analysis", "masked_fact_export", "mask_dictionaries")
+_MASKING_JOBS = ("full_analysis", "masked_fact_export", "mask_dictionaries", "publish_edition", "restored_deals")
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -32,6 +32,9 @@ def main(argv: Sequence[str] | None = None) -> None:
         for name, job in sorted(all_jobs().items()):
             print(f"{name}: {inspect.getdoc(job).splitlines()[0]}")
         return
+    if args.command == "recover":
+        analysis.recover_outputs(OutputFolder(build_session(args.master), args.out_dir))
+        return
     config = _config(args)
     if args.job in _MASKING_JOBS and not config.mask_secret:
         parser.error("this publishes masked data, so --mask-secret-file must name a file that holds a secret")
@@ -93,6 +96,10 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="list all jobs")
 
+    recover = commands.add_parser("recover", help="put in place what a run had committed when it stopped")
+    recover.add_argument("out_dir")
+    recover.add_argument("--master", help="Spark master; leave out under spark-submit")
+
     study = commands.add_parser("study", parents=[common], help="run the whole study from the raw tables")
     study.add_argument("data_dir")
     switch = {"action": argparse.BooleanOptionalAction, "default": True}

@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from dealflow.config import DEFAULT_CONFIG, StudyConfig
-from dealflow.jobs import publishing
+from dealflow.jobs import publishing, releases
 from dealflow.jobs.archive import Archive
 from dealflow.jobs.quality import check_and_set_aside
 from dealflow.plans import audit, reconciliation
@@ -18,6 +18,7 @@ from dealflow.session import apply_job_settings, concurrently
 from dealflow.sources import schemas
 from dealflow.sources.csv import import_csv, read_csv
 from dealflow.sources.outputs import OutputFolder
+from dealflow.sources.publication import publication, recover
 from dealflow.sources.scratch import materialize, scratch_scope
 from dealflow.sources.tables import Tables
 
@@ -34,6 +35,8 @@ def full_analysis(
 ) -> DataFrame:
     """Run the whole study, publish all of its results, and return the cells of the 40 published tables.
 
+    The results replace the earlier ones in one commit, so a run that fails leaves the last whole study in place.
+
     Args:
         refresh_raw: Freeze the tables in ``data_dir`` anew instead of using the latest raw snapshot.
         refresh_extracts: Recompute the extracts from the latest raw snapshot instead of using the stored
@@ -54,41 +57,46 @@ def full_analysis(
         extracts = archive.latest_extracts()
 
     study = Study(spark, StoredExtracts(extracts), config)
-    cells, *_ = concurrently(
-        spark,
-        [
-            partial(_publish_findings, study, out),
-            partial(_compare_sources, study, out.subfolder("reconciliation")),
-            partial(_account_for_companies, study, tables["expert_lists"], out),
-            *housekeeping,
-        ],
-    )
-    return cells
-
-
-def _publish_findings(study: Study, out: OutputFolder) -> DataFrame:
+    with publication(out, last=[releases.RELEASE]) as draft:
+        concurrently(
+            spark,
+            [
+                partial(_write_findings, study, draft),
+                partial(_compare_sources, study, draft.subfolder("reconciliation")),
+                partial(_account_for_companies, study, tables["expert_lists"], draft),
+                *housekeeping,
+            ],
+        )
+    return publishing.read_reports(out.subfolder("reports"))
+
+
+def recover_outputs(out: OutputFolder) -> None:
+    """Finish what a stopped run had committed in ``out``, for readers who open its files by their paths."""
+    recover(out)
+    Archive(out, DEFAULT_CONFIG)
+
+
+def _write_findings(study: Study, out: OutputFolder) -> None:
     fact = out.subfolder("study").store("investment_fact", study.fact())
-    cells, *_ = concurrently(
+    concurrently(
         study.spark,
         [
-            partial(_publish_reports, fact, out, study.config),
+            partial(_write_reports, fact, out, study.config),
             partial(out.subfolder("study").export_csv, "investment_fact", fact),
-            partial(publishing.publish_masked, out, fact, study.config),
+            partial(releases.write_release, out, fact, study.config),
             lambda: out.subfolder("audit").publish("stage_audit", study.stage_audit(fact)),
         ],
     )
-    return cells
 
 
-def _publish_reports(fact: DataFrame, out: OutputFolder, config: StudyConfig) -> DataFrame:
-    cells, _ = concurrently(
+def _write_reports(fact: DataFrame, out: OutputFolder, config: StudyConfig) -> None:
+    concurrently(
         out.spark,
         [
-            partial(publishing.publish_all_reports, out.subfolder("reports"), fact, config),
+            partial(publishing.write_reports, out.subfolder("reports"), fact, config),
             partial(publishing.publish_supplements, out.subfolder("supplements"), fact, config),
         ],
     )
-    return cells
 
 
 def _compare_sources(study: Study, out: OutputFolder) -> None:
@@ -137,7 +145,10 @@ def replicate_from_csv(
     apply_job_settings(spark)
     read = read_csv if headers is None else partial(import_csv, headers=headers)
     fact = materialize(read(spark, masked_csv, schemas.MASKED_DEALS))
-    return _publish_reports(fact, OutputFolder(spark, out_dir), config)
+    out = OutputFolder(spark, out_dir)
+    with publication(out, last=["reports"]) as draft:
+        _write_reports(fact, draft, config)
+    return publishing.read_reports(out.subfolder("reports"))
 
 
 def replicate_reports(
@@ -145,5 +156,8 @@ def replicate_reports(
 ) -> DataFrame:
     """Release the table ``masked_deals`` as CSV, then rebuild the reports from those files as a reader would."""
     out = OutputFolder(spark, out_dir)
-    released = out.subfolder("release").export_csv("masked_deals", Tables(spark, data_dir)["masked_deals"])
+    releases.refuse_to_separate(out, releases.DICTIONARIES)
+    with publication(out) as draft:
+        draft.subfolder(releases.RELEASE).export_csv("masked_deals", Tables(spark, data_dir)["masked_deals"])
+    released = out.subfolder(releases.RELEASE).path("masked_deals.csv")
     return replicate_from_csv(spark, released, out_dir=out.root, config=config)

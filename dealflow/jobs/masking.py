@@ -7,13 +7,14 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from dealflow.config import DEFAULT_CONFIG, StudyConfig
-from dealflow.jobs import publishing
+from dealflow.jobs import releases
 from dealflow.operators.masking import domain_values
 from dealflow.operators.rows import stack_tables
 from dealflow.plans.disclosure import recognition_risk
 from dealflow.plans.study import Study
 from dealflow.session import concurrently
 from dealflow.sources.outputs import OutputFolder
+from dealflow.sources.publication import publication, recover
 from dealflow.sources.scratch import materialize, scratch_scope
 from dealflow.sources.tables import Tables
 
@@ -29,9 +30,39 @@ RAW_DOMAINS = {
 def masked_fact_export(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None, config: StudyConfig = DEFAULT_CONFIG
 ) -> DataFrame:
-    """Publish the deal table with companies, investors and deals as tokens, and keep the dictionaries apart."""
+    """Publish the deal table with companies, investors and deals as tokens, and keep the dictionaries apart.
+
+    Both replace the earlier ones in one commit, so a run that stops never leaves a release that decodes wrongly.
+    """
     fact = materialize(Study.from_tables(spark, data_dir, config).fact())
-    return publishing.publish_masked(OutputFolder(spark, out_dir), fact, config)
+    return releases.publish_release(OutputFolder(spark, out_dir), fact, config)
+
+
+def restored_deals(
+    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, config: StudyConfig = DEFAULT_CONFIG
+) -> DataFrame:
+    """Decode the served release by its saved dictionaries, to tell which real deals a reader is asking about.
+
+    Only the published files are read. If ``out_dir`` holds no release yet, one is first made from ``data_dir``.
+    """
+    out = OutputFolder(spark, out_dir)
+    recover(out)
+    if not out.holds(releases.RELEASE):
+        masked_fact_export(spark, data_dir, out_dir=out.root, config=config)
+    return releases.read_release(out).restored()
+
+
+@scratch_scope()
+def publish_edition(
+    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, config: StudyConfig = DEFAULT_CONFIG
+) -> DataFrame:
+    """Add the run date's edition of the masked deal table and reports, and list every token given out so far.
+
+    Companies, investors and deals keep the tokens of earlier editions, so that readers can compare them.
+    """
+    editions = releases.Editions(OutputFolder(spark, out_dir))
+    editions.publish(materialize(Study.from_tables(spark, data_dir, config).fact()), config)
+    return editions.register()
 
 
 def masked_release_risk(spark: SparkSession, data_dir: str, *, config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -45,8 +76,10 @@ def mask_dictionaries(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None, config: StudyConfig = DEFAULT_CONFIG
 ) -> DataFrame:
     """Number all of source A's URLs, organizations and rounds, so that several exports can share one masking."""
-    tables = Tables(spark, data_dir)
+    tables, out = Tables(spark, data_dir), OutputFolder(spark, out_dir)
+    releases.refuse_to_separate(out, releases.RELEASE)
     values = stack_tables(*(domain_values(tables[name], domains) for name, domains in RAW_DOMAINS.items()))
-    tokens = publishing.store_tokens(values, config)
-    publishing.export_dictionaries(OutputFolder(spark, out_dir), tokens, set().union(*RAW_DOMAINS.values()))
+    tokens = releases.store_tokens(values, config)
+    with publication(out) as draft:
+        releases.export_dictionaries(draft.subfolder(releases.DICTIONARIES), tokens, set().union(*RAW_DOMAINS.values()))
     return tokens

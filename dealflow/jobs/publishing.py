@@ -3,27 +3,31 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from dealflow.config import StudyConfig
-from dealflow.operators import masking
 from dealflow.operators.rows import stack_tables, tag
 from dealflow.plans import reconciliation, reports, supplements
-from dealflow.plans.fact import MASK_DOMAINS, MASK_ENTITIES
 from dealflow.plans.reports import ReportSet
 from dealflow.session import concurrently
 from dealflow.sources.outputs import OutputFolder
+from dealflow.sources.publication import publication, recover
 from dealflow.sources.scratch import materialize, scratch_scope
 
 log = logging.getLogger(__name__)
 
-# Names can be looked up from the other identifiers, so their dictionary is never saved.
-SAVED_DOMAINS = ("url", "id", "deal")
+MANIFEST = "report_manifest"
+
+_CELLS = """
+    report_name string, target_region string, focus_flag int, deal_kind string, application_code int,
+    security_flag int, deal_year int, cell_value double
+"""
 
 
 class Sheet(NamedTuple):
@@ -60,33 +64,59 @@ APPENDIX = {
 
 
 def publish_report_set(out: OutputFolder, cells: DataFrame, report_set: ReportSet) -> DataFrame:
-    """Store each table of the set under its name, and return the stored cells."""
-    own = cells.filter(F.col("report_set") == report_set.name).select(
-        "report_name", "target_region", *report_set.factors, "deal_year", "cell_value"
-    )
-    names = [report.name for report in report_set.reports]
-    return out.store_tables(f"{report_set.name}_reports", own, "report_name", names)
+    """Replace the set's tables as one, each under its name, and return the stored cells."""
+    recover(out)
+    if out.holds(f"{MANIFEST}.parquet"):
+        raise FileExistsError(f"the manifest in {out.root} would no longer describe its tables; choose another folder")
+    with publication(out) as draft:
+        schema = _store_report_set(draft, cells, report_set).schema
+    return out.read(f"{report_set.name}_reports", schema).select(*schema.names)
 
 
 def publish_all_reports(out: OutputFolder, fact: DataFrame, config: StudyConfig) -> DataFrame:
-    """Publish all report sets with a manifest and a sheet each, warn of twins, and return the stored cells."""
+    """Replace all report sets, their sheets and their manifest as one, and return the stored cells.
+
+    The manifest is the first to go and the last to come, so wherever there is one, it describes the tables beside it.
+    """
+    with publication(out, last=[f"{MANIFEST}.csv", f"{MANIFEST}.parquet"]) as draft:
+        write_reports(draft, fact, config)
+    return read_reports(out)
+
+
+@scratch_scope()
+def write_reports(draft: OutputFolder, fact: DataFrame, config: StudyConfig) -> None:
+    """Write all report sets with a sheet each, warn of twins, and then list in the manifest what the files hold."""
     sets = reports.REPORT_SETS
     cells = materialize(reports.run_reports(fact, sets, config))
 
-    def publish(report_set: ReportSet) -> DataFrame:
-        stored = publish_report_set(out, cells, report_set)
-        export_sheet(out, f"{report_set.name}_reports", stored, "deal_year", "cell_value")
-        return tag(stored, report_set=report_set.name)
+    def write(report_set: ReportSet) -> None:
+        stored = _store_report_set(draft, cells, report_set)
+        export_sheet(draft, f"{report_set.name}_reports", stored, "deal_year", "cell_value")
 
-    published = concurrently(
-        out.spark,
-        [
-            *(partial(publish, report_set) for report_set in sets),
-            lambda: out.publish("report_manifest", reports.manifest(cells, sets)),
-            lambda: warn_of_identical(reports.identical_reports(cells, sets)),
-        ],
+    writes = [partial(write, report_set) for report_set in sets]
+    concurrently(draft.spark, [*writes, lambda: warn_of_identical(reports.identical_reports(cells, sets))])
+    draft.publish(MANIFEST, reports.manifest(_stored_cells(draft), sets))
+
+
+def read_reports(out: OutputFolder) -> DataFrame:
+    """The cells of the 40 tables that ``out`` serves, once a publication that stopped after its commit is finished."""
+    recover(out)
+    if not out.is_complete(MANIFEST):
+        raise FileNotFoundError(f"{out.root} holds no complete set of reports")
+    return _stored_cells(out)
+
+
+def _store_report_set(out: OutputFolder, cells: DataFrame, report_set: ReportSet) -> DataFrame:
+    own = cells.filter(F.col("report_set") == report_set.name).select(
+        "report_name", "target_region", *report_set.factors, "deal_year", "cell_value"
     )
-    return stack_tables(*published[: len(sets)]).select(*cells.columns)
+    names = [report.name for report in report_set.reports]
+    return out.store_tables(f"{report_set.name}_reports", own, "report_name", names)
+
+
+def _stored_cells(out: OutputFolder) -> DataFrame:
+    sets = (tag(out.read(f"{group.name}_reports", _CELLS), report_set=group.name) for group in reports.REPORT_SETS)
+    return stack_tables(*sets).select("report_set", *StructType.fromDDL(_CELLS).names)
 
 
 def warn_of_identical(pairs: DataFrame) -> None:
@@ -177,35 +207,3 @@ def publish_backlog(out: OutputFolder, backlog: DataFrame) -> DataFrame:
     if out.holds("label_backlog.csv") or not stored.isEmpty():
         out.export_csv("label_backlog", stored)
     return stored
-
-
-@scratch_scope()
-def publish_masked(out: OutputFolder, fact: DataFrame, config: StudyConfig) -> DataFrame:
-    """Write the masked deal table to ``release`` and the dictionaries that undo it to ``dictionaries``.
-
-    The working copy of the tokens, the only one that holds names, is removed as soon as both are written.
-    """
-    tokens = store_tokens(masking.domain_values(fact, MASK_DOMAINS), config)
-    # Joins can leave rows in the order of the original identifiers, which the release must not show.
-    masked = masking.mask_ids(fact, MASK_DOMAINS, tokens, MASK_ENTITIES).sortWithinPartitions("deal_id", "investor_id")
-    released, _ = concurrently(
-        out.spark,
-        [
-            partial(out.subfolder("release").publish, "masked_deals", masked),
-            partial(export_dictionaries, out, tokens, SAVED_DOMAINS),
-        ],
-    )
-    return released
-
-
-def store_tokens(values: DataFrame, config: StudyConfig) -> DataFrame:
-    """Number ``values`` once, so that the masked data and the dictionaries are sure to agree."""
-    if not config.mask_secret:
-        log.warning("no mask_secret is set: whoever can list the identities can work out their tokens")
-    return materialize(masking.build_tokens(values, config.mask_secret))
-
-
-def export_dictionaries(out: OutputFolder, tokens: DataFrame, domains: Iterable[str]) -> None:
-    """Write each of ``domains`` as JSON lines to ``dictionaries``, which must stay private."""
-    folder = out.subfolder("dictionaries")
-    concurrently(out.spark, [partial(folder.export_json, name, masking.dictionary(tokens, name)) for name in domains])

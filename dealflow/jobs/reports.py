@@ -51,10 +51,13 @@ def application_reports(
 def report_manifest(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None, config: StudyConfig = DEFAULT_CONFIG
 ) -> DataFrame:
-    """Publish all 40 tables with their sheets, and return the manifest that lists what was published."""
+    """Publish all 40 tables with their sheets, and return the manifest that lists what was published.
+
+    A rerun that fails leaves the earlier tables and their manifest as they were.
+    """
     out = OutputFolder(spark, out_dir)
     publishing.publish_all_reports(out, _deals(spark, data_dir), config)
-    return out.read("report_manifest")
+    return out.read(publishing.MANIFEST)
 
 
 def identical_reports(spark: SparkSession, data_dir: str, *, config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:

@@ -11,12 +11,13 @@ from math import ceil, log
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dealflow.operators.joins import enrich
+from dealflow.operators.joins import enrich, exclude_members
 from dealflow.operators.ranking import positions_in_blocks
-from dealflow.operators.rows import conform
+from dealflow.operators.rows import conform, stack_tables
 from dealflow.operators.salting import aggregate_groups, join_groups, store_salted
 from dealflow.operators.skew import is_small
 from dealflow.session import shuffle_partitions
+from dealflow.sources.scratch import materialize
 
 Domains = Mapping[str, Sequence[str]]
 
@@ -49,9 +50,18 @@ def build_tokens(values: DataFrame, secret: str) -> DataFrame:
     return conform(ranked, "domain_name", "original", token="preceding")
 
 
+def extend_tokens(known: DataFrame, values: DataFrame, secret: str) -> DataFrame:
+    """The stored ``known`` tokens, and for the other ``values`` their domain's next numbers, in shuffled order."""
+    added = build_tokens(exclude_members(values.dropna().distinct(), known, "domain_name", "original"), secret)
+    sizes = known.groupBy("domain_name").agg((F.max("token") + 1).alias("taken"))
+    token = F.col("token") + F.coalesce("taken", F.lit(0))
+    numbered = added.join(F.broadcast(sizes), "domain_name", "left")
+    return stack_tables(known, conform(numbered, "domain_name", "original", token=token))
+
+
 def dictionary(tokens: DataFrame, domain: str) -> DataFrame:
-    """The ``original`` values and ``token`` numbers of one domain."""
-    return tokens.filter(F.col("domain_name") == domain).select("original", "token")
+    """The ``original`` values and ``token`` numbers of one domain, with whatever else is known about them."""
+    return tokens.filter(F.col("domain_name") == domain).drop("domain_name")
 
 
 def mask_ids(df: DataFrame, domains: Domains, tokens: DataFrame, entities: Sequence[Sequence[str]] = ()) -> DataFrame:
@@ -73,6 +83,16 @@ def mask_ids(df: DataFrame, domains: Domains, tokens: DataFrame, entities: Seque
     return masked.select(*df.columns)
 
 
+def unmask_ids(masked: DataFrame, domains: Domains, tokens: DataFrame) -> DataFrame:
+    """Undo ``mask_ids``. A token without an entry raises, where a null would hide that the dictionary is wrong."""
+    columns = [column for names in domains.values() for column in names]
+    filled = sum(F.isnotnull(column).cast("int") for column in columns)
+    reverse = materialize(conform(tokens, "domain_name", original="token", token="original"))
+    restored = mask_ids(masked.withColumn("_filled", filled), domains, reverse)
+    complete = F.assert_true(filled == F.col("_filled"), "the dictionaries lack a token of this release")
+    return restored.filter(complete.isNull()).drop("_filled")
+
+
 def _look_up(df: DataFrame, domain_of: Mapping[str, str], tokens: DataFrame, spread_by: str | None = None) -> DataFrame:
     for column, domain in domain_of.items():
         df = enrich(df, dictionary(tokens, domain).toDF(column, "_token"), column, salt_nulls_by=spread_by)

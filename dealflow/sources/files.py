@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from urllib.parse import unquote
+from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
@@ -47,6 +48,23 @@ def move(spark: SparkSession, path: str, target: str) -> None:
         raise OSError(f"cannot move {path} to {target}")
 
 
+def finish_move(spark: SparkSession, path: str, target: str) -> None:
+    """Move whatever is still at ``path`` to ``target``.
+
+    An object store renames a folder by copying and removing one file after another, so a move that was stopped can
+    have left some files on each side, and some on both. Those follow under hidden names, which readers skip.
+    """
+    if not exists(spark, path):
+        return
+    if not exists(spark, target):
+        move(spark, path, target)
+    elif is_folder(spark, path):
+        for name in list_names(spark, path):
+            finish_move(spark, f"{path}/{name}", f"{target}/{name}")
+    else:
+        move(spark, path, f"{target.rpartition('/')[0]}/.{uuid4().hex}.twin")
+
+
 def size_of(spark: SparkSession, uri: str) -> int:
     """The bytes of a file."""
     file_system, location = _locate(spark, unquote(uri))

@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql.types import StructType
 
 from dealflow.session import concurrently
 from dealflow.sources import csv, files
@@ -16,7 +17,8 @@ from dealflow.sources.scratch import unused_path
 log = logging.getLogger(__name__)
 
 _PLAIN_NAME = re.compile(r"\w[\w.=-]*")
-_WRITTEN_BY_SPARK = re.compile(r"part-.*|_SUCCESS|_temporary|\.spark-staging-.*|\..*\.crc|\w+=.*")
+_FORMATS = (".parquet", ".csv", ".json")
+_WRITTEN_BY_SPARK = re.compile(r"part-.*|_SUCCESS|_temporary|\.spark-staging-.*|\..*\.(crc|twin)|\w+=.*")
 
 # Whatever the session's defaults, a write replaces the whole dataset and marks it when it is complete.
 _WRITE_OPTIONS = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": True}
@@ -26,7 +28,8 @@ class OutputFolder:
     """Writes each result to a dataset of its own, ``<root>/<name>.<format>``.
 
     Writing a name again replaces that dataset and nothing else. The root is never overwritten, and neither
-    is a dataset path that holds anything but an earlier result.
+    is a dataset path that holds anything but an earlier result. A write that fails has already cleared its
+    dataset, so results that others rely on are written within a ``publication``.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None) -> None:
@@ -51,9 +54,27 @@ class OutputFolder:
         """Whether the table ``name`` has been stored to the end."""
         return files.exists(self.spark, f"{self.path(name)}.parquet/_SUCCESS")
 
-    def read(self, name: str) -> DataFrame:
-        """A table that was stored earlier."""
-        return self.spark.read.parquet(self.path(f"{name}.parquet"))
+    def mark(self, name: str) -> None:
+        """Create the empty file ``name``. Unlike a file with contents, it cannot be half written."""
+        files.write_text(self.spark, self.path(name), "")
+
+    def refuse_foreign(self, name: str) -> None:
+        """Raise unless ``name`` is absent, an earlier result, or a folder of nothing but earlier results."""
+        path = self.path(name)
+        entries = files.list_names(self.spark, path)
+        if name.endswith(_FORMATS):
+            foreign = [entry for entry in entries if not _WRITTEN_BY_SPARK.fullmatch(entry)]
+        else:
+            foreign = [entry for entry in entries if not files.is_folder(self.spark, f"{path}/{entry}")]
+        if foreign:
+            raise FileExistsError(f"{path} holds {foreign[0]!r}, which is not part of an earlier result")
+        for entry in () if name.endswith(_FORMATS) else entries:
+            self.subfolder(name).refuse_foreign(entry)
+
+    def read(self, name: str, schema: StructType | str | None = None) -> DataFrame:
+        """A table that was stored earlier. Stating its ``schema`` spares a look at the files."""
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        return reader.parquet(self.path(f"{name}.parquet"))
 
     def store(self, name: str, df: DataFrame, *partition_by: str) -> DataFrame:
         """Write ``df`` as Parquet and return the stored rows."""
@@ -95,11 +116,8 @@ class OutputFolder:
         return self.spark.read.schema(df.schema).parquet(path).select(*df.columns)
 
     def _claim(self, dataset: str) -> str:
-        path = self.path(dataset)
-        foreign = [name for name in files.list_names(self.spark, path) if not _WRITTEN_BY_SPARK.fullmatch(name)]
-        if foreign:
-            raise FileExistsError(f"{path} holds {foreign[0]!r}, which is not part of an earlier result")
-        return path
+        self.refuse_foreign(dataset)
+        return self.path(dataset)
 
 
 def _plain(name: str) -> str:

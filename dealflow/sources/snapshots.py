@@ -3,21 +3,24 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from datetime import date
 from functools import partial
-from uuid import uuid4
 
 from pyspark.sql import DataFrame
 
 from dealflow.session import concurrently
 from dealflow.sources import files
 from dealflow.sources.outputs import OutputFolder
+from dealflow.sources.publication import SUPERSEDED, Replacement, exchange
 
 _DATE = re.compile(r"\d{4}-\d{2}-\d{2}")
 _VERSION = re.compile(r"v(\d+)")
 _COMPLETE = "_COMPLETE"
 _NOTE = "_NOTE"
+_EXPORTS = "_EXPORTS"
+_NEXT_LATEST = "next_latest"
 
 
 class SnapshotStore:
@@ -25,33 +28,41 @@ class SnapshotStore:
 
     The mark is written last and a marked version is never touched again, so a run that fails costs nothing.
     Consumers of CSV who need a fixed path find the newest date's export in ``<root>/latest/``, which is exchanged
-    as a whole. Earlier versions and ``<root>/superseded/`` are left to the store's retention policy. One writer at
-    a time.
+    as a whole after the mark. If a run stops during that exchange, opening the store finishes it. Earlier versions
+    and ``<root>/superseded/`` are left to the store's retention policy. One process at a time may write, and none
+    other should open the store during the moment of the exchange.
     """
 
     def __init__(self, root: OutputFolder) -> None:
         self.spark = root.spark
         self.root = root
         self.latest_exports = root.subfolder("latest")
+        self._serve_newest_exports()
 
     def write(
         self, day: date, tables: Mapping[str, DataFrame], *, with_csv: bool = False, note: str = ""
     ) -> dict[str, DataFrame]:
         """Store ``tables`` as the next version of ``day``, with a ``note`` on their making. Returns the stored rows."""
-        version = self.next_version(day)
-        stored = dict(zip(tables, concurrently(self.spark, [partial(version.store, *item) for item in tables.items()])))
         becomes_latest = with_csv and all(day >= other for other in self.dates())
-        staged = version.subfolder("next_latest")
-        folders = [version] * with_csv + [staged] * becomes_latest
-        concurrently(self.spark, [partial(folder.export_csv, *item) for item in stored.items() for folder in folders])
-        files.write_text(self.spark, version.path(_NOTE), note)
-        files.write_text(self.spark, version.path(_COMPLETE), "")
-        if becomes_latest:
-            if files.exists(self.spark, self.latest_exports.root):
-                files.move(self.spark, self.latest_exports.root, self.root.subfolder("superseded").path(uuid4().hex))
-            files.move(self.spark, staged.root, self.latest_exports.root)
+        with self.new_version(day, note, becomes_latest) as version:
+            writes = [partial(version.store, *item) for item in tables.items()]
+            stored = dict(zip(tables, concurrently(self.spark, writes)))
+            copies = [version] * with_csv + [version.subfolder(_NEXT_LATEST)] * becomes_latest
+            concurrently(self.spark, [partial(copy.export_csv, *item) for item in stored.items() for copy in copies])
         return stored
 
+    @contextmanager
+    def new_version(self, day: date, note: str = "", becomes_latest: bool = False) -> Iterator[OutputFolder]:
+        """Give the folder of the next version of ``day``, which is served if the block ends without an error."""
+        self._serve_newest_exports()
+        version = self.next_version(day)
+        yield version
+        files.write_text(self.spark, version.path(_NOTE), note)
+        # Written either way, since a stopped attempt at this version may have left exports that must not be served.
+        files.write_text(self.spark, version.path(_EXPORTS), _NEXT_LATEST * becomes_latest)
+        version.mark(_COMPLETE)
+        self._serve_newest_exports()
+
     def next_version(self, day: date) -> OutputFolder:
         """Where ``write`` puts ``day``. After a stopped run, that is the unfinished version, which it replaces."""
         return self._version(day, self._served_version(day) + 1)
@@ -82,6 +93,15 @@ class SnapshotStore:
         """The note that was stored with the snapshot of ``day``, by default with the latest."""
         return files.read_text(self.spark, self.folder(day).path(_NOTE))
 
+    def _serve_newest_exports(self) -> None:
+        """Bring the exports that wait in the newest complete version to ``latest``, or do what is left of that."""
+        for day in self.dates()[-1:]:
+            number = self._served_version(day)
+            version = self._version(day, number)
+            if version.holds(_EXPORTS) and (waiting := files.read_text(self.spark, version.path(_EXPORTS))):
+                retired = self.root.subfolder(SUPERSEDED).path(f"before-{day}-v{number}")
+                exchange(version, [Replacement(version.path(waiting), self.latest_exports.root, retired)])
+
     def _version(self, day: date, number: int) -> OutputFolder:
         return self.root.subfolder(day.isoformat()).subfolder(f"v{number}")
 
