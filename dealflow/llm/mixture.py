@@ -1,92 +1,69 @@
-"""Deficit round-robin (Shreedhar and Varghese, 1995) over queues of tokens, resumable at any window."""
+"""Deficit round-robin (Shreedhar and Varghese, 1995) over any number of queues of tokens, worked out as a table.
 
-from __future__ import annotations
-
-from bisect import bisect_right
-from collections.abc import Sequence
-from dataclasses import dataclass
-from fractions import Fraction
-from typing import NamedTuple
-
-import numpy as np
+Every round credits each queue its share of one quantum. A queue sends a turn of one quantum once its credit covers
+it, and carries what is left as its deficit. Credits simply add up, so the round of any turn follows from the tokens
+ahead of it in its queue, whichever partitions hold those. Ordering the turns by round gives the stream of tokens.
+"""
 
-# Shares are whole numbers of about this sum, so that deficits are exact and fit in 64 bits.
-_SHARE_UNITS = 1 << 30
-
-_WINDOWS_AT_ONCE = 1 << 16
+from __future__ import annotations
 
+from collections.abc import Mapping
 
-class Turns(NamedTuple):
-    """The turns at which a queue sends: its tokens from ``starts[i]`` on go to ``offsets[i]`` in ``windows[i]``."""
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-    starts: np.ndarray
-    windows: np.ndarray
-    offsets: np.ndarray
+from dealflow.operators.ranking import positions_in_blocks
+from dealflow.session import shuffle_partitions
 
+Weights = Mapping[str | None, float]
 
-class _Queue(NamedTuple):
-    number: int
-    tokens: int
-    share: int
-    shares_from_here: int
+_BLOCKS_PER_PARTITION = 4
+_OVERDRAFT_STEPS = 1 << 20
 
 
-@dataclass(frozen=True)
-class Mixture:
-    """Every window visits the queues in one order. At its turn, a queue is credited its share of the room that is
-    left, sends as many whole tokens as its credit covers, and carries the rest to the next window as its deficit.
+def with_shares(runs: DataFrame, weights: Weights | None) -> DataFrame:
+    """Add the ``share`` of its source to each stored run of ``held`` tokens, and whether that source ``waits``.
 
-    Queues that will run dry sooner come first. The room that they leave is thus divided among the others in
-    proportion, and every window but the last is full.
+    Sources that ``weights`` do not name divide the weight under ``None`` by their ``queue_tokens``. Without any weight
+    a source waits until the others have run dry, and then has its share of all tokens.
     """
+    weights = weights or {None: 1.0}
+    named = {source: weight for source, weight in weights.items() if source is not None}
+    own = F.map_from_arrays(F.lit(list(named)).cast("array<string>"), F.lit(list(map(float, named.values()))))
+    own_weight = F.try_element_at(own, F.col("source")).cast("double")
+    tokens, unnamed = runs.agg(F.sum("held"), F.sum(F.when(own_weight.isNull(), F.col("held")))).first()
+    weight = F.coalesce(own_weight, F.col("queue_tokens") / (unnamed or 1) * weights.get(None, 0.0))
+    share = F.when(weight > 0, weight / (sum(weights.values()) or 1)).otherwise(F.col("queue_tokens") / (tokens or 1))
+    return runs.withColumns({"share": share, "waits": weight == 0})
+
+
+def overdraft(queue: Column) -> Column:
+    """The part of a turn that a queue may send before it is covered. Without it, all small queues of one size would
+    fall due in the same round and crowd out the others.
+    """
+    return F.pmod(F.xxhash64(queue), F.lit(_OVERDRAFT_STEPS)) / _OVERDRAFT_STEPS
 
-    window: int
-    queues: tuple[_Queue, ...]
-
-    @classmethod
-    def plan(cls, window: int, tokens: Sequence[int], weights: Sequence[float]) -> Mixture:
-        """For queues that hold ``tokens`` and should fill each window in the ratio of their ``weights``."""
-        filled = [number for number, held in enumerate(tokens) if held]
-        total = sum(weights[number] for number in filled) or 1
-        shares = {number: max(1, round(weights[number] / total * _SHARE_UNITS)) for number in filled}
-        filled.sort(key=lambda number: Fraction(tokens[number], shares[number]))
-        later = [sum(shares[number] for number in filled[turn:]) for turn in range(len(filled))]
-        return cls(window, tuple(_Queue(n, tokens[n], shares[n], rest) for n, rest in zip(filled, later)))
-
-    def state_before(self, window: int) -> list[tuple[int, int]]:
-        """Each queue's tokens sent and deficit when ``window`` opens, as if all earlier windows had been filled.
-
-        Credits simply add up, so a partition takes over the deficits of the one before without waiting for it.
-        """
-        room, state = window * self.window, []
-        for queue in self.queues:
-            covered, deficit = divmod(room * queue.share, queue.shares_from_here)
-            state.append((min(covered, queue.tokens), deficit))
-            room -= state[-1][0]
-        return state
-
-    def turns(self, number: int, first_token: int, end_token: int) -> Turns:
-        """The turns at which queue ``number`` sends the given range of its tokens."""
-        stretches, end = [], self._window_of(number, end_token - 1) + 1
-        while first_token < end_token:
-            first = self._window_of(number, first_token)
-            turns, first_token = self._fill(number, first, min(end, first + _WINDOWS_AT_ONCE))
-            stretches.append(turns)
-        return Turns(*map(np.concatenate, zip(*stretches)))
 
-    def _fill(self, number: int, first: int, end: int) -> tuple[Turns, int]:
-        """Run the round-robin over a range of windows as far as queue ``number``: its turns, and its next token."""
-        room = np.full(end - first, self.window)
-        for queue, (sent_before, deficit) in zip(self.queues, self.state_before(first)):
-            credit = deficit + np.cumsum(np.append(0, room * queue.share))
-            sent = np.minimum(sent_before + credit // queue.shares_from_here, queue.tokens)
-            if queue.number == number:
-                sending = np.flatnonzero(np.diff(sent))
-                return Turns(sent[sending], first + sending, self.window - room[sending]), int(sent[-1])
-            room = room - np.diff(sent)
-        raise KeyError(number)
+def schedule(queued: DataFrame, quantum: int) -> DataFrame:
+    """Cut documents where turns end, and give each part's ``row``, its ``start`` there and its stream ``position``.
 
-    def _window_of(self, number: int, token: int) -> int:
-        turn = [queue.number for queue in self.queues].index(number)
-        windows = range(sum(queue.tokens for queue in self.queues) // self.window + 1)
-        return bisect_right(windows, token, key=lambda window: self.state_before(window)[turn][0]) - 1
+    ``queued`` has per document its ``row``, ``doc_tokens``, ``queue``, the tokens ``ahead`` of it, and that queue's
+    ``queue_tokens``, ``share`` and ``waits``.
+    """
+    ahead, end, turn = F.col("ahead"), F.col("ahead") + F.col("doc_tokens"), F.col("turn")
+    turns = queued.withColumn("turn", F.explode(F.sequence(ahead - ahead % quantum, end - 1, F.lit(quantum))))
+    needed = turn + F.least(F.col("queue_tokens") - turn, F.lit(quantum)) * (1 - overdraft(F.col("queue")))
+    parts = turns.select(
+        "row",
+        "waits",
+        "queue",
+        "ahead",
+        F.ceil(needed / (F.col("share") * quantum)).alias("round"),
+        (F.greatest(turn, ahead) - ahead).alias("start"),
+        (F.least(turn + quantum, end) - F.greatest(turn, ahead)).alias("length"),
+    )
+    # Rounds send ever less as queues run dry, so equal steps of their logarithm bound the tokens that a block sorts.
+    step = F.floor(F.log1p("round") * _BLOCKS_PER_PARTITION * shuffle_partitions(queued.sparkSession))
+    blocks = parts.withColumn("block", step + F.shiftleft(F.col("waits").cast("long"), 40))
+    placed = positions_in_blocks(blocks, [], list(map(F.col, ("round", "queue", "ahead", "start"))), F.col("length"))
+    return placed.select("row", "start", F.col("preceding").alias("position"))

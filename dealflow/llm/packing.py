@@ -3,25 +3,26 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dealflow.llm.arrays import byte_slices, cut_buffer, expand_ranges
+from dealflow.llm.arrays import byte_slices, cut_buffer, expand_ranges, starts_of
 from dealflow.llm.columns import text_or_empty
-from dealflow.llm.mixture import Mixture
+from dealflow.llm.mixture import Weights, schedule, with_shares
 from dealflow.llm.tokenizing import ID_TYPE, Encoder, is_wordwise
-from dealflow.operators.joins import broadcast_if_few
+from dealflow.operators.joins import join_required
 from dealflow.sources.scratch import materialize
 
 MAX_WINDOW = 1 << 16
 
-_TOKENS_SCHEMA = "doc_id long, source string, queue long, block long, ahead long, doc_tokens long, ids binary"
+_TOKENS_SCHEMA = "doc_id long, source string, block long, ahead long, doc_tokens long, ids binary"
 _PIECES_SCHEMA = (
     "doc_id long, source string, doc_tokens long, start long, length long, sequence_id long, offset long, ids binary"
 )
@@ -29,56 +30,53 @@ _PIECES_SCHEMA = (
 # Larger slices have relatively fewer distinct words to tokenize.
 _SLICE_BYTES = 8 << 20
 
-# So many sources, those with most documents, get a queue before any token is counted. Most corpora need no more.
-_EARLY_QUEUES = 63
-
 
 def pack_documents(
     documents: DataFrame,
     tokenizer: str,
     *,
     window: int = 2_048,
+    quantum: int = 256,
     end_id: int = 1,
-    weights: Mapping[str | None, float] | None = None,
+    weights: Weights | None = None,
 ) -> DataFrame:
-    """Cut all documents into pieces that fill sequences of ``window`` tokens, each in the target mixture.
+    """Cut all documents into pieces that fill sequences of ``window`` tokens in the target mixture of sources.
 
     A document is the ids of its ``text`` under ``tokenizer``, a ``tokenizers`` definition, and then ``end_id``.
     Per piece: ``doc_id``, ``source``, ``doc_tokens``, ``start`` within the document, ``length``, ``sequence_id``,
     ``offset`` within that sequence, and ``ids`` as little-endian 32-bit numbers. Only the last sequence has room left.
 
-    Each ``source`` named in ``weights`` is a queue, and all others share the queue whose weight is under ``None``.
-    A queue without weight waits for the others, and one that runs dry leaves its room to them. Without ``weights``,
-    queues are weighted by their tokens, so that each sequence mirrors the corpus. Every source that is owed at least
-    one token per sequence then has its own, as do the commonest; the rest share one. A queue serves its documents in
-    stored order; no text or token is shuffled.
+    Every ``source`` is a queue, however many there are, and serves its documents in stored order, ``quantum`` tokens
+    at a turn. What a sequence still owes it is carried to the next, so it stays within a quantum of what it has been
+    credited. A smaller quantum mixes more finely, and a larger one cuts documents less often.
+
+    By default a source's target is its share of the tokens. ``weights`` set other targets, and the sources that they
+    do not name divide the weight under ``None`` by their tokens. A source without weight waits for the others, and one
+    that runs dry leaves its room to them. Turns that fall due together go by the source's name.
 
-    A null text is empty, so its document is ``end_id`` alone. A null source is in the shared queue. Null and
-    repeated ids pass through, with each row packed. Other columns are ignored, and an empty table gives no rows.
+    A null text is empty, so its document is ``end_id`` alone. A very long text is tokenized whole, in about twenty
+    times its size. Null is a source like any other. Null and repeated ids pass through, with each row packed. Other
+    columns are ignored, and an empty table gives no rows.
     """
-    if not 0 < window <= MAX_WINDOW or any(weight < 0 for weight in (weights or {}).values()):
-        raise ValueError(f"need a window of 1 to {MAX_WINDOW} tokens and no negative weight")
+    if not 0 < window <= MAX_WINDOW or quantum < 1 or any(weight < 0 for weight in (weights or {}).values()):
+        raise ValueError(f"need a window of 1 to {MAX_WINDOW} tokens, a positive quantum and no negative weight")
     rows = documents.select(
         F.col("doc_id").cast("long"), F.col("source").cast("string"), F.make_valid_utf8(text_or_empty()).alias("text")
     )
-    named = [source for source in weights if source is not None] if weights else _commonest(rows, _EARLY_QUEUES)
     definition = documents.sparkSession.sparkContext.broadcast(tokenizer)
     enqueue = partial(_enqueue, definition=definition, wordwise=is_wordwise(tokenizer), end_id=end_id)
-    tokens = materialize(_with_queues(rows, named).mapInArrow(enqueue, _TOKENS_SCHEMA), compression="zstd")
-    if not weights and len(named) == _EARLY_QUEUES and (owed := _owed_a_queue(tokens, window)):
-        named += owed
-        tokens = materialize(_with_queues(tokens, named).mapInArrow(_line_up, _TOKENS_SCHEMA), compression="zstd")
-
-    so_far = F.sum("held").over(Window.partitionBy("queue").orderBy("block"))
-    blocks = tokens.groupBy("queue", "block").agg(F.sum("doc_tokens").alias("held"))
-    blocks = materialize(blocks.withColumn("block_start", so_far - F.col("held")))
-    held = dict(blocks.groupBy("queue").sum("held").collect())
-    sizes = [held.get(number, 0) for number in range(1 + len(named))]
-    mixture = Mixture.plan(window, sizes, [weights.get(source, 0) for source in (None, *named)] if weights else sizes)
+    labels = {"row": F.monotonically_increasing_id(), "queue": F.coalesce(F.concat(F.lit("="), "source"), F.lit(""))}
+    tokens = materialize(rows.mapInArrow(enqueue, _TOKENS_SCHEMA).withColumns(labels), compression="zstd")
 
-    queued = tokens.join(broadcast_if_few(blocks.drop("held")), ["queue", "block"])
-    placed = queued.withColumn("ahead", F.col("block_start") + F.col("ahead")).drop("block_start")
-    return placed.mapInArrow(partial(_cut, mixture=mixture), _PIECES_SCHEMA)
+    in_queue = Window.partitionBy("queue")
+    runs = tokens.groupBy("queue", "source", "block").agg(F.sum("doc_tokens").alias("held"))
+    before = F.sum("held").over(in_queue.orderBy("block")) - F.col("held")
+    runs = materialize(runs.withColumns({"before": before, "queue_tokens": F.sum("held").over(in_queue)}))
+    queued = join_required(tokens.drop("source"), with_shares(runs, weights), "queue", "block")
+    parts = schedule(queued.withColumn("ahead", F.col("before") + F.col("ahead")), quantum)
+    plans = parts.groupBy("row").agg(F.sort_array(F.collect_list(F.struct("start", "position"))).alias("parts"))
+    planned = tokens.join(plans.hint("shuffle_hash"), "row").select("doc_id", "source", "doc_tokens", "ids", "parts")
+    return planned.mapInArrow(partial(_cut, window=window), _PIECES_SCHEMA)
 
 
 def assemble_sequences(pieces: DataFrame, window: int = 2_048, pad_id: int = 0) -> DataFrame:
@@ -99,85 +97,58 @@ def assemble_sequences(pieces: DataFrame, window: int = 2_048, pad_id: int = 0)
     )
 
 
-def _commonest(rows: DataFrame, count: int) -> list[str]:
-    counts = rows.dropna(subset=["source"]).groupBy("source").count()
-    return [row.source for row in counts.orderBy(F.desc("count"), "source").take(count)]
-
-
-def _owed_a_queue(tokens: DataFrame, window: int) -> list[str]:
-    """The sources in the shared queue whose share is a token per window or more. At most ``window`` can be."""
-    (total,) = tokens.agg(F.sum("doc_tokens")).first()
-    shared = tokens.filter(F.col("queue") == 0).dropna(subset=["source"])
-    held = shared.groupBy("source").agg(F.sum("doc_tokens").alias("held"))
-    return sorted(row.source for row in held.filter(F.col("held") >= -(-total // window)).collect())
-
-
-def _with_queues(rows: DataFrame, named: list[str]) -> DataFrame:
-    place = F.array_position(F.lit(named).cast("array<string>"), F.col("source"))
-    return rows.withColumn("queue", F.coalesce(place, F.lit(0)))
-
-
 def _enqueue(
     batches: Iterator[pa.RecordBatch], definition: Broadcast, wordwise: bool, end_id: int
 ) -> Iterator[pa.RecordBatch]:
-    return _line_up(_tokenize(batches, Encoder(definition.value, wordwise), end_id))
+    """Tokenize a partition, the ``block``, and note how many of its tokens are ``ahead`` of each document in its queue.
 
-
-def _tokenize(batches: Iterator[pa.RecordBatch], encoder: Encoder, end_id: int) -> Iterator[pa.RecordBatch]:
+    Ids wait to be shuffled in two bytes each where they fit.
+    """
+    encoder, queued = Encoder(definition.value, wordwise), Counter()
     for batch in batches:
         for rows in (batch[part] for part in byte_slices(batch["text"], _SLICE_BYTES)):
             ids, ends = encoder.encode(rows["text"])
-            bounds = np.append(0, ends) + np.arange(len(ends) + 1)
+            ids, bounds, ahead = np.insert(ids, ends, end_id), np.append(0, ends) + np.arange(len(ends) + 1), []
+            for source, size in zip(rows["source"].to_pylist(), np.diff(bounds).tolist()):
+                ahead.append(queued[source])
+                queued[source] += size
             yield pa.record_batch(
                 {
-                    **{name: rows[name] for name in ("doc_id", "source", "queue")},
+                    **{name: rows[name] for name in ("doc_id", "source")},
+                    "block": np.full(len(rows), TaskContext.get().partitionId()),
+                    "ahead": ahead,
                     "doc_tokens": np.diff(bounds),
-                    "ids": cut_buffer(np.insert(ids, ends, end_id), bounds),
+                    "ids": cut_buffer(ids.astype("<u2") if ids.max() < 1 << 16 else ids, bounds),
                 }
             )
 
 
-def _line_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Note how many tokens of a partition, the ``block``, are ``ahead`` of each document in its queue."""
-    queued = Counter()
-    for rows in batches:
-        ahead = []
-        for queue, size in zip(rows["queue"].to_pylist(), rows["doc_tokens"].to_pylist()):
-            ahead.append(queued[queue])
-            queued[queue] += size
-        yield pa.record_batch(
-            {
-                **{name: rows[name] for name in ("doc_id", "source", "queue")},
-                "block": np.full(len(rows), TaskContext.get().partitionId()),
-                "ahead": ahead,
-                **{name: rows[name] for name in ("doc_tokens", "ids")},
-            }
-        )
-
-
-def _cut(batches: Iterator[pa.RecordBatch], mixture: Mixture) -> Iterator[pa.RecordBatch]:
+def _cut(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        runs, run_of_row = np.unique(np.column_stack([batch["queue"], batch["block"]]), axis=0, return_inverse=True)
-        for run, (queue, _) in enumerate(runs.tolist()):
-            yield _cut_run(batch.filter(run_of_row == run), queue, mixture)
-
-
-def _cut_run(documents: pa.RecordBatch, queue: int, mixture: Mixture) -> pa.RecordBatch:
-    """Cut documents that stand close together in one queue wherever one of the queue's turns ends."""
-    begins = documents["ahead"].to_numpy()
-    ends = begins + documents["doc_tokens"].to_numpy()
-    turns = mixture.turns(queue, int(begins.min()), int(ends.max()))
-    first_turns = turns.starts.searchsorted(begins, "right") - 1
-    owners, turn = expand_ranges(first_turns, turns.starts.searchsorted(ends) - first_turns)
-    piece_begins = np.maximum(turns.starts[turn], begins[owners])
-    lengths = np.minimum(np.append(turns.starts, ends.max())[turn + 1], ends[owners]) - piece_begins
+        widths = pc.binary_length(batch["ids"]).to_numpy() // batch["doc_tokens"].to_numpy()
+        for width in np.unique(widths):
+            yield _pieces(batch.filter(widths == width), np.dtype(f"<u{width}"), window)
+
+
+def _pieces(documents: pa.RecordBatch, id_type: np.dtype, window: int) -> pa.RecordBatch:
+    """Join a document's parts that follow each other in the stream, and cut them where a sequence ends."""
+    owners = pc.list_parent_indices(documents["parts"]).to_numpy()
+    starts, positions = (field.to_numpy() for field in documents["parts"].flatten().flatten())
+    sizes = documents["doc_tokens"].to_numpy()
+    apart = (starts == 0) | (np.diff(positions - starts, prepend=0) != 0)
+    owners, starts, positions = owners[apart], starts[apart], positions[apart]
+    ends = positions + np.diff(starts_of(sizes)[owners] + starts, append=sizes.sum())
+    part, sequences = expand_ranges(positions // window, (ends - 1) // window - positions // window + 1)
+    begins = np.maximum(positions[part], sequences * window)
+    lengths = np.minimum(ends[part], (sequences + 1) * window) - begins
+    ids = np.frombuffer(b"".join(documents["ids"].to_pylist()), id_type).astype(ID_TYPE)
     return pa.record_batch(
         {
-            **{name: documents[name].take(owners) for name in ("doc_id", "source", "doc_tokens")},
-            "start": piece_begins - begins[owners],
+            **{name: documents[name].take(owners[part]) for name in ("doc_id", "source", "doc_tokens")},
+            "start": starts[part] + begins - positions[part],
             "length": lengths,
-            "sequence_id": turns.windows[turn],
-            "offset": turns.offsets[turn] + piece_begins - turns.starts[turn],
-            "ids": cut_buffer(np.frombuffer(documents["ids"].buffers()[2], ID_TYPE), np.append(0, np.cumsum(lengths))),
+            "sequence_id": sequences,
+            "offset": begins % window,
+            "ids": cut_buffer(ids, np.append(0, np.cumsum(lengths))),
         }
     )

@@ -1,12 +1,14 @@
 from __future__ import annotations
 
 from collections import Counter, defaultdict
-from fractions import Fraction
+from itertools import count, groupby
+from random import Random
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings, strategies
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from dealflow.llm import mixture
@@ -14,6 +16,9 @@ from dealflow.llm.packing import assemble_sequences, pack_documents
 from dealflow.llm.tokenizing import Encoder, is_wordwise
 from dealflow.llm.vocabularies import read_tokenizer
 from tests.llm.corpus import ODD_TEXTS, documents, odd_documents, prose
+from tests.support import assert_same_rows, frame
+
+QUEUED = "row bigint, doc_tokens bigint, queue string, ahead bigint, queue_tokens bigint, share double, waits boolean"
 
 
 @pytest.fixture(scope="module")
@@ -58,41 +63,64 @@ def test_tokenizing_distinct_words_gives_the_tokenizers_own_ids(encoders, ids_of
         assert [part.tolist() for part in np.split(ids, ends[:-1])] == [ids_of(text) for text in texts]
 
 
-@settings(deadline=None, derandomize=True, database=None)
-@given(
-    strategies.integers(1, 30),
-    strategies.lists(
-        strategies.tuples(strategies.integers(0, 300), strategies.integers(0, 50)), min_size=1, max_size=6
-    ),
-)
-def test_resuming_anywhere_agrees_with_one_round_robin_from_the_start(window, queues):
-    plan = mixture.Mixture.plan(window, *zip(*queues))
-    deficits, places = defaultdict(Fraction), defaultdict(list)
-    for number in range(-(-sum(tokens for tokens, _ in queues) // window)):
-        room = window
-        for queue in plan.queues:
-            deficits[queue] += Fraction(room * queue.share, queue.shares_from_here)
-            while deficits[queue] >= 1 and len(places[queue]) < queue.tokens:
-                places[queue].append((number, window - room))
-                deficits[queue], room = deficits[queue] - 1, room - 1
-    for queue in plan.queues:
-        tokens = np.arange(queue.tokens // 3, queue.tokens)
-        turns = plan.turns(queue.number, int(tokens[0]), queue.tokens)
-        turn = turns.starts.searchsorted(tokens, "right") - 1
-        offsets = turns.offsets[turn] + tokens - turns.starts[turn]
-        assert list(zip(turns.windows[turn], offsets)) == places[queue][tokens[0] :]
-
-
-def test_a_tiny_queue_in_a_huge_corpus_needs_little_memory():
-    plan = mixture.Mixture.plan(2_048, [30 * 10**12, 5], [30 * 10**12, 5])
-    assert plan.turns(1, 0, 5).starts.tolist() == [0, 1, 2, 3, 4]
-    assert plan.turns(0, 30 * 10**12 - 1, 30 * 10**12).windows.tolist() == [(30 * 10**12 + 4) // 2_048]
+def plain_round_robin(queues, shares, overdrafts, quantum):
+    """The tokens of all queues in the order in which one loop with a deficit per queue sends them."""
+    deficits, stream = dict.fromkeys(queues, 0.0), []
+    while any(queues.values()):
+        for name in sorted(queues):
+            deficits[name] += shares[name] * quantum
+            while (turn := queues[name][:quantum]) and deficits[name] >= len(turn) * (1 - overdrafts[name]):
+                stream += turn
+                queues[name], deficits[name] = queues[name][quantum:], deficits[name] - len(turn)
+    return stream
+
+
+@pytest.mark.parametrize("quantum", [1, 7, 64])
+def test_the_schedule_equals_one_round_robin_from_the_start(spark, quantum):
+    random, numbers, rows, queues = Random(quantum), count(), [], defaultdict(list)
+    shares = {f"queue {number}": random.randint(1, 40) / 512 for number in range(25)}
+    for name, share in shares.items():
+        sizes = [random.choice([1, 3, 7, 64, 150]) for _ in range(random.randint(1, 6))]
+        for size, row in zip(sizes, numbers):
+            rows.append((row, size, name, len(queues[name]), sum(sizes), share, False))
+            queues[name] += [(row, start) for start in range(size)]
+    queued = frame(spark, QUEUED, rows).repartition(5)
+    overdrafts = dict(queued.select("queue", mixture.overdraft(F.col("queue"))).collect())
+    stream = plain_round_robin(queues, shares, overdrafts, quantum)
+    placed = [(row, start, position) for position, (row, start) in enumerate(stream)]
+    firsts = [(row, start, at) for row, start, at in placed if 0 in (start, (rows[row][3] + start) % quantum)]
+    assert_same_rows(mixture.schedule(queued, quantum), firsts)
+
+
+def test_each_of_three_thousand_sources_stays_within_a_quantum_of_its_target(spark, definition, ids_of):
+    texts = [(key, prose(key // 3_000, 20), "aa", f"site-{key % 3_000}") for key in range(6_000)]
+    pieces = pack_documents(documents(spark, texts), definition, window=512, quantum=16).drop("ids").toPandas()
+    sent = pieces.pivot_table("length", "sequence_id", "source", "sum", fill_value=0).cumsum().to_numpy()
+    assert sent.shape[1] == 3_000 and set(sent[-1]) == {len(ids_of(texts[0][1]) + ids_of(texts[-1][1])) + 2}
+    assert sent[-1, 0] > 4 * 16 > 4 * np.abs(sent - sent.mean(axis=1, keepdims=True)).max()
+
+
+def test_pieces_are_a_quantum_long_except_at_the_ends_of_documents_and_sequences(spark, definition, ids_of):
+    texts = [(key, prose(key, 200 + key), "aa", f"site-{key % 200}") for key in range(400)]
+    pieces = pack_documents(documents(spark, texts), definition).collect()
+    assert_whole_and_gapless(pieces, texts, ids_of, 2_048)
+    inner = [row for row in pieces if 0 < row.start < row.doc_tokens - row.length]
+    inner = [row for row in inner if 0 < row.offset < 2_048 - row.length]
+    assert len(inner) > 400 and min(row.length for row in inner) == 256
+
+
+def test_sources_without_weight_come_last_and_wide_ids_survive(spark, definition):
+    texts = [(key, prose(key, 30), "aa", ["books", "web", None][key % 3]) for key in range(30)]
+    packed = pack_documents(documents(spark, texts), definition, quantum=8, end_id=70_000, weights={"books": 1})
+    pieces = packed.orderBy("sequence_id", "offset").collect()
+    assert [is_book for is_book, _ in groupby(row.source == "books" for row in pieces)] == [True, False]
+    assert sum(unpack(row.ids).count(70_000) for row in pieces) == len(texts)
 
 
 def test_every_window_has_the_target_mixture_until_a_source_runs_dry(spark, definition, ids_of):
     texts = [(key, prose(key, 5 + key % 50), "aa", ["books", "code", "web", "news"][key % 4]) for key in range(200)]
     weights = {"books": 0.607, "code": 0.39, None: 0.003}
-    pieces = pack_documents(documents(spark, texts, 5), definition, window=64, weights=weights).collect()
+    pieces = pack_documents(documents(spark, texts, 5), definition, window=64, quantum=1, weights=weights).collect()
     assert_whole_and_gapless(pieces, texts, ids_of, 64)
     sent, mixed_windows = Counter(), max(row.sequence_id for row in pieces if row.source == "books")
     for window in range(mixed_windows):
@@ -106,7 +134,7 @@ def test_sources_with_few_long_documents_keep_their_share_among_many(spark, defi
     texts = [(key, prose(key, 12), "aa", f"site-{key % 70}") for key in range(210)]
     texts += [(key, prose(key, 1_500), "aa", f"book-{key}") for key in (300, 301)]
     texts += [(400, "word", "aa", "tiny"), (401, "word", "aa", None)]
-    pieces = pack_documents(documents(spark, texts), definition, window=256).collect()
+    pieces = pack_documents(documents(spark, texts), definition, window=256, quantum=4).collect()
     assert_whole_and_gapless(pieces, texts, ids_of, 256)
     sent = defaultdict(lambda: np.zeros(1 + max(row.sequence_id for row in pieces)))
     for row in pieces:
