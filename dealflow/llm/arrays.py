@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterator, Sequence
 from itertools import pairwise
 
@@ -25,6 +26,15 @@ def byte_slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice
     return (slice(first, end) for first, end in pairwise([*firsts.tolist(), len(texts)]))
 
 
+def text_pieces(text: bytes, gap: re.Pattern[bytes], size: int) -> Iterator[bytes]:
+    """Cut a text wherever a ``gap`` first begins after ``size`` more bytes. An empty text is one piece."""
+    start = 0
+    while found := gap.search(text, start + size):
+        yield text[start : found.start()]
+        start = found.start()
+    yield text[start:]
+
+
 def map_texts(texts: Column, function: Callable[[pa.Array], pa.Array], result_type: str) -> Column:
     """Apply ``function`` to non-null texts a few megabytes at a time, whatever the session's batch size."""
 

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator, Sequence
+from collections import Counter
+from collections.abc import Collection, Iterable, Iterator
 from dataclasses import dataclass
 from itertools import chain
 from typing import NamedTuple
@@ -13,12 +14,18 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from dealflow.llm.arrays import starts_of
+from dealflow.llm.arrays import text_pieces
 
 WORD, NUMBER, UNIT, NAME = range(4)
 
-# The places among the ``readings`` of the one that has placeholders for names, and of the one that has none at all.
-WITH_NAMES, LITERAL = 1, 2
+# The ways to read a text, all blind to punctuation and spacing. The first ignores case and keeps names as words. The
+# second takes capitalised words for names, which is only a guess and does not survive a change of case. The third
+# ignores case and takes every token for a word. Adding ``BY_LINE`` gives the same for windows that are whole lines.
+WITH_NUMBERS, WITH_NAMES, LITERAL, BY_LINE = range(4)
+READINGS = range(2 * BY_LINE)
+
+# Texts are read this many bytes at a time.
+CHUNK_BYTES = 2 << 20
 
 # English number words.
 NUMBER_WORDS = """zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen
@@ -36,12 +43,13 @@ UNIT_SIGNS = "$€£¥₹%°"
 # English words that are no names although they often open a sentence, and pronouns that change along with a name.
 FUNCTION_WORDS = """a an the this that these those there it its i we you they and but or if then so as at by for from in
 of on to with after before during since while when where what which who why how each every all some no is are was were
-do does did can""".split()
+do does did can yesterday today tomorrow now later next last first finally also however meanwhile suppose""".split()
 PRONOUNS = "he she him her his hers himself herself".split()
 
 # Scripts without spaces (kana and CJK ideographs) give a token per character.
 _UNSPACED = "぀-ヿ㐀-鿿"
-_TOKEN = re.compile(rf"[^\W\d_{_UNSPACED}]+|\d+(?:[.,:/]\d+)*|[{UNIT_SIGNS}{_UNSPACED}]")
+_TOKEN = re.compile(rf"[^\W\d_{_UNSPACED}]+|\d+(?:[.,:/]\d+)*|[{UNIT_SIGNS}{_UNSPACED}\n]")
+_BETWEEN_TOKENS = re.compile(rb'[\s!"();<>?\xe4-\xe9]')
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -55,24 +63,43 @@ class Windows(NamedTuple):
     loose: np.ndarray
 
 
+class _Tokens(NamedTuple):
+    """Per token: the numbers of its text and its line, its kind, whether it is no function word, and its hash."""
+
+    owners: np.ndarray
+    lines: np.ndarray
+    kinds: np.ndarray
+    may_be_unit: np.ndarray
+    has_content: np.ndarray
+    values: np.ndarray
+
+
 @dataclass(frozen=True)
 class Template:
     """The elements of several texts end to end. An element is a word, or a placeholder for a run of tokens.
 
-    Per element: its text's index, its kind, a hash of its actual words, and its first token and number of tokens.
+    Per element: its text's index, its place there, its kind, whether it is a word with content, a hash of its actual
+    words, a name's second word as its alias, and its first token and number of tokens. Windows begin at the first
+    ``settled`` elements; the others come again with what follows them. A reading by line also has the ``lines``.
     """
 
     owners: np.ndarray
+    places: np.ndarray
     kinds: np.ndarray
+    has_content: np.ndarray
     values: np.ndarray
+    aliases: np.ndarray
     first_tokens: np.ndarray
     token_counts: np.ndarray
+    settled: int
+    lines: np.ndarray | None
 
     def windows(self, size: int) -> Windows:
         """Every run of ``size`` elements within one text.
 
         A window that is mostly placeholders says too little by itself, so it comes twice: hashed with its actual
-        values, and as a loose window with its placeholders.
+        values, and as a loose window with its placeholders. By line, a window is one or more whole lines, and a single
+        element counts only as a whole text.
         """
         count = max(0, len(self.owners) - size + 1)
         is_word = self.kinds == WORD
@@ -82,48 +109,116 @@ class Template:
             general, literal = (general + canonical[part]) * _MIX, (literal + self.values[part]) * _MIX
             words += is_word[part]
         starts = np.flatnonzero(self.owners[:count] == self.owners[size - 1 :])
-        wordy = 2 * words >= size
+        starts, wordy = starts[: starts.searchsorted(self.settled)], 2 * words >= size
+        if self.lines is not None:
+            bounds = np.diff(self.lines, prepend=-1, append=-2) != 0 if size > 1 else np.append(self.places == 0, True)
+            starts, wordy = starts[bounds[starts] & bounds[starts + size]], np.ones(count, bool)
         loose = starts[~wordy[starts]]
         hashes = np.append(np.where(wordy, general, literal)[starts], general[loose]).view(np.int64)
         both = np.append(starts, loose)
         return Windows(both, hashes, words[both], np.repeat([False, True], [len(starts), len(loose)]))
 
     def slots(self, starts: np.ndarray, size: int) -> pa.ListArray:
-        """Per window, its placeholders in order: whether each ``is_name``, and the hash of its ``value``."""
+        """Per window, its placeholders in order: whether each ``is_name``, and its hashed ``value`` and ``alias``."""
         elements = starts[:, None] + np.arange(size)
         is_slot = self.kinds[elements] != WORD
-        filled = [self.kinds[elements[is_slot]] == NAME, self.values[elements[is_slot]].view(np.int64)]
+        slots = elements[is_slot]
+        filled = [self.kinds[slots] == NAME, self.values[slots].view(np.int64), self.aliases[slots].view(np.int64)]
         offsets = np.append(0, np.cumsum(is_slot.sum(axis=1))).astype(np.int32)
-        return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(filled, ["is_name", "value"]))
+        return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(filled, ["is_name", "value", "alias"]))
 
 
-def readings(texts: Sequence[bytes]) -> Iterator[Template]:
-    """Three templates of the texts, all blind to punctuation and spacing.
+def read_templates(
+    texts: Iterable[bytes], readings: Collection[int], reach: int | None = None
+) -> Iterator[tuple[int, Template]]:
+    """Each of the ``readings`` of the texts, a chunk at a time.
 
-    The first ignores case and keeps names as words. The second takes capitalised words for names, which is only a
-    guess and does not survive a change of case. The third ignores case and takes every token for a word.
+    Given a ``reach``, a chunk may end within a long text. Its last elements are then carried into the next, so that
+    every window of up to that many elements is found exactly once.
     """
-    tokens = [_TOKEN.findall(text.decode(errors="replace")) for text in texts]
-    counts = np.array([len(some) for some in tokens])
-    owners = np.repeat(np.arange(len(texts)), counts)
-    coded = pa.array(list(chain.from_iterable(tokens)), pa.string()).dictionary_encode()
-    kinds, may_be_unit, values = (column[coded.indices.to_numpy()] for column in _describe(coded.dictionary))
-    continues = owners[1:] == owners[:-1]
-    kinds[1:][may_be_unit[1:] & (kinds[:-1] == NUMBER) & continues] = UNIT
-    for read in (np.where(kinds == NAME, WORD, kinds), kinds):
-        begins = np.ones(len(read), bool)
-        begins[1:] = (read[1:] == WORD) | (read[1:] != read[:-1]) | ~continues
-        firsts = np.flatnonzero(begins)
-        # A name goes by its first word, so that a full name and a later given name are the same person.
-        joined = np.add.reduceat(np.where((read == NAME) & ~begins, 0, values), firsts)
-        first_tokens = firsts - starts_of(counts)[owners[firsts]]
-        yield Template(owners[firsts], read[firsts], joined, first_tokens, np.diff(firsts, append=len(read)))
-    places = np.arange(len(owners)) - starts_of(counts)[owners]
-    yield Template(owners, np.full_like(kinds, WORD), values, places, np.ones_like(places))
-
-
-def _describe(tokens: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Per distinct token: its kind, whether it is a unit if it follows a number, and its hash in lower case."""
+    carried, tokens_before, elements_before, last_line = None, 0, Counter(), -1
+    for tokens, open_text in _token_chunks(texts, may_cut=reach is not None):
+        if carried is not None:
+            tokens = _Tokens(*map(np.concatenate, zip(carried, tokens)))
+        follows_number = (tokens.kinds[:-1] == NUMBER) & (tokens.owners[1:] == tokens.owners[:-1])
+        tokens.kinds[1:][tokens.may_be_unit[1:] & follows_number] = UNIT
+        opening = cut = len(tokens.owners)
+        if open_text is not None:
+            # An element of this reading begins one in all others.
+            opening, coarsest = tokens.owners.searchsorted(open_text), _element_starts(tokens, WITH_NAMES)[1]
+            cut = max(opening, coarsest[-reach - 1] if len(coarsest) > reach else 0)
+        for reading in readings:
+            template = _template(tokens, reading, cut, tokens_before, elements_before[reading], last_line)
+            yield reading, template
+            elements_before[reading] = template.places[template.settled] if cut < len(tokens.owners) else 0
+        tokens_before = (cut - opening + tokens_before * (opening == 0)) * (open_text is not None)
+        last_line = tokens.lines[cut - 1] if cut else last_line
+        carried = None if open_text is None else _Tokens(*(column[cut:] for column in tokens))
+
+
+def _element_starts(tokens: _Tokens, reading: int) -> tuple[np.ndarray, np.ndarray]:
+    """The kind of each token in a reading, and the tokens at which its elements begin."""
+    by_line, way = divmod(reading, BY_LINE)
+    as_word = {WITH_NUMBERS: tokens.kinds == NAME, WITH_NAMES: False, LITERAL: True}[way]
+    kinds, groups = np.where(as_word, WORD, tokens.kinds), tokens.lines if by_line else tokens.owners
+    begins = np.ones(len(kinds), bool)
+    begins[1:] = (kinds[1:] == WORD) | (kinds[1:] != kinds[:-1]) | (groups[1:] != groups[:-1])
+    return kinds, np.flatnonzero(begins)
+
+
+def _template(
+    tokens: _Tokens, reading: int, cut: int, tokens_before: int, elements_before: int, last_line: int
+) -> Template:
+    """A chunk's elements, settled up to the token ``cut``. Its first text may go on from earlier chunks."""
+    kinds, firsts = _element_starts(tokens, reading)
+    owners, kinds, counts = tokens.owners[firsts], kinds[firsts], np.diff(firsts, append=len(kinds))
+    openings = np.flatnonzero(np.diff(owners, prepend=-1))
+    opening = np.repeat(openings, np.diff(openings, append=len(owners)))
+    # A name goes by its first word, so that a full name and a later given name are the same person.
+    values = np.where(kinds == NAME, tokens.values[firsts], np.add.reduceat(tokens.values, firsts))
+    lines = tokens.lines[firsts] if reading >= BY_LINE else None
+    return Template(
+        owners=owners,
+        places=np.arange(len(owners)) - opening + elements_before * (opening == 0),
+        kinds=kinds,
+        has_content=tokens.has_content[firsts] & (kinds == WORD),
+        values=values,
+        aliases=tokens.values[firsts + (counts > 1)],
+        first_tokens=firsts - firsts[opening] + tokens_before * (opening == 0),
+        token_counts=counts,
+        settled=firsts.searchsorted(cut),
+        lines=None if lines is None else np.where(lines == last_line, -1, lines),
+    )
+
+
+def _token_chunks(texts: Iterable[bytes], may_cut: bool) -> Iterator[tuple[_Tokens, int | None]]:
+    """The tokens of about ``CHUNK_BYTES`` at a time, and the number of the text that goes on beyond them, if any."""
+    pieces, size, line = [], 0, 0
+    for owner, text in enumerate(texts):
+        for piece in text_pieces(text, _BETWEEN_TOKENS, CHUNK_BYTES) if may_cut else [text]:
+            if size >= CHUNK_BYTES:
+                tokens, line = _tokenize(pieces, line)
+                yield tokens, owner if pieces[-1][0] == owner else None
+                pieces, size = [], 0
+            pieces.append((owner, piece))
+            size += len(piece)
+    yield _tokenize(pieces, line)[0], None
+
+
+def _tokenize(pieces: list[tuple[int, bytes]], line: int) -> tuple[_Tokens, int]:
+    """The tokens of pieces of numbered texts after ``line`` line breaks, and how many there have been by their end."""
+    found = [_TOKEN.findall(piece.decode(errors="replace")) for _, piece in pieces]
+    owners = np.repeat(np.array([owner for owner, _ in pieces], np.int32), list(map(len, found)))
+    coded = pa.array(["\n", *chain.from_iterable(found)], pa.string()).dictionary_encode()
+    codes = coded.indices.to_numpy()[1:]
+    kept = np.flatnonzero(codes)
+    lines = line + owners[kept] + kept - np.arange(len(kept))
+    described = (column[codes[kept]] for column in _describe(coded.dictionary))
+    return _Tokens(owners[kept], lines, *described), line + len(codes) - len(kept)
+
+
+def _describe(tokens: pa.Array) -> tuple[np.ndarray, ...]:
+    """Per distinct token: its kind, whether it is a unit after a number or has content, and its hash in lower case."""
     # Going through upper case makes the letters agree that have no capital of their own, such as ß and ss.
     folded = pc.replace_substring(pc.utf8_lower(pc.utf8_upper(tokens)), "ß", "ss")
 
@@ -132,8 +227,9 @@ def _describe(tokens: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
     is_pronoun = among(*PRONOUNS)
     is_number = np.asarray(pc.utf8_is_decimal(pc.utf8_slice_codeunits(tokens, 0, 1))) | among(*NUMBER_WORDS)
-    is_name = np.asarray(pc.utf8_is_title(tokens)) & ~among(*FUNCTION_WORDS) & ~is_pronoun
+    has_content = ~among(*FUNCTION_WORDS) & ~is_pronoun
+    is_name = np.asarray(pc.utf8_is_title(tokens)) & has_content
     kinds = np.select([is_number, among(*UNIT_SIGNS), is_name], [NUMBER, UNIT, NAME], WORD).astype(np.int8)
     spelt = pc.if_else(is_pronoun, PRONOUNS[0], folded).cast(pa.binary()).to_numpy(zero_copy_only=False)
     hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, spelt), np.uint64, len(tokens))
-    return kinds, among(*UNIT_SYMBOLS, *UNIT_NAMES, *(f"{name}s" for name in UNIT_NAMES)), hashes
+    return kinds, among(*UNIT_SYMBOLS, *UNIT_NAMES, *(f"{name}s" for name in UNIT_NAMES)), has_content, hashes
