@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from difflib import SequenceMatcher
+from functools import partial
+from itertools import cycle
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row
@@ -19,6 +21,9 @@ from dealflow.llm.training import balanced_sample
 _FILLER_WORDS = "lorem ipsum dolor sit amet consectetur adipiscing elit sed do".split()
 _WORDS_PER_BLOCK = 10
 
+# One composed page in three has misleading names.
+_MISLEADING_SHARES = (0.0, 0.0, 0.25)
+
 
 def train_extractor(labelled: DataFrame, *, max_pages: int = 500, max_chars: int = 200_000) -> ChainCrf:
     """Learn from ``html`` and its ``main_text``, which has a line for each block of the article.
@@ -32,7 +37,7 @@ def train_extractor(labelled: DataFrame, *, max_pages: int = 500, max_chars: int
 
 
 def train_extractor_on_crawl(
-    pages: DataFrame, *, max_pages: int = 200, max_chars: int = 200_000, composed_pages: int = 600
+    pages: DataFrame, *, max_pages: int = 200, max_chars: int = 200_000, composed_pages: int = 1_500
 ) -> ChainCrf:
     """Learn without annotation, from a sample bounded as in ``train_extractor``.
 
@@ -47,7 +52,8 @@ def train_extractor_on_crawl(
     ]
     words = [word for blocks in sample for block in blocks for word in block.text.split()[:_WORDS_PER_BLOCK]]
     words = [word for word in words if word.isalpha() and len(word) < 30] or _FILLER_WORDS
-    return ChainCrf.fit(chains + [label_blocks(*PageComposer(words, seed).compose()) for seed in range(composed_pages)])
+    composers = map(partial(PageComposer, words), range(composed_pages), cycle(_MISLEADING_SHARES))
+    return ChainCrf.fit(chains + [label_blocks(*composer.compose()) for composer in composers])
 
 
 def extract_main_text(pages: DataFrame, model: ChainCrf) -> DataFrame:
@@ -55,8 +61,8 @@ def extract_main_text(pages: DataFrame, model: ChainCrf) -> DataFrame:
 
     Blocks keep their page order and are joined by ``\\n``. Within one, references are decoded and white space,
     ``<br>`` included, becomes one space. Null, empty and article-less pages give an empty text. Missing and stray
-    tags are forgiven. Rows are handled one by one, so null and repeated ids pass through, other columns are ignored
-    and an empty table gives no rows.
+    tags are forgiven. A very long page is read whole, in memory proportional to its blocks. Rows are handled one by
+    one, so null and repeated ids pass through, other columns are ignored and an empty table gives no rows.
     """
 
     def extract(batch: pa.Array) -> pa.Array:

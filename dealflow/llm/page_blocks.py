@@ -2,62 +2,11 @@
 
 from __future__ import annotations
 
-import re
-from collections import Counter
-from html.parser import HTMLParser
+from collections import Counter, defaultdict
 from typing import NamedTuple
 
-# Elements that start a new block, and those whose content is never shown as page text.
-BLOCK_TAGS = frozenset(
-    """address article aside blockquote caption center dd details dialog div dl dt fieldset figcaption figure footer
-    form h1 h2 h3 h4 h5 h6 header hgroup legend li main menu nav ol p pre search section summary table td th tr
-    ul""".split()
-)
-UNSEEN_TAGS = frozenset(
-    "audio button canvas iframe noscript object script select style svg template textarea title video".split()
-)
-
-# Elements within a block that pages use to hide a few words.
-HIDEABLE_TAGS = frozenset("a b em font i ins label small span strong sub sup".split())
-
-# What tag names, roles, classes and ids commonly say about a part of a page. Earlier parts take precedence.
-PART_WORDS = {
-    "comments": "comment comments reply replies respond responses discussion disqus feedback reviews",
-    "advert": "ad ads adv advert adverts advertisement advertising banner sponsor sponsored promo promotion",
-    "notice": "notice cookie cookies consent gdpr alert alertdialog dialog modal popup overlay newsletter subscribe",
-    "form": "form search login signup",
-    "sidebar": "aside sidebar side rail widget complementary related recommended popular trending share social",
-    "menu": "nav navbar navigation menu menubar breadcrumb breadcrumbs pagination pager toolbar tags",
-    "footer": "footer foot contentinfo copyright legal colophon",
-    "header": "header masthead topbar logo",
-    "content": "article main content post entry story prose",
-}
-
-# The ancestry that puts a block outside the article. A header may be the article's own, and a form may wrap the page.
-FURNITURE = frozenset(f"part:{part}" for part in PART_WORDS) - {"part:content", "part:header", "part:form"}
-
-_PART_OF_WORD = {word: part for part, words in PART_WORDS.items() for word in words.split()}
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-_INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-
-# Names that tell of the layout or state around an element, such as ``has-sidebar`` and ``comments-open``.
-_MODIFIER = re.compile(
-    r"\b(?:has|with|without|no|category|tag)[-_]|^layout-|content-sidebar|sidebar-content|-(?:open|closed|enabled)$"
-)
-
-# What names such as ``topnav`` and ``commentlist`` add to a word without a separator.
-_AFFIX = re.compile(r"^(?:top|bottom|left|right|page|site|main|sub|user)|(?:bar|box|list|area|body|text|wrap(?:per)?)$")
-
-# A character reference with more digits than Python will convert to a number.
-_ENDLESS_REFERENCE = re.compile(r"&#[0-9]{600,};?")
-
-# An element whose end tag is left out ends where one of these begins. Any block ends a paragraph.
-_ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "p": BLOCK_TAGS}
-_ENDED_BY |= dict.fromkeys(["td", "th"], {"td", "th", "tr"})
-
-# Elements that group blocks, as opposed to giving one a shape.
-_CONTAINERS = frozenset("article aside center dialog div footer form header main nav section td".split())
-_LESSER_HEADINGS = frozenset("h2 h3 h4 h5 h6".split())
+from dealflow.llm.page_parts import FURNITURE, describe_parts
+from dealflow.llm.page_reader import LESSER_HEADINGS, Container, read_page
 
 
 class Block(NamedTuple):
@@ -65,61 +14,50 @@ class Block(NamedTuple):
     features: list[str]
 
 
-class _Container(NamedTuple):
-    """Containers with one ``outer`` container and equal ``names`` form a series, like paragraphs or comments."""
-
-    number: int
-    outer: int
-    names: str
-
-
-class _Element(NamedTuple):
-    tag: str
-    ancestry: frozenset[str]
-    part: str
-    container: _Container
-    content_depth: int
-    unseen: bool
-
-
 def page_blocks(html: str) -> list[Block]:
     """The non-empty blocks in page order, with references decoded and white space collapsed."""
-    leaves = _LeafReader().read(html)
-    prose, series, headed, teasers = Counter(), Counter(), set(), set()
-    for element, text, linked in leaves:
+    leaves, regions = read_page(html)
+    placed = list(zip(leaves, describe_parts(leaves, regions)))
+    prose, series, headed, teasers, shapes = Counter(), Counter(), set(), set(), defaultdict(set)
+    for (element, text, linked), place in placed:
         number, outer, names = element.container
         if element.tag == "h1":
             headed.add(number)
-        elif element.tag in _LESSER_HEADINGS and linked >= len(text) and number not in prose:
+        elif element.tag in LESSER_HEADINGS and linked >= len(text) and number not in prose:
             teasers.add(number)
-        own = max(0, len(text) - linked) * (element.part in ("none", "content"))
+        own = max(0, len(text) - linked) * (place.nearest in ("none", "content"))
         prose[number] += own
         series[outer, names] += own
+        shapes[number].add("beside:links" if linked >= len(text) - 8 and linked else f"beside:{element.tag}")
+        shapes[number].update(["beside:copyright"] * ("©" in text))
     richest, richest_series = max(prose.values(), default=0), max(series.values(), default=0)
     # A container that opens with a linked heading points to another page, unless the page has nothing better.
     has_headline = any(2 * prose[number] >= richest for number in headed)
     teasers = {number for number in teasers - headed if has_headline or prose[number] < richest}
     content = [
-        leaf
-        for leaf, _, _ in leaves
-        if leaf.part == "content" and FURNITURE.isdisjoint(leaf.ancestry) and leaf.container.number not in teasers
+        (element, place)
+        for (element, _, _), place in placed
+        if place.nearest == "content" and FURNITURE.isdisjoint(place.marks) and element.container.number not in teasers
     ]
-    declared, deepest = bool(content), max((leaf.content_depth for leaf in content), default=0)
-    has_article = any("tag:article" in leaf.ancestry for leaf in content)
+    declared, deepest = bool(content), max((place.content_depth for _, place in content), default=0)
+    has_article = any("tag:article" in element.ancestry for element, _ in content)
     blocks, total, before = [], max(1, prose.total()), None
-    for element, text, linked in leaves:
+    for (element, text, linked), place in placed:
         number, outer, names = element.container
         share, headline = prose[number], "own" if number in headed else "outer" if outer in headed else bool(headed)
         features = [
             *element.ancestry,
+            *place.marks,
+            *(shapes[number] if number else ()),
             f"leaf:{element.tag}",
-            f"nearest:{element.part}",
-            f"nearest:{element.part}/declared:{declared}/inside:{'part:content' in element.ancestry}",
-            f"innermost_content:{declared and element.content_depth >= deepest}",
+            f"nearest:{place.nearest}",
+            f"nearest:{place.nearest}/declared:{declared}/inside:{'part:content' in place.marks}",
+            f"innermost_content:{declared and place.content_depth >= deepest}",
             f"outside_article:{has_article and 'tag:article' not in element.ancestry}",
-            f"furniture:{not FURNITURE.isdisjoint(element.ancestry)}",
+            f"furniture:{not FURNITURE.isdisjoint(place.marks)}",
             f"prose_share:{4 * share // total}",
             f"richest:{0 < share == richest}",
+            f"richest:{0 < share == richest}/headline:{headline}/nearest:{place.nearest in ('none', 'content')}",
             f"richest_series:{0 < series[outer, names] == richest_series}/headline:{headline}",
             f"step:{_step(before, element.container)}/headline:{headline}",
             f"teaser:{number in teasers}",
@@ -133,113 +71,10 @@ def page_blocks(html: str) -> list[Block]:
     return blocks
 
 
-def _step(before: _Container | None, now: _Container) -> str:
+def _step(before: Container | None, now: Container) -> str:
     """How the page gets from one block's container to that of the next."""
     if before is None or before.number == now.outer:
         return "down"
     if before.outer == now.outer:
         return "none" if before == now else "along" if before.names == now.names else "aside"
     return "away"
-
-
-def _named_parts(names: str) -> set[str | None]:
-    telling = " ".join(name for name in names.split() if not _MODIFIER.search(name))
-    words = map(str.lower, _NAME_WORD.findall(telling))
-    return {_PART_OF_WORD.get(word) or _PART_OF_WORD.get(_AFFIX.sub("", word)) for word in words}
-
-
-def _is_block(tag: str) -> bool:
-    """Custom elements count if their name tells of a part of the page, as ``site-footer`` does."""
-    return tag in BLOCK_TAGS or ("-" in tag and not _PART_OF_WORD.keys().isdisjoint(tag.split("-")))
-
-
-def _is_hidden(attributes: dict[str, str | None]) -> bool:
-    return "hidden" in attributes or bool(_INVISIBLE.search(attributes.get("style") or ""))
-
-
-class _LeafReader(HTMLParser):
-    """Collects (innermost block element, text, characters inside links), forgiving missing and stray tags."""
-
-    CDATA_CONTENT_ELEMENTS = ("script", "style", "textarea")
-
-    def read(self, html: str) -> list[tuple[_Element, str, int]]:
-        self._open = [_Element("body", frozenset(), "none", _Container(0, -1, ""), 0, False)]
-        self._open_tags = Counter()
-        self._leaves, self._pieces, self._linked, self._in_link, self._containers = [], [], 0, False, 0
-        # What the parser still holds after a line break is an unfinished tag or comment, which shows no text.
-        self.feed(_ENDLESS_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html) + "\n")
-        self._end_block()
-        return self._leaves
-
-    def parse_html_declaration(self, start: int) -> int:
-        return self.parse_bogus_comment(start)
-
-    def updatepos(self, start: int, end: int) -> int:
-        """Line numbers are not needed."""
-        return end
-
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag in HIDEABLE_TAGS:
-            self._in_link |= tag == "a"
-            # Only hidden ones are tracked, with their namesakes inside so that the right end tag shows the text again.
-            if self._open_tags[tag] or (attrs and _is_hidden(dict(attrs))):
-                self._push(self._open[-1]._replace(tag=tag, unseen=True))
-        elif tag == "br":
-            self.handle_data(" ")
-        elif tag == "hr":
-            self._end_block()
-        elif tag in UNSEEN_TAGS:
-            self._push(self._open[-1]._replace(tag=tag, unseen=True))
-        elif _is_block(tag):
-            self.handle_endtag("title")
-            self._end_block()
-            while self._open[-1].tag in HIDEABLE_TAGS or tag in _ENDED_BY.get(self._open[-1].tag, ()):
-                self._pop()
-            self._push(self._child(tag, dict(attrs)))
-
-    def handle_endtag(self, tag: str) -> None:
-        if tag == "a":
-            self._in_link = False
-        if self._open_tags[tag]:
-            if _is_block(tag):
-                self._end_block()
-            while self._pop() != tag:
-                pass
-
-    def handle_data(self, data: str) -> None:
-        if not self._open[-1].unseen:
-            self._pieces.append(data)
-            self._linked += len(data) * self._in_link
-
-    def _child(self, tag: str, attributes: dict[str, str | None]) -> _Element:
-        parent, parts = self._open[-1], set(map(_PART_OF_WORD.get, tag.split("-")))
-        if attributes:
-            names = [attributes.get(name) or "" for name in ("class", "id", "role", "itemprop")]
-            # A longer label is a title, whose words say nothing about the part.
-            label = attributes.get("aria-label") or ""
-            parts |= _named_parts(" ".join([*names, label] if label.count(" ") < 2 else names))
-        if tag == "main":
-            # The page's main part lies in no furniture, whatever it and its wrappers are called.
-            parent, parts = parent._replace(ancestry=parent.ancestry - FURNITURE), {"content"}
-        part, container = next(filter(parts.__contains__, PART_WORDS), parent.part), parent.container
-        if tag in _CONTAINERS or "-" in tag:
-            self._containers += 1
-            container = _Container(self._containers, container.number, attributes.get("class") or "")
-        ancestry, depth = parent.ancestry | {f"tag:{tag}", f"part:{part}"}, parent.content_depth + ("content" in parts)
-        return _Element(tag, ancestry, part, container, depth, parent.unseen or _is_hidden(attributes))
-
-    def _push(self, element: _Element) -> None:
-        self._open.append(element)
-        self._open_tags[element.tag] += 1
-
-    def _pop(self) -> str:
-        tag = self._open.pop().tag
-        self._open_tags[tag] -= 1
-        return tag
-
-    def _end_block(self) -> None:
-        if self._pieces:
-            if text := " ".join("".join(self._pieces).split()):
-                self._leaves.append((self._open[-1], text, self._linked))
-                self._in_link = False
-            self._pieces, self._linked = [], 0

@@ -1,7 +1,8 @@
 """Labelled pages for a crawl that nobody has annotated.
 
 A page that marks up its article labels itself. Learning from those alone would only teach the markup of a few sites,
-so their prose is also set into many common layouts, in which the article's place is known.
+so their prose is also set into many common layouts, in which the article's place is known. Some of those bear
+misleading names, so that the model sees how far a name can be trusted.
 """
 
 from __future__ import annotations
@@ -10,10 +11,13 @@ from collections.abc import Sequence
 from html import escape
 from random import Random
 
-from dealflow.llm.page_blocks import FURNITURE, PART_WORDS, Block
+from dealflow.llm.page_blocks import Block
+from dealflow.llm.page_parts import FURNITURE
+from dealflow.llm.page_reader import PART_WORDS
 
 _NOT_ARTICLE = FURNITURE | {"nearest:form", "teaser:True"}
 _OWN_TAGS = {"menu": "nav", "header": "header", "footer": "footer", "sidebar": "aside", "form": "form"}
+_MISLEADING_WORDS = [word for part, words in PART_WORDS.items() if part != "content" for word in words.split()]
 
 
 def declared_labels(blocks: Sequence[Block]) -> list[bool]:
@@ -26,16 +30,19 @@ def declared_labels(blocks: Sequence[Block]) -> list[bool]:
 
 
 class PageComposer:
-    """Sets ``words`` into one random layout: with semantic tags, with telling class names, or with neither."""
+    """Sets ``words`` into one random layout: with semantic tags, with telling class names, or with neither.
 
-    def __init__(self, words: Sequence[str], seed: int) -> None:
+    The ``misleading_share`` of the elements around the article are named after some other part.
+    """
+
+    def __init__(self, words: Sequence[str], seed: int, misleading_share: float = 0.0) -> None:
         self._words, self._random = words, Random(seed)
         self._style = self._random.choice(["semantic", "semantic", "classes", "classes", "bare"])
         self._box = self._random.choice(["<div>{}</div>"] * 3 + ["<table><tr><td>{}</table>"])
         self._declared = self._chance(0.8)
         self._paragraphs = self._random.choice(["plain"] * 6 + ["divs", "wrapped"])
         self._article_lines: list[str] = []
-        self._unnamed_share = 0.0
+        self._unnamed_share, self._misleading_share = 0.0, misleading_share
 
     def compose(self) -> tuple[str, str]:
         """The page's HTML and its main text."""
@@ -46,18 +53,20 @@ class PageComposer:
         before = self._some(self._menu, self._sidebar, chance=0.2)
         after = self._some(self._advert, self._comments, self._sidebar, self._form)
         after += self._some(self._further_reading, chance=0.2)
-        middle = before + article + after
+        middle = self._misnamed(before + self._misnamed(article) + after)
         if self._chance(0.4):
             middle = self._part("content", middle, "main")
         page = top + middle + self._some(self._footer, chance=0.9) + self._some(self._notice, chance=0.2)
         if self._chance(0.3):
             # Some sites put the whole page in a form.
             page = self._part("form", page) if self._declared and self._chance(0.2) else f"<div>{page}</div>"
-        return page, "\n".join(self._article_lines)
+        return self._misnamed(page), "\n".join(self._article_lines)
 
     def _article(self) -> str:
         if self._paragraphs != "plain":
             return self._boxed_article()
+        if self._style == "semantic" and self._chance(0.06):
+            return f"<article>{self._line('span', 1, 30)}</article>"
         title = self._line("h1", 3, 12) if self._chance(0.85) else ""
         if title and self._style != "bare" and self._chance(0.2):
             title = self._part("header", title)
@@ -65,6 +74,8 @@ class PageComposer:
         body += "".join(self._passage() for _ in range(self._random.randint(-2, 10)))
         if self._style != "bare" and self._chance(0.25):
             body = self._part("content", body, "section")
+        elif self._style != "bare" and self._declared:
+            body = self._misnamed(body)
         ending = self._some(self._footer, self._comments, chance=0.2) if self._style != "bare" else ""
         if not self._declared:
             return f"<div>{title}{body}{ending}</div>" if self._chance(0.6) else title + body + ending
@@ -74,21 +85,26 @@ class PageComposer:
         """An article whose paragraphs each have a container of their own."""
         title = self._line(self._random.choice(["h1", "h1", "h1", "h2", "div"]), 3, 12)
         tag = "p" if self._paragraphs == "wrapped" else "span"
-        body = "".join(f"<div>{self._line(tag, 10, 120)}</div>" for _ in range(self._random.randint(2, 8)))
+        box = self._misnamed("<div>{}</div>")
+        body = "".join(box.format(self._line(tag, 10, 120)) for _ in range(self._random.randint(2, 8)))
         return self._part("content", title + body, "article") if self._chance(0.3) else f"<div>{title}{body}</div>"
 
     def _lead_words(self) -> tuple[int, int]:
         return (1, 10) if self._declared and self._style != "bare" and self._chance(0.2) else (15, 120)
 
     def _passage(self) -> str:
-        kind = self._random.choice(["p"] * 7 + ["loose", "short", "heading", "list", "quote", "table", "inset"])
-        match kind:
+        match self._random.choice(["p"] * 7 + "loose short heading list quote table inset chapter".split()):
             case "loose" if self._declared:
                 return f"<hr>{self._line('span', 5, 120)}<hr>"
             case "short":
                 return self._line(self._random.choice(["p", "p", "pre", "figcaption"]), 1, 8)
             case "heading":
                 return self._line(self._random.choice(["h2", "h3", "h4"]), 1, 9) + self._line("p", 10, 90)
+            case "chapter" if self._style != "bare" and self._declared:
+                title = f"{self._random.choice(_MISLEADING_WORDS)} in theory"
+                self._article_lines.append(title)
+                paragraphs = self._repeat(lambda: self._line("p", 5, 120))
+                return f'<section id="{title.replace(" ", "-")}"><h2>{title}</h2>{paragraphs}</section>'
             case "list":
                 tag = self._random.choice(["ul", "ol"])
                 return f"<{tag}>{self._repeat(lambda: self._line('li', 1, 25))}</{tag}>"
@@ -127,6 +143,8 @@ class PageComposer:
         return f"<div>{stories}</div>"
 
     def _advert(self) -> str:
+        if self._style != "bare" and self._chance(0.15):
+            return self._text("p", 4, 60).replace("<p>", '<p class="ad">')
         return self._part("advert", self._blurb() + self._some(lambda: self._text("a", 1, 4)))
 
     def _notice(self) -> str:
@@ -148,6 +166,8 @@ class PageComposer:
             said = f'<div class="content">{said}</div>' if named else said
             return f"<{tag}>{self._some(lambda: self._text('div', 1, 4), chance=0.7)}{said}</{tag}>"
 
+        if self._chance(0.15):
+            return f"<section><h2>Comments</h2>{self._repeat(self._random.choice([comment, self._blurb]))}</section>"
         return self._part("comments", self._some(lambda: self._text("h3", 1, 3)) + self._repeat(comment), "section")
 
     def _links(self) -> str:
@@ -165,8 +185,16 @@ class PageComposer:
             inner = f'<div class="content">{inner}</div>'
         tag = _OWN_TAGS.get(part, tag) if self._style == "semantic" else "div"
         named = f' class="{PART_WORDS[part].split()[0]}"' if tag in ("div", "section") else ""
+        if part == "content" and self._chance(self._misleading_share):
+            named += f' id="{self._random.choice(_MISLEADING_WORDS)}-explained"'
         return f"<{tag}{named}>{inner}</{tag}>"
 
+    def _misnamed(self, inner: str) -> str:
+        """At times, wrap some of the article in an element that is called after another part."""
+        if not self._chance(self._misleading_share):
+            return inner
+        return f'<div class="{self._random.choice(_MISLEADING_WORDS)}-wide">{inner}</div>'
+
     def _text(self, tag: str, fewest: int, most: int) -> str:
         return f"<{tag}>{escape(self._prose(fewest, most, sentence=most > 10))}</{tag}>"
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from itertools import pairwise, product
 
 import numpy as np
@@ -18,6 +19,7 @@ from dealflow.llm.extraction import (
 )
 from dealflow.llm.page_blocks import page_blocks
 from dealflow.llm.page_labels import PageComposer
+from dealflow.llm.page_reader import PART_WORDS
 from tests.llm.corpus import prose, with_clashing_columns
 from tests.support import assert_same_rows, frame
 
@@ -56,6 +58,22 @@ LAYOUTS = {
     "teasers": f'<div id="content">{ARTICLE}</div>' + f'<article><h3><a href="/">Next</a></h3><p>{OTHER}</article>' * 2,
     "divs for paragraphs": f"<div>{LINKS}</div><div>{ARTICLE.replace('p>', 'div>')}</div><div>© Site</div>",
     "nothing else": ARTICLE,
+    "a page named after its sidebar": f"""<div class="site sidebar-right"><div class="menu">{LINKS}</div>
+        <article>{ARTICLE}</article><div class="sidebar"><p>{OTHER}</p></div></div>""",
+    "a blog as a widget": f"""<h1>Site</h1><div class="widget Blog"><article class="post">{ARTICLE}</article></div>
+        <div class="widget Text"><p>{OTHER}</p></div>""",
+    "a page builder": f'<main><article><div class="builder-widget-container">{ARTICLE}</div></article></main>',
+    "a widget per block": "<main><article>"
+    + re.sub("<[hp].*?</.*?>", r'<div class="builder-widget">\g<0></div>', ARTICLE)
+    + f'<div class="share"><p>{OTHER}</p></div></article></main>',
+    "a topic as a class": f'<main><article class="post topic-social-policy">{ARTICLE}</article></main>',
+    "a title as an id": f'<main><article id="rail-bridge-approved">{ARTICLE}</article></main>',
+    "inline adverts": "<article>"
+    + ARTICLE.replace("Short", f'<span class="ad">{OTHER}</span>Short').replace(
+        "<h2>", f'<ins class="advert"><div>{OTHER}</div></ins><span class="ad">Buy now</span><h2>'
+    ),
+    "titled comments": f"<article>{ARTICLE}<section><h2>Comments</h2><p>{OTHER}<p>{OTHER}</section></article>",
+    "a titled inset": "<article>" + ARTICLE.replace("<h2>", f"<h3>Advertisement</h3><p>{OTHER}</p><h2>"),
 }
 
 
@@ -71,12 +89,45 @@ def test_the_article_is_found_in_layouts_that_the_crawl_lacks(model, layout):
     assert main_text(page, model) == ARTICLE_TEXT
 
 
-def test_accuracy_on_held_out_pages(model):
-    chains = [label_blocks(*PageComposer(FIRST.split(), seed).compose()) for seed in range(10_000, 10_200)]
+@pytest.mark.parametrize(
+    "page",
+    [
+        '<nav>{links}</nav><main><article id="{word}-explained">{article}</article></main><footer>Bye</footer>',
+        '<article id="{word}">{article}</article><div class="comments"><p>{other}<p>{other}</div>',
+        '<div class="page {word}-wide"><article>{article}</article><div class="sidebar"><p>{other}</div></div>',
+        '<div class="{word}-layout"><div>{links}</div><div>{article}</div><div>© Site</div></div>',
+    ],
+)
+def test_no_name_on_or_around_the_article_loses_it(model, page):
+    words = " ".join(PART_WORDS.values()).split()
+    pages = {word: page.format(word=word, article=ARTICLE, links=LINKS, other=OTHER) for word in words}
+    assert [word for word, html in pages.items() if main_text(html, model) != ARTICLE_TEXT] == []
+
+
+@pytest.mark.parametrize(
+    ("section", "title"),
+    [
+        ('<section id="discussion"><h2>Discussion</h2><p>{}</p></section>', "Discussion"),
+        ('<section id="discussion"><h2>What it means</h2><p>{}</p></section>', "What it means"),
+        ('<section id="related-work"><h2>Related work</h2><p>{}</p></section>', "Related work"),
+        ('<h2 id="cookie-recipes">Cookie recipes</h2><p>{}</p>', "Cookie recipes"),
+        ('<section id="discussion"><h2>Discussion</h2><div><p>{0}</p></div><div><p>{0}</p></div></section>', None),
+        ('<section id="comments"><h2>Have your say</h2><p>{}</p></section>', None),
+        ("<h2>12 responses to “The headline”</h2><p>{}</p>", None),
+    ],
+)
+def test_a_chapter_of_the_article_is_told_from_its_readers_comments(model, section, title):
+    expected = f"{ARTICLE_TEXT}\n{title}\n{OTHER}" if title else ARTICLE_TEXT
+    assert main_text(f"<article>{ARTICLE}{section.format(OTHER)}</article>", model) == expected
+
+
+@pytest.mark.parametrize(("misleading", "accuracy"), [(0.0, 0.985), (0.25, 0.96)])
+def test_accuracy_on_held_out_pages(model, misleading, accuracy):
+    chains = [label_blocks(*PageComposer(FIRST.split(), seed, misleading).compose()) for seed in range(10_000, 11_000)]
     right = [
         guess == label for chain in chains for guess, (_, label) in zip(model.decode([row[0] for row in chain]), chain)
     ]
-    assert np.mean(right) > 0.985
+    assert np.mean(right) > accuracy
 
 
 def test_odd_pages(spark, model):
