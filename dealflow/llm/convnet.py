@@ -1,4 +1,8 @@
-"""A convolutional network over bytes: embeddings, one layer of filters, max-pooling and a logistic output."""
+"""A convolutional network over bytes: embeddings, filters, max-pooling and a logistic output.
+
+A filter is narrow, but its responses are averaged over a stretch of a few lines before the strongest stretch is
+picked. One heading thus differs from a page that is strewn with the same signs.
+"""
 
 from __future__ import annotations
 
@@ -13,15 +17,22 @@ from dealflow.llm.training import Weights, sigmoid
 FILTER_BYTES = 6
 _EMBEDDING_SIZE = 8
 
-_CHUNK_BYTES = 384
-_CHUNKS_AT_ONCE = 6
+# A stretch is a few neighbouring cells. A shorter text is one stretch, but counts as one cell at least.
+CELL_BYTES = 64
+STRETCH_CELLS = 4
+
+_CHUNK_BYTES = 8 * CELL_BYTES
 _CHUNKS_MARKED_AT_ONCE = 256
+_CELLS_AT_ONCE = 48
 
 # Filters are too narrow to see a text repeat itself, so a byte has a second embedding for when it ends an
-# "echo": a run of _ECHO_BYTES that also ended at most _ECHO_REACH bytes earlier.
+# "echo": a run of _ECHO_BYTES that also ended at most _ECHO_REACH bytes earlier. White space is never marked.
 _ECHO_BYTES = 32
 _ECHO_REACH = 32
 
+# Responses are rare, so their means are scaled up to where a few steps of training can weigh them.
+_GAIN = 8
+
 
 class ByteConvNet:
     """Chunks overlap by more than a filter sees, so the result equals that of one pass over the whole text."""
@@ -39,49 +50,82 @@ class ByteConvNet:
 
     def probabilities(self, texts: Sequence[bytes]) -> np.ndarray:
         """For each text, the probability of label 1."""
-        peaks, _ = self._pool(texts)
-        return self._combine(peaks)[1]
+        cells, owners = _cells(texts)
+        return self._combine(self._pool(cells, owners)[0] * _scales(texts))
 
     def gradients(self, texts: Sequence[bytes], targets: np.ndarray) -> Weights:
-        """Of the mean cross-entropy. Only the bytes under a filter's strongest response take part."""
-        peaks, windows = self._pool(texts)
-        features, probabilities = self._combine(peaks)
-        errors = (probabilities - targets) / len(texts)
-        by_peak = errors[:, None] * self.weights["output"] * (features > 0)
-        embedded = self.weights["embedding"][windows]
-        by_embedding = np.zeros(self.weights["embedding"].shape)
-        np.add.at(by_embedding, windows, (by_peak[..., None] * self.weights["filters"]).reshape(embedded.shape))
+        """Of the mean cross-entropy. Only the bytes in a filter's strongest stretch take part."""
+        (cells, owners), scales, filters = _cells(texts), _scales(texts), self.weights["filters"]
+        peaks, winners = self._pool(cells, owners)
+        errors = (self._combine(peaks * scales) - targets) / len(texts)
+        within = (winners[owners] - np.arange(len(cells))[:, None]) // STRETCH_CELLS == 0
+        used = np.flatnonzero(within.any(axis=1))
+        by_cell = (errors[:, None] * scales * self.weights["output"]).astype(filters.dtype)[owners[used]] * within[used]
+        windows, responses = self._convolve(cells[used])
+        by_response = (by_cell[:, None] * (responses > 0) * _is_text(cells[used])[..., None]).reshape(-1, len(filters))
+        by_window = (by_response @ filters).reshape(len(used), CELL_BYTES, FILTER_BYTES, _EMBEDDING_SIZE)
+        by_byte = np.zeros((*cells[used].shape, _EMBEDDING_SIZE), filters.dtype)
+        for offset in range(FILTER_BYTES):
+            by_byte[:, offset : offset + CELL_BYTES] += by_window[:, :, offset]
+        symbols, channels = cells[used].ravel(), by_byte.reshape(-1, _EMBEDDING_SIZE).T
         return {
-            "embedding": by_embedding,
-            "filters": np.einsum("tf,tfi->fi", by_peak, embedded.reshape(*peaks.shape, -1)),
-            "thresholds": -by_peak.sum(axis=0),
-            "output": errors @ features,
+            "embedding": np.array([np.bincount(symbols, channel, 2 * PADDING + 1) for channel in channels]).T,
+            "filters": by_response.T @ windows,
+            "thresholds": -by_response.sum(axis=0),
+            "output": errors @ (peaks * scales),
             "bias": errors.sum(keepdims=True),
         }
 
-    def _combine(self, peaks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        features = np.maximum(peaks - self.weights["thresholds"], 0).astype(np.float64)
-        return features, sigmoid(features @ self.weights["output"] + self.weights["bias"])
-
-    def _pool(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """By (text, filter): the strongest response anywhere in the text, and the symbols that caused it."""
-        history = _ECHO_BYTES + _ECHO_REACH
-        chunks, owners = overlapping_chunks(texts, _CHUNK_BYTES, history + FILTER_BYTES, FILTER_BYTES)
-        chunks = np.concatenate([_mark_echoes(part)[:, history:] for part in _parts(chunks, _CHUNKS_MARKED_AT_ONCE)])
-        peaks, places = map(np.concatenate, zip(*map(self._convolve, _parts(chunks, _CHUNKS_AT_ONCE))))
-        firsts = np.searchsorted(owners, np.arange(len(texts)))
-        text_peaks = np.maximum.reduceat(peaks, firsts)
-        winners = np.maximum.reduceat((peaks == text_peaks[owners]) * np.arange(len(chunks))[:, None], firsts)
-        windows = sliding_window_view(chunks, FILTER_BYTES, axis=1)
-        return text_peaks, windows[winners, np.take_along_axis(places, winners, axis=0)]
-
-    def _convolve(self, chunks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        channels = np.ascontiguousarray(self.weights["embedding"].take(chunks, axis=0).swapaxes(1, 2))
-        positions = chunks.shape[1] - FILTER_BYTES + 1
-        windows = sliding_window_view(channels, positions, axis=2).swapaxes(1, 2).reshape(len(chunks), -1, positions)
-        responses = self.weights["filters"] @ windows
-        places = responses.argmax(axis=2)
-        return np.take_along_axis(responses, places[..., None], axis=2)[..., 0], places
+    def _combine(self, features: np.ndarray) -> np.ndarray:
+        return sigmoid(features @ self.weights["output"] + self.weights["bias"])
+
+    def _pool(self, cells: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """By (text, filter): the greatest sum of responses over any stretch, and the last cell of that stretch."""
+
+        def cell_sums(some: np.ndarray) -> np.ndarray:
+            _, responses = self._convolve(some)
+            return (_is_text(some)[:, None].astype(responses.dtype) @ responses)[:, 0]
+
+        sums = np.concatenate(list(map(cell_sums, _parts(cells, _CELLS_AT_ONCE))))
+        stretches = sums.copy()
+        for back in range(1, STRETCH_CELLS):
+            stretches[back:] += sums[:-back] * (owners[back:] == owners[:-back])[:, None]
+        firsts = np.flatnonzero(np.diff(owners, prepend=-1))
+        peaks = np.maximum.reduceat(stretches, firsts)
+        numbers = np.arange(len(cells), dtype=np.int32)[:, None]
+        return peaks, np.maximum.reduceat((stretches == peaks[owners]) * numbers, firsts)
+
+    def _convolve(self, cells: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """What the filters see at each byte of the cells, and their rectified responses by (cell, byte, filter)."""
+        embedded = self.weights["embedding"].take(cells, axis=0).reshape(len(cells), -1)
+        inputs = FILTER_BYTES * _EMBEDDING_SIZE
+        windows = np.ascontiguousarray(sliding_window_view(embedded, inputs, axis=1)[:, ::_EMBEDDING_SIZE])
+        responses = (windows.reshape(-1, inputs) @ self.weights["filters"].T).reshape(len(cells), -1)
+        # Rows as long as a cell let numpy work in wide strides.
+        thresholds = np.tile(self.weights["thresholds"], CELL_BYTES)
+        np.maximum(responses, thresholds, out=responses)
+        responses -= thresholds
+        return windows.reshape(-1, inputs), responses.reshape(len(cells), CELL_BYTES, -1)
+
+
+def _cells(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The symbols of each cell after the few that its first filter position also sees, and the index of its text."""
+    history = _ECHO_BYTES + _ECHO_REACH
+    chunks, owners = overlapping_chunks(texts, _CHUNK_BYTES, history + FILTER_BYTES - 1, 0)
+    chunks = np.concatenate([_mark_echoes(part)[:, history:] for part in _parts(chunks, _CHUNKS_MARKED_AT_ONCE)])
+    cells = sliding_window_view(chunks, CELL_BYTES + FILTER_BYTES - 1, axis=1)[:, ::CELL_BYTES]
+    kept = cells[..., FILTER_BYTES - 1] != PADDING
+    kept[:, 0] = True
+    return cells[kept], np.repeat(owners, kept.sum(axis=1))
+
+
+def _is_text(cells: np.ndarray) -> np.ndarray:
+    return cells[:, FILTER_BYTES - 1 :] != PADDING
+
+
+def _scales(texts: Sequence[bytes]) -> np.ndarray:
+    """What turns each text's sums over a stretch into means."""
+    return _GAIN / np.clip([[len(text)] for text in texts], CELL_BYTES, STRETCH_CELLS * CELL_BYTES)
 
 
 def _parts(chunks: np.ndarray, size: int) -> list[np.ndarray]:
@@ -98,4 +142,5 @@ def _mark_echoes(chunks: np.ndarray) -> np.ndarray:
     echoes = np.zeros(len(symbols), bool)
     for distance in range(1, _ECHO_REACH + 1):
         echoes[distance:] |= runs[distance:] == runs[:-distance]
-    return (symbols + (echoes & (symbols != PADDING)) * np.uint16(PADDING + 1)).reshape(chunks.shape)
+    echoes &= (symbols != PADDING) & (symbols > ord(" "))
+    return (symbols + echoes * np.uint16(PADDING + 1)).reshape(chunks.shape)

@@ -53,8 +53,8 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """Per row: ``doc_id``, ``lang_pred`` and its ``score``, the mean probability over all bytes of ``text``.
 
     A null text, one without a letter, and any text under a model that learned nothing get ``und`` and 0. Ties go
-    to the alphabetically first language. Rows are judged one by one, so null and repeated ids pass through, other
-    columns are ignored and an empty table gives no rows.
+    to the alphabetically first language. A very long text is read whole, in overlapping chunks. Rows are judged one by
+    one, so null and repeated ids pass through, other columns are ignored and an empty table gives no rows.
     """
     judged = F.when(_has_letter(), text_bytes()).otherwise(F.lit(b""))
     prediction = map_texts(judged, model.predict, "struct<lang_pred: string, score: double>")

@@ -21,6 +21,15 @@ _TEXTS_PER_STEP = 32
 _MIN_CROP_BYTES = 256
 _WEIGHT_DECAY = 1e-4
 
+# Ordinary formatting, which says nothing about quality: headings, lists, emphasis, rules, indentation and code.
+_FORMATS = (
+    *(b"#" * level + b" %s" for level in range(1, 6)),
+    *(sign * 3 for sign in (b"-", b"*", b"`")),
+    *(sign * 70 for sign in (b"-", b"=", b"*", b"#")),
+    *(indent + b"%s" for indent in (b"- ", b"* ", b"> ", b"1. ", b"\t" * 6, b" " * 60)),
+    *(b"**%s**", b"***%s***", b"| %s | 1 |", b"NOTE: %s!!", b"if (a && b || c) { $x = %s; }"),
+)
+
 
 @dataclass(frozen=True)
 class QualityModel:
@@ -32,7 +41,8 @@ class QualityModel:
     def scores(self, texts: pa.Array) -> pa.Array:
         if self.network is None:
             return pa.array(np.full(len(texts), self.constant))
-        return pa.array(self.network.probabilities(texts.to_pylist()))
+        contents = texts.to_pylist()
+        return pa.array(self.network.probabilities(contents) * [bool(text.strip()) for text in contents])
 
 
 def train_quality_model(
@@ -61,8 +71,9 @@ def train_quality_model(
 def score_quality(documents: DataFrame, model: QualityModel) -> DataFrame:
     """Per row: ``doc_id``, ``score`` (the probability that ``text`` is good) and ``predicted`` (1 from 0.5 on).
 
-    A null text scores as the empty one. Rows are judged one by one, so null and repeated ids pass through, other
-    columns are ignored and an empty table gives no rows.
+    Under a trained network, a null, empty or blank text scores 0. A very long text is read whole, in about ten times
+    its size, and is as good as its worst stretches. Rows are judged one by one, so null and repeated ids pass through,
+    other columns are ignored and an empty table gives no rows.
     """
     scored = documents.select("doc_id", _score(model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= PASS_MARK).cast("int"))
@@ -85,8 +96,18 @@ def _fit(examples: Examples, filters: int, steps: int) -> ByteConvNet:
         texts, targets = examples.draw(_TEXTS_PER_STEP, random)
         # Maxima grow with length. Crops of many sizes keep the network from taking length for quality.
         sizes = _MIN_CROP_BYTES << random.integers(7, size=len(texts))
-        found = network.gradients([random_crop(text, size, random) for text, size in zip(texts, sizes)], targets)
+        crops = [_formatted(random_crop(text, size, random), random) for text, size in zip(texts, sizes)]
+        found = network.gradients(crops, targets)
         return {name: value + _WEIGHT_DECAY * network.weights[name] for name, value in found.items()}
 
     minimize(network.weights, gradients, steps, rate=0.02)
     return network
+
+
+def _formatted(text: bytes, random: np.random.Generator) -> bytes:
+    """Half of the time, put a formatted line between two words. The labelled texts may show none in a good one."""
+    words = text.split(b" ")
+    if random.random() < 0.5:
+        place, line = random.integers(len(words) + 1), _FORMATS[random.integers(len(_FORMATS))]
+        words.insert(place, b"\n" + line.replace(b"%s", words[place - 1].title()) + b"\n")
+    return b" ".join(words)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from dealflow.llm import convnet
 from dealflow.llm.arrays import PADDING
 from dealflow.llm.gru import ByteGru
-from dealflow.llm.language import identify_languages, train_language_model
+from dealflow.llm.language import LanguageModel, identify_languages, train_language_model
 from dealflow.llm.quality import drop_low_quality, score_quality, train_quality_model
 from dealflow.llm.training import balanced_sample
 from tests.llm.corpus import ODD_TEXTS, SYLLABLES, documents, odd_documents, prose
@@ -51,11 +51,68 @@ def test_backpropagation_through_max_pooling():
     assert_gradients_match_the_loss(network, lambda: network.gradients(texts, targets), loss)
 
 
+def logistic(value):
+    return 1 / (1 + np.exp(-value))
+
+
+def plain_position_probabilities(weights, text):
+    """One recurrent pass in each direction, byte by byte."""
+    scores = np.tile(weights["bias"].T.astype(float), (len(text), 1))
+    for direction, places in enumerate((range(len(text)), reversed(range(len(text))))):
+        given, recurrent = weights["input"][direction], weights["recurrent"][direction]
+        state = np.zeros(recurrent.shape[-1])
+        for place in places:
+            update, reset = (logistic(given[gate, text[place]] + state @ recurrent[gate]) for gate in (0, 1))
+            state = (1 - update) * state + update * np.tanh(given[2, text[place]] + reset * (state @ recurrent[2]))
+            scores[place] += weights["output"][direction] @ state
+    return np.exp(scores) / np.exp(scores).sum(axis=1, keepdims=True)
+
+
+def test_the_recurrent_network_equals_plain_loops():
+    network = ByteGru(3, 5, np.random.default_rng(0))
+    texts = [prose(words, words, "bb").encode() for words in (1, 20, 200)]
+    for text, found in zip(texts, network.pooled_probabilities(texts)):
+        # Each 256 bytes are read with 12 more on either side, which is all but the same as reading the text whole.
+        chunks = ((text[max(0, first - 12) : first + 268], min(first, 12)) for first in range(0, len(text), 256))
+        own = [plain_position_probabilities(network.weights, chunk)[skip : skip + 256] for chunk, skip in chunks]
+        assert found == pytest.approx(np.vstack(own).mean(axis=0), abs=1e-6)
+        assert found == pytest.approx(plain_position_probabilities(network.weights, text).mean(axis=0), abs=1e-4)
+
+
+def plain_quality(weights, text):
+    def is_echo(end):
+        repeats = (text[end - 32 : end] == text[end - 32 - back : end - back] for back in range(1, min(33, end - 31)))
+        return text[end - 1] > 32 and any(repeats)
+
+    symbols = [PADDING] * 5 + [byte + (PADDING + 1) * is_echo(end) for end, byte in enumerate(text, 1)]
+    seen = (weights["embedding"][symbols[place : place + 6]].ravel() for place in range(len(text)))
+    responses = [np.maximum(weights["filters"] @ window - weights["thresholds"], 0) for window in seen]
+    stretches = [np.sum(responses[max(0, end - 256) : end], axis=0) for end in range(64, len(text) + 64, 64)]
+    features = 8 * np.max(stretches, axis=0) / min(256, max(64, len(text)))
+    return logistic(features @ weights["output"] + weights["bias"][0])
+
+
+def test_the_convolutional_network_equals_plain_loops():
+    random = np.random.default_rng(0)
+    network = convnet.ByteConvNet(8, random)
+    network.weights["thresholds"] += random.normal(0, 0.02, 8)
+    texts = [(prose(seed, 40 * seed) + " echo" * 5 * seed + " " * 50 * (seed % 2) + "x").encode() for seed in range(7)]
+    expected = [plain_quality(network.weights, text) for text in texts]
+    assert network.probabilities(texts) == pytest.approx(expected, abs=1e-6)
+
+
+def test_a_tie_between_languages_goes_to_the_first(spark):
+    network = ByteGru(2, 4, np.random.default_rng(0))
+    network.weights["output"][:] = 0
+    rows = identify_languages(documents(spark, [(1, "text")]), LanguageModel(["aa", "bb"], network))
+    assert_same_rows(rows, [(1, "aa", 0.5)])
+
+
 def test_chunks_and_neighbours_do_not_change_a_quality_score(monkeypatch):
     network = convnet.ByteConvNet(8, np.random.default_rng(0))
     texts = [(prose(seed, 30 * seed) + " echo" * seed * 3).encode() for seed in range(8)] * 2
     chunked = network.probabilities(texts)
-    monkeypatch.setattr(convnet, "_CHUNK_BYTES", 5_000)
+    monkeypatch.setattr(convnet, "_CHUNK_BYTES", 80 * convnet.CELL_BYTES)
     assert chunked == pytest.approx([network.probabilities([text])[0] for text in texts], abs=1e-6)
 
 
@@ -118,11 +175,17 @@ def test_quality_of_unseen_texts(spark, quality_model):
     assert_same_rows(drop_low_quality(table, quality_model), table.filter("doc_id % 4 > 0"))
 
 
+@pytest.mark.parametrize("line", ["### Notes", " " * 48 + "return x", "~" * 60, "Price: $$$", "## Step 2 ##"])
+def test_one_formatted_line_does_not_spoil_a_good_text(spark, quality_model, line):
+    table = documents(spark, [(key, f"{prose(key, 20 + key % 7 * 40)}\n{line}") for key in range(400, 500)])
+    assert drop_low_quality(table, quality_model).count() == 100
+
+
 def test_quality_of_odd_rows(spark, quality_model):
     table = odd_documents(spark)
     rows = score_quality(table, quality_model).collect()
     scores = {row.doc_id: row.score for row in rows}
-    assert len(rows) == len(ODD_TEXTS) and scores[1] == scores[2]
+    assert len(rows) == len(ODD_TEXTS) and scores[1] == scores[2] == scores[3] == 0
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.5) for row in rows)
     kept = drop_low_quality(table, quality_model)
     assert kept.columns == table.columns and kept.count() == sum(row.predicted for row in rows)
