@@ -27,7 +27,8 @@ def dedup_lines(documents: DataFrame, *, min_chars: int = 10, batches: int = 4)
 
     Returns every row, with ``text`` cleaned and with ``n_lines`` (before) and ``n_dropped``, which replace columns
     of those names. A null text stays null and counts as one line. Rows with one id are one document, and those
-    without an id are one that comes last. An empty table gives no rows.
+    without an id are one that comes last. A very long text is split whole, in a few times its size, and all of its
+    lines count. An empty table gives no rows.
     """
     spark = documents.sparkSession
     fractions = [number / batches for number in range(1, batches)]

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from functools import partial
-from itertools import islice, repeat
+from itertools import chain, islice, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +13,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dealflow.llm.arrays import map_texts
+from dealflow.llm.arrays import map_texts, text_pieces
 from dealflow.llm.bktree import BkTree
 from dealflow.llm.columns import text_bytes
 from dealflow.llm.components import UnionFind, smallest_reachable
@@ -29,6 +30,8 @@ MAX_DISTANCE = 6
 _BITS = 64
 _SHINGLES_AT_ONCE = 1 << 16
 _BYTES_PER_TREE_NODE = 24
+_PIECE_BYTES = 1 << 20
+_WHITE_SPACE = re.compile(rb"\s")
 
 
 def fingerprint(text: Column, shingle_words: int = 3) -> Column:
@@ -55,8 +58,9 @@ def simhash_components(
     them fit in ``max_broadcast_bytes``; beyond that, the shuffle takes each to the task that needs it.
 
     Null and empty texts have the fingerprint 0 and link like any other. Rows with one ``doc_id`` are one document
-    with the links of all its texts. A row without an id links with nothing and has a null component. Other columns
-    are ignored, and an empty table gives no rows.
+    with the links of all its texts. A row without an id links with nothing and has a null component. A very long
+    text is read a megabyte at a time, with the same fingerprint. Other columns are ignored, and an empty table gives
+    no rows.
     """
     if not 0 <= max_distance <= MAX_DISTANCE or shingle_words < 1 or shard_size < 2**max_distance:
         raise ValueError(f"need max_distance in 0..{MAX_DISTANCE}, shingle_words >= 1, shard_size >= 2**max_distance")
@@ -87,13 +91,23 @@ def drop_near_duplicates(documents: DataFrame, **options: int) -> DataFrame:
 
 
 def _fingerprints(texts: pa.Array, shingle_words: int) -> pa.Array:
-    bits = np.array([_majority_bits(text.lower().split(), shingle_words) for text in texts.to_pylist()])
+    bits = np.array([_majority_bits(text, shingle_words) for text in texts.to_pylist()])
     return pa.array(np.packbits(bits, axis=1).view(np.int64).ravel())
 
 
-def _majority_bits(words: list[bytes], shingle_words: int) -> np.ndarray:
-    shingles = map(b" ".join, zip(*(islice(words, skip, None) for skip in range(min(shingle_words, len(words))))))
-    hashes = map(xxhash.xxh64_intdigest, shingles, repeat(HASH_SEED))
+def _shingles(text: bytes, size: int) -> Iterator[Iterator[bytes]]:
+    """A text's shingles, piece by piece. Each piece begins with the last words of the one before."""
+    words, is_short = [], True
+    for piece in text_pieces(text, _WHITE_SPACE, _PIECE_BYTES):
+        words = words[max(0, len(words) - size + 1) :] + piece.lower().split()
+        is_short &= len(words) < size
+        yield map(b" ".join, zip(*(islice(words, skip, None) for skip in range(size))))
+    if is_short and words:
+        yield iter([b" ".join(words)])
+
+
+def _majority_bits(text: bytes, shingle_words: int) -> np.ndarray:
+    hashes = map(xxhash.xxh64_intdigest, chain.from_iterable(_shingles(text, shingle_words)), repeat(HASH_SEED))
     votes, total = np.zeros(_BITS, np.int64), 0
     while len(some := np.fromiter(islice(hashes, _SHINGLES_AT_ONCE), np.uint64)):
         votes += np.unpackbits(some.view(np.uint8)).reshape(-1, _BITS).sum(axis=0, dtype=np.int32)

@@ -5,6 +5,7 @@ from itertools import combinations, pairwise
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -42,6 +43,14 @@ def test_near_copies_match_brute_force(spark):
     assert_same_rows(result, [(key, signed(prints[key]), expected[key]) for key in prints])
 
 
+@pytest.mark.parametrize("piece_bytes", [1, 9, 300])
+def test_reading_a_text_in_pieces_keeps_its_fingerprint(monkeypatch, piece_bytes):
+    monkeypatch.setattr(simhash, "_PIECE_BYTES", piece_bytes)
+    texts = [prose(words, words).replace(" ", " \n" * (words % 7 + 1)) + "  " for words in (0, 1, 2, 3, 4, 9, 500)]
+    found = simhash._fingerprints(pa.array([text.encode() for text in texts]), shingle_words=3)
+    assert found.to_pylist() == [signed(plain_fingerprint(text)) for text in texts]
+
+
 def test_crowded_buckets_and_shuffled_trees_lose_no_link(spark, monkeypatch):
     random = Random(1)
     free_bits = [bit for bit in range(64) if bit % 3]
