@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import logging
 import math
+from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -11,14 +14,16 @@ from pyspark.sql import functions as F
 
 from dealflow.llm.columns import wide_hash
 from dealflow.llm.components import UnionFind, smallest_reachable
-from dealflow.llm.hnsw import Hnsw
-from dealflow.llm.vector_links import LinkSettings, Shard, distinct_links
-from dealflow.operators.joins import enrich
+from dealflow.llm.stored_shards import StoredShard, can_open, read_cell
+from dealflow.llm.vector_links import LinkSettings, distinct_links
+from dealflow.operators.joins import enrich, join_required
 from dealflow.operators.salting import aggregate_groups, join_groups, store_salted
 from dealflow.sources.scratch import materialize
 
-_GRAPH_SCHEMA = "shard int, width int, rank int, node long, copies long, vector array<double>, links array<array<int>>"
-_FOUND_SCHEMA = "node long, parent long, n_links long, beam long, audited_recall double"
+log = logging.getLogger(__name__)
+
+_GRAPH_SCHEMA = "shard int, width int, graph binary"
+_FOUND_SCHEMA = "node long, parent long, n_links long, shard long, beam long, audited_recall double"
 
 _MAX_SEARCH_TASKS = 200_000
 
@@ -31,27 +36,27 @@ def embedding_components(
     Per row: ``vec_id``; ``n_links``, the other rows linked directly; ``component_id``, the smallest id reachable;
     ``kept``, whether that is the row's own; and the widest ``beam`` and lowest ``audited_recall`` of its searches.
     A shard holds about ``shard_values`` numbers, and a task two shards. Every vector visits every shard, so the
-    work grows with rows times shards. Equal vectors are searched once, and pairs never leave a task.
+    work grows with rows times shards. Equal vectors are searched once, and pairs never leave a task. Each shard is
+    stored once and read from the shared folder by the tasks that need it.
 
     A vector that is null, empty, zero or has a null or non-finite part links with nothing, nor do vectors of
     different lengths. A row without an id links with nothing, has a null component and is kept. Repeated rows
     link like any copies. Other columns are ignored, and an empty table gives no rows.
     """
-    typed = embeddings.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>").alias("vector"))
-    rows = store_salted(typed.withColumn("key", F.when(_is_linkable(), F.struct(*wide_hash("vector")))))
-    distinct = materialize(
-        aggregate_groups(rows, "key", node=F.min("vec_id"), copies=F.count("*"), vector=F.first("vector"))
-    )
-    values = distinct.agg(F.sum(F.size("vector"))).first()[0] or 0
-    shards = max(min_shards, math.ceil(values / shard_values))
-    found = materialize(_search_all_shards(materialize(_build_graphs(distinct, shards, settings)), shards, settings))
-    totals = found.groupBy("node").agg(
-        F.sum("n_links").alias("n_links"), F.max("beam").alias("beam"), F.min("audited_recall").alias("audited_recall")
-    )
+    kind = "array<float>" if dict(embeddings.dtypes)["embedding"] == "array<float>" else "array<double>"
+    typed = embeddings.select(F.col("vec_id").cast("long"), F.col("embedding").cast(kind).alias("vector"))
+    keyed = typed.withColumn("key", F.when(_is_linkable(), F.struct(*wide_hash("vector"))))
+    rows = store_salted(keyed.select("vec_id", "key", F.array_size("vector").alias("width")))
+    distinct = materialize(aggregate_groups(rows, "key", **_class_measures(), width=F.max("width")))
+    shards = max(min_shards, math.ceil((distinct.agg(F.sum("width")).first()[0] or 0) / shard_values))
+    found = materialize(_search_all_shards(_store_graphs(keyed, shards, settings), shards, settings))
+    totals = found.groupBy("node").agg(F.sum("n_links").alias("n_links"))
+    audits = found.groupBy("shard").agg(F.max("beam").alias("beam"), F.min("audited_recall").alias("audited_recall"))
     components = smallest_reachable(found.filter(F.col("parent") < F.col("node")).select("node", "parent"))
-    classes = enrich(enrich(distinct.drop("vector"), totals, "node"), components, "node")
+    classes = enrich(distinct.withColumn("shard", _home_shard(shards)), audits, "shard")
+    classes = enrich(enrich(classes, totals, "node"), components, "node")
     component = F.coalesce("component_id", "node", "vec_id")
-    return join_groups(rows.drop("vector"), classes, "key").select(
+    return join_groups(rows.drop("width"), classes, "key").select(
         "vec_id",
         F.coalesce(F.col("n_links") + F.col("copies") - 1, F.lit(0)).alias("n_links"),
         component.alias("component_id"),
@@ -66,69 +71,75 @@ def _is_linkable() -> Column:
     return F.col("vec_id").isNotNull() & finite & F.exists("vector", lambda part: part != 0)
 
 
-def _build_graphs(distinct: DataFrame, shards: int, settings: LinkSettings) -> DataFrame:
-    """The index: a row per vector with its ``rank`` in its shard and its ``links`` on each layer, lowest first."""
-    members = distinct.select(
-        F.pmod("key.hash_high", F.lit(shards)).cast("int").alias("shard"),
-        F.size("vector").alias("width"),
-        F.col("key.hash_low").alias("draw"),
-        "node",
-        "copies",
-        "vector",
-    )
+def _class_measures() -> dict[str, Column]:
+    """What stands for a class of equal vectors."""
+    return {"node": F.min("vec_id"), "copies": F.count("*")}
+
+
+def _home_shard(shards: int) -> Column:
+    return F.pmod("key.hash_high", F.lit(shards)).cast("int")
+
+
+def _store_graphs(keyed: DataFrame, shards: int, settings: LinkSettings) -> DataFrame:
+    """The index: one stored row per shard and ``width`` of vector, with its packed ``graph``."""
+    measures = (value.alias(name) for name, value in _class_measures().items())
+    members = keyed.dropna(subset=["key"]).groupBy("key", "vector").agg(*measures)
+    homes = {"shard": _home_shard(shards), "width": F.size("vector"), "key": F.col("key.hash_low")}
+    placed = members.withColumns(homes)
 
-    def build(shard):
-        shard = shard.sort_by("draw")
-        layers = Hnsw.build(_unit_vectors(shard).astype(np.float32), settings.degree, settings.build_beam).layers
-        links = [[layer[rank] for layer in reversed(layers) if rank < len(layer)] for rank in range(len(shard))]
-        ranked = shard.drop_columns("draw").append_column("rank", pa.array(np.arange(len(shard), dtype=np.int32)))
-        return ranked.append_column("links", pa.array(links, pa.list_(pa.list_(pa.int32()))))
+    def build(rows):
+        # The hashes give the random order that decides the nodes' levels.
+        graph = StoredShard.build(rows.sort_by("key"), settings).pack()
+        return pa.table({"shard": rows["shard"][:1], "width": rows["width"][:1], "graph": [graph]})
 
-    return members.repartitionById(shards, "shard").groupBy("shard", "width").applyInArrow(build, _GRAPH_SCHEMA)
+    graphs = placed.repartitionById(shards, "shard").groupBy("shard", "width").applyInArrow(build, _GRAPH_SCHEMA)
+    return materialize(graphs)
 
 
 def _search_all_shards(graphs: DataFrame, shards: int, settings: LinkSettings) -> DataFrame:
-    """Let each shard meet every shard, itself included, in a task of their own."""
-    visits = graphs.withColumn("visited", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
-    low, high = F.least("shard", "visited").cast("long"), F.greatest("shard", "visited").cast("long")
-    meetings = visits.withColumn("meeting", F.shiftright(high * (high + 1), 1) + low)
+    """Let each shard meet every shard, itself included. Only the addresses of their graphs are shuffled."""
+    address = F.struct("_metadata.file_path", "_metadata.row_index")
+    sides = graphs.select("shard", "width", address.alias("graph"))
+    reachable = F.udf(can_open, "boolean", useArrow=False)("graph.file_path")
+    if not all(row[0] for row in sides.limit(1).select(reachable).collect()):
+        log.warning("Python workers cannot open the shared folder, so every shard is shuffled to each of the others")
+        sides = graphs
+    visits = sides.withColumn("other_shard", F.explode(F.sequence("shard", F.lit(shards - 1))))
+    meetings = join_required(visits, sides.toDF("other_shard", "width", "other").hint("merge"), "other_shard", "width")
+    other = F.col("other_shard").cast("long")
     tasks = min(shards * (shards + 1) // 2, _MAX_SEARCH_TASKS)
-    placed = meetings.withColumn("task", (F.col("meeting") % tasks).cast("int")).repartitionById(tasks, "task")
-    return placed.groupBy("task", "meeting", "width").applyInArrow(lambda rows: _meet(rows, settings), _FOUND_SCHEMA)
-
-
-def _meet(rows: pa.Table, settings: LinkSettings) -> pa.Table:
-    """Search two shards in each other. Each member reports its number of links and the smallest id they reach."""
-    rows = rows.sort_by([("shard", "ascending"), ("rank", "ascending")])
-    homes, visited, ids, copies = (rows[name].to_numpy() for name in ("shard", "visited", "node", "copies"))
-    alone, split = homes[0] == visited[0], int(np.sum(homes == homes[0]))
-    n_links, sets, beam, recall = np.zeros(len(rows), np.int64), UnionFind(ids), 0, 1.0
-    if alone or split < len(rows):
-        left = _open_shard(rows[:split], settings)
-        right = left if alone else _open_shard(rows[split:], settings)
-        forth = right.search(left.vectors)
-        back = forth if alone else left.search(right.vectors)
-        beam, recall = max(forth.beam, back.beam), min(forth.recall, back.recall)
-        for lefts, rights in distinct_links(left, right, forth, back):
-            lefts, rights = (lefts[lefts < rights], rights[lefts < rights]) if alone else (lefts, split + rights)
-            np.add.at(n_links, lefts, copies[rights])
-            np.add.at(n_links, rights, copies[lefts])
-            sets.union(lefts, rights)
-    audit = {"beam": np.full(len(rows), beam), "audited_recall": np.full(len(rows), recall)}
-    return pa.table({"node": ids, "parent": sets.smallest_ids(), "n_links": n_links, **audit})
-
-
-def _open_shard(rows: pa.Table, settings: LinkSettings) -> Shard:
-    vectors, links = _unit_vectors(rows), rows["links"].combine_chunks()
-    heights = links.value_lengths().to_numpy()
-    neighbours = links.flatten().flatten().to_numpy().reshape(heights.sum(), -1)
-    lowest = np.cumsum(heights) - heights
-    layers = [neighbours[lowest[heights > level] + level] for level in reversed(range(heights[0]))]
-    return Shard(vectors, Hnsw(vectors.astype(np.float32), layers), settings)
-
-
-def _unit_vectors(rows: pa.Table) -> np.ndarray:
-    vectors = rows["vector"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
-    # Scaling first keeps the squares of very large and very small parts within range.
-    vectors = vectors / np.abs(vectors).max(axis=1, keepdims=True)
-    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    task = ((F.shiftright(other * (other + 1), 1) + F.col("shard")) % tasks).cast("int")
+    return meetings.repartitionById(tasks, task).mapInArrow(partial(_hold_meetings, settings=settings), _FOUND_SCHEMA)
+
+
+def _hold_meetings(batches: Iterator[pa.RecordBatch], settings: LinkSettings) -> Iterator[pa.RecordBatch]:
+    def opened(graph: bytes | dict) -> StoredShard:
+        return StoredShard.unpack(graph if isinstance(graph, bytes) else read_cell("graph", **graph))
+
+    for meeting in (row for batch in batches for row in batch.to_pylist()):
+        numbers = meeting["shard"], meeting["other_shard"]
+        left = opened(meeting["graph"])
+        yield _meet(left, left if numbers[0] == numbers[1] else opened(meeting["other"]), numbers, settings)
+
+
+def _meet(first: StoredShard, second: StoredShard, numbers: tuple[int, int], settings: LinkSettings) -> pa.RecordBatch:
+    """Search two shards in each other.
+
+    Each member that found links reports their number and the smallest id they reach, and each shard the audit.
+    """
+    alone, split = first is second, 0 if first is second else len(first.nodes)
+    ids, copies = np.append(first.nodes[:split], second.nodes), np.append(first.copies[:split], second.copies)
+    n_links, sets = np.zeros(len(ids), np.int64), UnionFind(ids)
+    left = first.open(settings)
+    right = left if alone else second.open(settings)
+    forth = right.search(left.vectors)
+    back = forth if alone else left.search(right.vectors)
+    for lefts, rights in distinct_links(left, right, forth, back):
+        lefts, rights = (lefts[lefts < rights], rights[lefts < rights]) if alone else (lefts, split + rights)
+        np.add.at(n_links, lefts, copies[rights])
+        np.add.at(n_links, rights, copies[lefts])
+        sets.union(lefts, rights)
+    links = pa.table({"node": ids, "parent": sets.smallest_ids(), "n_links": n_links}).filter(n_links > 0)
+    audit = {"beam": max(forth.beam, back.beam), "audited_recall": min(forth.recall, back.recall)}
+    audits = pa.Table.from_pylist([{"shard": number, **audit} for number in numbers])
+    return pa.concat_tables([links, audits], promote_options="default").combine_chunks().to_batches()[0]

@@ -2,12 +2,16 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pytest
+from pyspark.sql import functions as F
 
+from dealflow.llm import embedding_dedup
 from dealflow.llm.embedding_dedup import embedding_components
 from dealflow.llm.hnsw import Hnsw
+from dealflow.llm.stored_shards import can_open
 from dealflow.llm.vector_links import LinkSettings, Shard
 from tests.llm.corpus import components_of, with_clashing_columns
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, planned
 
 RESULT = ["vec_id", "n_links", "component_id", "kept"]
 
@@ -49,6 +53,25 @@ def test_links_and_components_match_brute_force(spark):
     assert min(result["audited_recall"].to_pylist()) >= 0.99
 
 
+@pytest.mark.parametrize("reachable", [True, False])
+def test_graphs_are_shuffled_only_where_tasks_cannot_open_them(spark, monkeypatch, reachable):
+    random, plans, search = np.random.default_rng(3), [], embedding_dedup._search_all_shards
+    base = unit(random.normal(size=(150, 16)))
+    table = embeddings(spark, enumerate(np.vstack([base, turned(base[:60], 0.97, random)]).tolist()))
+
+    def recorded(*arguments):
+        plans.append(search(*arguments))
+        return plans[0]
+
+    monkeypatch.setattr(embedding_dedup, "_search_all_shards", recorded)
+    if not reachable:
+        monkeypatch.setattr(embedding_dedup, "can_open", lambda path: can_open(f"unknown{path}"))
+    result = embedding_components(table.withColumn("embedding", F.col("embedding").cast("array<float>")), min_shards=6)
+    expected = [(key, int(key % 150 < 60), key % 150, key < 150) for key in range(210)]
+    assert_same_rows(result.select(RESULT), expected)
+    assert ("graph:binary" in planned(plans[0])) != reachable
+
+
 def test_odd_vectors(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [float("nan"), 1.0], [float("inf"), 1.0]]
     rows = [(key, vector) for key, vector in enumerate(unusable * 2)]

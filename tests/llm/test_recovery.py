@@ -10,7 +10,9 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from dealflow.llm.collocations import CollocationRule, mine_collocations
 from dealflow.llm.decontamination import flag_contaminated
+from dealflow.llm.embedding_dedup import embedding_components
 from dealflow.llm.line_dedup import dedup_lines
 from dealflow.llm.packing import pack_documents
 from dealflow.llm.sharding import assign_shards
@@ -19,6 +21,8 @@ from dealflow.llm.vocabularies import read_tokenizer
 from tests.llm.corpus import documents, prose
 from tests.support import assert_same_rows, frame
 
+CIRCLE = "array(cos(doc_id % 30), sin(doc_id % 30), doc_id % 2)"
+
 
 def failing_once(table):
     """The same rows, but the first attempt of every task that reads them dies after passing half of them on."""
@@ -42,6 +46,8 @@ def test_lost_tasks_change_no_result(spark):
         partial(flag_contaminated, benchmark=frame(spark, "item_id bigint, text string", [(1, prose(3))])),
         partial(pack_documents, tokenizer=read_tokenizer(), window=128),
         partial(assign_shards, shards=5),
+        partial(mine_collocations, rule=CollocationRule(min_count=5)),
+        lambda rows: embedding_components(rows.selectExpr("doc_id AS vec_id", f"{CIRCLE} AS embedding")),
     ]
 
     def compare(operator):
