@@ -5,6 +5,7 @@ from __future__ import annotations
 import html
 import re
 import zlib
+from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 from pathlib import Path
@@ -16,10 +17,10 @@ import pytest
 import corpus_pipeline
 from dealflow.llm import jobs
 from dealflow.llm.statements import COLLOCATIONS_SQL, INFILL_EXAMPLES_SQL, REPEATED_LINES_SQL
-from tests.llm.corpus import odd_documents
+from tests.llm.corpus import ODD_TEXTS, documents, with_clashing_columns
 from tests.llm.test_line_dedup import plain_dedup
 from tests.llm.test_sharding import plain_shards
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, rows_of, run_sql
 
 JOBS = [
     jobs.embedding_duplicates,
@@ -148,15 +149,27 @@ def test_each_stage_works_on_what_the_one_before_kept(result, sample_dir, stages
     assert all(row.ids_crc32 == zlib.crc32(row.ids) for row in pieces)
 
 
-def test_every_stage_takes_odd_rows(spark, sample_dir):
-    def columns_and_ids(stage):
-        rows = stage(spark, odd_documents(spark), sample_dir).toArrow()
-        return rows.column_names, set(rows["doc_id"].to_pylist())
+def test_every_stage_takes_odd_rows_and_reads_a_very_long_text_to_its_end(spark, sample_dir):
+    sample, item = texts_of(sample_dir), load(sample_dir, "benchmark")[0]["text"]
+    good = [sample[row["doc_id"]] for row in load(sample_dir, "labels") if row["quality"] == 1]
+    long = " ".join([good[0].replace("\n", " ")] * (3_000_000 // len(good[0])))
+    # The first ending is deliberately corrupted text, made up for the test.
+    endings = {20: "", 21: " word### of$$$ the&&&" * 30, 22: "\nA shared closing line", 23: f" {item}"}
+    texts = [*ODD_TEXTS, *((key, long + ending) for key, ending in endings.items())]
+
+    def run(stage):
+        return stage(spark, with_clashing_columns(documents(spark, texts)), sample_dir).toArrow()
 
     with ThreadPoolExecutor(5) as pool:
-        results = list(pool.map(columns_and_ids, [stage for _, stage in corpus_pipeline.STAGES]))
-    assert all(columns == corpus_pipeline.DOCUMENT_COLUMNS for columns, _ in results[:-1])
-    assert all({None, 5, 6} <= ids for _, ids in results)
+        *kept, pieces = pool.map(run, [stage for _, stage in corpus_pipeline.STAGES])
+    assert all(rows.column_names == corpus_pipeline.DOCUMENT_COLUMNS for rows in kept)
+    everyone = Counter(key for key, *_ in texts)
+    rejected, unlined, copies, leaks = (everyone - Counter(rows["doc_id"].to_pylist()) for rows in kept)
+    assert {1, 2, 3, 21} <= rejected.keys() and rejected.keys().isdisjoint({None, 5, 6, 20, 22, 23})
+    lengths = {key: len(text or "") for key, text in rows_of(kept[1], "doc_id", "text")}
+    assert not unlined and [lengths[key] for key in (20, 22, 23)] == [len(long), 0, len(long + endings[23])]
+    assert (sorted(copies.elements()), list(leaks)) == ([2, 3, 5, 21, 22, 23], [23])
+    assert Counter(key for key, start in rows_of(pieces, "doc_id", "start") if start == 0) == everyone
 
 
 def test_empty_tables_give_no_rows(spark, sample_dir, tmp_path):
