@@ -30,7 +30,7 @@ DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the classifier rejects, which learns from the labelled documents in ``sf_dir``.
 
-    A null text is judged as the empty one, and repeated rows share their fate.
+    Null and blank texts go, and repeated rows share their fate. A very long text is judged by its worst stretches.
     """
     return drop_low_quality(docs.select(DOCUMENT_COLUMNS), quality_model(spark, sf_dir))
 
@@ -39,6 +39,7 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """Drop the lines that a document with a smaller id holds, and recount ``n_chars`` of the texts that changed.
 
     Every row stays, even if nothing is left of its text. A null text stays null, and a null id counts as the largest.
+    Every line of a very long text is looked at.
     """
     n_chars = F.when(F.col("n_dropped") > 0, F.length("text")).otherwise(F.col("n_chars"))
     return dedup_lines(docs.select(DOCUMENT_COLUMNS)).withColumn("n_chars", n_chars).select(DOCUMENT_COLUMNS)
@@ -47,20 +48,24 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row, with the smallest id, of each group of near copies.
 
-    Null and empty texts form one group. Rows without an id all stay.
+    Null and empty texts form one group. Rows without an id all stay. A very long text is fingerprinted whole.
     """
     return drop_near_duplicates(docs.select(DOCUMENT_COLUMNS), shingle_words=3, max_distance=2)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop every row whose text holds an item of the benchmark in ``sf_dir``. Null and empty texts stay."""
+    """Drop every row whose text holds an item of the benchmark in ``sf_dir``.
+
+    Null and empty texts stay, and repeated rows share their fate. A very long text is searched to its end.
+    """
     return drop_contaminated(docs.select(DOCUMENT_COLUMNS), read_table(spark, sf_dir, "benchmark"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut every row into pieces, with their token ``ids``, of sequences that mirror the mixture of sources.
 
-    A null or empty text is the end-of-document id alone.
+    A null or empty text is the end-of-document id alone, and a very long one goes on through as many sequences as it
+    needs.
     """
     return with_piece_checksums(pack_documents(docs, read_tokenizer()))
 
