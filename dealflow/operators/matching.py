@@ -1,8 +1,9 @@
 """Pairing the rows of two tables one to one, closest amounts first, without listing every candidate pair.
 
 Rows of one owner, period and amount have the same candidates, so they wait in one queue, ordered by id. A queue only
-ever looks at the nearest queue above and below it on each of its links. Two queues that are each other's first choice
-can lose nothing to any other pair, so each pass settles all such queues at once.
+ever looks at the nearest queue above and below it on each of its links. Queues with the same nearest ones merge by id
+into a party. Two parties that are each other's first choice can lose nothing to any other pair, so each pass settles
+all such parties at once.
 
 Rows compete only within their market: one period of the owners that links connect. Passes are needed only for as long
 as a market is too large for a task. One that fits is paired there to the end.
@@ -31,7 +32,8 @@ def pair_closest(rows: DataFrame, links: DataFrame, tolerance: float) -> DataFra
     ties go by the left id, then the right. A null owner or period matches nothing.
 
     No task holds more than ``group_limit`` rows of a market, each counted once per link. A larger market takes
-    passes that cost in proportion to its open rows. They can be many, as equally good queues must take turns by id.
+    passes that cost in proportion to its open rows. They are few, unless distinct amounts form a chain in which each
+    pair waits for the one before.
     """
     ends = materialize(_link_ends(links))
     rows = rows.select("is_left", "id", "owner", "period", "amount").dropna(subset=["period"])
@@ -76,20 +78,28 @@ def _pair_known(rows: DataFrame, ends: DataFrame, tolerance: float) -> DataFrame
         if crowded.isEmpty():
             return stack_tables(*pairs)
         waiting = materialize(keep_members(waiting, crowded, "market"))
-        choices = materialize(_first_choices(_offers(waiting, ends, tolerance)))
-        pairs.append(materialize(_settle(waiting, choices)))
-        waiting = materialize(_unpaired(keep_members(waiting, choices, "queue"), pairs[-1]))
+        nearest = materialize(_nearest(_offers(waiting, ends, tolerance)))
+        parties = materialize(_parties(nearest))
+        choices = materialize(_first_choices(nearest, parties))
+        pairs.append(materialize(_settle(join_required(waiting, parties, "queue"), choices)))
+        waiting = materialize(_unpaired(keep_members(waiting, parties, "queue"), pairs[-1]))
 
 
 def _pair_in_tasks(waiting: DataFrame, ends: DataFrame, tolerance: float) -> DataFrame:
+    """Most markets have at most two rows, which need no more than an aggregate."""
+    market, is_left = Window.partitionBy("market"), F.col("is_left")
     rows = conform(
         join_required(waiting.select("id", "market", "queue.*"), ends, "is_left", "owner"),
-        *("market", "id", "is_left", "owner", "amount"),
-        partner=F.when(F.col("is_left"), F.col("link.right_owner")).otherwise(F.col("link.left_owner")),
-        rank=F.rank().over(Window.partitionBy("market").orderBy("id")),
+        *("market", "link", "id", "is_left", "owner", "amount"),
+        partner=F.when(is_left, F.col("link.right_owner")).otherwise(F.col("link.left_owner")),
+        rank=F.rank().over(market.orderBy("id")),
+        is_contested=F.count("*").over(market) > 2,
     )
-    schema = conform(waiting, left_id="id", right_id="id").schema
-    return rows.groupBy("market").applyInArrow(lambda market: pair_market(market, tolerance), schema)
+    gap = (F.max("amount") - F.min("amount")).alias("gap")
+    couples = rows.filter("NOT is_contested").groupBy("market", "link").agg(*_sides(is_left), gap)
+    simple = couples.filter(F.col("gap") <= tolerance).select("left_id", "right_id").dropna()
+    contested = rows.filter("is_contested").drop("link").groupBy("market")
+    return simple.union(contested.applyInArrow(lambda members: pair_market(members, tolerance), simple.schema))
 
 
 def _offers(waiting: DataFrame, ends: DataFrame, tolerance: float) -> DataFrame:
@@ -108,28 +118,39 @@ def _offers(waiting: DataFrame, ends: DataFrame, tolerance: float) -> DataFrame:
     return conform(offers.filter(gap <= tolerance), "queue", "choice", "head", gap=gap)
 
 
-def _first_choices(offers: DataFrame) -> DataFrame:
-    """Each ``queue``'s best ``choice``, which stays so for the ids below ``rival``, the head of an equally near one."""
-    offer = F.struct("gap", "head", "choice")
-    best_two = top_per_group(offers, ["queue"], [F.col("gap"), F.col("head")], 2)
-    ranked = best_two.groupBy("queue").agg(F.min(offer).alias("best"), F.max(offer).alias("next"))
-    tied = (F.col("next.gap") == F.col("best.gap")) & (F.col("next.head") != F.col("best.head"))
-    return conform(ranked, "queue", choice=F.col("best.choice"), rival=F.when(tied, F.col("next.head")))
+def _nearest(offers: DataFrame) -> DataFrame:
+    """Each queue's offers with the smallest gap."""
+    place = F.rank().over(Window.partitionBy("queue").orderBy("gap"))
+    return offers.withColumn("place", place).filter("place = 1").drop("place")
+
+
+def _parties(nearest: DataFrame) -> DataFrame:
+    """Each ``queue``'s ``party``: its gap, and a 128-bit digest of the set of queues at that distance."""
+    digests = (F.bit_xor(F.xxhash64(F.lit(half), "choice")) for half in range(2))
+    return nearest.groupBy("queue").agg(F.struct(F.min("gap"), *digests).alias("party"))
+
+
+def _first_choices(nearest: DataFrame, parties: DataFrame) -> DataFrame:
+    """Each ``party``'s best ``choice``, which stays so for the ids below ``rival``, the head of an equally near one."""
+    offers = join_required(join_required(nearest, parties, "queue"), parties.toDF("choice", "chosen"), "choice")
+    heads = offers.groupBy("party", "chosen").agg(F.min("head").alias("head"))
+    best_two, is_best = top_per_group(heads, ["party"], [F.col("head")], 2).groupBy("party"), F.col("place") == 1
+    choice, rival = F.max(F.when(is_best, F.col("chosen"))), F.max(F.when(~is_best, F.col("head")))
+    return best_two.agg(choice.alias("choice"), rival.alias("rival"))
 
 
 def _settle(waiting: DataFrame, choices: DataFrame) -> DataFrame:
-    """Pair queues that chose each other, first row with first row and so on, until one ends or meets a rival."""
-    returned = conform(choices, "rival", queue="choice", choice="queue")
-    mutual = returned.join(choices.drop("rival"), ["queue", "choice"], "left_semi")
-    due = join_required(waiting, mutual, "queue").filter(F.isnull("rival") | (F.col("id") < F.col("rival")))
-    is_left, member = F.col("queue.is_left"), F.col("id")
-    return (
-        with_positions(due, ["queue"], [F.col("id")], F.lit(1))
-        .groupBy(F.least("queue", "choice"), "preceding")
-        .agg(F.max(F.when(is_left, member)).alias("left_id"), F.max(F.when(~is_left, member)).alias("right_id"))
-        .filter("left_id IS NOT NULL AND right_id IS NOT NULL")
-        .select("left_id", "right_id")
-    )
+    """Pair parties that chose each other, first row with first row and so on, until one ends or meets a rival."""
+    returned = conform(choices, "rival", party="choice", choice="party")
+    mutual = returned.join(choices.drop("rival"), ["party", "choice"], "left_semi")
+    due = join_required(waiting, mutual, "party").filter(F.isnull("rival") | (F.col("id") < F.col("rival")))
+    ranks = with_positions(due, ["party"], [F.col("id")], F.lit(1)).groupBy(F.least("party", "choice"), "preceding")
+    return ranks.agg(*_sides(F.col("queue.is_left"))).select("left_id", "right_id").dropna()
+
+
+def _sides(is_left: Column) -> tuple[Column, Column]:
+    """The ids of a group that has at most one row of either side."""
+    return F.max(F.when(is_left, F.col("id"))).alias("left_id"), F.max(F.when(~is_left, F.col("id"))).alias("right_id")
 
 
 def _unpaired(rows: DataFrame, pairs: DataFrame) -> DataFrame:

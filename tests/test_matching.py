@@ -78,6 +78,20 @@ def test_alternating_ties_of_a_busy_owner_take_no_passes(spark, passes):
     assert not passes
 
 
+@pytest.mark.parametrize(("lefts", "rights"), [("a", "x"), ("ab", "xyz")])
+def test_ten_thousand_alternating_ties_above_the_limit_take_one_pass(spark, passes, lefts, rights):
+    def market(size):
+        centre = [(True, key, lefts[key % len(lefts)], 1, 5.0) for key in range(size)]
+        return centre + [(False, size + key, rights[key % len(rights)], 1, 4.0 + key % 2 * 2) for key in range(size)]
+
+    links = list(product(lefts, rights))
+    assert list(greedy_pairs(market(100), links, 1)) == [(key, 100 + key) for key in range(100)]
+    with settings(spark, {GROUP_LIMIT_SETTING: 10}):
+        pairs = pair_closest(frame(spark, ROWS, market(10_000)), frame(spark, LINKS, links), 1)
+    assert_same_rows(pairs, [(key, 10_000 + key) for key in range(10_000)])
+    assert len(passes) == 1
+
+
 @pytest.mark.usefixtures("either_plan")
 def test_an_owner_with_many_equal_amounts_takes_one_pass_if_no_task_can_hold_it(spark, passes):
     rows = [(key % 2 == 0, key, "a", 1, 5.0 if key < 4_000 else key // 2 / 1e3) for key in range(6_000)]
