@@ -1,24 +1,26 @@
 """Matching source B's companies to source A's organizations, as the hand-made crosswalk teaches.
 
-Candidates come from clues: a name, a name with one slip, its first word or a web host. All organizations that
-share a clue with a company are proposed for it, however many they are. A logistic regression, which learns from the
-closest candidates of the linked companies, then weighs each proposal.
+Candidates come from clues: a name, a name with one slip, its first word or a web host. A logistic regression, which
+learns from the closest candidates of the linked companies, weighs them. A company gets the best of all organizations
+that share a clue with it. Where very many do, only those are scored that the regression's weights leave a chance.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from math import inf
+from typing import NamedTuple
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dealflow.functions.flags import flag
 from dealflow.functions.text import fold_case, web_host
-from dealflow.learning.blocking import all_candidates, candidates
+from dealflow.learning.blocking import Blocks, all_candidates, candidates
 from dealflow.learning.descriptions import words
 from dealflow.learning.holdout import TEST, is_test, number_held_out
+from dealflow.learning.pruning import likely_pairs
 from dealflow.operators.joins import enrich, exclude_members, join_required, keep_members, mark_members
 from dealflow.operators.ranking import greatest_per_key
 from dealflow.operators.rows import conform, stack_tables
@@ -37,6 +39,36 @@ MAX_ITERATIONS = 20
 # All that the evidence for a proposal reads of a record.
 _SCORING_INPUTS = ("names", "host", "country", "words")
 
+# A clue with more sharers is searched by bounds instead of being paired up. This never changes the result.
+CROWDED_ABOVE = 16
+
+# Rounding keeps summation noise from deciding between equally good proposals.
+_SCORE_DIGITS = 6
+
+
+class Evidence[T](NamedTuple):
+    """What is known of a proposal, each between 0 and 1, or else the weights of those."""
+
+    by_name: T
+    by_host: T
+    same_country: T
+    other_country: T
+    similar_name: T
+    other_host: T
+    nested_host: T
+    common_words: T
+
+
+class LinkModel(NamedTuple):
+    intercept: float
+    weights: Evidence[float]
+
+    def score(self, proposals: DataFrame) -> DataFrame:
+        """Each proposal's probability of being a link."""
+        terms = (F.col("evidence")[place] * weight for place, weight in enumerate(self.weights))
+        probability = 1 / (1 + F.exp(-sum(terms, F.lit(self.intercept))))
+        return conform(proposals, "company_id", "org_uuid", score=F.round(probability, _SCORE_DIGITS))
+
 
 def suggest_links(organizations: DataFrame, b_companies: DataFrame, crosswalk: DataFrame) -> DataFrame:
     """The likeliest organization and its ``score`` for each unlinked and each held-out company, or nulls."""
@@ -51,8 +83,9 @@ def suggest_links(organizations: DataFrame, b_companies: DataFrame, crosswalk: D
         "company_id",
         split_name=F.when(F.col("linked"), TEST).otherwise("unlinked"),
     )
-    proposals = _propose(all_candidates, a_records, keep_members(b_records, wanted, "company_id"))
-    best = greatest_per_key(_score(proposals, _examples(a_records, b_records, taught)), ["company_id"], ["score"])
+    model = _fit(_examples(a_records, b_records, taught))
+    scores = _contending_scores(a_records, keep_members(b_records, wanted, "company_id"), model)
+    best = greatest_per_key(scores, ["company_id"], ["score"])
     return wanted.join(best.filter(F.col("score") >= CREDIBLE_SCORE), "company_id", "left")
 
 
@@ -121,20 +154,64 @@ def _bare_name(column: str) -> Column:
 def _examples(a_records: DataFrame, b_records: DataFrame, links: DataFrame) -> DataFrame:
     """The linked companies' closest candidates with their ``label``, and all others too if those show no contrast."""
     linked = keep_members(b_records, links, "company_id")
-    closest = materialize(_with_verdicts(_propose(candidates, a_records, linked), links))
+    sides = _sides(a_records, linked)
+    closest = materialize(_with_verdicts(_propose(candidates(*sides), a_records, linked), links))
     if closest.select("label").distinct().count() > 1:
         return closest
-    everyone = _with_verdicts(_propose(all_candidates, a_records, linked), links)
+    everyone = _with_verdicts(_propose(all_candidates(*sides), a_records, linked), links)
     return materialize(stack_tables(closest, exclude_members(everyone, closest, "company_id", "org_uuid")))
 
 
-def _propose(
-    search: Callable[[DataFrame, DataFrame], DataFrame], a_records: DataFrame, b_records: DataFrame
-) -> DataFrame:
-    """The pairs that ``search`` finds, compared. ``by_name`` and ``by_host`` are 1 over the sharers of that clue."""
-    found = search(
-        _searchable(b_records, "company_id", length_slips=(-1, 0, 1)), _searchable(a_records, "org_uuid", (0,))
-    )
+def _contending_scores(a_records: DataFrame, b_records: DataFrame, model: LinkModel) -> DataFrame:
+    """The scores of all pairs that share a rare clue, and of those that share a crowded one and might be the best."""
+    blocks, crowded = Blocks.of(*_sides(a_records, b_records)), F.col("sharers") > CROWDED_ABOVE
+
+    def scores(pairs: DataFrame) -> DataFrame:
+        return model.score(_propose(blocks.shared_by(pairs), a_records, b_records))
+
+    first = materialize(scores(blocks._replace(searches=blocks.searches.filter(~crowded)).pairs()))
+    searches = blocks.searches.filter(crowded)
+    if searches.isEmpty():
+        return first
+    askers = b_records.withColumnRenamed("company_id", "asker")
+    members = a_records.withColumnRenamed("org_uuid", "member")
+    so_far = first.groupBy(F.col("company_id").alias("asker")).agg(F.max("score").alias("best"))
+    bounded = _by_country(enrich(searches, so_far, "asker"), askers, "asker").withColumn("needed", _needed(model))
+    gains = max(model.weights.similar_name, 0.0), max(model.weights.common_words, 0.0)
+    hopeful = materialize(bounded.filter(F.col("needed") <= sum(gains)).select("asker", "block", "needed"))
+    placed = _by_country(blocks.placed, members, "member").select("member", "block")
+    return stack_tables(first, scores(likely_pairs(hopeful, placed, askers, members, gains)))
+
+
+def _by_country(rows: DataFrame, records: DataFrame, role: str) -> DataFrame:
+    """Each row in its block, and again ``at_home`` in its country's part of it, where less similarity will do."""
+    twice = join_required(rows, records.select(role, "country"), role)
+    twice = twice.withColumn("at_home", F.explode(F.lit([False, True]))).filter("NOT at_home OR country IS NOT NULL")
+    return twice.withColumn("block", F.xxhash64("block", F.when(F.col("at_home"), F.col("country"))))
+
+
+def _needed(model: LinkModel) -> Column:
+    """What names and words must add for a pair with only crowded clues to be credible and as good as the ``best``."""
+    weights, gains = model.weights, Evidence(*(max(weight, 0.0) for weight in model.weights))
+
+    def by_clue(kind: str, gain: float) -> Column:
+        rarity = F.when(F.col("kind") == kind, 1 / F.col("sharers")).otherwise(0)
+        return gain * F.max(rarity).over(Window.partitionBy("asker"))
+
+    by_country = F.when(F.col("at_home"), weights.same_country).otherwise(gains.other_country)
+    by_hosts = F.when(F.col("kind") == "host", weights.nested_host).otherwise(gains.other_host + gains.nested_host)
+    most = model.intercept + by_clue("name", gains.by_name) + by_clue("host", gains.by_host) + by_country + by_hosts
+    bar = F.greatest("best", F.lit(CREDIBLE_SCORE)) - 10.0**-_SCORE_DIGITS
+    return F.ln(bar / (1 - bar)) - most
+
+
+def _sides(a_records: DataFrame, b_records: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The companies as askers and the organizations as members."""
+    return _searchable(b_records, "company_id", length_slips=(-1, 0, 1)), _searchable(a_records, "org_uuid", (0,))
+
+
+def _propose(found: DataFrame, a_records: DataFrame, b_records: DataFrame) -> DataFrame:
+    """The pairs ``found``, compared. ``by_name`` and ``by_host`` are 1 over the sharers of that clue."""
     rarity = {kind: F.max(F.when(F.col("kind") == kind, 1 / F.col("sharers"))) for kind in ("name", "host")}
     pairs = found.groupBy(F.col("asker").alias("company_id"), F.col("member").alias("org_uuid"))
     return _compare(pairs.agg(*(value.alias(f"by_{kind}") for kind, value in rarity.items())), a_records, b_records)
@@ -179,16 +256,16 @@ def _compare(proposals: DataFrame, a_records: DataFrame, b_records: DataFrame) -
     b_side = conform(b_records, "company_id", b=details)
     pairs = join_required(join_required(proposals, a_side, "org_uuid"), b_side, "company_id")
     common_words = F.size(F.array_intersect("a.words", "b.words"))
-    evidence = [
-        F.col("by_name"),
-        F.col("by_host"),
-        flag(F.col("a.country") == F.col("b.country")),
-        flag(F.col("a.country") != F.col("b.country")),
-        F.array_max(F.transform("b.names", lambda name: _similarity(name, F.get("a.names", 0)))),
-        1 - _similarity(F.col("a.host"), F.col("b.host")),
-        flag(F.contains("a.host", "b.host") | F.contains("b.host", "a.host")),
-        F.try_divide(common_words, F.size("a.words") + F.size("b.words") - common_words),
-    ]
+    evidence = Evidence(
+        by_name=F.col("by_name"),
+        by_host=F.col("by_host"),
+        same_country=flag(F.col("a.country") == F.col("b.country")),
+        other_country=flag(F.col("a.country") != F.col("b.country")),
+        similar_name=F.array_max(F.transform("b.names", lambda name: _similarity(name, F.get("a.names", 0)))),
+        other_host=1 - _similarity(F.col("a.host"), F.col("b.host")),
+        nested_host=flag(F.contains("a.host", "b.host") | F.contains("b.host", "a.host")),
+        common_words=F.try_divide(common_words, F.size("a.words") + F.size("b.words") - common_words),
+    )
     filled = [F.coalesce(entry.cast("double"), F.lit(0.0)) for entry in evidence]
     return conform(pairs, "company_id", "org_uuid", "profile_url", evidence=F.array(*filled))
 
@@ -203,14 +280,11 @@ def _with_verdicts(proposals: DataFrame, links: DataFrame) -> DataFrame:
     return conform(marked, *proposals.columns, label=F.col("right").cast("double"))
 
 
-def _score(proposals: DataFrame, examples: DataFrame) -> DataFrame:
-    """Each proposal's probability of being a link, learnt from the labelled ``examples``."""
+def _fit(examples: DataFrame) -> LinkModel:
+    """The model that the labelled ``examples`` teach. Without both labels, it gives all proposals one score."""
     (share_right,) = examples.agg(F.avg("label")).first()
     if share_right in (None, 0, 1):
-        return conform(proposals, "company_id", "org_uuid", score=F.lit(share_right).cast("double"))
-    features = array_to_vector(F.col("evidence"))
-    proposals, examples = proposals.withColumn("features", features), examples.withColumn("features", features)
-    model = LogisticRegression(regParam=RIDGE_PENALTY, maxIter=MAX_ITERATIONS).fit(examples)
-    # Rounding keeps summation noise from deciding between equally good proposals.
-    score = F.round(vector_to_array(F.col("probability"))[1], 6)
-    return conform(model.transform(proposals), "company_id", "org_uuid", score=score)
+        return LinkModel(inf if share_right else -inf, Evidence(*[0.0] * len(Evidence._fields)))
+    learner = LogisticRegression(regParam=RIDGE_PENALTY, maxIter=MAX_ITERATIONS)
+    fitted = learner.fit(examples.withColumn("features", array_to_vector(F.col("evidence"))))
+    return LinkModel(fitted.intercept, Evidence(*map(float, fitted.coefficients.toArray())))

@@ -5,17 +5,21 @@ from __future__ import annotations
 import math
 from collections import defaultdict
 from pathlib import Path
+from random import Random
 from statistics import mean, median
+from string import ascii_lowercase
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from dealflow.crosscheck import statement
-from dealflow.learning import descriptions, jobs
+from dealflow.learning import descriptions, jobs, links
 from dealflow.learning.blocking import all_candidates, candidates
-from dealflow.learning.links import CREDIBLE_SCORE, _compare, _examples, _score
+from dealflow.learning.links import CREDIBLE_SCORE, _compare, _examples, _fit
 from dealflow.session import concurrently
 from dealflow.sources.schemas import SCHEMAS
+from dealflow.sources.scratch import materialize_all
 from tests.support import RECORDED, assert_same_rows, frame, rows_of, run_sql
 
 
@@ -193,7 +197,7 @@ def test_large_blocks_give_the_links_that_scoring_every_pair_does(spark, sample_
             for row in tables["organizations"]
         ]
         pairs = frame(spark, "company_id bigint, org_uuid string, by_name double, by_host double", pairs)
-        scores.extend(_score(_compare(pairs, a_records, b_records), examples).collect())
+        scores.extend(_fit(examples).score(_compare(pairs, a_records, b_records)).collect())
         return examples
 
     monkeypatch.setattr("dealflow.learning.links._examples", score_every_pair)
@@ -205,6 +209,46 @@ def test_large_blocks_give_the_links_that_scoring_every_pair_does(spark, sample_
     assert_same_rows(links.select("company_id", "org_uuid", "score"), expected)
 
 
+def hosted_records(spark, count):
+    """Made-up records of both sources, a third of them on one host. Some companies are renamed, and some are new."""
+    random, organizations, companies = Random(0), [], []
+
+    def record(key):
+        words = sorted({f"w{int(50_000 ** random.random())}" for _ in range(random.choice([0, *range(5, 25)]))})
+        name = "".join(random.choices(ascii_lowercase, k=random.randint(6, 20)))
+        return [name], "pages.example" if key % 3 == 0 else f"{name}.example", random.choice(["USA", None]), 0, words
+
+    for key in range(count):
+        (name,), *rest = own = record(key)
+        spellings = [[name], [name], [f"x{name[1:-1]}x"], record(key)[0] + [name[::-1]]]
+        organizations.append((f"o{key}", None, *own))
+        companies.append((key, *random.choice([record(key), *((names, *rest) for names in spellings)])))
+    columns = "names array<string>, host string, country string, slogan bigint, words array<string>"
+    a_records = spark.createDataFrame(organizations, f"org_uuid string, profile_url string, {columns}")
+    return materialize_all(a_records, spark.createDataFrame(companies, f"company_id bigint, {columns}"))
+
+
+HOSTED_MODEL = links.LinkModel(-7.0, links.Evidence(2.0, 1.0, 0.5, -0.5, 3.0, -1.0, 1.0, 5.0))
+
+
+@pytest.mark.parametrize("name_weight", [3.0, 6.5, 20.0])
+def test_bounds_skip_no_organization_that_would_win(spark, monkeypatch, name_weight):
+    def best():
+        scores = links._contending_scores(*records, model).filter(F.col("score") >= CREDIBLE_SCORE).collect()
+        return {row.company_id: row for row in sorted(scores, key=lambda row: (row.score, row.org_uuid))}
+
+    records = hosted_records(spark, 600)
+    model = HOSTED_MODEL._replace(weights=HOSTED_MODEL.weights._replace(similar_name=name_weight))
+    bounded = best()
+    monkeypatch.setattr(links, "CROWDED_ABOVE", 10**9)
+    assert bounded == best() and sum(key % 3 == 0 for key in bounded) > 100
+
+
+def test_scored_pairs_grow_with_the_rows_when_a_third_of_them_share_a_host(spark):
+    few, many = (links._contending_scores(*hosted_records(spark, rows), HOSTED_MODEL).count() for rows in (900, 9_000))
+    assert many < 15 * few < 15 * 900
+
+
 def test_a_member_stands_only_for_those_with_equal_inputs(spark):
     clues = "array(struct('host' AS kind, 1L AS block)) AS clues"
     members = spark.range(1_000).selectExpr("id AS key", clues, "least(id, 600) AS inputs")
@@ -212,7 +256,7 @@ def test_a_member_stands_only_for_those_with_equal_inputs(spark):
     assert_same_rows(all_candidates(members.filter("key < 2"), members), expected)
 
 
-def test_a_block_with_a_third_of_the_records_is_split_rather_than_paired_up(spark):
+def test_training_examples_from_a_block_with_a_third_of_the_records_are_its_closest_pairs(spark):
     records = spark.range(1_800).selectExpr(
         "id AS key",
         "array(struct('host' AS kind, if(id < 600, -1, id) AS block)) AS clues",
