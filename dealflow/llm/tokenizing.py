@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import os
 import re
+from collections.abc import Iterable
 from functools import reduce
 from operator import or_
 
@@ -12,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
 from tokenizers.pre_tokenizers import ByteLevel
 
 from dealflow.llm.arrays import cut_buffer, expand_ranges, starts_of
@@ -23,7 +25,13 @@ _PUNCTUATION = ",.;:!?"
 # An added token that no cut between words can fall into.
 _UNCUT_TOKEN = re.compile(rf"(?:(?![{_PUNCTUATION}])[!-~])+")
 
-_WORDS_AT_ONCE = 256
+# A space and Latin or Cyrillic letters, which the tokenizer's own splitting leaves whole.
+_PLAIN_WORD = r"\A [A-Za-zÀ-ÖØ-öø-ɏА-я]+\z"
+
+# In the byte-level alphabet, a token in which a space follows such a letter or the last byte of one.
+_BRIDGING_TOKEN = re.compile("[A-Za-zÃ-ß].?Ġ|^[Ģ-Ń¡-¿]Ġ", re.MULTILINE)
+
+_WORDS_AT_ONCE = 64
 _WORDS_REMEMBERED = 1_000_000
 _OCCURRENCES_AT_ONCE = 1 << 17
 
@@ -51,6 +59,7 @@ class Encoder:
         vocabulary = self._tokenizer.get_vocab()
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
+        self._unsplit = _without_splitting(self._tokenizer, vocabulary) if wordwise else None
         self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -76,17 +85,22 @@ class Encoder:
         wanted = pc.index_in(self._words, words).fill_null(-1).to_numpy()
         entries = np.full(len(words), -1)
         entries[wanted[wanted >= 0]] = np.flatnonzero(wanted >= 0)
-        new = words.filter(entries < 0)
-        entries[entries < 0] = len(self._words) + np.arange(len(new))
-        if len(new):
-            self._remember(new)
+        new = np.flatnonzero(entries < 0)
+        is_plain = np.asarray(pc.match_substring_regex(words.take(new).view(pa.string()), _PLAIN_WORD))
+        for some, unsplit in ((new[is_plain], self._unsplit), (new[~is_plain], None)):
+            if len(some):
+                entries[some] = len(self._words) + np.arange(len(some))
+                self._remember(words.take(some), unsplit)
         return entries
 
-    def _remember(self, words: pa.Array) -> None:
+    def _remember(self, words: pa.Array, unsplit: Tokenizer | None) -> None:
         pieces, texts = [], words.view(pa.string()).to_numpy(zero_copy_only=False).tolist()
         for first in range(0, len(texts), _WORDS_AT_ONCE):
             some = texts[first : first + _WORDS_AT_ONCE]
-            (encoding,) = self._tokenizer.encode_batch_fast([some], is_pretokenized=True, add_special_tokens=False)
+            if unsplit:
+                (encoding,) = unsplit.encode_batch_fast(["".join(some)], add_special_tokens=False)
+            else:
+                (encoding,) = self._tokenizer.encode_batch_fast([some], is_pretokenized=True, add_special_tokens=False)
             pieces.append(np.array(encoding.ids, ID_TYPE))
         ids = np.concatenate(pieces)
         # A byte-level token has one symbol per byte, so a word ends where the tokens have used up its bytes.
@@ -95,6 +109,18 @@ class Encoder:
         self._lengths = np.append(self._lengths, np.diff(ends, prepend=0))
 
 
+def _without_splitting(tokenizer: Tokenizer, vocabulary: Iterable[str]) -> Tokenizer | None:
+    """The same merges without the costly splitting, if that cannot change the ids of a row of plain words."""
+    model, added = tokenizer.model, tokenizer.get_added_tokens_decoder().values()
+    if not isinstance(model, BPE) or model.ignore_merges or model.continuing_subword_prefix or model.end_of_word_suffix:
+        return None
+    if any(token.content.isalpha() for token in added) or _BRIDGING_TOKEN.search("\n".join(vocabulary)):
+        return None
+    unsplit = Tokenizer(model)
+    unsplit.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)
+    return unsplit
+
+
 def _cut_into_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """Cut where a byte-level tokenizer is sure to: between a visible character and a space or line break, after a
     lone line break, and between a letter and punctuation.
@@ -107,7 +133,8 @@ def _cut_into_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     earlier, last, following = data[:-2], data[1:-1], data[2:]
     # Characters of two bytes from U+00C0 on are never white space.
     after_visible = _is_visible(last) | (earlier >= 0xC3) & (earlier <= 0xDF)
-    after_letter = (last | 0x20) - np.uint8(ord("a")) < 26
+    # From U+00C0 to U+00FF, all but the signs of multiplication and division are letters.
+    after_letter = ((last | 0x20) - np.uint8(ord("a")) < 26) | (earlier == 0xC3) & (last | 0x20 != 0xB7)
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[2:-1] = (
         after_visible & _is_among(following, " \n")

@@ -52,7 +52,7 @@ def assert_whole_and_gapless(pieces, texts, ids_of, window):
         position += row.length
 
 
-FRAGMENTS = [*" \n\t\u00a0\u0085\u2003\x1faé字🚀'1!.,×", "  ", "'s", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t\u00a0\u0085\u2003\x1faé字🚀'1!.,×÷àя", " the", " à", "  ", "'s", "<|endoftext|>"]
 
 
 @settings(deadline=None, derandomize=True, database=None, max_examples=300)
