@@ -73,6 +73,7 @@ def full_analysis(
 def recover_outputs(out: OutputFolder) -> None:
     """Finish what a stopped run had committed in ``out``, for readers who open its files by their paths."""
     recover(out)
+    # Opening the snapshot stores is what brings their latest exports up to date.
     Archive(out, DEFAULT_CONFIG)
 
 

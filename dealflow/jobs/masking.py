@@ -10,12 +10,13 @@ from dealflow.config import DEFAULT_CONFIG, StudyConfig
 from dealflow.jobs import releases
 from dealflow.operators.masking import domain_values
 from dealflow.operators.rows import stack_tables
+from dealflow.operators.salting import store_salted
 from dealflow.plans.disclosure import recognition_risk
 from dealflow.plans.study import Study
 from dealflow.session import concurrently
 from dealflow.sources.outputs import OutputFolder
 from dealflow.sources.publication import publication, recover
-from dealflow.sources.scratch import materialize, scratch_scope
+from dealflow.sources.scratch import scratch_scope
 from dealflow.sources.tables import Tables
 
 # Per raw table, the columns that belong to each numbering.
@@ -34,7 +35,7 @@ def masked_fact_export(
 
     Both replace the earlier ones in one commit, so a run that stops never leaves a release that decodes wrongly.
     """
-    fact = materialize(Study.from_tables(spark, data_dir, config).fact())
+    fact = store_salted(Study.from_tables(spark, data_dir, config).fact())
     return releases.publish_release(OutputFolder(spark, out_dir), fact, config)
 
 
@@ -61,7 +62,7 @@ def publish_edition(
     Companies, investors and deals keep the tokens of earlier editions, so that readers can compare them.
     """
     editions = releases.Editions(OutputFolder(spark, out_dir))
-    editions.publish(materialize(Study.from_tables(spark, data_dir, config).fact()), config)
+    editions.publish(store_salted(Study.from_tables(spark, data_dir, config).fact()), config)
     return editions.register()
 
 

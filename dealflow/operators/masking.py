@@ -69,18 +69,20 @@ def mask_ids(df: DataFrame, domains: Domains, tokens: DataFrame, entities: Seque
 
     Few tokens are broadcast. Otherwise ``df`` is shuffled, with a salt, once for each of the ``entities``: the
     groups of columns that describe one thing, such as a company's URL, key and name. Any other column is its own.
+    A table from ``store_salted`` is not stored again.
     """
+    kept = df.drop("_salt").columns
     domain_of = {column: domain for domain, columns in domains.items() for column in columns}
     if is_small(tokens):
-        return _look_up(df, domain_of, F.broadcast(tokens)).select(*df.columns)
-    masked = salted = store_salted(df)
+        return _look_up(df, domain_of, F.broadcast(tokens)).select(*kept)
+    masked = salted = df if "_salt" in df.columns else store_salted(df)
     for columns in (*entities, *([name] for name in domain_of if not any(name in group for group in entities))):
         identity = F.struct(*columns)
         distinct = aggregate_groups(salted.withColumn("_identity", identity), "_identity").select("*", "_identity.*")
         replacements = _look_up(distinct, {name: domain_of[name] for name in columns}, tokens, "_identity")
         rows = masked.withColumns({"_identity": identity, "_next_salt": F.col("_salt")}).drop(*columns)
         masked = join_groups(rows, replacements, "_identity").withColumnRenamed("_next_salt", "_salt")
-    return masked.select(*df.columns)
+    return masked.select(*kept)
 
 
 def unmask_ids(masked: DataFrame, domains: Domains, tokens: DataFrame) -> DataFrame:

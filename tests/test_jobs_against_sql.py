@@ -34,6 +34,7 @@ JOBS_WITH_FIXED_OUTPUT = [
     "overlap_coverage",
     "refresh_extracts",
     "report_manifest",
+    "restored_deals",
     "stage_audit",
     "stream_focus_acquisitions",
     "stream_funding_totals",
@@ -50,6 +51,8 @@ JOBS_WITH_SPREAD_PLANS = [
     "investment_fact",
     "label_backlog",
     "matched_companies",
+    "resolved_b_companies",
+    "restored_deals",
     "round_size_medians",
     "stream_round_shares",
     "topic_companies_a",

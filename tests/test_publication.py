@@ -265,3 +265,9 @@ def test_identities_keep_their_tokens_from_one_edition_to_the_next(spark, out, u
     earlier = Release(Editions(out).release(OLD).masked, Editions(out).release().tokens)
     assert_matches_sql(earlier.restored(), statement("restored_deals"), untidy_dir)
     assert_matches_sql(Editions(out).reports(OLD), statement("full_analysis"), untidy_dir)
+
+
+def test_editions_without_deals_follow_each_other(spark, out, empty_dir):
+    for config in (FIRST, SECOND):
+        assert masking.publish_edition(spark, empty_dir, out_dir=out.root, config=config).collect() == []
+    assert Editions(out).public.dates() == [OLD, NEW]
