@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegralType, StringType, StructField, StructType
 
 from dealflow.sources import files
-from dealflow.sources.csv_records import find_records, has_odd_quotes
+from dealflow.sources.csv_records import END_OF_RECORD, find_records, leaves_field_open
 from dealflow.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
@@ -29,11 +29,17 @@ _DIALECT = {
 # Splitting a file with line breaks inside fields costs a shuffle, so shards stay small enough for one task each.
 ROWS_PER_SHARD = 500_000
 
-# A file of more bytes is shared among tasks, unless its compression can only be undone from the start.
+# A file of more bytes may be shared among tasks, unless its compression can only be undone from the start.
 LARGE_FILE_BYTES = 128 << 20
 _UNSPLITTABLE = r"\.(gz|gzip|deflate|lz4|snappy|zst|zstd)$"
 _MAX_FILES_SIZED = 64
 
+# Finding records line by line takes about this many times the work of reading a file from its start.
+_SPLITTING_COST = 25
+
+# Whatever it costs, no task is left with more of a table than this.
+_MAX_SHARE = 0.25
+
 WRITE_OPTIONS = {**_DIALECT, "maxRecordsPerFile": ROWS_PER_SHARD}
 READ_OPTIONS = {
     **_DIALECT,
@@ -50,7 +56,7 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFr
 
     Only empty fields are null; ``NA`` and ``null`` are text. A header that does not fit the schema, or a
     value that does not fit its type, fails the read instead of turning into nulls. A large file is shared among
-    tasks, even if its fields hold line breaks.
+    tasks. If its fields hold line breaks that is costly, and done only for a file that would hold up the others.
     """
     return _read(spark, path, StructType.fromDDL(schema) if isinstance(schema, str) else schema, READ_OPTIONS)
 
@@ -89,27 +95,43 @@ def _read(spark: SparkSession, path: str, schema: StructType, options: Mapping[s
     uris = whole.inputFiles()
     if len(uris) <= _MAX_FILES_SIZED and all(files.size_of(spark, uri) <= LARGE_FILE_BYTES for uri in uris):
         return whole
-    # Conditions on a file's size and name are applied to the listing, so each scan opens only its own files.
-    is_large = (F.col("_metadata.file_size") > LARGE_FILE_BYTES) & ~F.col("_metadata.file_name").rlike(_UNSPLITTABLE)
+    is_large = _is_larger_than(LARGE_FILE_BYTES)
     # Spark's own splitting needs every line to be a record, and skips those that hold only white space.
-    troublesome = has_odd_quotes(F.col("value")) | F.col("value").rlike(r"\A[\x00-\x20]++\z")
+    troublesome = leaves_field_open(F.col("value")) | F.col("value").rlike(r"\A[\x00-\x20]++\z")
     if spark.read.text(path, lineSep=options.get("lineSep")).filter(is_large & troublesome).isEmpty():
         large = scan(multiLine=False).filter(is_large)
     else:
-        records = find_records(spark.read.text(path, lineSep="\n").filter(is_large), "lineSep" not in options)
+        is_large = _is_larger_than(max(LARGE_FILE_BYTES, _straggler_bytes(whole)))
+        lines = spark.read.text(path, lineSep="\n").filter(is_large)
+        if lines.isEmpty():
+            return whole
+        records = find_records(lines, "lineSep" not in options)
         if records is None:
-            log.warning("%s is not quoted by the rules, so each of its files is read by a single task", path)
+            log.warning("%s cannot be parsed record by record, so each of its files is read by a single task", path)
             return whole
         large = _parse(records, schema, options)
     return whole.filter(~is_large).union(large)
 
 
+def _is_larger_than(size: float) -> Column:
+    """Conditions on a file's size and name are applied to the listing, so each scan opens only its own files."""
+    return (F.col("_metadata.file_size") > size) & ~F.col("_metadata.file_name").rlike(_UNSPLITTABLE)
+
+
+def _straggler_bytes(scan: DataFrame) -> float:
+    """The size from which a file holds up the others. Many equal shards keep a cluster busy as they are."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return files.bytes_scanned(scan) * min(_MAX_SHARE, _SPLITTING_COST / cores)
+
+
 def _parse(records: DataFrame, schema: StructType, options: Mapping[str, object]) -> DataFrame:
     """The stored rows of ``records``, whose headers must name the columns of ``schema``."""
     settings = {name: str(value) for name, value in options.items() if name not in ("header", "lineSep", "multiLine")}
+    # Unless its end is marked, a record that ends in a stray quote is read differently than in a file.
+    record = F.concat("record", F.lit(END_OF_RECORD))
 
     def fields(types: list[str]) -> Column:
-        return F.from_csv("record", ", ".join(f"c{place} {kind}" for place, kind in enumerate(types)), settings)
+        return F.from_csv(record, ", ".join(f"c{place} {kind}" for place, kind in enumerate(types)), settings)
 
     header = fields(["string"] * len(schema))
     names = F.array(*(F.lower(F.coalesce(header[f"c{place}"], F.lit(""))) for place in range(len(schema))))

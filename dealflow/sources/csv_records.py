@@ -1,8 +1,10 @@
 """Finding the records of large CSV files in many tasks, although their fields hold line breaks.
 
-A line begins a record exactly if an even number of quotes precede it in its file. Each block of a file counts its own
-quotes, a prefix sum over the blocks tells which of them begin inside a field, and those hand their first lines to the
-block in which that record began. Only built-in functions are used, and the text is shuffled once.
+A line begins a record unless it begins inside a quoted field. Its task cannot know which, so it reads the line both
+ways. A line then either keeps or flips the state, as the parity of its quotes would, or ends in the same state however
+it began, which a stray quote like that of ``5" disk`` can cause. So the state is the parity of the flips since the last
+such reset. A prefix sum over a file's blocks tells which of them begin inside a field, and those hand their first lines
+to the block in which that record began. Only built-in functions are used, and the text is shuffled once.
 """
 
 from __future__ import annotations
@@ -12,80 +14,116 @@ from pyspark.sql import functions as F
 
 from dealflow.sources.scratch import materialize
 
-# A field by RFC 4180. Spark's parser of single records takes U+FFFF for their end.
-_FIELD = r'(?:"(?:[^"\x{FFFF}]++|"")*+"|[^",\r\x{FFFF}]*+)'
+# The character that Spark's parser of single records takes for their end.
+END_OF_RECORD = "\uffff"
 
+# A quote opens a field only as its first character. Whatever follows the closing quote is text up to the next comma.
+_OPEN_FIELD = r'"(?:[^"]++|"")*+'
+_QUOTED_PART = rf'(?:{_OPEN_FIELD}")?+(?!")'
+_FIELD = rf"{_QUOTED_PART}[^,]*+"
+_FIELD_WITHOUT_BARE_CR = rf"{_QUOTED_PART}[^,\r]*+"
 
-def has_odd_quotes(line: Column) -> Column:
-    return (F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))) % 2 == 1
+
+def leaves_field_open(line: Column) -> Column:
+    """Whether a record that begins with ``line`` goes on in the next one."""
+    return line.contains('"') & line.rlike(rf"\A(?:{_FIELD},)*+{_OPEN_FIELD}\z")
 
 
 def find_records(lines: DataFrame, allow_crlf: bool) -> DataFrame | None:
     """Each ``record`` of the files that were read as text and cut at line feeds, and whether it ``is_header``.
 
-    Parity misleads if a quote stands anywhere but around a field or doubled within it. Files with such a line, or
-    with an empty first one, give ``None``.
+    Spark's parser of single records would stop at U+FFFF, or at a carriage return outside quotes. Files with either,
+    or with an empty first line, give ``None``.
     """
     stored = materialize(_describe(lines, allow_crlf))
     blocks = materialize(_blocks(stored))
-    belongs_before = F.col("opens_inside") & (F.isnull("first_odd") | (F.col("line_no") <= F.col("first_odd")))
-    owner = F.when(belongs_before, F.col("previous_owner")).otherwise(F.col("block"))
-    owned = stored.join(blocks, ["file", "block"]).withColumn("owner", owner)
-
-    in_order = Window.partitionBy("file", "owner").orderBy("block", "line_no")
-    placed = owned.withColumns({"inside": _odd_before("quotes", in_order), "is_header": _is_first_line()})
-    fits = F.when(F.col("inside"), F.col("fits_inside")).otherwise(F.col("fits_outside"))
-    if not placed.filter(~fits | (F.col("is_header") & F.col("is_blank"))).isEmpty():
+    belongs_before = F.col("opens_inside") & (F.isnull("first_close") | (F.col("line_no") <= F.col("first_close")))
+    owner = F.when(belongs_before, F.col("previous_owner")).otherwise(F.col("first_line"))
+    owned = stored.join(blocks, ["file", "block"]).withColumns({"owner": owner, "is_header": _is_first_line()})
+    # The scan shared the blocks out evenly. A hash would give some tasks several of them and others none.
+    tasks = blocks.agg(F.max(_task_of("first_line"))).first()[0] + 1
+    dealt = owned.withColumn("task", _task_of("owner")).repartitionById(tasks, "task")
+    in_order = Window.partitionBy("task", "owner").orderBy("block", "line_no")
+    placed = _with_state(dealt, "inside", in_order)
+
+    def all_fit(rows: DataFrame, fits: Column) -> bool:
+        return rows.filter(~fits | (F.col("is_header") & F.col("is_blank"))).count() == 0
+
+    # Mostly every line is valid either way, which can be seen without sorting.
+    inside, outside = F.col("fits_inside"), F.col("fits_outside")
+    if not (all_fit(owned, inside & outside) or all_fit(placed, F.when(F.col("inside"), inside).otherwise(outside))):
         return None
 
     numbered = placed.withColumn("record_no", F.count_if(~F.col("inside")).over(in_order))
     # Where a file's lines end in CR LF, Spark takes the pair for a plain line feed within fields too.
     line = F.when(F.col("uses_crlf"), F.regexp_replace("line", r"\r\z", "")).otherwise(F.col("line")).alias("line")
     parts = F.sort_array(F.collect_list(F.struct("block", "line_no", line)))["line"]
-    records = numbered.filter(F.col("inside") | ~F.col("is_blank")).groupBy("file", "owner", "record_no")
+    records = numbered.filter(F.col("inside") | ~F.col("is_blank")).groupBy("record_no", "task", "owner")
     return records.agg(F.array_join(parts, "\n").alias("record"), F.bool_or("is_header").alias("is_header"))
 
 
 def _describe(lines: DataFrame, allow_crlf: bool) -> DataFrame:
-    """Each line with its place, the parity of its ``quotes``, and whether it is valid from outside and inside one."""
-    line, odd = F.col("value"), F.col("quotes") == 1
-    whole_record = rf"\A{_FIELD}(?:,{_FIELD})*+" + r"\r?" * allow_crlf + r"\z"
+    """Each line with its place, what it does to the state, and whether it is valid from outside and inside a field."""
+    line, opens, stays_open = F.col("value"), F.col("opens"), F.col("stays_open")
+    whole_record = rf"\A{_FIELD_WITHOUT_BARE_CR}(?:,{_FIELD_WITHOUT_BARE_CR})*+" + r"\r?" * allow_crlf + r"\z"
 
     def fits(opening: str, ends_inside: Column) -> Column:
-        return F.concat(F.lit(opening), line, F.when(ends_inside, '"').otherwise("")).rlike(whole_record)
+        completed = F.concat(F.lit(opening), line, F.when(ends_inside, '"').otherwise(""))
+        return ~line.contains(END_OF_RECORD) & (~line.contains("\r") | completed.rlike(whole_record))
 
-    return lines.withColumn("quotes", has_odd_quotes(line).cast("int")).select(
+    readings = {"opens": leaves_field_open(line), "stays_open": leaves_field_open(F.concat(F.lit('"'), line))}
+    return lines.withColumns(readings).select(
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("line_no"),
         line.alias("line"),
         line.isin("", "\r").alias("is_blank"),
         line.endswith("\r").alias("ends_in_cr"),
-        "quotes",
-        fits("", odd).alias("fits_outside"),
-        fits('"', ~odd).alias("fits_inside"),
+        opens.cast("int").alias("flips"),
+        (opens == stays_open).alias("resets"),
+        (~stays_open).alias("closes"),
+        fits("", opens).alias("fits_outside"),
+        fits('"', stays_open).alias("fits_inside"),
     )
 
 
 def _blocks(lines: DataFrame) -> DataFrame:
-    """Per block whether it ``opens_inside`` a field, and the last block before it in which a record begins."""
-    totals = lines.groupBy("file", "block").agg(
-        F.sum("quotes").alias("block_quotes"),
-        F.min("line_no").alias("first_line"),
-        F.max("line_no").alias("last_line"),
-        F.min(F.when(F.col("quotes") == 1, F.col("line_no"))).alias("first_odd"),
-        F.min_by("ends_in_cr", "line_no").alias("uses_crlf"),
+    """Per block whether it ``opens_inside`` a field, and the last block before it in which a record begins.
+
+    That block goes by the number of its first line, which no line of another file shares.
+    """
+    block, line_no = ["file", "block"], F.col("line_no")
+    resets = lines.filter("resets").groupBy(*block).agg(F.max(line_no).alias("last_reset"))
+    totals = lines.join(resets, block, "left").groupBy(*block).agg(
+        F.sum(F.when(line_no < F.col("last_reset"), 0).otherwise(F.col("flips"))).alias("flips"),
+        F.bool_or("resets").alias("resets"),
+        F.min(line_no).alias("first_line"),
+        F.max(line_no).alias("last_line"),
+        F.min(F.when(F.col("closes"), line_no)).alias("first_close"),
+        F.min_by("ends_in_cr", line_no).alias("uses_crlf"),
     )
     in_order = Window.partitionBy("file").orderBy("block")
-    begins_record = ~F.col("opens_inside") | (F.col("first_odd") < F.col("last_line"))
-    previous = F.max(F.when(begins_record, F.col("block"))).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    opened = totals.withColumn("opens_inside", _odd_before("block_quotes", in_order))
+    begins_record = ~F.col("opens_inside") | (F.col("first_close") < F.col("last_line"))
+    previous = F.max(F.when(begins_record, F.col("first_line"))).over(_earlier(in_order))
+    opened = _with_state(totals, "opens_inside", in_order)
     return opened.withColumns({"previous_owner": previous, "uses_crlf": F.first("uses_crlf").over(in_order)})
 
 
-def _odd_before(quotes: str, in_order: WindowSpec) -> Column:
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return (F.sum(quotes).over(so_far) - F.col(quotes)) % 2 == 1
+def _with_state(steps: DataFrame, name: str, in_order: WindowSpec) -> DataFrame:
+    """Trade the ``flips`` and ``resets`` of lines or blocks for whether each of them begins inside a field."""
+    before = F.col("flips_before")
+    counted = steps.withColumn("flips_before", F.coalesce(F.sum("flips").over(_earlier(in_order)), F.lit(0)))
+    forgotten = F.coalesce(F.max(F.when(F.col("resets"), before)).over(_earlier(in_order)), F.lit(0))
+    return counted.withColumn(name, (before - forgotten) % 2 == 1).drop("flips", "resets", "flips_before")
+
+
+def _task_of(line_no: str) -> Column:
+    """The task that read a line, which is in the upper 31 bits of its number."""
+    return F.shiftright(line_no, 33).cast("int")
+
+
+def _earlier(in_order: WindowSpec) -> WindowSpec:
+    return in_order.rowsBetween(Window.unboundedPreceding, -1)
 
 
 def _is_first_line() -> Column:

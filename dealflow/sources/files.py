@@ -5,7 +5,7 @@ from __future__ import annotations
 from urllib.parse import unquote
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
@@ -71,6 +71,11 @@ def size_of(spark: SparkSession, uri: str) -> int:
     return file_system.getFileStatus(location).getLen()
 
 
+def bytes_scanned(scan: DataFrame) -> int:
+    """The bytes of all files behind a plain ``scan``, from the listing that Spark has already made."""
+    return int(str(scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def parquet_rows(spark: SparkSession, uri: str) -> int:
     """The rows of a Parquet file, from its footer."""
     _, location = _locate(spark, unquote(uri))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import csv
 import gzip
+from functools import partial
 from itertools import product
 from pathlib import Path
 from random import Random
@@ -85,14 +86,52 @@ def test_large_small_and_compressed_files_make_one_table(spark, tmp_path, in_blo
     assert_same_rows(in_blocks(lambda: read_csv(spark, str(tmp_path), NOTES))[0], rows)
 
 
+def test_of_many_large_shards_only_one_that_would_hold_up_the_rest_is_split(spark, tmp_path, in_blocks, monkeypatch):
+    rows = [(number, f"first\nsecond {number}", None) for number in range(3_000)]
+    for shard in range(10):
+        write_notes(tmp_path / f"{shard}.csv", rows[shard:1_000:10])
+    monkeypatch.setattr(csv_files, "LARGE_FILE_BYTES", 1_000)
+    assert "FileScan parquet" not in planned(read_csv(spark, str(tmp_path), NOTES))
+
+    write_notes(tmp_path / "giant.csv", rows[1_000:])
+    found, largest_share = in_blocks(lambda: read_csv(spark, str(tmp_path), NOTES))
+    assert largest_share < 0.35
+    assert_same_rows(found, rows)
+
+
 def test_a_value_of_only_white_space_is_a_row(spark, tmp_path, in_blocks):
     rows = [(" " if number % 7 == 0 else f"note {number}",) for number in range(400)]
     path = write_notes(tmp_path / "notes.csv", rows, header=["note"])
     assert_same_rows(in_blocks(lambda: read_csv(spark, path, "note string"))[0], read_csv(spark, path, "note string"))
 
 
-@pytest.mark.parametrize("line", ['1,a 5" disk,x', "1,￿,x"])
-def test_a_file_that_parity_would_misread_is_left_to_one_task(spark, tmp_path, in_blocks, caplog, line):
+@pytest.mark.parametrize("ending", ["\n", "\r\n"])
+def test_stray_quotes_mean_what_they_mean_to_one_task(spark, tmp_path, in_blocks, ending):
+    random = Random(1)
+
+    def field():
+        quoted = "".join(random.choices(['""', ",", ending, " ", "x"], k=random.randint(0, 5)))
+        stray = random.choice(" x5") + "".join(random.choices('" x', k=random.randint(0, 4)))
+        return random.choice([f'"{quoted}"', f'"{quoted}"{stray}', stray, ""])
+
+    path = tmp_path / "notes.csv"
+    lines = ["number,note,remark", *(f"{number},{field()},{field()}" for number in range(3_000))]
+    path.write_bytes(ending.join(lines).encode())
+    read = partial(read_csv if ending == "\n" else import_csv, spark, str(path), NOTES)
+    found, largest_share = in_blocks(read)
+    assert largest_share < 0.35 and sorted(row[0] for row in found) == list(range(3_000))
+    assert_same_rows(found, read())
+
+
+def test_stray_quotes_that_even_out_every_line_do_not_hide_a_line_break(spark, tmp_path, in_blocks):
+    path = tmp_path / "sizes.csv"
+    path.write_text("a,b,c\n" + '5" disk,"one\ntwo",3" disk\n' * 400)
+    found, largest_share = in_blocks(lambda: read_csv(spark, str(path), "a string, b string, c string"))
+    assert largest_share < 1 and found == [('5" disk', "one\ntwo", '3" disk')] * 400
+
+
+@pytest.mark.parametrize("line", ["1,a\rb,x", "1,\uffff,x"])
+def test_a_file_whose_records_cannot_be_parsed_alone_is_left_to_one_task(spark, tmp_path, in_blocks, caplog, line):
     path = tmp_path / "notes.csv"
     path.write_text(f"number,note,remark\n{line}\n" + '2,"two\nlines",y\n' * 300, "utf-8")
     found, largest_share = in_blocks(lambda: read_csv(spark, str(path), NOTES))
@@ -115,9 +154,10 @@ def test_a_wrong_header_or_record_fails_the_read(spark, tmp_path, in_blocks, hea
 
 
 def test_the_text_is_shuffled_once_and_never_reaches_python(spark, tmp_path):
-    path = write_notes(tmp_path / "notes.csv", [(1, "a\nb", "c")])
-    plan = planned(find_records(spark.read.text(path, lineSep="\n"), allow_crlf=False))
-    assert plan.count("Exchange hashpartitioning") == 1 and "Python" not in plan and "SinglePartition" not in plan
+    path = write_notes(tmp_path / "notes.csv", [(1, "a\nb", "c")] * 1_000)
+    with settings(spark, SMALL_BLOCKS):
+        plan = planned(find_records(spark.read.text(path, lineSep="\n"), allow_crlf=False))
+    assert plan.count(" Exchange ") == 1 and "Python" not in plan and "SinglePartition" not in plan
 
 
 def test_the_sample_organizations_survive_one_large_file(spark, out, sample_dir, monkeypatch):
