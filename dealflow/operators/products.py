@@ -7,6 +7,8 @@ grid and is copied across it, so every pair meets in exactly one tile.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
 from math import ceil
 
 from pyspark.sql import DataFrame
@@ -32,18 +34,39 @@ def attach_product(
 
     Say ``crowded`` if some key may make more rows than one task should. The keys that do are then joined in tiles.
     """
+    join = partial(enrich, salt_nulls_by=salt_nulls_by)
+    return _in_tiles(*_numbered(df, many), on, join) if crowded else join(df, many, *on)
+
+
+def join_product(left: DataFrame, right: DataFrame, *on: str, crowded: bool) -> DataFrame:
+    """``attach_product`` as an inner join."""
+    return _in_tiles(*_numbered(left, right), on, join_required) if crowded else join_required(left, right, *on)
+
+
+def align_sources(left: DataFrame, right: DataFrame, *on: str, crowded: bool) -> DataFrame:
+    """``attach_product`` as a full outer join, of which Spark could not even split a key that is hot on one side."""
     if not crowded:
-        return enrich(df, many, *on, salt_nulls_by=salt_nulls_by)
-    # Numbers tell even copies of a row apart. They are stored, so that a retried task deals its rows out alike.
-    left, right = materialize_all(*(side.withColumn("_row", F.monotonically_increasing_id()) for side in (df, many)))
+        return left.join(right, list(on), "full")
+    left, right = _numbered(left, right)
+    return stack_tables(_in_tiles(left, right, on, enrich), exclude_members(right.drop("_row"), left, *on))
+
+
+def _numbered(*sides: DataFrame) -> list[DataFrame]:
+    """Numbers tell even copies of a row apart. They are stored, so that a retried task deals its rows out alike."""
+    return materialize_all(*(side.withColumn("_row", F.monotonically_increasing_id()) for side in sides))
+
+
+def _in_tiles(left: DataFrame, right: DataFrame, on: tuple[str, ...], join: Callable[..., DataFrame]) -> DataFrame:
+    """All pairs of the crowded keys, made in tiles, and what ``join`` makes of the rows of all other keys."""
+    spark = left.sparkSession
     keys = materialize(_crowded_keys(left, right, on))
     pairs = keys.agg(F.sum("_pairs")).first()[0]
     sides = [side.drop("_row") for side in (left, right)]
     if pairs is None:
-        return enrich(*sides, *on, salt_nulls_by=salt_nulls_by)
+        return join(*sides, *on)
 
-    partitions = shuffle_partitions(df.sparkSession)
-    tasks = min(max(ceil(pairs / group_limit(df.sparkSession)), partitions), _MAX_TASKS_PER_PARTITION * partitions)
+    partitions = shuffle_partitions(spark)
+    tasks = min(max(ceil(pairs / group_limit(spark)), partitions), _MAX_TASKS_PER_PARTITION * partitions)
     grids = _grids(keys, pairs / (tasks * _TILES_PER_TASK)).select(*on, "_lines", "_columns")
     tile = [*on, "_line", "_column"]
 
@@ -54,8 +77,7 @@ def attach_product(
         return copies.drop("_row", "_lines", "_columns").repartition(tasks, *tile).hint("merge")
 
     tiled = dealt(left, "_line", "_column").join(dealt(right, "_column", "_line"), tile).drop("_line", "_column")
-    rest = enrich(*(exclude_members(side, keys, *on) for side in sides), *on, salt_nulls_by=salt_nulls_by)
-    return stack_tables(rest, tiled)
+    return stack_tables(join(*(exclude_members(side, keys, *on) for side in sides), *on), tiled)
 
 
 def _crowded_keys(left: DataFrame, right: DataFrame, on: tuple[str, ...]) -> DataFrame:

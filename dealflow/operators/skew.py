@@ -25,6 +25,9 @@ _ROWS_SEEN_AT_LIMIT = 1_000
 # The largest groups of several tables seldom meet in one key, so their product may exceed the limit by this factor.
 _PRODUCT_ALLOWANCE = 10
 
+# Up to this many matches a row, splitting a join by its input bounds the rows that a task makes well enough.
+_MAX_FAN_OUT = 32
+
 _hot_keys: WeakKeyDictionary[DataFrame, dict[tuple[str, ...], bool]] = WeakKeyDictionary()
 _largest_keys: WeakKeyDictionary[DataFrame, dict[str, int]] = WeakKeyDictionary()
 
@@ -80,6 +83,15 @@ def may_multiply(*keys: tuple[DataFrame, str]) -> bool:
 
     Small tables can do that too, so all are counted, in one job. A count is kept for as long as its table is.
     """
+    return prod(_largest_counts(keys)) > group_limit(keys[0][0].sparkSession)
+
+
+def fans_out(lookup: DataFrame, key: str) -> bool:
+    """Whether a row can find very many matches in the stored ``lookup``, whatever the much larger other side holds."""
+    return _largest_counts([(lookup, key)])[0] > min(_MAX_FAN_OUT, group_limit(lookup.sparkSession))
+
+
+def _largest_counts(keys: Sequence[tuple[DataFrame, str]]) -> list[int]:
     unknown = list(dict.fromkeys(pair for pair in keys if pair[1] not in _largest_keys.setdefault(pair[0], {})))
     if unknown:
         hashed = (
@@ -90,7 +102,7 @@ def may_multiply(*keys: tuple[DataFrame, str]) -> bool:
         largest = dict(sizes.groupBy("place").max("count").collect())
         for place, (table, key) in enumerate(unknown):
             _largest_keys[table][key] = largest.get(place, 1)
-    return prod(_largest_keys[table][key] for table, key in keys) > group_limit(keys[0][0].sparkSession)
+    return [_largest_keys[table][key] for table, key in keys]
 
 
 def _largest_group(df: DataFrame, keys: Sequence[str], sampled: bool) -> DataFrame:

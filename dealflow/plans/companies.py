@@ -11,9 +11,10 @@ from dealflow.config import StudyConfig
 from dealflow.functions.flags import flag
 from dealflow.functions.keys import null_salt
 from dealflow.functions.text import full_description, matches_topic
-from dealflow.operators.joins import align_sources, attach_all, enrich, exclude_members, keep_members, mark_members
+from dealflow.operators.joins import enrich, exclude_members, keep_members, mark_members
+from dealflow.operators.products import align_sources, attach_product
 from dealflow.operators.rows import conform, stack_tables, tag
-from dealflow.operators.skew import has_hot_key
+from dealflow.operators.skew import may_multiply
 from dealflow.plans.linking import resolve_ids, resolve_urls, with_b_identifiers
 from dealflow.sources.scratch import materialize_all
 from dealflow.sources.tables import Tables
@@ -102,13 +103,11 @@ def matched_companies(tables: Tables, config: StudyConfig) -> DataFrame:
     A company that only one source finds on topic gets the other source's details from its full table.
     """
     organizations, b_companies = tables["organizations"], tables["b_companies"]
-    hot = (
-        has_hot_key(organizations, "profile_url")
-        or has_hot_key(tables["crosswalk"], "profile_url")
-        or has_hot_key(b_companies, "registry_id")
-    )
+    # A URL's links multiply its rows twice on source A's side, by company and by registry entry, and once on B's.
+    links = [(tables["crosswalk"], "profile_url")] * 3
+    crowded = may_multiply((organizations, "profile_url"), *links, (b_companies, "registry_id"))
     sides = _master_side_a(tables, config), _master_side_b(tables, config)
-    paired = align_sources(*sides, "profile_url", "salt", hot=hot).withColumns(
+    paired = align_sources(*sides, "profile_url", "salt", crowded=crowded).withColumns(
         {
             "pair": F.hash("org_uuid", "b_company_id"),
             "unpaired_url": F.when(F.isnull("in_a"), F.col("profile_url")),
@@ -119,7 +118,7 @@ def matched_companies(tables: Tables, config: StudyConfig) -> DataFrame:
     described = described_a(organizations.dropna(subset=["long_description"]))
     profiles = conform(described, unpaired_url="profile_url", profile=F.struct(*A_DETAILS))
     with_b = enrich(paired, linked, "a_company_id", salt_nulls_by="pair")
-    filled = attach_all(with_b, profiles, "unpaired_url", hot=hot, salt_nulls_by="pair").withColumns(
+    filled = attach_product(with_b, profiles, "unpaired_url", crowded=crowded, salt_nulls_by="pair").withColumns(
         {name: F.coalesce(name, f"profile.{name}") for name in A_DETAILS}
         | {name: F.coalesce(f"linked.{name}", name) for name in B_DETAILS}
     )
@@ -196,7 +195,7 @@ def label_backlog(unlabelled: DataFrame, companies_a: DataFrame, companies_b: Da
     )
     sides = materialize_all(*(keep_members(side, unlabelled, "profile_url").distinct() for side in texts))
     return conform(
-        align_sources(*sides, "profile_url", hot=any(has_hot_key(side, "profile_url") for side in sides)),
+        align_sources(*sides, "profile_url", crowded=may_multiply(*((side, "profile_url") for side in sides))),
         company_url="profile_url",
         description="description",
         b_description=F.coalesce("b_description", "copied"),

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from dealflow.config import StudyConfig
 from dealflow.functions.keys import composite_key, placeholder_id
-from dealflow.operators.joins import attach_all, enrich, join_required, join_salted
+from dealflow.operators.joins import enrich, join_required, join_salted
+from dealflow.operators.products import attach_product, join_product
 from dealflow.operators.ranking import number_rows
 from dealflow.operators.rows import conform, stack_tables
-from dealflow.operators.skew import has_hot_key, has_hot_product
+from dealflow.operators.skew import fans_out, has_hot_product
 from dealflow.plans.companies import is_private, never_listed
 from dealflow.plans.linking import valid_links
 from dealflow.plans.parties import Parties
@@ -192,9 +193,9 @@ def venture_deals_b(tables: Tables, config: StudyConfig) -> DataFrame:
     company = ["company_id", "registry_id", "company_name", "nation_code"]
     private = conform(tables["b_companies"].filter(is_private()), *company, target="company_id")
     urls = valid_links(tables["crosswalk"], "company_id", "profile_url")
-    hot = has_hot_key(tables["crosswalk"], "company_id")
-    targets = attach_all(private, urls, "company_id", hot=hot)
-    rounds = attach_all(accounts, targets, "target", hot=hot).drop("target").distinct()
+    crowded = fans_out(tables["crosswalk"], "company_id")
+    targets = attach_product(private, urls, "company_id", crowded=crowded)
+    rounds = attach_product(accounts, targets, "target", crowded=crowded).drop("target").distinct()
     return join_required(rounds, details.select(*round_key, *firm).distinct(), *round_key).select(
         composite_key(*round_key, "firm_id", separator="_").alias("deal_key"),
         *round_key,
@@ -224,4 +225,5 @@ def acquisitions_b(tables: Tables, config: StudyConfig) -> DataFrame:
         F.col("target_registry_id").alias("registry_id"),
     ).distinct()
     registry = tables["b_companies"].select("registry_id", "company_id")
-    return join_required(purchases, registry, "registry_id").select(*purchases.columns, "company_id")
+    crowded = fans_out(tables["b_companies"], "registry_id")
+    return join_product(purchases, registry, "registry_id", crowded=crowded).select(*purchases.columns, "company_id")

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from dealflow.operators.joins import attach_all, enrich
+from dealflow.operators.joins import enrich
 from dealflow.operators.products import attach_product
 from dealflow.operators.rows import conform
-from dealflow.operators.skew import has_hot_key, may_multiply
+from dealflow.operators.skew import fans_out, may_multiply
 from dealflow.plans.linking import company_links
 from dealflow.session import shared_step
 from dealflow.sources.scratch import materialize
@@ -24,11 +24,6 @@ class Parties:
         self._tables = tables
         self._stored = stored
 
-    @shared_step
-    def has_hot_target(self) -> bool:
-        """Whether some target has more links than one task should handle."""
-        return has_hot_key(self._tables["crosswalk"], "profile_url")
-
     @shared_step
     def targets(self) -> DataFrame:
         """Per ``org_uuid`` its URL, province and status, once per link to source B with B's country."""
@@ -49,7 +44,7 @@ class Parties:
     def with_target(self, deals: DataFrame) -> DataFrame:
         """Add the target's details, except those that ``deals`` record themselves."""
         details = self.targets.drop(*(name for name in deals.columns if name != "org_uuid"))
-        return attach_all(deals, details, "org_uuid", hot=self.has_hot_target)
+        return attach_product(deals, details, "org_uuid", crowded=fans_out(self._tables["crosswalk"], "profile_url"))
 
 
 def investor_profiles(organizations: DataFrame) -> DataFrame:

@@ -9,11 +9,12 @@ from dealflow.config import PURCHASE, VENTURE, StudyConfig
 from dealflow.functions.geography import recode, target_region
 from dealflow.functions.keys import composite_key
 from dealflow.functions.measures import DOLLARS_PER_MILLION, difference, exact_total, gap_band, to_millions, total
-from dealflow.operators.joins import align_sources, join_required, keep_members
+from dealflow.operators.joins import join_required, keep_members
 from dealflow.operators.medians import exact_medians
 from dealflow.operators.pivots import tabulate
+from dealflow.operators.products import align_sources
 from dealflow.operators.rows import conform, count_copies, label_rows, side_by_side, stack_tables, tag
-from dealflow.operators.skew import has_hot_key
+from dealflow.operators.skew import may_multiply
 from dealflow.sources.scratch import materialize
 
 OVERLAP_COLUMNS = (
@@ -137,7 +138,7 @@ def reconcile_totals(overlap: DataFrame) -> DataFrame:
         return own.withColumnsRenamed({name: f"{source.lower()}_{name}" for name in ("company_id", "total")})
 
     return (
-        align_sources(side("A"), side("B"), *company_year, hot=has_hot_key(totals, *company_year))
+        align_sources(side("A"), side("B"), *company_year, crowded=may_multiply(*[(totals, "profile_url")] * 2))
         .filter(F.greatest("a_total", "b_total") > 0)
         .select(*company_year, "a_company_id", "b_company_id", "a_total", "b_total")
     )

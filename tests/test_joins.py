@@ -5,7 +5,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from dealflow.operators import joins
+from dealflow.operators import joins, products
 from dealflow.operators.skew import GROUP_LIMIT_SETTING, has_hot_group, has_hot_key
 from dealflow.session import apply_job_settings
 from tests.support import assert_same_rows, final_plan, frame, settings
@@ -14,6 +14,7 @@ LEFT = [("x", 1), ("y", 2), (None, 3)]
 RIGHT = [*(("x", number) for number in range(6)), ("z", 8), (None, 9)]
 MATCHED = [("x", 1, number) for number in range(6)]
 LEFT_ONLY = [("y", 2, None), (None, 3, None)]
+RIGHT_ONLY = [("z", None, 8), (None, None, 9)]
 
 
 @pytest.fixture
@@ -27,15 +28,12 @@ def test_a_null_among_the_members_matches_nobody(sides):
     assert_same_rows(joins.mark_members(*sides, "key", name="found"), [(*row, row[0] == "x") for row in LEFT])
 
 
-@pytest.mark.parametrize("hot", [False, True])
-def test_attach_all_keeps_unmatched_rows(sides, hot):
-    assert_same_rows(joins.attach_all(*sides, "key", hot=hot), MATCHED + LEFT_ONLY)
-
-
-@pytest.mark.parametrize("hot", [False, True])
-def test_align_sources_keeps_both_sides(sides, hot):
-    right_only = [("z", None, 8), (None, None, 9)]
-    assert_same_rows(joins.align_sources(*sides, "key", hot=hot), MATCHED + LEFT_ONLY + right_only)
+@pytest.mark.usefixtures("either_plan")
+@pytest.mark.parametrize("crowded", [False, True])
+def test_each_kind_of_join_keeps_its_unmatched_rows(sides, crowded):
+    assert_same_rows(products.join_product(*sides, "key", crowded=crowded), MATCHED)
+    assert_same_rows(products.attach_product(*sides, "key", crowded=crowded), MATCHED + LEFT_ONLY)
+    assert_same_rows(products.align_sources(*sides, "key", crowded=crowded), MATCHED + LEFT_ONLY + RIGHT_ONLY)
 
 
 @pytest.fixture
@@ -61,8 +59,6 @@ SKEWED_JOINS = {
     "enrich": lambda df: joins.enrich(df, key_counts(df), "key"),
     "enrich_then_distinct": lambda df: joins.enrich(df, key_counts(df), "key").distinct(),
     "join_required": lambda df: joins.join_required(key_counts(df), df, "key"),
-    "attach_all": lambda df: joins.attach_all(key_counts(df), df, "key", hot=True),
-    "align_sources": lambda df: joins.align_sources(key_counts(df), df, "key", hot=True),
     "keep_members": lambda df: joins.keep_members(df, df, "key"),
 }
 
@@ -72,6 +68,12 @@ def test_a_hot_key_is_split_over_several_tasks(skewed, join):
     assert "skew=true" in final_plan(SKEWED_JOINS[join](skewed))
 
 
+@pytest.mark.parametrize("join", [products.attach_product, products.align_sources])
+def test_a_hot_key_on_the_side_that_spark_cannot_split_is_spread_too(skewed, join):
+    found = join(key_counts(skewed), skewed, "key", crowded=True).select("key", F.spark_partition_id()).collect()
+    assert len(found) == 30_000 and max(Counter(task for key, task in found if key == 0).values()) < 1_000
+
+
 def test_a_hot_group_gets_its_aggregates_in_several_tasks_even_without_adaptive_execution(spark, skewed):
     plain = {"spark.sql.adaptive.enabled": False, "spark.sql.autoBroadcastJoinThreshold": "20k"}
     with settings(spark, {**plain, GROUP_LIMIT_SETTING: 500}):

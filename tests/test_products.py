@@ -3,16 +3,21 @@
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from datetime import date
 from random import Random
 
 import pytest
 from pyspark.sql import functions as F
 
+from dealflow import DEFAULT_CONFIG
 from dealflow.crosscheck import statement
-from dealflow.jobs import companies, reconciliation, steps
+from dealflow.jobs import companies, deals, reconciliation, steps
 from dealflow.operators import joins
-from dealflow.operators.products import attach_product
-from dealflow.operators.skew import GROUP_LIMIT_SETTING, may_multiply
+from dealflow.operators.products import align_sources, attach_product, join_product
+from dealflow.operators.skew import GROUP_LIMIT_SETTING, fans_out, may_multiply
+from dealflow.plans.deals import venture_rounds
+from dealflow.plans.reconciliation import reconcile_totals
+from dealflow.sources.tables import Tables
 from tests.support import assert_matches_sql, assert_same_rows, frame, planned, settings
 
 LINKING_JOBS = [
@@ -34,6 +39,13 @@ def company(number, registry):
     return {"company_id": number, "registry_id": registry, **texts}
 
 
+def assert_spread(made, rows, *key):
+    """``made`` has so many ``rows``, all with different keys, and no task makes a tenth of them."""
+    sizes = [size for _, size in made.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == rows == made.select(*key).distinct().count()
+    assert max(sizes) < rows / 10
+
+
 def test_tiles_give_every_pair_once_and_keep_unmatched_rows(spark):
     # Per key, the rows on the left and on the right.
     sizes = {"square": (30, 30), "tall": (90, 1), "wide": (1, 90), "small": (2, 3), "l": (70, 0), "r": (0, 70)}
@@ -43,13 +55,18 @@ def test_tiles_give_every_pair_once_and_keep_unmatched_rows(spark):
     sides = frame(spark, "key string, a int", left), frame(spark, "key string, b int", right)
     with settings(spark, {GROUP_LIMIT_SETTING: 50}):
         found = attach_product(*sides, "key", crowded=True, salt_nulls_by="a")
-        assert_same_rows(found, [(key, a, b) for key, a in left for b in matches[key]])
+        attached = [(key, a, b) for key, a in left for b in matches[key]]
+        assert_same_rows(found, attached)
+        assert_same_rows(join_product(*sides, "key", crowded=True), [row for row in attached if row[2] is not None])
+        right_only = [(key, None, b) for key, b in right if key in ("r", None)]
+        assert_same_rows(align_sources(*sides, "key", crowded=True), attached + right_only)
 
 
 def test_small_tables_can_multiply_but_null_keys_cannot(spark):
     table = spark.range(400).selectExpr("id", "1 AS same", "nullif(1, 1) AS missing")
     assert may_multiply((table, "same"), (table, "same"))
     assert not may_multiply((table, "same"), (table, "id"), (table, "missing"))
+    assert fans_out(table, "same") and not fans_out(table, "id") and not fans_out(table, "missing")
 
 
 @pytest.mark.parametrize("job", LINKING_JOBS[:4])
@@ -69,6 +86,48 @@ def test_two_thousand_organizations_and_links_on_one_url(spark, deliver, job):
     assert max(rows) < len(pairs) / 10
 
 
+def test_the_master_list_pairs_a_crowded_url_in_many_tasks(spark, deliver):
+    numbers = range(50)
+    data_dir = deliver(
+        organizations=[organization(n, "shared") for n in numbers],
+        b_companies=[company(n, n) for n in numbers],
+        crosswalk=[("shared", n, n) for n in numbers],
+    )
+    # The pairs are stored on the way. Reading each file in a task of its own shows which task had made them.
+    with settings(spark, {GROUP_LIMIT_SETTING: 4_000, "spark.sql.files.openCostInBytes": "1g"}):
+        assert_spread(companies.matched_companies(spark, data_dir), 50**3, "org_uuid", "a_company_id", "b_company_id")
+
+
+def test_many_rounds_meet_the_many_links_of_their_target_in_many_tasks(spark, deliver):
+    data_dir = deliver(
+        organizations=[organization(0, "shared")],
+        funding_rounds=[{"round_uuid": f"r{n}", "org_uuid": "o0", "investment_type": "seed"} for n in range(400)],
+        crosswalk=[("shared", n, n) for n in range(400)],
+    )
+    with settings(spark, {GROUP_LIMIT_SETTING: 5_000}):
+        assert_spread(venture_rounds(Tables(spark, data_dir), DEFAULT_CONFIG), 400**2, "round_uuid", "company_id")
+
+
+def test_many_purchases_meet_the_many_companies_of_a_registry_entry_in_many_tasks(spark, deliver):
+    purchase = {"target_registry_id": 7, "dateann": date(2018, 1, 1), "deal_status": "Completed", "tpublic": "Private"}
+    data_dir = deliver(
+        b_mergers=[{"master_deal_no": n, **purchase} for n in range(400)],
+        b_companies=[company(n, 7) for n in range(400)],
+    )
+    with settings(spark, {GROUP_LIMIT_SETTING: 5_000}):
+        assert_spread(deals.acquisitions_b(spark, data_dir), 400**2, "master_deal_no", "company_id")
+
+
+def test_the_totals_of_a_url_with_many_companies_are_aligned_in_many_tasks(spark):
+    overlap = frame(
+        spark,
+        "source_name string, profile_url string, deal_year int, company_id bigint, round_total double",
+        [(source, "shared", 2018, n, 1.5) for source in "AB" for n in range(400)],
+    )
+    with settings(spark, {GROUP_LIMIT_SETTING: 5_000}):
+        assert_spread(reconcile_totals(overlap), 400**2, "a_company_id", "b_company_id")
+
+
 def test_copies_of_one_link_are_spread_too(spark, deliver):
     owners = [organization(n, "shared") for n in range(3)]
     linked = reconciliation.enrich_crosswalk
