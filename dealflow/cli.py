@@ -1,4 +1,4 @@
-"""The command line: run the whole study, replicate its reports, or run any single job."""
+"""The command line: run the whole study, replicate its reports, decode a release, or run any single job."""
 
 from __future__ import annotations
 
@@ -15,10 +15,12 @@ from pyspark.sql import functions as F
 
 from dealflow.catalog import all_jobs
 from dealflow.config import DEFAULT_CONFIG, StudyConfig
-from dealflow.jobs import analysis
+from dealflow.jobs import analysis, releases
 from dealflow.operators.pivots import pivot_table
 from dealflow.session import build_session
+from dealflow.sources.csv import import_csv
 from dealflow.sources.outputs import OutputFolder
+from dealflow.sources.schemas import MASKED_DEALS
 
 # The jobs whose tokens anyone could recompute if no secret went into them.
 _MASKING_JOBS = ("full_analysis", "masked_fact_export", "mask_dictionaries", "publish_edition", "restored_deals")
@@ -61,6 +63,12 @@ def _replicate(spark: SparkSession, args: argparse.Namespace, config: StudyConfi
     return _headline(cells)
 
 
+def _decode(spark: SparkSession, args: argparse.Namespace, config: StudyConfig) -> DataFrame:
+    copy = import_csv(spark, args.masked_csv, MASKED_DEALS)
+    release = releases.read_release(OutputFolder(spark, args.study_dir), copy)
+    return OutputFolder(spark, args.out_dir).store(args.job, release.restored())
+
+
 def _headline(cells: DataFrame) -> DataFrame:
     """Of all published tables, the one to show on the terminal: estimated millions by region and year."""
     table = cells.filter("report_set = 'main' AND report_name = 'target_total_med'")
@@ -114,6 +122,11 @@ def _parser() -> argparse.ArgumentParser:
     )
     replicate.set_defaults(action=_replicate, job="replicate_reports")
 
+    decode = commands.add_parser("decode", parents=[common], help="undo the tokens in a copy of any earlier release")
+    decode.add_argument("masked_csv")
+    decode.add_argument("study_dir", help="the folder to which that release was published")
+    decode.set_defaults(action=_decode, job="decoded_deals")
+
     run = commands.add_parser("run", parents=[common], help="run one job and store its result")
     run.add_argument("job", choices=sorted(all_jobs()), metavar="job")
     run.add_argument("data_dir")

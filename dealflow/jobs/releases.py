@@ -2,7 +2,8 @@
 
 Tokens shift when identities are added, so a release beside another run's dictionaries would decode to the wrong
 companies without any sign of it. A single release is therefore replaced along with its dictionaries in one commit, and
-a series of editions keeps every token for good.
+a series of editions keeps every token for good. Files also get copied, restored and lost outside any commit, so each
+run leaves a private seal with the checksums of both, which is checked before dictionaries are applied or extended.
 """
 
 from __future__ import annotations
@@ -23,16 +24,16 @@ from dealflow.operators.joins import enrich
 from dealflow.operators.rows import stack_tables, tag
 from dealflow.plans.fact import MASK_DOMAINS, MASK_ENTITIES
 from dealflow.session import concurrently
-from dealflow.sources import schemas
+from dealflow.sources import files, schemas
 from dealflow.sources.csv import read_csv
 from dealflow.sources.outputs import OutputFolder
-from dealflow.sources.publication import publication, recover
+from dealflow.sources.publication import SUPERSEDED, publication, recover
 from dealflow.sources.scratch import materialize, scratch_scope
 from dealflow.sources.snapshots import SnapshotStore
 
 log = logging.getLogger(__name__)
 
-RELEASE, DICTIONARIES = "release", "dictionaries"
+RELEASE, DICTIONARIES, SEAL = "release", "dictionaries", "release_seal"
 
 # Names can be looked up from the other identifiers, so their dictionary is never saved.
 SAVED_DOMAINS = {name: MASK_DOMAINS[name] for name in ("url", "id", "deal")}
@@ -40,6 +41,10 @@ SAVED_DOMAINS = {name: MASK_DOMAINS[name] for name in ("url", "id", "deal")}
 _ENTRY = "original string, token bigint"
 
 
+class BrokenSeal(ValueError):
+    """A release or its dictionaries are not as any run published them, so tokens would be read wrongly."""
+
+
 class Release(NamedTuple):
     """A ``masked`` deal table as outsiders read it, and the saved dictionaries of the same run as ``tokens``."""
 
@@ -64,21 +69,30 @@ def publish_release(out: OutputFolder, fact: DataFrame, config: StudyConfig) ->
     return out.subfolder(RELEASE).read("masked_deals", schemas.MASKED_DEALS)
 
 
-def read_release(out: OutputFolder) -> Release:
-    """What ``out`` serves, once a publication that stopped after its commit has been finished."""
+def read_release(out: OutputFolder, copy: DataFrame | None = None) -> Release:
+    """The release that ``out`` serves, or a reader's ``copy`` of any that it has served, with its own dictionaries.
+
+    A copy is recognised by its rows, in any order, for as long as its run is kept in ``superseded``. A publication that
+    stopped after its commit is finished first.
+    """
     recover(out)
-    return Release(_read_masked(out), _read_dictionaries(out.subfolder(DICTIONARIES), _ENTRY))
+    masked = _read_masked(out) if copy is None else copy
+    checksum, retired = masking.release_checksum(masked).first(), out.subfolder(SUPERSEDED)
+    for run in (out, *map(retired.subfolder, reversed(files.list_names(out.spark, retired.root)))):
+        if run.is_complete(SEAL) and checksum in run.read(SEAL).collect():
+            return Release(masked, _as_sealed(_read_dictionaries(run.subfolder(DICTIONARIES), _ENTRY), run))
+    raise BrokenSeal(f"no run in {out.root} published a release with these {checksum.row_count} rows")
 
 
 @scratch_scope()
 def write_release(draft: OutputFolder, fact: DataFrame, config: StudyConfig) -> None:
-    """Write the masked deal table and its dictionaries into the draft of a publication.
+    """Write the masked deal table, its dictionaries and their seal into the draft of a publication.
 
     The working copy of the tokens, the only one that holds names, is removed as soon as both are written.
     """
     tokens = store_tokens(masking.domain_values(fact, MASK_DOMAINS), config)
     dictionaries = partial(export_dictionaries, draft.subfolder(DICTIONARIES), tokens, SAVED_DOMAINS)
-    concurrently(draft.spark, [partial(_write_masked, draft, fact, tokens), dictionaries])
+    concurrently(draft.spark, [partial(_write_masked, draft, draft, fact, tokens), dictionaries])
 
 
 def refuse_to_separate(out: OutputFolder, partner: str) -> None:
@@ -106,8 +120,8 @@ class Editions:
     """Dated editions of the study in which every URL, organization and deal keeps its token.
 
     ``<out>/editions/<date>/v<n>/`` holds an edition's ``release`` and ``reports``, and the same path below
-    ``<out>/edition_dictionaries/`` its private dictionaries. One mark, written last, commits all of them, and nothing
-    is renamed or touched afterwards. Dictionaries only grow, so the newest decode every edition.
+    ``<out>/edition_dictionaries/`` its private dictionaries and seal. One mark, written last, commits them all, and
+    nothing is renamed or touched afterwards. Dictionaries only grow, so the newest decode every edition.
     """
 
     def __init__(self, out: OutputFolder) -> None:
@@ -121,16 +135,16 @@ class Editions:
         day, published = config.run_date, self.public.dates()
         if published and day < published[-1]:
             raise ValueError(f"the edition of {published[-1]} is out, and would lack the tokens that {day} adds")
-        known = materialize(self.release().tokens) if published else None
+        known = self._known_tokens() if published else None
         tokens = store_tokens(masking.domain_values(fact, MASK_DOMAINS), config, known)
         since = F.coalesce("first_edition", F.lit(day)) if published else F.lit(day)
         with self.public.new_version(day) as edition:
-            entries = tokens.withColumn("first_edition", since)
+            entries, private = tokens.withColumn("first_edition", since), self._dictionaries(edition)
             concurrently(
                 self.spark,
                 [
-                    partial(_write_masked, edition, fact, tokens.drop("first_edition")),
-                    partial(export_dictionaries, self._dictionaries(edition), entries, SAVED_DOMAINS),
+                    partial(_write_masked, edition, private, fact, tokens.drop("first_edition")),
+                    partial(export_dictionaries, private, entries, SAVED_DOMAINS),
                     partial(publishing.write_reports, edition.subfolder("reports"), fact, config),
                 ],
             )
@@ -151,14 +165,31 @@ class Editions:
         entries = tag(self.release(day).token_uses(), edition_date=day)
         return entries.select("domain_name", "original", "token", "edition_date", "first_edition", "uses")
 
+    def _known_tokens(self) -> DataFrame:
+        """The newest dictionaries. Were an entry missing, its token could go to another company for good."""
+        return _as_sealed(materialize(self.release().tokens), self._dictionaries(self.public.folder()))
+
     def _dictionaries(self, edition: OutputFolder) -> OutputFolder:
         return OutputFolder(self.spark, self._private.root + edition.root.removeprefix(self.public.root.root))
 
 
-def _write_masked(out: OutputFolder, fact: DataFrame, tokens: DataFrame) -> None:
+def _write_masked(out: OutputFolder, private: OutputFolder, fact: DataFrame, tokens: DataFrame) -> None:
+    """Write the release below ``out`` and its seal to ``private``."""
     # Joins can leave rows in the order of the original identifiers, which the release must not show.
     masked = masking.mask_ids(fact, MASK_DOMAINS, tokens, MASK_ENTITIES).sortWithinPartitions("deal_id", "investor_id")
-    out.subfolder(RELEASE).publish("masked_deals", masked)
+    release = out.subfolder(RELEASE)
+    stored, saved = release.store("masked_deals", masked), tokens.filter(F.col("domain_name").isin(*SAVED_DOMAINS))
+    seal = stack_tables(masking.release_checksum(stored), masking.dictionary_checksums(saved))
+    concurrently(out.spark, [partial(release.export_csv, "masked_deals", stored), partial(private.store, SEAL, seal)])
+
+
+def _as_sealed(tokens: DataFrame, run: OutputFolder) -> DataFrame:
+    sealed = run.read(SEAL).dropna(subset=["domain_name"])
+    changed = set(sealed.collect()) ^ set(masking.dictionary_checksums(tokens).collect())
+    if changed:
+        names = ", ".join(sorted({row.domain_name for row in changed}))
+        raise BrokenSeal(f"these dictionaries in {run.root} are incomplete or come from another run: {names}")
+    return tokens
 
 
 def _read_masked(out: OutputFolder) -> DataFrame:

@@ -95,6 +95,25 @@ def unmask_ids(masked: DataFrame, domains: Domains, tokens: DataFrame) -> DataFr
     return restored.filter(complete.isNull()).drop("_filled")
 
 
+def release_checksum(masked: DataFrame) -> DataFrame:
+    """One row with the ``row_count`` and a ``checksum`` of all numbers in ``masked``, under a null ``domain_name``.
+
+    Texts are left out, since CSV does not tell an empty one from null.
+    """
+    numbers = sorted(name for name, kind in masked.dtypes if kind != "string")
+    return masked.select(F.lit(None).cast("string").alias("domain_name"), *_checksum(numbers))
+
+
+def dictionary_checksums(tokens: DataFrame) -> DataFrame:
+    """Per ``domain_name``, the ``row_count`` and ``checksum`` of its entries."""
+    return tokens.groupBy("domain_name").agg(*_checksum(["original", "token"]))
+
+
+def _checksum(columns: Sequence[str]) -> list[Column]:
+    """A sum of row hashes, which no order or partitioning changes and in which copies do not cancel out."""
+    return [F.count("*").alias("row_count"), F.sum(F.xxhash64(*columns).cast("decimal(28, 0)")).alias("checksum")]
+
+
 def _look_up(df: DataFrame, domain_of: Mapping[str, str], tokens: DataFrame, spread_by: str | None = None) -> DataFrame:
     for column, domain in domain_of.items():
         df = enrich(df, dictionary(tokens, domain).toDF(column, "_token"), column, salt_nulls_by=spread_by)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from dataclasses import replace
 from datetime import date
 from pathlib import Path
-from shutil import copyfile
+from shutil import copyfile, copytree
 
 import pyarrow.parquet as pq
 import pytest
@@ -15,7 +15,7 @@ from dealflow import DEFAULT_CONFIG, cli
 from dealflow.crosscheck import statement
 from dealflow.jobs import analysis, masking, publishing, releases, reports
 from dealflow.jobs.archive import hand_over_csv
-from dealflow.jobs.releases import Editions, Release
+from dealflow.jobs.releases import BrokenSeal, Editions, Release
 from dealflow.plans.fact import MASK_DOMAINS
 from dealflow.sources import files, schemas
 from dealflow.sources.outputs import OutputFolder
@@ -216,6 +216,48 @@ def test_undoing_the_tokens_gives_the_deal_table_back_or_fails(out, facts):
         Release(masked, tokens.filter("token != 3")).restored().collect()
 
 
+def lose_first_entry(dictionary: Path):
+    shard = max(dictionary.glob("part-*"), key=lambda path: path.stat().st_size)
+    shard.write_text(shard.read_text().partition("\n")[2])
+    shard.with_name(f".{shard.name}.crc").unlink()
+
+
+def test_dictionaries_restored_from_another_run_are_refused_although_they_hold_every_token(spark, tmp_path, facts):
+    # The secrets are made up for the test.
+    for name in ("one", "other"):
+        config = replace(DEFAULT_CONFIG, mask_secret=name)
+        releases.publish_release(OutputFolder(spark, tmp_path / name), facts["old"], config)
+    parts = ["release", "dictionaries", f"{releases.SEAL}.parquet"]
+    for foreign in parts:
+        mixed = tmp_path / "mixed" / foreign
+        for part in parts:
+            copytree(tmp_path / ("other" if part == foreign else "one") / part, mixed / part)
+        with pytest.raises(BrokenSeal):
+            releases.read_release(OutputFolder(spark, mixed))
+
+
+def test_a_readers_copy_of_a_replaced_release_is_decoded_by_its_own_dictionaries(spark, out, tmp_path, facts):
+    handed_out = releases.publish_release(out, facts["old"], DEFAULT_CONFIG).toPandas()
+    releases.publish_release(out, facts["new"], DEFAULT_CONFIG)
+    copy, decoded = tmp_path / "copy.csv", OutputFolder(spark, tmp_path / "decoded")
+    command = ["decode", str(copy), out.root, "--out-dir", decoded.root]
+
+    handed_out.iloc[::-1, ::-1].to_csv(copy)
+    cli.main(command)
+    assert_same_rows(decoded.read("decoded_deals"), facts["old"].drop(*MASK_DOMAINS["name"]))
+    handed_out.iloc[1:].to_csv(copy)
+    with pytest.raises(BrokenSeal, match="these 39 rows"):
+        cli.main(command)
+
+
+def test_no_edition_extends_dictionaries_that_have_lost_an_entry(out, facts):
+    Editions(out).publish(facts["old"], FIRST)
+    lose_first_entry(Path(out.root, f"edition_dictionaries/{OLD}/v1/url.json"))
+    with pytest.raises(BrokenSeal, match="another run: url$"):
+        Editions(out).publish(facts["new"], SECOND)
+    assert Editions(out).public.dates() == [OLD]
+
+
 @pytest.mark.parametrize("missing_steps", [1, 9])
 def test_a_stopped_edition_is_not_served_and_is_restarted_without_leftovers(spark, out, stops, facts, missing_steps):
     def contents(day):
