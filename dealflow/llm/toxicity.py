@@ -25,6 +25,9 @@ _DECIDING_WORDS = 4
 # A spelling marks words if it is this many times as common in toxic texts as in clean ones.
 _MIN_ENRICHMENT = 10
 
+# An excerpt keeps this many characters in hand to finish its last word.
+_LONGEST_WORD = 64
+
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -55,12 +58,12 @@ def train_on_spans(
 ) -> ToxicityModel:
     """Learn from ``doc_id``, ``text`` and hand-marked ``spans``, each with a ``start`` and ``end`` in code points.
 
-    A word that overlaps a span is toxic, and so is a text with any span. At most ``max_rows`` texts of up to
-    ``max_chars`` characters are used. Null spans teach nothing. If no word is marked, every text scores 0.
+    A word that overlaps a span is toxic, and so is a text with any span. Longer texts are cut into excerpts of up to
+    ``max_chars`` characters, and at most ``max_rows`` of all those are used, about half of them with a span. Null spans
+    teach nothing. If no word is marked, every text scores 0.
     """
-    spans = F.filter("spans", lambda span: span["start"] < span["end"])
-    rows = marked.select("doc_id", _valid_text().alias("text"), spans.alias("spans"))
-    rows = rows.filter(F.length("text") <= max_chars).withColumn("label", F.array_size("spans") > 0)
+    rows = marked_excerpts(marked, max_chars).withColumn("label", F.array_size("spans") > 0)
+    rows = rows.withColumn("doc_id", F.xxhash64("doc_id", "start"))
     sample = sorted(balanced_sample(rows, max_rows).select("text", "spans", "label").collect())
     if not sample:
         return ToxicityModel()
@@ -74,6 +77,31 @@ def train_on_spans(
     return _fit(texts, words, toxic, np.array([row.label for row in sample]), steps)
 
 
+def marked_excerpts(marked: DataFrame, max_chars: int) -> DataFrame:
+    """Each ``text`` in consecutive excerpts, with their ``start`` and the parts of the ``spans`` that fall in them.
+
+    An excerpt ends between words unless the word is very long. Null and empty texts give none, and spans that are
+    empty, lie outside the text or lack a bound are left out.
+    """
+    overhang = min(_LONGEST_WORD, max_chars // 2)
+    texts = F.regexp_extract_all(_valid_text(), F.lit(rf"(?s).{{1,{max_chars - overhang}}}+\S{{0,{overhang}}}+"), 0)
+    cuts = F.aggregate("texts", F.lit([0]), lambda ends, text: F.array_append(ends, F.array_max(ends) + F.length(text)))
+    bounded = F.filter("spans", lambda span: span["start"] < span["end"])
+
+    def excerpt(text: Column, number: Column) -> Column:
+        start, end = F.col("cuts")[number], F.col("cuts")[number + 1]
+
+        def clipped(span: Column) -> Column:
+            first, last = F.greatest(span["start"], start), F.least(span["end"], end)
+            return F.struct((first - start).alias("start"), (last - start).alias("end"))
+
+        spans = F.filter("spans", lambda span: (span["start"] < end) & (span["end"] > start))
+        return F.struct(start.alias("start"), text.alias("text"), F.transform(spans, clipped).alias("spans"))
+
+    pieces = marked.select("doc_id", texts.alias("texts"), bounded.alias("spans")).withColumn("cuts", cuts)
+    return pieces.select("doc_id", F.inline(F.transform("texts", excerpt)))
+
+
 def train_on_documents(
     documents: DataFrame, labels: DataFrame, *, max_rows: int = 4_000, max_chars: int = 8_192, steps: int = 300
 ) -> ToxicityModel:

@@ -11,7 +11,7 @@ import pytest
 import regex
 
 from dealflow.llm import word_crf
-from dealflow.llm.toxicity import drop_toxic, tag_toxicity, train_on_documents, train_on_spans
+from dealflow.llm.toxicity import drop_toxic, marked_excerpts, tag_toxicity, train_on_documents, train_on_spans
 from dealflow.llm.training import sigmoid
 from dealflow.llm.word_crf import WordCrf, all_words, pass_messages
 from tests.llm.corpus import ODD_TEXTS, documents, odd_documents, prose, with_clashing_columns
@@ -19,6 +19,7 @@ from tests.support import frame, rows_of
 
 INSULTS = ["grozzik", "Grozzak", "GROZZUM", "vlämp", "kwibx"]
 LABELS = "doc_id bigint, toxic int"
+MARKED = "doc_id long, text string, spans array<struct<start: long, end: long>>"
 
 
 def insulting(seed, insults=INSULTS):
@@ -125,14 +126,38 @@ def test_hand_marked_spans_teach_what_depends_on_context(spark):
         spans = [(len(before), len(before) + len(phrase))] if key % 3 == 0 else []
         return key, f"{before}{phrase} {prose(-key, 12)}", spans
 
-    schema = "doc_id long, text string, spans array<struct<start: long, end: long>>"
     odd = [(None, None, []), (-1, "mulch", None), (-2, "word", [(None, 2), None, (3, 3)])]
-    trained = train_on_spans(spark.createDataFrame([*map(example, range(300)), *odd], schema), steps=150)
+    trained = train_on_spans(spark.createDataFrame([*map(example, range(300)), *odd], MARKED), steps=150)
     held_out = list(map(example, range(300, 330)))
-    rows = sorted(tag_toxicity(spark.createDataFrame(held_out, schema), trained).collect())
+    rows = sorted(tag_toxicity(spark.createDataFrame(held_out, MARKED), trained).collect())
     assert [(row.predicted, bounds(row)) for row in rows] == [(len(spans), spans) for *_, spans in held_out]
 
 
+def test_excerpts_rebuild_their_text_and_mark_the_same_characters(spark):
+    random = Random(4)
+    texts = ["".join(random.choices("abé𝒜🚀 \n", k=random.randint(0, 90))) for _ in range(60)] + ["x" * 70, None]
+    cases = [(key, text, [tuple(random.sample(range(-5, 99), 2)) for _ in range(3)]) for key, text in enumerate(texts)]
+    table = spark.createDataFrame(cases, MARKED).selectExpr("*", "1 AS start", "2 AS texts", "3 AS cuts")
+    rows = sorted(marked_excerpts(table, 16).collect())
+    assert all(0 < len(row.text) <= 16 and all(0 <= a < b <= len(row.text) for a, b in bounds(row)) for row in rows)
+    for key, text, spans in cases:
+        own = [row for row in rows if row.doc_id == key]
+        assert "".join(row.text for row in own) == (text or "")
+        marked = {row.start + place for row in own for span in bounds(row) for place in range(*span)}
+        assert marked == {place for span in spans for place in range(*span) if 0 <= place < len(text or "")}
+
+
+def test_spans_in_one_very_long_text_teach_as_well(spark):
+    text = " ".join(insulting(key)[0] if key % 10 == 0 else prose(key, 60, "bb") for key in range(1_500))
+    spans = [match.span() for match in regex.finditer("|".join(INSULTS), text)]
+    trained = train_on_spans(spark.createDataFrame([(1, text, spans)], MARKED), max_rows=300, max_chars=600, steps=150)
+    cases = {key: insulting(key) if key % 2 else (prose(key, 60, "bb"), []) for key in range(2_000, 2_030)}
+    rows = tag_toxicity(documents(spark, [(key, text) for key, (text, _) in cases.items()]), trained).collect()
+    assert {row.doc_id: (row.predicted, bounds(row)) for row in rows} == {
+        key: (key % 2, spans) for key, (_, spans) in cases.items()
+    }
+
+
 def test_odd_rows(spark, model):
     rows = tag_toxicity(odd_documents(spark), model).collect()
     scores = {row.doc_id: row.score for row in rows}
