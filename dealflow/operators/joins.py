@@ -20,9 +20,14 @@ MAX_BROADCAST_TEXT = 64 << 20
 
 def broadcast_if_few(stored: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
     """Mark a stored table for broadcast if it has at most ``max_rows`` and little text. Any other is shuffled."""
+    return F.broadcast(stored) if is_few(stored, max_rows) else stored
+
+
+def is_few(stored: DataFrame, max_rows: int) -> bool:
+    """Whether a stored table is counted to have at most ``max_rows`` and little text, in however many files."""
     texts = [F.sum(F.octet_length(f"`{name}`")) for name, kind in stored.dtypes if kind in ("string", "binary")]
     rows, *sizes = stored.agg(F.count("*"), *texts).first()
-    return F.broadcast(stored) if rows <= max_rows and sum(filter(None, sizes)) <= MAX_BROADCAST_TEXT else stored
+    return rows <= max_rows and sum(filter(None, sizes)) <= MAX_BROADCAST_TEXT
 
 
 def enrich(df: DataFrame, lookup: DataFrame, *on: str, salt_nulls_by: str | None = None) -> DataFrame:

@@ -11,11 +11,11 @@ from math import ceil, log
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dealflow.operators.joins import enrich, exclude_members
+from dealflow.operators.joins import enrich, exclude_members, is_few
 from dealflow.operators.ranking import positions_in_blocks
 from dealflow.operators.rows import conform, stack_tables
 from dealflow.operators.salting import aggregate_groups, join_groups, store_salted
-from dealflow.operators.skew import is_small
+from dealflow.operators.skew import group_limit
 from dealflow.session import shuffle_partitions
 from dealflow.sources.scratch import materialize
 
@@ -73,7 +73,7 @@ def mask_ids(df: DataFrame, domains: Domains, tokens: DataFrame, entities: Seque
     """
     kept = df.drop("_salt").columns
     domain_of = {column: domain for domain, columns in domains.items() for column in columns}
-    if is_small(tokens):
+    if is_few(tokens, group_limit(df.sparkSession)):
         return _look_up(df, domain_of, F.broadcast(tokens)).select(*kept)
     masked = salted = df if "_salt" in df.columns else store_salted(df)
     for columns in (*entities, *([name] for name in domain_of if not any(name in group for group in entities))):
