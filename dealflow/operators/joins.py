@@ -12,8 +12,6 @@ from pyspark.sql import functions as F
 
 from dealflow.functions.keys import null_salt
 from dealflow.operators.salting import aggregate_groups, join_groups, store_salted
-from dealflow.operators.skew import group_limit
-from dealflow.sources.scratch import materialize
 
 MAX_BROADCAST_TEXT = 64 << 20
 
@@ -47,22 +45,6 @@ def join_required(left: DataFrame, right: DataFrame, *on: str) -> DataFrame:
     return _shuffled_afresh(left, on).join(_shuffled_afresh(right, on), list(on))
 
 
-def join_salted(groups: DataFrame, members: DataFrame, key: str, size: str) -> DataFrame:
-    """Inner join of stored ``groups``, whose column ``size`` counts each key's ``members``, to those members.
-
-    The members of a large key are salted into parts of at most about ``group_limit`` rows, and its group
-    rows are repeated for each part. This goes by rows, where Spark's own splitting goes by compressed bytes.
-    Members that are copies of each other share a part, so count those first.
-    """
-    limit = group_limit(groups.sparkSession)
-    large = groups.filter(F.col(size) > limit).select(key, F.ceil(F.col(size) / limit).alias("_parts"))
-    large = materialize(large.distinct())
-    parts = F.coalesce("_parts", F.lit(1))
-    repeated = enrich(groups, large, key).withColumn("_part", F.explode(F.sequence(F.lit(0), parts - 1)))
-    salted = enrich(members, large, key).withColumn("_part", F.pmod(F.xxhash64(*members.columns), parts))
-    return join_required(repeated.drop("_parts"), salted.drop("_parts"), key, "_part").drop("_part")
-
-
 def keep_members(df: DataFrame, members: DataFrame, *on: str) -> DataFrame:
     """The rows of ``df`` whose key occurs in ``members``."""
     return df.join(_key_set(members, on), list(on), "left_semi")

@@ -86,6 +86,18 @@ def may_multiply(*keys: tuple[DataFrame, str]) -> bool:
     return prod(_largest_counts(keys)) > group_limit(keys[0][0].sparkSession)
 
 
+def variants_multiply(
+    table: DataFrame, keys: Sequence[str], variant: Sequence[str], *lookups: tuple[DataFrame, str]
+) -> bool:
+    """Whether a group's rows, paired with each distinct ``variant`` in it and with its matches in the ``lookups``, may
+    exceed ``group_limit``. A large group whose rows agree does not multiply, however often it is joined to itself.
+    """
+    variants = table.groupBy(F.xxhash64(*keys).alias("key"), F.xxhash64(*variant)).count()
+    pairs = variants.groupBy("key").agg((F.sum("count").cast("double") * F.count("*")).alias("pairs"))
+    most = pairs.agg(F.max("pairs")).first()[0] or 0
+    return most * prod(_largest_counts(lookups)) > group_limit(table.sparkSession)
+
+
 def fans_out(lookup: DataFrame, key: str) -> bool:
     """Whether a row can find very many matches in the stored ``lookup``, whatever the much larger other side holds."""
     return _largest_counts([(lookup, key)])[0] > min(_MAX_FAN_OUT, group_limit(lookup.sparkSession))

@@ -9,16 +9,15 @@ from pyspark.sql import functions as F
 
 from dealflow.config import StudyConfig
 from dealflow.functions.keys import composite_key, placeholder_id
-from dealflow.operators.joins import enrich, join_required, join_salted
+from dealflow.operators.joins import enrich
 from dealflow.operators.products import attach_product, join_product
 from dealflow.operators.ranking import number_rows
 from dealflow.operators.rows import conform, stack_tables
-from dealflow.operators.skew import fans_out, has_hot_product
+from dealflow.operators.skew import fans_out, has_hot_product, variants_multiply
 from dealflow.plans.companies import is_private, never_listed
 from dealflow.plans.linking import valid_links
 from dealflow.plans.parties import Parties
 from dealflow.session import concurrently
-from dealflow.sources.scratch import materialize
 from dealflow.sources.tables import Tables
 
 _OWNER_AND_LINK = ("parent_name", "parent_country", "company_id", "registry_id", "b_country")
@@ -129,14 +128,13 @@ def _join_investors_by_round(rounds: DataFrame, entries: DataFrame, profiles: Da
 
 
 def _join_investors_spread(rounds: DataFrame, entries: DataFrame, profiles: DataFrame) -> DataFrame:
-    """For rounds of any size: investors are counted by partial aggregation and joined with a salt."""
+    """For rounds of any size: investors are counted by partial aggregation and meet the round's versions in tiles."""
     identified = enrich(entries.dropna(subset=["investor_uuid"]).distinct(), profiles, "investor_uuid")
     unidentified = number_rows(
         entries.filter(F.isnull("investor_uuid")), ["round_uuid"], [F.asc_nulls_last("investor_name")]
     )
-    counted = materialize(enrich(rounds.distinct(), investor_counts(entries), "round_uuid"))
-    with_investors = join_salted(counted, stack_tables(identified, unidentified), "round_uuid", "investor_count")
-    return stack_tables(with_investors, counted.filter(F.isnull("investor_count")))
+    counted = enrich(rounds.distinct(), investor_counts(entries), "round_uuid")
+    return attach_product(counted, stack_tables(identified, unidentified), "round_uuid", crowded=True)
 
 
 def venture_deals_a(tables: Tables, config: StudyConfig, parties: Parties | None = None) -> DataFrame:
@@ -196,7 +194,10 @@ def venture_deals_b(tables: Tables, config: StudyConfig) -> DataFrame:
     crowded = fans_out(tables["crosswalk"], "company_id")
     targets = attach_product(private, urls, "company_id", crowded=crowded)
     rounds = attach_product(accounts, targets, "target", crowded=crowded).drop("target").distinct()
-    return join_required(rounds, details.select(*round_key, *firm).distinct(), *round_key).select(
+    account, links = ["disb_year", "round_total", "company_id"], (tables["crosswalk"], "company_id")
+    disputed = variants_multiply(details, round_key, account, links)
+    firms = details.select(*round_key, *firm).distinct()
+    return join_product(rounds, firms, *round_key, crowded=disputed).select(
         composite_key(*round_key, "firm_id", separator="_").alias("deal_key"),
         *round_key,
         "deal_year",

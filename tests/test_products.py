@@ -14,7 +14,7 @@ from dealflow.crosscheck import statement
 from dealflow.jobs import companies, deals, reconciliation, steps
 from dealflow.operators import joins
 from dealflow.operators.products import align_sources, attach_product, join_product
-from dealflow.operators.skew import GROUP_LIMIT_SETTING, fans_out, may_multiply
+from dealflow.operators.skew import GROUP_LIMIT_SETTING, fans_out, may_multiply, variants_multiply
 from dealflow.plans.deals import venture_rounds
 from dealflow.plans.reconciliation import reconcile_totals
 from dealflow.sources.tables import Tables
@@ -108,6 +108,31 @@ def test_many_rounds_meet_the_many_links_of_their_target_in_many_tasks(spark, de
         assert_spread(venture_rounds(Tables(spark, data_dir), DEFAULT_CONFIG), 400**2, "round_uuid", "company_id")
 
 
+def test_the_many_versions_of_a_round_meet_its_many_investors_in_many_tasks(spark, deliver):
+    version = {"round_uuid": "r", "org_uuid": "o0", "investment_type": "seed"}
+    data_dir = deliver(
+        funding_rounds=[{**version, "raised_amount_usd": 400.0 * n} for n in range(400)],
+        investments=[{"round_uuid": "r", "investor_uuid": f"i{n}" if n % 4 else None} for n in range(400)],
+    )
+    with settings(spark, {GROUP_LIMIT_SETTING: 5_000}):
+        shares = deals.venture_deals_a(spark, data_dir)
+        assert_spread(shares, 400**2, "raised_amount_usd", "investor_uuid")
+        assert shares.agg(F.sum("share_usd")).first()[0] == 400 * sum(range(400))
+
+
+def test_the_many_accounts_of_a_round_meet_its_many_firms_in_many_tasks(spark, deliver):
+    data_dir = deliver(b_round_details=[(7, 1, 1, n, "Fund", "US", 2018, 1_000.0 + n) for n in range(400)])
+    with settings(spark, {GROUP_LIMIT_SETTING: 5_000}):
+        assert_spread(deals.venture_deals_b(spark, data_dir), 400**2, "round_total", "firm_id")
+
+
+def test_a_group_multiplies_only_by_its_own_variants_and_links(spark):
+    table = spark.range(400).selectExpr("id", "1 AS same")
+    assert variants_multiply(table, ["same"], ["id"]) and variants_multiply(table, ["same"], ["same"], (table, "same"))
+    assert not variants_multiply(table, ["same"], ["same"]) and not variants_multiply(table, ["id"], ["id"])
+    assert not variants_multiply(table.limit(0), ["same"], ["id"])
+
+
 def test_many_purchases_meet_the_many_companies_of_a_registry_entry_in_many_tasks(spark, deliver):
     purchase = {"target_registry_id": 7, "dateann": date(2018, 1, 1), "deal_status": "Completed", "tpublic": "Private"}
     data_dir = deliver(
