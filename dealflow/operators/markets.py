@@ -1,4 +1,4 @@
-"""Pairing all rows of one market, that is, of connected owners in one period, when it is small enough for a task."""
+"""Pairing within a task: a whole market, that is, connected owners in one period, or a stretch of a larger one."""
 
 from __future__ import annotations
 
@@ -27,8 +27,23 @@ def pair_market(rows: pa.Table, tolerance: float) -> pa.Table:
 
     ``rows`` has ``is_left``, ``owner``, ``amount``, ``id`` and the id's ``rank``, once per linked ``partner``.
     """
+    return _pair_between(rows, tolerance, -math.inf, math.inf)
+
+
+def pair_stretch(rows: pa.Table, tolerance: float) -> pa.Table:
+    """Those pairs of ``pair_market`` that are certain from ``rows`` alone, which neighbour each other by amount.
+
+    Other rows may lie right at either end, unless one of these ``is_lowest`` or ``is_highest`` in the market.
+    """
+    amounts = list(filter(math.isfinite, rows["amount"].to_pylist()))
+    low = -math.inf if any(rows["is_lowest"].to_pylist()) else min(amounts, default=0)
+    high = math.inf if any(rows["is_highest"].to_pylist()) else max(amounts, default=0)
+    return _pair_between(rows, tolerance, low, high)
+
+
+def _pair_between(rows: pa.Table, tolerance: float, low: float, high: float) -> pa.Table:
     rows = rows.sort_by("rank")
-    pairs = list(_Market(rows, tolerance).pairs())
+    pairs = list(_Market(rows, tolerance).pairs(low, high))
     lefts, rights = (pa.array([pair[side] for pair in pairs], pa.int64()) for side in (0, 1))
     return pa.table({"left_id": rows["id"].take(lefts), "right_id": rows["id"].take(rights)})
 
@@ -49,12 +64,20 @@ class _Market:
         for is_left, owner, amount in sorted(self._queues):
             self._amounts[is_left, owner].append(amount)
 
-    def pairs(self) -> Iterator[tuple[int, int]]:
-        """Follow first choices until two queues choose each other; no better pair can take either of their heads."""
+    def pairs(self, low: float, high: float) -> Iterator[tuple[int, int]]:
+        """Follow first choices until two queues choose each other; no better pair can take either of their heads.
+
+        A queue that may do as well at ``low``, at ``high`` or beyond stays undecided, and so do all that wait for it.
+        """
+        undecided: set[_Queue] = set()
         for start in self._queues:
-            while self._queues[start] and self._choice(start):
+            while self._queues[start] and start not in undecided and self._choice(start):
                 chain = [start]
                 while chain and (choice := self._choice(chain[-1])):
+                    amount = chain[-1].amount
+                    if choice in undecided or min(amount - low, high - amount) <= abs(choice.amount - amount):
+                        undecided.update(chain)
+                        break
                     if chain[-2:-1] == [choice]:
                         right, left = sorted((chain.pop(), chain.pop()))
                         yield self._take(left), self._take(right)

@@ -6,7 +6,8 @@ into a party. Two parties that are each other's first choice can lose nothing to
 all such parties at once.
 
 Rows compete only within their market: one period of the owners that links connect. Passes are needed only for as long
-as a market is too large for a task. One that fits is paired there to the end.
+as a market is too large for a task. One that fits is paired there to the end. After each pass, a larger one is cut by
+amount into stretches that do fit, and their tasks settle every pair that the rows beyond cannot affect.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 from dealflow.operators.graphs import connected_components
 from dealflow.operators.joins import exclude_members, join_required, keep_members
-from dealflow.operators.markets import pair_market
+from dealflow.operators.markets import pair_market, pair_stretch
 from dealflow.operators.ranking import top_per_group, with_positions
 from dealflow.operators.rows import conform, stack_tables
 from dealflow.operators.skew import group_limit
@@ -31,9 +32,9 @@ def pair_closest(rows: DataFrame, links: DataFrame, tolerance: float) -> DataFra
     amounts differ by at most ``tolerance`` or one is null. Smaller differences come first and unknown ones last;
     ties go by the left id, then the right. A null owner or period matches nothing.
 
-    No task holds more than ``group_limit`` rows of a market, each counted once per link. A larger market takes
-    passes that cost in proportion to its open rows. They are few, unless distinct amounts form a chain in which each
-    pair waits for the one before.
+    No task holds much more than ``group_limit`` rows of a market, each counted once per link. A larger market takes
+    a few passes that cost in proportion to its open rows. A chain of amounts in which each pair waits for the one
+    before advances by about ``group_limit`` rows a pass.
     """
     ends = materialize(_link_ends(links))
     rows = rows.select("is_left", "id", "owner", "period", "amount").dropna(subset=["period"])
@@ -83,15 +84,16 @@ def _pair_known(rows: DataFrame, ends: DataFrame, tolerance: float) -> DataFrame
         choices = materialize(_first_choices(nearest, parties))
         pairs.append(materialize(_settle(join_required(waiting, parties, "queue"), choices)))
         waiting = materialize(_unpaired(keep_members(waiting, parties, "queue"), pairs[-1]))
+        pairs.append(materialize(_pair_in_stretches(waiting, ends, tolerance)))
+        waiting = materialize(_unpaired(waiting, pairs[-1]))
 
 
 def _pair_in_tasks(waiting: DataFrame, ends: DataFrame, tolerance: float) -> DataFrame:
     """Most markets have at most two rows, which need no more than an aggregate."""
     market, is_left = Window.partitionBy("market"), F.col("is_left")
     rows = conform(
-        join_required(waiting.select("id", "market", "queue.*"), ends, "is_left", "owner"),
-        *("market", "link", "id", "is_left", "owner", "amount"),
-        partner=F.when(is_left, F.col("link.right_owner")).otherwise(F.col("link.left_owner")),
+        _with_partners(waiting.select("id", "market", "queue.*"), ends),
+        *("market", "link", "id", "is_left", "owner", "amount", "partner"),
         rank=F.rank().over(market.orderBy("id")),
         is_contested=F.count("*").over(market) > 2,
     )
@@ -102,6 +104,28 @@ def _pair_in_tasks(waiting: DataFrame, ends: DataFrame, tolerance: float) -> Dat
     return simple.union(contested.applyInArrow(lambda members: pair_market(members, tolerance), simple.schema))
 
 
+def _pair_in_stretches(waiting: DataFrame, ends: DataFrame, tolerance: float) -> DataFrame:
+    """The pairs that are certain within each run of ``group_limit`` rows of a market, in the order of their amounts."""
+    before, links = F.col("preceding"), F.col("links")
+    placed = conform(
+        with_positions(waiting, ["market"], [F.col("queue.amount"), F.col("id")], links),
+        *("id", "market", "queue.*"),
+        stretch=F.call_function("div", before, F.lit(group_limit(waiting.sparkSession))),
+        is_lowest=before == 0,
+        is_highest=before + links == F.col("group_weight"),
+    )
+    rank = F.rank().over(Window.partitionBy("market", "stretch").orderBy("id"))
+    stretches = _with_partners(placed, ends).drop("link").withColumn("rank", rank).groupBy("market", "stretch")
+    schema = waiting.select(*_sides(F.col("queue.is_left"))).schema
+    return stretches.applyInArrow(lambda members: pair_stretch(members, tolerance), schema)
+
+
+def _with_partners(rows: DataFrame, ends: DataFrame) -> DataFrame:
+    """Each row once per ``link`` of its owner, with the ``partner`` at the link's other end."""
+    partner = F.when(F.col("is_left"), F.col("link.right_owner")).otherwise(F.col("link.left_owner"))
+    return join_required(rows, ends, "is_left", "owner").withColumn("partner", partner)
+
+
 def _offers(waiting: DataFrame, ends: DataFrame, tolerance: float) -> DataFrame:
     """Each ``queue`` with the nearest of the other side as ``choice``, their first id as ``head``, and the ``gap``."""
     heads = waiting.groupBy("queue").agg(F.min("id").alias("head")).select("*", "queue.*")

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from itertools import product
-from math import inf, nan
+from math import ceil, inf, nan
 from random import Random
 
 import pytest
@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 
 from dealflow.jobs.reconciliation import cross_source_rounds
 from dealflow.operators import matching
-from dealflow.operators.markets import pair_market
+from dealflow.operators.markets import pair_market, pair_stretch
 from dealflow.operators.matching import pair_closest
 from dealflow.operators.skew import GROUP_LIMIT_SETTING, group_limit
 from tests.support import arrow_table, assert_same_rows, frame, settings
@@ -70,6 +70,38 @@ def test_a_market_in_a_task_pairs_as_the_greedy_search_does(members, links):
     assert sorted(zip(*pairs.to_pydict().values())) == sorted(greedy_pairs(rows, links, 2))
 
 
+def test_a_stretch_settles_only_pairs_that_the_whole_market_has():
+    random, links, settled = Random(2), [*map(tuple, "aa ab bb".split())], 0
+    schema = f"{ROWS}, rank int, partner string, is_lowest boolean, is_highest boolean"
+    for _ in range(500):
+        rows = [(random.random() < 0.5, key, random.choice("ab"), 0, float(random.randrange(25))) for key in range(30)]
+        rows.sort(key=lambda row: row[-1])
+        first, end = sorted(random.sample(range(len(rows) + 1), 2))
+        linked = [
+            (*row, row[1], link[row[0]], row == rows[0], row == rows[-1])
+            for row, link in product(rows[first:end], links)
+            if link[not row[0]] == row[2]
+        ]
+        pairs = set(zip(*pair_stretch(arrow_table(schema, linked), 3).to_pydict().values()))
+        expected = set(greedy_pairs(rows, links, 3))
+        assert pairs == expected if end - first == len(rows) else pairs <= expected
+        settled += len(pairs)
+    assert settled > 500
+
+
+@pytest.mark.parametrize("amount_of", [float, lambda key: -key * (1 + key / 1e4)], ids=["by id", "by gap"])
+def test_a_chain_in_which_each_pair_waits_for_the_one_before_advances_a_stretch_a_pass(spark, passes, amount_of):
+    def chain(size):
+        return [(key % 2 == 0, key, "a", 1, amount_of(key)) for key in range(size)]
+
+    links = [("a", "a")]
+    assert list(greedy_pairs(chain(100), links, 9)) == [(key, key + 1) for key in range(0, 100, 2)]
+    with settings(spark, {GROUP_LIMIT_SETTING: 4_000}):
+        pairs = pair_closest(frame(spark, ROWS, chain(10_000)), frame(spark, LINKS, links), 9)
+    assert_same_rows(pairs, [(key, key + 1) for key in range(0, 10_000, 2)])
+    assert 0 < len(passes) <= ceil(10_000 / 4_000)
+
+
 def test_alternating_ties_of_a_busy_owner_take_no_passes(spark, passes):
     random, links = Random(1), [("a", "a")]
     rows = [(random.random() < 0.4, key, "a", 1, random.choice([None, 5.0, random.random() * 9])) for key in range(900)]
