@@ -104,7 +104,7 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="list all jobs")
 
-    recover = commands.add_parser("recover", help="put in place what a run had committed when it stopped")
+    recover = commands.add_parser("recover", help="finish what a stopped run had committed, and repair exports")
     recover.add_argument("out_dir")
     recover.add_argument("--master", help="Spark master; leave out under spark-submit")
 

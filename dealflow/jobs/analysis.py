@@ -71,10 +71,11 @@ def full_analysis(
 
 
 def recover_outputs(out: OutputFolder) -> None:
-    """Finish what a stopped run had committed in ``out``, for readers who open its files by their paths."""
+    """For readers who open files by their paths: finish what a stopped run had committed, and repair ``latest``."""
     recover(out)
-    # Opening the snapshot stores is what brings their latest exports up to date.
-    Archive(out, DEFAULT_CONFIG)
+    archive = Archive(out, DEFAULT_CONFIG)
+    archive.raw.repair_latest()
+    archive.extracts.repair_latest()
 
 
 def _write_findings(study: Study, out: OutputFolder) -> None:

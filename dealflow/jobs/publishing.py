@@ -16,6 +16,7 @@ from dealflow.operators.rows import stack_tables, tag
 from dealflow.plans import reconciliation, reports, supplements
 from dealflow.plans.reports import ReportSet
 from dealflow.session import concurrently
+from dealflow.sources.inventory import DamagedOutput
 from dealflow.sources.outputs import OutputFolder
 from dealflow.sources.publication import publication, recover
 from dealflow.sources.scratch import materialize, scratch_scope
@@ -99,11 +100,19 @@ def write_reports(draft: OutputFolder, fact: DataFrame, config: StudyConfig) ->
 
 
 def read_reports(out: OutputFolder) -> DataFrame:
-    """The cells of the 40 tables that ``out`` serves, once a publication that stopped after its commit is finished."""
+    """The cells of the 40 tables that ``out`` serves, once a publication that stopped after its commit is finished.
+
+    Tables with more or fewer cells than their manifest lists are refused.
+    """
     recover(out)
     if not out.is_complete(MANIFEST):
         raise FileNotFoundError(f"{out.root} holds no complete set of reports")
-    return _stored_cells(out)
+    cells, table = _stored_cells(out), ("report_set", "report_name")
+    balance = stack_tables(out.read(MANIFEST).select(*table, "cells"), tag(cells.select(*table), cells=-1))
+    if changed := balance.groupBy(*table).agg(F.sum("cells").alias("lost")).filter("lost != 0").collect():
+        names = ", ".join(sorted(f"{row.report_set}/{row.report_name}" for row in changed))
+        raise DamagedOutput(f"the manifest in {out.root} no longer describes {names}")
+    return cells
 
 
 def _store_report_set(out: OutputFolder, cells: DataFrame, report_set: ReportSet) -> DataFrame:

@@ -9,7 +9,7 @@ run leaves a private seal with the checksums of both, which is checked before di
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from datetime import date
 from functools import partial
 from typing import NamedTuple
@@ -72,15 +72,15 @@ def publish_release(out: OutputFolder, fact: DataFrame, config: StudyConfig) ->
 def read_release(out: OutputFolder, copy: DataFrame | None = None) -> Release:
     """The release that ``out`` serves, or a reader's ``copy`` of any that it has served, with its own dictionaries.
 
-    A copy is recognised by its rows, in any order, for as long as its run is kept in ``superseded``. A publication that
-    stopped after its commit is finished first.
+    A copy is recognised by its rows, in any order, for as long as its run is kept in ``superseded`` or as a version of
+    an edition. A publication that stopped after its commit is finished first.
     """
     recover(out)
     masked = _read_masked(out) if copy is None else copy
-    checksum, retired = masking.release_checksum(masked).first(), out.subfolder(SUPERSEDED)
-    for run in (out, *map(retired.subfolder, reversed(files.list_names(out.spark, retired.root)))):
+    checksum = masking.release_checksum(masked).first()
+    for run, dictionaries in _runs(out):
         if run.is_complete(SEAL) and checksum in run.read(SEAL).collect():
-            return Release(masked, _as_sealed(_read_dictionaries(run.subfolder(DICTIONARIES), _ENTRY), run))
+            return Release(masked, _as_sealed(_read_dictionaries(dictionaries, _ENTRY), run))
     raise BrokenSeal(f"no run in {out.root} published a release with these {checksum.row_count} rows")
 
 
@@ -165,6 +165,10 @@ class Editions:
         entries = tag(self.release(day).token_uses(), edition_date=day)
         return entries.select("domain_name", "original", "token", "edition_date", "first_edition", "uses")
 
+    def private_folders(self) -> list[OutputFolder]:
+        """Where the dictionaries and the seal of each complete version lie, newest first."""
+        return list(map(self._dictionaries, self.public.versions()))
+
     def _known_tokens(self) -> DataFrame:
         """The newest dictionaries. Were an entry missing, its token could go to another company for good."""
         return _as_sealed(materialize(self.release().tokens), self._dictionaries(self.public.folder()))
@@ -173,6 +177,15 @@ class Editions:
         return OutputFolder(self.spark, self._private.root + edition.root.removeprefix(self.public.root.root))
 
 
+def _runs(out: OutputFolder) -> Iterator[tuple[OutputFolder, OutputFolder]]:
+    """The folders of the seal and of the dictionaries: of the served release, of those it replaced, and of editions."""
+    retired = out.subfolder(SUPERSEDED)
+    for run in (out, *map(retired.subfolder, reversed(files.list_names(out.spark, retired.root)))):
+        yield run, run.subfolder(DICTIONARIES)
+    for private in Editions(out).private_folders():
+        yield private, private
+
+
 def _write_masked(out: OutputFolder, private: OutputFolder, fact: DataFrame, tokens: DataFrame) -> None:
     """Write the release below ``out`` and its seal to ``private``."""
     # Joins can leave rows in the order of the original identifiers, which the release must not show.

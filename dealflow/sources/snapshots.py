@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+import logging
 import re
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -12,14 +14,18 @@ from pyspark.sql import DataFrame
 
 from dealflow.session import concurrently
 from dealflow.sources import files
+from dealflow.sources.inventory import DamagedOutput, changed_datasets, take_inventory
 from dealflow.sources.outputs import OutputFolder
 from dealflow.sources.publication import SUPERSEDED, Replacement, exchange
 
+log = logging.getLogger(__name__)
+
 _DATE = re.compile(r"\d{4}-\d{2}-\d{2}")
 _VERSION = re.compile(r"v(\d+)")
 _COMPLETE = "_COMPLETE"
 _NOTE = "_NOTE"
 _EXPORTS = "_EXPORTS"
+_INVENTORY = "_INVENTORY"
 _NEXT_LATEST = "next_latest"
 
 
@@ -31,6 +37,8 @@ class SnapshotStore:
     as a whole after the mark. If a run stops during that exchange, opening the store finishes it. Earlier versions
     and ``<root>/superseded/`` are left to the store's retention policy. One process at a time may write, and none
     other should open the store during the moment of the exchange.
+
+    A version keeps an inventory of its tables and of what it put in ``latest``, by which later damage is noticed.
     """
 
     def __init__(self, root: OutputFolder) -> None:
@@ -49,6 +57,11 @@ class SnapshotStore:
             stored = dict(zip(tables, concurrently(self.spark, writes)))
             copies = [version] * with_csv + [version.subfolder(_NEXT_LATEST)] * becomes_latest
             concurrently(self.spark, [partial(copy.export_csv, *item) for item in stored.items() for copy in copies])
+            inventory = {
+                "tables": take_inventory(version, (f"{name}.parquet" for name in tables)),
+                "latest": take_inventory(copies[-1], (f"{name}.csv" for name in tables)) if becomes_latest else {},
+            }
+            files.write_text(self.spark, version.path(_INVENTORY), json.dumps(inventory))
         return stored
 
     @contextmanager
@@ -72,6 +85,18 @@ class SnapshotStore:
         day = self.resolve(day)
         return self._version(day, self._served_version(day))
 
+    def intact_folder(self, day: date | None = None) -> OutputFolder:
+        """``folder``, once its tables are seen to have exactly the files that were committed."""
+        version = self.folder(day)
+        if changed := changed_datasets(version, self._inventory(version, "tables")):
+            raise DamagedOutput(f"files were lost, added or cut short in {version.root}: {', '.join(changed)}")
+        return version
+
+    def versions(self) -> list[OutputFolder]:
+        """Every complete version that is still kept, also those that a rerun has replaced, newest first."""
+        numbered = (self._version(day, n + 1) for day in self.dates() for n in range(self._served_version(day)))
+        return [version for version in numbered if version.holds(_COMPLETE)][::-1]
+
     def dates(self) -> list[date]:
         """The dates of all complete snapshots, oldest first."""
         names = files.list_names(self.spark, self.root.root)
@@ -87,12 +112,27 @@ class SnapshotStore:
 
     def read(self, name: str, day: date | None = None) -> DataFrame:
         """One table of the snapshot of ``day``, by default of the latest."""
-        return self.folder(day).read(name)
+        return self.intact_folder(day).read(name)
 
     def note(self, day: date | None = None) -> str:
         """The note that was stored with the snapshot of ``day``, by default with the latest."""
         return files.read_text(self.spark, self.folder(day).path(_NOTE))
 
+    def repair_latest(self) -> None:
+        """If ``latest`` was damaged or removed, export the newest snapshot again, as the next version of its date."""
+        for day in self.dates()[-1:]:
+            exported = self._inventory(self.folder(day), "latest")
+            if changed := changed_datasets(self.latest_exports, exported):
+                log.warning("exporting %s again, for changes to %s", self.latest_exports.root, ", ".join(changed))
+                version, names = self.intact_folder(day), (name.removesuffix(".csv") for name in exported)
+                self.write(day, {name: version.read(name) for name in names}, with_csv=True, note=self.note(day))
+
+    def _inventory(self, version: OutputFolder, part: str) -> dict[str, str]:
+        """Versions from before inventories were kept have nothing to compare with."""
+        if not version.holds(_INVENTORY):
+            return {}
+        return json.loads(files.read_text(self.spark, version.path(_INVENTORY)))[part]
+
     def _serve_newest_exports(self) -> None:
         """Bring the exports that wait in the newest complete version to ``latest``, or do what is left of that."""
         for day in self.dates()[-1:]:

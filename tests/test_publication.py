@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 from dealflow import DEFAULT_CONFIG, cli
 from dealflow.crosscheck import statement
 from dealflow.jobs import analysis, masking, publishing, releases, reports
-from dealflow.jobs.archive import hand_over_csv
+from dealflow.jobs.archive import Archive, hand_over_csv
 from dealflow.jobs.releases import BrokenSeal, Editions, Release
 from dealflow.plans.fact import MASK_DOMAINS
 from dealflow.sources import files, schemas
+from dealflow.sources.inventory import DamagedOutput
 from dealflow.sources.outputs import OutputFolder
 from dealflow.sources.publication import publication, recover
 from dealflow.sources.scratch import materialize
@@ -135,6 +136,48 @@ def test_opening_a_store_brings_latest_to_its_newest_complete_snapshot(spark, tm
     assert {("new", True), ("new", False)} <= set(outcomes)
 
 
+# Made-up accidents that befall a shard after its run has ended.
+DAMAGE = {
+    "lost": Path.unlink,
+    "cut short": lambda shard: shard.write_bytes(shard.read_bytes()[:-2]),
+    "doubled": lambda shard: copyfile(shard, shard.with_name(f"part-copy{shard.suffix}")),
+}
+
+
+@pytest.mark.parametrize("damage", DAMAGE)
+def test_a_damaged_snapshot_is_refused_but_a_copied_one_is_not(spark, out, tmp_path, damage):
+    archive = Archive(out, DEFAULT_CONFIG)
+    for day in (OLD, NEW):
+        archive.raw.write(day, {"a": spark.range(9, numPartitions=3), "b": spark.range(9, numPartitions=3)})
+    copy = Archive(OutputFolder(spark, copytree(out.root, tmp_path / "other place")), DEFAULT_CONFIG)
+    DAMAGE[damage](min(Path(archive.raw.folder().path("b.parquet")).glob("part-*")))
+    for read in (archive.frozen, lambda: archive.raw.read("b")):
+        with pytest.raises(DamagedOutput, match=": b.parquet$"):
+            read()
+    assert archive.raw.read("b", OLD).count() == copy.raw.read("b").count() == 9
+
+
+@pytest.mark.parametrize("damage", DAMAGE)
+def test_recovery_exports_a_damaged_latest_again_and_leaves_a_sound_one(spark, out, damage):
+    store = Archive(out, DEFAULT_CONFIG).extracts
+    store.write(NEW, {"t": spark.range(9, numPartitions=3), "none": spark.range(0)}, with_csv=True, note="kept")
+    latest = Path(store.latest_exports.root)
+    DAMAGE[damage](min(latest.glob("t.csv/part-*")))
+    for _ in range(2):
+        cli.main(["recover", out.root])
+        assert sorted(read_shards(latest / "t.csv")[1]) == [[str(number)] for number in range(9)]
+        assert read_shards(latest / "none.csv") == (["id"], [])
+        assert (len(store.versions()), store.note()) == (2, "kept")
+
+
+def test_reports_that_their_manifest_does_not_describe_are_refused(out, facts):
+    publishing.publish_all_reports(out, facts["old"], DEFAULT_CONFIG)
+    for damage, name in (("lost", "count_tot"), ("doubled", "target_total")):
+        DAMAGE[damage](min(Path(out.path("main_reports.parquet"), f"report_name={name}").glob("part-*")))
+    with pytest.raises(DamagedOutput, match="describes main/count_tot, main/target_total$"):
+        publishing.read_reports(out)
+
+
 def write_notes(spark, folder, text):
     with publication(OutputFolder(spark, folder), last=["a.csv"]) as draft:
         for name in ("a.csv/part-0", "a.csv/part-1", "b/c.csv/part-0"):
@@ -250,6 +293,16 @@ def test_a_readers_copy_of_a_replaced_release_is_decoded_by_its_own_dictionaries
         cli.main(command)
 
 
+def test_a_copy_of_a_replaced_edition_is_decoded_unless_its_dictionaries_are_damaged(out, facts):
+    Editions(out).publish(facts["old"], FIRST)
+    handed_out = Editions(out).release().masked
+    Editions(out).publish(facts["new"], FIRST)
+    assert_same_rows(releases.read_release(out, handed_out).restored(), facts["old"].drop(*MASK_DOMAINS["name"]))
+    lose_first_entry(Path(out.root, f"edition_dictionaries/{OLD}/v1/deal.json"))
+    with pytest.raises(BrokenSeal, match="another run: deal$"):
+        releases.read_release(out, handed_out)
+
+
 def test_no_edition_extends_dictionaries_that_have_lost_an_entry(out, facts):
     Editions(out).publish(facts["old"], FIRST)
     lose_first_entry(Path(out.root, f"edition_dictionaries/{OLD}/v1/url.json"))
