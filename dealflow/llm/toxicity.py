@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +20,9 @@ from dealflow.operators.joins import keep_members
 
 TOXIC_FROM = 0.5
 
+# A longer text is decoded in pieces. That gives the same marginals in less memory, for twice the work.
+LONG_TEXT_BYTES = 2 << 20
+
 _VERDICT = "struct<score: double, spans: array<struct<start: long, end: long, probability: double>>>"
 
 # A document is judged by its few likeliest words, so that no amount of clean text around them changes its score.
@@ -45,12 +51,12 @@ class ToxicityModel:
     def judge(self, texts: pa.Array) -> pa.StructArray:
         if self.tagger is None:
             nowhere, no_words = np.zeros(len(texts), int), np.zeros(0, int)
-            tagged = Tagged(nowhere, nowhere, no_words, no_words, no_words)
+            runs = [Tagged(nowhere, nowhere, no_words, no_words, no_words)]
             scores = np.full(len(texts), self.constant)
         else:
-            tagged = self.tagger.tag(texts)
-            scores = sigmoid(_highest_marginals(tagged) @ self.pooling)
-        return pa.StructArray.from_arrays([scores, _spans(tagged)], ["score", "spans"])
+            runs = list(_tag_runs(self.tagger, texts))
+            scores = sigmoid(np.vstack(list(map(_highest_marginals, runs))) @ self.pooling)
+        return pa.StructArray.from_arrays([scores, pa.concat_arrays(list(map(_spans, runs)))], ["score", "spans"])
 
 
 def train_on_spans(
@@ -129,9 +135,9 @@ def tag_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     offending ``spans``. A span is a run of words whose marginals are 0.5 or more, with its ``start`` and ``end`` in
     code points from 0 and its highest marginal as ``probability``.
 
-    A null text is judged as the empty one, which has the lowest score and no spans. A very long text is read in blocks
-    but decoded as one chain, for which about 50 bytes a word are kept. Rows are judged one by one, so null and repeated
-    ids pass through, other columns are ignored and an empty table gives no rows.
+    A null text is judged as the empty one, which has the lowest score and no spans. A very long text is decoded as
+    one chain, with only a block of its words in memory at a time. Rows are judged one by one, so null and repeated ids
+    pass through, other columns are ignored and an empty table gives no rows.
     """
     judged = documents.select("doc_id", _verdict(model).alias("verdict"))
     predicted = (F.col("verdict.score") >= TOXIC_FROM).cast("int")
@@ -200,6 +206,24 @@ def _is_original(words: Words, owners: np.ndarray, is_toxic: np.ndarray) -> np.n
     return np.bincount(firsts, minlength=len(is_toxic)) > 0
 
 
+def _tag_runs(tagger: WordCrf, texts: pa.Array) -> Iterator[Tagged]:
+    """Tag each long text alone, and the texts between them together."""
+    long = np.flatnonzero(pc.binary_length(texts).to_numpy() > LONG_TEXT_BYTES)
+    for first, end in pairwise(np.unique([0, *long, *(long + 1), len(texts)]).tolist()):
+        yield _notable_words(tagger, texts[first].as_py()) if first in long else tagger.tag(texts[first:end])
+
+
+def _notable_words(tagger: WordCrf, text: bytes) -> Tagged:
+    """Of one text, only the words that can decide its score, lie in a span, or part two spans."""
+    kept = []
+    for starts, ends, marginals in tagger.tag_in_pieces(text):
+        toxic = marginals >= TOXIC_FROM
+        notable = toxic | np.append(True, toxic)[:-1]
+        notable[marginals.argsort()[-_DECIDING_WORDS:]] = True
+        kept.append((starts[notable], ends[notable], marginals[notable]))
+    return Tagged(np.zeros(1, int), np.zeros(1, int), *map(np.concatenate, zip(*kept)))
+
+
 def _highest_marginals(tagged: Tagged) -> np.ndarray:
     """Per text, its highest marginals in falling order, 0 where it has too few words, and then a 1 for the bias."""
     highest = np.zeros((len(tagged.firsts), _DECIDING_WORDS + 1))

@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from dealflow.llm.arrays import code_words, starts_of
+from dealflow.llm.arrays import code_words, starts_of, text_pieces
 from dealflow.llm.training import Weights, minimize, sigmoid
 
 # Texts are read this many bytes at a time, and messages are passed along this many words at a time.
@@ -27,6 +27,9 @@ _IN_STEM = np.array([False, *(size <= _STEM for size in _PREFIXES), *(False for
 
 _STRETCH_WORDS, _STRETCHES_PER_STEP = 32, 1_024
 
+# A word's evidence for itself, the next word and the previous one, as a reader from the end sees it.
+_MIRRORED = [0, 2, 1]
+
 _IS_WORD_BYTE = bytes(code >= 128 or chr(code).isalnum() for code in range(256))
 _OTHER_SIGNS = r"[^\x00-\x7f\pL\pN\pM]"
 _BETWEEN_WORDS = re.compile(rb"[^0-9A-Za-z\x80-\xe2\xea-\xff]")
@@ -149,18 +152,42 @@ class WordCrf:
 
     def tag(self, texts: pa.Array) -> Tagged:
         """The marginal probability of every word of the ``texts``, each of which is one chain."""
+        evidence, starts, ends = self._read(texts)
+        offsets = text_offsets(texts)
+        firsts = starts.searchsorted(offsets)
+        return Tagged(offsets, firsts, starts, ends, self._marginals(evidence, firsts))
+
+    def tag_in_pieces(self, text: bytes) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """The starts, ends and marginals that ``tag`` finds in one text, for a block of its words at a time.
+
+        All that a piece needs of the others is the word on either side of it, with the message that reaches that word
+        from beyond. A sweep from the end notes those on the right, and the sweep back carries the one on the left.
+        """
+        pieces = [pa.array([piece]) for piece in text_pieces(text, _BETWEEN_WORDS, BLOCK_BYTES)]
+        transitions, left = self.weights["transitions"], np.zeros((3, 0), np.float32)
+        rights, offset = [left], 0
+        for piece in pieces[:0:-1]:
+            backwards = np.hstack([self._read(piece)[0], rights[-1]])[_MIRRORED, ::-1]
+            rights.append(_last_word(backwards, transitions.T)[_MIRRORED])
+        for piece in pieces:
+            evidence, starts, ends = self._read(piece)
+            marginals = self._marginals(np.hstack([left, evidence, rights.pop()]), [0])
+            yield starts + offset, ends + offset, marginals[left.shape[1] :][: len(starts)]
+            left = _last_word(np.hstack([left, evidence]), transitions)
+            offset += pc.utf8_length(piece.cast(pa.string()))[0].as_py()
+
+    def _read(self, texts: pa.Array) -> list[np.ndarray]:
+        """The ``_evidence``, the starts and the ends of all words."""
         blocks = [
             (self._evidence(*self.look_up(words.vocabulary)).astype(np.float32)[:, words.ids], words.starts, words.ends)
             for words in read_words(texts)
         ]
-        evidence, starts, ends = (np.concatenate(parts, axis=-1) for parts in zip(*blocks))
-        del blocks
-        offsets = text_offsets(texts)
-        firsts = starts.searchsorted(offsets)
-        opens = opening_words(firsts, len(starts))
+        return [np.concatenate(parts, axis=-1) for parts in zip(*blocks)]
+
+    def _marginals(self, evidence: np.ndarray, firsts: Sequence[int]) -> np.ndarray:
+        opens = opening_words(firsts, evidence.shape[1])
         scores = _with_neighbours(evidence, opens)
-        marginals = sigmoid(sum(pass_messages(scores, self.weights["transitions"], opens), scores))
-        return Tagged(offsets, firsts, starts, ends, marginals)
+        return sigmoid(sum(pass_messages(scores, self.weights["transitions"], opens), scores))
 
     def _evidence(self, own: np.ndarray, near: np.ndarray) -> np.ndarray:
         """What each word adds to its own score, to that of the next word and to that of the previous one."""
@@ -179,7 +206,7 @@ class Tagged(NamedTuple):
     marginals: np.ndarray
 
 
-def opening_words(firsts: np.ndarray, count: int) -> np.ndarray:
+def opening_words(firsts: Sequence[int], count: int) -> np.ndarray:
     """Which of ``count`` words are among the ``firsts`` of their texts."""
     opens = np.zeros(count + 1, bool)
     opens[firsts] = True
@@ -204,6 +231,13 @@ def _forward(scores: np.ndarray, transitions: np.ndarray, opens: np.ndarray) ->
     return messages
 
 
+def _last_word(evidence: np.ndarray, transitions: np.ndarray) -> np.ndarray:
+    """The evidence of a chain's last word, if it has any, with all that the earlier ones say added to its own score."""
+    opens = opening_words([0], evidence.shape[1])
+    scores = _with_neighbours(evidence, opens)
+    return np.vstack([scores[-1:] + _forward(scores, transitions, opens)[-1:], evidence[1:, -1:]])
+
+
 def _odds_along(steps: np.ndarray, initial: float) -> np.ndarray:
     """The odds before and after each step. Multiplying neighbouring steps halves the chain, so no loop goes by word."""
     odds = np.full(steps.shape[2] + 1, initial, float)

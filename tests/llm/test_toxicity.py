@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tracemalloc
 from itertools import pairwise, product
 from random import Random
 
@@ -10,7 +11,7 @@ import pyarrow as pa
 import pytest
 import regex
 
-from dealflow.llm import word_crf
+from dealflow.llm import toxicity, word_crf
 from dealflow.llm.toxicity import drop_toxic, marked_excerpts, tag_toxicity, train_on_documents, train_on_spans
 from dealflow.llm.training import sigmoid
 from dealflow.llm.word_crf import WordCrf, all_words, pass_messages
@@ -120,6 +121,43 @@ def test_a_very_long_text_is_read_to_its_end_and_is_not_toxic_for_its_length(spa
     assert bounds(rows[1]) == [(len(clean) + 1, len(clean) + 6), (len(clean) + 11, len(clean) + 16)]
 
 
+@pytest.mark.parametrize("block_bytes", [1, 9, 60])
+def test_pieces_have_the_marginals_of_the_whole_chain_however_far_labels_carry(monkeypatch, block_bytes):
+    monkeypatch.setattr(word_crf, "BLOCK_BYTES", block_bytes)
+    random = np.random.default_rng(block_bytes)
+    text = " ".join(random.choice(["you", "kwibx", "vlämp", "字か", "?! " * 7], 30)).encode()
+    words = all_words(pa.array([text]))
+    crf = WordCrf.fit(words, np.arange(len(words.ids)) == 0, words.ids % 2 == 0, steps=0)
+    for value in crf.weights.values():
+        value[:] = random.normal(0, 0.2, value.shape)
+    crf.weights["transitions"] += 5 * np.eye(2)
+    for some in (text, b"", b"?! " * 7):
+        found = map(np.concatenate, zip(*crf.tag_in_pieces(some)))
+        np.testing.assert_allclose(list(found), crf.tag(pa.array([some]))[2:], atol=1e-5)
+
+
+def test_where_long_texts_are_cut_changes_neither_scores_nor_spans(monkeypatch, model):
+    texts = ["", "kwibx", "kwibx vlämp " * 9, "kwibx ein " * 9, "ein", " " * 50, *(insulting(n)[0] for n in range(5))]
+    batch = pa.array([text.encode() for text in texts])
+    whole = model.judge(batch).to_pylist()
+    monkeypatch.setattr(toxicity, "LONG_TEXT_BYTES", 20)
+    monkeypatch.setattr(word_crf, "BLOCK_BYTES", 13)
+    for found, expected in zip(model.judge(batch).to_pylist(), whole, strict=True):
+        assert found["score"] == pytest.approx(expected["score"], abs=1e-5)
+        assert found["spans"] == [pytest.approx(span, abs=1e-5) for span in expected["spans"]]
+
+
+def test_a_long_text_takes_little_more_memory_than_itself(monkeypatch, model):
+    monkeypatch.setattr(word_crf, "BLOCK_BYTES", 1 << 15)
+    text = pa.array([b"a b " * 1_000_000])
+    tracemalloc.start()
+    try:
+        model.judge(text)
+        assert tracemalloc.get_traced_memory()[1] < 3 * text.nbytes
+    finally:
+        tracemalloc.stop()
+
+
 def test_hand_marked_spans_teach_what_depends_on_context(spark):
     def example(key):
         before, phrase = f"{prose(key, 12)} ", ["you mulch", "garden mulch", "you see"][key % 3]
