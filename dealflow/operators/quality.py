@@ -11,6 +11,8 @@ from dealflow.functions.measures import distinct_sketch
 from dealflow.operators.joins import exclude_members
 from dealflow.operators.rows import conform, count_copies, label_rows, repeat_rows, stack_tables, tag
 from dealflow.operators.salting import aggregate_groups, join_groups, store_salted
+from dealflow.operators.sifting import likely_members
+from dealflow.operators.skew import is_small
 from dealflow.sources.scratch import materialize
 
 _COLUMN = ("table_name", "column_no")
@@ -101,12 +103,14 @@ def check_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
     # Rows can only repeat where the likely key does, which spares the other tables a shuffle of whole rows.
     repeating = [row.table_name for row in keys.filter("key.shared_rows > 0").collect()]
-    sizes = [conform(keys.filter("key.shared_rows = 0"), "table_name", distinct_rows="row_count")]
+    surplus = [conform(keys.filter("key.shared_rows = 0"), "table_name", surplus=F.lit(0))]
     for name in repeating:
-        sizes.append(tag(tables[name].distinct().agg(F.count("*").alias("distinct_rows")), table_name=name))
+        counted = _repeated(tables[name]).agg(F.coalesce(F.sum(F.col("copies") - 1), F.lit(0)).alias("surplus"))
+        surplus.append(tag(counted, table_name=name))
+    sized = keys.join(stack_tables(*surplus), "table_name")
     is_unique = F.col("key.distinct_values") == F.col("distinct_rows")
     return conform(
-        keys.join(stack_tables(*sizes), "table_name"),
+        sized.withColumn("distinct_rows", F.col("row_count") - F.col("surplus")),
         "table_name",
         "row_count",
         "distinct_rows",
@@ -121,7 +125,7 @@ def check_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def duplicate_rows(df: DataFrame) -> DataFrame:
     """Every copy of each row that occurs more than once, with ``copies`` and its ``copy_no`` from 1."""
-    return repeat_rows(count_copies(df).filter(F.col("copies") > 1), "copies")
+    return repeat_rows(_repeated(df), "copies")
 
 
 def duplicate_keys(df: DataFrame, key: str) -> DataFrame:
@@ -129,12 +133,25 @@ def duplicate_keys(df: DataFrame, key: str) -> DataFrame:
 
     ``key_rows`` counts the rows with that key, and ``key_versions`` the different ones among them.
     """
-    versions = store_salted(count_copies(df).withColumn("_key", F.struct(key)))
+    versions = store_salted(count_copies(_suspects(df, key)).withColumn("_key", F.struct(key)))
     keys = aggregate_groups(versions, "_key", key_rows=F.sum("copies"), key_versions=F.count("*"))
     sharing = join_groups(versions, keys.filter(F.col("key_rows") > 1), "_key", "inner")
     return repeat_rows(sharing.drop("_key"), "copies").select(*df.columns, "key_rows", "key_versions")
 
 
+def _repeated(df: DataFrame) -> DataFrame:
+    return count_copies(_suspects(df, *df.columns)).filter(F.col("copies") > 1)
+
+
+def _suspects(df: DataFrame, *columns: str) -> DataFrame:
+    """All rows that share their ``columns`` with another, and few others. Only hashes are shuffled to find them."""
+    if is_small(df):
+        return df
+    hashed = df.withColumn("_hash", F.xxhash64(*columns))
+    repeated = materialize(count_copies(hashed.select("_hash")).filter(F.col("copies") > 1).drop("copies"))
+    return likely_members(hashed, repeated, "_hash").drop("_hash")
+
+
 def clashing_keys(df: DataFrame, key: str) -> DataFrame:
     """``duplicate_keys``, or no rows if the only ones that share a key are exact copies."""
     sharing = materialize(duplicate_keys(df, key))
