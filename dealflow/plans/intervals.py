@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from dealflow.config import StudyConfig
 from dealflow.functions.measures import total
-from dealflow.operators.joins import broadcast_if_few, join_required
+from dealflow.operators.joins import join_required
 from dealflow.operators.medians import group_at_level, level_columns
 from dealflow.operators.ranking import with_positions
 from dealflow.operators.rows import conform, stack_tables
@@ -26,6 +26,10 @@ QUANTILES = {"low_sum": 0.05, "high_sum": 0.95}
 
 _CELL = ("target_region", "deal_kind", "deal_year")
 
+# One row of work holds about this many deals and at most this many of their group's amounts, which is 2 MB.
+_BUNDLE_DEALS = 1_000
+_PAGE_AMOUNTS = 1 << 18
+
 # Totals in millions that agree to the cent are a tie, in whatever order they were added up.
 _TIE_DIGITS = 8
 
@@ -62,14 +66,37 @@ def estimate_intervals(rows: DataFrame, amounts: DataFrame, config: StudyConfig,
 
 
 def _drawn_totals(uncertain: DataFrame, amounts: DataFrame, trials: int) -> DataFrame:
-    """Per cell and trial, the sum ``drawn`` for its undisclosed deals. All rows of a deal and group draw alike."""
-    seeded = uncertain.withColumn("seed", F.xxhash64("deal_uuid", "group"))
-    # The deals are few until each has its trials. A stated number keeps Spark from merging their partitions.
-    spread = seeded.repartition(shuffle_partitions(uncertain.sparkSession), "seed", *_CELL)
-    slot = F.col("first_slot") + F.pmod(F.xxhash64("seed", "trial"), F.col("slots"))
-    draws = spread.withColumn("trial", _each_trial(trials)).select(*_CELL, "trial", "weight", slot.alias("slot"))
-    valued = draws.join(broadcast_if_few(amounts.select("slot", "amount")), "slot")
-    finest = valued.groupBy(*_CELL, "trial").agg(F.sum(F.col("weight") * F.col("amount")).alias("drawn"))
+    """Per cell and trial, the sum ``drawn`` for its undisclosed deals. All rows of a deal and group draw alike.
+
+    The draws are thousands of times as many as the deals, so they never become rows. Each bundle of deals meets each
+    page of its group's amounts, and adds up the draws that fall on that page.
+    """
+    groups = uncertain.groupBy("group", "first_slot").agg(F.ceil(F.count("*") / _BUNDLE_DEALS).alias("bundles"))
+    seed = F.xxhash64("deal_uuid", "group")
+    bundles = (
+        join_required(uncertain, groups.drop("first_slot"), "group")
+        .groupBy(*_CELL, "group", "slots", F.pmod(seed, F.col("bundles")).alias("bundle"))
+        .agg(F.collect_list(F.struct(seed.alias("seed"), "weight")).alias("deals"))
+    )
+    page_start = F.floor((F.col("slot") - F.col("first_slot")) / _PAGE_AMOUNTS) * _PAGE_AMOUNTS
+    pages = (
+        join_required(amounts, groups.drop("bundles"), "group")
+        .groupBy("group", page_start.alias("page_start"))
+        .agg(F.sort_array(F.collect_list("amount")).alias("page"))
+    )
+
+    def drawn_in(trial: Column) -> Column:
+        def add(so_far: Column, deal: Column) -> Column:
+            place = F.pmod(F.xxhash64(deal["seed"], trial), F.col("slots")) - F.col("page_start")
+            return so_far + F.coalesce(deal["weight"] * F.get("page", place.cast("int")), F.lit(0.0))
+
+        return F.struct(trial.alias("trial"), F.aggregate("deals", F.lit(0.0), add).alias("drawn"))
+
+    # The rows are few until each has its trials. A stated number keeps Spark from merging their partitions.
+    work = bundles.join(pages.hint("merge"), "group")
+    spread = work.repartition(shuffle_partitions(uncertain.sparkSession), *_CELL, "group", "bundle", "page_start")
+    parts = spread.select(*_CELL, F.inline(F.transform(F.sequence(F.lit(1), F.lit(trials)), drawn_in)))
+    finest = parts.groupBy(*_CELL, "trial").agg(F.sum("drawn").alias("drawn"))
     return _with_subtotals(finest, "trial").agg(F.sum("drawn").alias("drawn"))
 
 

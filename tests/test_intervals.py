@@ -10,7 +10,8 @@ import pytest
 
 from dealflow.crosscheck import statement
 from dealflow.jobs.deals import estimate_intervals
-from tests.support import SPREAD_EVERYTHING, assert_same_rows, run_sql, settings
+from dealflow.plans import intervals
+from tests.support import SPREAD_EVERYTHING, assert_same_rows, frame, planned, run_sql, settings
 
 OUTCOMES = 40_000
 
@@ -59,3 +60,25 @@ def test_the_draws_do_not_depend_on_partitions_or_plans(spark, untidy_dir):
 
 def test_no_deals_give_no_ranges(spark, empty_dir):
     assert estimate_intervals(spark, empty_dir).collect() == []
+
+
+def test_draws_are_added_up_by_page_and_never_enter_a_join(spark, monkeypatch):
+    uncertain = frame(
+        spark,
+        "target_region string, deal_kind string, deal_year int, deal_uuid string, weight double, "
+        "group string, first_slot bigint, slots bigint",
+        [("USA", "VC", 2019, f"d{n}", 1 / (n + 1), *(("a", 0, 3) if n < 2 else ("b", 3, 10))) for n in range(12)],
+    )
+    values = [("a" if slot < 3 else "b", float(slot * slot), slot) for slot in range(13)]
+    amounts = frame(spark, "group string, amount double, slot bigint", values)
+    plan = planned(intervals._drawn_totals(uncertain, amounts, 20))
+    assert plan.rindex("Generate") < plan.index("Join")
+
+    monkeypatch.setattr(intervals, "_PAGE_AMOUNTS", 4)
+    monkeypatch.setattr(intervals, "_BUNDLE_DEALS", 3)
+    draws = uncertain.selectExpr("*", "explode(sequence(1, 20)) AS trial").selectExpr(
+        "trial", "weight", "first_slot + pmod(xxhash64(xxhash64(deal_uuid, group), trial), slots) AS slot"
+    )
+    expected = draws.join(amounts, "slot").selectExpr("trial", "weight * amount AS drawn").groupBy("trial").sum("drawn")
+    totals = intervals._drawn_totals(uncertain, amounts, 20).dropna()
+    assert_same_rows(totals.select("trial", "drawn"), expected)
