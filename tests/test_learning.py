@@ -14,13 +14,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from dealflow.crosscheck import statement
-from dealflow.learning import descriptions, jobs, links
+from dealflow.learning import blocking, descriptions, jobs, links
 from dealflow.learning.blocking import all_candidates, candidates
 from dealflow.learning.links import CREDIBLE_SCORE, _compare, _examples, _fit
 from dealflow.session import concurrently
 from dealflow.sources.schemas import SCHEMAS
 from dealflow.sources.scratch import materialize_all
-from tests.support import RECORDED, assert_same_rows, frame, rows_of, run_sql
+from tests.support import RECORDED, assert_same_rows, frame, planned, rows_of, run_sql
 
 
 def load(data_dir, name):
@@ -209,6 +209,22 @@ def test_large_blocks_give_the_links_that_scoring_every_pair_does(spark, sample_
     assert_same_rows(links.select("company_id", "org_uuid", "score"), expected)
 
 
+def test_exploded_clues_are_never_broadcast(spark, deliver, monkeypatch):
+    # The companies are made up for the test.
+    names = dict(enumerate(["Zorvane", "Plimsor", "Vexwick"], 1))
+    data_dir = deliver(
+        organizations=[{"org_uuid": name, "org_name": name, "profile_url": name} for name in names.values()],
+        b_companies=[{"company_id": key, "company_name": name} for key, name in names.items()],
+        crosswalk=[{"company_id": key, "profile_url": names[key]} for key in (1, 2)],
+    )
+    plans, store = [], blocking.materialize
+    monkeypatch.setattr(blocking, "materialize", lambda rows: plans.append(planned(rows)) or store(rows))
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    assert rows_of(jobs.learn_company_links(spark, data_dir), "company_id", "org_uuid") == [(3, "Vexwick")]
+    assert any("Join" in plan for plan in plans) and not any("Broadcast" in plan for plan in plans)
+    assert spark.conf.get("spark.sql.autoBroadcastJoinThreshold") == limit
+
+
 def hosted_records(spark, count):
     """Made-up records of both sources, a third of them on one host. Some companies are renamed, and some are new."""
     random, organizations, companies = Random(0), [], []
