@@ -14,7 +14,7 @@ from dealflow.jobs.quality import check_and_set_aside
 from dealflow.plans import audit, reconciliation
 from dealflow.plans.extracts import StoredExtracts
 from dealflow.plans.study import Study
-from dealflow.session import apply_job_settings, concurrently
+from dealflow.session import apply_job_settings, concurrently, sparing_disk
 from dealflow.sources import schemas
 from dealflow.sources.csv import import_csv, read_csv
 from dealflow.sources.outputs import OutputFolder
@@ -23,6 +23,7 @@ from dealflow.sources.scratch import materialize, scratch_scope
 from dealflow.sources.tables import Tables
 
 
+@sparing_disk
 @scratch_scope()
 def full_analysis(
     spark: SparkSession,

@@ -9,6 +9,7 @@ from dealflow.config import PURCHASE, StudyConfig
 from dealflow.functions.keys import composite_key
 from dealflow.operators.joins import join_required, keep_members
 from dealflow.operators.rows import filter_years
+from dealflow.operators.sifting import likely_members
 
 # Columns that share one numbering, so that a company which also invests keeps a single token.
 MASK_DOMAINS = {
@@ -29,9 +30,9 @@ def deal_id() -> Column:
 
 
 def in_scope(deals: DataFrame, universe: DataFrame, config: StudyConfig) -> DataFrame:
-    """The deals of the study's companies in the reported years."""
+    """The deals of the stored ``universe``'s companies in the reported years."""
     recent = filter_years(deals, config.first_report_year, config.last_report_year)
-    return keep_members(recent, universe, "profile_url")
+    return keep_members(likely_members(recent, universe, "profile_url"), universe, "profile_url")
 
 
 def with_codes(deals: DataFrame, universe: DataFrame) -> DataFrame:

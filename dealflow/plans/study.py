@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from dealflow.config import StudyConfig
 from dealflow.operators.joins import keep_members
 from dealflow.operators.rows import filter_years, stack_tables
+from dealflow.operators.sifting import likely_members
 from dealflow.plans import audit, intervals, reconciliation
 from dealflow.plans.attribution import attribute_deals, normalize_deals
 from dealflow.plans.companies import company_universe, label_backlog
@@ -147,6 +148,7 @@ class Study:
 
     def _comparable_a(self, purchases: DataFrame) -> list[DataFrame]:
         rounds = filter_years(self.extracts.venture_rounds, self.config.first_deal_year)
+        rounds = likely_members(rounds, self._compared_companies, "profile_url")
         return [keep_members(rows, self._compared_companies, "profile_url") for rows in (rounds, purchases)]
 
     def _comparable_b(self) -> DataFrame:

@@ -6,7 +6,9 @@ import gzip
 from datetime import date
 from pathlib import Path
 
+from dealflow import DEFAULT_CONFIG
 from dealflow.operators import quality, sifting
+from dealflow.plans import fact
 from dealflow.session import DISK_SETTINGS, sparing_disk
 from dealflow.sources.csv import read_csv
 from dealflow.sources.scratch import materialize
@@ -51,3 +53,12 @@ def test_a_job_gives_the_session_its_settings_back(spark):
         before = in_force(spark)
         assert sparing_disk(in_force)(spark) == DISK_SETTINGS
         assert in_force(spark) == before
+
+
+def test_deals_of_other_companies_are_dropped_before_the_join(spark, monkeypatch):
+    deals = spark.range(20_000).selectExpr("string(id) AS profile_url", "2018 AS deal_year")
+    universe = materialize(spark.range(0, 20_000, 100).selectExpr("string(id) AS profile_url"))
+    joined, keep = [], fact.keep_members
+    monkeypatch.setattr(fact, "keep_members", lambda rows, *rest: joined.append(rows) or keep(rows, *rest))
+    assert_same_rows(fact.in_scope(deals, universe, DEFAULT_CONFIG).select("profile_url"), universe)
+    assert joined[0].count() < 1_000
