@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from dealflow.llm.columns import row_key, text_bytes
 from dealflow.llm.sieve import Sieve, build_sieve
 from dealflow.llm.templates import BY_LINE, LITERAL, READINGS, WITH_NAMES, WITH_NUMBERS, WORD, Template, read_templates
-from dealflow.operators.joins import broadcast_if_few, enrich, exclude_members, join_required
-from dealflow.operators.rows import stack_tables
+from dealflow.operators.joins import broadcast_if_few, enrich, exclude_members, join_required, keep_members
+from dealflow.operators.rows import conform, stack_tables, tag
 from dealflow.sources.scratch import materialize, materialize_all
 
 log = logging.getLogger(__name__)
@@ -46,8 +46,8 @@ class LeakRule:
     only if it has ``min_elements`` tokens. As a line of its own it counts however short it is, and with other values if
     its words say anything. An item of one token must be a whole text.
 
-    A window that over ``common_above`` items hold, such as an instruction, counts for those items that share some
-    other window with the document. By itself, a run of such windows counts for just the shortest item that has it.
+    A window that over ``common_above`` items hold, such as an instruction, is a stock phrase. Items with the same
+    stock phrases are compared with a document as one, unless it shares more with them. This never changes the result.
     """
 
     window: int = 6
@@ -67,7 +67,7 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, rule: LeakRule = Leak
     An alignment that exchanges only one value, or one per ``tokens_per_slip``, is a leak whatever its names do.
     Items with equal texts go by their smallest ``item_id``. Null and empty texts match nothing.
     """
-    return _leaks(documents, benchmark, rule).select("key.doc_id", "leak.*")
+    return _leaks(documents, benchmark, rule, each_item=True).select("key.doc_id", "leak.*")
 
 
 def flag_contaminated(documents: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
@@ -79,8 +79,7 @@ def flag_contaminated(documents: DataFrame, benchmark: DataFrame, rule: LeakRule
     nothing, and an empty table gives no rows.
     """
     leak = F.col("leak")
-    worst = F.min_by(leak, F.struct(-leak["coverage"], -leak["matched_tokens"], leak["item_id"]))
-    found = _leaks(documents, benchmark, rule).groupBy("key").agg(F.count("*").alias("n_items"), worst.alias("leak"))
+    found = _worst_leaks(_leaks(documents, benchmark, rule), "key")
     return enrich(documents.select(row_key().alias("key")), found, "key").select(
         "key.doc_id",
         leak.isNotNull().alias("contaminated"),
@@ -112,28 +111,60 @@ def _index(benchmark: DataFrame, rule: LeakRule) -> tuple[DataFrame, DataFrame]:
     return items, materialize(items.mapInArrow(partial(_item_windows, rule=rule), _ITEM_WINDOWS))
 
 
-def _leaks(documents: DataFrame, benchmark: DataFrame, rule: LeakRule) -> DataFrame:
+def _leaks(documents: DataFrame, benchmark: DataFrame, rule: LeakRule, each_item: bool = False) -> DataFrame:
+    """Rows of a document's ``key`` and a ``leak``. Without ``each_item``, a row may be the worst of ``n_items``."""
     items, known = _index(benchmark, rule)
     if blank := exclude_members(items, known, "item").count():
         log.warning("%d different benchmark texts have no tokens and cannot be found; see unmatchable_items", blank)
     sizes = dict(known.groupBy("reading").agg(F.collect_set("size")).collect())
     sift = partial(_suspect_windows, sizes=sizes, sieve=build_sieve(known))
     suspects = documents.select(row_key().alias("key"), text_bytes().alias("text")).mapInArrow(sift, _DOCUMENT_WINDOWS)
-    matches = _match_windows(suspects, known, rule)
-
+    items = broadcast_if_few(items.drop("text"))
+
+    uses = known.groupBy(*_WINDOW_KEY, "loose").agg(F.count_distinct("item").alias("uses"))
+    common = uses.filter(F.col("uses") > rule.common_above)
+    if common.filter(~F.col("loose")).isEmpty():
+        matches = _match_windows(suspects, known, _join_windows)
+        return _leaked(_overlaps(matches, rule).join(items, "item"), "key", rule)
+
+    # A stock phrase would pair every document that holds it with every item that does. So an item is itself compared
+    # only with the documents that share something else with it, and with all others through its class.
+    suspects, stock = materialize_all(suspects, keep_members(known, common, *_WINDOW_KEY))
+    members = materialize(_stock_classes(stock, rule).join(items, "item"))
+    telling = stack_tables(exclude_members(known, stock, *_WINDOW_KEY), stock.filter("probe"))
+    telling = materialize(keep_members(telling, stock, "item").select("item", *_WINDOW_KEY).distinct())
+    pairs = materialize(_join_windows(suspects, telling).select("key", "item").distinct())
+    windows = materialize(stack_tables(known, _class_windows(stock, members)))
+    matches = _match_windows(suspects, windows, partial(_match_firm_windows, stock=stock, pairs=pairs))
+    overlaps = materialize(_overlaps(matches, rule))
+    own = _leaked(overlaps.join(items, "item"), "key", rule)
+    return stack_tables(own, _leaks_by_class(overlaps, members, pairs, rule, each_item))
+
+
+def _overlaps(matches: DataFrame, rule: LeakRule) -> DataFrame:
+    """Per document and item, the ``matched_tokens`` of all consistent alignments, and the ``best`` of them."""
     best = F.max(F.struct(F.size("tokens").alias("tokens"), (~F.col("changed")).alias("verbatim")))
-    per_item = _consistent_alignments(matches, rule).groupBy("key", "item", "item_tokens").agg(
+    return _consistent_alignments(matches, rule).groupBy("key", "item", "item_tokens").agg(
         F.size(_union_of("tokens")).cast("long").alias("matched_tokens"), best.alias("best")
     )
+
+
+def _leaked(overlaps: DataFrame, key: str, rule: LeakRule) -> DataFrame:
     coverage = F.col("matched_tokens") / F.col("item_tokens")
-    leaked = per_item.filter((F.col("best.tokens") >= rule.min_tokens) | (coverage >= rule.min_coverage))
+    leaked = overlaps.filter((F.col("best.tokens") >= rule.min_tokens) | (coverage >= rule.min_coverage))
     details = F.struct(
         "item_id", "matched_tokens", coverage.alias("coverage"), (~F.col("best.verbatim")).alias("reparameterised")
     )
-    return leaked.join(broadcast_if_few(items.drop("text")), "item").select("key", details.alias("leak"))
+    return tag(conform(leaked, key, leak=details), n_items=1)
 
 
-def _match_windows(suspects: DataFrame, known: DataFrame, rule: LeakRule) -> DataFrame:
+def _worst_leaks(leaks: DataFrame, key: str) -> DataFrame:
+    leak = F.col("leak")
+    worst = F.min_by(leak, F.struct(-leak["coverage"], -leak["matched_tokens"], leak["item_id"]))
+    return leaks.groupBy(key).agg(F.sum("n_items").alias("n_items"), worst.alias("leak"))
+
+
+def _match_windows(suspects: DataFrame, known: DataFrame, match_firm: Callable[..., DataFrame]) -> DataFrame:
     """The equal windows of each document and item between which there may be a leak.
 
     Loose windows fit any table of figures, so they are looked up only at the places that a firm window or the item's
@@ -141,9 +172,9 @@ def _match_windows(suspects: DataFrame, known: DataFrame, rule: LeakRule) -> Dat
     """
     firm, loose = known.filter(~F.col("loose")), known.filter("loose")
     if loose.isEmpty():
-        return _match_firm_windows(suspects, firm, rule)
+        return match_firm(suspects, firm)
     suspects = materialize(suspects)
-    found = materialize(_match_firm_windows(suspects, firm, rule))
+    found = materialize(match_firm(suspects, firm))
     anchors = stack_tables(found, _join_windows(suspects, loose.filter("probe")))
     wanted = join_required(anchors.select("key", "item", "reading", _shift()).distinct(), loose, "item", "reading")
     wanted = wanted.withColumn("place", F.col("item_place") + F.col("shift")).drop("shift")
@@ -158,32 +189,52 @@ def _shift() -> Column:
     return (F.col("place") - F.col("item_place")).alias("shift")
 
 
-def _match_firm_windows(suspects: DataFrame, firm: DataFrame, rule: LeakRule) -> DataFrame:
-    """The matches of the wordy and the verbatim windows.
+def _match_firm_windows(suspects: DataFrame, firm: DataFrame, stock: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The matches of the wordy and the verbatim windows. An item's ``stock`` ones are looked up for its ``pairs``."""
+    others = materialize(exclude_members(firm, stock, "item", "reading", "item_place"))
+    wanted = join_required(pairs, stock.filter(~F.col("loose")), "item")
+    return stack_tables(_join_windows(suspects, others), join_required(suspects, wanted, "key", *_WINDOW_KEY))
+
+
+def _stock_classes(stock: DataFrame, rule: LeakRule) -> DataFrame:
+    """The ``item_class`` of each item whose ``stock`` windows cover enough of it to be a leak by themselves.
+
+    The items of a class have the same such windows, with the same values and at the same distances from each other.
+    """
+    place = F.col("item_place") - F.min("item_place").over(Window.partitionBy("item", "reading"))
+    start = F.min("first_token").over(Window.partitionBy("item"))
+    first, last = F.col("first_token") - start, F.col("last_token") - start
+    shaped = stock.withColumn("shape", F.xxhash64(*_WINDOW_KEY, "loose", place, first, last, "item_slots"))
+    described = shaped.groupBy("item", "item_tokens").agg(
+        F.xxhash64(F.sort_array(F.collect_list("shape"))).alias("item_class"),
+        F.size(_union_of(F.sequence("first_token", "last_token"))).alias("reach"),
+    )
+    reach = F.col("reach")
+    can_leak = (reach >= rule.min_tokens) | (reach / F.col("item_tokens") >= rule.min_coverage)
+    return described.filter(can_leak).drop("reach")
+
+
+def _class_windows(stock: DataFrame, members: DataFrame) -> DataFrame:
+    """Each class as an item of its own, which consists of the stock windows of one of its members."""
+    windows = join_required(stock, members.groupBy("item_class").agg(F.min("item").alias("item")), "item")
+    return windows.withColumns({"item": F.col("item_class"), "probe": F.lit(False)}).drop("item_class")
+
+
+def _leaks_by_class(
+    overlaps: DataFrame, members: DataFrame, pairs: DataFrame, rule: LeakRule, each_item: bool
+) -> DataFrame:
+    """Pass a document's overlap with a class on to all ``members``, except those compared with it in ``pairs``.
 
-    A stock phrase would pair every document that holds it with every item that does. So the other windows are
-    joined first, and stock phrases are then filled in for the pairs that they found.
+    Most documents overlap a class in the same way, so the members are gone through once per distinct ``case``.
     """
-    uses = firm.groupBy(*_WINDOW_KEY).agg(F.count_distinct("item").alias("uses"))
-    common = uses.filter(F.col("uses") > rule.common_above).drop("uses")
-    if common.isEmpty():
-        return _join_windows(suspects, firm)
-    suspects, stock = materialize_all(suspects, _stock_phrases(join_required(firm, common, *_WINDOW_KEY)))
-    telling = materialize(exclude_members(firm, stock, "item", "reading", "item_place"))
-    found = materialize(_join_windows(suspects, telling))
-    wanted = join_required(found.select("key", "item").distinct(), stock, "item")
-    return stack_tables(found, join_required(suspects, wanted, "key", *_WINDOW_KEY))
-
-
-def _stock_phrases(common: DataFrame) -> DataFrame:
-    """The ``common`` windows, except that each distinct run of them is left to the shortest item that has it."""
-    run = ["item", "reading", "run"]
-    rank = F.row_number().over(Window.partitionBy("item", "reading").orderBy("item_place"))
-    numbered = materialize(common.withColumn("run", F.col("item_place") - rank))
-    wording = F.xxhash64("reading", F.sort_array(F.collect_list(F.struct("item_place", "hash")))["hash"])
-    runs = numbered.groupBy(*run, "item_tokens").agg(wording.alias("wording"))
-    keepers = runs.groupBy("wording").agg(F.min(F.struct("item_tokens", *run)).alias("first")).select("first.*")
-    return exclude_members(numbered, keepers, *run).drop("run")
+    in_class = join_required(pairs, members.select("item", "item_class"), "item").groupBy("key", "item_class")
+    compared = in_class.agg(F.sort_array(F.collect_list("item")).alias("compared"))
+    shared = keep_members(overlaps.withColumnRenamed("item", "item_class"), members, "item_class")
+    case = F.struct("item_class", "matched_tokens", "best", "compared")
+    cases = materialize(conform(enrich(shared, compared, "key", "item_class"), "key", case=case))
+    offered = join_required(cases.select("case").distinct().select("case", "case.*"), members, "item_class")
+    leaks = _leaked(offered.filter(F.isnull("compared") | ~F.array_contains("compared", F.col("item"))), "case", rule)
+    return join_required(cases, leaks if each_item else _worst_leaks(leaks, "case"), "case").drop("case")
 
 
 def _consistent_alignments(matches: DataFrame, rule: LeakRule) -> DataFrame:

@@ -134,6 +134,28 @@ def test_a_stock_phrase_does_not_pair_all_documents_with_all_items(spark, monkey
     assert joined[0].count() < 2 * len(phrase.split()) * len(texts)
 
 
+def test_stock_phrases_count_for_every_item_that_holds_them(spark):
+    instruction, opening, ending = prose(1, 16, "cc"), prose(2, 8, "cc"), prose(3, 8, "cc")
+    items = [(key, f"{instruction} {prose(key, 20 + key % 3, 'bb')}") for key in range(40)]
+    items += [(key, f"{opening} {prose(key, 4 if key < 135 else 20, 'bb')} {ending}") for key in range(100, 140)]
+    table = documents(spark, enumerate([instruction, items[7][1], f"{opening} {prose(9, 30)} {ending}", opening]))
+    benchmark = frame(spark, BENCHMARK, items)
+    expected = [(doc_id, key) for doc_id in (0, 1) for key in range(40)] + [(2, key) for key in range(100, 135)]
+    leaks = find_leaks(table, benchmark).toArrow()
+    assert_same_rows(leaks.select(["doc_id", "item_id"]), expected)
+    assert_same_rows(leaks, find_leaks(table, benchmark, LeakRule(common_above=10**9)))
+    flags = flag_contaminated(table, benchmark).select("doc_id", "n_items", "item_id")
+    assert_same_rows(flags, [(0, 40, 0), (1, 40, 7), (2, 35, 100), (3, 0, None)])
+
+
+def test_what_counts_as_a_stock_phrase_does_not_change_the_leaks(spark):
+    items = ITEMS + [(30, QUESTION.format("Dave", "Dave", 7, 1, "kg")), (31, FRUIT(4, 9))]
+    items += [(40 + key, f"{prose(key, 3 + key, 'bb')} {STOCK_PHRASE} 3 kg {key % 2} m 5 g 3 l") for key in range(4)]
+    texts = [text for text, _ in CASES.values()] + [STOCK_PHRASE, f"{STOCK_PHRASE} 9 kg 4 m 5 g 3 l", items[-1][1]]
+    table, benchmark = documents(spark, enumerate(texts)), frame(spark, BENCHMARK, items)
+    assert_same_rows(*(find_leaks(table, benchmark, LeakRule(common_above=limit)) for limit in (1, 10**9)))
+
+
 def plain_leak(item, text, rule=LeakRule()):
     """The matched tokens and whether the best alignment has other values. No two slots may be neighbours."""
 
