@@ -74,6 +74,12 @@ class Study:
         """The deal table."""
         return build_fact(self._with_estimates(self.reported_rows), self.universe)
 
+    def facts_by_labels(self, relabelled: Study) -> list[DataFrame]:
+        """This deal table and that of a study that differs only in its application codes, from the same estimates."""
+        steps = [lambda: materialize(self._with_estimates(self.reported_rows)), lambda: relabelled.universe]
+        rows, other_codes = concurrently(self.spark, steps)
+        return [build_fact(rows, codes) for codes in (self.universe, other_codes)]
+
     def estimate_intervals(self, trials: int = intervals.TRIALS) -> DataFrame:
         """The likely range of the deal table's estimated totals."""
         rows = with_codes(self._with_estimates(self.reported_rows), self.universe)
