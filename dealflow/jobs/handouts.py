@@ -16,7 +16,7 @@ from dealflow.operators.rows import count_copies, label_rows, stack_tables, tag
 from dealflow.plans import reconciliation, supplements
 from dealflow.plans.extracts import StoredExtracts, plan_extracts
 from dealflow.plans.study import Study
-from dealflow.session import concurrently
+from dealflow.session import concurrently, sparing_disk
 from dealflow.sources.csv import READ_OPTIONS
 from dealflow.sources.outputs import OutputFolder
 from dealflow.sources.scratch import materialize, materialize_all, scratch_scope
@@ -59,6 +59,7 @@ def _read_sheet(spark: SparkSession, name: str, path: str) -> DataFrame:
     )
 
 
+@sparing_disk
 @scratch_scope()
 def analyst_csv_exports(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None, config: StudyConfig = DEFAULT_CONFIG

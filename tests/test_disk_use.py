@@ -6,7 +6,10 @@ import gzip
 from datetime import date
 from pathlib import Path
 
+import pytest
+
 from dealflow import DEFAULT_CONFIG
+from dealflow.jobs import handouts
 from dealflow.operators import quality, sifting
 from dealflow.plans import fact
 from dealflow.session import DISK_SETTINGS, sparing_disk
@@ -62,3 +65,12 @@ def test_deals_of_other_companies_are_dropped_before_the_join(spark, monkeypatch
     monkeypatch.setattr(fact, "keep_members", lambda rows, *rest: joined.append(rows) or keep(rows, *rest))
     assert_same_rows(fact.in_scope(deals, universe, DEFAULT_CONFIG).select("profile_url"), universe)
     assert joined[0].count() < 1_000
+
+
+def test_the_working_tables_of_the_analysts_exports_use_zstd(spark, empty_dir, monkeypatch):
+    def store_and_stop(tables, config):
+        raise InterruptedError(materialize(spark.range(1)).inputFiles()[0])
+
+    monkeypatch.setattr(handouts, "plan_extracts", store_and_stop)
+    with pytest.raises(InterruptedError, match=r"\.zstd\.parquet$"):
+        handouts.analyst_csv_exports(spark, empty_dir)
