@@ -11,12 +11,14 @@ import pytest
 from dealflow import DEFAULT_CONFIG
 from dealflow.jobs import handouts
 from dealflow.operators import quality, sifting
-from dealflow.plans import fact
+from dealflow.operators.skew import GROUP_LIMIT_SETTING
+from dealflow.plans import extracts, fact
 from dealflow.session import DISK_SETTINGS, sparing_disk
 from dealflow.sources.csv import read_csv
 from dealflow.sources.scratch import materialize
 from dealflow.sources.snapshots import SnapshotStore
-from tests.support import assert_same_rows, frame, settings
+from dealflow.sources.tables import Tables
+from tests.support import RECORDED, assert_same_rows, frame, settings
 
 
 def test_only_the_large_tables_of_a_snapshot_are_gzipped(spark, out):
@@ -74,3 +76,16 @@ def test_the_working_tables_of_the_analysts_exports_use_zstd(spark, empty_dir, m
     monkeypatch.setattr(handouts, "plan_extracts", store_and_stop)
     with pytest.raises(InterruptedError, match=r"\.zstd\.parquet$"):
         handouts.analyst_csv_exports(spark, empty_dir)
+
+
+def test_investors_of_other_rounds_are_dropped_before_the_join(spark, deliver, monkeypatch):
+    data_dir = deliver(
+        funding_rounds=[{"round_uuid": "7", "investment_type": "seed", "updated_at": RECORDED}],
+        investments=[(str(n), f"investor-{n}", None, RECORDED) for n in range(2_000)],
+    )
+    joined, keep = [], extracts.keep_members
+    monkeypatch.setattr(extracts, "keep_members", lambda rows, *rest: joined.append(rows) or keep(rows, *rest))
+    with settings(spark, {GROUP_LIMIT_SETTING: 1_000}):
+        computed = extracts.ComputedExtracts(Tables(spark, data_dir), DEFAULT_CONFIG)
+        assert_same_rows(computed.split(computed.venture_rounds).select("investor_uuid"), [("investor-7",)])
+    assert joined[0].count() < 100
